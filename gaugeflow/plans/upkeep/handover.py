@@ -1,0 +1,28 @@
+"""Moving data from one table to another without losing or doubling it."""
+
+import uuid
+
+from gaugeflow.sources.tables import Contents, VersionedTable
+
+
+def hand_over(
+    giver: VersionedTable,
+    kept: Contents,
+    replaced: Contents,
+    receiver: VersionedTable,
+    given: Contents,
+) -> None:
+    """Publish ``given`` to the receiver, and only then let the giver swap ``replaced`` for ``kept``.
+
+    Both steps record the same ticket. If a run dies between them, the data is in both tables. The
+    next run sees a ticket that the giver never confirmed, and withdraws that delivery as it makes
+    its own.
+    """
+    received, confirmed = f"received from {giver.path}", f"handed to {receiver.path}"
+    last = receiver.mark(received)
+    unconfirmed = last["folders"] if last and last["ticket"] != giver.mark(confirmed) else []
+
+    ticket = uuid.uuid4().hex
+    delivery = {"ticket": ticket, "folders": list(given.folders)}
+    receiver.publish(given, Contents(receiver, tuple(unconfirmed)), {received: delivery})
+    giver.publish(kept, replaced, {confirmed: ticket})
