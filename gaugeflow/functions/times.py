@@ -36,6 +36,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval(span: timedelta) -> str:
+    """The span as Spark's watermarks and windows take it."""
+    return f"{span // MILLISECOND} milliseconds"
+
+
 def instant(moment: date | datetime) -> Column:
     """Timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))

@@ -62,7 +62,7 @@ def route_records(records: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
     )
     judged = compute_once(_typed(_parsed(documents)), reason=reason)
     index_name = F.when(F.col("reason").isNull(), daily_index_name(prefix, "time_text"))
-    return judged.withColumn("index_name", index_name).drop("is_object", "time_text", "written_time")
+    return judged.withColumn("index_name", index_name).drop("is_object", "written_time")
 
 
 def documents_of(readings: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:

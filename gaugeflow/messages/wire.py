@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import ColumnOrName, compute_once
-from gaugeflow.functions.json_text import entries, last_entry, last_entry_type, may_hold_text
+from gaugeflow.functions.json_text import (
+    entries,
+    last_entry,
+    last_entry_type,
+    may_hold_text,
+    payload_text,
+)
 from gaugeflow.functions.times import parse_time
 from gaugeflow.schemas import LOG_POSITION, READING_COLUMNS
 
@@ -38,6 +44,13 @@ def encode_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return readings.select(*keep, key.alias("key"), value.alias("value"))
 
 
+def as_text(records: DataFrame) -> DataFrame:
+    """Published records for people to read: ``message_key`` and ``message_value``."""
+    return records.select(
+        payload_text("key").alias("message_key"), payload_text("value").alias("message_value")
+    )
+
+
 def with_wire_fields(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     """Parse a reading's JSON, leaving the time as ``time_text``.
 

@@ -32,6 +32,11 @@ def even_slices(rows: DataFrame, position: str) -> Column:
     return F.call_function("div", F.col(position), F.lit(width))
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
+    """Shuffle rows into slices. Any number of ``look_around`` calls can then share that shuffle."""
+    return rows.withColumn(SLICE, slices).repartition(*keys, SLICE)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Something that a row wants to know about the other rows of its key.
@@ -82,20 +87,15 @@ def greatest_before(value: ColumnOrName) -> Lookup:
 
 
 def look_around(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str = "event_time",
-    slices: Column | None = None,
-    **lookups: Lookup,
+    rows: DataFrame, keys: Sequence[str], order: str = "event_time", **lookups: Lookup
 ) -> DataFrame:
     """Add one column per lookup, e.g. ``look_around(points, SERIES, before=previous("value"))``.
 
-    Keys and ``order`` must be non-null and together unique. ``slices`` must not decrease along
-    ``order``; it defaults to slices of time.
+    Keys and ``order`` must be non-null and together unique. ``order`` is a time, unless the rows
+    come from ``in_slices`` with slices that don't decrease along it.
     """
-    inputs = {f"_{name}": as_column(lookup.value) for name, lookup in lookups.items()}
-    sliced = rows.withColumns({**inputs, SLICE: time_slice(order) if slices is None else slices})
-    sliced = sliced.repartition(*keys, SLICE)
+    sliced = rows if SLICE in rows.columns else in_slices(rows, keys, time_slice(order))
+    sliced = sliced.withColumns({f"_{name}": as_column(at.value) for name, at in lookups.items()})
 
     within_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
     across_slices = Window.partitionBy(*keys).orderBy(SLICE)

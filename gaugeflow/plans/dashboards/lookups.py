@@ -17,15 +17,11 @@ from gaugeflow.functions.times import (
     instant,
     utc_date,
 )
-from gaugeflow.readings import has_key, point_of
+from gaugeflow.readings import NOMINAL_RANGES, has_key, point_of
 from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, SERIES
 from gaugeflow.sources.lake import stored_date
 from gaugeflow.sources.tables import VersionedTable
 
-# The variables that most devices send.
-NUMERIC_VARIABLES = ("temperature", "humidity", "pressure", "power", "co2")
-TEXT_VARIABLES = ("status",)
-
 
 def range_scan(
     lake: DataFrame,
@@ -67,8 +63,8 @@ def latest_values(
 
 def wide_rows(
     readings: DataFrame,
-    numeric: Sequence[str] = NUMERIC_VARIABLES,
-    text: Sequence[str] = TEXT_VARIABLES,
+    numeric: Sequence[str] = tuple(NOMINAL_RANGES),
+    text: Sequence[str] = ("status",),
 ) -> DataFrame:
     """One row per device and time, a column per listed variable, and a count of the others."""
     variable = F.col("variable_id")

@@ -9,7 +9,7 @@ from gaugeflow.functions.columns import all_present
 from gaugeflow.functions.times import HOUR, MILLISECOND, MINUTE, floor_time
 from gaugeflow.messages.raw import parse_messages
 from gaugeflow.operators.quantiles import exact_quantiles, nearest_rank
-from gaugeflow.operators.timeline import even_slices, look_around, previous
+from gaugeflow.operators.timeline import even_slices, in_slices, look_around, previous
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY
 from gaugeflow.sources.scratch import materialize
 
@@ -54,8 +54,8 @@ def clock_audit(records: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
     sent_ms = F.unix_millis("event_time").alias("sent_ms")
     messages = materialize(timed.select("device_id", "log_offset", sent_ms, _lag_ms()))
 
-    slices = even_slices(messages, "log_offset")
-    in_order = look_around(messages, DEVICE, "log_offset", slices, before_ms=previous("sent_ms"))
+    sliced = in_slices(messages, DEVICE, even_slices(messages, "log_offset"))
+    in_order = look_around(sliced, DEVICE, "log_offset", before_ms=previous("sent_ms"))
     step_back = F.greatest(F.col("before_ms") - F.col("sent_ms"), F.lit(0))
     steps = in_order.groupBy(*DEVICE).agg(
         F.count_if(step_back > 0).alias("back_steps"), F.max(step_back).alias("max_back_step_ms")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_of
-from gaugeflow.schemas import READING_KEY
+from gaugeflow.schemas import DAY_PARTITION, READING_KEY, SERIES
 from gaugeflow.sources.tables import Contents, Partition, VersionedTable
 
 COMPACTED_FILE_BYTES = 1024**3
@@ -55,12 +55,9 @@ def compact(
 
     old = Contents(table, tuple(folders))
     rows = old.read().withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    layout = _per_partition(table, plan, ["first_file", "files"])
-    same_partition = all_of(rows[name].eqNullSafe(layout[name]) for name in table.partition_by)
-    file_number = (F.col("first_file") + F.pmod("place", "files")).cast("int")
     arranged = (
-        rows.join(F.broadcast(layout), same_partition)
-        .select(*(rows[name] for name in table.schema.names), file_number.alias("file_number"))
+        _with_partition_numbers(rows, table, plan, ["first_file", "files"])
+        .withColumn("file_number", (F.col("first_file") + F.pmod("place", "files")).cast("int"))
         .repartitionById(new_files, "file_number")
         .sortWithinPartitions(*table.partition_by, *sort_by)
     )
@@ -70,23 +67,43 @@ def compact(
     table.publish(new, old)
 
 
-def file_counts(contents: Contents, name: str) -> DataFrame:
-    """One row per partition, with the number of its data files in the column ``name``."""
-    counts = {key: (part.file_count(),) for key, part in contents.by_partition().items()}
-    return _per_partition(contents.table, counts, [name])
+def compaction_report(before: Contents, after: Contents) -> DataFrame:
+    """What each partition of the lake holds after compaction, and in how many files."""
+    held = (
+        after.read()
+        .groupBy(*DAY_PARTITION)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*SERIES)).alias("series_count"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+    )
+    files_before = {key: part.file_count() for key, part in before.by_partition().items()}
+    files = {
+        key: (files_before.get(key, 0), part.file_count())
+        for key, part in after.by_partition().items()
+    }
+    return _with_partition_numbers(held, after.table, files, ["files_before", "files_after"])
 
 
 def _row_counts(contents: Contents) -> set[tuple]:
     return set(map(tuple, contents.read().groupBy(*contents.table.partition_by).count().collect()))
 
 
-def _per_partition(
-    table: VersionedTable, numbers: dict[Partition, tuple[int, ...]], names: Sequence[str]
+def _with_partition_numbers(
+    rows: DataFrame,
+    table: VersionedTable,
+    numbers: dict[Partition, tuple[int, ...]],
+    names: Sequence[str],
 ) -> DataFrame:
-    """A table with one row per partition: its typed values and some numbers about it."""
-    fields = [(name, pa.string()) for name in table.partition_by]
-    schema = pa.schema(fields + [(name, pa.int64()) for name in names])
-    rows = [dict(zip(schema.names, key + values)) for key, values in numbers.items()]
-    as_text = table.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-    typed = [F.col(name).cast(table.schema[name].dataType) for name in table.partition_by]
-    return as_text.select(*typed, *names)
+    """Add numbers about each row's partition. The lookup has one row per partition."""
+    keys = [f"_{name}" for name in table.partition_by]
+    schema = pa.schema([(key, pa.string()) for key in keys] + [(name, pa.int64()) for name in names])
+    entries = [dict(zip(schema.names, key + values)) for key, values in numbers.items()]
+    lookup = table.spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+    same_partition = all_of(
+        F.col(name).eqNullSafe(F.col(key).cast(table.schema[name].dataType))
+        for name, key in zip(table.partition_by, keys)
+    )
+    return rows.join(F.broadcast(lookup), same_partition).drop(*keys)

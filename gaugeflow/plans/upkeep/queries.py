@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import instant
 from gaugeflow.messages.documents import with_search_fields
-from gaugeflow.messages.wire import encode_readings
+from gaugeflow.messages.wire import as_text, encode_readings
 from gaugeflow.plans.dates import AS_OF, LAST_THREE_DAYS
 from gaugeflow.plans.upkeep import backfill, index_repair, merging, repairs, retention, rollup
 from gaugeflow.sources.indexes import index_table
@@ -92,8 +92,7 @@ def lake_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake's history onto a new readings log, to feed a new consumer."""
     log = FolderLog(new_work_folder(spark, "republished"))
     log.append(encode_readings(Snapshot(spark, data_dir).telemetry()))
-    key, value = F.col("key").cast("string"), F.col("value").cast("string")
-    return log.read(spark).select(key.alias("message_key"), value.alias("message_value"))
+    return as_text(log.read(spark))
 
 
 def index_repair_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,31 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_present
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.functions.times import floor_time
+from gaugeflow.functions.times import floor_time, shifted
 from gaugeflow.operators.as_of import as_of_join
 from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY, READING_KEY
 
+# The five variables that most devices send, and the values between which they normally stay.
+NOMINAL_RANGES = {
+    "temperature": (20.0, 30.0),
+    "humidity": (30.0, 70.0),
+    "pressure": (950.0, 1050.0),
+    "power": (100.0, 1000.0),
+    "co2": (400.0, 2000.0),
+}
+
 
 def has_key() -> Column:
     """True for readings that name their device, variable and time."""
     return all_present(*READING_KEY)
 
 
+def is_timely(max_late: timedelta, max_early: timedelta) -> Column:
+    """True for readings of a log whose own time is this close to their arrival, or closer."""
+    return F.col("event_time").between(shifted("log_time", -max_late), shifted("log_time", max_early))
+
+
 def measurements(readings: DataFrame) -> DataFrame:
     """Readings with a whole key and a finite number. Repeats stay."""
     return readings.where(has_key() & is_finite("double_val"))
@@ -108,6 +122,12 @@ def finished_summary() -> list[Column]:
     return [F.col("readings"), F.col("min_value"), F.col("max_value"), mean]
 
 
+def to_nominal_scale(variable: str, column: str) -> Column:
+    """A variable's values, scaled so that its nominal range becomes 0 to 1."""
+    low, high = NOMINAL_RANGES[variable]
+    return (F.col(column) - low) / (high - low)
+
+
 def is_range() -> Column:
     """True where ``min_value`` and ``max_value`` are finite and in order."""
     ordered = F.col("min_value") < F.col("max_value")

@@ -72,8 +72,8 @@ class CatalogLake:
         pairs = ", ".join(f"{_quoted(key)} = {_quoted(text)}" for key, text in properties.items())
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(self.name)}) ({LAKE_ROW.toDDL()}) "
-            f"USING {self.provider} PARTITIONED BY ({', '.join(DAY_PARTITION)}) "
-            f"TBLPROPERTIES ({pairs})"
+            f"USING {self.provider} OPTIONS (compression '{COMPRESSION}') "
+            f"PARTITIONED BY ({', '.join(DAY_PARTITION)}) TBLPROPERTIES ({pairs})"
         )
 
     def read(self, spark: SparkSession) -> DataFrame:

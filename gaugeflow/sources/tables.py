@@ -122,6 +122,10 @@ class VersionedTable:
         schema = StructType([*self.schema, *StructType.fromDDL(columns)])
         return VersionedTable(self.spark, self.path, schema, self.partition_by, self.rows_per_file)
 
+    def with_rows_per_file(self, rows: int) -> VersionedTable:
+        """The same table, written in files of at most this many rows."""
+        return VersionedTable(self.spark, self.path, self.schema, self.partition_by, rows)
+
     def version(self) -> int:
         """Number of changes published so far. Numbers have no gaps, so it is found by bisection."""
         present, absent = 0, 1

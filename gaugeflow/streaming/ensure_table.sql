@@ -1,0 +1 @@
+SELECT year, month, day, count(*) AS row_count FROM telemetry GROUP BY ALL
