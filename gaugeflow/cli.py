@@ -1,0 +1,238 @@
+"""Command line for the ingest jobs, routine upkeep and the ready-made queries.
+
+Cluster settings come from ``spark-submit``. A log is a folder, or ``kafka://host:port/topic``.
+"""
+
+import inspect
+import signal
+import threading
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from gaugeflow.catalogue import ready_made_queries
+from gaugeflow.functions.times import HOUR
+from gaugeflow.messages.documents import INDEX_PREFIX
+from gaugeflow.plans.upkeep import backfill, compaction, merging, repairs, retention
+from gaugeflow.sources.indexes import DOCUMENTS_PER_FILE, index_table
+from gaugeflow.sources.lake import CatalogLake, lake_table
+from gaugeflow.sources.logs import EARLIEST, LATEST, open_log
+from gaugeflow.sources.quarantine import quarantine_table
+from gaugeflow.streaming import ingest
+from gaugeflow.streaming.control import StreamOptions, await_all
+
+MEBIBYTE = 1024**2
+SHOWN_ROWS = 50
+
+
+def list_queries(arguments: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:30}{_summary(query)}")
+
+
+def run_query(arguments: Namespace) -> None:
+    """Run a ready-made query on a snapshot folder."""
+    result = ready_made_queries()[arguments.name](_session(), arguments.data_dir)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(SHOWN_ROWS)
+
+
+def run_normalizer(arguments: Namespace) -> None:
+    """Turn raw messages into readings."""
+    raw, readings = open_log(arguments.raw), open_log(arguments.readings)
+    _serve(lambda options: ingest.start_normalizer(_session(), raw, readings, options), arguments)
+
+
+def run_lake_writer(arguments: Namespace) -> None:
+    """Append readings to the lake."""
+    readings, lake = open_log(arguments.readings), _lake(arguments)
+    _serve(lambda options: ingest.start_lake_writer(_session(), readings, lake, options), arguments)
+
+
+def run_index_writer(arguments: Namespace) -> None:
+    """Write readings to the daily indexes."""
+    spark, readings = _session(), open_log(arguments.readings)
+    indexes = index_table(spark, arguments.indexes)
+    quarantine = quarantine_table(spark, arguments.quarantine)
+
+    def start(options: StreamOptions) -> StreamingQuery:
+        return ingest.start_index_writer(
+            spark, readings, indexes, quarantine, options, arguments.prefix, arguments.flush_size
+        )
+
+    _serve(start, arguments)
+
+
+def run_pipeline(arguments: Namespace) -> None:
+    """Run the normalizer and both writers together."""
+    spark = _session()
+    pipeline = ingest.IngestPipeline(
+        spark,
+        raw=open_log(arguments.raw),
+        readings=open_log(arguments.readings),
+        lake=_lake(arguments),
+        indexes=index_table(spark, arguments.indexes, arguments.flush_size),
+        quarantine=quarantine_table(spark, arguments.quarantine),
+        options=_stream_options(arguments),
+        index_prefix=arguments.prefix,
+    )
+    if arguments.until_caught_up:
+        pipeline.catch_up()
+        return
+    pipeline.start()
+    _wait_for_signal(pipeline.queries.values())
+    pipeline.stop()
+
+
+def run_compaction(arguments: Namespace) -> None:
+    """Merge the lake's small files."""
+    lake = lake_table(_session(), arguments.lake)
+    compaction.compact_days(lake, arguments.days, arguments.target_mib * MEBIBYTE)
+
+
+def run_expiry(arguments: Namespace) -> None:
+    """Archive and remove old readings."""
+    spark = _session()
+    lake, archive = lake_table(spark, arguments.lake), retention.archive_table(spark, arguments.archive)
+    retention.expire_detail(lake, archive, arguments.now, arguments.retention_hours * HOUR)
+
+
+def run_refiling(arguments: Namespace) -> None:
+    """Move misfiled rows to their UTC day."""
+    repairs.refile_misplaced(lake_table(_session(), arguments.lake)).show(SHOWN_ROWS)
+
+
+def run_merge(arguments: Namespace) -> None:
+    """Add the log's readings that the lake lacks, and optionally apply its corrections."""
+    spark = _session()
+    merge = merging.upsert_corrections if arguments.corrections else merging.replay_missing
+    lake, quarantine = lake_table(spark, arguments.lake), quarantine_table(spark, arguments.quarantine)
+    merge(lake, open_log(arguments.readings).read(spark), quarantine).show(SHOWN_ROWS)
+
+
+def run_backfill(arguments: Namespace) -> None:
+    """Rebuild days of the lake from raw messages, publishing those that pass their audit."""
+    spark = _session()
+    lake, held = lake_table(spark, arguments.lake), backfill.held_table(spark, arguments.held)
+    backfill.backfill(open_log(arguments.raw).read(spark), lake, held).show(SHOWN_ROWS)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="gaugeflow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[[Namespace], None], *locations: str) -> ArgumentParser:
+        sub = commands.add_parser(name, help=_summary(run), description=_summary(run))
+        sub.set_defaults(run=run)
+        for location in locations:
+            sub.add_argument(f"--{location}", required=True, metavar="LOCATION")
+        return sub
+
+    command("list", list_queries)
+    sub = command("query", run_query)
+    sub.add_argument("name", choices=ready_made_queries(), metavar="name")
+    sub.add_argument("data_dir", help="folder with the snapshot's tables")
+    sub.add_argument("--output", help="new folder for the result, instead of showing its start")
+
+    _add_stream_options(command(ingest.NORMALIZER, run_normalizer, "raw", "readings"))
+    sub = command(ingest.LAKE_WRITER, run_lake_writer, "readings")
+    _add_lake_options(sub)
+    _add_stream_options(sub, ingest.TRIGGER_INTERVALS[ingest.LAKE_WRITER])
+    sub = command(ingest.INDEX_WRITER, run_index_writer, "readings", "indexes", "quarantine")
+    _add_index_options(sub)
+    _add_stream_options(sub, ingest.TRIGGER_INTERVALS[ingest.INDEX_WRITER])
+    sub = command("ingest", run_pipeline, "raw", "readings", "indexes", "quarantine")
+    _add_lake_options(sub)
+    _add_index_options(sub)
+    _add_stream_options(sub)
+
+    sub = command("compact", run_compaction, "lake")
+    sub.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
+    sub.add_argument("--target-mib", type=int, default=compaction.COMPACTED_FILE_BYTES // MEBIBYTE)
+    sub = command("expire", run_expiry, "lake", "archive")
+    sub.add_argument("--retention-hours", type=int, default=retention.RETENTION // HOUR)
+    sub.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
+    command("refile", run_refiling, "lake")
+    sub = command("merge", run_merge, "readings", "lake", "quarantine")
+    sub.add_argument("--corrections", action="store_true", help="let the last record of a key win")
+    command("backfill", run_backfill, "raw", "lake", "held")
+    return parser
+
+
+def main(words: Sequence[str] | None = None) -> None:
+    arguments = build_parser().parse_args(words)
+    arguments.run(arguments)
+
+
+def _add_stream_options(parser: ArgumentParser, trigger_interval: str | None = None) -> None:
+    parser.add_argument("--checkpoint", required=True, metavar="LOCATION")
+    parser.add_argument("--starting-position", choices=[EARLIEST, LATEST], default=LATEST)
+    parser.add_argument("--trigger-interval", default=trigger_interval, help="such as '30 seconds'")
+    parser.add_argument("--until-caught-up", action="store_true", help="stop at the end of the log")
+
+
+def _add_lake_options(parser: ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--lake", metavar="LOCATION", help="a lake at a path")
+    target.add_argument("--table", help="a lake in a catalog: [catalog.]namespace.table")
+    parser.add_argument("--provider", default="parquet", help="format of a new catalog table")
+
+
+def _add_index_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--prefix", default=INDEX_PREFIX, help="start of the index names")
+    parser.add_argument("--flush-size", type=int, default=DOCUMENTS_PER_FILE, help="in documents")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.getOrCreate()
+
+
+def _lake(arguments: Namespace) -> ingest.Lake:
+    if arguments.table:
+        return CatalogLake(arguments.table, arguments.provider)
+    return lake_table(_session(), arguments.lake)
+
+
+def _stream_options(arguments: Namespace) -> StreamOptions:
+    return StreamOptions(
+        arguments.checkpoint,
+        arguments.starting_position,
+        arguments.trigger_interval,
+        arguments.until_caught_up,
+    )
+
+
+def _serve(start: Callable[[StreamOptions], StreamingQuery], arguments: Namespace) -> None:
+    """Run a job until it is told to stop, then flush what has arrived since its last trigger."""
+    options = _stream_options(arguments)
+    if not options.stop_when_caught_up:
+        query = start(options)
+        _wait_for_signal([query])
+        query.stop()
+    await_all(start(replace(options, stop_when_caught_up=True)))
+
+
+def _wait_for_signal(queries: Iterable[StreamingQuery]) -> None:
+    """Return on SIGINT or SIGTERM. A query that fails raises, so the process exits with an error."""
+    stopping = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    earlier = [signal.signal(number, lambda *_: stopping.set()) for number in signals]
+    try:
+        while not stopping.wait(1):
+            for query in queries:
+                if error := query.exception():
+                    raise error
+    finally:
+        for number, handler in zip(signals, earlier):
+            signal.signal(number, handler)

@@ -57,9 +57,12 @@ def last_entry(entry_map: ColumnOrName, key: str) -> Column:
     return _at_last_key(F.map_values(entry_map), F.map_keys(entry_map), key)
 
 
-def last_entry_type(text: ColumnOrName, key: str) -> Column:
-    """JSON type of the last entry with this key. It parses the text, so keep it for rare rows."""
-    return json_type(_at_last_key(entry_shapes(text), F.map_keys(entries(text)), key))
+def last_entry_is_number(entry_map: ColumnOrName, shapes: ColumnOrName, key: str) -> Column:
+    """Whether the last entry with this key was written as a JSON number.
+
+    A number that overflows, such as ``1e400``, is the only shape that Spark puts in quotes.
+    """
+    return _at_last_key(as_column(shapes), F.map_keys(entry_map), key).rlike(r'^[-\d"]')
 
 
 def may_hold_text(text: ColumnOrName, wanted: str) -> Column:

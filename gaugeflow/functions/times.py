@@ -1,6 +1,5 @@
 """Time arithmetic in UTC. Nothing here depends on the session's time zone."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import ColumnOrName, all_present, compute_once
-from gaugeflow.functions.json_text import entries, last_entry_type, payload_text
+from gaugeflow.functions.columns import ColumnOrName, compute_once
+from gaugeflow.functions.json_text import last_entry_is_number, payload_text
 from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.functions.times import MILLISECOND, floor_time, parse_time
 from gaugeflow.messages.wire import reading_json, with_wire_fields
@@ -21,6 +21,7 @@ NULL_TERM = "null"
 EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 SEARCH_FIELDS = ["device_id", "event_time", "variable_id", "string_term", "double_val"]
+STORED_FIELDS = [*SEARCH_FIELDS, "string_val"]
 
 
 def daily_index_name(prefix: str, time_text: ColumnOrName) -> Column:
@@ -41,7 +42,7 @@ def with_search_fields(documents: DataFrame) -> DataFrame:
     """
     if has_search_fields(documents):
         return documents
-    return _typed(_parsed(documents)).select(*documents.columns, *SEARCH_FIELDS, "string_val")
+    return _typed(documents).select(*documents.columns, *STORED_FIELDS)
 
 
 def route_records(records: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
@@ -53,40 +54,35 @@ def route_records(records: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
     documents = records.withColumns(
         {"doc_id": F.col("log_offset"), "document": payload_text("value")}
     )
-    absent_keys = F.array_except(F.lit(list(REQUIRED_KEYS)), F.map_keys(entries("document")))
-    complete = all_present("device_id", "time_text", "variable_id") | (F.size(absent_keys) == 0)
+    absent_keys = F.array_except(F.lit(list(REQUIRED_KEYS)), F.map_keys("entries"))
     reason = (
         F.when(~F.col("is_object"), "malformed")
-        .when(~complete, "missing_field")
+        .when(F.size(absent_keys) > 0, "missing_field")
         .when(F.col("written_time").isNull(), "bad_time")
     )
-    judged = compute_once(_typed(_parsed(documents)), reason=reason)
     index_name = F.when(F.col("reason").isNull(), daily_index_name(prefix, "time_text"))
-    return judged.withColumn("index_name", index_name).drop("is_object", "written_time")
+    return compute_once(_typed(documents), reason=reason).select(
+        *documents.columns, "reason", "time_text", index_name.alias("index_name"), *STORED_FIELDS
+    )
 
 
 def documents_of(readings: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
     """The documents that the indexer would have made of these readings, without ``doc_id``."""
-    typed = _typed(_parsed(readings.select(reading_json().alias("document"))))
+    typed = _typed(readings.select(reading_json().alias("document")))
     index_name = daily_index_name(prefix, "time_text").alias("index_name")
-    return typed.select(index_name, "document", *SEARCH_FIELDS, "string_val")
+    return typed.select(index_name, "document", *STORED_FIELDS)
 
 
-def _parsed(documents: DataFrame) -> DataFrame:
+def _typed(documents: DataFrame) -> DataFrame:
     fields = with_wire_fields(documents, "document")
-    return fields.withColumn("written_time", parse_time("time_text"))
-
-
-def _typed(parsed: DataFrame) -> DataFrame:
-    digits = F.col("time_text")
-    is_whole = digits.rlike(r"^-?\d+\z") & (last_entry_type("document", "event_time") == "number")
-    millis = digits.try_cast("bigint")
-    epoch_time = F.when(is_whole & millis.between(*EPOCH_MILLIS_RANGE), F.timestamp_millis(millis))
-    explicit_null = F.when(F.map_contains_key(entries("document"), "string_val"), NULL_TERM)
-    timed = compute_once(parsed, event_time=F.coalesce("written_time", epoch_time))
+    is_number = last_entry_is_number("entries", "shapes", "event_time")
+    millis = F.when(is_number, F.col("time_text").try_cast("bigint"))
+    epoch_time = F.when(millis.between(*EPOCH_MILLIS_RANGE), F.timestamp_millis(millis))
+    explicit_null = F.when(F.map_contains_key("entries", "string_val"), NULL_TERM)
+    timed = compute_once(fields, written_time=parse_time("time_text"), epoch_time=epoch_time)
     return timed.withColumns(
         {
-            "event_time": floor_time("event_time", MILLISECOND),
+            "event_time": F.coalesce(floor_time("written_time", MILLISECOND), "epoch_time"),
             "string_term": F.coalesce("string_val", explicit_null),
             "double_val": finite_or_null("double_val"),
         }

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import ColumnOrName, compute_once
+from gaugeflow.functions.columns import ColumnOrName, all_present, as_column, compute_once
 from gaugeflow.functions.json_text import (
     entries,
+    entry_shapes,
     last_entry,
-    last_entry_type,
+    last_entry_is_number,
     may_hold_text,
     payload_text,
 )
@@ -52,32 +53,44 @@ def as_text(records: DataFrame) -> DataFrame:
 
 
 def with_wire_fields(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Parse a reading's JSON, leaving the time as ``time_text``.
+    """Parse a reading's JSON into its fields, with the time still as ``time_text``.
 
-    Also adds ``is_object``; without it all fields are null. A regular payload is parsed once. Only
-    where Spark reports a problem, or has taken some text for infinity, is it examined again.
+    A regular payload is parsed once, with the declared schema. That can't tell an absent field from
+    a null one, or digits from a number, so the few irregular payloads also get ``entries`` and
+    ``shapes``. Unless ``is_object`` is true, all fields are null.
     """
     options = {"columnNameOfCorruptRecord": "unparsed"}
-    parsed = compute_once(rows, _wire=F.from_json(text, WIRE_FIELDS, options))
     wire = F.col("_wire")
-    flawless = wire["unparsed"].isNull()
-    is_object = wire.isNotNull() & (flawless | entries(text).isNotNull())
-
-    number = wire["double_val"]
-    beyond_doubt = number.isNull() | (flawless & (F.abs(number) != math.inf))
-    spelled_out = last_entry(entries(text), "double_val").isin(*NON_FINITE_TEXTS)
-    confirmed = beyond_doubt | spelled_out | (last_entry_type(text, "double_val") == "number")
+    regular = (
+        wire["unparsed"].isNull()
+        & all_present("_wire.device_id", "_wire.variable_id", "_wire.string_val")
+        & F.substring("_wire.event_time", 5, 1).eqNullSafe("-")
+        & ~F.abs("_wire.double_val").eqNullSafe(math.inf)
+    )
+    parsed = compute_once(rows, _wire=F.from_json(text, WIRE_FIELDS, options))
+    parsed = parsed.withColumn("_regular", regular)
+    irregular_text = F.when(~F.col("_regular"), as_column(text))
+    parsed = compute_once(
+        parsed, entries=entries(irregular_text), shapes=entry_shapes(irregular_text)
+    )
 
-    checked = compute_once(parsed, is_object=is_object, double_val=F.when(confirmed, number))
-    fields = F.when(F.col("is_object"), wire)
-    return checked.withColumns(
+    is_object = F.col("_regular") | F.isnotnull("entries")
+    has_number = (
+        F.col("_regular")
+        | last_entry_is_number("entries", "shapes", "double_val")
+        | last_entry("entries", "double_val").isin(*NON_FINITE_TEXTS)
+    )
+    fields = F.when(is_object, wire)
+    return parsed.withColumns(
         {
+            "is_object": is_object,
             "device_id": fields["device_id"],
             "time_text": fields["event_time"],
             "variable_id": fields["variable_id"],
             "string_val": fields["string_val"],
+            "double_val": F.when(has_number, wire["double_val"]),
         }
-    ).drop("_wire")
+    ).drop("_wire", "_regular")
 
 
 def decode_readings(records: DataFrame, keep: Sequence[str] = tuple(LOG_POSITION)) -> DataFrame:

@@ -29,20 +29,20 @@ def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank
     return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_within(rows: DataFrame, group: str, row_id: str, number: str) -> DataFrame:
+def number_within(rows: DataFrame, group: str, row_id: Sequence[str], number: str) -> DataFrame:
     """Number each group's rows from 1, in an arbitrary but repeatable order.
 
     Rows are sharded by a hash of ``row_id`` and numbered inside their shard, after the rows of all
     earlier shards. ``group`` must not be null, but may be a struct with null fields.
     """
-    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(row_id), F.lit(NUMBERING_SHARDS)))
+    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*row_id), F.lit(NUMBERING_SHARDS)))
     through_shard = F.sum("count").over(Window.partitionBy(group).orderBy("_shard"))
     starts = (
         sharded.groupBy(group, "_shard")
         .count()
         .select(group, "_shard", (through_shard - F.col("count")).alias("_earlier"))
     )
-    in_shard = F.row_number().over(Window.partitionBy(group, "_shard").orderBy(row_id))
+    in_shard = F.row_number().over(Window.partitionBy(group, "_shard").orderBy(*row_id))
     return sharded.join(starts, [group, "_shard"]).select(
         *rows.columns, (F.col("_earlier") + in_shard).alias(number)
     )

@@ -43,10 +43,17 @@ def find_runs(
 
     inside = Window.partitionBy(*keys, SLICE).orderBy(time)
     at_edge = F.lag(time).over(inside).isNull() | F.lead(time).over(inside).isNull()
+    marked = rows.withColumn(SLICE, time_slice(time)).withColumns(
+        {
+            "_starts": ~continues(inside, time, time),
+            "_at_edge": at_edge,
+            "_repeated": F.col(state) == F.lead(state).over(inside),
+        }
+    )
+    if min_rows > 1:
+        marked = marked.where(F.col("_at_edge") | F.col("_repeated") | ~F.col("_starts"))
     pieces = (
-        rows.withColumn(SLICE, time_slice(time))
-        .withColumns({"_starts": ~continues(inside, time, time), "_at_edge": at_edge})
-        .withColumn("_piece", starts_so_far(inside))
+        marked.withColumn("_piece", starts_so_far(inside))
         .groupBy(*keys, SLICE, "_piece", state)
         .agg(
             F.min(time).alias("start_time"),

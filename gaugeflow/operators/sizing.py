@@ -11,10 +11,14 @@ from gaugeflow.sources.scratch import materialize
 Strategy = Callable[[DataFrame], DataFrame]
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is under the limit for broadcasting. This counts its rows."""
+    return rows.count() <= broadcast_row_limit(rows.sparkSession)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting if it is under the limit. Counting stops at the limit."""
-    limit = broadcast_row_limit(rows.sparkSession)
-    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+    """Mark a table for broadcasting if it is small; otherwise its joins shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def by_group_size(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import ColumnOrName, as_column
 from gaugeflow.functions.times import HOUR, bucket_number
+from gaugeflow.settings import group_row_limit
 
 SLICE = "_slice"
 SLICE_LENGTH = 6 * HOUR
-MIN_EVEN_SLICES = 32
 
 
 def time_slice(time: ColumnOrName) -> Column:
@@ -26,8 +26,9 @@ def time_slice(time: ColumnOrName) -> Column:
 
 def even_slices(rows: DataFrame, position: str) -> Column:
     """Slices for an order that is no time, such as log offsets: equal parts of its range."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    slices = max(MIN_EVEN_SLICES, rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    low, high, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
+    slices = max(spark.sparkContext.defaultParallelism, count // group_row_limit(spark))
     width = 1 if low is None else (high - low) // slices + 1
     return F.call_function("div", F.col(position), F.lit(width))
 

@@ -8,9 +8,14 @@ zone set to UTC. A line ``-- uses: a, b`` makes other files available as tables.
 import re
 from pathlib import Path
 
+PACKAGE = Path(__file__).parent
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_plain_sql(name: str) -> bool:
+    return any(PACKAGE.rglob(f"{name}.sql"))
+
+
 def plain_sql(name: str) -> str:
     """The statement in the package's ``<name>.sql``, with everything that it uses."""
     texts: dict[str, str] = {}
@@ -26,7 +31,7 @@ def _load(name: str, texts: dict[str, str]) -> None:
     """Add a file's text after those of the files that it uses."""
     if name in texts:
         return
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    (path,) = PACKAGE.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
     for names in USES.findall(text):
         for used in names.split(", "):

@@ -8,7 +8,8 @@ FROM (
            sum(payload_bytes)::BIGINT AS payload_bytes, count(lag_ms) AS timed,
            list(lag_ms ORDER BY lag_ms NULLS LAST) AS lags,
            count(*) FILTER (lag_ms > 3600000) AS late, count(*) FILTER (lag_ms < 0) AS early
-    FROM (SELECT *, epoch_ms(log_time) - epoch_ms(date_trunc('millisecond', event_time)) AS lag_ms
+    FROM (SELECT *, epoch_ms(date_trunc('millisecond', log_time))
+                    - epoch_ms(date_trunc('millisecond', event_time)) AS lag_ms
           FROM raw_envelopes)
     GROUP BY ALL
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_of
 from gaugeflow.schemas import DAY_PARTITION, READING_KEY, SERIES
-from gaugeflow.sources.tables import Contents, Partition, VersionedTable
+from gaugeflow.sources.tables import PLACE, Contents, Partition, VersionedTable
 
 COMPACTED_FILE_BYTES = 1024**3
 
@@ -54,10 +54,10 @@ def compact(
         return
 
     old = Contents(table, tuple(folders))
-    rows = old.read().withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    file_number = F.col("first_file") + F.pmod(F.xxhash64(*PLACE), "files")
     arranged = (
-        _with_partition_numbers(rows, table, plan, ["first_file", "files"])
-        .withColumn("file_number", (F.col("first_file") + F.pmod("place", "files")).cast("int"))
+        _with_partition_numbers(old.read(with_places=True), table, plan, ["first_file", "files"])
+        .withColumn("file_number", file_number.cast("int"))
         .repartitionById(new_files, "file_number")
         .sortWithinPartitions(*table.partition_by, *sort_by)
     )

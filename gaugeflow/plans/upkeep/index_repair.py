@@ -10,7 +10,7 @@ from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import READING_COLUMNS, READING_KEY
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import PLACE, Contents, VersionedTable
 
 # What makes a lake row and a document the same reading.
 IDENTITY = [*READING_KEY, "string_val"]
@@ -25,32 +25,32 @@ def repair_indexes(
     where the index holds the only copy. Only indexes with surplus documents are rewritten.
     """
     contents = indexes.contents()
-    documents = contents.read()
-    differences = materialize(_differences(readings, documents, retained))
+    differences = materialize(_differences(readings, contents.read(), retained))
 
-    surplus = broadcast_if_small(
-        differences.where(F.col("action") == "trim").select(_identity(), "lake_copies")
-    )
-    touched = contents.partitions_of(
-        documents.select("index_name", _identity()).join(surplus, "reading", "left_semi")
-    )
-    rewritten = touched.read().select("*", _identity())
-    untouched = rewritten.join(surplus, "reading", "left_anti")
-    numbered = number_within(rewritten.join(surplus, "reading"), "reading", "doc_id", "copy")
-    trimmed = numbered.where(F.col("copy") <= F.col("lake_copies"))
+    surplus = materialize(_surplus_documents(contents, differences))
+    touched = contents.partitions_of(surplus)
+    places = broadcast_if_small(surplus.select(*PLACE))
+    kept = touched.read(with_places=True).join(places, PLACE, "left_anti")
 
     shortfall = differences.withColumn("missing", F.col("lake_copies") - F.col("index_copies"))
-    last_id = documents.agg(F.max("doc_id")).first()[0] or 0
+    last_id = contents.read().agg(F.max("doc_id")).first()[0] or 0
     added = documents_of(repeat_rows(shortfall, "missing"), prefix).withColumn(
         "doc_id", F.monotonically_increasing_id() + (last_id + 1)
     )
 
-    columns = indexes.schema.names
-    repaired = untouched.select(columns).union(trimmed.select(columns)).union(added.select(columns))
-    indexes.rewrite(touched, repaired)
+    indexes.amend(touched, kept, added)
     return differences.drop("double_val")
 
 
+def _surplus_documents(contents: Contents, differences: DataFrame) -> DataFrame:
+    """Where the documents lie that exceed the lake's count of their reading."""
+    doubled = differences.where(F.col("action") == "trim").select(_identity(), "lake_copies")
+    documents = contents.read(with_places=True).select("index_name", *PLACE, _identity())
+    copies = materialize(documents.join(broadcast_if_small(doubled), "reading"))
+    numbered = number_within(copies, "reading", PLACE, "copy")
+    return numbered.where(F.col("copy") > F.col("lake_copies")).select("index_name", *PLACE)
+
+
 def _identity() -> Column:
     """The reading as one struct, because structs compare null fields as equal."""
     return F.struct(*IDENTITY).alias("reading")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.functions.times import on_days_of
 from gaugeflow.messages.wire import decode_readings
+from gaugeflow.operators.sizing import broadcast_if_small, is_small
 from gaugeflow.readings import has_key
-from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION, READING_COLUMNS, READING_KEY
+from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION, MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.lake import with_day_partition
 from gaugeflow.sources.quarantine import quarantine_once
 from gaugeflow.sources.scratch import materialize
@@ -27,7 +28,7 @@ def replay_missing(
     """
     incoming = _keyed_readings(records, quarantine)
     before = lake.contents()
-    stored_keys = before.read().where(on_days_of(incoming)).select(*READING_KEY).distinct()
+    stored_keys = _possible_matches(before.read(), incoming).select(*READING_KEY).distinct()
     first = incoming.groupBy(*READING_KEY).agg(F.min_by(_values(), "log_offset").alias("first"))
     missing = first.join(stored_keys, READING_KEY, "left_anti").select(*READING_KEY, "first.*")
     inserted = lake.stage(with_day_partition(missing))
@@ -54,7 +55,7 @@ def upsert_corrections(
     """
     incoming = _keyed_readings(records, quarantine)
     contents = lake.contents()
-    candidates = contents.read().where(on_days_of(incoming))
+    candidates = _possible_matches(contents.read(), incoming)
     stored = candidates.groupBy(*READING_KEY).agg(
         F.count("*").alias("copies"),
         F.min(_values()).alias("least"),
@@ -73,10 +74,10 @@ def upsert_corrections(
         )
     )
 
-    corrected = changes.where(F.col("action") == "updated").select(*READING_KEY)
+    corrected = broadcast_if_small(changes.where(F.col("action") == "updated").select(*READING_KEY))
     touched = contents.partitions_of(candidates.join(corrected, READING_KEY, "left_semi"))
     kept = touched.read().join(corrected, READING_KEY, "left_anti")
-    lake.rewrite(touched, kept.unionByName(with_day_partition(changes.select(*READING_COLUMNS))))
+    lake.amend(touched, kept, added=with_day_partition(changes))
     return changes.select(*READING_COLUMNS, "action", "rows_replaced")
 
 
@@ -84,6 +85,15 @@ def _values() -> Column:
     return F.struct("string_val", "double_val")
 
 
+def _possible_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Drop the stored rows that can be ruled out without shuffling the lake."""
+    same_days = stored.where(on_days_of(incoming))
+    messages = incoming.select(*MESSAGE_KEY).distinct()
+    if is_small(messages):
+        return same_days.join(F.broadcast(messages), MESSAGE_KEY, "left_semi")
+    return same_days
+
+
 def _keyed_readings(records: DataFrame, quarantine: VersionedTable) -> DataFrame:
     """Decode the records once, and set aside those with a null in their key."""
     decoded = decode_readings(records, keep=[*LOG_POSITION, "value"])

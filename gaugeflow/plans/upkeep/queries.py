@@ -20,14 +20,15 @@ from gaugeflow.sources.tables import VersionedTable
 def restore_lake(snapshot: Snapshot, path: str) -> VersionedTable:
     """A lake at the path that holds the snapshot's rows, filed as they were."""
     lake = lake_table(snapshot.spark, path)
-    lake.overwrite(snapshot.telemetry())
+    lake.publish(lake.stage(snapshot.telemetry(), rebalance=False), lake.contents())
     return lake
 
 
 def restore_indexes(snapshot: Snapshot, path: str) -> VersionedTable:
     """Daily indexes at the path that hold the snapshot's documents."""
     indexes = index_table(snapshot.spark, path)
-    indexes.overwrite(with_search_fields(snapshot.index_docs()))
+    documents = with_search_fields(snapshot.index_docs())
+    indexes.publish(indexes.stage(documents, rebalance=False), indexes.contents())
     return indexes
 
 

@@ -62,8 +62,8 @@ def refile_misplaced(lake: VersionedTable) -> DataFrame:
     flows = materialize(contents.read().groupBy(*DAY_PARTITION, right.alias("right")).count())
     moves = flows.where(stored != F.col("right"))
     losing = contents.partitions_of(moves)
-    if losing:
-        lake.rewrite(losing, with_day_partition(losing.read()))
+    misfiled = losing.read().where(stored != right)
+    lake.amend(losing, losing.read().where(stored == right), added=with_day_partition(misfiled))
 
     tallies = {
         "rows_before": flows,

@@ -15,6 +15,8 @@ from gaugeflow.schemas import DEVICE, SERIES
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import Contents, VersionedTable
 
+RETENTION = 7 * DAY
+
 SERIES_HOUR = [*SERIES, "hour_start"]
 ARCHIVED_HOUR = (
     "device_id string, variable_id string, hour_start timestamp, row_count bigint, "
@@ -33,7 +35,7 @@ def archive_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def expire_detail(
-    lake: VersionedTable, archive: VersionedTable, now: datetime, retention: timedelta = 7 * DAY
+    lake: VersionedTable, archive: VersionedTable, now: datetime, retention: timedelta = RETENTION
 ) -> None:
     """Summarize the rows older than the retention by hour, then remove them from the lake.
 
@@ -102,8 +104,7 @@ def purge_retired(
 
     for name, contents in stores.items():
         touched = contents.partitions_of(found[name])
-        if touched:
-            contents.table.rewrite(touched, touched.read().join(ids, DEVICE, "left_anti"))
+        contents.table.amend(touched, touched.read().join(ids, DEVICE, "left_anti"))
 
     remaining = {"lake": found_in(lake.contents()), "index": found_in(indexes.contents())}
     left = side_by_side({**remaining, "listed": nothing}, DEVICE)

@@ -28,6 +28,9 @@ from gaugeflow.sources.files import Folder
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where a row is stored.
+PLACE = ["file", "row"]
+
 Partition = tuple[str | None, ...]
 
 
@@ -55,13 +58,19 @@ class Contents:
     def __bool__(self) -> bool:
         return bool(self.folders)
 
-    def read(self) -> DataFrame:
+    def read(self, with_places: bool = False) -> DataFrame:
+        """The rows; on request with ``file`` and ``row``, which tell even equal rows apart."""
         spark, path, schema = self.table.spark, self.table.path, self.table.schema
-        if not self.folders:
+        if self.folders:
+            reader = spark.read.schema(schema).option("basePath", path)
+            rows = reader.parquet(*(f"{path}/{name}" for name in self.folders))
+            file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        else:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(0).select(*nulls).limit(0)
-        reader = spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(*(f"{path}/{name}" for name in self.folders)).select(*schema.names)
+            rows = spark.range(0).select(*nulls).limit(0)
+            file, row = F.lit(""), F.lit(0).cast("long")
+        places = [file.alias("file"), row.alias("row")] if with_places else []
+        return rows.select(*schema.names, *places)
 
     def partitions(self) -> set[Partition]:
         return set(map(partition_of, self.folders))
@@ -194,6 +203,17 @@ class VersionedTable:
         """Put the rows in the place of ``old``. They may also add to other partitions."""
         self.publish(self.stage(rows), old, marks)
 
+    def amend(self, old: Contents, kept: DataFrame, added: DataFrame | None = None) -> None:
+        """Put the rows ``kept`` of ``old`` in its place, and add others.
+
+        The kept rows come from the table's own files, so they are written without a shuffle.
+        """
+        new = self.stage(kept, rebalance=False).folders if old else ()
+        if added is not None:
+            new += self.stage(added).folders
+        if old or new:
+            self.publish(Contents(self, new), old)
+
     def overwrite(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
         self.rewrite(self.contents(), rows, marks)
 

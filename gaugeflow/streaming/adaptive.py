@@ -12,10 +12,12 @@ followed. Several surprising ticks in a row on one side are accepted as the new
 import math
 from datetime import timedelta
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gaugeflow.functions.numbers import MAD_PER_SIGMA
 from gaugeflow.functions.times import HOUR, MINUTE, block_of_day, bucket_number, utc_date
@@ -115,7 +117,7 @@ def start_adaptive_scoring(
                 batch.append_to(scores, _score(fresh, forecasts, threshold))
                 waiting = unlearned.where(F.col("tick") == open_tick)
                 after = advanced.drop("forecasts").unionByName(waiting, allowMissingColumns=True)
-                models.rewrite(before, after, batch.marks)
+                models.rewrite(before, after, {**batch.marks, OPEN_TICK: open_tick})
 
     tick = F.when(is_timely(max_clock_error, max_clock_error), bucket_number("log_time", TICK))
     ticked = measurements(decode_readings(options.subscribe(spark, readings))).select(
@@ -150,12 +152,13 @@ def _score(fresh: DataFrame, forecasts: DataFrame, threshold: float) -> DataFram
 
 def _advance_models(values: DataFrame, models: DataFrame, open_tick: int) -> DataFrame:
     """Every series' ``model`` after its closed ticks, and its ``forecasts`` for all its ticks."""
+    outcome = StructType.fromDDL(f"model {MODEL}, forecasts {FORECASTS}")
 
-    @F.pandas_udf(f"model {MODEL}, forecasts {FORECASTS}")
-    def follow(starts: pd.DataFrame, histories: pd.Series) -> pd.DataFrame:
-        pairs = zip(starts.to_dict("records"), histories)
-        results = [_follow(model, ticks, open_tick) for model, ticks in pairs]
-        return pd.DataFrame(results, columns=["model", "forecasts"])
+    @F.arrow_udf(outcome)
+    def follow(starts: pa.Array, histories: pa.Array) -> pa.Array:
+        pairs = zip(starts.to_pylist(), histories)
+        results = [_follow(model, ticks.values.to_pylist(), open_tick) for model, ticks in pairs]
+        return pa.array(results, to_arrow_type(outcome))
 
     histories = (
         values.groupBy(*SERIES, "tick")
@@ -163,19 +166,18 @@ def _advance_models(values: DataFrame, models: DataFrame, open_tick: int) -> Dat
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("tick", "centre", "spread"))).alias("history"))
     )
-    zero = F.lit(0)
-    blank = F.struct(zero, F.array_repeat(zero, HOURS), zero, zero, zero).cast(MODEL)
     advanced = (
         histories.join(models, SERIES, "left")
-        .withColumn("result", follow(F.coalesce("model", blank), "history"))
+        .withColumn("result", follow("model", "history"))
         .select(*SERIES, "result.*")
     )
     idle = models.join(values.select(*SERIES).distinct(), SERIES, "left_anti")
     return advanced.unionByName(idle, allowMissingColumns=True)
 
 
-def _follow(model: dict, history: list[dict], open_tick: int) -> tuple[dict, list[dict]]:
-    model = {**model, "hours": list(model["hours"])}
+def _follow(model: dict | None, history: list[dict], open_tick: int) -> tuple[dict, list[dict]]:
+    if model is None:
+        model = {"level": 0.0, "hours": [0.0] * HOURS, "scale": 0.0, "ticks": 0, "surprises": 0}
     forecasts = []
     for seen in history:
         hour = seen["tick"] // (HOUR // TICK) % HOURS

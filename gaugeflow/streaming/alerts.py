@@ -63,7 +63,11 @@ def start_range_alerts(
 
     def advance(batch: Batch) -> None:
         before = state.contents()
-        with cached(batch.rows) as fresh, cached(_debounce(fresh, before.read())) as steps:
+        with (
+            cached(batch.rows) as fresh,
+            cached(_newer_readings(fresh, before.read())) as taken,
+            cached(_debounce(taken)) as steps,
+        ):
             batch.append_to(alerts, steps.where("changes_state").withColumn("alert", alert))
             after = steps.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
             state.rewrite(before, after, batch.marks)
@@ -77,17 +81,20 @@ def start_range_alerts(
     return start_batches(judged, options, state, advance)
 
 
-def _debounce(fresh: DataFrame, state: DataFrame) -> DataFrame:
-    """The readings taken, with the alert state after each. The stored state leads each series.
-
-    This needs no loop: a reading is taken if it is newer than all before it, and the state is the
-    side on which two taken readings in a row last agreed.
-    """
+def _newer_readings(fresh: DataFrame, state: DataFrame) -> DataFrame:
+    """Each series' stored state, followed by the readings that are newer than all before them."""
     chain = fresh.unionByName(state, allowMissingColumns=True)
     chain = in_slices(chain, SERIES, even_slices(fresh, "log_offset"))
-    taken = look_around(chain, SERIES, "log_offset", newest=greatest_before("event_time")).where(
-        F.col("newest").isNull() | (F.col("event_time") > F.col("newest"))
-    )
+    compared = look_around(chain, SERIES, "log_offset", newest=greatest_before("event_time"))
+    is_newer = F.col("newest").isNull() | (F.col("event_time") > F.col("newest"))
+    return compared.where(is_newer).drop("newest")
+
+
+def _debounce(taken: DataFrame) -> DataFrame:
+    """Whether the alert is ``raised`` after each reading, and if the reading ``changes_state``.
+
+    This needs no loop: the state is the side on which two readings in a row last agreed.
+    """
     paired = look_around(taken, SERIES, "log_offset", was_outside=previous("outside"))
     outside = F.col("outside")
     settled = F.coalesce("raised", F.when(outside == F.col("was_outside"), outside))
@@ -95,7 +102,7 @@ def _debounce(fresh: DataFrame, state: DataFrame) -> DataFrame:
     is_raised = F.coalesce(settled, was_raised)
     changes_state = F.col("raised").isNull() & (is_raised != was_raised)
     steps = look_around(paired, SERIES, "log_offset", was_raised=previous(settled))
-    return steps.select(*fresh.columns, is_raised.alias("raised"), changes_state.alias("changes_state"))
+    return steps.withColumns({"raised": is_raised, "changes_state": changes_state})
 
 
 def baseline_table(spark: SparkSession, path: str) -> VersionedTable:

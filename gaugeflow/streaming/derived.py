@@ -15,7 +15,7 @@ from gaugeflow.readings import has_key, is_range, is_timely, with_setting
 from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.logs import Log
 from gaugeflow.sources.tables import VersionedTable
-from gaugeflow.streaming.control import Batch, StreamOptions, start_batches, start_file_sink
+from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches, start_file_sink
 
 LOG_RETENTION = 168 * HOUR
 
@@ -84,7 +84,8 @@ def start_enrichment(
     """Append enriched readings. Settings and ranges are loaded per batch, so edits take effect."""
 
     def append(batch: Batch) -> None:
-        batch.append_to(enriched, enrich(batch.rows, load_settings(), load_ranges()))
+        with cached(batch.rows) as rows:
+            batch.append_to(enriched, enrich(rows, load_settings(), load_ranges()))
 
     keyed = decode_readings(options.subscribe(spark, readings)).where(has_key())
     return start_batches(keyed.drop("log_time", "string_val"), options, enriched, append)

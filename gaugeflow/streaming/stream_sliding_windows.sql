@@ -1,8 +1,7 @@
--- uses: log_readings
+-- uses: log_readings, untimely_records
 WITH timely AS (
-    SELECT * FROM log_readings
-    WHERE variable_id IS NOT NULL AND isfinite(double_val)
-      AND event_time BETWEEN log_time - INTERVAL 2 HOURS AND log_time + INTERVAL 1 HOUR
+    SELECT * FROM log_readings ANTI JOIN untimely_records USING (log_offset)
+    WHERE variable_id IS NOT NULL AND event_time IS NOT NULL AND isfinite(double_val)
 )
 SELECT variable_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS readings,
        min(double_val) AS min_value, max(double_val) AS max_value, avg(double_val) AS mean_value

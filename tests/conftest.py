@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_snapshot
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -36,6 +38,11 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -2,17 +2,27 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugeflow.plain_sql import plain_sql
 from gaugeflow.schemas import LAKE_ROW, LOG_RECORD
+from gaugeflow.sources.logs import FolderLog
+from gaugeflow.sources.tables import VersionedTable
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
 NAN, INF = math.nan, math.inf
@@ -70,6 +80,38 @@ def records(spark: SparkSession, payloads: Iterable[object], first_offset: int =
     return frame(spark, log_records(((START, p) for p in payloads), first_offset), LOG_RECORD)
 
 
+def deliver(log: FolderLog, arrived: pa.Table | Sequence[tuple]) -> None:
+    """Add a file of records to a log, dated after the earlier files so that it is read last."""
+    folder = Path(log.path)
+    folder.mkdir(exist_ok=True)
+    earlier = [path.stat().st_mtime for path in folder.glob("*.parquet")]
+    draft = folder / "_draft"
+    pq.write_table(arrived if isinstance(arrived, pa.Table) else arrow_table(arrived, LOG_RECORD), draft)
+    if earlier:
+        os.utime(draft, (max(earlier) + 1,) * 2)
+    draft.rename(folder / f"{len(earlier)}.parquet")
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def dies_publishing(table: VersionedTable, after: bool = False) -> Iterator[None]:
+    """Expect the job inside to die just before, or just after, it publishes to the table."""
+    publish = VersionedTable.publish
+
+    def fail(target: VersionedTable, *arguments, **named) -> None:
+        if after or target.path != table.path:
+            publish(target, *arguments, **named)
+        if target.path == table.path:
+            raise Interrupted("interrupted on purpose")
+
+    with patch.object(VersionedTable, "publish", fail):
+        with pytest.raises((Interrupted, StreamingQueryException), match="interrupted on purpose"):
+            yield
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times in UTC whatever the machine's zone is."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -96,7 +138,16 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def points_in(data_dir: str) -> pd.DataFrame:
+    """A snapshot's points, worked out without Spark."""
+    return run_sql(plain_sql("points"), data_dir).to_pandas()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
