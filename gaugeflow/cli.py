@@ -100,7 +100,8 @@ def run_compaction(arguments: Namespace) -> None:
 def run_expiry(arguments: Namespace) -> None:
     """Archive and remove old readings."""
     spark = _session()
-    lake, archive = lake_table(spark, arguments.lake), retention.archive_table(spark, arguments.archive)
+    lake = lake_table(spark, arguments.lake)
+    archive = retention.archive_table(spark, arguments.archive)
     retention.expire_detail(lake, archive, arguments.now, arguments.retention_hours * HOUR)
 
 
@@ -113,7 +114,8 @@ def run_merge(arguments: Namespace) -> None:
     """Add the log's readings that the lake lacks, and optionally apply its corrections."""
     spark = _session()
     merge = merging.upsert_corrections if arguments.corrections else merging.replay_missing
-    lake, quarantine = lake_table(spark, arguments.lake), quarantine_table(spark, arguments.quarantine)
+    lake = lake_table(spark, arguments.lake)
+    quarantine = quarantine_table(spark, arguments.quarantine)
     merge(lake, open_log(arguments.readings).read(spark), quarantine).show(SHOWN_ROWS)
 
 
@@ -195,7 +197,9 @@ def _summary(function: Callable) -> str:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.getOrCreate()
+    """Spark's default Parquet timestamps carry no statistics, so time filters couldn't skip any."""
+    builder = SparkSession.builder
+    return builder.config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS").getOrCreate()
 
 
 def _lake(arguments: Namespace) -> ingest.Lake:
@@ -224,7 +228,7 @@ def _serve(start: Callable[[StreamOptions], StreamingQuery], arguments: Namespac
 
 
 def _wait_for_signal(queries: Iterable[StreamingQuery]) -> None:
-    """Return on SIGINT or SIGTERM. A query that fails raises, so the process exits with an error."""
+    """Return on SIGINT or SIGTERM. A failed query raises, so the process exits with an error."""
     stopping = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     earlier = [signal.signal(number, lambda *_: stopping.set()) for number in signals]

@@ -55,7 +55,8 @@ def nearest_neighbours(rows: DataFrame, count: int, cell_size: int = CELL_SIZE)
 
     placed = materialize(rows.withColumn("cell", home_cell("vector", "lot")).drop("lot"))
     at_home = materialize(placed.groupBy("cell").applyInPandas(search_home, MATCH))
-    reach = at_home.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance")).alias("reach"))
+    last_distance = F.when(F.count("*") == count, F.max("distance"))
+    reach = at_home.groupBy("id").agg(last_distance.alias("reach"))
     seekers = placed.join(reach, "id", "left").select(
         *placed.columns, F.coalesce("reach", F.lit(math.inf)).alias("radius")
     )

@@ -43,7 +43,7 @@ def fit_huber_lines(
 
 
 def _step(weight, weighted_x, weighted_xx, force, torque):
-    """Change of level and slope that solves the weighted normal equations, for numbers or columns."""
+    """Change of level and slope from the weighted normal equations, for numbers or columns."""
     determinant = weight * weighted_xx - weighted_x * weighted_x
     level_change = (weighted_xx * force - weighted_x * torque) / determinant
     return level_change, (weight * torque - weighted_x * force) / determinant

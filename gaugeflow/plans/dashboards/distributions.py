@@ -10,8 +10,9 @@ from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import HOUR, floor_time, utc_date
 from gaugeflow.operators.quantiles import exact_quantiles, interpolated
 from gaugeflow.operators.ranking import top_per_group
-from gaugeflow.readings import measurements, with_range
+from gaugeflow.readings import bucket_means, measurements, power_points, with_range, with_setting
 from gaugeflow.schemas import SERIES
+from gaugeflow.sources.scratch import materialize
 
 VARIABLE_DAY = ["variable_id", "event_date"]
 
@@ -59,3 +60,36 @@ def top_peaks(readings: DataFrame, count: int = 10) -> DataFrame:
     return top_per_group(compared, VARIABLE_DAY, order, count, "device_rank").select(
         *VARIABLE_DAY, "device_rank", "device_id", "peak_value", "peak_time", "previous_peak"
     )
+
+
+def peak_demand(readings: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each site's hour of highest total power per UTC day, which is what its supply must carry.
+
+    ``coincidence`` is that peak over the sum of the devices' own peaks: near 1, all peak together,
+    and staggering them would help. A device counts where it stood at the start of the hour.
+    """
+    hours = bucket_means(power_points(readings), HOUR)
+    located = with_setting(materialize(hours), settings, "bucket_start", "site_id").dropna()
+    located = located.withColumn("event_date", utc_date("bucket_start"))
+
+    site_day = ["site_id", "event_date"]
+    highest_then_earliest = F.struct(-F.round("watts", 6), "bucket_start")
+    together = (
+        located.groupBy(*site_day, "bucket_start")
+        .agg(F.sum("mean").alias("watts"))
+        .groupBy(*site_day)
+        .agg(
+            F.min_by("bucket_start", highest_then_earliest).alias("peak_hour"),
+            F.max("watts").alias("peak_watts"),
+        )
+    )
+    apart = (
+        located.groupBy(*site_day, "device_id")
+        .agg(F.max("mean").alias("watts"))
+        .groupBy(*site_day)
+        .agg(F.count("*").alias("devices"), F.sum("watts").alias("own_peaks"))
+    )
+    coincidence = (F.col("peak_watts") / F.col("own_peaks")).alias("coincidence")
+    return together.join(apart, site_day).select(
+        *site_day, "devices", "peak_hour", "peak_watts", coincidence
+    )

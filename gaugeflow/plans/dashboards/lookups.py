@@ -19,7 +19,7 @@ from gaugeflow.functions.times import (
 )
 from gaugeflow.readings import NOMINAL_RANGES, has_key, point_of
 from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, SERIES
-from gaugeflow.sources.lake import stored_date
+from gaugeflow.sources.lake import filed_between
 from gaugeflow.sources.tables import VersionedTable
 
 
@@ -37,7 +37,7 @@ def range_scan(
     """
     period = Period(start, end)
     first, last = (period.start - DAY).date(), (period.end - MICROSECOND + DAY).date()
-    rows = lake.where(stored_date().between(first, last) & period.contains("event_time"))
+    rows = lake.where(period.contains("event_time") & filed_between(first, last))
     if devices is not None:
         rows = rows.where(F.col("device_id").isin(list(devices)))
     if variables is not None:

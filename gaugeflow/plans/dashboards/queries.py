@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import DAY, HOUR
-from gaugeflow.plans.dashboards import distributions, lookups, trends
-from gaugeflow.plans.dates import AS_OF
+from gaugeflow.plans.dashboards import distributions, firmware, lookups, trends
+from gaugeflow.plans.dates import AS_OF, LAST_TEN_DAYS
 from gaugeflow.sources.scratch import new_work_folder
 from gaugeflow.sources.snapshot import Snapshot
 
@@ -50,7 +50,12 @@ def site_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's values compared across firmware versions."""
-    return trends.summary_by_firmware(Snapshot(spark, data_dir).telemetry())
+    return firmware.summary_by_firmware(Snapshot(spark, data_dir).telemetry())
+
+
+def firmware_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices ran each firmware at the end of each of the last ten days."""
+    return firmware.rollout(Snapshot(spark, data_dir).telemetry(), LAST_TEN_DAYS)
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +77,9 @@ def value_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest daily peaks of each variable."""
     return distributions.top_peaks(Snapshot(spark, data_dir).telemetry())
+
+
+def site_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's daily peak of total power, and how far its devices peak together."""
+    snapshot = Snapshot(spark, data_dir)
+    return distributions.peak_demand(snapshot.telemetry(), snapshot.device_settings())

@@ -1,4 +1,4 @@
-"""Count, minimum, maximum and mean over time, by series, site, firmware and zoom level."""
+"""Count, minimum, maximum and mean over time, by series, site and zoom level."""
 
 from datetime import timedelta
 from functools import reduce
@@ -6,24 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import all_present
 from gaugeflow.functions.times import DAY, HOUR, bucket_number, floor_time
-from gaugeflow.operators.as_of import as_of_join
-from gaugeflow.operators.runs import find_runs
 from gaugeflow.readings import (
     finished_summary,
     measurements,
     merged_summary,
-    of_variable,
     partial_summary,
     points,
     value_summary,
     with_setting,
 )
-from gaugeflow.schemas import DEVICE, MESSAGE_KEY, SERIES
-from gaugeflow.sources.scratch import materialize
-
-FIRMWARE = "firmware"
+from gaugeflow.schemas import SERIES
 
 
 def series_trend(readings: DataFrame, bucket: timedelta) -> DataFrame:
@@ -91,27 +84,6 @@ def site_trend(readings: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def firmware_changes(readings: DataFrame) -> DataFrame:
-    """When each device started to report each firmware: far fewer rows than there are reports."""
-    reports = (
-        of_variable(readings, FIRMWARE)
-        .where(all_present(*MESSAGE_KEY, "string_val"))
-        .groupBy(*MESSAGE_KEY)
-        .agg(F.max("string_val").alias(FIRMWARE))
-    )
-    return find_runs(reports, DEVICE, FIRMWARE).select("device_id", "start_time", FIRMWARE)
-
-
-def summary_by_firmware(readings: DataFrame) -> DataFrame:
-    """Summary of each variable by the firmware that its device had last reported."""
-    values = measurements(readings).where(F.col("variable_id") != FIRMWARE)
-    changes = materialize(firmware_changes(readings))
-    versioned = as_of_join(values, changes, DEVICE, "event_time", "start_time", FIRMWARE, [FIRMWARE])
-    return versioned.groupBy("variable_id", FIRMWARE).agg(
-        F.count_distinct("device_id").alias("devices"), *value_summary()
-    )
-
-
 def downsample_for_chart(readings: DataFrame, column_width: timedelta) -> DataFrame:
     """The first, last, lowest and highest point of every series in each column of a chart.
 

@@ -46,7 +46,8 @@ def cusum_alarms(
         return F.when(F.greatest(up, down) > threshold, restarted).otherwise(continued)
 
     usual = F.when(baseline.contains("bucket_start"), F.col("mean"))
-    watched = F.when(F.col("bucket_start") >= instant(baseline.end), F.struct("bucket_start", "mean"))
+    after_baseline = F.col("bucket_start") >= instant(baseline.end)
+    watched = F.when(after_baseline, F.struct("bucket_start", "mean"))
     start = _cusum_state(F.lit(0.0), F.lit(0.0), F.array())
     return (
         bucket_means(values.where(F.col("event_time") >= instant(baseline.start)), HOUR)

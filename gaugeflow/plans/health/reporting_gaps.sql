@@ -1,5 +1,6 @@
 WITH pauses AS (
-    SELECT device_id, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS gap_start,
+    SELECT device_id, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time)
+           AS gap_start,
            event_time AS gap_end, epoch_us(gap_end) - epoch_us(gap_start) AS pause
     FROM (SELECT DISTINCT device_id, event_time FROM telemetry WHERE event_time IS NOT NULL)
 ), usual AS (

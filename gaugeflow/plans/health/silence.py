@@ -92,7 +92,7 @@ def dark_periods(
 ) -> DataFrame:
     """Runs of hours in which most of a site's enabled devices were silent together.
 
-    That points to the site's power or network and not to the devices. The period starts on the hour.
+    That points to the site's power or network, not to the devices. The period starts on the hour.
     """
     members = _enabled_at_steps(settings, period, HOUR, "site_id").dropna(subset="site_id")
     hour = floor_time("event_time", HOUR).alias("step_start")
@@ -126,7 +126,7 @@ def _reports_in(readings: DataFrame, period: Period) -> DataFrame:
 def _enabled_at_steps(
     settings: DataFrame, period: Period, step: timedelta, column: str
 ) -> DataFrame:
-    """One row per device and ``step_start`` at which it is enabled, with a column of its setting."""
+    """One row per device and ``step_start`` at which it is enabled, with one of its settings."""
     devices = settings.select(*DEVICE).distinct()
     steps = devices.withColumn("step_start", F.explode(period.steps(step)))
     return with_setting(steps, settings, "step_start", "enabled", column).where("enabled")

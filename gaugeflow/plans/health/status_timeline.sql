@@ -5,7 +5,8 @@ SELECT device_id, min(event_time) AS start_time, max(event_time) AS last_time, s
        last(CASE WHEN followed THEN next_status END ORDER BY event_time) AS next_status
 FROM (
     SELECT *, next_time <= event_time + INTERVAL 3 HOURS AS followed,
-           count(*) FILTER (status <> previous_status OR event_time > previous_time + INTERVAL 3 HOURS)
+           count(*) FILTER (status <> previous_status
+               OR event_time > previous_time + INTERVAL 3 HOURS)
                OVER (PARTITION BY device_id ORDER BY event_time) AS run
     FROM status_reports
 )

@@ -1 +1 @@
-"""What arrives on the raw log: defects, repairs, structure and timing."""
+"""What arrives on the logs: defects, repairs, structure and timing."""

@@ -10,5 +10,6 @@ SELECT device_id, count(*) AS messages,
        CASE WHEN median_lag_ms < -60000 THEN 'ahead' WHEN median_lag_ms > 60000 THEN 'behind'
             ELSE 'ok' END AS clock,
        count(*) FILTER (step > 0) AS back_steps, greatest(max(step), 0) AS max_back_step_ms
-FROM (SELECT *, lag(sent) OVER (PARTITION BY device_id ORDER BY log_offset) - sent AS step FROM timed)
+FROM (SELECT *, lag(sent) OVER (PARTITION BY device_id ORDER BY log_offset) - sent AS step
+       FROM timed)
 GROUP BY device_id

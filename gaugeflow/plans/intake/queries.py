@@ -1,8 +1,8 @@
-"""Audits of a snapshot's raw log."""
+"""Audits of a snapshot's logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.plans.intake import defects, structure, timing
+from gaugeflow.plans.intake import defects, redelivery, structure, timing
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.scratch import new_work_folder
@@ -46,3 +46,13 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose clocks are more than a minute off, or whose messages come out of order."""
     return timing.clock_audit(Snapshot(spark, data_dir).raw_messages())
+
+
+def raw_clock_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True times for the readings of clocks that are off or were never set."""
+    return timing.correct_clocks(Snapshot(spark, data_dir).raw_messages())
+
+
+def log_redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies and corrections on the readings log per hour, and how late they come."""
+    return redelivery.redelivery_profile(Snapshot(spark, data_dir).reading_messages())

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_present
-from gaugeflow.functions.times import HOUR, MILLISECOND, MINUTE, floor_time
-from gaugeflow.messages.raw import parse_messages
+from gaugeflow.functions.times import DAY, HOUR, MILLISECOND, MINUTE, floor_time, micros
+from gaugeflow.messages.raw import parse_messages, readings_of
 from gaugeflow.operators.quantiles import exact_quantiles, nearest_rank
 from gaugeflow.operators.timeline import even_slices, in_slices, look_around, previous
-from gaugeflow.schemas import DEVICE, MESSAGE_KEY
+from gaugeflow.schemas import DEVICE, LOG_POSITION, MESSAGE_KEY, READING_COLUMNS
 from gaugeflow.sources.scratch import materialize
 
 LAG_PERCENTILES = (50, 95, 99)
@@ -21,7 +21,7 @@ def _lag_ms() -> Column:
 
 
 def lag_profile(records: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
-    """Volume and exact lag percentiles per hour of arrival, to size triggers and lateness limits."""
+    """Volume and exact lag percentiles per hour of arrival, to size triggers and watermarks."""
     arrivals = materialize(
         parse_messages(records).select(
             floor_time("log_time", HOUR).alias("hour_start"),
@@ -72,3 +72,29 @@ def clock_audit(records: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
         "back_steps",
         "max_back_step_ms",
     )
+
+
+def correct_clocks(
+    records: DataFrame, tolerance: timedelta = MINUTE, max_delay: timedelta = 7 * DAY
+) -> DataFrame:
+    """The readings that a wrong clock has dated, with the ``corrected_time`` of each.
+
+    A time more than ``max_delay`` from its arrival comes from a clock that was never set, and the
+    arrival stands in ('unset_clock'). Otherwise, if a device's median lag is beyond the tolerance,
+    its times are moved by that lag, which keeps their spacing ('clock_offset').
+    """
+    timed = parse_messages(records).where(all_present(*MESSAGE_KEY))
+    messages = materialize(timed.select(*LOG_POSITION, *MESSAGE_KEY, "entries", _lag_ms()))
+    is_unset = F.abs("lag_ms") > max_delay // MILLISECOND
+    lags = exact_quantiles(messages.where(~is_unset), DEVICE, "lag_ms", offset_ms=nearest_rank(50))
+    offsets = lags.where(F.abs("offset_ms") > tolerance // MILLISECOND)
+
+    offset = F.col("offset_ms").cast("long") * micros(MILLISECOND)
+    moved = F.timestamp_micros(F.unix_micros("event_time") + offset)
+    corrections = {
+        "corrected_time": F.when(is_unset, F.col("log_time")).otherwise(moved),
+        "correction": F.when(is_unset, "unset_clock").otherwise("clock_offset"),
+    }
+    corrected = messages.join(offsets, DEVICE, "left").withColumns(corrections)
+    readings = readings_of(corrected.dropna(subset="corrected_time"), ["log_offset", *corrections])
+    return readings.select("log_offset", *READING_COLUMNS, *corrections)

@@ -1 +1 @@
-"""Models learned from the lake: similarity, clusters, forecasts, fault detection and log patterns."""
+"""Models learned from the lake: similarity, clusters, forecasts, faults and log patterns."""

@@ -17,6 +17,7 @@ from gaugeflow.functions.numbers import clamp
 from gaugeflow.functions.times import HOUR, block_of_day, utc_date
 from gaugeflow.readings import NOMINAL_RANGES, to_nominal_scale
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY
+from gaugeflow.sources.scratch import materialize
 
 DEVICE_DAY = [*DEVICE, "event_date"]
 COMPARED_DAYS = 14
@@ -59,9 +60,16 @@ def day_features(readings: DataFrame) -> DataFrame:
     # Earlier faults raise the average, so temperature is also held against its coolest day.
     shifts["over_coolest"] = F.col("temperature") - F.min("temperature").over(earlier)
 
+    filled = F.array(*(F.round(F.coalesce(feature, F.lit(0.0)), 9) for feature in _features()))
+    return hours.withColumns(shifts).groupBy(*DEVICE_DAY).agg(filled.alias("features"))
+
+
+def _features() -> list[Column]:
+    """Aggregates over a day's hours. Plain warmth counts twice for a device without a history."""
+    shifts = [*(f"{name}_shift" for name in NOMINAL_RANGES), "over_coolest"]
     warmth = F.median("temperature") - 0.5
     error_share = F.try_divide(F.sum("errors"), F.sum("reports"))
-    features = [
+    return [
         *(clamp(F.median(name), -0.5, 0.5) for name in shifts),
         warmth,
         F.when(F.count("over_coolest") == 0, warmth),
@@ -69,8 +77,6 @@ def day_features(readings: DataFrame) -> DataFrame:
         F.sqrt(F.sum("logs") / F.sum("rows")),
         error_share.isNull().cast("double"),
     ]
-    filled = F.array(*(F.round(F.coalesce(feature, F.lit(0.0)), 9) for feature in features))
-    return hours.withColumns(shifts).groupBy(*DEVICE_DAY).agg(filled.alias("features"))
 
 
 def day_labels(verdicts: DataFrame) -> DataFrame:
@@ -83,10 +89,18 @@ def day_labels(verdicts: DataFrame) -> DataFrame:
 
 
 def train_fault_model(features: DataFrame, verdicts: DataFrame, before: date, path: str) -> None:
-    """Fit the model to the verdicts on days before a date, and store it at a new path."""
+    """Fit the model to the verdicts on days before a date, and store it at a new path.
+
+    As in Laplace's rule, a featureless day counts once for each class. So the model is defined,
+    and undecided, even before any inspection has found a fault.
+    """
     labels = day_labels(verdicts.where(F.col("label_date") < before))
-    examples = features.join(labels, DEVICE_DAY).withColumn("features", array_to_vector("features"))
-    LogisticRegression(regParam=REGULARIZATION, family="binomial").fit(examples).save(path)
+    prior = features.sparkSession.range(2).select(
+        F.array_repeat(F.lit(0.0), len(_features())), F.col("id").cast("double")
+    )
+    examples = features.join(labels, DEVICE_DAY).select("features", "label").union(prior)
+    vectors = examples.hint("rebalance").withColumn("features", array_to_vector("features"))
+    LogisticRegression(regParam=REGULARIZATION).fit(materialize(vectors)).save(path)
 
 
 def score_days(features: DataFrame, model_path: str) -> DataFrame:

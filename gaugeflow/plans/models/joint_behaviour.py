@@ -1,11 +1,12 @@
-"""How a device's variables move together: estimating one from the others, and spotting odd mixes."""
+"""How a device's variables move together: estimating one from others, and spotting odd mixes."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,14 @@ RIDGE = 1e-6
 ANOMALY_SCORE = 20.515
 
 
+@dataclass(frozen=True)
+class Co2Model:
+    """CO2 in ppm as an intercept plus a weight for each input variable."""
+
+    intercept: float
+    weights: dict[str, float]
+
+
 def _is_nominal(variable: str) -> Column:
     return F.col(variable).between(*NOMINAL_RANGES[variable])
 
@@ -37,16 +46,22 @@ def _co2_snapshots(readings: DataFrame) -> DataFrame:
     )
 
 
-def train_co2_model(readings: DataFrame) -> LinearRegressionModel:
-    """Fit one linear model for the fleet, so that it also serves devices without the sensor."""
-    snapshots = _co2_snapshots(readings).select(*CO2_INPUTS, "actual_co2").dropna()
-    examples = materialize(snapshots).withColumn("features", array_to_vector(F.array(*CO2_INPUTS)))
-    return LinearRegression(labelCol="actual_co2", solver="normal", regParam=1e-6).fit(examples)
+def train_co2_model(readings: DataFrame) -> Co2Model:
+    """Fit one linear model for the fleet, so that it also serves devices without the sensor.
+
+    If no device has reported CO2 yet, the model estimates the middle of the nominal range.
+    """
+    examples = materialize(_co2_snapshots(readings).select(*CO2_INPUTS, "actual_co2").dropna())
+    if examples.isEmpty():
+        return Co2Model(sum(NOMINAL_RANGES["co2"]) / 2, dict.fromkeys(CO2_INPUTS, 0.0))
+    vectors = examples.withColumn("features", array_to_vector(F.array(*CO2_INPUTS)))
+    fitted = LinearRegression(labelCol="actual_co2", solver="normal", regParam=1e-6).fit(vectors)
+    return Co2Model(fitted.intercept, dict(zip(CO2_INPUTS, map(float, fitted.coefficients))))
 
 
-def estimate_co2(readings: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def estimate_co2(readings: DataFrame, model: Co2Model) -> DataFrame:
     """``estimated_co2`` wherever temperature, humidity and power are nominal, beside the actual."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(CO2_INPUTS, model.coefficients))
+    terms = (F.col(name) * weight for name, weight in model.weights.items())
     estimate = clamp(sum_of(terms) + model.intercept, *NOMINAL_RANGES["co2"])
     return _co2_snapshots(readings).select(
         *MESSAGE_KEY, "actual_co2", F.round(estimate, 2).alias("estimated_co2")

@@ -46,7 +46,7 @@ def similar_days(readings: DataFrame, count: int = 3) -> DataFrame:
     return (
         matches.join(names, "id")
         .join(names.toDF("match_id", "match_device_id", "match_date"), "match_id")
-        .select("device_id", "event_date", "match_rank", "match_device_id", "match_date", "distance")
+        .select(*DEVICE, "event_date", "match_rank", "match_device_id", "match_date", "distance")
     )
 
 
@@ -81,13 +81,17 @@ def usage_clusters(readings: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _best_of_starts(vectors: DataFrame, clusters: int) -> KMeansModel:
+    """The tightest split in which no cluster is empty."""
+
     @inheritable_thread_target(vectors.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, initSteps=4, predictionCol="cluster").fit(vectors)
 
     with ThreadPoolExecutor(CLUSTERING_STARTS) as pool:
         models = list(pool.map(fit, range(CLUSTERING_STARTS)))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    models.sort(key=lambda model: model.summary.trainingCost)
+    complete = (m for m in models if sum(size > 0 for size in m.summary.clusterSizes) == clusters)
+    return next(complete, models[0])
 
 
 def day_ahead_forecast(
@@ -100,7 +104,8 @@ def day_ahead_forecast(
     for hours never seen. ``actual_watts`` is there to measure the error once the day is over.
     """
     target = Period.of_days(day, day)
-    hours = bucket_means(power_points(readings.where(F.col("event_time") < instant(target.end))), HOUR)
+    through_day = readings.where(F.col("event_time") < instant(target.end))
+    hours = bucket_means(power_points(through_day), HOUR)
     hours = hours.withColumn("hour", block_of_day("bucket_start", HOUR)).repartition(*DEVICE)
 
     past = F.when(F.col("bucket_start") < instant(target.start), F.col("mean"))

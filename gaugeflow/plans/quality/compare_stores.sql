@@ -1,9 +1,11 @@
 -- uses: document_fields
 WITH lake AS (
-    SELECT {'device': device_id, 'variable': variable_id, 'day': event_time::DATE} AS k, count(*) AS n
+    SELECT {'device': device_id, 'variable': variable_id, 'day': event_time::DATE} AS k,
+           count(*) AS n
     FROM telemetry GROUP BY ALL
 ), indexed AS (
-    SELECT {'device': device_id, 'variable': variable_id, 'day': event_time::DATE} AS k, count(*) AS n
+    SELECT {'device': device_id, 'variable': variable_id, 'day': event_time::DATE} AS k,
+           count(*) AS n
     FROM document_fields GROUP BY ALL
 )
 SELECT k.device AS device_id, k.variable AS variable_id, k.day AS event_date, lake_rows, index_rows,

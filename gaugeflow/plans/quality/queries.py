@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.plans.quality import registry, stores
+from gaugeflow.plans.dates import LAST_TEN_DAYS
+from gaugeflow.plans.quality import completeness, registry, stores
 from gaugeflow.sources.snapshot import Snapshot
 
 
@@ -28,3 +29,14 @@ def variable_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a device's messages lacked variables that it should send."""
     snapshot = Snapshot(spark, data_dir)
     return registry.missing_variables(snapshot.telemetry(), snapshot.device_settings())
+
+
+def lake_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of the last ten days for which most of the fleet is missing from the lake."""
+    return completeness.load_gaps(Snapshot(spark, data_dir).telemetry(), LAST_TEN_DAYS)
+
+
+def lake_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers in values sent with a decimal comma, with their unit, or in Fahrenheit."""
+    snapshot = Snapshot(spark, data_dir)
+    return completeness.repairable_values(snapshot.telemetry(), snapshot.variable_ranges())

@@ -56,9 +56,8 @@ def registry_audit(readings: DataFrame, settings: DataFrame) -> DataFrame:
 def missing_variables(readings: DataFrame, settings: DataFrame) -> DataFrame:
     """The device days on which some messages lacked a variable that the setting in force lists."""
     carried = F.collect_set(F.when(F.col("string_val").isNotNull(), F.col("variable_id")))
-    messages = (
-        readings.where(all_present(*MESSAGE_KEY)).groupBy(*MESSAGE_KEY).agg(carried.alias("carried"))
-    )
+    identified = readings.where(all_present(*MESSAGE_KEY))
+    messages = identified.groupBy(*MESSAGE_KEY).agg(carried.alias("carried"))
     names = F.filter(F.transform("variables", lambda name: _folded(name)), lambda name: name != "")
     cleaned = settings.withColumn("variables", F.array_distinct(names))
     return (

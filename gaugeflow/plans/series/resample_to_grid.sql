@@ -1,7 +1,8 @@
 -- uses: points
 WITH grid AS (
     SELECT DISTINCT device_id, variable_id,
-           time_bucket(INTERVAL 30 MINUTES, event_time) + to_minutes(30 * unnest(range(8))) AS grid_time
+           time_bucket(INTERVAL 30 MINUTES, event_time) + to_minutes(30 * unnest(range(8)))
+               AS grid_time
     FROM points
 )
 SELECT g.*, b.value AS held_value,

@@ -99,7 +99,7 @@ def _with_partition_numbers(
 ) -> DataFrame:
     """Add numbers about each row's partition. The lookup has one row per partition."""
     keys = [f"_{name}" for name in table.partition_by]
-    schema = pa.schema([(key, pa.string()) for key in keys] + [(name, pa.int64()) for name in names])
+    schema = pa.schema(dict.fromkeys(keys, pa.string()) | dict.fromkeys(names, pa.int64()))
     entries = [dict(zip(schema.names, key + values)) for key, values in numbers.items()]
     lookup = table.spark.createDataFrame(pa.Table.from_pylist(entries, schema))
     same_partition = all_of(

@@ -12,7 +12,7 @@ def hand_over(
     receiver: VersionedTable,
     given: Contents,
 ) -> None:
-    """Publish ``given`` to the receiver, and only then let the giver swap ``replaced`` for ``kept``.
+    """Publish ``given`` to the receiver; only then swap the giver's ``replaced`` for ``kept``.
 
     Both steps record the same ticket. If a run dies between them, the data is in both tables. The
     next run sees a ticket that the giver never confirmed, and withdraws that delivery as it makes

@@ -23,7 +23,9 @@ def one_row_per_key(readings: DataFrame) -> DataFrame:
     return (
         readings.where(has_key())
         .groupBy(*READING_KEY)
-        .agg(F.max(ranked).alias("best"), F.min(ranked).alias("worst"), F.count("*").alias("copies"))
+        .agg(
+            F.max(ranked).alias("best"), F.min(ranked).alias("worst"), F.count("*").alias("copies")
+        )
         .select(*READING_KEY, "best.*", "copies", conflicting)
         .select(*READING_COLUMNS, "copies", "conflicting")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_present
-from gaugeflow.functions.numbers import is_finite
+from gaugeflow.functions.numbers import clamp, is_finite
 from gaugeflow.functions.times import floor_time, shifted
 from gaugeflow.operators.as_of import as_of_join
 from gaugeflow.operators.sizing import broadcast_if_small
@@ -34,7 +34,8 @@ def has_key() -> Column:
 
 def is_timely(max_late: timedelta, max_early: timedelta) -> Column:
     """True for readings of a log whose own time is this close to their arrival, or closer."""
-    return F.col("event_time").between(shifted("log_time", -max_late), shifted("log_time", max_early))
+    earliest, latest = shifted("log_time", -max_late), shifted("log_time", max_early)
+    return F.col("event_time").between(earliest, latest)
 
 
 def measurements(readings: DataFrame) -> DataFrame:
@@ -68,9 +69,13 @@ def humidity_points(readings: DataFrame) -> DataFrame:
 
 
 def bucket_means(values: DataFrame, length: timedelta) -> DataFrame:
-    """The ``mean`` of one variable's points per device and ``bucket_start``."""
+    """The ``mean`` of one variable's points per device and ``bucket_start``.
+
+    Equal points have exactly their value as mean, so rounding can't make a stuck sensor vary.
+    """
     bucket_start = floor_time("event_time", length).alias("bucket_start")
-    return values.groupBy(*DEVICE, bucket_start).agg(F.avg("value").alias("mean"))
+    mean = clamp(F.avg("value"), F.min("value"), F.max("value"))
+    return values.groupBy(*DEVICE, bucket_start).agg(mean.alias("mean"))
 
 
 def point_of(variable: str) -> Column:

@@ -1,4 +1,4 @@
-"""Size limits at which jobs change strategy. They are session settings and never change a result."""
+"""Size limits at which jobs change strategy. These session settings never change a result."""
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +8,7 @@ BROADCAST_ROW_LIMIT = "spark.gaugeflow.broadcastRowLimit"
 
 def group_row_limit(spark: SparkSession) -> int:
     """Most rows of one group that a task may hold at once; larger groups stay distributed."""
-    return int(spark.conf.get(GROUP_ROW_LIMIT, "1000000"))
+    return int(spark.conf.get(GROUP_ROW_LIMIT, "500000"))
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

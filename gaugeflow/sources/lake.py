@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.columns import all_of
 from gaugeflow.functions.times import utc_date
 from gaugeflow.schemas import DAY_PARTITION, LAKE_ROW
 from gaugeflow.sources.files import Folder
@@ -38,11 +40,22 @@ def with_day_partition(readings: DataFrame) -> DataFrame:
 
 
 def stored_date() -> Column:
-    """The date that a row's partition stands for; null if it is none. Filters on it prune."""
+    """The date that a row's partition stands for; null if it is none."""
     parts = [F.col(part).cast("string") for part in DAY_PARTITION]
     return F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2]).try_cast("date")
 
 
+def filed_between(first: date, last: date) -> Column:
+    """True for the partitions of the days from ``first`` through ``last``.
+
+    The lists of years, months and days admit a few too many across the end of a month, but unlike
+    the exact test they are understood by metastores, table formats and Parquet statistics.
+    """
+    days = [first + timedelta(days=number) for number in range((last - first).days + 1)]
+    listed = (F.col(part).isin(sorted({getattr(d, part) for d in days})) for part in DAY_PARTITION)
+    return all_of(listed) & stored_date().between(first, last)
+
+
 def lake_table(spark: SparkSession, path: str) -> VersionedTable:
     """A lake at a path. Both the lake writer and the upkeep jobs work on it."""
     return VersionedTable(spark, path, LAKE_ROW, DAY_PARTITION, ROWS_PER_FILE)

@@ -190,7 +190,8 @@ class VersionedTable:
             if not dropped <= set(state["folders"]):
                 raise ConcurrentChange(f"{self.path} was rewritten while this job ran")
             kept = [folder for folder in state["folders"] if folder not in dropped]
-            state = {"folders": [*kept, *added.folders], "marks": state["marks"] | dict(marks or {})}
+            state["folders"] = [*kept, *added.folders]
+            state["marks"].update(marks or {})
             if self.root.create_json(_version_file(version + 1), state):
                 return
 

@@ -113,7 +113,7 @@ def start_latest_state(
 ) -> StreamingQuery:
     """Keep each series' newest reading; of equal times, the one that arrived last.
 
-    Readings dated over ``max_early`` after their arrival are ignored, or they would freeze a series.
+    A reading dated over ``max_early`` after its arrival would freeze its series, and is ignored.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def start_heavy_senders(
         order = [F.desc("records"), "device_id"]
         leading = top_per_group(counts.dropna(), ["log_date"], order, counters + 1, "place")
         overflow = _day_sum(F.when(F.col("place") > counters, F.col("records")).otherwise(0))
-        kept = leading.select("log_date", "device_id", (F.col("records") - overflow).alias("records"))
+        kept = leading.withColumn("records", F.col("records") - overflow).drop("place")
         uncounted = (
             counts.unionByName(kept.withColumn("records", -F.col("records")))
             .groupBy("log_date")

@@ -69,8 +69,9 @@ class Batch:
         return table.mark(self.stream, -1) < self.number
 
     def append_to(self, table: VersionedTable, rows: DataFrame) -> None:
+        """Append rows once. They aren't shuffled, as nearly all belong to today's partition."""
         if self.is_new_to(table):
-            table.append(rows, self.marks)
+            table.publish(table.stage(rows, rebalance=False), marks=self.marks)
 
 
 def start_batches(

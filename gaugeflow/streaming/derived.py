@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.functions.times import DAY, HOUR, SECOND, interval
+from gaugeflow.functions.times import DAY, HOUR, SECOND, interval, utc_date
 from gaugeflow.messages.wire import decode_readings, decode_variable
 from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.readings import has_key, is_range, is_timely, with_setting
@@ -21,7 +21,7 @@ LOG_RETENTION = 168 * HOUR
 
 ENRICHED_READING = (
     "log_offset bigint, device_id string, event_time timestamp, variable_id string, "
-    "double_val double, site_id bigint, unit string, verdict string"
+    "double_val double, site_id bigint, unit string, verdict string, event_date date"
 )
 
 # The Magnus formula over water: its two constants, and the inputs for which they hold.
@@ -70,7 +70,7 @@ def enrich(readings: DataFrame, settings: DataFrame, ranges: DataFrame) -> DataF
 
 
 def enriched_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ENRICHED_READING)
+    return VersionedTable(spark, path, ENRICHED_READING, ["event_date"])
 
 
 def start_enrichment(
@@ -88,7 +88,8 @@ def start_enrichment(
             batch.append_to(enriched, enrich(rows, load_settings(), load_ranges()))
 
     keyed = decode_readings(options.subscribe(spark, readings)).where(has_key())
-    return start_batches(keyed.drop("log_time", "string_val"), options, enriched, append)
+    dated = keyed.withColumn("event_date", utc_date("event_time")).drop("log_time", "string_val")
+    return start_batches(dated, options, enriched, append)
 
 
 def dew_point(temperature: Column, humidity: Column) -> Column:

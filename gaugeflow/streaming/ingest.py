@@ -63,11 +63,7 @@ def start_lake_writer(
 def start_lake_sink(rows: DataFrame, lake: Lake, options: StreamOptions) -> StreamingQuery:
     """Append a stream of lake rows to either kind of lake, exactly once."""
     if isinstance(lake, VersionedTable):
-
-        def append(batch: Batch) -> None:
-            lake.publish(lake.stage(batch.rows, rebalance=False), marks=batch.marks)
-
-        return start_batches(rows, options, lake, append)
+        return start_batches(rows, options, lake, lambda batch: batch.append_to(lake, batch.rows))
 
     lake.ensure(rows.sparkSession)
     lake.check_accepts_stream(rows.sparkSession)

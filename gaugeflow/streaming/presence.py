@@ -31,7 +31,7 @@ SESSION = (
 
 
 def silence_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One current row per device, 'reporting' or 'silent', and the 'returned' alerts of the past."""
+    """One current row per device, 'reporting' or 'silent', and the past 'returned' alerts."""
     return VersionedTable(spark, path, SILENCE, ["stage"])
 
 
@@ -55,13 +55,13 @@ def start_silence_alerts(
 
     def advance(batch: Batch) -> None:
         current = silences.contents().only([[REPORTING], [SILENT]])
-        spans = batch.rows.groupBy(*DEVICE, bucket_number("log_time", patience).alias("bucket")).agg(
+        bucket = bucket_number("log_time", patience).alias("bucket")
+        spans = batch.rows.groupBy(*DEVICE, bucket).agg(
             F.min("log_time").alias("first_heard"), F.max("log_time").alias("last_heard")
         )
         with cached(spans.drop("bucket")) as heard:
-            arrivals = [heard.agg(F.max(F.unix_micros("last_heard"))).first()[0]]
-            arrivals.append(silences.mark(LOG_CLOCK))
-            now = max((time for time in arrivals if time is not None), default=0)
+            latest = heard.agg(F.max(F.unix_micros("last_heard"))).first()[0]
+            now = max(latest or 0, silences.mark(LOG_CLOCK, 0))
             updated = _silences(heard.dropna(), current.read(), now, patience)
             silences.rewrite(current, updated, {**batch.marks, LOG_CLOCK: now})
 
@@ -108,7 +108,8 @@ def start_sessions(
 
     def advance(batch: Batch) -> None:
         contents = sessions.contents()
-        spans = batch.rows.groupBy(*DEVICE, bucket_number("event_time", max_pause).alias("bucket")).agg(
+        bucket = bucket_number("event_time", max_pause).alias("bucket")
+        spans = batch.rows.groupBy(*DEVICE, bucket).agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("messages"),

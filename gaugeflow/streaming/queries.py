@@ -1,4 +1,4 @@
-"""The streaming jobs run over a snapshot's logs from start to end. Each returns its output, read back."""
+"""The streaming jobs run over a snapshot's whole logs. Each returns its output, read back."""
 
 import uuid
 
@@ -182,7 +182,7 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     log, enriched = run.snapshot.readings_log(), derived.enriched_table(spark, run.path("enriched"))
     settings, ranges = run.snapshot.device_settings, run.snapshot.variable_ranges
     await_all(derived.start_enrichment(spark, log, settings, ranges, enriched, run.options))
-    return enriched.read()
+    return enriched.read().drop("event_date")
 
 
 def stream_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,18 @@ many times. Corrupt payloads are corrupt on purpose.
 
 import json
 import random
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from gaugeflow.functions.times import EPOCH, HOUR, MICROSECOND, MILLISECOND
 from gaugeflow.schemas import LAKE_ROW, LOG_RECORD
 from gaugeflow.sources.snapshot import DEVICE_SETTING, INDEX_DOC, VARIABLE_RANGE
 from tests.support import INF, NAN, arrow_table, at, log_records, reading, wire
 
 DEVICES = ["a", "b", "c", "d", "Ä", "ä ", ""]
 FIRST, LAST = at(days=-8, hours=-3), at(days=2, hours=3)
-MICROSECOND, HOUR = timedelta(microseconds=1), timedelta(hours=1)
 
 VALUES = {
     "temperature": [19.5, 20, 21, 22.5, 23, 24, 25, 30, 31],
@@ -61,11 +61,15 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
     return str(folder)
 
 
+def _pick(chance: random.Random, options: list, weights: list[float]):
+    return chance.choices(options, weights)[0]
+
+
 def _times(chance: random.Random, first: datetime, last: datetime):
     time = first
     while time < last:
-        yield time + chance.choices([0, 1, -1], [10, 1, 1])[0] * MICROSECOND
-        time += chance.choices([0.25, 0.5, 1, 3, 3.25, 6, 24], [6, 20, 12, 4, 2, 2, 0.3])[0] * HOUR
+        yield time + _pick(chance, [0, 1, -1], [10, 1, 1]) * MICROSECOND
+        time += _pick(chance, [0.25, 0.5, 1, 3, 3.25, 6, 24], [6, 20, 12, 4, 2, 2, 0.3]) * HOUR
 
 
 def _messages(chance: random.Random, first: datetime, last: datetime):
@@ -83,12 +87,13 @@ def _messages(chance: random.Random, first: datetime, last: datetime):
 def _lake(chance: random.Random) -> list[tuple]:
     rows = [reading(None, None, None, None), reading("a", None, "power", 5)]
     rows.append(reading("a", at(1), None, 5))
-    for time in _times(chance, datetime(1969, 12, 31, 20, tzinfo=UTC), datetime(1970, 1, 1, 4, tzinfo=UTC)):
+    for time in _times(chance, EPOCH - 4 * HOUR, EPOCH + 4 * HOUR):
         rows += [reading("a", time, name, chance.choice(VALUES[name])) for name in VALUES]
     for device, time, sent in _messages(chance, FIRST, LAST):
         for variable, value in sent.items():
-            filed_under = time + chance.choices([0, 24, 72], [60, 2, 1])[0] * HOUR
-            rows += [reading(device, time, variable, value, filed_under)] * chance.choice([1, 1, 1, 2])
+            filed_under = time + _pick(chance, [0, 24, 72], [60, 2, 1]) * HOUR
+            copies = chance.choice([1, 1, 1, 2])
+            rows += [reading(device, time, variable, value, filed_under)] * copies
             if chance.random() < 0.05:
                 other = chance.choice(VALUES[variable] + ODD_VALUES)
                 rows.append(reading(device, time, variable, other))
@@ -101,12 +106,12 @@ def _documents(chance: random.Random, lake: list[tuple]) -> list[tuple]:
         if time is None or time < at(days=-1, hours=-7):
             continue
         zoned = time.astimezone(timezone(timedelta(hours=5, minutes=30))).isoformat()
-        millis = (time - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
+        millis = (time - EPOCH) // MILLISECOND
         fields = wire(device, time, variable, number)
         fields.update(event_time=chance.choice([time.isoformat(), zoned, millis]), string_val=text)
         if chance.random() < 0.02:
             fields.pop("string_val")
-        copies = chance.choices([1, 0, 3], [20, 1, 1])[0]
+        copies = _pick(chance, [1, 0, 3], [20, 1, 1])
         documents += [(f"iot-data-{time:%Y_%m_%d}", json.dumps(fields))] * copies
     return [(number, *document) for number, document in enumerate(documents)]
 
@@ -115,11 +120,12 @@ def _readings_log(chance: random.Random, lake: list[tuple]) -> list[tuple]:
     arrivals = [(at(days=2), content) for content in [*UNREADABLE, {}, {"event_time": "soon"}]]
     for device, time, variable, text, number, *_ in chance.sample(lake, 150):
         value = chance.choice([text if number is None else number, 7.5, None])
-        arrivals.append((at(days=2, hours=chance.choice([-1, 0, 1])), wire(device, time, variable, value)))
+        arrival = at(days=2, hours=chance.choice([-1, 0, 1]))
+        arrivals.append((arrival, wire(device, time, variable, value)))
     for device, time, sent in _messages(chance, at(days=2), at(days=3, hours=12)):
         for variable, value in sent.items():
             for _ in range(chance.choice([1, 1, 2])):
-                lag = chance.choices([0, 1, 2, 2.25, 24, 25, -1, -1.25], [20, 2, 2, 1, 1, 1, 2, 1])[0]
+                lag = _pick(chance, [0, 1, 2, 2.25, 24, 25, -1, -1.25], [20, 2, 2, 1, 1, 1, 2, 1])
                 arrivals.append((time + lag * HOUR, wire(device, time, variable, value)))
                 value = chance.choice([value, value, chance.choice(VALUES[variable])])
     return log_records(sorted(arrivals, key=lambda arrival: arrival[0]))
@@ -129,11 +135,12 @@ def _raw_log(chance: random.Random) -> list[tuple]:
     arrivals = [(at(days=4), content) for content in [*UNREADABLE, {}, {"device_id": "a"}]]
     arrivals.append((at(days=7, hours=3), None))
     for device, time, sent in _messages(chance, at(days=4), at(days=7)):
-        sent = {name: str(value) if value in (NAN, INF, -INF) else value for name, value in sent.items()}
-        stamp = chance.choices([time.isoformat(), int(time.timestamp()), "boot", None], [30, 1, 1, 1])
-        extra = chance.choices([{}, {"diag": {"a": [1, {}], "b": "[2]"}}, {"diag": "{}"}], [30, 1, 1])
-        lag = chance.choices([0, 1, 9, -1], [20, 1, 2, 1])[0]
-        message = {"device_id": device, "timestamp": stamp[0], **sent, **extra[0]}
+        sent = {name: str(v) if v in (NAN, INF, -INF) else v for name, v in sent.items()}
+        stamps = [time.isoformat(), int(time.timestamp()), "boot", None]
+        extras = [{}, {"diag": {"a": [1, {}], "b": "[2]"}}, {"diag": "{}"}]
+        stamp, extra = _pick(chance, stamps, [30, 1, 1, 1]), _pick(chance, extras, [30, 1, 1])
+        lag = _pick(chance, [0, 1, 9, -1], [20, 1, 2, 1])
+        message = {"device_id": device, "timestamp": stamp, **sent, **extra}
         arrivals += [(time + lag * HOUR, message)] * chance.choice([1, 1, 1, 2])
     return log_records(sorted(arrivals, key=lambda arrival: arrival[0]))
 
@@ -142,10 +149,11 @@ def _settings(chance: random.Random) -> list[tuple]:
     lists = [None, [], ["temperature", " Humidity ", "humidity", None, ""], ["power", "status"]]
     rows = []
     for device in ["a", "b", "c", "d", "ä", "never", "nor this"]:
-        starts = [FIRST, *(at(days=chance.randrange(-8, 3), hours=chance.choice([0, 5])) for _ in range(3))]
-        for valid_from in [*starts, starts[-1]]:
-            site = chance.choices([1, 2, None], [8, 1, 1])[0]
+        starts = [at(days=chance.randrange(-8, 3), hours=chance.choice([0, 5])) for _ in range(3)]
+        for valid_from in [FIRST, *starts, starts[-1]]:
+            site = _pick(chance, [1, 2, None], [8, 1, 1])
             interval = chance.choice([1800.0, 3600.0, 7000.0, 0.0015, 86400.0, 0.0, None, NAN])
-            rows.append((device, valid_from, site, interval, chance.choice(lists), chance.random() < 0.8))
+            variables, enabled = chance.choice(lists), chance.random() < 0.8
+            rows.append((device, valid_from, site, interval, variables, enabled))
     rows += [(device, at(days=9), 1, 60.0, None, False) for device in ("d", "never")]
     return [(number, *row) for number, row in enumerate(rows)]

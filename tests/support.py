@@ -86,7 +86,8 @@ def deliver(log: FolderLog, arrived: pa.Table | Sequence[tuple]) -> None:
     folder.mkdir(exist_ok=True)
     earlier = [path.stat().st_mtime for path in folder.glob("*.parquet")]
     draft = folder / "_draft"
-    pq.write_table(arrived if isinstance(arrived, pa.Table) else arrow_table(arrived, LOG_RECORD), draft)
+    table = arrived if isinstance(arrived, pa.Table) else arrow_table(arrived, LOG_RECORD)
+    pq.write_table(table, draft)
     if earlier:
         os.utime(draft, (max(earlier) + 1,) * 2)
     draft.rename(folder / f"{len(earlier)}.parquet")

@@ -25,10 +25,11 @@ def test_queries_can_be_listed_and_saved(spark, awkward_dir, tmp_path, capsys):
 
 def test_ingest_and_upkeep_share_one_lake(spark, tmp_path):
     stores = ("raw", "readings", "lake", "indexes", "quarantine", "checkpoint")
+    backlog = ["--starting-position=earliest", "--until-caught-up"]
     for number, day in enumerate(["2026-01-01", "2026-01-02", "2026-01-02"]):
         message = {"device_id": "a", "timestamp": day, "v": number}
         deliver(FolderLog(str(tmp_path / "raw")), log_records([(at(), message)], number))
-        run(tmp_path, "ingest", *stores, extra=["--starting-position=earliest", "--until-caught-up"])
+        run(tmp_path, "ingest", *stores, extra=backlog)
 
     run(tmp_path, "compact", "lake", extra=["--days", "2026-01-02"])
     run(tmp_path, "expire", "lake", "archive", extra=["--now=2026-01-09"])

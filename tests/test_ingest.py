@@ -72,7 +72,7 @@ def test_index_writer_survives_a_crash_between_its_two_outputs(spark, log, optio
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 2, 2]
 
 
-def test_pipeline_restarts_jobs_alone_and_flushes_when_it_stops(spark, tmp_path, log, options, stores):
+def test_jobs_restart_alone_and_stopping_flushes(spark, tmp_path, log, options, stores):
     lake = lake_table(spark, str(tmp_path / "lake"))
     rarely = {ingest.LAKE_WRITER: "1 hour", ingest.INDEX_WRITER: "1 hour"}
     readings = FolderLog(str(tmp_path / "readings"))

@@ -1,4 +1,4 @@
-"""The models: against brute force where the answer is exact, and on held-out data where it isn't."""
+"""The models: against brute force where the answer is exact, and otherwise on held-out data."""
 
 import itertools
 import random
@@ -50,8 +50,8 @@ def test_similar_days_are_the_true_nearest(spark, data_dir):
     profiles = block_means(data_dir, "device_id", "event_date")
     expected = []
     for day, profile in profiles.iterrows():
-        distances = np.sqrt(((profiles.drop(day[0]) - profile) ** 2).sum(axis=1)).nsmallest(3)
-        expected += [(*day, rank, *other, d) for rank, (other, d) in enumerate(distances.items(), 1)]
+        nearest = np.sqrt(((profiles.drop(day[0]) - profile) ** 2).sum(axis=1)).nsmallest(3)
+        expected += [(*day, rank, *other, d) for rank, (other, d) in enumerate(nearest.items(), 1)]
     assert_rows(queries.similar_day_search(spark, data_dir), expected)
 
 
@@ -94,7 +94,7 @@ def test_groups_follow_chains_across_the_blocks_of_a_large_site(spark):
     histories |= {"opposite": wave(4.5), "elsewhere": wave(0), "nowhere": wave(0)}
     sites = dict.fromkeys(histories, 1) | {"elsewhere": 2, "nowhere": None}
 
-    rows = [(d, at(3 * n), float(v)) for d, values in histories.items() for n, v in enumerate(values)]
+    rows = [(d, at(3 * n), float(v)) for d in histories for n, v in enumerate(histories[d])]
     settings = [(n, d, at(), site, None, None, True) for n, (d, site) in enumerate(sites.items())]
     groups = comoving.comoving_groups(
         frame(spark, rows, "device_id string, event_time timestamp, value double"),
@@ -107,8 +107,8 @@ def test_groups_follow_chains_across_the_blocks_of_a_large_site(spark):
 
 def test_fault_model_ranks_held_out_days_without_seeing_their_labels(spark, data_dir, tmp_path):
     scored = queries.fault_day_classifier(spark, data_dir).toArrow()
-    days = """SELECT DISTINCT device_id, event_time::DATE FROM telemetry
-              WHERE device_id IS NOT NULL AND event_time::DATE BETWEEN '2025-12-31' AND '2026-01-02'"""
+    days = """SELECT DISTINCT device_id, event_time::DATE FROM telemetry WHERE device_id IS NOT NULL
+              AND event_time::DATE BETWEEN '2025-12-31' AND '2026-01-02'"""
     assert_rows(scored.select(["device_id", "event_date"]), rows_of(run_sql(days, data_dir)))
 
     labels = """SELECT device_id, label_date AS event_date, arg_max(faulty, label_id) AS faulty
@@ -117,11 +117,12 @@ def test_fault_model_ranks_held_out_days_without_seeing_their_labels(spark, data
     faulty, sound = (judged.fault_probability[judged.faulty == flag] for flag in (True, False))
     assert np.mean([a > b for a, b in itertools.product(faulty, sound)]) >= 0.8
 
+    later_ones_flipped = "faulty = (label_date < '2025-12-31')"
     changed = changed_snapshot(
         data_dir,
         tmp_path,
         telemetry="FROM telemetry WHERE event_time < '2026-01-02'",
-        fault_labels="SELECT * REPLACE (faulty = (label_date < '2025-12-31') AS faulty) FROM fault_labels",
+        fault_labels=f"SELECT * REPLACE ({later_ones_flipped} AS faulty) FROM fault_labels",
     )
     earlier = [row for row in rows_of(scored) if row[1] <= NEW_YEAR.date()]
     assert_rows(queries.fault_day_classifier(spark, changed), earlier)
@@ -131,7 +132,7 @@ def test_forecast_halves_the_baselines_error_without_seeing_the_day(spark, data_
     forecast = queries.power_day_ahead_forecast(spark, data_dir)
     hours = to_pandas(forecast)
     assert set(hours.groupby("device_id").size()) == {24} and (hours.forecast_watts >= 0).all()
-    errors = hours[["forecast_watts", "baseline_watts"]].sub(hours.actual_watts, axis=0).abs().mean()
+    errors = hours.filter(like="watts").sub(hours.actual_watts, axis=0).abs().mean()
     assert errors.forecast_watts <= errors.baseline_watts / 2
 
     power = points_in(data_dir).query("variable_id == 'power' and value > 0")
@@ -142,14 +143,15 @@ def test_forecast_halves_the_baselines_error_without_seeing_the_day(spark, data_
     actual = hours.set_index(["device_id", "hour_start"]).actual_watts
     assert np.allclose(actual, hourly.reindex(actual.index), equal_nan=True)
 
-    blind = changed_snapshot(data_dir, tmp_path, telemetry="FROM telemetry WHERE event_time < '2026-01-02'")
+    history = "FROM telemetry WHERE event_time < '2026-01-02'"
+    blind = changed_snapshot(data_dir, tmp_path, telemetry=history)
     unseen = queries.power_day_ahead_forecast(spark, blind)
     assert_rows(unseen.drop("actual_watts"), rows_of(forecast.drop("actual_watts")))
 
 
 def test_virtual_sensor_halves_the_error_without_seeing_later_co2(spark, data_dir, tmp_path):
     wide = side_by_side(data_dir)
-    nominal = pd.DataFrame({name: wide[name].between(*span) for name, span in NOMINAL_RANGES.items()})
+    nominal = wide.apply(lambda values: values.between(*NOMINAL_RANGES[values.name]))
     is_snapshot = nominal.temperature & nominal.humidity & nominal.power
     is_new = wide.index.get_level_values("event_time") >= NEW_YEAR
     training_mean = wide.co2[is_snapshot & nominal.co2 & ~is_new].mean()
@@ -161,7 +163,8 @@ def test_virtual_sensor_halves_the_error_without_seeing_later_co2(spark, data_di
     assert squared_error <= ((training_mean - found.actual_co2) ** 2).mean() / 4
 
     without = "FROM telemetry WHERE variable_id <> 'co2' OR event_time < '2026-01-01'"
-    unseen = queries.co2_virtual_sensor(spark, changed_snapshot(data_dir, tmp_path, telemetry=without))
+    blind = changed_snapshot(data_dir, tmp_path, telemetry=without)
+    unseen = queries.co2_virtual_sensor(spark, blind)
     assert_rows(unseen.drop("actual_co2"), rows_of(estimates.drop("actual_co2")))
 
 

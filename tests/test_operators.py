@@ -28,12 +28,18 @@ from gaugeflow.settings import BROADCAST_ROW_LIMIT, GROUP_ROW_LIMIT
 from tests.support import assert_rows, at, frame, rows_of
 
 TIMED = "key string, event_time timestamp, value double"
+VECTORS = "id bigint, owner string, vector array<double>"
 
 
 def timelines(values, seed=0):
     """A dense key, a sparse one with empty slices, one across the epoch, and a single row."""
     chance = random.Random(seed)
-    shapes = {"dense": (0, 300, 400), "sparse": (0, 25, 2000), "old": (-20455, 40, 200), "one": (0, 1, 9)}
+    shapes = {
+        "dense": (0, 300, 400),
+        "sparse": (0, 25, 2000),
+        "old": (-20455, 40, 200),
+        "one": (0, 1, 9),
+    }
     return {
         key: [
             (at(days=day, minutes=15 * step), chance.choice(values))
@@ -60,7 +66,7 @@ def test_look_around_sees_across_slices_and_skips_nulls(spark):
     assert_rows(look_around(frame(spark, flat(by_key), TIMED), ["key"], **lookups), expected)
 
 
-@pytest.mark.parametrize(("max_pause", "min_rows"), [(None, 1), (HOUR, 1), (None, 3), (9 * HOUR, 2)])
+@pytest.mark.parametrize("max_pause, min_rows", [(None, 1), (HOUR, 1), (None, 3), (9 * HOUR, 2)])
 def test_runs_are_joined_across_slices(spark, max_pause, min_rows):
     by_key = timelines([1.0] * 4 + [2.0]) | {"constant": [(at(hour), 5.0) for hour in range(60)]}
     expected = []
@@ -84,7 +90,8 @@ def test_trailing_window_excludes_its_start_and_includes_its_end(spark):
     rows = flat(timelines([1.0, 2.5, -4.0, 1e6])) + flat(timelines([None], seed=1))
     expected = []
     for key, time, value in rows:
-        inside = [v for k, t, v in rows if k == key and v is not None and time - 2 * HOUR < t <= time]
+        own = [(t, v) for k, t, v in rows if k == key and v is not None]
+        inside = [v for t, v in own if time - 2 * HOUR < t <= time]
         stats = (sum(inside) / len(inside), min(inside), max(inside)) if inside else (None,) * 3
         expected.append((key, time, value, len(inside), *stats))
     assert_rows(with_trailing_stats(frame(spark, rows, TIMED), ["key"], 2 * HOUR), expected)
@@ -96,7 +103,7 @@ def test_as_of_join_takes_the_version_in_force(spark, configure, broadcast_limit
     rows = flat(timelines([1.0])) * 2 + [("unknown", at(), 1.0)]
     chance = random.Random(2)
     starts = [row[:2] for row in chance.sample(rows[:-1], 20)] * 2
-    history = [(*start, number, chance.choice(["x", "y", None])) for number, start in enumerate(starts)]
+    history = [(*start, n, chance.choice(["x", "y", None])) for n, start in enumerate(starts)]
     expected = [
         (*row, max((h for h in history if h[0] == row[0] and h[1] <= row[1]), default=[None])[-1])
         for row in rows
@@ -130,12 +137,13 @@ def test_quantiles_are_exact_for_groups_of_any_size(spark, configure, group_limi
     )
     assert_rows(
         median_and_mad(rows, ["key"], "value"),
-        [(key, len(v), np.median(v), np.median(abs(v - np.median(v)))) for key, v in groups.items()],
+        [(k, len(v), np.median(v), np.median(abs(v - np.median(v)))) for k, v in groups.items()],
     )
 
 
 def test_copies_can_be_made_and_numbered_in_parallel(spark):
-    counts = frame(spark, [("many", 25_001), ("one", 1), ("none", 0), ("owed", -2)], "key string, n int")
+    wanted = [("many", 25_001), ("one", 1), ("none", 0), ("owed", -2)]
+    counts = frame(spark, wanted, "key string, n int")
     copies = repeat_rows(counts, "n").withColumn("id", F.monotonically_increasing_id())
     numbered = number_within(copies, "key", ["id"], "number")
     summary = numbered.groupBy("key").agg(F.count("*"), F.count_distinct("number"), F.max("number"))
@@ -155,7 +163,7 @@ def test_neighbours_are_exact_across_cells_and_with_many_equal_vectors(spark):
     vectors = np.vstack([chance.normal(size=(400, 4)), np.ones((200, 4)), [[1e3] * 4]])
     owners = np.where(vectors[:, 0] < -0.3, 0, chance.integers(1, 50, len(vectors)))
     rows = [(n, str(owners[n]), vector.tolist()) for n, vector in enumerate(vectors)]
-    table = frame(spark, rows, "id bigint, owner string, vector array<double>")
+    table = frame(spark, rows, VECTORS)
     found = nearest_neighbours(table, 3, cell_size=20).toArrow()
 
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
@@ -170,7 +178,7 @@ def test_neighbours_are_exact_across_cells_and_with_many_equal_vectors(spark):
 
 def test_neighbours_are_all_others_if_there_are_few(spark):
     rows = [(1, "a", [0.0]), (2, "a", [1.0]), (3, "b", [5.0])]
-    found = nearest_neighbours(frame(spark, rows, "id bigint, owner string, vector array<double>"), 3)
+    found = nearest_neighbours(frame(spark, rows, VECTORS), 3)
     assert_rows(found, [(1, 3, 5.0, 1), (2, 3, 4.0, 1), (3, 2, 4.0, 1), (3, 1, 5.0, 2)])
 
 

@@ -48,6 +48,9 @@ def test_with_the_strategies_for_large_data(spark, awkward_dir, configure, name)
         "cusum_shift_alarms",
         "battery_life_forecast",
         "comoving_device_groups",
+        "raw_clock_correction",
+        "lake_load_gaps",
+        "lake_value_repair",
     ],
 )
 def test_on_fleet_data(spark, data_dir, name):

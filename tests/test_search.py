@@ -14,8 +14,9 @@ from tests.support import assert_rows, at, frame, rows_of, run_sql, wire
 
 @pytest.mark.parametrize("typed", [False, True], ids=["parsed", "stored fields"])
 def test_search_by_pattern_terms_and_half_open_ranges(spark, typed):
-    placed = [("a_1", 1, 5), ("a_1", 2, 6), ("a_2", 3, 9), ("a_2", 4, 10), ("a_2", 0, 7), ("ab1", 5, 7)]
-    rows = [(n, name, json.dumps(wire("d", at(h), "v", x))) for n, (name, h, x) in enumerate(placed)]
+    names = ["a_1", "a_1", "a_2", "a_2", "a_2", "ab1"]
+    sent = [(1, 5), (2, 6), (3, 9), (4, 10), (0, 7), (5, 7)]
+    rows = [(n, names[n], json.dumps(wire("d", at(h), "v", x))) for n, (h, x) in enumerate(sent)]
     documents = frame(spark, [*rows, (9, "a_1", json.dumps(wire("D", at(6), "v", 7)))], INDEX_DOC)
     found = hits.search(
         with_search_fields(documents) if typed else documents,
@@ -29,7 +30,8 @@ def test_search_by_pattern_terms_and_half_open_ranges(spark, typed):
 
 def test_export_holds_every_document_once_in_full_bodies(spark, data_dir):
     exported = queries.index_bulk_export(spark, data_dir)
-    expected = """SELECT doc_id, '{"index":{"_index":"' || index_name || '"}}', document FROM index_docs"""
+    expected = """SELECT doc_id, '{"index":{"_index":"' || index_name || '"}}', document
+                  FROM index_docs"""
     assert_rows(exported.drop("batch_id"), rows_of(run_sql(expected, data_dir)))
     sizes = Counter(rows_of(exported.select("batch_id")))
     assert max(sizes.values()) == 100 and sizes.total() / len(sizes) > 90
@@ -38,7 +40,8 @@ def test_export_holds_every_document_once_in_full_bodies(spark, data_dir):
 def test_a_second_export_replaces_the_first_and_lines_stay_lines(spark, tmp_path):
     target = bulk.bulk_table(spark, str(tmp_path))
     bulk.export_bodies(frame(spark, [(1, "old", "{}")], INDEX_DOC), target)
-    bulk.export_bodies(frame(spark, [(2, 'a"b', '{\r\n"x": 1}'), (3, "c", "")], INDEX_DOC), target, size=1)
+    documents = frame(spark, [(2, 'a"b', '{\r\n"x": 1}'), (3, "c", "")], INDEX_DOC)
+    bulk.export_bodies(documents, target, size=1)
     assert_rows(
         target.read().select("body"),
         [['{"index":{"_index":"a\\"b"}}\n{  "x": 1}\n'], ['{"index":{"_index":"c"}}\n\n']],

@@ -22,7 +22,8 @@ def test_decomposition_is_a_median_polish(spark, any_snapshot):
     for _ in range(10):
         level = (observed - effect).groupby(level=[0, 1]).transform("median")
         effect = (observed - level).groupby(level=[0, 2]).transform("median")
-    expected = [(*key, *values) for key, *values in zip(observed.index, observed, level, level + effect)]
+    cells = zip(observed.index, observed, level, level + effect)
+    expected = [(*key, *values) for key, *values in cells]
     assert_rows(queries.seasonal_decomposition(spark, any_snapshot), expected)
 
 
@@ -60,6 +61,7 @@ def test_drift_ignores_error_codes_repeats_and_other_periods(spark):
     rows = [reading("a", at(hour), "t", value) for hour, value in enumerate(values)] * 2
     rows += [reading("a", at(240), "t", 500), reading("a", at(0.5), "t", NAN)]
     rows += [reading("brief", at(hour), "t", 1) for hour in range(19)]
-    ((device, points, *line, _),) = rows_of(drift_slopes(lake_rows(spark, rows), "t", Period(at(), at(240))))
+    lines = drift_slopes(lake_rows(spark, rows), "t", Period(at(), at(240)))
+    ((device, points, *line, _),) = rows_of(lines)
     assert (device, points) == ("a", 240)
     assert np.allclose(line, [21, 0.2], atol=[0.1, 0.005])

@@ -35,7 +35,8 @@ def test_large_device_counts_merge_over_days(spark):
         F.lit("v").alias("variable_id"),
     )
     sketches = summaries.sketch_devices(readings)
-    ((_, devices),) = rows_of(summaries.devices_between(sketches, date(2026, 1, 1), date(2026, 1, 2)))
+    both_days = summaries.devices_between(sketches, date(2026, 1, 1), date(2026, 1, 2))
+    ((_, devices),) = rows_of(both_days)
     assert abs(devices - 150_000) <= 0.05 * 150_000
 
 

@@ -169,7 +169,8 @@ def test_a_late_message_joins_the_sessions_of_two_days(spark, replay):
     sessions = presence.session_table(spark, replay.path("sessions"))
     messages = [{"device_id": "a", "timestamp": at(h).isoformat(), "v": 1} for h in (22, 28, 25)]
     records = arrow_table(log_records((at(days=9), message) for message in messages), LOG_RECORD)
-    replay.run(lambda: presence.start_sessions(spark, replay.log, sessions, replay.options), records)
+    arguments = (spark, replay.log, sessions, replay.options)
+    replay.run(lambda: presence.start_sessions(*arguments), records)
     assert_rows(sessions.read().drop("end_date"), [("a", at(22), at(28), 3, 3)])
 
 

@@ -106,7 +106,8 @@ def test_compaction_publishes_nothing_if_rows_went_missing(lake):
 def test_replay_adds_only_missing_keys_once(spark, lake, quarantine):
     stored = [reading("a", at(), "v", 1, filed_under=at(days=5))] * 2
     store(lake, stored)
-    log = records(spark, [wire("a", at(), "v", 9), wire("a", at(1), "v", 2), wire("a", at(1), "v", 3), {}])
+    sent = [wire("a", at(hour), "v", value) for hour, value in [(0, 9), (1, 2), (1, 3)]]
+    log = records(spark, [*sent, {}])
     with dies_publishing(lake):
         merging.replay_missing(lake, log, quarantine)
     for _ in range(2):
@@ -119,7 +120,8 @@ def test_upsert_replaces_all_copies_wherever_they_are_filed(spark, lake, quarant
     unchanged = [reading("a", at(1), "v", NAN)] * 2 + [reading(None, at(), "v", 1)]
     corrected = [reading("a", at(), "v", 1), reading("a", at(), "v", None, filed_under=at(days=5))]
     store(lake, unchanged + corrected)
-    sent = [("a", at(), "v", 5), ("a", at(), "v", None), ("a", at(1), "v", NAN), ("b", at(), "v", 2)]
+    sent = [("a", at(), "v", 5), ("a", at(), "v", None), ("a", at(1), "v", NAN)]
+    sent.append(("b", at(), "v", 2))
     log = records(spark, [wire(*fields) for fields in sent])
 
     changes = merging.upsert_corrections(lake, log, quarantine)
@@ -134,7 +136,8 @@ def test_backfill_replaces_passing_days_and_holds_the_others(spark, tmp_path, la
     store(lake, [reading("old", at(), "v", 0), untouched])
 
     def day(text, named):
-        return [{"device_id": "a", "timestamp": text, "v": 1}] * named + [{"timestamp": text, "v": 1}]
+        anonymous = {"timestamp": text, "v": 1}
+        return [{"device_id": "a", **anonymous}] * named + [anonymous]
 
     log = records(spark, day("2026-01-01", 99) + day("2026-01-02", 98))
     for _ in range(2):
@@ -146,7 +149,8 @@ def test_backfill_replaces_passing_days_and_holds_the_others(spark, tmp_path, la
 
 def test_deduplication_sets_keyless_rows_aside_exactly_once(spark, tmp_path, lake):
     keyless = lake_table(spark, str(tmp_path / "keyless"))
-    store(lake, [reading("a", at(), "v", NAN), reading("a", at(), "v", 1, at(days=1)), NULL_ROW, NULL_ROW])
+    conflicting = [reading("a", at(), "v", NAN), reading("a", at(), "v", 1, at(days=1))]
+    store(lake, [*conflicting, NULL_ROW, NULL_ROW])
     with dies_publishing(lake):
         repairs.deduplicate(lake, keyless)
     for _ in range(2):
@@ -192,7 +196,8 @@ def test_purge_removes_retired_devices_from_both_stores(spark, tmp_path, lake, i
     devices = ["retired", "Retired", "revived", None]
     store(lake, [reading(device, at(), "v", 1) for device in devices * 2])
     index(indexes, [wire(device, at(), "v", 1) for device in devices])
-    history = [("retired", 0, True), ("retired", 0, False), ("revived", 1, True), ("revived", 0, False)]
+    history = [("retired", 0, True), ("retired", 0, False)]
+    history += [("revived", 1, True), ("revived", 0, False)]
     rows = [(n, device, at(h), None, None, None, on) for n, (device, h, on) in enumerate(history)]
     settings = frame(spark, rows, DEVICE_SETTING)
     deletions = retention.deletion_table(spark, str(tmp_path / "deletions"))
@@ -207,14 +212,15 @@ def test_purge_removes_retired_devices_from_both_stores(spark, tmp_path, lake, i
 def test_index_repair_matches_the_lakes_counts(spark, indexes):
     lost, doubled = ("a", at(days=1), "lost", 1.5), ("a", at(), "doubled", None)
     only_indexed, expired = ("a", at(), "only indexed", 3), ("a", at(days=-1), "expired", 4)
-    rows = lake_rows(spark, [reading(*fields) for fields in [lost, lost, doubled, doubled, expired]])
+    rows = lake_rows(spark, [reading(*fields) for fields in [lost, doubled, expired] * 2])
     index(indexes, [wire(*doubled)] * 5 + [wire(*only_indexed)] * 2)
     retained = Period(at(), at(days=2))
 
     actions = index_repair.repair_indexes(indexes, rows, retained).select("variable_id", "action")
     assert_rows(actions, [("lost", "add"), ("doubled", "trim"), ("only indexed", "keep")])
+    day = F.substring("index_name", -2, 2)
     assert_rows(
-        indexes.read().groupBy(F.substring("index_name", -2, 2), "variable_id", "double_val").count(),
+        indexes.read().groupBy(day, "variable_id", "double_val").count(),
         [("02", "lost", 1.5, 2), ("01", "doubled", None, 2), ("01", "only indexed", 3.0, 2)],
     )
     repaired = indexes.contents()
@@ -229,7 +235,8 @@ def test_rollup_merges_each_record_once_and_keeps_a_small_spread(spark, tmp_path
     sent = [wire("a", at(), "big", 1e9 + 3), wire("a", at(days=1), "flat", 0.1), None]
     for log in (sent[:1], sent, sent):
         rollup.refresh_rollup(records(spark, log), table)
+    days = rollup.daily_statistics(table)
     assert_rows(
-        rollup.daily_statistics(table).select("readings", "mean_value", "stddev_value", "new_readings"),
+        days.select("readings", "mean_value", "stddev_value", "new_readings"),
         [(2, 1e9 + 2, 1.0, 1), (4, 0.1, 0.0, 1)],
     )
