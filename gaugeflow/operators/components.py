@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.sources.scratch import materialize
 
 
@@ -29,15 +30,16 @@ def _least_below(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours on to its least neighbour."""
-    onward = links.join(_least_below(links).withColumnRenamed("node", "root"), "root", "left")
+    least = _least_below(links).withColumnRenamed("node", "root")
+    onward = join_lookup(links, least, ["root"], "node", "left")
     return onward.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = _least_below(links)
-    neighbours = links.join(least, "node").select(F.col("root").alias("node"), "least")
-    return _downward(least.unionByName(neighbours), "node", "least")
+    neighbours = join_lookup(links, least, ["node"], "root").select("root", "least")
+    return _downward(least.union(neighbours), "node", "least")
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.sizing import broadcast_if_small, by_group_size
+from gaugeflow.operators.sizing import by_group_size, join_lookup
 from gaugeflow.sources.scratch import materialize
 
 HISTOGRAM_BINS = 4096
@@ -76,7 +76,7 @@ def median_and_mad(
 
     def select_twice(large: DataFrame) -> DataFrame:
         medians = _by_histograms(large, keys, {"median_value": MEDIAN})
-        distances = large.join(broadcast_if_small(medians), list(keys)).select(
+        distances = join_lookup(large, medians, keys, "_value").select(
             *keys, distance(F.col("_value")).alias("_value")
         )
         mads = _by_histograms(distances, keys, {"mad": MEDIAN}).drop("group_size")
@@ -146,7 +146,7 @@ def _zoom_in(tally: DataFrame, searches: DataFrame, keys: Sequence[str]) -> Data
     share = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
     bin_number = F.when(value < high, F.floor(share * HISTOGRAM_BINS)).otherwise(HISTOGRAM_BINS + 1)
     bins = (
-        tally.join(broadcast_if_small(searches), list(keys))
+        join_lookup(tally, searches, keys, "_value")
         .where(value.between(low, high))
         .groupBy(*keys, "group_size", "_rank", "_smaller", bin_number.alias("_bin"))
         .agg(F.sum("_copies").alias("_in_bin"), *_value_range())

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.sizing import broadcast_if_small, by_group_size
+from gaugeflow.operators.sizing import by_group_size, join_lookup
 from gaugeflow.sources.scratch import materialize
 
 # A fit is final once a step lowers the loss by less than this per point.
@@ -103,7 +103,7 @@ def _fit_distributed(values: DataFrame, keys: list[str], min_points: int) -> Dat
     )
     while not state.where(is_open).isEmpty():
         stepped = (
-            values.join(broadcast_if_small(state.where(is_open)), keys)
+            join_lookup(values, state.where(is_open), keys, "_x")
             .groupBy(*keys, "points", "_centre")
             .agg(
                 (F.max(level) + F.when(improving, changes[0]).otherwise(0.0)).alias("_level"),

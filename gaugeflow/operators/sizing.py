@@ -21,6 +21,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table with one or a few rows per key, however many rows a key has.
+
+    A small lookup is broadcast. Otherwise each oversized key is salted: its rows are split into
+    shards by a hash of ``spread_by``, and its lookup rows are copied to every shard. Spark's own
+    skew handling doesn't apply here, as it gives up on joins next to an aggregation on their keys.
+    """
+    keys, lookup = list(keys), materialize(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    oversized = broadcast_if_small(materialize(_oversized_groups(rows, keys)))
+    shards = F.coalesce("_shards", F.lit(1))
+    own_shard = F.pmod(F.xxhash64(spread_by), shards).alias("_shard")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
+    salted = rows.join(oversized, keys, "left").select(*rows.columns, own_shard)
+    copied = lookup.join(oversized, keys, "left").select(*lookup.columns, every_shard)
+    return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,10 +56,15 @@ def by_group_size(
     the same columns. Keys must not be null. If ``rows`` is costly to compute, ``sized_by`` names
     cheaper rows in which every group is at least as large.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > group_row_limit(rows.sparkSession)).select(*keys)
+    oversized = _oversized_groups(rows if sized_by is None else sized_by, keys)
     if oversized.isEmpty():
         return small(rows)
     oversized = broadcast_if_small(materialize(oversized))
     of_small_groups = small(rows.join(oversized, list(keys), "left_anti"))
     return of_small_groups.unionByName(large(rows.join(oversized, list(keys), "left_semi")))
+
+
+def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than a task may hold, and the number of ``_shards`` they call for."""
+    shards = F.ceil(F.count("*") / group_row_limit(rows.sparkSession))
+    return rows.groupBy(*keys).agg(shards.alias("_shards")).where(F.col("_shards") > 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import DAY, HOUR, Period, elapsed, instant
 from gaugeflow.operators.robust_lines import fit_huber_lines
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.operators.timeline import look_around, previous
 from gaugeflow.readings import bucket_means, measurements, of_variable, points_of
 from gaugeflow.schemas import DEVICE
@@ -107,7 +108,7 @@ def battery_forecast(
     level = F.when(is_flat, F.min("value")).otherwise(F.regr_intercept("value", days))
     reserve, decline = F.col("level_now") - lower_limit, -F.col("slope_per_day")
     return (
-        levels.join(cycles, DEVICE)
+        join_lookup(levels, cycles, DEVICE, "event_time")
         .where(F.col("event_time") >= F.col("cycle_start"))
         .groupBy(*DEVICE, "cycle_start")
         .agg(F.count("*").alias("points"), slope.alias("slope_per_day"), level.alias("level_now"))

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.sizing import broadcast_if_small, by_group_size
+from gaugeflow.operators.sizing import by_group_size, join_lookup
 from gaugeflow.readings import measurements, points
 from gaugeflow.schemas import SERIES
 from gaugeflow.sources.scratch import materialize
@@ -25,7 +25,7 @@ def clipped_limits(readings: DataFrame, sigmas: float = 3.0, min_points: int = 2
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation can remove every value")
     clipped = by_group_size(
-        points(readings).select(*SERIES, "value"),
+        points(readings),
         SERIES,
         small=lambda values: _clip_in_task(values, sigmas, min_points),
         large=lambda values: _clip_distributed(values, sigmas, min_points),
@@ -78,7 +78,7 @@ def _clip_distributed(values: DataFrame, sigmas: float, min_points: int) -> Data
     state = materialize(state.withColumns({"points": F.col("kept"), "rounds": F.lit(0)}))
     while not state.where(is_open).isEmpty():
         clipped = (
-            values.join(broadcast_if_small(state.where(is_open)), SERIES)
+            join_lookup(values, state.where(is_open), SERIES, "event_time")
             .where(remains & (F.abs(F.col("value") - mean) <= reach))
             .groupBy(*SERIES, "points", (F.col("rounds") + 1).alias("rounds"))
             .agg(*measures)

@@ -9,6 +9,7 @@ from gaugeflow.functions.numbers import robust_score
 from gaugeflow.functions.times import HOUR, micros, micros_between, midnight, utc_date
 from gaugeflow.operators.quantiles import MEDIAN, exact_quantiles, median_and_mad
 from gaugeflow.operators.runs import find_runs
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.operators.timeline import following, look_around
 from gaugeflow.readings import (
     measurements,
@@ -69,7 +70,7 @@ def outliers(readings: DataFrame, threshold: float = 3.5, min_points: int = 20)
     )
     score = robust_score("value", "median_value", "mad")
     return (
-        values.join(usual, SERIES)
+        join_lookup(values, usual, SERIES, "event_time")
         .select(*READING_KEY, "value", "median_value", "mad", score.alias("score"))
         .where(F.abs("score") > threshold)
     )
@@ -98,6 +99,6 @@ def peer_deviation(
     sites = exact_quantiles(located, site_day, "device_median", site_median=MEDIAN)
     sites = sites.withColumnRenamed("group_size", "peers").where(F.col("peers") >= min_peers)
     deviates = F.round(F.abs(F.col("device_median") - F.col("site_median")), 6) > tolerance
-    return located.join(sites, site_day).select(
+    return join_lookup(located, sites, site_day, "device_id").select(
         *device_day, "site_id", "peers", "device_median", "site_median", deviates.alias("deviates")
     )

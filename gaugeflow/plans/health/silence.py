@@ -21,6 +21,7 @@ from gaugeflow.functions.times import (
     utc_date,
 )
 from gaugeflow.operators.quantiles import exact_quantiles, nearest_rank
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.operators.timeline import look_around, previous
 from gaugeflow.readings import with_setting
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY
@@ -37,7 +38,7 @@ def unusual_gaps(readings: DataFrame, factor: float = 3, min_pauses: int = 10) -
     )
     usual = exact_quantiles(pauses, DEVICE, "pause", usual=nearest_rank(50))
     return (
-        pauses.join(usual.where(F.col("group_size") >= min_pauses), DEVICE)
+        join_lookup(pauses, usual.where(F.col("group_size") >= min_pauses), DEVICE, "event_time")
         .where(F.col("pause") > factor * F.col("usual"))
         .select(
             *DEVICE,
@@ -56,18 +57,17 @@ def availability(readings: DataFrame, settings: DataFrame, days: Period) -> Data
     """
     interval = F.col("interval_seconds")
     slot = F.floor(interval * (SECOND / MILLISECOND) + 0.5) * micros(MILLISECOND)
-    expected = (
+    expected = materialize(
         _enabled_at_steps(settings, days, DAY, "interval_seconds")
         .where(interval.between(MILLISECOND.total_seconds(), DAY.total_seconds()))
         .select(*DEVICE, "step_start", slot.alias("slot_micros"))
     )
     device_day = [*DEVICE, "step_start"]
     slot_number = F.floor(micros_into_bucket("event_time", DAY) / F.col("slot_micros"))
+    reports = _reports_in(readings, days).distinct()
+    reports = reports.withColumn("step_start", floor_time("event_time", DAY))
     filled = (
-        _reports_in(readings, days)
-        .distinct()
-        .withColumn("step_start", floor_time("event_time", DAY))
-        .join(expected, device_day)
+        join_lookup(reports, expected, device_day, "event_time")
         .groupBy(*device_day)
         .agg(F.count_distinct(slot_number).alias("filled"))
     )

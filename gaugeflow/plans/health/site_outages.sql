@@ -18,8 +18,9 @@ WITH device_hours AS (
 SELECT site_id, min(hour_start) AS outage_start, max(hour_start) + INTERVAL 1 HOUR AS outage_end,
        count(*) AS dark_hours, max(silent) AS max_silent
 FROM (
-    SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY site_id ORDER BY hour_start)) AS ru
-               SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY site_id ORDER BY hour_start)) AS run
+    SELECT *,
+           hour_start - to_hours(row_number() OVER (PARTITION BY site_id ORDER BY hour_start))
+               AS run
     FROM dark
 )
 GROUP BY site_id, run

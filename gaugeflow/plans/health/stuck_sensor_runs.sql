@@ -3,9 +3,8 @@ SELECT device_id, variable_id, min(event_time) AS start_time, max(event_time) AS
        count(*) AS points, bool_or(is_last) AS ongoing
 FROM (
     SELECT *, lead(event_time) OVER along IS NULL AS is_last,
-           row_number() OVER along
-               - row_number() OVER (PARTITION BY device_id, variable_id, value ORDER BY event_time) AS ru
-                                  - row_number() OVER (PARTITION BY device_id, variable_id, value ORDER BY event_time) AS run
+           row_number() OVER along - row_number() OVER (
+               PARTITION BY device_id, variable_id, value ORDER BY event_time) AS run
     FROM points
     WINDOW along AS (PARTITION BY device_id, variable_id ORDER BY event_time)
 )

@@ -9,6 +9,7 @@ from gaugeflow.functions.columns import all_present
 from gaugeflow.functions.times import DAY, HOUR, MILLISECOND, MINUTE, floor_time, micros
 from gaugeflow.messages.raw import parse_messages, readings_of
 from gaugeflow.operators.quantiles import exact_quantiles, nearest_rank
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.operators.timeline import even_slices, in_slices, look_around, previous
 from gaugeflow.schemas import DEVICE, LOG_POSITION, MESSAGE_KEY, READING_COLUMNS
 from gaugeflow.sources.scratch import materialize
@@ -95,6 +96,7 @@ def correct_clocks(
         "corrected_time": F.when(is_unset, F.col("log_time")).otherwise(moved),
         "correction": F.when(is_unset, "unset_clock").otherwise("clock_offset"),
     }
-    corrected = messages.join(offsets, DEVICE, "left").withColumns(corrections)
-    readings = readings_of(corrected.dropna(subset="corrected_time"), ["log_offset", *corrections])
+    with_offset = join_lookup(messages, offsets, DEVICE, "log_offset", "left")
+    corrected = with_offset.withColumns(corrections).dropna(subset="corrected_time")
+    readings = readings_of(corrected, ["log_offset", *corrections])
     return readings.select("log_offset", *READING_COLUMNS, *corrections)

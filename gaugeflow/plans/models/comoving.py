@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import HOUR, bucket_number
 from gaugeflow.operators.components import connected_components
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.readings import bucket_means, last_settings
 from gaugeflow.schemas import DEVICE
 from gaugeflow.sources.scratch import materialize
@@ -56,7 +57,7 @@ def comoving_groups(
     blocks = candidates.groupBy("site_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     own = F.pmod(F.xxhash64("device_id"), "blocks")
     tiles = (
-        candidates.join(blocks, "site_id")
+        join_lookup(candidates, blocks, ["site_id"], "device_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             *DEVICE,
@@ -74,7 +75,8 @@ def comoving_groups(
         *DEVICE, "site_id", F.coalesce("root", "device_id").alias("group_id")
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select(*grouped.columns, "group_size")
+    sized = join_lookup(grouped, sizes, ["group_id"], "device_id")
+    return sized.select(*grouped.columns, "group_size")
 
 
 def _correlated(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.columns import all_of, sum_of
 from gaugeflow.functions.numbers import clamp
 from gaugeflow.functions.times import instant
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.readings import NOMINAL_RANGES, points_side_by_side, to_nominal_scale
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY
 from gaugeflow.sources.scratch import materialize
@@ -105,10 +106,9 @@ def anomaly_scores(readings: DataFrame, since: datetime, min_snapshots: int = 30
         for row, a in enumerate(variables)
         for column, b in enumerate(variables)
     )
+    snapshots = points_side_by_side(readings.where(is_new), variables).dropna()
     return (
-        points_side_by_side(readings.where(is_new), variables)
-        .dropna()
-        .join(models, DEVICE)
+        join_lookup(snapshots, models, DEVICE, "event_time")
         .withColumns(offsets)
         .select(*MESSAGE_KEY, "trained_on", score.alias("score"))
         .withColumn("anomalous", F.col("score") > ANOMALY_SCORE)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import instant
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.sources.scratch import materialize
 
 NUMBER = "<n>"
@@ -51,7 +52,7 @@ def discover_patterns(
     templates = _generalize(seen.select(*LINE).distinct(), min_variants, common_word_lines)
     totals = seen.groupBy("variable_id").agg(F.sum("occurrences").alias("lines"))
     share = F.col("occurrences") / F.col("lines")
-    return (
+    patterns = (
         seen.join(templates, LINE, "left")
         .groupBy("variable_id", F.coalesce("template", "line").alias("pattern"))
         .agg(
@@ -61,15 +62,12 @@ def discover_patterns(
             F.max("last_seen").alias("last_seen"),
             F.min("example").alias("example"),
         )
-        .join(totals, "variable_id")
-        .withColumns(
-            {
-                "share": share,
-                "is_new": F.coalesce(F.col("first_seen") >= instant(new_since), F.lit(False)),
-                "is_rare": (F.col("occurrences") == 1) | (share <= rare_share),
-            }
-        )
-        .drop("lines")
+    )
+    return join_lookup(patterns, totals, ["variable_id"], "pattern").select(
+        *patterns.columns,
+        share.alias("share"),
+        F.coalesce(F.col("first_seen") >= instant(new_since), F.lit(False)).alias("is_new"),
+        ((F.col("occurrences") == 1) | (share <= rare_share)).alias("is_rare"),
     )
 
 
@@ -98,7 +96,8 @@ def _generalize(lines: DataFrame, min_variants: int, common_word_lines: int) ->
 
     usage = places.groupBy("word").agg(F.count_distinct("line_hash").alias("lines"))
     context = F.col("line_hash").bitwiseXOR(F.xxhash64("word", "place"))
-    seldom = places.join(usage.where(F.col("lines") < common_word_lines), "word", "left_semi")
+    common = usage.where(F.col("lines") >= common_word_lines)
+    seldom = join_lookup(places, common, ["word"], "line_hash", "left_anti")
     seldom = materialize(seldom.withColumn("context", context))
     variants = seldom.groupBy("context", "place").count().where(F.col("count") >= min_variants)
     wildcards = (

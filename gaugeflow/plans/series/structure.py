@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import HOUR, block_of_day, utc_date
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.readings import bucket_means, measurements, points
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY, SERIES
 
@@ -21,8 +22,7 @@ def correlate_variables(readings: DataFrame, min_pairs: int = 10) -> DataFrame:
     """
     frequent = measurements(readings).groupBy(*SERIES).count().where(F.col("count") >= min_pairs)
     messages = (
-        points(readings)
-        .join(frequent.select(*SERIES), SERIES)
+        join_lookup(points(readings), frequent.select(*SERIES), SERIES, "event_time")
         .groupBy(*MESSAGE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("variable_id", "value"))).alias("values"))
     )

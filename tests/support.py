@@ -153,7 +153,7 @@ def points_in(data_dir: str) -> pd.DataFrame:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     found, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert _columns(found) == _columns(expected)
+    assert _columns(found) == _columns(expected), f"{_columns(found)} for {_columns(expected)}"
     assert_rows(found, rows_of(expected))
 
 

@@ -69,9 +69,15 @@ def test_search_on_stored_indexes_parses_nothing(spark, awkward_dir, tmp_path, p
         "device_reliability",
         "error_context_windows",
         "battery_life_forecast",
+        "status_timeline",
+        "reporting_gaps",
+        "range_violation_episodes",
+        "device_clock_audit",
     ],
 )
-def test_no_window_orders_all_points_of_a_device(spark, awkward_dir, plan, name):
+def test_no_window_orders_all_points_of_a_device(spark, awkward_dir, plan, monkeypatch, name):
+    # Without checkpoints, the final plan shows the earlier steps too.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     text = plan(QUERIES[name](spark, awkward_dir))
     windows = [line for line in text.splitlines() if "- Window [" in line]
     assert windows and all(re.search(r"_slice|_lane|_block", line) for line in windows)

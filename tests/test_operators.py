@@ -22,6 +22,7 @@ from gaugeflow.operators.quantiles import (
 from gaugeflow.operators.ranking import number_within, repeat_rows
 from gaugeflow.operators.robust_lines import fit_huber_lines
 from gaugeflow.operators.runs import find_runs
+from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.operators.timeline import following, greatest_before, look_around, previous
 from gaugeflow.operators.trailing import with_trailing_stats
 from gaugeflow.settings import BROADCAST_ROW_LIMIT, GROUP_ROW_LIMIT
@@ -114,6 +115,20 @@ def test_as_of_join_takes_the_version_in_force(spark, configure, broadcast_limit
     assert_rows(joined, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure, how):
+    configure(BROADCAST_ROW_LIMIT, 0)
+    configure(GROUP_ROW_LIMIT, 10)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = frame(spark, flat(timelines([1.0])), TIMED)
+    lookup = frame(spark, [("dense", 1), ("dense", 2), ("one", 3), ("x", 4)], "key string, n int")
+    joined = join_lookup(rows, lookup, ["key"], "event_time", how)
+    assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
+    tasks = joined.select("key", F.spark_partition_id()).distinct()
+    assert tasks.count() > joined.select("key").distinct().count()
+
+
 @pytest.mark.parametrize("group_limit", [2, 100_000])
 def test_quantiles_are_exact_for_groups_of_any_size(spark, configure, group_limit):
     configure(GROUP_ROW_LIMIT, group_limit)

@@ -17,6 +17,7 @@ GROUP_LIMITS = {
     "fleet_daily_percentiles": 130,
     "site_hourly_trend": 1,
     "readings_by_firmware": 1,
+    "device_availability": 100,
     "robust_outliers": 230,
     "site_peer_deviation": 3,
     "sigma_clipped_limits": 230,

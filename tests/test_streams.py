@@ -111,7 +111,7 @@ def test_enrichment(spark, replay):
     lookups = (snapshot.device_settings, snapshot.variable_ranges)
     arguments = (spark, replay.log, *lookups, enriched, replay.options)
     replay.run(lambda: derived.start_enrichment(*arguments))
-    replay.check(enriched.read(), "stream_enrich_readings")
+    replay.check(enriched.read().drop("event_date"), "stream_enrich_readings")
 
 
 def test_dew_point(spark, replay):
