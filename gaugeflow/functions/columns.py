@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Disjunction of the conditions; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 

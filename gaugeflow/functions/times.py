@@ -2,13 +2,11 @@
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import ColumnOrName, as_column
+from gaugeflow.functions.columns import ColumnOrName, any_of, as_column
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -137,12 +135,11 @@ def on_days_of(rows: DataFrame, time: str = "event_time") -> Column:
     ends = sorted(day + 1 for day in days if day + 1 not in days)
     if len(starts) > MAX_PUSHED_RANGES:
         return bucket_number(time, DAY).isin(sorted(days))
-    ranges = (
+    return any_of(
         (F.col(time) >= bucket_start(F.lit(start), DAY))
         & (F.col(time) < bucket_start(F.lit(end), DAY))
         for start, end in zip(starts, ends)
     )
-    return reduce(or_, ranges, F.lit(False))
 
 
 def parse_time(text: ColumnOrName) -> Column:

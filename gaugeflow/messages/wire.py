@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import ColumnOrName, all_present, as_column, compute_once
+from gaugeflow.functions.columns import ColumnOrName, all_present, any_of, as_column, compute_once
 from gaugeflow.functions.json_text import (
     entries,
     entry_shapes,
@@ -99,7 +99,8 @@ def decode_readings(records: DataFrame, keep: Sequence[str] = tuple(LOG_POSITION
     return compute_once(fields, event_time=parse_time("time_text")).select(*keep, *READING_COLUMNS)
 
 
-def decode_variable(records: DataFrame, variable: str) -> DataFrame:
-    """The readings of one variable, without parsing the payloads that don't mention it."""
-    candidates = records.where(may_hold_text(F.col("value").cast("string"), variable))
-    return decode_readings(candidates).where(F.col("variable_id") == variable)
+def decode_variables(records: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The readings of some variables, without parsing the payloads that mention none of them."""
+    text = F.col("value").cast("string")
+    candidates = records.where(any_of(may_hold_text(text, name) for name in variables))
+    return decode_readings(candidates).where(F.col("variable_id").isin(*variables))

@@ -45,7 +45,7 @@ class StreamOptions:
         return log.subscribe(spark, self.starting_position, self.checkpoint)
 
     def configure(self, writer: DataStreamWriter) -> DataStreamWriter:
-        writer = writer.outputMode("append").option("checkpointLocation", self.checkpoint)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         if self.stop_when_caught_up:
             return writer.trigger(availableNow=True)
         if self.trigger_interval:
@@ -75,7 +75,11 @@ class Batch:
 
 
 def start_batches(
-    rows: DataFrame, options: StreamOptions, table: VersionedTable, apply: Callable[[Batch], None]
+    rows: DataFrame,
+    options: StreamOptions,
+    table: VersionedTable,
+    apply: Callable[[Batch], None],
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` with every micro-batch whose marks the table doesn't have yet.
 
@@ -88,8 +92,22 @@ def start_batches(
         batch = Batch(batch_rows, f"stream {query_id or options.checkpoint}", number)
         if batch.is_new_to(table):
             apply(batch)
+        else:
+            # Spark's state store commits a batch only if its rows are consumed.
+            batch_rows.write.save(format="noop", mode="overwrite")
+
+    return options.configure(rows.writeStream.outputMode(output_mode).foreachBatch(handle)).start()
+
+
+def start_appends(
+    rows: DataFrame, options: StreamOptions, table: VersionedTable, output_mode: str = "append"
+) -> StreamingQuery:
+    """Append every row that the stream puts out to a table, exactly once."""
+
+    def append(batch: Batch) -> None:
+        batch.append_to(table, batch.rows)
 
-    return options.configure(rows.writeStream.foreachBatch(handle)).start()
+    return start_batches(rows, options, table, append, output_mode)
 
 
 def start_upserts(

@@ -1,21 +1,29 @@
 """Streams made from the readings log: without copies, with context, and with derived values."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import DAY, HOUR, SECOND, interval, utc_date
-from gaugeflow.messages.wire import decode_readings, decode_variable
+from gaugeflow.messages.wire import decode_readings, decode_variables
 from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.readings import has_key, is_range, is_timely, with_setting
 from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.logs import Log
 from gaugeflow.sources.tables import VersionedTable
-from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches, start_file_sink
+from gaugeflow.streaming.control import (
+    Batch,
+    StreamOptions,
+    cached,
+    start_appends,
+    start_batches,
+    start_file_sink,
+)
 
 LOG_RETENTION = 168 * HOUR
 
@@ -23,6 +31,10 @@ ENRICHED_READING = (
     "log_offset bigint, device_id string, event_time timestamp, variable_id string, "
     "double_val double, site_id bigint, unit string, verdict string, event_date date"
 )
+DEW_POINT = (
+    "device_id string, event_time timestamp, temperature double, humidity double, "
+    "dew_point double, event_date date"
+)
 
 # The Magnus formula over water: its two constants, and the inputs for which they hold.
 MAGNUS_B = 17.62
@@ -42,9 +54,9 @@ def start_deduplication(
     A reading is remembered for ``memory`` from its arrival. The watermark follows arrival and not
     the devices' clocks, so no first copy is dropped for being late.
     """
+    keyed = decode_readings(options.subscribe(spark, readings), keep=["log_time"]).where(has_key())
     distinct = (
-        decode_readings(options.subscribe(spark, readings))
-        .where(has_key())
+        keyed.mapInArrow(_drop_nearby_copies, keyed.schema)
         .withColumn("number", _without_negative_zero("double_val"))
         .withWatermark("log_time", interval(memory))
         .dropDuplicatesWithinWatermark([*READING_KEY, "string_val", "number"])
@@ -52,6 +64,18 @@ def start_deduplication(
     return start_file_sink(distinct.select(*READING_COLUMNS), options, path)
 
 
+def _drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the first copy of each reading per chunk, before the shuffle.
+
+    Spark's streaming deduplication has no such step, so a storm of copies would load one task.
+    """
+    for chunk in chunks:
+        readings = pa.table(chunk).group_by(READING_COLUMNS, use_threads=False)
+        firsts = readings.aggregate([("log_time", "min")])
+        firsts = firsts.rename_columns({"log_time_min": "log_time"})
+        yield from firsts.select(chunk.schema.names).to_batches()
+
+
 def enrich(readings: DataFrame, settings: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add the device's site at the time, the variable's unit and a verdict on the value."""
     value = F.col("double_val")
@@ -98,36 +122,53 @@ def dew_point(temperature: Column, humidity: Column) -> Column:
     return MAGNUS_C * gamma / (MAGNUS_B - gamma)
 
 
+def dew_point_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, DEW_POINT, ["event_date"])
+
+
 def start_dew_point(
     spark: SparkSession,
     readings: Log,
-    path: str,
+    dew_points: VersionedTable,
     options: StreamOptions,
     max_late: timedelta = DAY,
     max_early: timedelta = HOUR,
 ) -> StreamingQuery:
     """Pair the temperature and humidity of each message, in either order, and append the dew point.
 
-    Copies are dropped before the join, where they would multiply. Spark forgets a reading once its
-    partner could no longer arrive in time.
+    A message's state is the set of its values, each with the batch that brought it, and a batch
+    puts out the pairs that have a new value. Unlike a join of two streams, this collapses copies
+    before the shuffle. The watermark drops a message once no reading of it can arrive in time.
     """
-    # Spark drops rows exactly on the watermark, and the limits here are inclusive.
-    delay = interval(max_late + max_early + SECOND)
-    records = options.subscribe(spark, readings)
-
-    def side(variable: str) -> DataFrame:
-        in_range = F.col("double_val").between(*MAGNUS_RANGES[variable])
-        return (
-            decode_variable(records, variable)
-            .where(has_key() & is_timely(max_late, max_early) & in_range)
-            .select(*MESSAGE_KEY, _without_negative_zero("double_val").alias(variable))
-            .withWatermark("event_time", delay)
-            .dropDuplicates()
-        )
-
-    pairs = side("temperature").join(side("humidity"), MESSAGE_KEY)
-    derived = pairs.withColumn("dew_point", dew_point(F.col("temperature"), F.col("humidity")))
-    return start_file_sink(derived, options, path)
+    variable, value = F.col("variable_id"), _without_negative_zero("double_val")
+    # In a stream this is the time of the micro-batch, which stays the same if it is replayed.
+    this_batch = F.current_timestamp()
+
+    def sightings(name: str) -> Column:
+        usable = (variable == name) & value.between(*MAGNUS_RANGES[name])
+        return F.collect_set(F.when(usable, F.col("sighting"))).alias(f"{name}_seen")
+
+    def is_new(name: str) -> Column:
+        earlier = F.filter(f"{name}_seen", lambda seen: seen["batch"] != this_batch)
+        return ~F.array_contains(earlier["value"], F.col(name))
+
+    messages = (
+        decode_variables(options.subscribe(spark, readings), list(MAGNUS_RANGES))
+        .where(has_key() & is_timely(max_late, max_early))
+        .withColumn("sighting", F.struct(value.alias("value"), this_batch.alias("batch")))
+        # Spark drops rows exactly on the watermark, and the limits here are inclusive.
+        .withWatermark("event_time", interval(max_late + max_early + SECOND))
+        .groupBy(*MESSAGE_KEY)
+        .agg(sightings("temperature"), sightings("humidity"))
+    )
+    pairs = (
+        messages.withColumn("temperature", F.explode(F.array_distinct("temperature_seen.value")))
+        .withColumn("humidity", F.explode(F.array_distinct("humidity_seen.value")))
+        .where(is_new("temperature") | is_new("humidity"))
+        .withColumn("dew_point", dew_point(F.col("temperature"), F.col("humidity")))
+        .withColumn("event_date", utc_date("event_time"))
+    )
+    return start_appends(pairs, options, dew_points, output_mode="update")
 
 
 def _without_negative_zero(name: str) -> Column:

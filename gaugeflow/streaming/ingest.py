@@ -20,7 +20,14 @@ from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION
 from gaugeflow.sources.lake import ROWS_PER_FILE, CatalogLake, with_day_partition
 from gaugeflow.sources.logs import EARLIEST, FolderLog, Log
 from gaugeflow.sources.tables import COMPRESSION, VersionedTable
-from gaugeflow.streaming.control import Batch, StreamOptions, await_all, cached, start_batches
+from gaugeflow.streaming.control import (
+    Batch,
+    StreamOptions,
+    await_all,
+    cached,
+    start_appends,
+    start_batches,
+)
 
 Lake = CatalogLake | VersionedTable
 
@@ -63,7 +70,7 @@ def start_lake_writer(
 def start_lake_sink(rows: DataFrame, lake: Lake, options: StreamOptions) -> StreamingQuery:
     """Append a stream of lake rows to either kind of lake, exactly once."""
     if isinstance(lake, VersionedTable):
-        return start_batches(rows, options, lake, lambda batch: batch.append_to(lake, batch.rows))
+        return start_appends(rows, options, lake)
 
     lake.ensure(rows.sparkSession)
     lake.check_accepts_stream(rows.sparkSession)

@@ -179,9 +179,9 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dew point of every message with a temperature and a humidity."""
     run = BacklogRun(spark, data_dir, "dew-point")
-    sink = run.path("dew-points")
-    await_all(derived.start_dew_point(spark, run.snapshot.readings_log(), sink, run.options))
-    return spark.read.parquet(sink)
+    dew_points = derived.dew_point_table(spark, run.path("dew-points"))
+    await_all(derived.start_dew_point(spark, run.snapshot.readings_log(), dew_points, run.options))
+    return dew_points.read().drop("event_date")
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

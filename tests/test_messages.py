@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.times import parse_time
 from gaugeflow.messages.documents import SEARCH_FIELDS, route_records, with_search_fields
 from gaugeflow.messages.raw import normalize
-from gaugeflow.messages.wire import as_text, decode_readings, decode_variable, encode_readings
+from gaugeflow.messages.wire import as_text, decode_readings, decode_variables, encode_readings
 from gaugeflow.plans.intake.structure import discover_schema, flatten_nested
 from gaugeflow.schemas import READING
 from gaugeflow.sources.snapshot import INDEX_DOC
@@ -129,7 +129,8 @@ def test_unreadable_records_decode_to_nulls(spark):
 
 def test_prefilter_finds_escaped_variable_names(spark):
     payloads = ['{"variable_id": "c\\u006f2"}', {"variable_id": "co2"}, {"device_id": "co2"}]
-    assert_rows(decode_variable(records(spark, payloads), "co2").select("log_offset"), [[1], [2]])
+    decoded = decode_variables(records(spark, payloads), ["co2"])
+    assert_rows(decoded.select("log_offset"), [[1], [2]])
 
 
 def test_routing_goes_by_key_presence_and_the_written_date(spark, either_cast_mode):

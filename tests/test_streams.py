@@ -115,9 +115,10 @@ def test_enrichment(spark, replay):
 
 
 def test_dew_point(spark, replay):
-    sink = replay.path("dew-points")
-    query = replay.run(lambda: derived.start_dew_point(spark, replay.log, sink, replay.options))
-    replay.check(spark.read.parquet(sink), "stream_dew_point")
+    sink = derived.dew_point_table(spark, replay.path("dew-points"))
+    arguments = (spark, replay.log, sink, replay.options)
+    query = replay.run(lambda: derived.start_dew_point(*arguments), crash_at=sink)
+    replay.check(sink.read().drop("event_date"), "stream_dew_point")
     assert rows_forgotten(query) > 0
 
 
