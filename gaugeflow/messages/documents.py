@@ -9,6 +9,7 @@ from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.functions.times import MILLISECOND, floor_time, parse_time
 from gaugeflow.messages.wire import reading_json, with_wire_fields
 
+# How the names of the daily indexes start, unless a deployment chooses otherwise.
 INDEX_PREFIX = "iot-data"
 
 # The keys that a document must have. An explicit null counts as present.

@@ -20,7 +20,7 @@ def clipped_limits(readings: DataFrame, sigmas: float = 3.0, min_points: int = 2
     """Per series, the mean and the limits ``sigmas`` deviations around it after clipping.
 
     A series that fits in a task is clipped there in one go. A larger one stays distributed, and
-    each of its rounds is an aggregation.
+    each pass over it is an aggregation.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation can remove every value")
@@ -61,7 +61,7 @@ def _clip(numbers: np.ndarray, sigmas: float) -> tuple[int, int, float, float]:
 
 
 def _clip_distributed(values: DataFrame, sigmas: float, min_points: int) -> DataFrame:
-    """What remains of a series is always a range of values, so a round only narrows two bounds."""
+    """What remains of a series is always a range of values, so a pass only narrows two bounds."""
     values = materialize(values)
     mean, reach = F.col("mean_value"), sigmas * F.col("deviation") + SLACK
     is_open = (F.abs(F.col("least") - mean) > reach) | (F.abs(F.col("greatest") - mean) > reach)

@@ -85,7 +85,7 @@ def purge_retired(
     """Remove from both stores every device whose last setting disables it; return the record.
 
     The record is written before anything is removed and completed from a count afterwards. The
-    replaced files stay on disk until the tables' ``superseded_folders`` are cleaned up.
+    replaced files stay on disk until the tables' ``unused_folders`` are cleaned up.
     """
     last = last_settings(settings, "enabled").where(~F.col("enabled"))
     retired = materialize(last.select(*DEVICE, F.col("valid_from").alias("retired_at")))

@@ -2,7 +2,9 @@
 
 import json
 import threading
+import time
 import uuid
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,10 +33,13 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._resolve(""))
 
-    def matching(self, pattern: str) -> list[str]:
+    def matching(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
         """Names that match a glob pattern such as ``year=*/month=*``."""
         depth = len(pattern.split("/"))
         found = self._fs.globStatus(self._resolve(pattern)) or []
+        if older_than is not None:
+            cutoff_ms = 1000 * (time.time() - older_than.total_seconds())
+            found = [status for status in found if status.getModificationTime() <= cutoff_ms]
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 

@@ -66,27 +66,27 @@ class CatalogLake:
     """A lake in a Spark catalog, named ``[catalog.]namespace.table``.
 
     ``provider`` is ``parquet`` or a table format on the class path, such as ``iceberg``.
-    ``namespace_location`` says where a new namespace keeps its tables.
+    With a ``warehouse`` folder, a new table lies there under its name, and finds its files again
+    even in a catalog that doesn't outlive the application.
     """
 
     name: str
     provider: str = "parquet"
-    namespace_location: str | None = None
+    warehouse: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the namespace and the table if they are absent; leave them alone otherwise."""
-        namespace = self.name.rpartition(".")[0]
+        namespace, _, table = self.name.rpartition(".")
         if namespace:
-            location = self.namespace_location
-            clause = f"LOCATION {_quoted(location)}" if location else ""
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER({_quoted(namespace)}) {clause}")
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} {self._location()}")
         properties = {**TABLE_PROPERTIES, **self.properties}
         pairs = ", ".join(f"{_quoted(key)} = {_quoted(text)}" for key, text in properties.items())
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(self.name)}) ({LAKE_ROW.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {_identifier(self.name)} ({LAKE_ROW.toDDL()}) "
             f"USING {self.provider} OPTIONS (compression '{COMPRESSION}') "
-            f"PARTITIONED BY ({', '.join(DAY_PARTITION)}) TBLPROPERTIES ({pairs})"
+            f"PARTITIONED BY ({', '.join(DAY_PARTITION)}) {self._location(table)} "
+            f"TBLPROPERTIES ({pairs})"
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -99,7 +99,7 @@ class CatalogLake:
         Once a stream writes to such a table, Spark reads only the stream's files, and the older
         rows would silently vanish from every query.
         """
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({_quoted(self.name)})").collect()
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(self.name)}").collect()
         described = {row.col_name: row.data_type for row in details}
         if described.get("Provider", "").lower() != "parquet":
             return
@@ -110,6 +110,13 @@ class CatalogLake:
                 "use a table format, or copy them to a lake_table and stream into that"
             )
 
+    def _location(self, *below: str) -> str:
+        return f"LOCATION {_quoted('/'.join([self.warehouse, *below]))}" if self.warehouse else ""
+
+
+def _identifier(name: str) -> str:
+    return f"IDENTIFIER({_quoted(name)})"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

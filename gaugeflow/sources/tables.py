@@ -8,7 +8,7 @@ folder, and a small numbered file then lists the partition folders that make up
 
 Until that file exists, readers see the table as it was. The file also carries *marks*, such as the
 last micro-batch applied, so that data and progress are recorded together. Nothing is deleted:
-``superseded_folders`` names what the storage's own clean-up may remove.
+``unused_folders`` names what the storage's own clean-up may remove.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import Any
 from urllib.parse import unquote
 
@@ -27,6 +28,7 @@ from gaugeflow.sources.files import Folder
 
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LONGEST_WRITE = timedelta(days=1)
 
 # Where a row is stored.
 PLACE = ["file", "row"]
@@ -166,15 +168,14 @@ class VersionedTable:
         Rebalancing gathers small partitions into one file each and splits large ones over many
         tasks. Turn it off for rows that are already laid out well.
         """
-        name = f"write=w{uuid.uuid4().hex}"
+        write = f"w{uuid.uuid4().hex}"
         rows = rows.select(*(F.col(f.name).cast(f.dataType.simpleString()) for f in self.schema))
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
         writer.option("maxRecordsPerFile", self.rows_per_file)
-        writer.parquet(f"{self.path}/{name}", compression=COMPRESSION)
-        pattern = "/".join([name, *(f"{column}=*" for column in self.partition_by)])
-        return Contents(self, tuple(self.root.matching(pattern)))
+        writer.parquet(f"{self.path}/write={write}", compression=COMPRESSION)
+        return Contents(self, tuple(self.root.matching(self._folder_pattern(write))))
 
     def publish(
         self,
@@ -218,14 +219,18 @@ class VersionedTable:
     def overwrite(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
         self.rewrite(self.contents(), rows, marks)
 
-    def superseded_folders(self, since_version: int = 1) -> list[str]:
-        """Paths of data folders that earlier versions used and the current one doesn't."""
-        current = self.version()
-        versions = range(since_version, current)
-        used = {folder for version in versions for folder in self.contents(version).folders}
-        unused = used.difference(self.contents(current).folders)
+    def unused_folders(self, older_than: timedelta = LONGEST_WRITE) -> list[str]:
+        """Paths of the data folders that were replaced, or left behind by an interrupted job.
+
+        Younger folders are not listed, since a running job may be about to publish them.
+        """
+        on_disk = self.root.matching(self._folder_pattern("*"), older_than)
+        unused = set(on_disk).difference(self.contents().folders)
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
+    def _folder_pattern(self, write: str) -> str:
+        return "/".join([f"write={write}", *(f"{column}=*" for column in self.partition_by)])
+
     def _state(self, version: int) -> dict[str, Any]:
         if version == 0:
             return {"folders": [], "marks": {}}

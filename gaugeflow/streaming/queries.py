@@ -33,7 +33,7 @@ class BacklogRun:
     def new_catalog_lake(self) -> CatalogLake:
         """A lake that doesn't exist yet, in a namespace of its own."""
         name = f"gaugeflow_{uuid.uuid4().hex}.telemetry"
-        return CatalogLake(name, namespace_location=self.path("warehouse"))
+        return CatalogLake(name, warehouse=self.path("warehouse"))
 
 
 def _archived(spark: SparkSession, run: BacklogRun, log: FolderLog) -> DataFrame:

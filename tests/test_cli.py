@@ -9,8 +9,11 @@ from gaugeflow.cli import main
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import FolderLog
+from gaugeflow.streaming.aggregates import latest_table
 from tests.support import assert_rows, at, deliver, log_records, reading, wire
 
+BACKLOG = ["--starting-position=earliest", "--until-caught-up"]
+
 
 def run(folder, command, *locations, extra=()):
     main([command, *(f"--{name}={folder / name}" for name in locations), *extra])
@@ -25,11 +28,10 @@ def test_queries_can_be_listed_and_saved(spark, awkward_dir, tmp_path, capsys):
 
 def test_ingest_and_upkeep_share_one_lake(spark, tmp_path):
     stores = ("raw", "readings", "lake", "indexes", "quarantine", "checkpoint")
-    backlog = ["--starting-position=earliest", "--until-caught-up"]
     for number, day in enumerate(["2026-01-01", "2026-01-02", "2026-01-02"]):
         message = {"device_id": "a", "timestamp": day, "v": number}
         deliver(FolderLog(str(tmp_path / "raw")), log_records([(at(), message)], number))
-        run(tmp_path, "ingest", *stores, extra=backlog)
+        run(tmp_path, "ingest", *stores, extra=BACKLOG)
 
     run(tmp_path, "compact", "lake", extra=["--days", "2026-01-02"])
     run(tmp_path, "expire", "lake", "archive", extra=["--now=2026-01-09"])
@@ -38,6 +40,27 @@ def test_ingest_and_upkeep_share_one_lake(spark, tmp_path):
     assert lake.contents().file_count() == 1
 
 
+def test_repairs_rebuild_both_stores_from_the_logs(spark, tmp_path):
+    message = {"device_id": "a", "timestamp": "2026-01-01", "v": 1}
+    deliver(FolderLog(str(tmp_path / "raw")), log_records([(at(), message)] * 2))
+    deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("b", at(), "v", 2))]))
+
+    run(tmp_path, "backfill", "raw", "lake", "held")
+    run(tmp_path, "merge", "readings", "lake", "quarantine")
+    run(tmp_path, "deduplicate", "lake", "keyless")
+    day = ["--first-day=2026-01-01", "--last-day=2026-01-01"]
+    run(tmp_path, "repair-indexes", "lake", "indexes", extra=day)
+    indexed = index_table(spark, str(tmp_path / "indexes")).read()
+    assert_rows(indexed.select("device_id", "double_val"), [("a", 1.0), ("b", 2.0)])
+
+
+def test_a_table_can_follow_a_log(spark, tmp_path):
+    deliver(FolderLog(str(tmp_path / "log")), log_records([(at(), wire("a", at(), "v", 1))]))
+    run(tmp_path, "follow", "log", "output", "checkpoint", extra=["latest-state", *BACKLOG])
+    latest = latest_table(spark, str(tmp_path / "output"))
+    assert_rows(latest.read(), [("a", at(), "v", "1", 1.0, 1)])
+
+
 def test_a_terminated_writer_flushes_the_remainder(spark, tmp_path):
     log = FolderLog(str(tmp_path / "readings"))
     deliver(log, log_records([(at(), wire("a", at(), "before the start", 1))]))

@@ -35,13 +35,15 @@ def send(log, offset, *payloads):
 
 
 def test_latest_applies_only_to_the_first_start(spark, tmp_path, log, options):
-    lake = CatalogLake("from_latest.readings", namespace_location=str(tmp_path / "warehouse"))
+    lake = CatalogLake("from_latest.readings", warehouse=str(tmp_path / "warehouse"))
     options = replace(options, starting_position=LATEST)
 
     send(log, 1, wire("a", at(), "skipped", 1))
     await_all(ingest.start_lake_writer(spark, log, lake, options))
     send(log, 2, wire("a", at(days=-40), "late", 2), "garbage")
     for _ in range(2):
+        # A new application without a metastore no longer knows the table.
+        spark.sql(f"DROP TABLE {lake.name}")
         await_all(ingest.start_lake_writer(spark, log, lake, options))
     assert_rows(lake.read(spark), [reading("a", at(days=-40), "late", 2), (None,) * 8])
 

@@ -1,5 +1,6 @@
 """Tables, logs and scratch space."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,7 +42,8 @@ def test_a_rewrite_touches_only_its_partitions_and_deletes_nothing(table):
     touched = table.contents().partitions_of(table.read().where("n <> 2"))
     table.rewrite(touched, touched.read().withColumn("n", F.col("n") * 10))
     assert_rows(table.read(), [(10, "a/b=c %"), (2, "plain"), (30, None)])
-    assert len(table.superseded_folders()) == 2
+    table.stage(table.read().where("n = 2"))
+    assert len(table.unused_folders(older_than=timedelta())) == 3 and not table.unused_folders()
     assert all(pq.read_metadata(f).row_group(0).column(0).compression == "ZSTD" for f in files)
 
 
@@ -61,7 +63,7 @@ def test_the_latest_of_many_versions_is_found(table):
 
 
 def test_an_existing_catalog_table_stays_as_it_is(spark, tmp_path):
-    lake = CatalogLake("existing.readings", namespace_location=str(tmp_path))
+    lake = CatalogLake("existing.readings", warehouse=str(tmp_path))
     lake.ensure(spark)
     lake_rows(spark, [reading("a", at(), "v", 1)]).write.insertInto(lake.name)
     lake.ensure(spark)
