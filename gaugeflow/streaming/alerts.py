@@ -68,7 +68,8 @@ def start_range_alerts(
             cached(_newer_readings(fresh, before.read())) as taken,
             cached(_debounce(taken)) as steps,
         ):
-            batch.append_to(alerts, steps.where("changes_state").withColumn("alert", alert))
+            changes = steps.where("changes_state").withColumn("alert", alert)
+            batch.append_to(alerts, changes, rebalance=True)
             after = steps.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
             state.rewrite(before, after, batch.marks)
 

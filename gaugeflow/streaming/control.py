@@ -68,10 +68,10 @@ class Batch:
     def is_new_to(self, table: VersionedTable) -> bool:
         return table.mark(self.stream, -1) < self.number
 
-    def append_to(self, table: VersionedTable, rows: DataFrame) -> None:
-        """Append rows once. They aren't shuffled, as nearly all belong to today's partition."""
+    def append_to(self, table: VersionedTable, rows: DataFrame, rebalance: bool = False) -> None:
+        """Append rows once. Rebalance those that are few, or every task writes a tiny file."""
         if self.is_new_to(table):
-            table.publish(table.stage(rows, rebalance=False), marks=self.marks)
+            table.publish(table.stage(rows, rebalance), marks=self.marks)
 
 
 def start_batches(

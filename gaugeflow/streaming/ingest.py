@@ -98,7 +98,7 @@ def start_index_writer(
 
     def flush(batch: Batch) -> None:
         with cached(batch.rows) as routed:
-            batch.append_to(quarantine, routed.where(F.col("reason").isNotNull()))
+            batch.append_to(quarantine, routed.where(F.col("reason").isNotNull()), rebalance=True)
             batch.append_to(indexes, routed.where(F.col("reason").isNull()))
 
     routed = route_records(options.subscribe(spark, readings), prefix).drop("key")
