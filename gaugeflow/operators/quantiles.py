@@ -6,11 +6,13 @@ them pass by pass, so no task ever holds more than one histogram.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.sizing import by_group_size, join_lookup
+from gaugeflow.settings import group_row_limit
 from gaugeflow.sources.scratch import materialize
 
 HISTOGRAM_BINS = 4096
@@ -48,10 +50,11 @@ def exact_quantiles(
         picked = [_of_sorted(F.col("_sorted"), at).alias(name) for name, at in quantiles.items()]
         return _sorted_groups(small, keys).select(*keys, "group_size", *picked)
 
+    def select(large: DataFrame) -> DataFrame:
+        return _by_histograms(_tally(large, keys), keys, quantiles)
+
     values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
-    return by_group_size(
-        values, keys, sort_in_task, lambda large: _by_histograms(large, keys, quantiles), sized_by
-    )
+    return by_group_size(values, keys, sort_in_task, select, sized_by)
 
 
 def median_and_mad(
@@ -62,28 +65,52 @@ def median_and_mad(
     ``mad`` is the median of the absolute differences from the median.
     """
 
-    def distance(number: Column) -> Column:
-        return F.abs(number - F.col("median_value"))
-
     def sort_in_task(small: DataFrame) -> DataFrame:
         return (
             _sorted_groups(small, keys)
             .withColumn("median_value", _of_sorted(F.col("_sorted"), MEDIAN))
-            .withColumn("_sorted", F.sort_array(F.transform("_sorted", distance)))
+            .withColumn("_sorted", F.sort_array(F.transform("_sorted", _from_median)))
             .withColumn("mad", _of_sorted(F.col("_sorted"), MEDIAN))
             .drop("_sorted")
         )
 
-    def select_twice(large: DataFrame) -> DataFrame:
-        medians = _by_histograms(large, keys, {"median_value": MEDIAN})
-        distances = join_lookup(large, medians, keys, "_value").select(
-            *keys, distance(F.col("_value")).alias("_value")
+    values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
+    return by_group_size(values, keys, sort_in_task, partial(_select_twice, keys=keys), sized_by)
+
+
+def with_median_and_mad(
+    rows: DataFrame, keys: Sequence[str], value: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Every row beside its group's columns from ``median_and_mad``, computing the rows once."""
+
+    def in_task(small: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        centred = small.withColumns(
+            {"group_size": F.count("*").over(group), "median_value": F.median(value).over(group)}
         )
-        mads = _by_histograms(distances, keys, {"mad": MEDIAN}).drop("group_size")
-        return medians.join(mads, list(keys))
+        return centred.withColumn("mad", F.median(_from_median(F.col(value))).over(group))
 
-    values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
-    return by_group_size(values, keys, sort_in_task, select_twice, sized_by)
+    def by_lookup(large: DataFrame) -> DataFrame:
+        large = materialize(large.withColumn("_row", F.monotonically_increasing_id()))
+        usual = _select_twice(large.withColumn("_value", F.col(value).cast("double")), keys)
+        return join_lookup(large, usual, keys, "_row").drop("_row")
+
+    return by_group_size(rows, keys, in_task, by_lookup, sized_by)
+
+
+def _from_median(number: Column) -> Column:
+    return F.abs(number - F.col("median_value"))
+
+
+def _select_twice(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Median and ``mad`` of large groups. The second search starts from the first one's tally."""
+    tally = _tally(values, keys)
+    medians = _by_histograms(tally, keys, {"median_value": MEDIAN})
+    distances = join_lookup(tally, medians, keys, "_value").select(
+        *keys, _from_median(F.col("_value")).alias("_value"), "_copies"
+    )
+    mads = _by_histograms(distances, keys, {"mad": MEDIAN}).drop("group_size")
+    return medians.join(mads, list(keys))
 
 
 def _sorted_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,10 +134,14 @@ def _of_sorted(ascending: Column, position: Position) -> Column:
     return _quantile(position, lambda rank: F.get(ascending, rank.cast("int")))
 
 
+def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's distinct values and their ``_copies``. Sensors repeat few values very often."""
+    return materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_copies")))
+
+
 def _by_histograms(
-    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Position]
+    tally: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Position]
 ) -> DataFrame:
-    tally = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_copies")))
     ranks = [rank for position in quantiles.values() for rank in _neighbour_ranks(position)]
     searches = materialize(
         tally.groupBy(*keys)
@@ -133,18 +164,24 @@ def _by_histograms(
 
 
 def _value_range() -> list[Column]:
-    return [F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    bounds = [F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    return [*bounds, F.count("*").alias("_distinct")]
 
 
 def _zoom_in(tally: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shrink each search's range to the histogram bin that holds its rank.
 
     ``_smaller`` counts the group's values below the range. The greatest value has a bin of its
-    own, so every pass makes progress even where floating point can't split the range.
+    own, so every pass makes progress even where floating point can't split the range. Once a task
+    can hold the range's distinct values, each is its own bin, which ends the search.
     """
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     share = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
-    bin_number = F.when(value < high, F.floor(share * HISTOGRAM_BINS)).otherwise(HISTOGRAM_BINS + 1)
+    bin_number = (
+        F.when(F.col("_distinct") <= group_row_limit(tally.sparkSession), value)
+        .when(value < high, F.floor(share * HISTOGRAM_BINS))
+        .otherwise(HISTOGRAM_BINS + 1)
+    )
     bins = (
         join_lookup(tally, searches, keys, "_value")
         .where(value.between(low, high))

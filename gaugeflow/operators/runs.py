@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import follows_within
-from gaugeflow.operators.timeline import SLICE, time_slice
+from gaugeflow.operators.timeline import SLICE, time_slices
 
 # An aggregate that can be applied to its own results (min, max, sum), and the column it reads.
 Summary = tuple[Callable[[str], Column], str]
@@ -43,7 +43,7 @@ def find_runs(
 
     inside = Window.partitionBy(*keys, SLICE).orderBy(time)
     at_edge = F.lag(time).over(inside).isNull() | F.lead(time).over(inside).isNull()
-    marked = rows.withColumn(SLICE, time_slice(time)).withColumns(
+    marked = rows.withColumn(SLICE, time_slices(rows, time)).withColumns(
         {
             "_starts": ~continues(inside, time, time),
             "_at_edge": at_edge,

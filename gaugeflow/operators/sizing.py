@@ -43,6 +43,11 @@ def join_lookup(
     return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def on_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle few but costly rows by key. Left to itself, Spark would give them to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,10 +61,10 @@ def by_group_size(
     the same columns. Keys must not be null. If ``rows`` is costly to compute, ``sized_by`` names
     cheaper rows in which every group is at least as large.
     """
-    oversized = _oversized_groups(rows if sized_by is None else sized_by, keys)
+    oversized = materialize(_oversized_groups(rows if sized_by is None else sized_by, keys))
     if oversized.isEmpty():
         return small(rows)
-    oversized = broadcast_if_small(materialize(oversized))
+    oversized = broadcast_if_small(oversized)
     of_small_groups = small(rows.join(oversized, list(keys), "left_anti"))
     return of_small_groups.unionByName(large(rows.join(oversized, list(keys), "left_semi")))
 

@@ -3,7 +3,8 @@
 A plain window over a device gives all of a busy device's rows to a single task. Here each key's
 rows are cut into slices of time, and windows run inside the slices. Only one summary row per slice
 is then ordered per key, to tell each slice what lies beyond its edges. Rows are unique per key and
-time, so both a slice and the number of slices are bounded by the clock, not by the traffic.
+time, so both a slice and the number of slices are bounded by the clock, not by the traffic. Slices
+get shorter as the cluster gets larger (see ``settings.slice_length``).
 """
 
 from collections.abc import Callable, Sequence
@@ -13,15 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import ColumnOrName, as_column
-from gaugeflow.functions.times import HOUR, bucket_number
-from gaugeflow.settings import group_row_limit
+from gaugeflow.functions.times import bucket_number
+from gaugeflow.settings import group_row_limit, slice_length
 
 SLICE = "_slice"
-SLICE_LENGTH = 6 * HOUR
 
 
-def time_slice(time: ColumnOrName) -> Column:
-    return bucket_number(time, SLICE_LENGTH)
+def time_slices(rows: DataFrame, time: str) -> Column:
+    """Slices for rows that are ordered by time."""
+    return bucket_number(time, slice_length(rows.sparkSession))
 
 
 def even_slices(rows: DataFrame, position: str) -> Column:
@@ -95,18 +96,21 @@ def look_around(
     Keys and ``order`` must be non-null and together unique. ``order`` is a time, unless the rows
     come from ``in_slices`` with slices that don't decrease along it.
     """
-    sliced = rows if SLICE in rows.columns else in_slices(rows, keys, time_slice(order))
+    sliced = rows if SLICE in rows.columns else in_slices(rows, keys, time_slices(rows, order))
     sliced = sliced.withColumns({f"_{name}": as_column(at.value) for name, at in lookups.items()})
 
     within_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
     across_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    summaries, beyond_edges, answers = [], [], []
+    summaries, inside_edges, beyond_edges, answers = [], [], [], []
     for name, lookup in lookups.items():
-        value, beyond = f"_{name}", f"_beyond_{name}"
+        value, inside, beyond = f"_{name}", f"_inside_{name}", f"_beyond_{name}"
         position = F.when(F.col(value).isNotNull(), F.col(order))
         summaries.append(lookup.summarize(value, position).alias(value))
+        inside_edges.append(lookup.scan(value, within_slice).alias(inside))
         beyond_edges.append(lookup.scan(value, across_slices).alias(beyond))
-        answers.append(lookup.combine(lookup.scan(value, within_slice), F.col(beyond)).alias(name))
+        answers.append(lookup.combine(F.col(inside), F.col(beyond)).alias(name))
 
+    # The join comes after the window, whose order it can use without sorting again.
+    scanned = sliced.select("*", *inside_edges)
     edges = sliced.groupBy(*keys, SLICE).agg(*summaries).select(*keys, SLICE, *beyond_edges)
-    return sliced.join(edges, [*keys, SLICE], "left").select(*rows.columns, *answers)
+    return scanned.join(edges, [*keys, SLICE], "left").select(*rows.columns, *answers)

@@ -1,12 +1,28 @@
 """Statistics over a trailing span of time, in linear time however many rows the span holds."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import bucket_number, micros_into_bucket
+from gaugeflow.functions.columns import ColumnOrName
+from gaugeflow.functions.times import bucket_number, micros, micros_into_bucket
+from gaugeflow.operators.timeline import SLICE, in_slices
+from gaugeflow.settings import slice_length
+
+
+def _added(one: ColumnOrName, other: ColumnOrName) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
+
+
+# Each statistic: its aggregate over values, that over its own results, and how to join two results.
+STATISTICS = {
+    "window_points": (F.count, F.sum, _added),
+    "window_sum": (F.sum, F.sum, _added),
+    "window_min": (F.min, F.min, F.least),
+    "window_max": (F.max, F.max, F.greatest),
+}
 
 
 def with_trailing_stats(
@@ -23,8 +39,10 @@ def with_trailing_stats(
 
     Spark recomputes a sliding frame for each row, which is quadratic for a fast sender. With time
     cut into blocks as long as the window, every window is the end of one block plus the start of
-    the next, and both are running aggregates. Blocks are also the unit of parallel work.
+    the next, and both are running aggregates. They run in slices of the blocks, so a long window
+    spreads over as many tasks as a short one.
     """
+    block, step = [*keys, "_block"], slice_length(rows.sparkSession)
     feeds = F.when(F.col(value).isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
     placed = rows.withColumn("_ahead", F.explode(feeds)).withColumns(
         {
@@ -34,27 +52,33 @@ def with_trailing_stats(
             "_inherited": F.when(F.col("_ahead") == 1, F.col(value)),
         }
     )
+    placed = in_slices(placed, block, F.floor(F.col("_offset") / micros(step)))
 
-    block = Window.partitionBy(*keys, "_block")
-    up_to_row = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0)
-    after_row = block.orderBy(F.desc("_offset"), "_ahead").rowsBetween(Window.unboundedPreceding, 0)
+    inside, so_far = Window.partitionBy(*block, SLICE), (Window.unboundedPreceding, 0)
+    up_to_row = inside.orderBy("_offset").rangeBetween(*so_far)
+    after_row = inside.orderBy(F.desc("_offset"), "_ahead").rowsBetween(*so_far)
+    tails, windows = {}, {}
+    for name, (measure, _, join) in STATISTICS.items():
+        tails[name] = measure("_inherited").over(after_row)
+        windows[name] = join(name, measure("_own").over(up_to_row))
+    totals = placed.withColumns(tails).where(F.col("_ahead") == 0).withColumns(windows)
+    if step < length:
+        totals = totals.join(_of_other_slices(placed, block), [*block, SLICE], "left").withColumns(
+            {name: join(name, f"_{name}") for name, (_, _, join) in STATISTICS.items()}
+        )
+    mean = F.try_divide("window_sum", "window_points").alias("window_mean")
+    return totals.select(*rows.columns, "window_points", mean, "window_min", "window_max")
 
-    def halves(aggregate: Callable[[str], Column]) -> tuple[Column, Column]:
-        return aggregate("_inherited").over(after_row), aggregate("_own").over(up_to_row)
 
-    counts, sums = halves(F.count), halves(F.sum)
-    totals = placed.withColumns(
-        {
-            "window_points": counts[0] + counts[1],
-            "_sum": F.coalesce(sums[0], F.lit(0.0)) + F.coalesce(sums[1], F.lit(0.0)),
-            "window_min": F.least(*halves(F.min)),
-            "window_max": F.greatest(*halves(F.max)),
-        }
-    )
-    return totals.where(F.col("_ahead") == 0).select(
-        *rows.columns,
-        "window_points",
-        F.try_divide("_sum", "window_points").alias("window_mean"),
-        "window_min",
-        "window_max",
-    )
+def _of_other_slices(placed: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Per slice, the statistics of the whole slices that lie inside all of its rows' windows."""
+    slices, before = Window.partitionBy(*block), (Window.unboundedPreceding, -1)
+    earlier = slices.orderBy(SLICE).rowsBetween(*before)
+    later = slices.orderBy(F.desc(SLICE)).rowsBetween(*before)
+    summaries, merged = [], []
+    for name, (measure, merge, join) in STATISTICS.items():
+        own, inherited = f"own_{name}", f"inherited_{name}"
+        summaries += [measure("_own").alias(own), measure("_inherited").alias(inherited)]
+        both = join(merge(inherited).over(later), merge(own).over(earlier))
+        merged.append(both.alias(f"_{name}"))
+    return placed.groupBy(*block, SLICE).agg(*summaries).select(*block, SLICE, *merged)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import robust_score
 from gaugeflow.functions.times import HOUR, micros, micros_between, midnight, utc_date
-from gaugeflow.operators.quantiles import MEDIAN, exact_quantiles, median_and_mad
+from gaugeflow.operators.quantiles import MEDIAN, exact_quantiles, with_median_and_mad
 from gaugeflow.operators.runs import find_runs
 from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.operators.timeline import following, look_around
@@ -64,13 +64,10 @@ def outliers(readings: DataFrame, threshold: float = 3.5, min_points: int = 20)
 
     Unlike a mean and a standard deviation, these are not moved by the spikes they should find.
     """
-    values = points(readings)
-    usual = median_and_mad(values, SERIES, "value", sized_by=measurements(readings)).where(
-        (F.col("group_size") >= min_points) & (F.col("mad") > 0)
-    )
     score = robust_score("value", "median_value", "mad")
     return (
-        join_lookup(values, usual, SERIES, "event_time")
+        with_median_and_mad(points(readings), SERIES, "value", sized_by=measurements(readings))
+        .where(F.col("group_size") >= min_points)
         .select(*READING_KEY, "value", "median_value", "mad", score.alias("score"))
         .where(F.abs("score") > threshold)
     )

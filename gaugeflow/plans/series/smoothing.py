@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import ColumnOrName
 from gaugeflow.functions.times import HOUR, bucket_number, bucket_start, elapsed
-from gaugeflow.operators.timeline import SLICE, SLICE_LENGTH, look_around, previous
+from gaugeflow.operators.timeline import SLICE, look_around, previous
 from gaugeflow.operators.trailing import with_trailing_stats
 from gaugeflow.readings import points
 from gaugeflow.schemas import READING_KEY, SERIES
+from gaugeflow.settings import slice_length
 
-# Weights within one slice differ by at most two to this power, which is far from underflow.
-MAX_HALF_LIVES_PER_SLICE = 256
+# An era shrinks a weight by 154 digits: far from underflow, and far beyond a double's precision.
+HALF_LIVES_PER_ERA = 512
 
 
 def moving_stats(readings: DataFrame, length: timedelta = 6 * HOUR) -> DataFrame:
@@ -36,22 +37,14 @@ def smooth_exponentially(readings: DataFrame, half_life: timedelta = 2 * HOUR) -
     """Exponential average in which the past loses half its weight every ``half_life``.
 
     The recurrence is linear, so it splits over slices of time. Each slice is first smoothed as if
-    the series began with it. A pass over one summary per slice then finds the true state before
+    the series began with it. A pass over one summary per slice then finds the true level before
     each slice, and the difference, which decays like everything else, is added to its points.
     """
-
-    def decay(start: ColumnOrName, end: ColumnOrName) -> Column:
-        return F.pow(0.5, elapsed(start, end, half_life))
-
-    def corrected(local: Column, first_value: Column, time: Column, state: Column) -> Column:
-        inherited = (state["level"] - first_value) * decay(state["time"], time)
-        return local + F.coalesce(inherited, F.lit(0.0))
-
-    length = min(SLICE_LENGTH, MAX_HALF_LIVES_PER_SLICE * half_life)
+    length = min(slice_length(readings.sparkSession), HALF_LIVES_PER_ERA * half_life)
     inside = Window.partitionBy(*SERIES, SLICE).orderBy("event_time")
     so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
-    to_slice_end = decay("event_time", bucket_start(F.col(SLICE) + 1, length))
-    weight = 1 - decay(F.coalesce("previous_time", "event_time"), "event_time")
+    to_slice_end = _decay("event_time", bucket_start(F.col(SLICE) + 1, length), half_life)
+    weight = 1 - _decay(F.coalesce("previous_time", "event_time"), "event_time", half_life)
     pull = F.sum(weight * (F.col("value") - F.col("first_value")) * to_slice_end).over(so_far)
     sliced = (
         points(readings)
@@ -64,27 +57,43 @@ def smooth_exponentially(readings: DataFrame, half_life: timedelta = 2 * HOUR) -
         )
         .withColumn("local", F.col("first_value") + pull / to_slice_end)
     )
+    endings = sliced.groupBy(*SERIES, SLICE).agg(
+        F.max("event_time").alias("end_time"),
+        F.max("first_value").alias("first_value"),
+        F.max_by("local", "event_time").alias("local"),
+    )
+    difference = F.col("level_before") - F.col("first_value")
+    inherited = F.coalesce(difference * _decay("time_before", "event_time", half_life), F.lit(0.0))
+    return sliced.join(_levels_before(endings, half_life), [*SERIES, SLICE], "left").select(
+        *READING_KEY, "value", (F.col("local") + inherited).alias("smoothed")
+    )
 
-    def with_next_state(states: Column, ending: Column) -> Column:
-        state = F.element_at(states, -1)
-        level = corrected(ending["local"], ending["first_value"], ending["event_time"], state)
-        return F.array_append(states, _state(ending["event_time"], level))
 
-    no_state = _state(F.lit(None).cast("timestamp"), F.lit(None).cast("double"))
-    inherited_states = (
-        sliced.groupBy(*SERIES, SLICE)
-        .agg(F.max(F.struct("event_time", SLICE, "first_value", "local")).alias("ending"))
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list("ending")).alias("endings"))
-        .withColumn("state", F.aggregate("endings", F.array(no_state), with_next_state))
-        .select(*SERIES, F.inline(F.arrays_zip("endings", "state")))
-        .select(*SERIES, F.col("endings")[SLICE].alias(SLICE), "state")
-    )
-    smoothed = corrected(F.col("local"), F.col("first_value"), F.col("event_time"), F.col("state"))
-    return sliced.join(inherited_states, [*SERIES, SLICE], "left").select(
-        *READING_KEY, "value", smoothed.alias("smoothed")
+def _levels_before(endings: DataFrame, half_life: timedelta) -> DataFrame:
+    """The time and the true level of the last point before each slice.
+
+    A level is the decayed sum of what all slices so far have added. Weighed at the end of their
+    era, these shares add up in a running sum. Nothing older than the previous era is left.
+    """
+    along = Window.partitionBy(*SERIES).orderBy("era", SLICE)
+    this_era = Window.partitionBy(*SERIES, "era").orderBy(SLICE)
+    era = HALF_LIVES_PER_ERA * half_life
+    to_era_end = _decay("end_time", bucket_start(F.col("era") + 1, era), half_life)
+
+    assumed = F.col("first_value") * _decay("time_before", "end_time", half_life)
+    share = (F.col("local") - F.zeroifnull(assumed)) * to_era_end
+    opens_next_era = F.lag("era").over(along) == F.col("era") - 1
+    carried = F.when(opens_next_era, F.lag("era_sum").over(along) * 0.5**HALF_LIVES_PER_ERA)
+    level = (F.col("era_sum") + F.zeroifnull(F.first("carried").over(this_era))) / to_era_end
+    return (
+        endings.withColumn("era", bucket_number("end_time", era))
+        .withColumn("time_before", F.lag("end_time").over(along))
+        .withColumn("era_sum", F.sum(share).over(this_era))
+        .withColumn("carried", carried)
+        .withColumn("level", level)
+        .select(*SERIES, SLICE, "time_before", F.lag("level").over(along).alias("level_before"))
     )
 
 
-def _state(time: Column, level: Column) -> Column:
-    return F.struct(time.alias("time"), level.alias("level"))
+def _decay(start: ColumnOrName, end: ColumnOrName, half_life: timedelta) -> Column:
+    return F.pow(0.5, elapsed(start, end, half_life))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import HOUR, block_of_day, utc_date
-from gaugeflow.operators.sizing import join_lookup
+from gaugeflow.operators.sizing import join_lookup, on_all_cores
 from gaugeflow.readings import bucket_means, measurements, points
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY, SERIES
 
@@ -57,7 +57,7 @@ def decompose_days(values: DataFrame, block: timedelta = 3 * HOUR, sweeps: int =
         F.col("mean").alias("observed"),
         F.lit(0.0).alias("effect"),
     )
-    cells = cells.repartition(*DEVICE)
+    cells = on_all_cores(cells, DEVICE)
     same_day = Window.partitionBy(*DEVICE, "event_date")
     same_block = Window.partitionBy(*DEVICE, "day_block")
     observed, level, effect = F.col("observed"), F.col("day_level"), F.col("effect")

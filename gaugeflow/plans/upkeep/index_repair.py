@@ -22,7 +22,8 @@ def repair_indexes(
     """Give the indexes as many documents of each reading in the period as the lake has rows.
 
     Returns the readings whose counts differed, with the ``action`` taken: 'add', 'trim', or 'keep'
-    where the index holds the only copy. Only indexes with surplus documents are rewritten.
+    where the index holds the only copy. Only indexes with surplus documents are rewritten. Added
+    documents get negative ids, which the index writer, going by log offsets, never hands out.
     """
     contents = indexes.contents()
     differences = materialize(_differences(readings, contents.read(), retained))
@@ -33,9 +34,9 @@ def repair_indexes(
     kept = touched.read(with_places=True).join(places, PLACE, "left_anti")
 
     shortfall = differences.withColumn("missing", F.col("lake_copies") - F.col("index_copies"))
-    last_id = contents.read().agg(F.max("doc_id")).first()[0] or 0
+    least_id = min(contents.read().agg(F.min("doc_id")).first()[0] or 0, 0)
     added = documents_of(repeat_rows(shortfall, "missing"), prefix).withColumn(
-        "doc_id", F.monotonically_increasing_id() + (last_id + 1)
+        "doc_id", (least_id - 1) - F.monotonically_increasing_id()
     )
 
     indexes.amend(touched, kept, added)

@@ -1,9 +1,14 @@
-"""Size limits at which jobs change strategy. These session settings never change a result."""
+"""Sizes by which jobs choose their strategy. These session settings never change a result."""
+
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 GROUP_ROW_LIMIT = "spark.gaugeflow.groupRowLimit"
 BROADCAST_ROW_LIMIT = "spark.gaugeflow.broadcastRowLimit"
+SLICE_SECONDS = "spark.gaugeflow.sliceSeconds"
+
+LONGEST_SLICE = timedelta(hours=6)
 
 
 def group_row_limit(spark: SparkSession) -> int:
@@ -14,3 +19,10 @@ def group_row_limit(spark: SparkSession) -> int:
 def broadcast_row_limit(spark: SparkSession) -> int:
     """Most rows of a lookup table that is sent to every executor; larger ones are shuffled."""
     return int(spark.conf.get(BROADCAST_ROW_LIMIT, "500000"))
+
+
+def slice_length(spark: SparkSession) -> timedelta:
+    """Most time of one series that a task orders. By default, a week of it occupies every core."""
+    share_of_week = timedelta(weeks=1) / spark.sparkContext.defaultParallelism
+    default = min(LONGEST_SLICE, share_of_week).seconds
+    return timedelta(seconds=max(1, int(spark.conf.get(SLICE_SECONDS, str(default)))))

@@ -1,0 +1,68 @@
+"""Tables with one row per key, for the results and the state that streams keep current."""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugeflow.operators.sizing import broadcast_if_small
+from gaugeflow.sources.tables import Contents, VersionedTable
+
+WRITES_BEFORE_MERGE = 32
+
+
+class KeyedTable(VersionedTable):
+    """A table in which an upsert costs as much as the change, and not as much as the table.
+
+    A micro-batch touches few of a fleet's series. So its rows are written beside the older ones,
+    and ``merge``, an aggregation, settles the rows of a key when they are read. A partition is
+    rewritten only once it has gathered ``writes_before_merge`` upserts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        writes_before_merge: int = WRITES_BEFORE_MERGE,
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by)
+        self.merge = merge
+        self.writes_before_merge = writes_before_merge
+
+    def read(self) -> DataFrame:
+        """One row per key. Partitions that were written in one go are read without a shuffle."""
+        contents = self.contents()
+        unsettled = _written_over(contents, times=1)
+        settled = contents.without(unsettled).read()
+        if not unsettled:
+            return settled
+        return settled.unionByName(self.merge(unsettled.read()), allowMissingColumns=True)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys. Those of other keys are dropped before any shuffle."""
+        contents = self.contents()
+        if not contents:
+            return contents.read()
+        wanted = broadcast_if_small(keys.distinct())
+        return self.merge(contents.read().join(wanted, keys.columns, "left_semi"))
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        marks: Mapping[str, Any] | None = None,
+        removed: Contents | None = None,
+    ) -> None:
+        """Apply changes with at most one row per key."""
+        self.publish(self.stage(changes), removed, marks)
+        due = _written_over(self.contents(), self.writes_before_merge)
+        if due:
+            self.rewrite(due, self.merge(due.read()))
+
+
+def _written_over(contents: Contents, times: int) -> Contents:
+    """The partitions that consist of more than so many writes."""
+    parts = contents.by_partition().items()
+    return contents.only(partition for partition, part in parts if len(part.folders) > times)

@@ -24,6 +24,7 @@ from gaugeflow.functions.times import HOUR, MINUTE, block_of_day, bucket_number,
 from gaugeflow.messages.wire import decode_readings
 from gaugeflow.readings import is_timely, measurements
 from gaugeflow.schemas import READING_KEY, SERIES
+from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import Log
 from gaugeflow.sources.tables import VersionedTable
 from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches
@@ -53,16 +54,25 @@ SCORED_READING = (
 OPEN_TICK = "open tick"
 
 
-def model_table(spark: SparkSession, path: str) -> VersionedTable:
+def model_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row with a model per series, and rows without one for the values of the open tick."""
-    return VersionedTable(spark, path, MODEL_STATE)
+
+    def most_learned(rows: DataFrame) -> DataFrame:
+        newest = F.max_by("model", "model.ticks").alias("model")
+        return _as_model_rows(rows.groupBy(*SERIES).agg(newest))
+
+    return KeyedTable(spark, path, MODEL_STATE, most_learned, ["tick"])
+
+
+def _as_model_rows(models: DataFrame) -> DataFrame:
+    return models.withColumns({"tick": F.lit(None), "double_val": F.lit(None)})
 
 
 def score_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SCORED_READING, ["log_date"])
 
 
-def seed_models(history: DataFrame, models: VersionedTable) -> None:
+def seed_models(history: DataFrame, models: KeyedTable) -> None:
     """Start each series from its medians per hour of the day, so that it needs no warming up."""
     by_hour = (
         measurements(history)
@@ -85,14 +95,13 @@ def seed_models(history: DataFrame, models: VersionedTable) -> None:
         lambda hour: F.coalesce(F.try_element_at("usual", hour) - F.col("level"), F.lit(0.0)),
     )
     model = F.struct("level", effects, "scale", "ticks", F.lit(0)).cast(MODEL)
-    seeded = summary.withColumns({"model": model, "tick": F.lit(None), "double_val": F.lit(None)})
-    models.overwrite(seeded)
+    models.overwrite(_as_model_rows(summary.withColumn("model", model)))
 
 
 def start_adaptive_scoring(
     spark: SparkSession,
     readings: Log,
-    models: VersionedTable,
+    models: KeyedTable,
     scores: VersionedTable,
     options: StreamOptions,
     threshold: float = 6.0,
@@ -105,19 +114,19 @@ def start_adaptive_scoring(
     """
 
     def advance(batch: Batch) -> None:
-        before = models.contents()
-        state = before.read()
+        last_tick = models.mark(OPEN_TICK, 0)
+        waited = models.contents().only([[last_tick]])
         with cached(batch.rows) as fresh:
-            open_tick = max(fresh.agg(F.max("tick")).first()[0] or 0, models.mark(OPEN_TICK, 0))
+            open_tick = max(fresh.agg(F.max("tick")).first()[0] or 0, last_tick)
             values = [*SERIES, "tick", "double_val"]
-            unlearned = fresh.select(values).union(state.select(values)).dropna()
-            known = state.select(*SERIES, "model").dropna()
+            unlearned = fresh.select(values).union(waited.read().select(values)).dropna()
+            known = models.lookup(unlearned.select(*SERIES)).select(*SERIES, "model")
             with cached(_advance_models(unlearned, known, open_tick)) as advanced:
                 forecasts = advanced.select(*SERIES, F.inline("forecasts"))
                 batch.append_to(scores, _score(fresh, forecasts, threshold))
                 waiting = unlearned.where(F.col("tick") == open_tick)
                 after = advanced.drop("forecasts").unionByName(waiting, allowMissingColumns=True)
-                models.rewrite(before, after, {**batch.marks, OPEN_TICK: open_tick})
+                models.upsert(after, {**batch.marks, OPEN_TICK: open_tick}, removed=waited)
 
     tick = F.when(is_timely(max_clock_error, max_clock_error), bucket_number("log_time", TICK))
     ticked = measurements(decode_readings(options.subscribe(spark, readings))).select(
@@ -151,7 +160,7 @@ def _score(fresh: DataFrame, forecasts: DataFrame, threshold: float) -> DataFram
 
 
 def _advance_models(values: DataFrame, models: DataFrame, open_tick: int) -> DataFrame:
-    """Every series' ``model`` after its closed ticks, and its ``forecasts`` for all its ticks."""
+    """Each heard series' ``model`` after its closed ticks, and ``forecasts`` for all its ticks."""
     outcome = StructType.fromDDL(f"model {MODEL}, forecasts {FORECASTS}")
 
     @F.arrow_udf(outcome)
@@ -166,13 +175,11 @@ def _advance_models(values: DataFrame, models: DataFrame, open_tick: int) -> Dat
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("tick", "centre", "spread"))).alias("history"))
     )
-    advanced = (
+    return (
         histories.join(models, SERIES, "left")
         .withColumn("result", follow("model", "history"))
         .select(*SERIES, "result.*")
     )
-    idle = models.join(values.select(*SERIES).distinct(), SERIES, "left_anti")
-    return advanced.unionByName(idle, allowMissingColumns=True)
 
 
 def _follow(model: dict | None, history: list[dict], open_tick: int) -> tuple[dict, list[dict]]:

@@ -20,44 +20,57 @@ from gaugeflow.readings import (
     partial_summary,
     value_summary,
 )
-from gaugeflow.schemas import READING, SERIES
+from gaugeflow.schemas import SERIES
+from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import Log
 from gaugeflow.sources.tables import VersionedTable
-from gaugeflow.streaming.control import StreamOptions, start_file_sink, start_upserts
+from gaugeflow.streaming.control import (
+    Batch,
+    StreamOptions,
+    cached,
+    start_batches,
+    start_file_sink,
+    start_upserts,
+)
 
 TREND_HOUR = (
     "device_id string, variable_id string, hour_start timestamp, readings bigint, "
     "min_value double, max_value double, value_sum double, event_date date"
 )
+TREND_KEY = [*SERIES, "hour_start", "event_date"]
+LATEST_READING = (
+    "device_id string, event_time timestamp, variable_id string, string_val string, "
+    "double_val double, log_offset bigint"
+)
 SENDER_COUNTER = "device_id string, records bigint, log_date date"
 
 # With k counters, a count is short by at most 1/(k+1) of the day's records.
 SENDER_COUNTERS = 400
 
 
-def trend_table(spark: SparkSession, path: str) -> VersionedTable:
+def trend_table(spark: SparkSession, path: str) -> KeyedTable:
     """Filled by ``start_hourly_trend`` and read with ``hourly_trend``."""
-    return VersionedTable(spark, path, TREND_HOUR, ["event_date"])
+
+    def merge(hours: DataFrame) -> DataFrame:
+        return hours.groupBy(*TREND_KEY).agg(*merged_summary())
+
+    return KeyedTable(spark, path, TREND_HOUR, merge, ["event_date"])
 
 
 def start_hourly_trend(
-    spark: SparkSession, readings: Log, trend: VersionedTable, options: StreamOptions
+    spark: SparkSession, readings: Log, trend: KeyedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Keep a summary per series and hour current. A reading counts in its hour however late."""
-    group = [*SERIES, "hour_start", "event_date"]
 
     def summarize(batch: DataFrame) -> DataFrame:
         times = {"hour_start": floor_time("event_time", HOUR), "event_date": utc_date("event_time")}
-        return batch.withColumns(times).groupBy(*group).agg(*partial_summary())
-
-    def merge(hours: DataFrame) -> DataFrame:
-        return hours.groupBy(*group).agg(*merged_summary())
+        return batch.withColumns(times).groupBy(*TREND_KEY).agg(*partial_summary())
 
     values = measurements(decode_readings(options.subscribe(spark, readings), keep=()))
-    return start_upserts(values, options, trend, summarize, merge)
+    return start_upserts(values, options, trend, summarize)
 
 
-def hourly_trend(trend: VersionedTable) -> DataFrame:
+def hourly_trend(trend: KeyedTable) -> DataFrame:
     return trend.read().select(*SERIES, "hour_start", *finished_summary())
 
 
@@ -99,15 +112,15 @@ def start_sliding_windows(
     )
 
 
-def latest_table(spark: SparkSession, path: str) -> VersionedTable:
+def latest_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current reading of every series."""
-    return VersionedTable(spark, path, READING).with_columns("log_offset bigint")
+    return KeyedTable(spark, path, LATEST_READING, _newest)
 
 
 def start_latest_state(
     spark: SparkSession,
     readings: Log,
-    latest: VersionedTable,
+    latest: KeyedTable,
     options: StreamOptions,
     max_early: timedelta = HOUR,
 ) -> StreamingQuery:
@@ -115,14 +128,14 @@ def start_latest_state(
 
     A reading dated over ``max_early`` after its arrival would freeze its series, and is ignored.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        reading = F.struct("event_time", "log_offset", "string_val", "double_val")
-        return rows.groupBy(*SERIES).agg(F.max(reading).alias("newest")).select(*SERIES, "newest.*")
-
     decoded = decode_readings(options.subscribe(spark, readings))
     plausible = decoded.where(has_key() & (F.col("event_time") <= shifted("log_time", max_early)))
-    return start_upserts(plausible, options, latest, summarize=newest, merge=newest)
+    return start_upserts(plausible, options, latest, _newest)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    reading = F.struct("event_time", "log_offset", "string_val", "double_val")
+    return rows.groupBy(*SERIES).agg(F.max(reading).alias("newest")).select(*SERIES, "newest.*")
 
 
 def sender_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -143,25 +156,29 @@ def start_heavy_senders(
     from all, which leaves no more than ``counters`` above zero.
     """
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("device_id", "log_date").agg(F.count("*").alias("records"))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("log_date", "device_id").agg(F.sum("records").alias("records"))
-        order = [F.desc("records"), "device_id"]
-        leading = top_per_group(counts.dropna(), ["log_date"], order, counters + 1, "place")
-        overflow = _day_sum(F.when(F.col("place") > counters, F.col("records")).otherwise(0))
-        kept = leading.withColumn("records", F.col("records") - overflow).drop("place")
-        uncounted = (
-            counts.unionByName(kept.withColumn("records", -F.col("records")))
-            .groupBy("log_date")
-            .agg(F.sum("records").alias("records"))
-        )
-        return kept.unionByName(uncounted, allowMissingColumns=True).where(F.col("records") > 0)
+    def advance(batch: Batch) -> None:
+        counts = batch.rows.groupBy("device_id", "log_date").agg(F.count("*").alias("records"))
+        with cached(counts) as fresh:
+            days = senders.contents().partitions_of(fresh)
+            senders.rewrite(days, _trimmed(fresh.unionByName(days.read()), counters), batch.marks)
 
     decoded = decode_readings(options.subscribe(spark, readings))
     sent = decoded.select("device_id", utc_date("log_time").alias("log_date")).dropna()
-    return start_upserts(sent, options, senders, summarize, merge)
+    return start_batches(sent, options, senders, advance)
+
+
+def _trimmed(rows: DataFrame, counters: int) -> DataFrame:
+    counts = rows.groupBy("log_date", "device_id").agg(F.sum("records").alias("records"))
+    order = [F.desc("records"), "device_id"]
+    leading = top_per_group(counts.dropna(), ["log_date"], order, counters + 1, "place")
+    overflow = _day_sum(F.when(F.col("place") > counters, F.col("records")).otherwise(0))
+    kept = leading.withColumn("records", F.col("records") - overflow).drop("place")
+    uncounted = (
+        counts.unionByName(kept.withColumn("records", -F.col("records")))
+        .groupBy("log_date")
+        .agg(F.sum("records").alias("records"))
+    )
+    return kept.unionByName(uncounted, allowMissingColumns=True).where(F.col("records") > 0)
 
 
 def heavy_senders(

@@ -19,6 +19,7 @@ from gaugeflow.operators.timeline import (
 )
 from gaugeflow.readings import is_timely, measurements, points, with_range
 from gaugeflow.schemas import READING_KEY, SERIES
+from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import Log
 from gaugeflow.sources.tables import VersionedTable
 from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches, start_file_sink
@@ -39,9 +40,14 @@ def range_alert_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, RANGE_ALERT)
 
 
-def alert_state_table(spark: SparkSession, path: str) -> VersionedTable:
+def alert_state_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each series' last reading taken, whether it was outside, and whether an alert is raised."""
-    return VersionedTable(spark, path, ALERT_STATE)
+    return KeyedTable(spark, path, ALERT_STATE, _last_state)
+
+
+def _last_state(steps: DataFrame) -> DataFrame:
+    last = F.max(F.struct("event_time", "log_offset", "outside", "raised")).alias("last")
+    return steps.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
 
 
 def start_range_alerts(
@@ -49,7 +55,7 @@ def start_range_alerts(
     readings: Log,
     ranges: DataFrame,
     alerts: VersionedTable,
-    state: VersionedTable,
+    state: KeyedTable,
     options: StreamOptions,
     max_clock_error: timedelta = HOUR,
 ) -> StreamingQuery:
@@ -58,20 +64,17 @@ def start_range_alerts(
     A series is followed in order of arrival, skipping readings that aren't newer than the last.
     Alerts are published before the state, so a crash between the two repeats neither.
     """
-    last = F.max(F.struct("log_offset", "event_time", "outside", "raised")).alias("last")
     alert = F.when(F.col("raised"), "raised").otherwise("cleared")
 
     def advance(batch: Batch) -> None:
-        before = state.contents()
         with (
             cached(batch.rows) as fresh,
-            cached(_newer_readings(fresh, before.read())) as taken,
+            cached(_newer_readings(fresh, state.lookup(fresh.select(*SERIES)))) as taken,
             cached(_debounce(taken)) as steps,
         ):
             changes = steps.where("changes_state").withColumn("alert", alert)
             batch.append_to(alerts, changes, rebalance=True)
-            after = steps.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
-            state.rewrite(before, after, batch.marks)
+            state.upsert(_last_state(steps), batch.marks)
 
     decoded = decode_readings(options.subscribe(spark, readings))
     timely = measurements(decoded).where(is_timely(max_clock_error, max_clock_error))

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import EARLIEST, LATEST, Log
 from gaugeflow.sources.tables import COMPRESSION, VersionedTable
 
@@ -113,19 +114,13 @@ def start_appends(
 def start_upserts(
     rows: DataFrame,
     options: StreamOptions,
-    table: VersionedTable,
+    table: KeyedTable,
     summarize: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep a table of mergeable summaries current, rewriting only the partitions a batch touches.
-
-    ``summarize`` reduces a batch to rows of the table; ``merge`` settles them with the stored ones.
-    """
+    """Keep a keyed table current. ``summarize`` reduces a batch to one of its rows per key."""
 
     def upsert(batch: Batch) -> None:
-        with cached(summarize(batch.rows)) as changes:
-            touched = table.contents().partitions_of(changes)
-            table.rewrite(touched, merge(changes.unionByName(touched.read())), batch.marks)
+        table.upsert(summarize(batch.rows), batch.marks)
 
     return start_batches(rows, options, table, upsert)
 

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeflow.functions.columns import all_present
 from gaugeflow.functions.times import HOUR, bucket_number, follows_within, shifted, utc_date
 from gaugeflow.messages.raw import parse_messages, variable_count
+from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY
 from gaugeflow.sources.logs import Log
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import Contents, VersionedTable
 from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches
 
 SILENCE = (
@@ -115,7 +116,10 @@ def start_sessions(
             F.count("*").alias("messages"),
             F.sum("readings").alias("readings"),
         )
-        with cached(_connect(spans.drop("bucket"), contents.read(), max_pause)) as parts:
+        with (
+            cached(spans.drop("bucket")) as fresh,
+            cached(_connect(fresh, _in_reach(contents, fresh, max_pause), max_pause)) as parts,
+        ):
             absorbed = parts.dropna(subset="end_date")
             touched = contents.partitions_of(absorbed)
             kept = touched.read().join(absorbed, [*DEVICE, "session_start"], "left_anti")
@@ -126,6 +130,19 @@ def start_sessions(
     return start_batches(counted, options, sessions, advance)
 
 
+def _in_reach(stored: Contents, spans: DataFrame, max_pause: timedelta) -> DataFrame:
+    """The stored sessions that new spans could join, so that the history isn't shuffled again."""
+    if not stored:
+        return stored.read()
+    earliest = spans.groupBy(*DEVICE).agg(F.min("session_start").alias("earliest"))
+    return (
+        stored.read()
+        .join(broadcast_if_small(earliest), DEVICE)
+        .where(follows_within("session_end", "earliest", max_pause))
+        .drop("earliest")
+    )
+
+
 def _connect(spans: DataFrame, stored: DataFrame, max_pause: timedelta) -> DataFrame:
     """The new spans and the stored sessions that they reach, numbered by the session they form."""
     in_order = Window.partitionBy(*DEVICE).orderBy("session_start", "session_end", "end_date")

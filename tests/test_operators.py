@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from datetime import timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from gaugeflow.operators.quantiles import (
     interpolated,
     median_and_mad,
     nearest_rank,
+    with_median_and_mad,
 )
 from gaugeflow.operators.ranking import number_within, repeat_rows
 from gaugeflow.operators.robust_lines import fit_huber_lines
@@ -25,7 +27,7 @@ from gaugeflow.operators.runs import find_runs
 from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.operators.timeline import following, greatest_before, look_around, previous
 from gaugeflow.operators.trailing import with_trailing_stats
-from gaugeflow.settings import BROADCAST_ROW_LIMIT, GROUP_ROW_LIMIT
+from gaugeflow.settings import BROADCAST_ROW_LIMIT, GROUP_ROW_LIMIT, SLICE_SECONDS, slice_length
 from tests.support import assert_rows, at, frame, rows_of
 
 TIMED = "key string, event_time timestamp, value double"
@@ -87,7 +89,16 @@ def test_runs_are_joined_across_slices(spark, max_pause, min_rows):
     assert_rows(find_runs(rows, ["key"], "value", **limits, total=(F.sum, "value")), expected)
 
 
-def test_trailing_window_excludes_its_start_and_includes_its_end(spark):
+def test_slices_get_shorter_on_a_larger_cluster():
+    def on(cores):
+        return SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores), conf={})
+
+    assert (slice_length(on(8)), slice_length(on(8000))) == (6 * HOUR, timedelta(seconds=75))
+
+
+@pytest.mark.parametrize("slice_seconds", [21_600, 1800, 2000])
+def test_trailing_window_excludes_its_start_and_includes_its_end(spark, configure, slice_seconds):
+    configure(SLICE_SECONDS, slice_seconds)
     rows = flat(timelines([1.0, 2.5, -4.0, 1e6])) + flat(timelines([None], seed=1))
     expected = []
     for key, time, value in rows:
@@ -150,10 +161,9 @@ def test_quantiles_are_exact_for_groups_of_any_size(spark, configure, group_limi
             for key, v in groups.items()
         ],
     )
-    assert_rows(
-        median_and_mad(rows, ["key"], "value"),
-        [(k, len(v), np.median(v), np.median(abs(v - np.median(v)))) for k, v in groups.items()],
-    )
+    usual = {k: (len(v), np.median(v), np.median(abs(v - np.median(v)))) for k, v in groups.items()}
+    assert_rows(median_and_mad(rows, ["key"], "value"), [(key, *usual[key]) for key in groups])
+    assert_rows(with_median_and_mad(rows, ["key"], "value"), [(*p, *usual[p[0]]) for p in pairs])
 
 
 def test_copies_can_be_made_and_numbered_in_parallel(spark):

@@ -4,7 +4,7 @@ import pytest
 
 from gaugeflow.catalogue import ready_made_queries
 from gaugeflow.plain_sql import has_plain_sql, plain_sql
-from gaugeflow.settings import BROADCAST_ROW_LIMIT, GROUP_ROW_LIMIT
+from gaugeflow.settings import BROADCAST_ROW_LIMIT, GROUP_ROW_LIMIT, SLICE_SECONDS
 from tests.support import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -38,6 +38,15 @@ def test_with_the_strategies_for_large_data(spark, awkward_dir, configure, name)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), plain_sql(name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["moving_statistics", "exponential_smoothing", "error_context_windows", "stuck_sensor_runs"],
+)
+def test_with_the_short_slices_of_a_large_cluster(spark, awkward_dir, configure, name):
+    configure(SLICE_SECONDS, 1900)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), plain_sql(name), awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -46,7 +46,7 @@ def test_segments_come_from_trying_every_cut(spark, any_snapshot):
 
 
 def test_smoothing_with_a_short_half_life_and_gaps_of_decades(spark):
-    minutes = [-3e7, 0, 0.5, 2, 255, 256, 257, 600, 601]
+    minutes = [-3e7, 0, 0.5, 2, 255, 256, 257, 600, 601, *range(602, 1800, 3)]
     expected, smoothed = [], 0.0
     for place, minute in enumerate(minutes):
         weight = 0.5 ** (minute - minutes[place - 1]) if place else 0.0

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.lake import CatalogLake
 from gaugeflow.sources.logs import FolderLog, KafkaLog, from_kafka, open_log
 from gaugeflow.sources.scratch import CHECKPOINT_DIR, new_work_folder, shared_folder
@@ -62,6 +63,26 @@ def test_the_latest_of_many_versions_is_found(table):
         assert table.version() == table.mark("number") == number
 
 
+def test_upserts_write_only_their_changes_until_a_partition_is_due(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key", "part").agg(F.sum("n").alias("n"))
+
+    schema = "key string, n bigint, part string"
+    totals = KeyedTable(spark, str(tmp_path), schema, add_up, ["part"], writes_before_merge=2)
+    totals.upsert(frame(spark, [("a", 1, "busy"), ("b", 1, "busy"), ("c", 1, None)], schema))
+    first = totals.contents()
+
+    totals.upsert(frame(spark, [("a", 2, "busy")], schema))
+    assert not first.without(totals.contents())
+    assert_rows(totals.read(), [("a", 3, "busy"), ("b", 1, "busy"), ("c", 1, None)])
+    found = totals.lookup(frame(spark, [["a"], ["a"], ["unknown"]], "key string"))
+    assert_rows(found.select("key", "n"), [("a", 3)])
+
+    totals.upsert(frame(spark, [("a", 4, "busy")], schema))
+    assert first.without(totals.contents()).partitions() == {("busy",)}
+    assert_rows(totals.contents().read(), [("a", 7, "busy"), ("b", 1, "busy"), ("c", 1, None)])
+
+
 def test_an_existing_catalog_table_stays_as_it_is(spark, tmp_path):
     lake = CatalogLake("existing.readings", warehouse=str(tmp_path))
     lake.ensure(spark)

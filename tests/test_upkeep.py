@@ -223,6 +223,8 @@ def test_index_repair_matches_the_lakes_counts(spark, indexes):
         indexes.read().groupBy(day, "variable_id", "double_val").count(),
         [("02", "lost", 1.5, 2), ("01", "doubled", None, 2), ("01", "only indexed", 3.0, 2)],
     )
+    added_ids = rows_of(indexes.read().where("variable_id = 'lost'").select("doc_id"))
+    assert len(set(added_ids)) == 2 and max(added_ids) < (0,)
     repaired = indexes.contents()
     index_repair.repair_indexes(indexes, rows, retained)
     assert indexes.contents() == repaired
