@@ -1,18 +1,28 @@
-"""Command line for the streaming jobs, upkeep and the ready-made queries.
+"""Command line for the streaming jobs, upkeep, searches and reports.
 
 Cluster settings come from spark-submit. A log is a folder, or kafka://host:port/topic.
 """
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from gaugeflow.cli import reports, streams, upkeep
 from gaugeflow.cli.commands import Commands
+from gaugeflow.sources.deployment import Locations
 
 
 def main(words: Sequence[str] | None = None) -> None:
-    parser = ArgumentParser(prog="gaugeflow", description=__doc__)
-    commands = Commands(parser)
+    general = ArgumentParser(add_help=False, allow_abbrev=False)
+    general.add_argument("--deployment", metavar="FILE", help="TOML file with default locations")
+    general.add_argument("--log-level", choices=["DEBUG", "INFO", "WARNING"], default="INFO")
+    chosen, _ = general.parse_known_args(words)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gaugeflow").setLevel(chosen.log_level)
+
+    parser = ArgumentParser("gaugeflow", description=__doc__, parents=[general], allow_abbrev=False)
+    locations = Locations.load(chosen.deployment) if chosen.deployment else Locations()
+    commands = Commands(parser, locations)
     for group in (streams, upkeep, reports):
         group.add_commands(commands)
     arguments = parser.parse_args(words)

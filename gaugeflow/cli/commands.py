@@ -3,8 +3,13 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import asdict
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugeflow.sources.deployment import Deployment, Locations
+from gaugeflow.sources.search_cluster import SearchCluster
 
 SHOWN_ROWS = 50
 
@@ -12,18 +17,60 @@ SHOWN_ROWS = 50
 class Commands:
     """The subcommands of a parser. A command's help is the first line of its docstring."""
 
-    def __init__(self, parser: ArgumentParser) -> None:
+    def __init__(self, parser: ArgumentParser, locations: Locations) -> None:
         self._subparsers = parser.add_subparsers(required=True, metavar="command")
+        self._defaults = asdict(locations)
 
     def add(self, name: str, run: Callable[[Namespace], None], *locations: str) -> ArgumentParser:
-        """Add a command with a required option for each location that it reads or writes."""
+        """Add a command with an option per location, required unless the deployment names it."""
         command = self._subparsers.add_parser(name, help=summary(run), description=summary(run))
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, **self._defaults)
         for location in locations:
-            command.add_argument(f"--{location}", required=True, metavar="LOCATION")
+            required = not self._defaults.get(location)
+            command.add_argument(f"--{location}", required=required, metavar="LOCATION")
         return command
 
 
+def add_optional_locations(command: ArgumentParser, *locations: str) -> None:
+    for location in locations:
+        command.add_argument(f"--{location}", metavar="LOCATION")
+
+
+def add_prefix_option(command: ArgumentParser) -> None:
+    command.add_argument("--prefix", help="start of the index names (default: %(default)s)")
+
+
+def add_cluster_options(command: ArgumentParser) -> None:
+    command.add_argument("--user")
+    command.add_argument("--password-file", type=Path)
+    command.add_argument("--ca-file", type=Path, help="PEM certificates to trust")
+    command.add_argument("--connections", type=int, default=SearchCluster.connections)
+
+
+def deployment(arguments: Namespace) -> Deployment:
+    """The deployment as its file describes it, with the command's options taking precedence."""
+    locations = Locations(**{name: getattr(arguments, name) for name in Locations.names()})
+    return Deployment(session(), locations)
+
+
+def search_cluster(arguments: Namespace) -> SearchCluster:
+    return SearchCluster(
+        arguments.cluster,
+        arguments.user,
+        arguments.password_file.read_text().rstrip("\n") if arguments.password_file else "",
+        arguments.ca_file.read_text() if arguments.ca_file else None,
+        arguments.connections,
+    )
+
+
+def present(result: DataFrame, output: str | None = None) -> None:
+    """Write a result to a new folder, or else show its start."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=60)
+
+
 def summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

@@ -1,17 +1,57 @@
-"""Commands for the ready-made queries."""
+"""Commands that only read: ready-made queries, SQL and searches."""
 
-from argparse import Namespace
+import re
+from argparse import ArgumentParser, Namespace
+from datetime import UTC, date, datetime
 
 from gaugeflow.catalogue import ready_made_queries
-from gaugeflow.cli.commands import SHOWN_ROWS, Commands, session, summary
+from gaugeflow.cli.commands import (
+    Commands,
+    add_optional_locations,
+    deployment,
+    present,
+    session,
+    summary,
+)
+from gaugeflow.plans.dates import REPORT_DATE
+from gaugeflow.plans.search import hits
+from gaugeflow.sources.files import Folder
+from gaugeflow.streaming.followers import FOLLOWERS
+
+FLEET_VIEWS = (
+    "raw_messages",
+    "reading_messages",
+    "telemetry",
+    "index_docs",
+    "device_settings",
+    "fault_labels",
+    "variable_ranges",
+)
 
 
 def add_commands(commands: Commands) -> None:
     commands.add("list", list_queries)
-    query = commands.add("query", run_query)
-    query.add_argument("name", choices=ready_made_queries(), metavar="name")
-    query.add_argument("data_dir", help="folder with the snapshot's tables")
-    query.add_argument("--output", help="new folder for the result, instead of showing its start")
+
+    command = commands.add("query", run_query)
+    command.add_argument("name", choices=ready_made_queries(), metavar="name")
+    command.add_argument("snapshot", nargs="?", help="folder to read instead of the deployment")
+    command.add_argument("--date", type=date.fromisoformat, help="to look back from")
+    _add_output_option(command)
+
+    command = commands.add("sql", run_sql)
+    command.add_argument("statement", help=f"views: {', '.join([*FLEET_VIEWS, *FOLLOWERS])}")
+    add_optional_locations(command, "lake", "table", "indexes", "outputs")
+    _add_output_option(command)
+
+    command = commands.add("search", search, "indexes")
+    command.add_argument("--pattern", default="*", help="of the index names")
+    command.add_argument("--term", nargs=2, action="append", default=[], metavar=("FIELD", "TEXT"))
+    command.add_argument("--since", type=datetime.fromisoformat)
+    command.add_argument("--before", type=datetime.fromisoformat)
+    command.add_argument("--at-least", type=float)
+    command.add_argument("--below", type=float)
+    command.add_argument("--limit", type=int, default=50)
+    _add_output_option(command)
 
 
 def list_queries(arguments: Namespace) -> None:
@@ -21,9 +61,41 @@ def list_queries(arguments: Namespace) -> None:
 
 
 def run_query(arguments: Namespace) -> None:
-    """Run a ready-made query on a snapshot folder."""
-    result = ready_made_queries()[arguments.name](session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(SHOWN_ROWS)
+    """Run a ready-made query on the deployment as of today, or on a snapshot folder."""
+    location = arguments.snapshot or arguments.deployment
+    if not location:
+        raise SystemExit("give a snapshot folder or --deployment")
+    spark = session()
+    if arguments.date or not arguments.snapshot:
+        spark.conf.set(REPORT_DATE, str(arguments.date or datetime.now(UTC).date()))
+    present(ready_made_queries()[arguments.name](spark, location), arguments.output)
+
+
+def run_sql(arguments: Namespace) -> None:
+    """Run Spark SQL on the deployment's tables and on the results of its followers."""
+    fleet = deployment(arguments)
+    mentioned = set(re.findall(r"\w+", arguments.statement.lower()))
+    for name in mentioned.intersection(FLEET_VIEWS):
+        getattr(fleet, name)().createOrReplaceTempView(name)
+    if arguments.outputs:
+        started = Folder(fleet.spark, arguments.outputs).matching("*")
+        for name in mentioned.intersection(FOLLOWERS, started):
+            follower = FOLLOWERS[name](fleet, f"{arguments.outputs}/{name}")
+            follower.result().createOrReplaceTempView(name)
+    present(fleet.spark.sql(arguments.statement), arguments.output)
+
+
+def search(arguments: Namespace) -> None:
+    """Search the daily indexes by exact terms and by ranges, newest first."""
+    ranges = {
+        "event_time": (arguments.since, arguments.before),
+        "double_val": (arguments.at_least, arguments.below),
+    }
+    bounded = {field: bounds for field, bounds in ranges.items() if bounds != (None, None)}
+    documents, terms = deployment(arguments).index_docs(), dict(arguments.term)
+    found = hits.search(documents, arguments.pattern, terms, bounded, arguments.limit)
+    present(found, arguments.output)
+
+
+def _add_output_option(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the result, instead of showing its start")

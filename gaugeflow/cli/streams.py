@@ -1,170 +1,159 @@
-"""Commands that run streaming jobs until they are stopped or have caught up."""
+"""Commands for the streaming jobs."""
 
-import signal
-import threading
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterable
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.cli.commands import Commands, session
-from gaugeflow.messages.documents import INDEX_PREFIX
+from gaugeflow.cli.commands import (
+    Commands,
+    add_cluster_options,
+    add_optional_locations,
+    add_prefix_option,
+    deployment,
+    search_cluster,
+    session,
+)
+from gaugeflow.cli.serving import add_stream_options, serve, stream_options, wait_for_signal
+from gaugeflow.plans.search.bulk import DOCUMENTS_PER_BODY
 from gaugeflow.sources.indexes import DOCUMENTS_PER_FILE, index_table
 from gaugeflow.sources.lake import CatalogLake, lake_table
-from gaugeflow.sources.logs import EARLIEST, LATEST, Log, open_log
+from gaugeflow.sources.logs import FolderLog, open_log
 from gaugeflow.sources.quarantine import quarantine_table
-from gaugeflow.streaming import aggregates, derived, ingest, presence
-from gaugeflow.streaming.control import StreamOptions, await_all
-
-# The jobs that need nothing but a log: how to open each one's table, and how to start it.
-FOLLOWERS = {
-    "hourly-trend": (aggregates.trend_table, aggregates.start_hourly_trend),
-    "latest-state": (aggregates.latest_table, aggregates.start_latest_state),
-    "heavy-senders": (aggregates.sender_table, aggregates.start_heavy_senders),
-    "dew-points": (derived.dew_point_table, derived.start_dew_point),
-    "silences": (presence.silence_table, presence.start_silence_alerts),
-    "sessions": (presence.session_table, presence.start_sessions),
-}
+from gaugeflow.streaming import ingest
+from gaugeflow.streaming.control import StreamOptions
+from gaugeflow.streaming.followers import FOLLOWERS
+from gaugeflow.streaming.ingest import CLUSTER_WRITER, INDEX_WRITER, LAKE_WRITER, NORMALIZER
 
 
 def add_commands(commands: Commands) -> None:
     command = commands.add("ingest", run_pipeline, "raw", "readings", "indexes", "quarantine")
     _add_lake_options(command)
-    _add_index_options(command)
-    _add_stream_options(command)
+    _add_index_options(command, DOCUMENTS_PER_FILE)
+    add_stream_options(command)
 
-    _add_stream_options(commands.add(ingest.NORMALIZER, normalize, "raw", "readings"))
+    add_stream_options(commands.add(NORMALIZER, normalize, "raw", "readings"))
 
-    command = commands.add(ingest.LAKE_WRITER, write_lake, "readings")
+    command = commands.add(LAKE_WRITER, write_lake, "readings")
     _add_lake_options(command)
-    _add_stream_options(command, ingest.TRIGGER_INTERVALS[ingest.LAKE_WRITER])
+    add_stream_options(command, ingest.TRIGGER_INTERVALS[LAKE_WRITER])
+
+    command = commands.add(INDEX_WRITER, write_indexes, "readings", "indexes", "quarantine")
+    _add_index_options(command, DOCUMENTS_PER_FILE)
+    add_stream_options(command, ingest.TRIGGER_INTERVALS[INDEX_WRITER])
 
-    command = commands.add(ingest.INDEX_WRITER, write_indexes, "readings", "indexes", "quarantine")
-    _add_index_options(command)
-    _add_stream_options(command, ingest.TRIGGER_INTERVALS[ingest.INDEX_WRITER])
+    command = commands.add(CLUSTER_WRITER, write_cluster, "readings", "cluster", "quarantine")
+    add_cluster_options(command)
+    _add_index_options(command, DOCUMENTS_PER_BODY)
+    add_stream_options(command, ingest.TRIGGER_INTERVALS[CLUSTER_WRITER])
 
-    command = commands.add("follow", follow, "log", "output")
-    command.add_argument("job", choices=FOLLOWERS, help="silences and sessions read the raw log")
-    _add_stream_options(command)
+    add_stream_options(commands.add("archiver", archive_raw_log, "raw", "archive"))
+
+    command = commands.add("follow", follow, "outputs")
+    command.add_argument("job", choices=FOLLOWERS)
+    add_optional_locations(command, "raw", "readings", "lake", "table", "settings", "ranges")
+    add_stream_options(command)
 
 
 def run_pipeline(arguments: Namespace) -> None:
-    """Run the normalizer and both writers together."""
+    """Run the normalizer, the lake writer and the index writer together."""
     spark = session()
     pipeline = ingest.IngestPipeline(
         spark,
-        raw=_log(arguments, "raw"),
-        readings=_log(arguments, "readings"),
+        raw=open_log(arguments.raw),
+        readings=open_log(arguments.readings),
         lake=_lake(arguments),
         indexes=index_table(spark, arguments.indexes, arguments.flush_size),
         quarantine=quarantine_table(spark, arguments.quarantine),
-        options=_stream_options(arguments),
+        options=stream_options(arguments),
         index_prefix=arguments.prefix,
     )
     if arguments.until_caught_up:
         pipeline.catch_up()
         return
     pipeline.start()
-    _wait_for_signal(pipeline.queries.values())
+    wait_for_signal(pipeline.queries.values())
     pipeline.stop()
 
 
 def normalize(arguments: Namespace) -> None:
     """Turn raw messages into readings."""
-    raw, readings = _log(arguments, "raw"), _log(arguments, "readings")
-    _serve(partial(ingest.start_normalizer, session(), raw, readings), arguments)
+    raw, readings = open_log(arguments.raw), open_log(arguments.readings)
+
+    def start(options: StreamOptions) -> list[StreamingQuery]:
+        return [ingest.start_normalizer(session(), raw, readings, options)]
+
+    serve(start, stream_options(arguments, NORMALIZER))
 
 
 def write_lake(arguments: Namespace) -> None:
     """Append readings to the lake."""
-    readings, lake = _log(arguments, "readings"), _lake(arguments)
-    _serve(partial(ingest.start_lake_writer, session(), readings, lake), arguments)
+    readings, lake = open_log(arguments.readings), _lake(arguments)
+
+    def start(options: StreamOptions) -> list[StreamingQuery]:
+        return [ingest.start_lake_writer(session(), readings, lake, options)]
+
+    serve(start, stream_options(arguments, LAKE_WRITER))
 
 
 def write_indexes(arguments: Namespace) -> None:
     """Write readings to the daily indexes."""
-    spark = session()
-    start = partial(
-        ingest.start_index_writer,
-        spark,
-        _log(arguments, "readings"),
-        index_table(spark, arguments.indexes),
-        quarantine_table(spark, arguments.quarantine),
-        prefix=arguments.prefix,
-        flush_size=arguments.flush_size,
-    )
-    _serve(start, arguments)
+    spark, readings = session(), open_log(arguments.readings)
+    stores = index_table(spark, arguments.indexes), quarantine_table(spark, arguments.quarantine)
+    layout = {"prefix": arguments.prefix, "flush_size": arguments.flush_size}
 
+    def start(options: StreamOptions) -> list[StreamingQuery]:
+        return [ingest.start_index_writer(spark, readings, *stores, options, **layout)]
 
-def follow(arguments: Namespace) -> None:
-    """Keep a summary or alert table current from a log."""
-    open_table, start = FOLLOWERS[arguments.job]
-    table = open_table(session(), arguments.output)
-    _serve(partial(start, session(), _log(arguments, "log"), table), arguments)
+    serve(start, stream_options(arguments, INDEX_WRITER))
 
 
-def _add_stream_options(parser: ArgumentParser, trigger_interval: str | None = None) -> None:
-    parser.add_argument("--checkpoint", required=True, metavar="LOCATION")
-    parser.add_argument("--starting-position", choices=[EARLIEST, LATEST], default=LATEST)
-    parser.add_argument("--trigger-interval", default=trigger_interval, help="such as '30 seconds'")
-    parser.add_argument("--max-files", type=int, help="per micro-batch, for a log in a folder")
-    parser.add_argument("--until-caught-up", action="store_true", help="stop at the end of the log")
+def write_cluster(arguments: Namespace) -> None:
+    """Send readings to the daily indexes of a search cluster."""
+    spark, readings = session(), open_log(arguments.readings)
+    stores = search_cluster(arguments), quarantine_table(spark, arguments.quarantine)
+    layout = {"prefix": arguments.prefix, "flush_size": arguments.flush_size}
 
+    def start(options: StreamOptions) -> list[StreamingQuery]:
+        return [ingest.start_cluster_writer(spark, readings, *stores, options, **layout)]
 
-def _add_lake_options(parser: ArgumentParser) -> None:
-    target = parser.add_mutually_exclusive_group(required=True)
-    target.add_argument("--lake", metavar="LOCATION", help="a lake at a path")
-    target.add_argument("--table", help="a lake in a catalog: [catalog.]namespace.table")
-    parser.add_argument("--provider", default="parquet", help="format of a new catalog table")
-    parser.add_argument("--warehouse", metavar="LOCATION", help="folder for a new catalog table")
+    serve(start, stream_options(arguments, CLUSTER_WRITER))
 
 
-def _add_index_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--prefix", default=INDEX_PREFIX, help="start of the index names")
-    parser.add_argument("--flush-size", type=int, default=DOCUMENTS_PER_FILE, help="in documents")
+def archive_raw_log(arguments: Namespace) -> None:
+    """Copy the raw log to a folder, to backfill from after the log has dropped its records."""
+    raw, archive = open_log(arguments.raw), FolderLog(arguments.archive)
 
+    def start(options: StreamOptions) -> list[StreamingQuery]:
+        return [ingest.start_archiver(session(), raw, archive, options)]
 
-def _log(arguments: Namespace, option: str) -> Log:
-    return open_log(getattr(arguments, option), arguments.max_files)
+    serve(start, stream_options(arguments, "archiver"))
 
 
-def _lake(arguments: Namespace) -> ingest.Lake:
-    if arguments.table:
-        return CatalogLake(arguments.table, arguments.provider, arguments.warehouse)
-    return lake_table(session(), arguments.lake)
+def follow(arguments: Namespace) -> None:
+    """Keep a summary, a derived stream or a table of alerts current from a log."""
+    job = arguments.job
+    follower = FOLLOWERS[job](deployment(arguments), f"{arguments.outputs}/{job}")
+    serve(follower.start, stream_options(arguments, job))
+
+
+def _add_lake_options(command: ArgumentParser) -> None:
+    command.add_argument("--lake", metavar="LOCATION", help="a lake at a path")
+    command.add_argument("--table", help="or a lake in a catalog: [catalog.]namespace.table")
+    command.add_argument("--provider", default="parquet", help="format of a new catalog table")
+    command.add_argument("--warehouse", metavar="LOCATION", help="folder for a new catalog table")
+    command.add_argument(
+        "--property", nargs=2, action="append", default=[], metavar=("KEY", "VALUE")
+    )
 
 
-def _stream_options(arguments: Namespace) -> StreamOptions:
-    return StreamOptions(
-        arguments.checkpoint,
-        arguments.starting_position,
-        arguments.trigger_interval,
-        arguments.until_caught_up,
-    )
+def _add_index_options(command: ArgumentParser, flush_size: int) -> None:
+    add_prefix_option(command)
+    command.add_argument("--flush-size", type=int, default=flush_size, help="in documents")
 
 
-def _serve(start: Callable[[StreamOptions], StreamingQuery], arguments: Namespace) -> None:
-    """Run a job until it is told to stop, then flush what has arrived since its last trigger."""
-    options = _stream_options(arguments)
-    if not options.stop_when_caught_up:
-        query = start(options)
-        _wait_for_signal([query])
-        query.stop()
-    await_all(start(replace(options, stop_when_caught_up=True)))
-
-
-def _wait_for_signal(queries: Iterable[StreamingQuery]) -> None:
-    """Return on SIGINT or SIGTERM. A failed query raises, so the process exits with an error."""
-    stopping = threading.Event()
-    signals = (signal.SIGINT, signal.SIGTERM)
-    earlier = [signal.signal(number, lambda *_: stopping.set()) for number in signals]
-    try:
-        while not stopping.wait(1):
-            for query in queries:
-                if error := query.exception():
-                    raise error
-    finally:
-        for number, handler in zip(signals, earlier):
-            signal.signal(number, handler)
+def _lake(arguments: Namespace) -> ingest.Lake:
+    locations = deployment(arguments).locations
+    if locations.table:
+        properties = dict(arguments.property)
+        return CatalogLake(locations.table, arguments.provider, arguments.warehouse, properties)
+    return lake_table(session(), locations.require("lake"))

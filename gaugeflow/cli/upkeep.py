@@ -3,10 +3,17 @@
 from argparse import Namespace
 from datetime import UTC, date, datetime
 
-from gaugeflow.cli.commands import SHOWN_ROWS, Commands, session
+from gaugeflow.cli.commands import (
+    SHOWN_ROWS,
+    Commands,
+    add_cluster_options,
+    add_prefix_option,
+    search_cluster,
+    session,
+)
 from gaugeflow.functions.times import HOUR, Period
-from gaugeflow.messages.documents import INDEX_PREFIX
 from gaugeflow.messages.wire import encode_readings
+from gaugeflow.plans.search import bulk, hits
 from gaugeflow.plans.upkeep import backfill, compaction, index_repair, merging, repairs, retention
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
@@ -26,6 +33,9 @@ def add_commands(commands: Commands) -> None:
     command = commands.add("expire", expire, "lake", "archive")
     command.add_argument("--retention-hours", type=int, default=retention.RETENTION // HOUR)
     command.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
+    command = commands.add("expire-indexes", expire_indexes, "indexes")
+    command.add_argument("--before", type=date.fromisoformat, required=True)
+    add_prefix_option(command)
     commands.add("purge", purge, "lake", "indexes", "settings", "deletions")
     commands.add("unused", list_unused, "lake", "indexes")
 
@@ -34,12 +44,15 @@ def add_commands(commands: Commands) -> None:
     command = commands.add("repair-indexes", repair_indexes, "lake", "indexes")
     command.add_argument("--first-day", type=date.fromisoformat, required=True)
     command.add_argument("--last-day", type=date.fromisoformat, required=True)
-    command.add_argument("--prefix", default=INDEX_PREFIX, help="start of the index names")
+    add_prefix_option(command)
 
     command = commands.add("merge", merge, "readings", "lake", "quarantine")
     command.add_argument("--corrections", action="store_true", help="let a key's last record win")
     commands.add("backfill", fill_from_raw, "raw", "lake", "held")
     commands.add("republish", republish, "lake", "readings")
+    command = commands.add("load-cluster", load_cluster, "indexes", "cluster")
+    command.add_argument("--pattern", default="*", help="of the index names")
+    add_cluster_options(command)
 
 
 def compact_lake(arguments: Namespace) -> None:
@@ -61,6 +74,13 @@ def expire(arguments: Namespace) -> None:
     retention.expire_detail(lake, archive, arguments.now, arguments.retention_hours * HOUR)
 
 
+def expire_indexes(arguments: Namespace) -> None:
+    """Drop the daily indexes before a date, and list them."""
+    indexes = index_table(session(), arguments.indexes)
+    for name in retention.expire_indexes(indexes, arguments.before, arguments.prefix):
+        print(name)
+
+
 def purge(arguments: Namespace) -> None:
     """Remove retired devices from the lake and the indexes."""
     spark = session()
@@ -120,3 +140,12 @@ def republish(arguments: Namespace) -> None:
     """Put the lake's rows on a readings log, to feed a new consumer."""
     rows = lake_table(session(), arguments.lake).read()
     open_log(arguments.readings).append(encode_readings(rows))
+
+
+def load_cluster(arguments: Namespace) -> None:
+    """Send stored indexes to a search cluster, and count the documents that it refuses."""
+    cluster = search_cluster(arguments)
+    cluster.install_template(arguments.prefix)
+    documents = hits.in_indexes(index_table(session(), arguments.indexes).read(), arguments.pattern)
+    refused = bulk.send_documents(documents.select("doc_id", "index_name", "document"), cluster)
+    refused.groupBy("refusal").count().show(truncate=False)

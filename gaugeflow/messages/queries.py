@@ -1,4 +1,4 @@
-"""Each step of parsing on its own, run over a snapshot's logs.
+"""Each step of parsing on its own, run over a fleet's logs.
 
 They show what became of a record at every stage, by its ``log_offset``, which answers why a reading
 is missing from a store or looks the way it does.
@@ -9,39 +9,39 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import json_text
 from gaugeflow.messages import documents, raw, wire
+from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.lake import with_day_partition
-from gaugeflow.sources.snapshot import Snapshot
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's bytes as text."""
-    records = Snapshot(spark, data_dir).raw_messages()
+    records = fleet_at(spark, data_dir).raw_messages()
     return records.select("log_offset", json_text.payload_text("value").alias("payload"))
 
 
 def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw record is a JSON object, and its id and timestamp as sent."""
-    messages = raw.parse_messages(Snapshot(spark, data_dir).raw_messages())
+    messages = raw.parse_messages(fleet_at(spark, data_dir).raw_messages())
     is_object = F.col("entries").isNotNull().alias("is_object")
     return messages.select("log_offset", is_object, "device_id", "time_text")
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's timestamp as sent, and the instant that it is read as."""
-    messages = raw.parse_messages(Snapshot(spark, data_dir).raw_messages())
+    messages = raw.parse_messages(fleet_at(spark, data_dir).raw_messages())
     return messages.select("log_offset", "time_text", "event_time")
 
 
 def parse_variable_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entries of each message with their values in text form, shown as JSON."""
-    messages = raw.parse_messages(Snapshot(spark, data_dir).raw_messages()).dropna(subset="entries")
+    messages = raw.parse_messages(fleet_at(spark, data_dir).raw_messages()).dropna(subset="entries")
     count = F.size("entries").alias("entry_count")
     return messages.select("log_offset", count, F.to_json("entries").alias("entries"))
 
 
 def unpivot_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per top-level entry of each message, the id and the timestamp included."""
-    entries = raw.unpivot(raw.parse_messages(Snapshot(spark, data_dir).raw_messages()))
+    entries = raw.unpivot(raw.parse_messages(fleet_at(spark, data_dir).raw_messages()))
     return entries.select("log_offset", "position", "variable_id", "string_val")
 
 
@@ -52,13 +52,13 @@ def drop_reserved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's text, and the number that it is read as."""
-    readings = raw.normalize(Snapshot(spark, data_dir).raw_messages(), keep=["log_offset"])
+    readings = raw.normalize(fleet_at(spark, data_dir).raw_messages(), keep=["log_offset"])
     return readings.select("log_offset", "variable_id", "string_val", "double_val")
 
 
 def project_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-field readings before they are published, with microseconds intact."""
-    return raw.normalize(Snapshot(spark, data_dir).raw_messages())
+    return raw.normalize(fleet_at(spark, data_dir).raw_messages())
 
 
 def encode_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def encode_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading in each record of the readings log; all nulls if it is unreadable."""
-    return wire.decode_readings(Snapshot(spark, data_dir).reading_messages(), keep=["log_offset"])
+    return wire.decode_readings(fleet_at(spark, data_dir).reading_messages(), keep=["log_offset"])
 
 
 def date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +78,17 @@ def date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the index writer rejects each record of the readings log; null if it doesn't."""
-    routed = documents.route_records(Snapshot(spark, data_dir).reading_messages())
+    routed = documents.route_records(fleet_at(spark, data_dir).reading_messages())
     return routed.select("log_offset", F.col("reason").alias("reject_reason"))
 
 
 def daily_index_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted record's time as written, and the index that this selects."""
-    routed = documents.route_records(Snapshot(spark, data_dir).reading_messages())
+    routed = documents.route_records(fleet_at(spark, data_dir).reading_messages())
     return routed.where(F.col("reason").isNull()).select("log_offset", "time_text", "index_name")
 
 
 def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted record as an unchanged document, with its id and index."""
-    routed = documents.route_records(Snapshot(spark, data_dir).reading_messages())
+    routed = documents.route_records(fleet_at(spark, data_dir).reading_messages())
     return routed.where(F.col("reason").isNull()).select("doc_id", "index_name", "document")

@@ -1,85 +1,83 @@
-"""Dashboard queries on a snapshot's lake."""
-
-from datetime import UTC, datetime
+"""Dashboard queries on a fleet's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import DAY, HOUR
 from gaugeflow.plans.dashboards import distributions, firmware, lookups, trends
-from gaugeflow.plans.dates import AS_OF, LAST_TEN_DAYS
+from gaugeflow.plans.dates import as_of, last_days
+from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.scratch import new_work_folder
-from gaugeflow.sources.snapshot import Snapshot
 
 
 def lake_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature, CO2 and status readings around the turn of the year."""
+    """Temperature, CO2 and status readings of the day before yesterday, from its eve."""
     return lookups.range_scan(
-        Snapshot(spark, data_dir).telemetry(),
-        start=datetime(2025, 12, 31, 18, tzinfo=UTC),
-        end=datetime(2026, 1, 1, 23, tzinfo=UTC),
+        fleet_at(spark, data_dir).telemetry(),
+        start=as_of(spark) - 2 * DAY - 6 * HOUR,
+        end=as_of(spark) - DAY - HOUR,
         variables=["temperature", "co2", "status"],
     )
 
 
 def latest_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of every series, marked stale after six hours."""
-    return lookups.latest_values(Snapshot(spark, data_dir).telemetry(), AS_OF)
+    return lookups.latest_values(fleet_at(spark, data_dir).telemetry(), as_of(spark))
 
 
 def wide_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one row per device and time for reporting tools, and read it back."""
-    wide = lookups.wide_rows(Snapshot(spark, data_dir).telemetry())
+    wide = lookups.wide_rows(fleet_at(spark, data_dir).telemetry())
     return lookups.export_by_day(wide, new_work_folder(spark, "wide")).read().drop("event_date")
 
 
 def sensor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count, minimum, maximum and mean of every series."""
-    return trends.series_trend(Snapshot(spark, data_dir).telemetry(), DAY)
+    return trends.series_trend(fleet_at(spark, data_dir).telemetry(), DAY)
 
 
 def trend_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trends for every zoom level of a dashboard."""
-    return trends.zoom_levels(Snapshot(spark, data_dir).telemetry())
+    return trends.zoom_levels(fleet_at(spark, data_dir).telemetry())
 
 
 def site_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trend of each variable per site."""
-    snapshot = Snapshot(spark, data_dir)
-    return trends.site_trend(snapshot.telemetry(), snapshot.device_settings())
+    fleet = fleet_at(spark, data_dir)
+    return trends.site_trend(fleet.telemetry(), fleet.device_settings())
 
 
 def readings_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's values compared across firmware versions."""
-    return firmware.summary_by_firmware(Snapshot(spark, data_dir).telemetry())
+    return firmware.summary_by_firmware(fleet_at(spark, data_dir).telemetry())
 
 
 def firmware_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many devices ran each firmware at the end of each of the last ten days."""
-    return firmware.rollout(Snapshot(spark, data_dir).telemetry(), LAST_TEN_DAYS)
+    return firmware.rollout(fleet_at(spark, data_dir).telemetry(), last_days(spark, 10))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most four points per series for each six-hour column of a chart."""
-    return trends.downsample_for_chart(Snapshot(spark, data_dir).telemetry(), 6 * HOUR)
+    return trends.downsample_for_chart(fleet_at(spark, data_dir).telemetry(), 6 * HOUR)
 
 
 def fleet_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily percentile bands of each variable over the fleet."""
-    return distributions.daily_percentiles(Snapshot(spark, data_dir).telemetry())
+    return distributions.daily_percentiles(fleet_at(spark, data_dir).telemetry())
 
 
 def value_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly distribution of each variable over twenty bins of its normal range."""
-    snapshot = Snapshot(spark, data_dir)
-    return distributions.heatmap(snapshot.telemetry(), snapshot.variable_ranges())
+    fleet = fleet_at(spark, data_dir)
+    return distributions.heatmap(fleet.telemetry(), fleet.variable_ranges())
 
 
 def top_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest daily peaks of each variable."""
-    return distributions.top_peaks(Snapshot(spark, data_dir).telemetry())
+    return distributions.top_peaks(fleet_at(spark, data_dir).telemetry())
 
 
 def site_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily peak of total power, and how far its devices peak together."""
-    snapshot = Snapshot(spark, data_dir)
-    return distributions.peak_demand(snapshot.telemetry(), snapshot.device_settings())
+    fleet = fleet_at(spark, data_dir)
+    return distributions.peak_demand(fleet.telemetry(), fleet.device_settings())

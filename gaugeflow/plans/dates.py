@@ -1,9 +1,21 @@
 """The dates that the ready-made queries report on. The jobs behind them take dates as arguments."""
 
-from datetime import UTC, datetime
+from datetime import date, datetime
 
-from gaugeflow.functions.times import DAY, Period
+from pyspark.sql import SparkSession
 
-AS_OF = datetime(2026, 1, 3, tzinfo=UTC)
-LAST_TEN_DAYS = Period(AS_OF - 10 * DAY, AS_OF)
-LAST_THREE_DAYS = Period(AS_OF - 3 * DAY, AS_OF)
+from gaugeflow.functions.times import DAY, Period, as_utc
+
+REPORT_DATE = "spark.gaugeflow.reportDate"
+DEFAULT_REPORT_DATE = "2026-01-03"
+
+
+def as_of(spark: SparkSession) -> datetime:
+    """The moment that reports look back from: the UTC midnight that starts the report date."""
+    return as_utc(date.fromisoformat(spark.conf.get(REPORT_DATE, DEFAULT_REPORT_DATE)))
+
+
+def last_days(spark: SparkSession, days: int) -> Period:
+    """The whole UTC days before the report date."""
+    end = as_of(spark)
+    return Period(end - days * DAY, end)

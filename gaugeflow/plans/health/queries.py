@@ -1,84 +1,86 @@
-"""Fleet health reports on a snapshot's lake."""
+"""Fleet health reports on a fleet's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import DAY, Period
-from gaugeflow.plans.dates import AS_OF, LAST_TEN_DAYS
+from gaugeflow.plans.dates import as_of, last_days
 from gaugeflow.plans.health import drift, limits, sensors, silence, status
 from gaugeflow.readings import humidity_points
-from gaugeflow.sources.snapshot import Snapshot
+from gaugeflow.sources.deployment import fleet_at
 
 
 def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's states over time, with repeated reports collapsed."""
-    return status.state_timeline(Snapshot(spark, data_dir).telemetry())
+    return status.state_timeline(fleet_at(spark, data_dir).telemetry())
 
 
 def error_context_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and power in the three hours before and after every onset of an error."""
-    return status.error_context(Snapshot(spark, data_dir).telemetry())
+    return status.error_context(fleet_at(spark, data_dir).telemetry())
 
 
 def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per device, with the mean times between them and to recover."""
-    return status.reliability(Snapshot(spark, data_dir).telemetry())
+    return status.reliability(fleet_at(spark, data_dir).telemetry())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of more than three times a device's usual pause."""
-    return silence.unusual_gaps(Snapshot(spark, data_dir).telemetry())
+    return silence.unusual_gaps(fleet_at(spark, data_dir).telemetry())
 
 
 def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its reporting slots that each enabled device filled on the last ten days."""
-    snapshot = Snapshot(spark, data_dir)
-    return silence.availability(snapshot.telemetry(), snapshot.device_settings(), LAST_TEN_DAYS)
+    fleet = fleet_at(spark, data_dir)
+    return silence.availability(fleet.telemetry(), fleet.device_settings(), last_days(spark, 10))
 
 
 def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of the last ten days in which four fifths of a site were silent."""
-    snapshot = Snapshot(spark, data_dir)
-    return silence.dark_periods(snapshot.telemetry(), snapshot.device_settings(), LAST_TEN_DAYS)
+    fleet = fleet_at(spark, data_dir)
+    return silence.dark_periods(fleet.telemetry(), fleet.device_settings(), last_days(spark, 10))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that repeated one value at least five times, over two hours or more."""
-    return sensors.stuck_runs(Snapshot(spark, data_dir).telemetry())
+    return sensors.stuck_runs(fleet_at(spark, data_dir).telemetry())
 
 
 def range_violation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes outside the normal range, with worst value and recovery time."""
-    snapshot = Snapshot(spark, data_dir)
-    return sensors.violation_episodes(snapshot.telemetry(), snapshot.variable_ranges())
+    fleet = fleet_at(spark, data_dir)
+    return sensors.violation_episodes(fleet.telemetry(), fleet.variable_ranges())
 
 
 def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes and error codes in every series."""
-    return sensors.outliers(Snapshot(spark, data_dir).telemetry())
+    return sensors.outliers(fleet_at(spark, data_dir).telemetry())
 
 
 def site_peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperatures compared within each site, flagged from two degrees off."""
-    snapshot = Snapshot(spark, data_dir)
-    return sensors.peer_deviation(snapshot.telemetry(), snapshot.device_settings())
+    fleet = fleet_at(spark, data_dir)
+    return sensors.peer_deviation(fleet.telemetry(), fleet.device_settings())
 
 
 def sigma_clipped_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-sigma control limits per series that its outliers have not widened."""
-    return limits.clipped_limits(Snapshot(spark, data_dir).telemetry())
+    return limits.clipped_limits(fleet_at(spark, data_dir).telemetry())
 
 
 def cusum_shift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting shifts of humidity, against the first three of the last ten days."""
-    baseline = Period(LAST_TEN_DAYS.start, LAST_TEN_DAYS.start + 3 * DAY)
-    return drift.cusum_alarms(humidity_points(Snapshot(spark, data_dir).telemetry()), baseline)
+    start = last_days(spark, 10).start
+    baseline = Period(start, start + 3 * DAY)
+    return drift.cusum_alarms(humidity_points(fleet_at(spark, data_dir).telemetry()), baseline)
 
 
 def robust_drift_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each temperature sensor drifted over the last ten days."""
-    return drift.drift_slopes(Snapshot(spark, data_dir).telemetry(), "temperature", LAST_TEN_DAYS)
+    readings = fleet_at(spark, data_dir).telemetry()
+    return drift.drift_slopes(readings, "temperature", last_days(spark, 10))
 
 
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days until each battery is down to 15%."""
-    return drift.battery_forecast(Snapshot(spark, data_dir).telemetry(), now=AS_OF)
+    return drift.battery_forecast(fleet_at(spark, data_dir).telemetry(), now=as_of(spark))

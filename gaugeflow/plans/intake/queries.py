@@ -1,58 +1,58 @@
-"""Audits of a snapshot's logs."""
+"""Audits of a fleet's logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.plans.intake import defects, redelivery, structure, timing
 from gaugeflow.schemas import READING_COLUMNS
+from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.scratch import new_work_folder
-from gaugeflow.sources.snapshot import Snapshot
 
 
 def raw_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that give no readings, or readings without device or time."""
     quarantine = quarantine_table(spark, new_work_folder(spark, "dead-letters"))
-    defects.quarantine_dead_letters(Snapshot(spark, data_dir).raw_messages(), quarantine)
+    defects.quarantine_dead_letters(fleet_at(spark, data_dir).raw_messages(), quarantine)
     return defects.describe_dead_letters(quarantine.read())
 
 
 def raw_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover and store the readings whose timestamp the normalizer can't read."""
     recovered = defects.recovered_table(spark, new_work_folder(spark, "recovered"))
-    defects.recover_readings(Snapshot(spark, data_dir).raw_messages(), recovered)
+    defects.recover_readings(fleet_at(spark, data_dir).raw_messages(), recovered)
     return recovered.read().select("log_offset", *READING_COLUMNS, "time_source")
 
 
 def raw_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which variables the messages carry, in which JSON types."""
-    return structure.discover_schema(Snapshot(spark, data_dir).raw_messages())
+    return structure.discover_schema(fleet_at(spark, data_dir).raw_messages())
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variables that appeared, vanished or changed type, per device and day."""
-    return structure.schema_drift(Snapshot(spark, data_dir).raw_messages())
+    return structure.schema_drift(fleet_at(spark, data_dir).raw_messages())
 
 
 def raw_nested_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per leaf of the nested values that the normalizer keeps as text."""
-    return structure.flatten_nested(Snapshot(spark, data_dir).raw_messages())
+    return structure.flatten_nested(fleet_at(spark, data_dir).raw_messages())
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much arrives per hour, and how late."""
-    return timing.lag_profile(Snapshot(spark, data_dir).raw_messages())
+    return timing.lag_profile(fleet_at(spark, data_dir).raw_messages())
 
 
 def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose clocks are more than a minute off, or whose messages come out of order."""
-    return timing.clock_audit(Snapshot(spark, data_dir).raw_messages())
+    return timing.clock_audit(fleet_at(spark, data_dir).raw_messages())
 
 
 def raw_clock_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """True times for the readings of clocks that are off or were never set."""
-    return timing.correct_clocks(Snapshot(spark, data_dir).raw_messages())
+    return timing.correct_clocks(fleet_at(spark, data_dir).raw_messages())
 
 
 def log_redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies and corrections on the readings log per hour, and how late they come."""
-    return redelivery.redelivery_profile(Snapshot(spark, data_dir).reading_messages())
+    return redelivery.redelivery_profile(fleet_at(spark, data_dir).reading_messages())

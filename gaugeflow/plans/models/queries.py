@@ -1,66 +1,67 @@
-"""Models trained on a snapshot's lake and applied to its last days."""
+"""Models trained on a fleet's lake and applied to its last days."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import DAY, instant
-from gaugeflow.plans.dates import AS_OF, LAST_THREE_DAYS
+from gaugeflow.plans.dates import as_of, last_days
 from gaugeflow.plans.models import comoving, faults, joint_behaviour, load_profiles, log_patterns
 from gaugeflow.readings import NOMINAL_RANGES, points_of
+from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.scratch import materialize, new_work_folder
-from gaugeflow.sources.snapshot import Snapshot
 
-# The models of single messages learn from the time before this, and are applied from it on.
-TRAINING_END = AS_OF - 2 * DAY
+# The models of single messages are applied to this much time, and learn from all before it.
+HELD_OUT = 2 * DAY
 
 
 def similar_day_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each device's day of power use, the three most similar days of other devices."""
-    return load_profiles.similar_days(Snapshot(spark, data_dir).telemetry())
+    return load_profiles.similar_days(fleet_at(spark, data_dir).telemetry())
 
 
 def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four usage types, by the shape of each device's daily power curve."""
-    return load_profiles.usage_clusters(Snapshot(spark, data_dir).telemetry())
+    return load_profiles.usage_clusters(fleet_at(spark, data_dir).telemetry())
 
 
 def power_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's hourly power as forecast the evening before, beside what was measured."""
-    last_day = (AS_OF - DAY).date()
-    return load_profiles.day_ahead_forecast(Snapshot(spark, data_dir).telemetry(), last_day)
+    last_day = (as_of(spark) - DAY).date()
+    return load_profiles.day_ahead_forecast(fleet_at(spark, data_dir).telemetry(), last_day)
 
 
 def comoving_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices of a site whose pressure moves together: shared air zones and redundant sensors."""
-    snapshot = Snapshot(spark, data_dir)
-    pressure = points_of(snapshot.telemetry(), "pressure")
+    fleet = fleet_at(spark, data_dir)
+    pressure = points_of(fleet.telemetry(), "pressure")
     nominal = pressure.where(F.col("value").between(*NOMINAL_RANGES["pressure"]))
-    return comoving.comoving_groups(nominal, snapshot.device_settings())
+    return comoving.comoving_groups(nominal, fleet.device_settings())
 
 
 def fault_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a fault model on earlier verdicts, then score the last three days with it."""
-    snapshot, model_path = Snapshot(spark, data_dir), new_work_folder(spark, "fault-model")
-    known = snapshot.telemetry().where(F.col("event_time") < instant(LAST_THREE_DAYS.end))
+    fleet, model_path = fleet_at(spark, data_dir), new_work_folder(spark, "fault-model")
+    known = fleet.telemetry().where(F.col("event_time") < instant(as_of(spark)))
     features = materialize(faults.day_features(known))
-    first_day = LAST_THREE_DAYS.start.date()
-    faults.train_fault_model(features, snapshot.fault_labels(), before=first_day, path=model_path)
+    first_day = last_days(spark, 3).start.date()
+    faults.train_fault_model(features, fleet.fault_labels(), before=first_day, path=model_path)
     return faults.score_days(features.where(F.col("event_date") >= first_day), model_path)
 
 
 def co2_virtual_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 estimated from temperature, humidity and power, also for devices without the sensor."""
-    readings = Snapshot(spark, data_dir).telemetry()
-    is_training = F.col("event_time") < instant(TRAINING_END)
+    readings = fleet_at(spark, data_dir).telemetry()
+    is_training = F.col("event_time") < instant(as_of(spark) - HELD_OUT)
     model = joint_behaviour.train_co2_model(readings.where(is_training))
     return joint_behaviour.estimate_co2(readings.where(~is_training), model)
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each recent message departs from the way its device's variables vary together."""
-    return joint_behaviour.anomaly_scores(Snapshot(spark, data_dir).telemetry(), TRAINING_END)
+    readings = fleet_at(spark, data_dir).telemetry()
+    return joint_behaviour.anomaly_scores(readings, since=as_of(spark) - HELD_OUT)
 
 
 def log_pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patterns in free-text values, flagged if rare or first seen on the last day."""
-    return log_patterns.discover_patterns(Snapshot(spark, data_dir).telemetry(), AS_OF - DAY)
+    return log_patterns.discover_patterns(fleet_at(spark, data_dir).telemetry(), as_of(spark) - DAY)

@@ -1,42 +1,42 @@
-"""Quality reports on a snapshot's lake and indexes."""
+"""Quality reports on a fleet's lake and indexes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.plans.dates import LAST_TEN_DAYS
+from gaugeflow.plans.dates import last_days
 from gaugeflow.plans.quality import completeness, registry, stores
-from gaugeflow.sources.snapshot import Snapshot
+from gaugeflow.sources.deployment import fleet_at
 
 
 def compare_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of lake and indexes side by side, per series and day."""
-    snapshot = Snapshot(spark, data_dir)
-    return stores.store_differences(snapshot.telemetry(), snapshot.index_docs())
+    fleet = fleet_at(spark, data_dir)
+    return stores.store_differences(fleet.telemetry(), fleet.index_docs())
 
 
 def lake_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomplete, unparsed, out-of-range and repeated readings per day and variable."""
-    snapshot = Snapshot(spark, data_dir)
-    return stores.quality_scorecard(snapshot.telemetry(), snapshot.variable_ranges())
+    fleet = fleet_at(spark, data_dir)
+    return stores.quality_scorecard(fleet.telemetry(), fleet.variable_ranges())
 
 
 def device_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silent, unknown and misspelled devices."""
-    snapshot = Snapshot(spark, data_dir)
-    return registry.registry_audit(snapshot.telemetry(), snapshot.device_settings())
+    fleet = fleet_at(spark, data_dir)
+    return registry.registry_audit(fleet.telemetry(), fleet.device_settings())
 
 
 def variable_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a device's messages lacked variables that it should send."""
-    snapshot = Snapshot(spark, data_dir)
-    return registry.missing_variables(snapshot.telemetry(), snapshot.device_settings())
+    fleet = fleet_at(spark, data_dir)
+    return registry.missing_variables(fleet.telemetry(), fleet.device_settings())
 
 
 def lake_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of the last ten days for which most of the fleet is missing from the lake."""
-    return completeness.load_gaps(Snapshot(spark, data_dir).telemetry(), LAST_TEN_DAYS)
+    return completeness.load_gaps(fleet_at(spark, data_dir).telemetry(), last_days(spark, 10))
 
 
 def lake_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in values sent with a decimal comma, with their unit, or in Fahrenheit."""
-    snapshot = Snapshot(spark, data_dir)
-    return completeness.repairable_values(snapshot.telemetry(), snapshot.variable_ranges())
+    fleet = fleet_at(spark, data_dir)
+    return completeness.repairable_values(fleet.telemetry(), fleet.variable_ranges())

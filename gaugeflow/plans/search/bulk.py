@@ -1,8 +1,12 @@
 """Bulk request bodies, the newline-delimited JSON in which search clusters take documents."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.sources.search_cluster import SearchCluster
 from gaugeflow.sources.tables import VersionedTable
 
 DOCUMENTS_PER_BODY = 100
@@ -26,13 +30,11 @@ def pack_bodies(documents: DataFrame, size: int = DOCUMENTS_PER_BODY) -> DataFra
     """
     shards = documents.count() // (size * BODIES_PER_SHARD) + 1
     place = F.row_number().over(Window.partitionBy("shard").orderBy("doc_id")) - 1
-    action = F.to_json(F.struct(F.struct(F.col("index_name").alias("_index")).alias("index")))
-    lines = F.concat(action, F.lit("\n"), F.regexp_replace("document", r"[\r\n]", " "), F.lit("\n"))
     return (
         documents.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
         .withColumn("number", F.floor(place / size))
         .groupBy("shard", "number")
-        .agg(F.collect_list(F.struct("doc_id", lines.alias("lines"))).alias("packed"))
+        .agg(F.collect_list(F.struct("doc_id", _entry().alias("lines"))).alias("packed"))
         .select(
             F.concat_ws("-", "shard", "number").alias("batch_id"),
             F.col("packed.doc_id").alias("doc_ids"),
@@ -60,3 +62,36 @@ def unpack_bodies(bodies: DataFrame) -> DataFrame:
         ),
     )
     return bodies.withColumn("lines", F.split("body", "\n")).select(F.inline(documents), "batch_id")
+
+
+def send_documents(
+    documents: DataFrame, cluster: SearchCluster, size: int = DOCUMENTS_PER_BODY
+) -> DataFrame:
+    """The documents that the cluster refuses, with its ``refusal``. Computing them sends all.
+
+    Tasks send requests of at most ``size`` documents. A document's id follows from its ``doc_id``,
+    so a retried task or a replayed batch overwrites what it sent before instead of doubling it.
+    The readings of one message may share a ``doc_id``, and are numbered to stay apart.
+    """
+
+    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            entries, answers = chunk["entry"].to_pylist(), []
+            for first in range(0, len(entries), size):
+                answers += cluster.index(entries[first : first + size])
+            refusals = pa.array(answers, pa.string())
+            judged = chunk.drop_columns("entry").append_column("refusal", refusals)
+            yield judged.filter(refusals.is_valid())
+
+    sibling = F.row_number().over(Window.partitionBy("doc_id").orderBy("document"))
+    entry = _entry(F.concat_ws(".", "doc_id", sibling).alias("_id"))
+    outgoing = documents.repartition(cluster.connections, "doc_id").withColumn("entry", entry)
+    answered = documents.withColumn("refusal", F.lit(None).cast("string"))
+    return outgoing.mapInArrow(send, answered.schema)
+
+
+def _entry(*more_metadata: Column) -> Column:
+    """A document's two lines: the action, and the document itself on one line."""
+    target = F.struct(F.col("index_name").alias("_index"), *more_metadata)
+    source = F.regexp_replace("document", r"[\r\n]", " ")
+    return F.concat(F.to_json(F.struct(target.alias("index"))), F.lit("\n"), source, F.lit("\n"))

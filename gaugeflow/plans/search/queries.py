@@ -1,66 +1,64 @@
-"""Searches and exports on a snapshot's daily indexes."""
+"""Searches and exports on a fleet's daily indexes."""
 
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import HOUR, Period
+from gaugeflow.functions.times import DAY, HOUR, Period
 from gaugeflow.messages.documents import SEARCH_FIELDS, route_records, with_search_fields
-from gaugeflow.plans.dates import AS_OF
+from gaugeflow.plans.dates import as_of
 from gaugeflow.plans.search import aggregations, bulk, hits
+from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.scratch import materialize, new_work_folder
-from gaugeflow.sources.snapshot import Snapshot
 
 
 def index_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's searchable fields: keywords, a date and a double."""
-    typed = with_search_fields(Snapshot(spark, data_dir).index_docs())
+    typed = with_search_fields(fleet_at(spark, data_dir).index_docs())
     return typed.select("doc_id", "index_name", *SEARCH_FIELDS)
 
 
 def index_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 500 newest high CO2 readings in January's indexes."""
+    """The 500 newest high CO2 readings of the last 42 hours, in this month's indexes."""
+    fleet, now = fleet_at(spark, data_dir), as_of(spark)
     return hits.search(
-        Snapshot(spark, data_dir).index_docs(),
-        index_pattern="iot-data-2026_01_*",
+        fleet.index_docs(),
+        index_pattern=f"{fleet.index_prefix}-{now - DAY:%Y_%m}_*",
         terms={"variable_id": "co2"},
-        ranges={
-            "double_val": (1500, 2500),
-            "event_time": (datetime(2026, 1, 1, 6, tzinfo=UTC), AS_OF),
-        },
+        ranges={"double_val": (1500, 2500), "event_time": (now - 42 * HOUR, now)},
         limit=500,
     )
 
 
 def index_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred log messages most relevant to stalled or overloaded fans."""
-    documents = Snapshot(spark, data_dir).index_docs()
+    documents = fleet_at(spark, data_dir).index_docs()
     return hits.text_search(documents, "log", ["fan", "stalled", "überlastet"], limit=100)
 
 
 def index_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three days of documents in three-hour buckets, for a viewer at UTC+05:30."""
-    zone = timezone(timedelta(hours=5, minutes=30))
-    days = Period(datetime(2025, 12, 31, tzinfo=zone), datetime(2026, 1, 3, tzinfo=zone))
-    return aggregations.date_histogram(Snapshot(spark, data_dir).index_docs(), days, 3 * HOUR)
+    local_midnight = as_of(spark) - timedelta(hours=5, minutes=30)
+    days = Period(local_midnight - 3 * DAY, local_midnight)
+    return aggregations.date_histogram(fleet_at(spark, data_dir).index_docs(), days, 3 * HOUR)
 
 
 def index_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of each keyword field per index."""
-    return aggregations.top_terms(Snapshot(spark, data_dir).index_docs())
+    return aggregations.top_terms(fleet_at(spark, data_dir).index_docs())
 
 
 def index_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bulk bodies of at most 100, and list the lines written."""
     target = bulk.bulk_table(spark, new_work_folder(spark, "bulk"))
-    bulk.export_bodies(Snapshot(spark, data_dir).index_docs(), target)
+    bulk.export_bodies(fleet_at(spark, data_dir).index_docs(), target)
     return bulk.unpack_bodies(target.read())
 
 
 def bulk_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk requests that would carry the readings log's valid records to a search cluster."""
-    routed = route_records(Snapshot(spark, data_dir).reading_messages())
+    routed = route_records(fleet_at(spark, data_dir).reading_messages())
     accepted = routed.where(F.col("reason").isNull()).select("doc_id", "index_name", "document")
     bodies = bulk.pack_bodies(materialize(accepted))
     return bodies.select("batch_id", F.size("doc_ids").alias("documents"), "body")

@@ -1,48 +1,48 @@
-"""Time series calculations on a snapshot's lake."""
+"""Time series calculations on a fleet's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.plans.series import intervals, smoothing, structure
 from gaugeflow.readings import humidity_points, power_points
-from gaugeflow.sources.snapshot import Snapshot
+from gaugeflow.sources.deployment import fleet_at
 
 
 def resample_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a half-hour grid, leaving gaps of over three hours empty."""
-    return intervals.resample(Snapshot(spark, data_dir).telemetry())
+    return intervals.resample(fleet_at(spark, data_dir).telemetry())
 
 
 def energy_from_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy use and time-weighted mean power per device."""
-    return intervals.daily_energy(Snapshot(spark, data_dir).telemetry())
+    return intervals.daily_energy(fleet_at(spark, data_dir).telemetry())
 
 
 def counter_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily consumption from the energy meters, across their resets."""
-    return intervals.counter_increase(Snapshot(spark, data_dir).telemetry())
+    return intervals.counter_increase(fleet_at(spark, data_dir).telemetry())
 
 
 def moving_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing six-hour statistics and rate of change at every point."""
-    return smoothing.moving_stats(Snapshot(spark, data_dir).telemetry())
+    return smoothing.moving_stats(fleet_at(spark, data_dir).telemetry())
 
 
 def exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series smoothed with a half-life of two hours."""
-    return smoothing.smooth_exponentially(Snapshot(spark, data_dir).telemetry())
+    return smoothing.smooth_exponentially(fleet_at(spark, data_dir).telemetry())
 
 
 def variable_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of the variables that a device has reported together at least ten times."""
-    return structure.correlate_variables(Snapshot(spark, data_dir).telemetry())
+    return structure.correlate_variables(fleet_at(spark, data_dir).telemetry())
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's power as a daily level plus a pattern over three-hour blocks."""
-    return structure.decompose_days(power_points(Snapshot(spark, data_dir).telemetry()))
+    return structure.decompose_days(power_points(fleet_at(spark, data_dir).telemetry()))
 
 
 def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of steady humidity, more than four points apart, to date moves and calibrations."""
-    humidity = humidity_points(Snapshot(spark, data_dir).telemetry())
+    humidity = humidity_points(fleet_at(spark, data_dir).telemetry())
     return structure.level_segments(humidity, min_shift=4.0)

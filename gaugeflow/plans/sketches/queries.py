@@ -1,35 +1,35 @@
-"""Estimates and samples of a snapshot's lake."""
+"""Estimates and samples of a fleet's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.messages.wire import decode_readings
 from gaugeflow.plans.sketches import key_filter, summaries
 from gaugeflow.schemas import READING_KEY
+from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.scratch import new_work_folder
-from gaugeflow.sources.snapshot import Snapshot
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of the reporting devices, and estimate daily and weekly counts."""
     sketches = summaries.device_sketch_table(spark, new_work_folder(spark, "device-sketches"))
-    sketches.overwrite(summaries.sketch_devices(Snapshot(spark, data_dir).telemetry()))
+    sketches.overwrite(summaries.sketch_devices(fleet_at(spark, data_dir).telemetry()))
     return summaries.active_devices(sketches.read())
 
 
 def approx_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tails of every series, to suggest alert limits."""
-    return summaries.series_quantiles(Snapshot(spark, data_dir).telemetry())
+    return summaries.series_quantiles(fleet_at(spark, data_dir).telemetry())
 
 
 def series_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty weighted points per series, so that frequent senders don't crowd out the rest."""
-    return summaries.sample_series(Snapshot(spark, data_dir).telemetry())
+    return summaries.sample_series(fleet_at(spark, data_dir).telemetry())
 
 
 def approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a filter of the lake's keys, and mark the log's readings that may be replays."""
-    snapshot = Snapshot(spark, data_dir)
+    fleet = fleet_at(spark, data_dir)
     table = key_filter.key_filter_table(spark, new_work_folder(spark, "key-filter"))
-    key_filter.build_key_filter(snapshot.telemetry(), table)
-    incoming = decode_readings(snapshot.reading_messages()).select("log_offset", *READING_KEY)
+    key_filter.build_key_filter(fleet.telemetry(), table)
+    incoming = decode_readings(fleet.reading_messages()).select("log_offset", *READING_KEY)
     return key_filter.screen(incoming, table)

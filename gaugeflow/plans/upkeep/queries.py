@@ -1,4 +1,4 @@
-"""Upkeep jobs run on copies of a snapshot's stores. Each returns what it did, read back."""
+"""Trial runs of the upkeep jobs, on copies of the stores. Each returns what it did, read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,85 +6,86 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.times import instant
 from gaugeflow.messages.documents import with_search_fields
 from gaugeflow.messages.wire import as_text, encode_readings
-from gaugeflow.plans.dates import AS_OF, LAST_THREE_DAYS
+from gaugeflow.plans.dates import as_of, last_days
 from gaugeflow.plans.upkeep import backfill, index_repair, merging, repairs, retention, rollup
+from gaugeflow.sources.deployment import fleet_at
+from gaugeflow.sources.fleet import FleetData
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import FolderLog
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.scratch import new_work_folder
-from gaugeflow.sources.snapshot import Snapshot
 from gaugeflow.sources.tables import VersionedTable
 
 
-def restore_lake(snapshot: Snapshot, path: str) -> VersionedTable:
-    """A lake at the path that holds the snapshot's rows, filed as they were."""
-    lake = lake_table(snapshot.spark, path)
-    lake.publish(lake.stage(snapshot.telemetry(), rebalance=False), lake.contents())
+def restore_lake(fleet: FleetData, path: str) -> VersionedTable:
+    """A lake at the path that holds the fleet's rows, filed as they were."""
+    lake = lake_table(fleet.spark, path)
+    lake.publish(lake.stage(fleet.telemetry(), rebalance=False), lake.contents())
     return lake
 
 
-def restore_indexes(snapshot: Snapshot, path: str) -> VersionedTable:
-    """Daily indexes at the path that hold the snapshot's documents."""
-    indexes = index_table(snapshot.spark, path)
-    documents = with_search_fields(snapshot.index_docs())
+def restore_indexes(fleet: FleetData, path: str) -> VersionedTable:
+    """Daily indexes at the path that hold the fleet's documents."""
+    indexes = index_table(fleet.spark, path)
+    documents = with_search_fields(fleet.index_docs())
     indexes.publish(indexes.stage(documents, rebalance=False), indexes.contents())
     return indexes
 
 
 def lake_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings log into the lake, adding only what the table lacks."""
-    snapshot, work = Snapshot(spark, data_dir), new_work_folder(spark, "replay")
-    lake = restore_lake(snapshot, f"{work}/lake")
+    fleet, work = fleet_at(spark, data_dir), new_work_folder(spark, "replay")
+    lake = restore_lake(fleet, f"{work}/lake")
     quarantine = quarantine_table(spark, f"{work}/quarantine")
-    return merging.replay_missing(lake, snapshot.reading_messages(), quarantine)
+    return merging.replay_missing(lake, fleet.reading_messages(), quarantine)
 
 
 def lake_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log's new and corrected readings into the lake, and list the changes."""
-    snapshot, work = Snapshot(spark, data_dir), new_work_folder(spark, "upsert")
-    lake = restore_lake(snapshot, f"{work}/lake")
+    fleet, work = fleet_at(spark, data_dir), new_work_folder(spark, "upsert")
+    lake = restore_lake(fleet, f"{work}/lake")
     quarantine = quarantine_table(spark, f"{work}/quarantine")
-    return merging.upsert_corrections(lake, snapshot.reading_messages(), quarantine)
+    return merging.upsert_corrections(lake, fleet.reading_messages(), quarantine)
 
 
 def raw_backfill_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an empty lake from the raw log, publishing the days that are at most 1% suspect."""
     work = new_work_folder(spark, "backfill")
     lake, held = lake_table(spark, f"{work}/lake"), backfill.held_table(spark, f"{work}/held")
-    return backfill.backfill(Snapshot(spark, data_dir).raw_messages(), lake, held)
+    return backfill.backfill(fleet_at(spark, data_dir).raw_messages(), lake, held)
 
 
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lake anew with one row per series and time."""
     work = new_work_folder(spark, "deduplicate")
     lake, keyless = lake_table(spark, f"{work}/lake"), lake_table(spark, f"{work}/keyless")
-    rows = Snapshot(spark, data_dir).telemetry()
+    rows = fleet_at(spark, data_dir).telemetry()
     return repairs.write_deduplicated(rows, lake, keyless, replacing=lake.contents())
 
 
 def lake_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move misfiled rows to their UTC day, and count the moves per partition."""
-    lake = restore_lake(Snapshot(spark, data_dir), new_work_folder(spark, "refile"))
+    lake = restore_lake(fleet_at(spark, data_dir), new_work_folder(spark, "refile"))
     return repairs.refile_misplaced(lake)
 
 
 def lake_retention_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire the readings older than seven days, and return their hourly archive."""
     work = new_work_folder(spark, "retention")
-    lake = restore_lake(Snapshot(spark, data_dir), f"{work}/lake")
+    lake = restore_lake(fleet_at(spark, data_dir), f"{work}/lake")
     archive = retention.archive_table(spark, f"{work}/archive")
-    retention.expire_detail(lake, archive, now=AS_OF)
+    retention.expire_detail(lake, archive, now=as_of(spark))
     return retention.archived_hours(archive)
 
 
 def retired_device_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase retired devices from lake and indexes, and return the deletion record."""
-    snapshot, work = Snapshot(spark, data_dir), new_work_folder(spark, "purge")
+    fleet, work = fleet_at(spark, data_dir), new_work_folder(spark, "purge")
     return retention.purge_retired(
-        restore_lake(snapshot, f"{work}/lake"),
-        restore_indexes(snapshot, f"{work}/indexes"),
-        snapshot.device_settings(),
+        restore_lake(fleet, f"{work}/lake"),
+        restore_indexes(fleet, f"{work}/indexes"),
+        fleet.device_settings(),
         retention.deletion_table(spark, f"{work}/deletions"),
     )
 
@@ -92,22 +93,22 @@ def retired_device_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake's history onto a new readings log, to feed a new consumer."""
     log = FolderLog(new_work_folder(spark, "republished"))
-    log.append(encode_readings(Snapshot(spark, data_dir).telemetry()))
+    log.append(encode_readings(fleet_at(spark, data_dir).telemetry()))
     return as_text(log.read(spark))
 
 
 def index_repair_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add lost and remove doubled documents on the three days that the indexes retain."""
-    snapshot = Snapshot(spark, data_dir)
-    indexes = restore_indexes(snapshot, new_work_folder(spark, "index-repair"))
-    return index_repair.repair_indexes(indexes, snapshot.telemetry(), LAST_THREE_DAYS)
+    fleet = fleet_at(spark, data_dir)
+    indexes = restore_indexes(fleet, new_work_folder(spark, "index-repair"))
+    return index_repair.repair_indexes(indexes, fleet.telemetry(), last_days(spark, 3))
 
 
 def rollup_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the lake up by day, then merge in the readings that have arrived since."""
-    snapshot = Snapshot(spark, data_dir)
+    fleet = fleet_at(spark, data_dir)
     table = rollup.rollup_table(spark, new_work_folder(spark, "rollup"))
-    rollup.build_rollup(snapshot.telemetry(), table)
-    arrived_since = snapshot.reading_messages().where(F.col("log_time") >= instant(AS_OF))
+    rollup.build_rollup(fleet.telemetry(), table)
+    arrived_since = fleet.reading_messages().where(F.col("log_time") >= instant(as_of(spark)))
     rollup.refresh_rollup(arrived_since, table)
     return rollup.daily_statistics(table)

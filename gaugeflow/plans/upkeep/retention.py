@@ -1,12 +1,14 @@
-"""Removing data: old detail after it is summarized, and everything of retired devices."""
+"""Removing data: old detail after it is summarized, old indexes, and all of retired devices."""
 
-from datetime import datetime, timedelta
+import re
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.functions.times import DAY, HOUR, floor_time, instant, utc_date
+from gaugeflow.messages.documents import INDEX_PREFIX
 from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.operators.tallies import side_by_side
 from gaugeflow.plans.upkeep.handover import hand_over
@@ -74,6 +76,17 @@ def archived_hours(archive: VersionedTable) -> DataFrame:
     )
 
 
+def expire_indexes(indexes: VersionedTable, before: date, prefix: str = INDEX_PREFIX) -> list[str]:
+    """Drop the daily indexes of earlier dates whole, reading no document; return their names."""
+    contents, first_kept = indexes.contents(), f"{prefix}-{before:%Y_%m_%d}"
+    is_daily = re.compile(rf"{re.escape(prefix)}-\d{{4}}_\d\d_\d\d").fullmatch
+    names = (name for (name,) in contents.partitions() if name and is_daily(name))
+    expired = sorted(name for name in names if name < first_kept)
+    if expired:
+        indexes.publish(Contents(indexes), contents.only([name] for name in expired))
+    return expired
+
+
 def deletion_table(spark: SparkSession, path: str) -> VersionedTable:
     """One row per purge and retired device. ``rows_left`` is null if the purge did not finish."""
     return VersionedTable(spark, path, DELETION_RECORD)

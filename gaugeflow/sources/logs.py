@@ -136,9 +136,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(offset.alias("log_offset"), arrival.alias("log_time"), "key", "value")
 
 
-def open_log(address: str, max_files_per_trigger: int | None = None) -> Log:
-    """The log at ``kafka://host:port/topic?option=value``, or at any other path or URI."""
+def open_log(address: str) -> Log:
+    """The log at ``kafka://host:port/topic?option=value`` or ``folder?maxFilesPerTrigger=n``."""
     parts = urlsplit(address)
+    options = dict(parse_qsl(parts.query))
     if parts.scheme == "kafka":
-        return KafkaLog(parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
-    return FolderLog(address, max_files_per_trigger)
+        return KafkaLog(parts.netloc, parts.path.lstrip("/"), options)
+    max_files = int(options.pop("maxFilesPerTrigger", 0))
+    if options:
+        raise ValueError(f"a log in a folder has no option {', '.join(options)}")
+    return FolderLog(address.partition("?")[0], max_files or None)

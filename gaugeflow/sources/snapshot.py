@@ -1,14 +1,11 @@
-"""A snapshot of a deployment: one folder with a ``<name>.parquet`` file or folder per table.
-
-The ready-made queries read snapshots. A snapshot is never written to; jobs that change a store
-work on a copy in the shared scratch folder.
-"""
+"""A snapshot of a deployment: one folder with a ``<name>.parquet`` file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeflow.schemas import LAKE_ROW
 from gaugeflow.sources.files import Folder
+from gaugeflow.sources.fleet import FleetData
 from gaugeflow.sources.logs import FolderLog
 
 INDEX_DOC = "doc_id bigint, index_name string, document string"
@@ -23,47 +20,34 @@ VARIABLE_RANGE = "variable_id string, unit string, min_value double, max_value d
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
-class Snapshot:
+class Snapshot(FleetData):
     """The tables in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        super().__init__(spark)
         self.folder = folder.rstrip("/")
 
     def raw_log(self) -> FolderLog:
-        """What devices send: JSON objects with an id, a timestamp and any other keys."""
         return self._log("raw_messages")
 
     def readings_log(self) -> FolderLog:
-        """One JSON reading per record."""
         return self._log("reading_messages")
 
-    def raw_messages(self) -> DataFrame:
-        return self.raw_log().read(self.spark)
-
-    def reading_messages(self) -> DataFrame:
-        return self.readings_log().read(self.spark)
-
     def telemetry(self) -> DataFrame:
-        """The rows of the lake."""
         return self._read("telemetry", LAKE_ROW)
 
     def index_docs(self) -> DataFrame:
-        """The documents of the daily search indexes."""
         documents = self._read("index_docs", INDEX_DOC)
         tasks = self._parsing_tasks("index_docs")
         return documents.repartition(tasks, "doc_id") if tasks else documents
 
     def device_settings(self) -> DataFrame:
-        """Every saved configuration of every device."""
         return self._read("device_settings", DEVICE_SETTING)
 
     def fault_labels(self) -> DataFrame:
-        """Inspection verdicts on device days."""
         return self._read("fault_labels", FAULT_LABEL)
 
     def variable_ranges(self) -> DataFrame:
-        """Unit and normal range of some variables."""
         return self._read("variable_ranges", VARIABLE_RANGE)
 
     def _path(self, name: str) -> str:

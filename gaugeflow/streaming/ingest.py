@@ -3,7 +3,8 @@
     raw log --normalizer--> readings log --+--lake writer---> lake, by event day
                                            +--index writer--> daily indexes, quarantine
 
-Each job has a checkpoint of its own, so it can fall behind, fail and restart alone.
+Each job has a checkpoint of its own, so it can fall behind, fail and restart alone. The cluster
+writer does the index writer's work for a search cluster.
 """
 
 from collections.abc import Mapping
@@ -16,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeflow.messages.documents import INDEX_PREFIX, route_records
 from gaugeflow.messages.raw import normalize
 from gaugeflow.messages.wire import decode_readings, encode_readings
+from gaugeflow.plans.search.bulk import DOCUMENTS_PER_BODY, send_documents
 from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION
 from gaugeflow.sources.lake import ROWS_PER_FILE, CatalogLake, with_day_partition
 from gaugeflow.sources.logs import EARLIEST, FolderLog, Log
+from gaugeflow.sources.search_cluster import SearchCluster
 from gaugeflow.sources.tables import COMPRESSION, VersionedTable
 from gaugeflow.streaming.control import (
     Batch,
@@ -34,9 +37,14 @@ Lake = CatalogLake | VersionedTable
 NORMALIZER = "normalizer"
 LAKE_WRITER = "lake-writer"
 INDEX_WRITER = "index-writer"
+CLUSTER_WRITER = "cluster-writer"
 
 # How often the writers commit unless told otherwise: the lake rarely, for larger files.
-TRIGGER_INTERVALS = {LAKE_WRITER: "30 seconds", INDEX_WRITER: "5 seconds"}
+TRIGGER_INTERVALS = {
+    LAKE_WRITER: "30 seconds",
+    INDEX_WRITER: "5 seconds",
+    CLUSTER_WRITER: "5 seconds",
+}
 
 
 def start_normalizer(
@@ -106,6 +114,35 @@ def start_index_writer(
     return start_batches(routed.withColumn("value", rejected_bytes), options, indexes, flush)
 
 
+def start_cluster_writer(
+    spark: SparkSession,
+    readings: Log,
+    cluster: SearchCluster,
+    quarantine: VersionedTable,
+    options: StreamOptions,
+    prefix: str = INDEX_PREFIX,
+    flush_size: int = DOCUMENTS_PER_BODY,
+) -> StreamingQuery:
+    """Send each valid record, unchanged, to its daily index in a search cluster.
+
+    Invalid records go to the quarantine, and so do those that the cluster refuses, under the
+    cluster's reason. If it can't be reached, the job fails with the batch still to do.
+    """
+
+    def flush(batch: Batch) -> None:
+        with cached(batch.rows) as routed:
+            refused = send_documents(routed.where(F.col("reason").isNull()), cluster, flush_size)
+            refused = refused.withColumn("reason", F.col("refusal")).drop("refusal")
+            rejected = routed.where(F.col("reason").isNotNull()).unionByName(refused)
+            batch.append_to(quarantine, rejected, rebalance=True)
+
+    cluster.install_template(prefix)
+    routed = route_records(options.subscribe(spark, readings), prefix).select(
+        *LOG_POSITION, "value", "reason", "doc_id", "index_name", "document"
+    )
+    return start_batches(routed, options, quarantine, flush)
+
+
 @dataclass
 class IngestPipeline:
     """Starts and stops the three jobs. Their checkpoints lie under that of ``options``.

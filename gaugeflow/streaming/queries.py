@@ -1,4 +1,4 @@
-"""The streaming jobs run over a snapshot's whole logs. Each returns its output, read back."""
+"""The streaming jobs run over a fleet's whole logs. Each returns its output, read back."""
 
 import uuid
 
@@ -9,21 +9,21 @@ from gaugeflow.messages.documents import SEARCH_FIELDS
 from gaugeflow.messages.wire import as_text, decode_readings
 from gaugeflow.plans.quality.stores import daily_store_counts
 from gaugeflow.schemas import LOG_POSITION, READING_COLUMNS
+from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import CatalogLake, lake_table
-from gaugeflow.sources.logs import FolderLog
+from gaugeflow.sources.logs import FolderLog, Log
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.scratch import new_work_folder
-from gaugeflow.sources.snapshot import Snapshot
-from gaugeflow.streaming import adaptive, aggregates, alerts, derived, ingest, presence
+from gaugeflow.streaming import followers, ingest
 from gaugeflow.streaming.control import StreamOptions, await_all
 
 
 class BacklogRun:
-    """A snapshot, and a fresh folder for the checkpoint and outputs of one run over its logs."""
+    """A fleet, and a fresh folder for the checkpoint and outputs of one run over its logs."""
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str) -> None:
-        self.snapshot = Snapshot(spark, data_dir)
+        self.fleet = fleet_at(spark, data_dir)
         self.folder = new_work_folder(spark, job)
         self.options = StreamOptions.backlog(self.path("checkpoint"))
 
@@ -36,7 +36,7 @@ class BacklogRun:
         return CatalogLake(name, warehouse=self.path("warehouse"))
 
 
-def _archived(spark: SparkSession, run: BacklogRun, log: FolderLog) -> DataFrame:
+def _archived(spark: SparkSession, run: BacklogRun, log: Log) -> DataFrame:
     archive = FolderLog(run.path("archive"))
     await_all(ingest.start_archiver(spark, log, archive, run.options))
     return archive.read(spark).select(
@@ -47,18 +47,18 @@ def _archived(spark: SparkSession, run: BacklogRun, log: FolderLog) -> DataFrame
 def raw_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the raw log and archive it; the records come back with their bytes in hex."""
     run = BacklogRun(spark, data_dir, "raw-archive")
-    return _archived(spark, run, run.snapshot.raw_log())
+    return _archived(spark, run, run.fleet.raw_log())
 
 
 def readings_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the readings log and archive it, likewise."""
     run = BacklogRun(spark, data_dir, "readings-archive")
-    return _archived(spark, run, run.snapshot.readings_log())
+    return _archived(spark, run, run.fleet.readings_log())
 
 
 def _published(spark: SparkSession, run: BacklogRun) -> DataFrame:
     readings = FolderLog(run.path("readings"))
-    await_all(ingest.start_normalizer(spark, run.snapshot.raw_log(), readings, run.options))
+    await_all(ingest.start_normalizer(spark, run.fleet.raw_log(), readings, run.options))
     return readings.read(spark)
 
 
@@ -77,7 +77,7 @@ def lake_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings log to a new catalog table, partitioned by event day."""
     run = BacklogRun(spark, data_dir, "lake-ingest")
     lake = run.new_catalog_lake()
-    await_all(ingest.start_lake_writer(spark, run.snapshot.readings_log(), lake, run.options))
+    await_all(ingest.start_lake_writer(spark, run.fleet.readings_log(), lake, run.options))
     return lake.read(spark)
 
 
@@ -85,14 +85,14 @@ def lake_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings log to a new lake at a path, the kind that the upkeep jobs work on."""
     run = BacklogRun(spark, data_dir, "lake-append")
     lake = lake_table(spark, run.path("lake"))
-    await_all(ingest.start_lake_writer(spark, run.snapshot.readings_log(), lake, run.options))
+    await_all(ingest.start_lake_writer(spark, run.fleet.readings_log(), lake, run.options))
     return lake.read()
 
 
 def _indexed_and_rejected(spark: SparkSession, run: BacklogRun) -> tuple[DataFrame, DataFrame]:
     indexes = index_table(spark, run.path("indexes"))
     quarantine = quarantine_table(spark, run.path("quarantine"))
-    log = run.snapshot.readings_log()
+    log = run.fleet.readings_log()
     await_all(ingest.start_index_writer(spark, log, indexes, quarantine, run.options))
     return indexes.read(), quarantine.read()
 
@@ -117,7 +117,7 @@ def raw_to_lake_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, indexes = run.new_catalog_lake(), index_table(spark, run.path("indexes"))
     ingest.IngestPipeline(
         spark,
-        raw=run.snapshot.raw_log(),
+        raw=run.fleet.raw_log(),
         readings=FolderLog(run.path("readings")),
         lake=lake,
         indexes=indexes,
@@ -127,104 +127,68 @@ def raw_to_lake_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_store_counts(lake.read(spark), indexes.read()).drop("readings")
 
 
+def _followed(spark: SparkSession, data_dir: str, kind: type[followers.Follower]) -> DataFrame:
+    run = BacklogRun(spark, data_dir, kind.__name__)
+    follower = kind(run.fleet, run.folder)
+    await_all(*follower.start(run.options))
+    return follower.result()
+
+
 def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly trend table of every series."""
-    run = BacklogRun(spark, data_dir, "hourly-trend")
-    trend = aggregates.trend_table(spark, run.path("trend"))
-    await_all(aggregates.start_hourly_trend(spark, run.snapshot.readings_log(), trend, run.options))
-    return aggregates.hourly_trend(trend)
+    return _followed(spark, data_dir, followers.HourlyTrend)
 
 
 def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final one-hour windows of each variable, starting every quarter hour."""
-    run = BacklogRun(spark, data_dir, "sliding-windows")
-    log, windows, untimely = run.snapshot.readings_log(), run.path("windows"), run.path("untimely")
-    await_all(*aggregates.start_sliding_windows(spark, log, windows, untimely, run.options))
-    return spark.read.parquet(windows)
+    return _followed(spark, data_dir, followers.SlidingWindows)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reading of every series."""
-    run = BacklogRun(spark, data_dir, "latest-state")
-    log, latest = run.snapshot.readings_log(), aggregates.latest_table(spark, run.path("latest"))
-    await_all(aggregates.start_latest_state(spark, log, latest, run.options))
-    return latest.read()
+    return _followed(spark, data_dir, followers.LatestState)
 
 
 def stream_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that sent 2% or more of a day's records."""
-    run = BacklogRun(spark, data_dir, "heavy-senders")
-    log, senders = run.snapshot.readings_log(), aggregates.sender_table(spark, run.path("senders"))
-    await_all(aggregates.start_heavy_senders(spark, log, senders, run.options))
-    return aggregates.heavy_senders(senders)
+    return _followed(spark, data_dir, followers.HeavySenders)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading of the log, once."""
-    run = BacklogRun(spark, data_dir, "deduplicate")
-    sink = run.path("readings")
-    await_all(derived.start_deduplication(spark, run.snapshot.readings_log(), sink, run.options))
-    return spark.read.parquet(sink)
+    return _followed(spark, data_dir, followers.DistinctReadings)
 
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's readings with site, unit and range verdict."""
-    run = BacklogRun(spark, data_dir, "enrich")
-    log, enriched = run.snapshot.readings_log(), derived.enriched_table(spark, run.path("enriched"))
-    settings, ranges = run.snapshot.device_settings, run.snapshot.variable_ranges
-    await_all(derived.start_enrichment(spark, log, settings, ranges, enriched, run.options))
-    return enriched.read().drop("event_date")
+    return _followed(spark, data_dir, followers.EnrichedReadings)
 
 
 def stream_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dew point of every message with a temperature and a humidity."""
-    run = BacklogRun(spark, data_dir, "dew-point")
-    dew_points = derived.dew_point_table(spark, run.path("dew-points"))
-    await_all(derived.start_dew_point(spark, run.snapshot.readings_log(), dew_points, run.options))
-    return dew_points.read().drop("event_date")
+    return _followed(spark, data_dir, followers.DewPoints)
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised and cleared as series leave and re-enter their normal range."""
-    run = BacklogRun(spark, data_dir, "range-alerts")
-    log, ranges = run.snapshot.readings_log(), run.snapshot.variable_ranges()
-    sent = alerts.range_alert_table(spark, run.path("alerts"))
-    state = alerts.alert_state_table(spark, run.path("state"))
-    await_all(alerts.start_range_alerts(spark, log, ranges, sent, state, run.options))
-    return sent.read()
+    return _followed(spark, data_dir, followers.RangeAlerts)
 
 
 def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's readings that are unusual by the lake's history of their series."""
-    run = BacklogRun(spark, data_dir, "baseline-alerts")
-    baselines = alerts.baseline_table(spark, run.path("baselines"))
-    baselines.overwrite(alerts.learn_baselines(run.snapshot.telemetry()))
-    log, sink = run.snapshot.readings_log(), run.path("alerts")
-    await_all(alerts.start_baseline_alerts(spark, log, baselines, sink, run.options))
-    return spark.read.parquet(sink)
+    return _followed(spark, data_dir, followers.BaselineAlerts)
 
 
 def stream_adaptive_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's measurements, scored by models that start from the lake and keep learning."""
-    run = BacklogRun(spark, data_dir, "adaptive-anomalies")
-    models = adaptive.model_table(spark, run.path("models"))
-    adaptive.seed_models(run.snapshot.telemetry(), models)
-    log, scores = run.snapshot.readings_log(), adaptive.score_table(spark, run.path("scores"))
-    await_all(adaptive.start_adaptive_scoring(spark, log, models, scores, run.options))
-    return scores.read().drop("log_date")
+    return _followed(spark, data_dir, followers.AdaptiveScores)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for devices that weren't heard for three hours, open and completed."""
-    run = BacklogRun(spark, data_dir, "silence-alerts")
-    silences = presence.silence_table(spark, run.path("silences"))
-    await_all(presence.start_silence_alerts(spark, run.snapshot.raw_log(), silences, run.options))
-    return presence.silence_alerts(silences)
+    return _followed(spark, data_dir, followers.SilenceAlerts)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's sessions, split at pauses of over three hours."""
-    run = BacklogRun(spark, data_dir, "sessions")
-    sessions = presence.session_table(spark, run.path("sessions"))
-    await_all(presence.start_sessions(spark, run.snapshot.raw_log(), sessions, run.options))
-    return sessions.read().drop("end_date")
+    return _followed(spark, data_dir, followers.Sessions)

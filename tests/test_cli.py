@@ -5,7 +5,10 @@ import signal
 import threading
 import time
 
+import pytest
+
 from gaugeflow.cli import main
+from gaugeflow.plans.dates import REPORT_DATE
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import FolderLog
@@ -55,12 +58,45 @@ def test_repairs_rebuild_both_stores_from_the_logs(spark, tmp_path):
 
 
 def test_a_table_can_follow_a_log(spark, tmp_path):
-    deliver(FolderLog(str(tmp_path / "log")), log_records([(at(), wire("a", at(), "v", 1))]))
-    run(tmp_path, "follow", "log", "output", "checkpoint", extra=["latest-state", *BACKLOG])
-    latest = latest_table(spark, str(tmp_path / "output"))
+    deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("a", at(), "v", 1))]))
+    run(tmp_path, "follow", "readings", "outputs", "checkpoint", extra=["latest_state", *BACKLOG])
+    latest = latest_table(spark, str(tmp_path / "outputs/latest_state/result"))
     assert_rows(latest.read(), [("a", at(), "v", "1", 1.0, 1)])
 
 
+def test_one_deployment_file_serves_ingest_followers_and_reports(spark, tmp_path, configure):
+    configure(REPORT_DATE, "2000-01-01")
+    names = ("raw", "readings", "lake", "indexes", "quarantine", "checkpoints", "outputs")
+    deployment = tmp_path / "fleet.toml"
+    deployment.write_text("".join(f'{name} = "{tmp_path / name}"\n' for name in names))
+    messages = [{"device_id": "a", "timestamp": at(h).isoformat(), "co2": h} for h in (1, 30)]
+    deliver(FolderLog(str(tmp_path / "raw")), log_records((at(), sent) for sent in messages))
+
+    def command(*words):
+        main(["--deployment", str(deployment), *words])
+
+    def result_of(*words):
+        command(*words, "--output", str(tmp_path / words[0]))
+        return spark.read.parquet(str(tmp_path / words[0]))
+
+    command("ingest", *BACKLOG)
+    command("lake-writer", *BACKLOG)
+    command("follow", "hourly_trend", *BACKLOG)
+
+    latest = result_of("query", "latest_series_values", "--date=2026-01-02")
+    assert_rows(latest, [("a", at(1), "co2", "1", 1.0, 23 * 3600, True)])
+    statement = "SELECT count(*), (SELECT sum(mean_value) FROM hourly_trend) FROM telemetry"
+    assert_rows(result_of("sql", statement), [(2, 31.0)])
+    found = result_of("search", "--term", "variable_id", "co2", "--at-least=2")
+    assert_rows(found.select("index_name", "double_val"), [("iot-data-2026_01_02", 30.0)])
+
+
+def test_a_misspelled_location_is_refused(tmp_path):
+    (tmp_path / "fleet.toml").write_text('lakes = "somewhere"')
+    with pytest.raises(ValueError, match="unknown keys: lakes"):
+        main(["--deployment", str(tmp_path / "fleet.toml"), "list"])
+
+
 def test_a_terminated_writer_flushes_the_remainder(spark, tmp_path):
     log = FolderLog(str(tmp_path / "readings"))
     deliver(log, log_records([(at(), wire("a", at(), "before the start", 1))]))

@@ -114,6 +114,7 @@ def test_kafka_addresses_become_connector_options():
     }
     assert log.sink_options()["topic"] == "readings"
     assert open_log("s3a://bucket/log") == FolderLog("s3a://bucket/log")
+    assert open_log("/logs/raw?maxFilesPerTrigger=5") == FolderLog("/logs/raw", 5)
 
 
 def test_kafka_offsets_become_unique_and_keep_their_order(spark):

@@ -192,6 +192,15 @@ def test_expiry_archives_every_row_once(spark, tmp_path, lake):
     assert_rows(retention.archived_hours(archive), [("a", "v", at(), 2, 2, 1.0, 5.0, 3.0, "1")])
 
 
+def test_only_earlier_daily_indexes_expire(spark, indexes):
+    kept = ["iot-data-2026_01_01", "iot-data-2025_12_31-restored", "audit-2020_01_01"]
+    rows = [(number, name, "{}") for number, name in enumerate([*kept, "iot-data-2025_12_31"])]
+    indexes.append(with_search_fields(frame(spark, rows, INDEX_DOC)))
+    for expected in (["iot-data-2025_12_31"], []):
+        assert retention.expire_indexes(indexes, before=date(2026, 1, 1)) == expected
+    assert_rows(indexes.read().select("index_name"), [[name] for name in kept])
+
+
 def test_purge_removes_retired_devices_from_both_stores(spark, tmp_path, lake, indexes):
     devices = ["retired", "Retired", "revived", None]
     store(lake, [reading(device, at(), "v", 1) for device in devices * 2])
