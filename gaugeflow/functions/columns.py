@@ -33,6 +33,11 @@ def all_present(*columns: ColumnOrName) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 
 
+def folded(name: ColumnOrName) -> Column:
+    """Text without its padding and case, in which different spellings of a name are equal."""
+    return F.lower(F.trim(name))
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -1,5 +1,7 @@
 """Search documents: readings as unchanged JSON, validated, routed to a daily index and typed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +69,13 @@ def route_records(records: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
     )
 
 
-def documents_of(readings: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
+def documents_of(
+    readings: DataFrame, prefix: str = INDEX_PREFIX, keep: Sequence[str] = ()
+) -> DataFrame:
     """The documents that the indexer would have made of these readings, without ``doc_id``."""
-    typed = _typed(readings.select(reading_json().alias("document")))
+    typed = _typed(readings.select(*keep, reading_json().alias("document")))
     index_name = daily_index_name(prefix, "time_text").alias("index_name")
-    return typed.select(index_name, "document", *STORED_FIELDS)
+    return typed.select(*keep, index_name, "document", *STORED_FIELDS)
 
 
 def _typed(documents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import DAY, Period
 from gaugeflow.plans.dates import as_of, last_days
-from gaugeflow.plans.health import drift, limits, sensors, silence, status
+from gaugeflow.plans.health import drift, equipment, limits, sensors, silence, status
 from gaugeflow.readings import humidity_points
 from gaugeflow.sources.deployment import fleet_at
 
@@ -84,3 +84,19 @@ def robust_drift_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days until each battery is down to 15%."""
     return drift.battery_forecast(fleet_at(spark, data_dir).telemetry(), now=as_of(spark))
+
+
+def door_open_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When doors stood open, and how warm it got meanwhile."""
+    return equipment.door_openings(fleet_at(spark, data_dir).telemetry())
+
+
+def vibration_daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's daily vibration level and crest factor, against the week before."""
+    return equipment.vibration_levels(fleet_at(spark, data_dir).telemetry())
+
+
+def signal_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of overdue messages for every 5 dB of signal strength."""
+    fleet = fleet_at(spark, data_dir)
+    return equipment.losses_by_signal(fleet.telemetry(), fleet.device_settings())

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import all_present
+from gaugeflow.functions.columns import all_present, folded
 from gaugeflow.functions.numbers import clamp
 from gaugeflow.functions.times import HOUR, block_of_day, utc_date
 from gaugeflow.readings import NOMINAL_RANGES, to_nominal_scale
@@ -31,7 +31,7 @@ REGULARIZATION = 0.02
 def day_features(readings: DataFrame) -> DataFrame:
     """One array of ``features`` for every device and UTC day with any reading; 0 means usual."""
     variable = F.col("variable_id")
-    is_error = (variable == "status") & (F.lower(F.trim("string_val")) == "error")
+    is_error = (variable == "status") & (folded("string_val") == "error")
 
     def hourly_mean(name: str) -> Column:
         scaled = to_nominal_scale(name, "double_val")

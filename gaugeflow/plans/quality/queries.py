@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.plans.dates import last_days
-from gaugeflow.plans.quality import completeness, registry, stores
+from gaugeflow.plans.quality import completeness, names, registry, stores
 from gaugeflow.sources.deployment import fleet_at
 
 
@@ -40,3 +40,19 @@ def lake_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in values sent with a decimal comma, with their unit, or in Fahrenheit."""
     fleet = fleet_at(spark, data_dir)
     return completeness.repairable_values(fleet.telemetry(), fleet.variable_ranges())
+
+
+def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hour of the readings log has reached the lake and the indexes."""
+    fleet = fleet_at(spark, data_dir)
+    return stores.delivery_audit(fleet.reading_messages(), fleet.telemetry(), fleet.index_docs())
+
+
+def series_cardinality_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and short-lived series per day, and the device that started the most."""
+    return names.series_growth(fleet_at(spark, data_dir).telemetry())
+
+
+def variable_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variable names that dashboards miss because of their case or padding."""
+    return names.name_variants(fleet_at(spark, data_dir).telemetry())

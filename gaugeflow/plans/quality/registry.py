@@ -1,18 +1,14 @@
 """What devices send, held against what they are configured to send."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import ColumnOrName, all_present
+from gaugeflow.functions.columns import all_present, folded
 from gaugeflow.functions.times import utc_date
 from gaugeflow.readings import with_setting
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY
 
 
-def _folded(name: ColumnOrName) -> Column:
-    return F.lower(F.trim(name))
-
-
 def registry_audit(readings: DataFrame, settings: DataFrame) -> DataFrame:
     """Call each id in the lake or the settings ok, never_reported, misspelled or unregistered.
 
@@ -28,7 +24,7 @@ def registry_audit(readings: DataFrame, settings: DataFrame) -> DataFrame:
         )
     )
     registered = settings.select(*DEVICE, F.lit(True).alias("registered")).distinct()
-    spellings = settings.groupBy(_folded("device_id").alias("folded")).agg(
+    spellings = settings.groupBy(folded("device_id").alias("folded")).agg(
         F.min("device_id").alias("spelled")
     )
     is_registered = F.col("registered")
@@ -41,7 +37,7 @@ def registry_audit(readings: DataFrame, settings: DataFrame) -> DataFrame:
     registered_as = F.when(is_registered, F.col("device_id")).otherwise(F.col("spelled"))
     return (
         reported.join(registered, DEVICE, "full")
-        .join(spellings, _folded("device_id") == F.col("folded"), "left")
+        .join(spellings, folded("device_id") == F.col("folded"), "left")
         .select(
             "device_id",
             verdict.alias("verdict"),
@@ -58,7 +54,7 @@ def missing_variables(readings: DataFrame, settings: DataFrame) -> DataFrame:
     carried = F.collect_set(F.when(F.col("string_val").isNotNull(), F.col("variable_id")))
     identified = readings.where(all_present(*MESSAGE_KEY))
     messages = identified.groupBy(*MESSAGE_KEY).agg(carried.alias("carried"))
-    names = F.filter(F.transform("variables", lambda name: _folded(name)), lambda name: name != "")
+    names = F.filter(F.transform("variables", folded), lambda name: name != "")
     cleaned = settings.withColumn("variables", F.array_distinct(names))
     return (
         with_setting(messages, cleaned, "event_time", "variables")

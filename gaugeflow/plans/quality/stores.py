@@ -1,13 +1,15 @@
 """Counts of what is wrong with stored readings, and of where the two stores disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import finite_or_null, is_finite
-from gaugeflow.functions.times import utc_date
+from gaugeflow.functions.times import HOUR, MILLISECOND, floor_time, on_days_of, utc_date
 from gaugeflow.messages.documents import with_search_fields
-from gaugeflow.readings import value_summary, with_range
-from gaugeflow.schemas import READING_COLUMNS, SERIES
+from gaugeflow.messages.wire import decode_readings
+from gaugeflow.readings import has_key, value_summary, with_range
+from gaugeflow.schemas import READING_COLUMNS, READING_KEY, SERIES
+from gaugeflow.sources.scratch import materialize
 
 
 def quality_scorecard(readings: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -64,3 +66,34 @@ def store_differences(readings: DataFrame, documents: DataFrame) -> DataFrame:
     return daily_store_counts(readings, documents).select(
         *SERIES, "event_date", lake, index, difference, verdict.alias("verdict")
     )
+
+
+def delivery_audit(records: DataFrame, readings: DataFrame, documents: DataFrame) -> DataFrame:
+    """How many of the log's readings each store has, by the hour in which they first arrived.
+
+    Going by the data and not by checkpoints, this shows how far each writer has come and what it
+    dropped on the way. A reading is its device, variable and time to the millisecond.
+    """
+
+    def keys_of(rows: DataFrame, *more: Column) -> DataFrame:
+        time = floor_time("event_time", MILLISECOND).alias("event_time")
+        return rows.select(*SERIES, time, *more)
+
+    sent = materialize(keys_of(decode_readings(records).where(has_key()), F.col("log_time")))
+    may_match = has_key() & on_days_of(sent)
+    in_lake = keys_of(readings.where(may_match), F.lit(True).alias("lake"))
+    indexed = keys_of(with_search_fields(documents).where(may_match), F.lit(True).alias("index"))
+    return (
+        sent.unionByName(in_lake, allowMissingColumns=True)
+        .unionByName(indexed, allowMissingColumns=True)
+        .groupBy(*READING_KEY)
+        .agg(*(F.min(name).alias(name) for name in ("log_time", "lake", "index")))
+        .dropna(subset="log_time")
+        .groupBy(floor_time("log_time", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count("lake").alias("in_lake"),
+            F.count("index").alias("in_indexes"),
+            F.count_if(F.isnull("lake") & F.isnull("index")).alias("in_neither"),
+        )
+    )

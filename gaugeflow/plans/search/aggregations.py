@@ -1,13 +1,16 @@
-"""The aggregations that search dashboards draw: date histograms and facets."""
+"""The aggregations that search dashboards draw: date histograms, facets and field lists."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.columns import compute_once
+from gaugeflow.functions.json_text import entries, entry_shapes, json_type
 from gaugeflow.functions.times import EPOCH, Period, floor_time, shifted
 from gaugeflow.messages.documents import with_search_fields
 from gaugeflow.operators.ranking import top_per_group
+from gaugeflow.schemas import READING_COLUMNS
 
 # Each keyword field, and the typed column that holds its searchable term.
 KEYWORD_FIELDS = {
@@ -64,3 +67,20 @@ def top_terms(documents: DataFrame, count: int = 10) -> DataFrame:
     return leading.join(totals, facet).select(
         *facet, "term_rank", "term", "doc_count", others.alias("other_docs")
     )
+
+
+def unmapped_fields(documents: DataFrame) -> DataFrame:
+    """The fields beyond a reading's five that each index holds, by the JSON type they come in.
+
+    A search cluster types such a field by its first value, and may refuse whole documents that
+    bring it in another type. Only the documents that have one are parsed a second time for types.
+    """
+    keyed = compute_once(documents, keys=F.map_keys(entries("document")))
+    extended = keyed.where(F.size(F.array_except("keys", F.lit(READING_COLUMNS))) > 0)
+    fields = F.inline(F.arrays_zip("keys", entry_shapes("document"))).alias("field_name", "shape")
+    return (
+        extended.select("index_name", fields)
+        .where(~F.col("field_name").isin(READING_COLUMNS))
+        .groupBy("index_name", "field_name", json_type("shape").alias("json_type"))
+        .agg(F.count("*").alias("occurrences"))
+    )

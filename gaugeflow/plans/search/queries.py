@@ -49,6 +49,11 @@ def index_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregations.top_terms(fleet_at(spark, data_dir).index_docs())
 
 
+def index_unmapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that documents carry beyond those of the index template."""
+    return aggregations.unmapped_fields(fleet_at(spark, data_dir).index_docs())
+
+
 def index_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bulk bodies of at most 100, and list the lines written."""
     target = bulk.bulk_table(spark, new_work_folder(spark, "bulk"))

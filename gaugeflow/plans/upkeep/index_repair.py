@@ -35,7 +35,8 @@ def repair_indexes(
 
     shortfall = differences.withColumn("missing", F.col("lake_copies") - F.col("index_copies"))
     least_id = min(contents.read().agg(F.min("doc_id")).first()[0] or 0, 0)
-    added = documents_of(repeat_rows(shortfall, "missing"), prefix).withColumn(
+    lost = documents_of(shortfall.where(F.col("missing") > 0), prefix, keep=["missing"])
+    added = repeat_rows(lost, "missing").withColumn(
         "doc_id", (least_id - 1) - F.monotonically_increasing_id()
     )
 

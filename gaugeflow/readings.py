@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import all_present
+from gaugeflow.functions.columns import all_present, folded
 from gaugeflow.functions.numbers import clamp, is_finite
 from gaugeflow.functions.times import floor_time, shifted
 from gaugeflow.operators.as_of import as_of_join
@@ -93,7 +93,7 @@ def points_side_by_side(readings: DataFrame, variables: Sequence[str]) -> DataFr
 def status_reports(readings: DataFrame) -> DataFrame:
     """One ``status`` per device and time: trimmed, lower-cased, and the greatest if they differ."""
     reported = of_variable(readings, "status").where(all_present(*MESSAGE_KEY, "string_val"))
-    return reported.groupBy(*MESSAGE_KEY).agg(F.max(F.lower(F.trim("string_val"))).alias("status"))
+    return reported.groupBy(*MESSAGE_KEY).agg(F.max(folded("string_val")).alias("status"))
 
 
 def value_summary(value: Column | str = "double_val") -> list[Column]:

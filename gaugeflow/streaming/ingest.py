@@ -99,15 +99,20 @@ def start_index_writer(
     """Write each valid record, unchanged, to its daily index, and the others to the quarantine.
 
     Documents are flushed at every trigger, and a file is closed once it holds ``flush_size`` of
-    them. Nothing is buffered between triggers, so stopping loses nothing.
+    them. Nothing is buffered between triggers, so stopping loses nothing. A batch is parsed and
+    written in one pass; its rejects, which have no index, go on from there to the quarantine.
     """
+    staging = indexes.with_columns("log_time timestamp, value binary, reason string")
     if flush_size is not None:
-        indexes = indexes.with_rows_per_file(flush_size)
+        staging = staging.with_rows_per_file(flush_size)
 
     def flush(batch: Batch) -> None:
-        with cached(batch.rows) as routed:
-            batch.append_to(quarantine, routed.where(F.col("reason").isNotNull()), rebalance=True)
-            batch.append_to(indexes, routed.where(F.col("reason").isNull()))
+        written = staging.stage(batch.rows, rebalance=False)
+        unrouted = written.only([[None]])
+        if unrouted:
+            rejects = unrouted.read().withColumnRenamed("doc_id", "log_offset")
+            batch.append_to(quarantine, rejects, rebalance=True)
+        indexes.publish(written.without(unrouted), marks=batch.marks)
 
     routed = route_records(options.subscribe(spark, readings), prefix).drop("key")
     rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("value"))

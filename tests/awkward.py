@@ -32,6 +32,13 @@ VALUES = {
     "firmware": ["2.1", "2.10"],
     "log": ["Fan STALLED, fan ok", "Lüfter überlastet", "fanfare", "", 'say "hi"\n'],
 }
+SPARSE_VALUES = {
+    "door_open": ["true", " TRUE", "false", "false", "ajar", None],
+    "vibration": ["[3,-4.5]", "[0]", "[]", '[null,"2","x",[1],1e400]', "[1,", '{"a":1}', 7, None],
+    "rssi": [-95, -90.5, -90, -70, 0, NAN],
+    "RSSI ": [-70],
+}
+EXTRA_FIELDS = [{"origin": "replay"}, {"origin": 7, "Device_ID": None}, {"tags": ["a"], "": {}}]
 ODD_VALUES = [None, NAN, INF, -INF, -999, "n/a", "null"]
 UNREADABLE = [None, b"", b"42", b'[{"device_id": "a"}]', b'{"device_id": "a", "ev', b"\x1f\x8b\xff"]
 RANGES = [
@@ -48,7 +55,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     lake = _lake(chance)
     tables = {
-        "telemetry": (lake, LAKE_ROW),
+        "telemetry": (lake + _sparse_readings(random.Random(seed), lake), LAKE_ROW),
         "index_docs": (_documents(chance, lake), INDEX_DOC),
         "reading_messages": (_readings_log(chance, lake), LOG_RECORD),
         "raw_messages": (_raw_log(chance), LOG_RECORD),
@@ -100,6 +107,15 @@ def _lake(chance: random.Random) -> list[tuple]:
     return [*rows, (*reading("b", at(2), "co2", 800)[:5], 2026, 13, None)]
 
 
+def _sparse_readings(chance: random.Random, lake: list[tuple]) -> list[tuple]:
+    """Rarer variables, in some of the lake's messages and in a few of them twice."""
+    return [
+        reading(device, time, variable, chance.choice(values))
+        for variable, values in SPARSE_VALUES.items()
+        for device, time, *_ in chance.sample(lake, 200 * len(values))
+    ]
+
+
 def _documents(chance: random.Random, lake: list[tuple]) -> list[tuple]:
     documents = []
     for device, time, variable, text, number, *_ in lake:
@@ -113,6 +129,8 @@ def _documents(chance: random.Random, lake: list[tuple]) -> list[tuple]:
             fields.pop("string_val")
         copies = _pick(chance, [1, 0, 3], [20, 1, 1])
         documents += [(f"iot-data-{time:%Y_%m_%d}", json.dumps(fields))] * copies
+    for extra in EXTRA_FIELDS * 2:
+        documents.append(("iot-data-2026_01_01", json.dumps(wire("a", at(), "co2", 800) | extra)))
     return [(number, *document) for number, document in enumerate(documents)]
 
 
