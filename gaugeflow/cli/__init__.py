@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from gaugeflow.cli import reports, streams, upkeep
+from gaugeflow.cli import products, reports, streams, upkeep
 from gaugeflow.cli.commands import Commands
 from gaugeflow.sources.deployment import Locations
 
@@ -23,7 +23,7 @@ def main(words: Sequence[str] | None = None) -> None:
     parser = ArgumentParser("gaugeflow", description=__doc__, parents=[general], allow_abbrev=False)
     locations = Locations.load(chosen.deployment) if chosen.deployment else Locations()
     commands = Commands(parser, locations)
-    for group in (streams, upkeep, reports):
+    for group in (streams, upkeep, products, reports):
         group.add_commands(commands)
     arguments = parser.parse_args(words)
     arguments.run(arguments)

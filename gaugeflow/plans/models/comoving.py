@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import HOUR, bucket_number
 from gaugeflow.operators.components import connected_components
-from gaugeflow.operators.sizing import join_lookup
+from gaugeflow.operators.sizing import join_lookup, on_all_cores
 from gaugeflow.readings import bucket_means, last_settings
 from gaugeflow.schemas import DEVICE
 from gaugeflow.sources.scratch import materialize
 
-DEVICES_PER_BLOCK = 512
+DEVICES_PER_BLOCK = 1024
+TILE = ["site_id", "row", "column"]
 
 # A spread this small beside the squares that it is computed from is rounding, not movement.
 CONSTANT_BELOW = 1e-12
@@ -39,9 +40,14 @@ def comoving_groups(
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("device_id")
-        ids = tile["device_id"].to_numpy()
-        linked = _correlated(tile["buckets"], tile["means"], min_shared, min_correlation)
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in _star_links(linked)], columns=["a", "b"])
+        ids, histories = tile["device_id"].to_numpy(), _aligned(tile["buckets"], tile["means"])
+        rows, columns = (np.flatnonzero(tile["own"] == tile[side]) for side in ("row", "column"))
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[np.ix_(rows, columns)] = _correlated(
+            histories[:, rows], histories[:, columns], min_shared, min_correlation
+        )
+        stars = _star_links(linked | linked.T)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in stars], columns=["a", "b"])
 
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "mean")))
     members = materialize(
@@ -62,13 +68,14 @@ def comoving_groups(
         .select(
             *DEVICE,
             "site_id",
+            own.alias("own"),
             F.least(own, "other").alias("row"),
             F.greatest(own, "other").alias("column"),
             F.col("history.bucket").alias("buckets"),
             F.col("history.mean").alias("means"),
         )
     )
-    links = tiles.groupBy("site_id", "row", "column").applyInPandas(link, "a string, b string")
+    links = on_all_cores(tiles, TILE).groupBy(*TILE).applyInPandas(link, "a string, b string")
 
     roots = connected_components(links, "a", "b").withColumnRenamed("node", "device_id")
     grouped = members.join(roots, DEVICE, "left").select(
@@ -79,23 +86,30 @@ def comoving_groups(
     return sized.select(*grouped.columns, "group_size")
 
 
+def _aligned(buckets: pd.Series, means: pd.Series) -> np.ndarray:
+    """Two matrices of devices by buckets: 1 where there is a mean, and that mean, centred."""
+    rows = np.repeat(np.arange(len(buckets)), buckets.map(len))
+    seen, columns = np.unique(np.concatenate(buckets.tolist()), return_inverse=True)
+    histories = np.zeros((2, len(buckets), len(seen)))
+    histories[0, rows, columns] = 1
+    histories[1, rows, columns] = np.concatenate([own - np.median(own) for own in means])
+    return histories
+
+
 def _correlated(
-    buckets: pd.Series, means: pd.Series, min_shared: int, min_correlation: float
+    these: np.ndarray, those: np.ndarray, min_shared: int, min_correlation: float
 ) -> np.ndarray:
     """Which devices are linked. Sums over shared buckets are products with the presence matrix."""
-    rows = np.repeat(np.arange(len(buckets)), buckets.map(len))
-    seen, columns = np.unique(np.concatenate(buckets.tolist()), return_inverse=True)
-    present, value = np.zeros((2, len(buckets), len(seen)))
-    present[rows, columns] = 1
-    value[rows, columns] = np.concatenate([history - np.median(history) for history in means])
-
-    shared = present @ present.T
-    sums, squares, count = value @ present.T, np.square(value) @ present.T, np.maximum(shared, 1)
-    spread = squares - sums * sums / count
-    together = value @ value.T - sums * sums.T / count
-    varies = spread > CONSTANT_BELOW * squares
-    strong = together >= min_correlation * np.sqrt(np.abs(spread * spread.T))
-    return (shared >= min_shared) & varies & varies.T & strong
+    (has_x, x), (has_y, y) = these, those
+    shared = has_x @ has_y.T
+    count = np.maximum(shared, 1)
+    sum_x, sum_y = x @ has_y.T, has_x @ y.T
+    squares_x, squares_y = np.square(x) @ has_y.T, has_x @ np.square(y).T
+    spread_x, spread_y = squares_x - sum_x * sum_x / count, squares_y - sum_y * sum_y / count
+    together = x @ y.T - sum_x * sum_y / count
+    vary = (spread_x > CONSTANT_BELOW * squares_x) & (spread_y > CONSTANT_BELOW * squares_y)
+    strong = together >= min_correlation * np.sqrt(np.abs(spread_x * spread_y))
+    return (shared >= min_shared) & vary & strong
 
 
 def _star_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:

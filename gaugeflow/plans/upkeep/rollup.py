@@ -1,6 +1,6 @@
 """A daily rollup that is built from the lake once and then kept current from the log alone."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import utc_date
@@ -18,7 +18,7 @@ ROLLUP_ROW = (
     "device_id string, variable_id string, readings bigint, min_value double, max_value double, "
     "mean_value double, squared_deviation double, new_readings bigint, event_date date"
 )
-MERGED_THROUGH = "merged through log offset"
+MERGED_THROUGH = "last merged offset per log partition"
 
 
 def rollup_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -28,28 +28,38 @@ def rollup_table(spark: SparkSession, path: str) -> VersionedTable:
 def build_rollup(readings: DataFrame, rollup: VersionedTable) -> None:
     """Replace the rollup with one of these readings, and forget what was merged before."""
     days = _summarize(readings).withColumn("new_readings", F.lit(0))
-    rollup.overwrite(days, {MERGED_THROUGH: None})
+    rollup.overwrite(days, {MERGED_THROUGH: {}})
 
 
-def refresh_rollup(records: DataFrame, rollup: VersionedTable) -> None:
-    """Merge the records past the last merged offset, each into its own event day.
+def refresh_rollup(
+    records: DataFrame, rollup: VersionedTable, log_partition: Column | None = None
+) -> None:
+    """Merge the records past the last merged offsets, each into its own event day.
 
-    Only the days that they touch are read and rewritten, and the new offset is recorded in the same
-    step. Offsets must rise across the whole log, as they do on a ``FolderLog``.
+    Only the days that they touch are read and rewritten, and the new offsets are recorded in the
+    same step. For a log whose offsets rise only within its partitions, pass its ``partition()``.
     """
-    contents = rollup.contents()
-    merged_through = rollup.mark(MERGED_THROUGH)
-    if merged_through is not None:
-        records = records.where(F.col("log_offset") > merged_through)
-    last_offset = records.agg(F.max("log_offset")).first()[0]
-    if last_offset is None:
+    part = (F.lit(0) if log_partition is None else log_partition).cast("string")
+    contents, merged_through = rollup.contents(), rollup.mark(MERGED_THROUGH, {})
+    unmerged = records.where(_is_past(merged_through, part))
+    ends = dict(unmerged.groupBy(part).agg(F.max("log_offset")).collect())
+    if not ends:
         return
 
-    fresh = decode_readings(records.where(F.col("log_offset") <= last_offset))
+    fresh = decode_readings(unmerged.where(~_is_past(ends, part)))
     additions = materialize(_summarize(fresh).withColumn("new_readings", F.col("readings")))
     touched = contents.partitions_of(additions)
     merged = _merge(touched.read().unionByName(additions))
-    rollup.rewrite(touched, merged, {MERGED_THROUGH: last_offset})
+    rollup.rewrite(touched, merged, {MERGED_THROUGH: merged_through | ends})
+
+
+def _is_past(offsets: dict[str, int], part: Column) -> Column:
+    """True for the records after their partition's offset, and for those of other partitions."""
+    if not offsets:
+        return F.lit(True)
+    by_part = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))
+    offset = F.try_element_at(by_part, part)
+    return offset.isNull() | (F.col("log_offset") > offset)
 
 
 def daily_statistics(rollup: VersionedTable) -> DataFrame:

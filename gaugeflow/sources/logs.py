@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -65,6 +65,10 @@ class FolderLog:
         placed = records.withColumns({"log_offset": offset, "log_time": F.current_timestamp()})
         placed.select(*LOG_RECORD.names).write.parquet(self.path, "append", compression=COMPRESSION)
 
+    def partition(self) -> Column:
+        """The part of the log within which a record's offset tells its order: all of it."""
+        return F.lit(0)
+
     def end_offset(self, spark: SparkSession) -> int | None:
         """Offset of the last record; None for an empty log."""
         if not Folder(spark, self.path).exists():
@@ -122,6 +126,10 @@ class KafkaLog:
         """Put a batch of ``key`` and ``value`` pairs on the topic."""
         records.select("key", "value").write.save(format="kafka", **self.sink_options())
 
+    def partition(self) -> Column:
+        """The part of the log within which a record's offset tells its order."""
+        return F.col("log_offset") % 2**KAFKA_PARTITION_BITS
+
     def _shared_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 

@@ -4,7 +4,7 @@ Overwriting Parquet in place loses rows if the job dies halfway. Here every writ
 folder, and a small numbered file then lists the partition folders that make up the table::
 
     write=3f9c.../year=2026/month=1/day=2/part-....parquet
-    _versions/7.json
+    _versions/0/7.json
 
 Until that file exists, readers see the table as it was. The file also carries *marks*, such as the
 last micro-batch applied, so that data and progress are recorded together. Nothing is deleted:
@@ -29,6 +29,7 @@ from gaugeflow.sources.files import Folder
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LONGEST_WRITE = timedelta(days=1)
+VERSIONS_PER_FOLDER = 256
 
 # Where a row is stored.
 PLACE = ["file", "row"]
@@ -139,9 +140,11 @@ class VersionedTable:
 
     def version(self) -> int:
         """Number of changes published so far. Numbers have no gaps, so it is found by bisection."""
-        present, absent = 0, 1
-        while self.root.exists(_version_file(absent)):
-            present, absent = absent, 2 * absent
+        numbers = self._version_folders()
+        if not numbers:
+            return 0
+        first = numbers[-1] * VERSIONS_PER_FOLDER
+        present, absent = max(first - 1, 0), first + VERSIONS_PER_FOLDER
         while absent - present > 1:
             middle = (present + absent) // 2
             if self.root.exists(_version_file(middle)):
@@ -220,14 +223,19 @@ class VersionedTable:
         self.rewrite(self.contents(), rows, marks)
 
     def unused_folders(self, older_than: timedelta = LONGEST_WRITE) -> list[str]:
-        """Paths of the data folders that were replaced, or left behind by an interrupted job.
+        """Paths of the folders with old versions, replaced data or that of an interrupted job.
 
         Younger folders are not listed, since a running job may be about to publish them.
         """
         on_disk = self.root.matching(self._folder_pattern("*"), older_than)
         unused = set(on_disk).difference(self.contents().folders)
+        unused.update(f"_versions/{number}" for number in self._version_folders(older_than)[:-2])
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
+    def _version_folders(self, older_than: timedelta | None = None) -> list[int]:
+        names = self.root.matching("_versions/*", older_than)
+        return sorted(int(name.removeprefix("_versions/")) for name in names)
+
     def _folder_pattern(self, write: str) -> str:
         return "/".join([f"write={write}", *(f"{column}=*" for column in self.partition_by)])
 
@@ -238,4 +246,4 @@ class VersionedTable:
 
 
 def _version_file(version: int) -> str:
-    return f"_versions/{version}.json"
+    return f"_versions/{version // VERSIONS_PER_FOLDER}/{version}.json"

@@ -9,11 +9,13 @@ import pytest
 
 from gaugeflow.cli import main
 from gaugeflow.plans.dates import REPORT_DATE
+from gaugeflow.plans.upkeep.rollup import rollup_table
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import FolderLog
+from gaugeflow.sources.snapshot import FAULT_LABEL
 from gaugeflow.streaming.aggregates import latest_table
-from tests.support import assert_rows, at, deliver, log_records, reading, wire
+from tests.support import assert_rows, at, deliver, frame, lake_rows, log_records, reading, wire
 
 BACKLOG = ["--starting-position=earliest", "--until-caught-up"]
 
@@ -91,6 +93,29 @@ def test_one_deployment_file_serves_ingest_followers_and_reports(spark, tmp_path
     assert_rows(found.select("index_name", "double_val"), [("iot-data-2026_01_02", 30.0)])
 
 
+def test_stored_products_are_built_and_used_by_separate_commands(spark, tmp_path):
+    rows = [reading(device, at(), "temperature", value) for device, value in [("a", 22), ("b", 35)]]
+    lake_table(spark, str(tmp_path / "lake")).append(lake_rows(spark, rows))
+    verdicts = [(1, "a", at().date(), False), (2, "b", at().date(), True)]
+    frame(spark, verdicts, FAULT_LABEL).write.parquet(str(tmp_path / "labels"))
+    arrivals = [(at(hour), wire("a", at(), "temperature", 24)) for hour in (0, 1)]
+    deliver(FolderLog(str(tmp_path / "readings")), log_records(arrivals))
+    deliver(FolderLog(str(tmp_path / "raw")), log_records([(at(), {"device_id": "a", "v": 1})]))
+
+    run(tmp_path, "build-rollup", "lake", "rollup")
+    run(tmp_path, "refresh-rollup", "readings", "rollup", extra=["--since=2026-01-01T01:00"])
+    days = rollup_table(spark, str(tmp_path / "rollup")).read()
+    assert_rows(days.select("device_id", "mean_value"), [("a", 23.0), ("b", 35.0)])
+
+    run(tmp_path, "train-faults", "lake", "labels", "model", extra=["--before=2026-01-02"])
+    run(tmp_path, "score-faults", "lake", "model", "output", extra=["--day=2026-01-01"])
+    scores = spark.read.parquet(str(tmp_path / "output"))
+    assert_rows(scores.select("device_id", "predicted_faulty"), [("a", False), ("b", True)])
+
+    run(tmp_path, "dead-letters", "raw", "rejected", "recovered")
+    assert_rows(lake_table(spark, str(tmp_path / "recovered")).read(), [reading("a", at(), "v", 1)])
+
+
 def test_a_misspelled_location_is_refused(tmp_path):
     (tmp_path / "fleet.toml").write_text('lakes = "somewhere"')
     with pytest.raises(ValueError, match="unknown keys: lakes"):

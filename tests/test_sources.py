@@ -1,5 +1,6 @@
 """Tables, logs and scratch space."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -63,6 +64,18 @@ def test_the_latest_of_many_versions_is_found(table):
         assert table.version() == table.mark("number") == number
 
 
+def test_a_table_outlives_the_removal_of_its_unused_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugeflow.sources.tables.VERSIONS_PER_FOLDER", 2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part"])
+    for number in range(1, 8):
+        table.overwrite(frame(spark, [(number, "plain")], SCHEMA))
+        for folder in table.unused_folders(older_than=timedelta()):
+            shutil.rmtree(folder)
+        assert table.version() == number
+    assert_rows(table.read(), [(7, "plain")])
+    assert len(list(tmp_path.rglob("*.json"))) == 4
+
+
 def test_upserts_write_only_their_changes_until_a_partition_is_due(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key", "part").agg(F.sum("n").alias("n"))

@@ -21,6 +21,7 @@ from gaugeflow.plans.upkeep import (
 )
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
+from gaugeflow.sources.logs import KafkaLog, from_kafka
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.snapshot import DEVICE_SETTING, INDEX_DOC
 from tests.support import (
@@ -30,6 +31,7 @@ from tests.support import (
     dies_publishing,
     frame,
     lake_rows,
+    payload,
     reading,
     records,
     rows_of,
@@ -251,3 +253,14 @@ def test_rollup_merges_each_record_once_and_keeps_a_small_spread(spark, tmp_path
         days.select("readings", "mean_value", "stddev_value", "new_readings"),
         [(2, 1e9 + 2, 1.0, 1), (4, 0.1, 0.0, 1)],
     )
+
+
+def test_rollup_misses_nothing_from_a_log_partition_with_lower_offsets(spark, tmp_path):
+    table, log = rollup.rollup_table(spark, str(tmp_path / "rollup")), KafkaLog("broker", "topic")
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    places = [(0, 10**9), (1, 5), (1, 6), (2, 0)]
+    sent = [(None, payload(wire("a", at(), "v", 1)), *place, at()) for place in places]
+    for count in (2, 4, 4):
+        arrived = from_kafka(frame(spark, sent[:count], schema))
+        rollup.refresh_rollup(arrived, table, log.partition())
+    assert_rows(table.read().select("readings"), [[4]])
