@@ -1,6 +1,6 @@
 """Commands that change the stores."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import UTC, date, datetime
 
 from gaugeflow.cli.commands import (
@@ -41,9 +41,9 @@ def add_commands(commands: Commands) -> None:
 
     commands.add("refile", refile, "lake")
     commands.add("deduplicate", deduplicate, "lake", "keyless")
+    _add_day_options(commands.add("deduplicate-days", deduplicate_days, "lake"))
     command = commands.add("repair-indexes", repair_indexes, "lake", "indexes")
-    command.add_argument("--first-day", type=date.fromisoformat, required=True)
-    command.add_argument("--last-day", type=date.fromisoformat, required=True)
+    _add_day_options(command)
     add_prefix_option(command)
 
     command = commands.add("merge", merge, "readings", "lake", "quarantine")
@@ -110,6 +110,12 @@ def deduplicate(arguments: Namespace) -> None:
     repairs.deduplicate(lake_table(spark, arguments.lake), lake_table(spark, arguments.keyless))
 
 
+def deduplicate_days(arguments: Namespace) -> None:
+    """Leave one row per series and time on some UTC days."""
+    days = Period.of_days(arguments.first_day, arguments.last_day)
+    repairs.deduplicate_period(lake_table(session(), arguments.lake), days)
+
+
 def repair_indexes(arguments: Namespace) -> None:
     """Add lost and remove doubled documents, going by the lake."""
     differences = index_repair.repair_indexes(
@@ -149,3 +155,8 @@ def load_cluster(arguments: Namespace) -> None:
     documents = hits.in_indexes(index_table(session(), arguments.indexes).read(), arguments.pattern)
     refused = bulk.send_documents(documents.select("doc_id", "index_name", "document"), cluster)
     refused.groupBy("refusal").count().show(truncate=False)
+
+
+def _add_day_options(command: ArgumentParser) -> None:
+    command.add_argument("--first-day", type=date.fromisoformat, required=True)
+    command.add_argument("--last-day", type=date.fromisoformat, required=True)

@@ -21,6 +21,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys``. If those are few, the others are never shuffled."""
+    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -1,10 +1,15 @@
 """The recurring patterns in devices' free text, and the new or rare ones among them.
 
-Every line of every text is reduced to a pattern in two steps. Numbers and hexadecimal ids are
-masked by rule. Then the data decides what else is a parameter: where lines that agree in all other
-words show many different words in one place, the seldom ones among these become a wildcard. A word
-that is common in the fleet's logs is vocabulary and stays, so ``fan stalled`` and ``fan ok`` remain
-two patterns, and a line unlike any other stays as it is.
+Every line of every text is reduced to a pattern. Numbers and hexadecimal ids are masked by rule.
+Then the data decides what else varies. A *slot* is a place at which lines that agree in all other
+words show many different words:
+
+- If many of a slot's words are seldom, they are parameters like user names, and become wildcards.
+- The common words in slots are interchangeable, like the part and the event in ``fan stalled``. A
+  line that recurs keeps them. In the others they become wildcards too, so that an unusual
+  combination of familiar words alarms nobody.
+
+What stays new or rare is therefore a word or a wording that the fleet doesn't normally use.
 """
 
 from datetime import datetime
@@ -23,21 +28,29 @@ NUMBER_OR_ID = r"\b0x[0-9a-f]+\b|\b(?=[a-f]*\d)[0-9a-f]{8,}(?:-[0-9a-f]{4,})*+\b
 # Free text has words: it is no number, no nested JSON and no single keyword.
 FREE_TEXT = r'^(?!\{"|\[[-\d"\[{][^ ]*\]\z)\s*\S+\s+\S'
 
+# Punctuation that ends a word is split off, so that it doesn't make another word of it.
+PUNCTUATION = r"[,;:.!?](?= |\z)"
+
 LINE = ["variable_id", "line"]
+SLOT = ["context", "place"]
 
 
 def discover_patterns(
     readings: DataFrame,
     new_since: datetime,
     rare_share: float = 0.0001,
+    recurring_share: float = 0.002,
     min_variants: int = 5,
     common_word_lines: int = 10,
 ) -> DataFrame:
     """One row per variable and ``pattern``, with its spread, an example and flags for operators.
 
     A pattern ``is_new`` if it wasn't seen before ``new_since``. It ``is_rare`` if it occurred once,
-    or makes up at most ``rare_share`` of the variable's lines. A place becomes a wildcard if it
-    shows ``min_variants`` words that each occur in under ``common_word_lines`` distinct lines.
+    or makes up at most ``rare_share`` of the variable's lines. ``variants`` counts the distinct
+    lines behind it, and ``new_variants`` those of them that are new.
+
+    A line recurs from ``recurring_share`` of the variable's lines. A slot shows ``min_variants``
+    words or more, and a word is common if it occurs in ``common_word_lines`` distinct lines.
     """
     seen = materialize(
         _masked_lines(readings)
@@ -49,15 +62,24 @@ def discover_patterns(
             F.min("example").alias("example"),
         )
     )
-    templates = _generalize(seen.select(*LINE).distinct(), min_variants, common_word_lines)
     totals = seen.groupBy("variable_id").agg(F.sum("occurrences").alias("lines"))
     share = F.col("occurrences") / F.col("lines")
+    is_new = F.coalesce(F.col("first_seen") >= instant(new_since), F.lit(False))
+    distinct = seen.groupBy(*LINE).agg(
+        F.sum("occurrences").alias("occurrences"), F.min("first_seen").alias("first_seen")
+    )
+    judged = join_lookup(distinct, totals, ["variable_id"], "line").select(
+        *LINE, is_new.alias("is_new"), (share >= recurring_share).alias("recurs")
+    )
+    templates = _generalize(judged, min_variants, common_word_lines)
     patterns = (
-        seen.join(templates, LINE, "left")
-        .groupBy("variable_id", F.coalesce("template", "line").alias("pattern"))
+        join_lookup(seen, templates, LINE, "device_id")
+        .groupBy("variable_id", "pattern")
         .agg(
             F.sum("occurrences").alias("occurrences"),
             F.count_distinct("device_id").alias("devices"),
+            F.count_distinct("line").alias("variants"),
+            F.count_distinct(F.when(F.col("is_new"), F.col("line"))).alias("new_variants"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.min("example").alias("example"),
@@ -66,7 +88,7 @@ def discover_patterns(
     return join_lookup(patterns, totals, ["variable_id"], "pattern").select(
         *patterns.columns,
         share.alias("share"),
-        F.coalesce(F.col("first_seen") >= instant(new_since), F.lit(False)).alias("is_new"),
+        is_new.alias("is_new"),
         ((F.col("occurrences") == 1) | (share <= rare_share)).alias("is_rare"),
     )
 
@@ -83,25 +105,21 @@ def _masked_lines(readings: DataFrame) -> DataFrame:
 
 
 def _generalize(lines: DataFrame, min_variants: int, common_word_lines: int) -> DataFrame:
-    """The ``template`` of each distinct line that has a wildcard.
+    """Add the ``pattern`` of each distinct line.
 
     A place's context is the line without the word there. Taking that word's hash out of the line's
     hash gives it in constant time, however long the line is.
     """
-    words = F.split("line", " ")
+    words = F.split(F.regexp_replace("line", PUNCTUATION, " $0"), " ")
     hashes = F.transform(words, lambda word, place: F.xxhash64(word, place))
     line_hash = F.aggregate(hashes, F.xxhash64("variable_id"), lambda a, b: a.bitwiseXOR(b))
     hashed = lines.withColumn("line_hash", line_hash)
-    places = hashed.select("line_hash", F.posexplode(words).alias("place", "word"))
-
-    usage = places.groupBy("word").agg(F.count_distinct("line_hash").alias("lines"))
-    context = F.col("line_hash").bitwiseXOR(F.xxhash64("word", "place"))
-    common = usage.where(F.col("lines") >= common_word_lines)
-    seldom = join_lookup(places, common, ["word"], "line_hash", "left_anti")
-    seldom = materialize(seldom.withColumn("context", context))
-    variants = seldom.groupBy("context", "place").count().where(F.col("count") >= min_variants)
+    places = hashed.select(
+        "line_hash", "is_new", "recurs", F.posexplode(words).alias("place", "word")
+    ).withColumn("context", F.col("line_hash").bitwiseXOR(F.xxhash64("word", "place")))
+
     wildcards = (
-        seldom.join(variants, ["context", "place"], "left_semi")
+        _varying(places, min_variants, common_word_lines)
         .groupBy("line_hash")
         .agg(F.collect_list("place").alias("wildcards"))
     )
@@ -109,6 +127,25 @@ def _generalize(lines: DataFrame, min_variants: int, common_word_lines: int) ->
         words,
         lambda word, place: F.when(F.array_contains("wildcards", place), WILDCARD).otherwise(word),
     )
-    return hashed.join(wildcards, "line_hash").select(
-        *LINE, F.array_join(generalized, " ").alias("template")
+    pattern = F.regexp_replace(F.array_join(generalized, " "), f" ({PUNCTUATION})", "$1")
+    marked = hashed.join(wildcards, "line_hash", "left")
+    return marked.select(*lines.columns, pattern.alias("pattern"))
+
+
+def _varying(places: DataFrame, min_variants: int, common_word_lines: int) -> DataFrame:
+    """The places that hold a parameter, or an interchangeable word in a line that doesn't recur."""
+    vocabulary = places.groupBy("word").agg(
+        (F.count_distinct("line_hash") < common_word_lines).alias("is_seldom"),
+        F.bool_and("is_new").alias("is_new_word"),
+    )
+    placed = materialize(join_lookup(places, vocabulary, ["word"], "line_hash"))
+    slots = (
+        placed.groupBy(*SLOT)
+        .agg(F.count("*").alias("variants"), F.count_if("is_seldom").alias("seldom_variants"))
+        .where(F.col("variants") >= min_variants)
     )
+    in_slots = join_lookup(placed, slots, SLOT, "line_hash")
+    parameters = in_slots.where(F.col("is_seldom") & (F.col("seldom_variants") >= min_variants))
+    familiar = in_slots.where(~F.col("is_seldom") & ~F.col("is_new_word")).select("word").distinct()
+    exchanged = join_lookup(placed.where(~F.col("recurs")), familiar, ["word"], "line_hash")
+    return parameters.select("line_hash", "place").union(exchanged.select("line_hash", "place"))

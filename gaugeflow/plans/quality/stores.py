@@ -35,6 +35,16 @@ def quality_scorecard(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def daily_contents(readings: DataFrame) -> DataFrame:
+    """What a store holds per UTC day and variable, to check a writer after a start or an outage."""
+    return readings.groupBy(utc_date("event_time").alias("event_date"), "variable_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("device_id").alias("devices"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+
+
 def daily_store_counts(readings: DataFrame, documents: DataFrame) -> DataFrame:
     """Per series and UTC event day, each store's rows and a summary of the lake's finite values.
 

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_of
-from gaugeflow.schemas import DAY_PARTITION, READING_KEY, SERIES
+from gaugeflow.schemas import DAY_PARTITION, SERIES
 from gaugeflow.sources.tables import PLACE, Contents, Partition, VersionedTable
 
 COMPACTED_FILE_BYTES = 1024**3
 
+# Most questions are about a few variables, and in this order they skip the others' row groups.
+LAKE_ORDER = ("variable_id", "device_id", "event_time")
+
 
 class CompactionMismatch(RuntimeError):
     """The rewritten files don't hold as many rows as the old ones, so they were not published."""
@@ -28,7 +31,7 @@ def compact_days(
     contents = lake.contents()
     if days is not None:
         contents = contents.only((d.year, d.month, d.day) if d else (None,) * 3 for d in days)
-    compact(contents, READING_KEY, target_file_bytes)
+    compact(contents, LAKE_ORDER, target_file_bytes)
 
 
 def compact(

@@ -60,6 +60,7 @@ def upsert_corrections(
         F.count("*").alias("copies"),
         F.min(_values()).alias("least"),
         F.max(_values()).alias("greatest"),
+        F.collect_set(F.struct(*DAY_PARTITION)).alias("filed_under"),
     )
     winners = incoming.groupBy(*READING_KEY).agg(F.max_by(_values(), "log_offset").alias("winner"))
     winner, is_new = F.col("winner"), F.col("copies").isNull()
@@ -71,11 +72,13 @@ def upsert_corrections(
             "winner.*",
             F.when(is_new, "inserted").otherwise("updated").alias("action"),
             F.coalesce("copies", F.lit(0)).alias("rows_replaced"),
+            "filed_under",
         )
     )
 
-    corrected = broadcast_if_small(changes.where(F.col("action") == "updated").select(*READING_KEY))
-    touched = contents.partitions_of(candidates.join(corrected, READING_KEY, "left_semi"))
+    updates = changes.where(F.col("action") == "updated")
+    touched = contents.partitions_of(updates.select(F.inline("filed_under")))
+    corrected = broadcast_if_small(updates.select(*READING_KEY))
     kept = touched.read().join(corrected, READING_KEY, "left_anti")
     lake.amend(touched, kept, added=with_day_partition(changes))
     return changes.select(*READING_COLUMNS, "action", "rows_replaced")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import is_finite
+from gaugeflow.functions.times import Period
 from gaugeflow.operators.tallies import side_by_side
 from gaugeflow.plans.upkeep.handover import hand_over
 from gaugeflow.readings import has_key
@@ -52,6 +53,17 @@ def deduplicate(lake: VersionedTable, keyless: VersionedTable) -> DataFrame:
     return write_deduplicated(contents.read(), lake, keyless, contents)
 
 
+def deduplicate_period(lake: VersionedTable, period: Period) -> None:
+    """Like ``deduplicate``, for the readings of a period, so that a daily run shuffles only a day.
+
+    They are found wherever they are filed. All other rows stay, those without a whole key too.
+    """
+    contents, is_due = lake.contents(), has_key() & period.contains("event_time")
+    touched = contents.partitions_of(contents.read().where(is_due))
+    settled = with_day_partition(one_row_per_key(touched.read().where(is_due)))
+    lake.amend(touched, touched.read().where(~is_due), added=settled)
+
+
 def refile_misplaced(lake: VersionedTable) -> DataFrame:
     """Move rows that are stored under another day than their UTC event day.
 

@@ -61,8 +61,8 @@ def expire_detail(
         .withColumn("event_date", utc_date("hour_start"))
     )
     archived = archive.stage(summaries)
-    kept = lake.stage(touched.read().where(F.col("event_time").isNull() | ~is_old))
-    hand_over(lake, kept, touched, archive, archived)
+    kept = touched.read().where(F.col("event_time").isNull() | ~is_old)
+    hand_over(lake, lake.stage(kept, rebalance=False), touched, archive, archived)
 
 
 def archived_hours(archive: VersionedTable) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators.sizing import broadcast_if_small
+from gaugeflow.operators.sizing import of_keys
 from gaugeflow.sources.tables import Contents, VersionedTable
 
 WRITES_BEFORE_MERGE = 32
@@ -44,10 +44,7 @@ class KeyedTable(VersionedTable):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows of the given keys. Those of other keys are dropped before any shuffle."""
         contents = self.contents()
-        if not contents:
-            return contents.read()
-        wanted = broadcast_if_small(keys.distinct())
-        return self.merge(contents.read().join(wanted, keys.columns, "left_semi"))
+        return self.merge(of_keys(contents.read(), keys)) if contents else contents.read()
 
     def upsert(
         self,

@@ -10,6 +10,7 @@ from gaugeflow.functions.numbers import robust_score
 from gaugeflow.functions.times import HOUR, block_of_day
 from gaugeflow.messages.wire import decode_readings
 from gaugeflow.operators.quantiles import median_and_mad
+from gaugeflow.operators.sizing import is_small, join_lookup, of_keys
 from gaugeflow.operators.timeline import (
     even_slices,
     greatest_before,
@@ -22,7 +23,7 @@ from gaugeflow.schemas import READING_KEY, SERIES
 from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import Log
 from gaugeflow.sources.tables import VersionedTable
-from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches, start_file_sink
+from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches
 
 RANGE_ALERT = (
     "log_offset bigint, device_id string, variable_id string, event_time timestamp, "
@@ -33,7 +34,12 @@ ALERT_STATE = (
     "outside boolean, raised boolean"
 )
 BASELINE = "device_id string, variable_id string, day_block int, median_value double, mad double"
+BASELINE_KEY = [*SERIES, "day_block"]
 BASELINE_BLOCK = 3 * HOUR
+BASELINE_ALERT = (
+    "log_offset bigint, device_id string, variable_id string, event_time timestamp, "
+    "double_val double, median_value double, mad double, score double"
+)
 
 
 def range_alert_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -118,31 +124,46 @@ def learn_baselines(history: DataFrame, min_points: int = 8) -> DataFrame:
     block = {"day_block": block_of_day("event_time", BASELINE_BLOCK)}
     usual = median_and_mad(
         points(history).withColumns(block),
-        [*SERIES, "day_block"],
+        BASELINE_KEY,
         "value",
         sized_by=measurements(history).withColumns(block),
     )
     return usual.where(F.col("group_size") >= min_points).drop("group_size")
 
 
+def baseline_alert_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, BASELINE_ALERT)
+
+
 def start_baseline_alerts(
     spark: SparkSession,
     readings: Log,
     baselines: VersionedTable,
-    path: str,
+    alerts: VersionedTable,
     options: StreamOptions,
     threshold: float = 5.0,
 ) -> StreamingQuery:
     """Append the readings that are unusual for their series at that time of day.
 
-    The baselines are those stored when the stream starts; it never changes them.
+    The baselines are those stored when the stream starts; it never changes them. If they are too
+    many to broadcast, each batch picks out those that it needs.
     """
-    score = robust_score("double_val", "median_value", "mad").alias("score")
-    unusual = (
-        measurements(decode_readings(options.subscribe(spark, readings)))
-        .withColumn("day_block", block_of_day("event_time", BASELINE_BLOCK))
-        .join(baselines.read(), [*SERIES, "day_block"])
-        .select("log_offset", *READING_KEY, "double_val", "median_value", "mad", score)
-        .where(F.abs("score") > threshold)
-    )
-    return start_file_sink(unusual, options, path)
+    stored = baselines.read()
+    can_broadcast = is_small(stored)
+
+    def send(batch: Batch, compared: DataFrame) -> None:
+        scored = compared.withColumn("score", robust_score("double_val", "median_value", "mad"))
+        batch.append_to(alerts, scored.where(F.abs("score") > threshold), rebalance=True)
+
+    def judge(batch: Batch) -> None:
+        if can_broadcast:
+            send(batch, batch.rows.join(F.broadcast(stored), BASELINE_KEY))
+            return
+        with cached(batch.rows) as fresh:
+            needed = of_keys(stored, fresh.select(*BASELINE_KEY))
+            send(batch, join_lookup(fresh, needed, BASELINE_KEY, "log_offset"))
+
+    values = measurements(decode_readings(options.subscribe(spark, readings)))
+    block = block_of_day("event_time", BASELINE_BLOCK).alias("day_block")
+    placed = values.select("log_offset", *READING_KEY, "double_val", block)
+    return start_batches(placed, options, alerts, judge)

@@ -108,7 +108,11 @@ class BaselineAlerts(Follower):
         if baselines.version() == 0:
             baselines.overwrite(alerts.learn_baselines(self.fleet.telemetry()))
         log = self.fleet.readings_log()
-        return [alerts.start_baseline_alerts(self.spark, log, baselines, self.result_path, options)]
+        sent = alerts.baseline_alert_table(self.spark, self.result_path)
+        return [alerts.start_baseline_alerts(self.spark, log, baselines, sent, options)]
+
+    def result(self) -> DataFrame:
+        return alerts.baseline_alert_table(self.spark, self.result_path).read()
 
 
 class AdaptiveScores(Follower):

@@ -203,3 +203,23 @@ def test_log_patterns_keep_vocabulary_and_generalize_parameters(spark):
         ],
     )
     assert sum(row[0] for row in rows_of(patterns.select("share"))) == pytest.approx(1)
+
+
+def test_log_patterns_flag_a_new_word_but_not_a_new_combination(spark):
+    # The log lines are made up for this test.
+    parts, events = ([f"{kind}-{letter}" for letter in "ghijklmnopq"] for kind in ("part", "event"))
+    usual, unusual = "part-g event-g, check soon", "part-q event-q, check soon"
+    lines = [f"{part} {event}, check soon" for part in parts for event in events]
+    earlier = "\n".join([line for line in lines if line != unusual] + [usual] * 999)
+    later = f"{unusual}\npart-h exploded, check soon"
+    rows = [reading("a", at(), "log", earlier), reading("a", at(days=2), "log", later)]
+
+    patterns = log_patterns.discover_patterns(lake_rows(spark, rows), new_since=at(days=1))
+    assert_rows(
+        patterns.select("pattern", "occurrences", "variants", "new_variants", "is_new", "is_rare"),
+        [
+            (usual, 1000, 1, 0, False, False),
+            ("<*> <*>, check soon", 120, 120, 1, False, False),
+            ("<*> exploded, check soon", 1, 1, 1, True, True),
+        ],
+    )

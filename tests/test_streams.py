@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.plain_sql import plain_sql
 from gaugeflow.schemas import LOG_RECORD
+from gaugeflow.settings import BROADCAST_ROW_LIMIT
 from gaugeflow.sources.logs import FolderLog
 from gaugeflow.sources.snapshot import Snapshot
 from gaugeflow.streaming import adaptive, aggregates, alerts, derived, presence
@@ -131,12 +132,15 @@ def test_range_alerts(spark, replay):
     replay.check(sent.read(), "stream_range_alerts")
 
 
-def test_baseline_alerts(spark, replay):
-    baselines, sink = alerts.baseline_table(spark, replay.path("baselines")), replay.path("alerts")
+@pytest.mark.parametrize("broadcast_limit", [0, 100_000])
+def test_baseline_alerts(spark, replay, configure, broadcast_limit):
+    configure(BROADCAST_ROW_LIMIT, broadcast_limit)
+    baselines = alerts.baseline_table(spark, replay.path("baselines"))
     baselines.overwrite(alerts.learn_baselines(Snapshot(spark, replay.data_dir).telemetry()))
-    arguments = (spark, replay.log, baselines, sink, replay.options)
-    replay.run(lambda: alerts.start_baseline_alerts(*arguments))
-    replay.check(spark.read.parquet(sink), "stream_baseline_alerts")
+    sent = alerts.baseline_alert_table(spark, replay.path("alerts"))
+    arguments = (spark, replay.log, baselines, sent, replay.options)
+    replay.run(lambda: alerts.start_baseline_alerts(*arguments), crash_at=sent)
+    replay.check(sent.read(), "stream_baseline_alerts")
 
 
 def test_silence_alerts(spark, replay):

@@ -161,6 +161,14 @@ def test_deduplication_sets_keyless_rows_aside_exactly_once(spark, tmp_path, lak
     assert_rows(keyless.read(), [NULL_ROW] * 2)
 
 
+def test_deduplicating_a_period_leaves_all_other_rows(lake):
+    others = [reading("a", at(days=1), "v", 1), reading(None, at(), "v", 1)] * 2
+    others.append(reading("a", None, "v", 1, filed_under=at()))
+    store(lake, [reading("a", at(), "v", 1), reading("a", at(), "v", 2, at(days=1)), *others])
+    repairs.deduplicate_period(lake, Period(at(), at(days=1)))
+    assert_rows(lake.read(), [reading("a", at(), "v", 2), *others])
+
+
 def test_refiling_empties_wrong_partitions_and_then_has_nothing_to_do(lake):
     misfiled = [reading("a", at(23), "v", 1, at(days=1)), reading("a", None, "v", 2, at(days=1))]
     store(lake, misfiled)
