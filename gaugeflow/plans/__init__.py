@@ -1,5 +1,5 @@
 """Batch jobs, one package per subject.
 
 In each package, the modules hold functions over DataFrames and tables. ``queries`` runs them on a
-snapshot folder with standard parameters, and a ``.sql`` file states a query's result in plain SQL.
+fleet's data with standard parameters, and a ``.sql`` file states a query's result in plain SQL.
 """

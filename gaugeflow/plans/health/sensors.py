@@ -41,7 +41,8 @@ def violation_episodes(
     """Runs of points on one side of the normal range, with the worst value and the recovery."""
     value = F.col("value")
     side = F.when(value < F.col("min_value"), "low").when(value > F.col("max_value"), "high")
-    sided = with_range(points(readings), ranges).select(
+    watched = points(with_range(readings, ranges, "left_semi"))
+    sided = with_range(watched, ranges).select(
         *READING_KEY, value, side.otherwise("normal").alias("side")
     )
     extremes = {"least": (F.min, "value"), "greatest": (F.max, "value")}

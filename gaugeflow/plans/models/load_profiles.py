@@ -27,7 +27,9 @@ CLUSTERING_STARTS = 8
 def _profiles(readings: DataFrame, *keys: Column) -> DataFrame:
     """The mean power in each block of the day, per device and key; none if a block is empty."""
     block = block_of_day("event_time", BLOCK)
-    means = [F.avg(F.when(F.col("block") == number, F.col("value"))) for number in BLOCKS]
+    in_blocks = (F.when(F.col("block") == number, F.col("value")) for number in BLOCKS)
+    # The sum of garbage near the greatest double overflows, but a profile must stay finite.
+    means = [F.least(F.avg(watts), F.max(watts)) for watts in in_blocks]
     return (
         power_points(readings)
         .withColumn("block", block)
@@ -57,7 +59,9 @@ def usage_clusters(readings: DataFrame, clusters: int = 4) -> DataFrame:
     """
     mean = sum_of(F.col("vector")[block] for block in BLOCKS) / len(BLOCKS)
     shape = F.transform("vector", lambda watts: watts / mean)
-    shapes = materialize(_profiles(readings).select(*DEVICE, shape.alias("shape")))
+    of_peak = F.transform("vector", lambda watts: watts / F.array_max("vector"))
+    scaled = _profiles(readings).withColumn("vector", of_peak)
+    shapes = materialize(scaled.select(*DEVICE, shape.alias("shape")))
 
     if shapes.select("shape").distinct().limit(clusters + 1).count() <= clusters:
         assigned = shapes.withColumn("cluster", F.col("shape"))

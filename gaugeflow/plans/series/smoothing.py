@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import ColumnOrName
+from gaugeflow.functions.numbers import clamp
 from gaugeflow.functions.times import HOUR, bucket_number, bucket_start, elapsed
 from gaugeflow.operators.timeline import SLICE, look_around, previous
 from gaugeflow.operators.trailing import with_trailing_stats
@@ -61,9 +62,11 @@ def smooth_exponentially(readings: DataFrame, half_life: timedelta = 2 * HOUR) -
         F.max("event_time").alias("end_time"),
         F.max("first_value").alias("first_value"),
         F.max_by("local", "event_time").alias("local"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
     )
     difference = F.col("level_before") - F.col("first_value")
-    inherited = F.coalesce(difference * _decay("time_before", "event_time", half_life), F.lit(0.0))
+    inherited = F.zeroifnull(difference * _decay("time_before", "event_time", half_life))
     return sliced.join(_levels_before(endings, half_life), [*SERIES, SLICE], "left").select(
         *READING_KEY, "value", (F.col("local") + inherited).alias("smoothed")
     )
@@ -85,12 +88,13 @@ def _levels_before(endings: DataFrame, half_life: timedelta) -> DataFrame:
     opens_next_era = F.lag("era").over(along) == F.col("era") - 1
     carried = F.when(opens_next_era, F.lag("era_sum").over(along) * 0.5**HALF_LIVES_PER_ERA)
     level = (F.col("era_sum") + F.zeroifnull(F.first("carried").over(this_era))) / to_era_end
+    seen_range = F.min("least").over(along), F.max("greatest").over(along)
     return (
         endings.withColumn("era", bucket_number("end_time", era))
         .withColumn("time_before", F.lag("end_time").over(along))
         .withColumn("era_sum", F.sum(share).over(this_era))
         .withColumn("carried", carried)
-        .withColumn("level", level)
+        .withColumn("level", clamp(level, *seen_range))
         .select(*SERIES, SLICE, "time_before", F.lag("level").over(along).alias("level_before"))
     )
 

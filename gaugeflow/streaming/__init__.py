@@ -6,4 +6,6 @@ query. How the log is cut into micro-batches, and where a job is restarted, neve
 Jobs whose state expires with a watermark use Spark's state store. Jobs that must accept any
 lateness, or follow a series in order, keep their state in a table instead: the state store would
 grow without end, or hand a busy series to a single task.
+
+``followers`` wires each job to its tables, for the command line and the ready-made queries.
 """

@@ -84,6 +84,13 @@ def test_scaled_copies_share_a_cluster_when_there_are_few_shapes(spark):
     assert_rows(clusters, [("a", 0, 2, 0.0), ("b", 1, 1, 0.0), ("c", 0, 2, 0.0)])
 
 
+def test_profiles_survive_values_at_the_ends_of_the_doubles(spark):
+    levels = {"huge": 1.7e308, "tiny": 5e-324, "usual": 500}
+    rows = [reading(d, at(hour), "power", levels[d]) for d in levels for hour in range(24)]
+    clusters = load_profiles.usage_clusters(lake_rows(spark, rows))
+    assert_rows(clusters, [(device, 0, 3, 0.0) for device in levels])
+
+
 def test_groups_follow_chains_across_the_blocks_of_a_large_site(spark):
     def wave(phase):
         return [1000 + 10 * np.sin(bucket * np.pi / 8 + phase) for bucket in range(32)]

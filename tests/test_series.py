@@ -56,6 +56,11 @@ def test_smoothing_with_a_short_half_life_and_gaps_of_decades(spark):
     assert_rows(smooth_exponentially(rows, half_life=MINUTE), expected)
 
 
+def test_smoothing_leaves_a_constant_series_exactly_as_it_is(spark):
+    rows = lake_rows(spark, [reading("a", at(0.7 * step), "v", 0.1) for step in range(200)])
+    assert set(rows_of(smooth_exponentially(rows).select("smoothed"))) == {(0.1,)}
+
+
 def test_drift_ignores_error_codes_repeats_and_other_periods(spark):
     values = [-999 if hour % 25 == 3 else 21 + 0.2 * hour / 24 for hour in range(240)]
     rows = [reading("a", at(hour), "t", value) for hour, value in enumerate(values)] * 2
