@@ -7,6 +7,7 @@ from gaugeflow.cli.commands import (
     SHOWN_ROWS,
     Commands,
     add_cluster_options,
+    add_optional_locations,
     add_prefix_option,
     search_cluster,
     session,
@@ -15,10 +16,12 @@ from gaugeflow.functions.times import HOUR, Period
 from gaugeflow.messages.wire import encode_readings
 from gaugeflow.plans.search import bulk, hits
 from gaugeflow.plans.upkeep import backfill, compaction, index_repair, merging, repairs, retention
+from gaugeflow.sources.files import Folder
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import open_log
 from gaugeflow.sources.quarantine import quarantine_table
+from gaugeflow.sources.tables import unused_folders_at
 
 MEBIBYTE = 1024**2
 
@@ -37,7 +40,7 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--before", type=date.fromisoformat, required=True)
     add_prefix_option(command)
     commands.add("purge", purge, "lake", "indexes", "settings", "deletions")
-    commands.add("unused", list_unused, "lake", "indexes")
+    add_optional_locations(commands.add("unused", list_unused), "lake", "indexes", "outputs")
 
     commands.add("refile", refile, "lake")
     commands.add("deduplicate", deduplicate, "lake", "keyless")
@@ -48,7 +51,7 @@ def add_commands(commands: Commands) -> None:
 
     command = commands.add("merge", merge, "readings", "lake", "quarantine")
     command.add_argument("--corrections", action="store_true", help="let a key's last record win")
-    commands.add("backfill", fill_from_raw, "raw", "lake", "held")
+    _add_day_options(commands.add("backfill", fill_from_raw, "raw", "lake", "held"))
     commands.add("republish", republish, "lake", "readings")
     command = commands.add("load-cluster", load_cluster, "indexes", "cluster")
     command.add_argument("--pattern", default="*", help="of the index names")
@@ -93,9 +96,13 @@ def purge(arguments: Namespace) -> None:
 
 
 def list_unused(arguments: Namespace) -> None:
-    """List the stores' folders that are over a day old and no longer in use."""
-    for table in (lake_table(session(), arguments.lake), index_table(session(), arguments.indexes)):
-        for folder in table.unused_folders():
+    """List the folders of stores and followers that are over a day old and no longer in use."""
+    tables = [arguments.lake, arguments.indexes]
+    if arguments.outputs:
+        outputs = Folder(session(), arguments.outputs)
+        tables += [f"{outputs.path}/{name}" for name in outputs.matching("*/*")]
+    for table in filter(None, tables):
+        for folder in unused_folders_at(session(), table):
             print(folder)
 
 
@@ -112,8 +119,7 @@ def deduplicate(arguments: Namespace) -> None:
 
 def deduplicate_days(arguments: Namespace) -> None:
     """Leave one row per series and time on some UTC days."""
-    days = Period.of_days(arguments.first_day, arguments.last_day)
-    repairs.deduplicate_period(lake_table(session(), arguments.lake), days)
+    repairs.deduplicate_period(lake_table(session(), arguments.lake), _days(arguments))
 
 
 def repair_indexes(arguments: Namespace) -> None:
@@ -121,7 +127,7 @@ def repair_indexes(arguments: Namespace) -> None:
     differences = index_repair.repair_indexes(
         index_table(session(), arguments.indexes),
         lake_table(session(), arguments.lake).read(),
-        Period.of_days(arguments.first_day, arguments.last_day),
+        _days(arguments),
         arguments.prefix,
     )
     differences.groupBy("action").count().show()
@@ -139,7 +145,8 @@ def fill_from_raw(arguments: Namespace) -> None:
     """Rebuild days of the lake from raw messages, publishing those that pass their audit."""
     spark = session()
     lake, held = lake_table(spark, arguments.lake), backfill.held_table(spark, arguments.held)
-    backfill.backfill(open_log(arguments.raw).read(spark), lake, held).show(SHOWN_ROWS)
+    records = open_log(arguments.raw).read(spark)
+    backfill.backfill(records, lake, held, _days(arguments)).show(SHOWN_ROWS)
 
 
 def republish(arguments: Namespace) -> None:
@@ -160,3 +167,7 @@ def load_cluster(arguments: Namespace) -> None:
 def _add_day_options(command: ArgumentParser) -> None:
     command.add_argument("--first-day", type=date.fromisoformat, required=True)
     command.add_argument("--last-day", type=date.fromisoformat, required=True)
+
+
+def _days(arguments: Namespace) -> Period:
+    return Period.of_days(arguments.first_day, arguments.last_day)

@@ -26,6 +26,12 @@ def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``of_keys`` if the keys are few, and otherwise all rows, to thin out a later shuffle."""
+    keys = keys.distinct()
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fleet health reports on a fleet's lake."""
+"""Health reports on a fleet's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_present
-from gaugeflow.functions.times import DAY, MILLISECOND, floor_time, micros, micros_between
+from gaugeflow.functions.times import DAY, MILLISECOND, Period, floor_time, micros, micros_between
 from gaugeflow.messages.raw import normalize
 from gaugeflow.schemas import DAY_PARTITION, MESSAGE_KEY
 from gaugeflow.sources.lake import lake_table, stored_date, with_day_partition
@@ -25,21 +25,26 @@ def backfill(
     records: DataFrame,
     lake: VersionedTable,
     held: VersionedTable,
+    days: Period | None = None,
     max_clock_error: timedelta = 7 * DAY,
     max_suspect_percent: int = 1,
 ) -> DataFrame:
     """Stage the records' readings by day, and publish the days with few enough suspect ones.
 
     A reading is suspect without a device or a time, or with a time too far from its arrival. A
-    published day takes the place of that day in the lake, so the records must cover it fully. Its
-    staged files become the lake's without being copied. Returns the audit, one row per day.
+    published day takes the place of that day in the lake, so the records must cover it fully;
+    ``days`` limits the job to the whole UTC days for which they do. Staged files become the lake's
+    without being copied. Returns the audit, one row per day.
     """
     readings = normalize(records, keep=["log_time"]).withColumn(
         "event_time", floor_time("event_time", MILLISECOND)
     )
+    if days is not None:
+        readings = readings.where(days.contains("event_time"))
     plausible = F.abs(micros_between("log_time", "event_time")) <= micros(max_clock_error)
     marked = readings.withColumn("suspect", ~(all_present(*MESSAGE_KEY) & plausible))
-    staged = lake.with_columns(SUSPECT).stage(with_day_partition(marked))
+    # A log is in order of arrival, so each task holds mostly one day without a shuffle.
+    staged = lake.with_columns(SUSPECT).stage(with_day_partition(marked), rebalance=False)
 
     passes = 100 * F.col("suspect_rows") <= max_suspect_percent * F.col("staged_rows")
     audit = materialize(

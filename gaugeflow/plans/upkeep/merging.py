@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.functions.times import on_days_of
 from gaugeflow.messages.wire import decode_readings
-from gaugeflow.operators.sizing import broadcast_if_small, is_small
+from gaugeflow.operators.sizing import broadcast_if_small, prefiltered
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION, MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.lake import with_day_partition
@@ -31,7 +31,7 @@ def replay_missing(
     stored_keys = _possible_matches(before.read(), incoming).select(*READING_KEY).distinct()
     first = incoming.groupBy(*READING_KEY).agg(F.min_by(_values(), "log_offset").alias("first"))
     missing = first.join(stored_keys, READING_KEY, "left_anti").select(*READING_KEY, "first.*")
-    inserted = lake.stage(with_day_partition(missing))
+    inserted = lake.stage(with_day_partition(missing), rebalance=False)
     lake.publish(inserted)
 
     is_new = F.col("is_new")
@@ -90,11 +90,7 @@ def _values() -> Column:
 
 def _possible_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Drop the stored rows that can be ruled out without shuffling the lake."""
-    same_days = stored.where(on_days_of(incoming))
-    messages = incoming.select(*MESSAGE_KEY).distinct()
-    if is_small(messages):
-        return same_days.join(F.broadcast(messages), MESSAGE_KEY, "left_semi")
-    return same_days
+    return prefiltered(stored.where(on_days_of(incoming)), incoming.select(*MESSAGE_KEY))
 
 
 def _keyed_readings(records: DataFrame, quarantine: VersionedTable) -> DataFrame:

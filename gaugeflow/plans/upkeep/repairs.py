@@ -76,8 +76,9 @@ def refile_misplaced(lake: VersionedTable) -> DataFrame:
     flows = materialize(contents.read().groupBy(*DAY_PARTITION, right.alias("right")).count())
     moves = flows.where(stored != F.col("right"))
     losing = contents.partitions_of(moves)
-    misfiled = losing.read().where(stored != right)
-    lake.amend(losing, losing.read().where(stored == right), added=with_day_partition(misfiled))
+    refiled = with_day_partition(losing.read().where(stored != right))
+    gathered = refiled.hint("rebalance", *DAY_PARTITION)
+    lake.amend(losing, losing.read().where(stored == right), added=gathered)
 
     tallies = {
         "rows_before": flows,

@@ -14,6 +14,7 @@ from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import CatalogLake, lake_table
 from gaugeflow.sources.logs import Log, open_log
 from gaugeflow.sources.snapshot import DEVICE_SETTING, FAULT_LABEL, VARIABLE_RANGE, Snapshot
+from gaugeflow.sources.tables import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -77,10 +78,10 @@ class Deployment(FleetData):
     def telemetry(self) -> DataFrame:
         if self.locations.table:
             return CatalogLake(self.locations.table).read(self.spark)
-        return lake_table(self.spark, self.locations.require("lake")).read()
+        return _read_existing(lake_table(self.spark, self.locations.require("lake")))
 
     def index_docs(self) -> DataFrame:
-        return index_table(self.spark, self.locations.require("indexes")).read()
+        return _read_existing(index_table(self.spark, self.locations.require("indexes")))
 
     def device_settings(self) -> DataFrame:
         return self._parquet("settings", DEVICE_SETTING)
@@ -100,3 +101,10 @@ def fleet_at(spark: SparkSession, location: str) -> FleetData:
     if location.endswith(".toml"):
         return Deployment(spark, Locations.load(location))
     return Snapshot(spark, location)
+
+
+def _read_existing(table: VersionedTable) -> DataFrame:
+    """A mistyped path must not pass for an empty store."""
+    if not table.root.exists():
+        raise FileNotFoundError(f"nothing was ever written to {table.path}")
+    return table.read()

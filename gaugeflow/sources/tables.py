@@ -211,11 +211,12 @@ class VersionedTable:
     def amend(self, old: Contents, kept: DataFrame, added: DataFrame | None = None) -> None:
         """Put the rows ``kept`` of ``old`` in its place, and add others.
 
-        The kept rows come from the table's own files, so they are written without a shuffle.
+        Neither is shuffled: the kept rows come from the table's own files, and the added ones are
+        written from the tasks that have them.
         """
         new = self.stage(kept, rebalance=False).folders if old else ()
         if added is not None:
-            new += self.stage(added).folders
+            new += self.stage(added, rebalance=False).folders
         if old or new:
             self.publish(Contents(self, new), old)
 
@@ -245,5 +246,12 @@ class VersionedTable:
         return self.root.read_json(_version_file(version))
 
 
+def unused_folders_at(spark: SparkSession, path: str) -> list[str]:
+    """``unused_folders`` of whichever table lies at the path; its folders tell its partitioning."""
+    folders = VersionedTable(spark, path, StructType()).contents().folders
+    columns = [part.split("=")[0] for part in folders[0].split("/")[1:]] if folders else []
+    return VersionedTable(spark, path, StructType(), columns).unused_folders()
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version // VERSIONS_PER_FOLDER}/{version}.json"

@@ -1,6 +1,7 @@
 """Streams made from the readings log: without copies, with context, and with derived values."""
 
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import DAY, HOUR, SECOND, interval, utc_date
 from gaugeflow.messages.wire import decode_readings, decode_variables
-from gaugeflow.operators.sizing import broadcast_if_small
+from gaugeflow.operators.sizing import broadcast_if_small, is_small
 from gaugeflow.readings import has_key, is_range, is_timely, with_setting
 from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.logs import Log
@@ -108,8 +109,10 @@ def start_enrichment(
     """Append enriched readings. Settings and ranges are loaded per batch, so edits take effect."""
 
     def append(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            batch.append_to(enriched, enrich(rows, load_settings(), load_ranges()))
+        settings = load_settings()
+        # Only with settings too large to broadcast is the batch read twice.
+        with nullcontext(batch.rows) if is_small(settings) else cached(batch.rows) as rows:
+            batch.append_to(enriched, enrich(rows, settings, load_ranges()))
 
     keyed = decode_readings(options.subscribe(spark, readings)).where(has_key())
     dated = keyed.withColumn("event_date", utc_date("event_time")).drop("log_time", "string_val")

@@ -50,10 +50,10 @@ def test_repairs_rebuild_both_stores_from_the_logs(spark, tmp_path):
     deliver(FolderLog(str(tmp_path / "raw")), log_records([(at(), message)] * 2))
     deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("b", at(), "v", 2))]))
 
-    run(tmp_path, "backfill", "raw", "lake", "held")
+    day = ["--first-day=2026-01-01", "--last-day=2026-01-01"]
+    run(tmp_path, "backfill", "raw", "lake", "held", extra=day)
     run(tmp_path, "merge", "readings", "lake", "quarantine")
     run(tmp_path, "deduplicate", "lake", "keyless")
-    day = ["--first-day=2026-01-01", "--last-day=2026-01-01"]
     run(tmp_path, "repair-indexes", "lake", "indexes", extra=day)
     indexed = index_table(spark, str(tmp_path / "indexes")).read()
     assert_rows(indexed.select("device_id", "double_val"), [("a", 1.0), ("b", 2.0)])
@@ -122,6 +122,22 @@ def test_a_misspelled_location_is_refused(tmp_path):
         main(["--deployment", str(tmp_path / "fleet.toml"), "list"])
 
 
+def test_a_mistyped_lake_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="ever written"):
+        run(tmp_path, "sql", "lake", extra=["SELECT count(*) FROM telemetry"])
+
+
+def test_only_the_replaced_folders_of_a_follower_are_listed_as_unused(spark, tmp_path, capsys):
+    table = lake_table(spark, str(tmp_path / "outputs/job/result"))
+    table.append(lake_rows(spark, [reading("a", at(days=day), "v", 1) for day in (0, 1)]))
+    replaced = table.contents().only([(2026, 1, 1)])
+    table.rewrite(replaced, replaced.read())
+    for path in tmp_path.rglob("*"):
+        os.utime(path, (1, 1))
+    run(tmp_path, "unused", "outputs")
+    assert capsys.readouterr().out.split() == [f"{table.path}/{replaced.folders[0]}"]
+
+
 def test_a_terminated_writer_flushes_the_remainder(spark, tmp_path):
     log = FolderLog(str(tmp_path / "readings"))
     deliver(log, log_records([(at(), wire("a", at(), "before the start", 1))]))

@@ -149,6 +149,14 @@ def test_backfill_replaces_passing_days_and_holds_the_others(spark, tmp_path, la
     assert_rows(held.read().groupBy("day", "suspect").count(), [(2, False, 98), (2, True, 1)])
 
 
+def test_backfill_leaves_alone_the_days_that_it_was_not_asked_for(spark, tmp_path, lake):
+    held = backfill.held_table(spark, str(tmp_path / "held"))
+    store(lake, [reading("old", at(days=day), "v", 0) for day in (0, 1)])
+    messages = [{"device_id": "a", "timestamp": f"2026-01-0{day}", "v": 1} for day in (1, 2)]
+    backfill.backfill(records(spark, messages), lake, held, Period(at(days=1), at(days=2)))
+    assert_rows(lake.read(), [reading("old", at(), "v", 0), reading("a", at(days=1), "v", 1)])
+
+
 def test_deduplication_sets_keyless_rows_aside_exactly_once(spark, tmp_path, lake):
     keyless = lake_table(spark, str(tmp_path / "keyless"))
     conflicting = [reading("a", at(), "v", NAN), reading("a", at(), "v", 1, at(days=1))]
