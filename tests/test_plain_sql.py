@@ -61,6 +61,7 @@ def test_with_the_short_slices_of_a_large_cluster(spark, awkward_dir, configure,
         "raw_clock_correction",
         "lake_load_gaps",
         "lake_value_repair",
+        "door_open_episodes",
     ],
 )
 def test_on_fleet_data(spark, data_dir, name):

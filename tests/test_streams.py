@@ -219,6 +219,7 @@ def test_adaptive_scores_flag_spikes_follow_change_and_ignore_batching(spark, tm
 
     def prepare(run):
         models = adaptive.model_table(spark, run.path("models"))
+        models.writes_before_merge = 2
         scores = adaptive.score_table(spark, run.path("scores"))
         adaptive.seed_models(lake_rows(spark, history), models)
         arguments = (spark, run.log, models, scores, run.options)
