@@ -15,6 +15,7 @@ from gaugeflow.cli.commands import (
 )
 from gaugeflow.plans.dates import REPORT_DATE
 from gaugeflow.plans.search import hits
+from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources.files import Folder
 from gaugeflow.streaming.followers import FOLLOWERS
 
@@ -93,7 +94,9 @@ def search(arguments: Namespace) -> None:
     }
     bounded = {field: bounds for field, bounds in ranges.items() if bounds != (None, None)}
     documents, terms = deployment(arguments).index_docs(), dict(arguments.term)
-    found = hits.search(documents, arguments.pattern, terms, bounded, arguments.limit)
+    found = hits.search(
+        documents, arguments.pattern, terms, bounded, arguments.limit, shown=READING_COLUMNS
+    )
     present(found, arguments.output)
 
 

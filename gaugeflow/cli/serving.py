@@ -3,9 +3,10 @@
 import logging
 import signal
 import threading
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,20 @@ logger = logging.getLogger(__name__)
 Start = Callable[[StreamOptions], Collection[StreamingQuery]]
 
 
+@dataclass
+class Chore:
+    """Work that a serving process does every so many minutes while its streams go on."""
+
+    work: Callable[[], None]
+    minutes: float
+    last_done: float = field(default_factory=time.monotonic)
+
+    def do_if_due(self) -> None:
+        if time.monotonic() - self.last_done >= 60 * self.minutes:
+            self.work()
+            self.last_done = time.monotonic()
+
+
 def add_stream_options(command: ArgumentParser, trigger_interval: str | None = None) -> None:
     command.add_argument("--checkpoint", metavar="LOCATION", help="default: the deployment's")
     command.add_argument("--starting-position", choices=[EARLIEST, LATEST], default=LATEST)
@@ -34,12 +49,12 @@ def stream_options(arguments: Namespace, job: str | None = None) -> StreamOption
     return options.for_job(job) if job and not arguments.checkpoint else options
 
 
-def serve(start: Start, options: StreamOptions) -> None:
+def serve(start: Start, options: StreamOptions, chores: Collection[Chore] = ()) -> None:
     """Run a job until it is told to stop, then flush what has arrived since its last trigger."""
     if not options.stop_when_caught_up:
         queries = start(options)
         try:
-            wait_for_signal(queries)
+            wait_for_signal(queries, chores)
         finally:
             for query in queries:
                 query.stop()
@@ -48,7 +63,7 @@ def serve(start: Start, options: StreamOptions) -> None:
     _log_new_batches(queries, logged={})
 
 
-def wait_for_signal(queries: Collection[StreamingQuery]) -> None:
+def wait_for_signal(queries: Collection[StreamingQuery], chores: Collection[Chore] = ()) -> None:
     """Return on SIGINT or SIGTERM. A failed query raises, so the process exits with an error."""
     stopping, logged = threading.Event(), {}
     signals = (signal.SIGINT, signal.SIGTERM)
@@ -59,6 +74,8 @@ def wait_for_signal(queries: Collection[StreamingQuery]) -> None:
             for query in queries:
                 if error := query.exception():
                     raise error
+            for chore in chores:
+                chore.do_if_due()
     finally:
         for number, handler in zip(signals, earlier):
             signal.signal(number, handler)

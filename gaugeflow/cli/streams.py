@@ -1,6 +1,7 @@
 """Commands for the streaming jobs."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,12 +14,14 @@ from gaugeflow.cli.commands import (
     search_cluster,
     session,
 )
-from gaugeflow.cli.serving import add_stream_options, serve, stream_options, wait_for_signal
+from gaugeflow.cli.serving import Chore, add_stream_options, serve, stream_options, wait_for_signal
 from gaugeflow.plans.search.bulk import DOCUMENTS_PER_BODY
+from gaugeflow.plans.upkeep.compaction import INDEX_ORDER, LAKE_ORDER, compact
 from gaugeflow.sources.indexes import DOCUMENTS_PER_FILE, index_table
 from gaugeflow.sources.lake import CatalogLake, lake_table
 from gaugeflow.sources.logs import FolderLog, open_log
 from gaugeflow.sources.quarantine import quarantine_table
+from gaugeflow.sources.tables import VersionedTable
 from gaugeflow.streaming import ingest
 from gaugeflow.streaming.control import StreamOptions
 from gaugeflow.streaming.followers import FOLLOWERS
@@ -29,19 +32,22 @@ def add_commands(commands: Commands) -> None:
     command = commands.add("ingest", run_pipeline, "raw", "readings", "indexes", "quarantine")
     _add_lake_options(command)
     _add_index_options(command, DOCUMENTS_PER_FILE)
+    _add_compaction_option(command)
     add_stream_options(command)
 
     add_stream_options(commands.add(NORMALIZER, normalize, "raw", "readings"))
 
     command = commands.add(LAKE_WRITER, write_lake, "readings")
     _add_lake_options(command)
+    _add_compaction_option(command)
     add_stream_options(command, ingest.TRIGGER_INTERVALS[LAKE_WRITER])
 
     command = commands.add(INDEX_WRITER, write_indexes, "readings", "indexes", "quarantine")
     _add_index_options(command, DOCUMENTS_PER_FILE)
+    _add_compaction_option(command)
     add_stream_options(command, ingest.TRIGGER_INTERVALS[INDEX_WRITER])
 
-    command = commands.add(CLUSTER_WRITER, write_cluster, "readings", "cluster", "quarantine")
+    command = commands.add(CLUSTER_WRITER, write_cluster, "readings", "cluster", "rejected")
     add_cluster_options(command)
     _add_index_options(command, DOCUMENTS_PER_BODY)
     add_stream_options(command, ingest.TRIGGER_INTERVALS[CLUSTER_WRITER])
@@ -70,8 +76,10 @@ def run_pipeline(arguments: Namespace) -> None:
     if arguments.until_caught_up:
         pipeline.catch_up()
         return
+    chores = _compaction(arguments, pipeline.lake, LAKE_ORDER)
+    chores += _compaction(arguments, pipeline.indexes, INDEX_ORDER)
     pipeline.start()
-    wait_for_signal(pipeline.queries.values())
+    wait_for_signal(pipeline.queries.values(), chores)
     pipeline.stop()
 
 
@@ -92,25 +100,27 @@ def write_lake(arguments: Namespace) -> None:
     def start(options: StreamOptions) -> list[StreamingQuery]:
         return [ingest.start_lake_writer(session(), readings, lake, options)]
 
-    serve(start, stream_options(arguments, LAKE_WRITER))
+    serve(start, stream_options(arguments, LAKE_WRITER), _compaction(arguments, lake, LAKE_ORDER))
 
 
 def write_indexes(arguments: Namespace) -> None:
     """Write readings to the daily indexes."""
     spark, readings = session(), open_log(arguments.readings)
-    stores = index_table(spark, arguments.indexes), quarantine_table(spark, arguments.quarantine)
+    indexes = index_table(spark, arguments.indexes)
+    stores = indexes, quarantine_table(spark, arguments.quarantine)
     layout = {"prefix": arguments.prefix, "flush_size": arguments.flush_size}
 
     def start(options: StreamOptions) -> list[StreamingQuery]:
         return [ingest.start_index_writer(spark, readings, *stores, options, **layout)]
 
-    serve(start, stream_options(arguments, INDEX_WRITER))
+    chores = _compaction(arguments, indexes, INDEX_ORDER)
+    serve(start, stream_options(arguments, INDEX_WRITER), chores)
 
 
 def write_cluster(arguments: Namespace) -> None:
     """Send readings to the daily indexes of a search cluster."""
     spark, readings = session(), open_log(arguments.readings)
-    stores = search_cluster(arguments), quarantine_table(spark, arguments.quarantine)
+    stores = search_cluster(arguments), quarantine_table(spark, arguments.rejected)
     layout = {"prefix": arguments.prefix, "flush_size": arguments.flush_size}
 
     def start(options: StreamOptions) -> list[StreamingQuery]:
@@ -151,6 +161,19 @@ def _add_index_options(command: ArgumentParser, flush_size: int) -> None:
     command.add_argument("--flush-size", type=int, default=flush_size, help="in documents")
 
 
+def _add_compaction_option(command: ArgumentParser) -> None:
+    command.add_argument("--compact-every", type=float, metavar="MINUTES", help="not for --table")
+
+
+def _compaction(
+    arguments: Namespace, store: VersionedTable | CatalogLake, order: Sequence[str]
+) -> list[Chore]:
+    """Compacting from the writer's own process is safe on any file system."""
+    if arguments.compact_every is None or isinstance(store, CatalogLake):
+        return []
+    return [Chore(lambda: compact(store.contents(), order), arguments.compact_every)]
+
+
 def _lake(arguments: Namespace) -> ingest.Lake:
     locations = deployment(arguments).locations
     if locations.table:

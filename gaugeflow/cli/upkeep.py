@@ -67,7 +67,7 @@ def compact_lake(arguments: Namespace) -> None:
 def compact_indexes(arguments: Namespace) -> None:
     """Merge the indexes' small files, ordered for searches by variable and time."""
     indexes = index_table(session(), arguments.indexes)
-    compaction.compact(indexes.contents(), sort_by=["variable_id", "event_time"])
+    compaction.compact(indexes.contents(), compaction.INDEX_ORDER)
 
 
 def expire(arguments: Namespace) -> None:

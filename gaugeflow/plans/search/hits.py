@@ -44,18 +44,19 @@ def search(
     terms: Mapping[str, str],
     ranges: Mapping[str, tuple[Bound, Bound]],
     limit: int,
+    shown: Sequence[str] = ("device_id", "event_time", "double_val"),
 ) -> DataFrame:
     """The newest ``limit`` matches, each with the number of all matches in ``total_hits``.
 
     A range includes its lower bound and excludes its upper one; ``None`` leaves a side open.
     """
     within = all_of(_in_range(field, *bounds) for field, bounds in ranges.items())
-    shown = ["doc_id", "index_name", "device_id", "event_time", "double_val"]
+    columns = ["doc_id", "index_name", *shown]
     found = with_terms(in_indexes(documents, index_pattern), terms).where(within)
-    matches = materialize(found.select(*shown))
+    matches = materialize(found.select(*dict.fromkeys([*columns, "event_time"])))
     total = F.lit(matches.count()).cast("long")
     newest = top_overall(matches, [F.desc("event_time"), "doc_id"], limit, "hit_rank")
-    return newest.select("hit_rank", *shown, total.alias("total_hits"))
+    return newest.select("hit_rank", *columns, total.alias("total_hits"))
 
 
 def _in_range(field: str, low: Bound, high: Bound) -> Column:

@@ -14,8 +14,12 @@ from gaugeflow.sources.tables import PLACE, Contents, Partition, VersionedTable
 
 COMPACTED_FILE_BYTES = 1024**3
 
-# Most questions are about a few variables, and in this order they skip the others' row groups.
+# Files that reach this share of the target are left alone.
+FULL_ENOUGH = 0.75
+
+# Most questions are about a few variables, and in these orders they skip the others' row groups.
 LAKE_ORDER = ("variable_id", "device_id", "event_time")
+INDEX_ORDER = ("variable_id", "event_time")
 
 
 class CompactionMismatch(RuntimeError):
@@ -37,7 +41,7 @@ def compact_days(
 def compact(
     contents: Contents, sort_by: Sequence[str], target_file_bytes: int = COMPACTED_FILE_BYTES
 ) -> None:
-    """Rewrite the partitions that have more files than their size calls for, changing no row.
+    """Merge each partition's small files into as few as their size calls for, changing no row.
 
     Every new file has a task of its own, and rows are dealt to a partition's files by their place
     in the old ones. So files come out even, whatever the keys, and a retried task gets the same
@@ -47,7 +51,7 @@ def compact(
     plan: dict[Partition, tuple[int, int]] = {}
     folders: list[str] = []
     new_files = 0
-    for partition, part in contents.by_partition().items():
+    for partition, part in _in_small_files(contents, target_file_bytes).by_partition().items():
         wanted = max(1, math.ceil(part.size_in_bytes() / target_file_bytes))
         if wanted < part.file_count():
             plan[partition] = (new_files, wanted)
@@ -90,6 +94,14 @@ def compaction_report(before: Contents, after: Contents) -> DataFrame:
     return _with_partition_numbers(held, after.table, files, ["files_before", "files_after"])
 
 
+def _in_small_files(contents: Contents, target_file_bytes: int) -> Contents:
+    def has_small_files(folder: str) -> bool:
+        files = Contents(contents.table, (folder,))
+        return files.size_in_bytes() < FULL_ENOUGH * target_file_bytes * files.file_count()
+
+    return Contents(contents.table, tuple(filter(has_small_files, contents.folders)))
+
+
 def _row_counts(contents: Contents) -> set[tuple]:
     return set(map(tuple, contents.read().groupBy(*contents.table.partition_by).count().collect()))
 

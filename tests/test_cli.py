@@ -157,3 +157,23 @@ def test_a_terminated_writer_flushes_the_remainder(spark, tmp_path):
     run(tmp_path, "index-writer", *locations, extra=["--trigger-interval=1 hour"])
     indexed = index_table(spark, str(tmp_path / "indexes")).read()
     assert_rows(indexed.select("variable_id"), [["between triggers"]])
+
+
+def test_a_writer_compacts_its_store_while_it_runs(spark, tmp_path):
+    lake, rows = lake_table(spark, str(tmp_path / "lake")), [reading("a", at(), "v", 1)]
+    lake.append(lake_rows(spark, rows))
+    deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("a", at(), "v", 1))]))
+
+    def terminate_after_batch_and_compaction():
+        deadline = time.monotonic() + 120
+        while lake.version() < 3 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        if signal.getsignal(signal.SIGTERM) is not usual_handler:
+            os.kill(os.getpid(), signal.SIGTERM)
+
+    usual_handler = signal.getsignal(signal.SIGTERM)
+    threading.Thread(target=terminate_after_batch_and_compaction, daemon=True).start()
+    options = ["--starting-position=earliest", "--compact-every=0"]
+    run(tmp_path, "lake-writer", "readings", "lake", "checkpoint", extra=options)
+    assert_rows(lake.read(), rows * 2)
+    assert lake.contents().file_count() == 1

@@ -95,6 +95,17 @@ def test_compaction_splits_a_large_day_evenly_whatever_its_keys(lake):
     assert len(sizes) == 2 and all(850 < size < 1150 for (size,) in sizes)
 
 
+def test_compaction_leaves_files_alone_that_are_large_enough(lake):
+    chance = random.Random(0)
+    store(lake, [reading("a", at(), "v", chance.random()) for _ in range(2000)])
+    large = lake.contents()
+    for _ in range(2):
+        store(lake, [reading("a", at(), "v", 1)])
+    compaction.compact_days(lake, target_file_bytes=large.size_in_bytes())
+    assert not large.without(lake.contents())
+    assert (lake.contents().file_count(), lake.read().count()) == (2, 2002)
+
+
 def test_compaction_publishes_nothing_if_rows_went_missing(lake):
     for _ in range(2):
         store(lake, [reading("a", at(), "v", 1)])
