@@ -14,6 +14,8 @@ from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import EARLIEST, LATEST, Log
 from gaugeflow.sources.tables import COMPRESSION, VersionedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -97,7 +99,8 @@ def start_batches(
             # Spark's state store commits a batch only if its rows are consumed.
             batch_rows.write.save(format="noop", mode="overwrite")
 
-    return options.configure(rows.writeStream.outputMode(output_mode).foreachBatch(handle)).start()
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return _start_sized(rows.sparkSession, options.configure(writer))
 
 
 def start_appends(
@@ -127,7 +130,24 @@ def start_upserts(
 
 def start_file_sink(rows: DataFrame, options: StreamOptions, path: str) -> StreamingQuery:
     """Append to a Parquet folder through Spark's own exactly-once sink."""
-    return options.configure(rows.writeStream).start(path, "parquet", compression=COMPRESSION)
+    writer = rows.writeStream.format("parquet").options(path=path, compression=COMPRESSION)
+    return _start_sized(rows.sparkSession, options.configure(writer))
+
+
+def _start_sized(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with a shuffle partition per core, unless the session has chosen a number.
+
+    A query keeps the settings that it starts with, and each partition's state commits in every
+    batch. Spark's 200 are too many for a small cluster and too few for a large one.
+    """
+    cores_vary = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if cores_vary or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from gaugeflow.settings import BROADCAST_ROW_LIMIT
 from gaugeflow.sources.logs import FolderLog
 from gaugeflow.sources.snapshot import Snapshot
 from gaugeflow.streaming import adaptive, aggregates, alerts, derived, presence
-from gaugeflow.streaming.control import StreamOptions, await_all
+from gaugeflow.streaming.control import SHUFFLE_PARTITIONS, StreamOptions, await_all
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -106,6 +106,21 @@ def test_deduplication(spark, replay):
     replay.check(spark.read.parquet(sink), "stream_deduplicate")
 
 
+def test_state_has_a_partition_per_core_unless_the_session_says_otherwise(spark, replay):
+    deliver(replay.log, log_records([(at(), wire("a", at(), "v", 1))]))
+
+    def state_partitions(job):
+        options = replay.options.for_job(job)
+        query = derived.start_deduplication(spark, replay.log, replay.path(job), options)
+        await_all(query)
+        return query.lastProgress.stateOperators[0].numShufflePartitions
+
+    assert state_partitions("chosen") == 2
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    assert state_partitions("unset") == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def test_enrichment(spark, replay):
     snapshot = Snapshot(spark, replay.data_dir)
     enriched = derived.enriched_table(spark, replay.path("enriched"))
