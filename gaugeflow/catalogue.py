@@ -1,13 +1,13 @@
-"""The ready-made queries: every function of ``(spark, data_dir)`` in a ``queries`` module."""
+"""The ready-made telemetry queries: every function of ``(spark, data_dir)`` in a ``queries`` module."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-import gaugeflow
+PACKAGES = ("gaugeflow.messages", "gaugeflow.plans", "gaugeflow.streaming")
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,13 +15,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 def ready_made_queries() -> dict[str, Query]:
     """The queries by name, package by package."""
     found = {}
-    for module in pkgutil.walk_packages(gaugeflow.__path__, "gaugeflow."):
-        if module.name.endswith(".queries"):
-            members = vars(importlib.import_module(module.name)).items()
-            found.update({name: item for name, item in members if _is_query(item, module.name)})
+    for module in _query_modules():
+        members = vars(importlib.import_module(module)).items()
+        found.update({name: item for name, item in members if _is_query(item, module)})
     return found
 
 
+def _query_modules() -> Iterator[str]:
+    for package in map(importlib.import_module, PACKAGES):
+        modules = pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        yield from (module.name for module in modules if module.name.endswith(".queries"))
+
+
 def _is_query(item: object, module: str) -> bool:
     is_own_function = inspect.isfunction(item) and item.__module__ == module
     return is_own_function and list(inspect.signature(item).parameters) == ["spark", "data_dir"]
