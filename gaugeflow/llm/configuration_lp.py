@@ -1,156 +1,143 @@
 """Bin packing on a histogram of lengths, through the configuration linear program.
 
 A configuration is a multiset of lengths that fits one sequence, and the program asks how often to
-use each so that all pieces are covered by the fewest sequences (Gilmore and Gomory, 1961). It is
-solved by multiplicative weights: the price of a length is multiplied up while it is undercovered,
-and the use of a configuration while its pieces are worth more than one sequence. A knapsack program
-over the prices supplies new configurations. The cost depends on the capacity, not on the corpus.
+use each so that the fewest sequences cover all pieces (Gilmore and Gomory, 1961). It is solved by
+multiplicative weights: every length has a weight, which is multiplied up while the length is
+undercovered, and a configuration is used in proportion to the product of its weights, discounted for
+the room it wastes. The knapsack recurrence prices all configurations at once, and as the discount
+sharpens, only the best priced ones stay in use. The cost depends on the capacity, not on the corpus.
 """
 
-from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Mapping
 
 import numpy as np
 
-PRICING_ROUNDS = 24
-UPDATES_PER_ROUND = 60
+# A sequence that is left empty is discounted by exp(-sharpness). The fractional solution uses about
+# one part in the final sharpness more sequences than it has to.
+SHARPNESS = np.geomspace(8, 1000, 8)
+UPDATES_PER_SHARPNESS = 25
 
-# The step of the prices shrinks from round to round, between these.
-FIRST_STEP, LAST_STEP = 0.1, 0.005
+# Rounding settles the longest lengths first, and brings the weights up to date so many times.
+ROUNDING_STAGES = 24
+UPDATES_PER_STAGE = 8
 
-# A new configuration starts with this part of its scarcest length, and is dropped far below it.
-TRIAL_SHARE = 0.02
-NEGLIGIBLE_SHARE = 1e-4
+# About so many configurations are drawn in all, however many pieces there are.
+DRAWS = 8192
 
 # Lengths from longest to shortest.
 Configuration = tuple[int, ...]
 
 
-@dataclass(frozen=True)
 class Relaxation:
-    """A fractional solution, and the number of sequences that its prices prove necessary."""
-
-    uses: Mapping[Configuration, float]
-    lower_bound: float
+    """A fractional solution for the pieces in ``demand``, an array by length from 0 to capacity."""
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self.pieces = demand.sum()
+        self.fill = np.arange(len(demand)) / (len(demand) - 1)
+        neutral = np.log(np.maximum(demand, 1) / self.pieces)
+        premium = np.zeros(len(demand))
+        for sharpness in SHARPNESS:
+            self.discount = np.exp(-sharpness * self.fill)
+            self.log_weights = neutral + sharpness * premium
+            self.update(demand, UPDATES_PER_SHARPNESS)
+            premium = (self.log_weights - neutral) / sharpness
+
+    def update(self, demand: np.ndarray, steps: int) -> None:
+        """Multiply each weight by a power of its length's demand over its coverage.
+
+        With the length's share of a sequence as the power, a step never lowers the dual objective.
+        Momentum speeds this up, and is dropped whenever it overshoots.
+        """
+        shares, wanted = demand / self.pieces, demand > 0
+        safe, best, streak = self.log_weights, -np.inf, 0
+        for _ in range(steps):
+            with np.errstate(all="ignore"):
+                sequences, coverage = self._price(self.weights(wanted))
+                objective = shares @ self.log_weights - sequences
+                shortfall = np.nan_to_num(np.log(shares / coverage), nan=-50.0).clip(-50, 50)
+            if streak and not objective >= best:
+                self.log_weights, streak = safe, 0
+                continue
+            earlier, safe = safe, self.log_weights + self.fill * shortfall * wanted
+            self.log_weights = safe + streak / (streak + 3) * (safe - earlier)
+            self.sequences, best, streak = sequences * self.pieces, objective, streak + 1
+        self.log_weights = safe
+
+    def weights(self, wanted: np.ndarray) -> np.ndarray:
+        return np.exp(np.where(wanted, self.log_weights, -np.inf))
+
+    def completions(self, weights: np.ndarray) -> np.ndarray:
+        """For every room, the total discounted weight of all ways to put pieces in it."""
+        return _convolve(_knapsack(weights), self.discount)
+
+    def _price(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sequences used in all, and how often each length is covered, per piece."""
+        exact = _knapsack(weights)
+        completions = _convolve(exact, self.discount)
+        return completions[-1], weights * _convolve(exact, completions)[::-1]
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
-    """How many sequences of each configuration hold exactly the pieces of the histogram."""
-    return round_solution(solve_relaxation(histogram, capacity).uses, histogram, capacity)
-
+    """How many sequences of each configuration hold exactly the pieces of the histogram.
 
-def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> Relaxation:
-    if not histogram:
-        return Relaxation({}, 0.0)
-    demand = np.zeros(capacity + 1)
-    demand[list(histogram)] = list(histogram.values())
-    prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0.0)
-    uses = {(length,): float(histogram[length]) for length in sorted(histogram)}
-    lower_bound = 0.0
-
-    def scarcest(lengths: Configuration) -> float:
-        return min(histogram[length] / lengths.count(length) for length in set(lengths))
-
-    for step in np.geomspace(FIRST_STEP, LAST_STEP, PRICING_ROUNDS):
-        offers = dict(_best_configurations(prices))
-        lower_bound = max(lower_bound, float(demand @ prices) / max(offers.values()))
-        uses = {c: use for c, use in uses.items() if use > NEGLIGIBLE_SHARE * scarcest(c)}
-        uses |= {c: TRIAL_SHARE * scarcest(c) for c in offers if c not in uses}
-        uses, prices = _multiply_weights(uses, prices, demand, step)
-    return Relaxation(uses, lower_bound)
-
-
-def round_solution(
-    uses: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int
-) -> Counter[Configuration]:
-    """Round the uses to whole sequences as far as the pieces last, and best-fit what is left."""
-    plan: Counter[Configuration] = Counter()
-    left = Counter(histogram)
-    for lengths in sorted(uses, reverse=True):
-        needed = Counter(lengths)
-        if count := min(round(uses[lengths]), *(left[n] // each for n, each in needed.items())):
-            plan[lengths] = count
-            left.subtract({length: each * count for length, each in needed.items()})
-    return best_fit(plan, +left, capacity)
-
-
-def best_fit(
-    plan: Mapping[Configuration, int], pieces: Mapping[int, int], capacity: int
-) -> Counter[Configuration]:
-    """Put each piece, longest first, into the fullest sequence that has room, or into a new one."""
-    groups = sorted((capacity - sum(lengths), lengths, count) for lengths, count in plan.items())
-    for length, left in sorted(pieces.items(), reverse=True):
-        while left:
-            place = bisect_left(groups, (length,))
-            room, lengths, count = groups.pop(place) if place < len(groups) else (capacity, (), left)
-            each = min(room // length, left)
-            filled = min(count, left // each)
-            left -= filled * each
-            insort(groups, (room - each * length, lengths + (length,) * each, filled))
-            if lengths and filled < count:
-                insort(groups, (room, lengths, count - filled))
-    packed: Counter[Configuration] = Counter()
-    for _, lengths, count in groups:
-        packed[tuple(sorted(lengths, reverse=True))] += count
-    return packed
-
-
-def _multiply_weights(
-    uses: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray, step: float
-) -> tuple[dict[Configuration, float], np.ndarray]:
-    """Update prices and uses in turn. Uses answer to where prices are heading, which damps cycles."""
-    length = np.fromiter(chain.from_iterable(uses), np.int64)
-    holder = np.repeat(np.arange(len(uses)), [len(lengths) for lengths in uses])
-    weights = np.array(list(uses.values()))
-    least_prices = np.where(demand > 0, 1e-3 / len(demand), 0.0)
-    for _ in range(UPDATES_PER_ROUND):
-        covered = np.bincount(length, weights[holder], len(demand))
-        shortfall = np.clip(np.log((demand + 1e-9) / (covered + 1e-9)), -2, 2)
-        earlier, prices = prices, np.maximum(prices * np.exp(step * shortfall), least_prices)
-        worth = np.bincount(holder, (2 * prices - earlier)[length])
-        weights *= np.exp(np.clip(0.9 * (worth - 1) / step, -2, 2))
-    return dict(zip(uses, weights.tolist())), prices
-
-
-def _best_configurations(prices: np.ndarray) -> Iterator[tuple[Configuration, float]]:
-    """For every length, the most valuable ways to fill up a sequence around it, with their worth.
-
-    Besides the best of all there are those with one and with two more pieces, as the best of all
-    tend to compete for the same few lengths.
+    The fractional solution is rounded by drawing configurations from it for the longest pieces left,
+    and solving again for the rest. The draws are seeded, so a histogram always gets the same plan.
     """
-    capacity = len(prices) - 1
-    one, first_of_one = _knapsack(prices, rest=np.zeros(capacity + 1))
-    two, first_of_two = _knapsack(prices, rest=one)
-    many, first_of_many = _knapsack(prices)
-    ways = [
-        (one, [first_of_one]),
-        (two, [first_of_two, first_of_one]),
-        (many, [first_of_many] * capacity),
-    ]
-    for length in np.flatnonzero(prices).tolist():
-        for worth, choices in ways:
-            lengths, room = [length], capacity - length
-            for first in choices:
-                if not first[room]:
-                    break
-                lengths.append(first[room])
-                room -= first[room]
-            yield tuple(sorted(lengths, reverse=True)), prices[length] + worth[capacity - length]
-
-
-def _knapsack(prices: np.ndarray, rest: np.ndarray | None = None) -> tuple[np.ndarray, list[int]]:
-    """For every room, the most that one piece and the ``rest`` are worth, and that piece's length.
-
-    Without ``rest``, what remains is filled in the same way: the unbounded knapsack problem.
-    """
-    worth, first = np.zeros(len(prices)), [0] * len(prices)
-    rest = worth if rest is None else rest
-    descending = np.where(prices > 0, prices, -np.inf)[:0:-1].copy()
-    for room in range(np.flatnonzero(prices)[0], len(prices)):
-        options = descending[-room:] + rest[:room]
-        remainder = int(options.argmax())
-        worth[room], first[room] = options[remainder], room - remainder
-    return worth, first
+    plan: Counter[Configuration] = Counter()
+    if not histogram:
+        return plan
+    left = np.zeros(capacity + 1, np.int64)
+    left[list(histogram)] = list(histogram.values())
+    relaxation, random = Relaxation(left), np.random.default_rng(0)
+    draws_per_length = max(1, DRAWS // max(len(histogram), 64))
+
+    for stage in np.array_split(sorted(histogram)[::-1], min(ROUNDING_STAGES, len(histogram))):
+        if not left[stage].any():
+            continue
+        relaxation.update(left, UPDATES_PER_STAGE)
+        weights = relaxation.weights(left > 0)
+        completions, weight_per_piece = relaxation.completions(weights), weights / left.clip(1)
+        for longest in stage.tolist():
+            quota = -(-left[longest] // draws_per_length)
+            while left[longest]:
+                drawn = Counter(_draw(longest, left.copy(), weight_per_piece, completions, random))
+                possible = min(left[length] // each for length, each in drawn.items())
+                count = int(min(possible, -(-quota // drawn[longest])))
+                plan[tuple(sorted(drawn.elements(), reverse=True))] += count
+                left[list(drawn)] -= count * np.array(list(drawn.values()))
+    return plan
+
+
+def _draw(
+    first: int,
+    left: np.ndarray,
+    weight_per_piece: np.ndarray,
+    completions: np.ndarray,
+    random: np.random.Generator,
+) -> list[int]:
+    """Fill a sequence until nothing fits, then swap its last piece for the one that fits best."""
+    lengths, room = [first], len(left) - 1 - first
+    left[first] -= 1
+    while len(fitting := np.flatnonzero(left[: room + 1])):
+        odds = (left[fitting] * weight_per_piece[fitting] * completions[room - fitting]).cumsum()
+        place = odds.searchsorted(random.random() * odds[-1], side="right")
+        lengths.append(int(fitting[min(place, len(fitting) - 1)]))
+        left[lengths[-1]] -= 1
+        room -= lengths[-1]
+    left[lengths[-1]] += 1
+    lengths[-1] = int(np.flatnonzero(left[: lengths[-1] + room + 1])[-1])
+    return lengths
+
+
+def _knapsack(weights: np.ndarray) -> np.ndarray:
+    """For every room, the sum of the products of weights over all ways to fill it exactly."""
+    filled, descending = np.zeros(len(weights)), weights[:0:-1].copy()
+    filled[0] = 1
+    for room in range(1, len(weights)):
+        filled[room] = descending[-room:].dot(filled[:room])
+    return filled
+
+
+def _convolve(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.convolve(left, right)[: len(left)]
