@@ -1,9 +1,9 @@
 """Removing passages of several lines that a corpus repeats, by content-defined chunking.
 
 A hash rolls over the hashes of a text's lines and gives every *gap* between two lines a value. Chunks
-end at the gaps whose value is a local minimum, and at those whose value occurs nowhere else, since
-no repeated chunk can reach across these. Neither rule looks at positions, so a passage is cut alike
-wherever it stands. Hashes only nominate chunks: what is removed is decided on their bytes.
+end at the gaps whose value is a local minimum, and at those whose value is rarer in the corpus than
+a neighbour's, which is where a shared passage starts or ends. Neither rule looks at positions, so a
+passage is cut alike wherever it stands. What is removed is then decided on the chunks' bytes.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.batches import Rows, document_key, map_rows
@@ -29,29 +29,35 @@ ROLLING_MODULUS = 2**61 - 1
 def repeated_chunks(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
     """``key`` and ``cuts``, ranges of line numbers from 0, of the documents that repeat a chunk.
 
-    A chunk has at least two lines that aren't blank and ``min_bytes`` bytes. Its first occurrence, by
-    id and then by line, is not a repeat; documents without an id come last.
+    A chunk has at least two lines that aren't blank. Its first occurrence, by id and then by line, is
+    not a repeat; documents without an id come last. A repeat of under ``min_bytes`` is cut only if it
+    adjoins another.
     """
     texts = documents.select(document_key().alias("key"), F.col("text").cast("string").cast("binary"))
-    gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>"))
+    gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>").distinct())
     each_gap = gaps.select("key", F.posexplode("hashes").alias("gap", "hash"))
-    common = materialize(each_gap.groupBy("hash").count().where("count > 1").select("hash"))
-    shared = each_gap.join(common, "hash").groupBy("key").agg(F.collect_set("gap").alias("shared"))
+    common = materialize(each_gap.groupBy("hash").count().where("count > 1"))
+    counts = F.map_from_entries(F.collect_list(F.struct("gap", "count")))
+    shared = each_gap.join(common, "hash").groupBy("key").agg(counts.alias("shared"))
     suspects = Findings(materialize(shared), F.col("key")).matched(texts)
 
     def chunk(rows: Rows) -> Rows:
         for key, text, shared_gaps in rows:
-            for start, end, content in _chunks(text, set(shared_gaps)):
-                if len(content) >= min_bytes:
-                    yield key, start, end, content
+            yield from ((key, *found) for found in _chunks(text, dict(shared_gaps)))
 
-    schema = f"{KEY}, start int, end int, content binary"
+    schema = f"{KEY}, start int, end int, next_start int, content binary"
     chunks = materialize(map_rows(suspects.select("key", "row.text", "shared"), chunk, schema))
     place = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "start")
     firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.*")
-    repeats = chunks.drop("content").join(firsts, ["key", "start"], "left_anti")
-    cuts = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return repeats.groupBy("key").agg(cuts.alias("cuts"))
+    sized = chunks.withColumn("size", F.length("content")).drop("content")
+    repeats = sized.join(firsts, ["key", "start"], "left_anti").distinct()
+
+    in_order = Window.partitionBy("key").orderBy("start")
+    follows = F.lag("next_start").over(in_order) == F.col("start")
+    precedes = F.lead("start").over(in_order) == F.col("next_start")
+    judged = repeats.withColumn("cut", (F.col("size") >= min_bytes) | follows | precedes)
+    cuts = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return judged.where("cut").groupBy("key").agg(cuts.alias("cuts"))
 
 
 def deduplicate_lines(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
@@ -78,12 +84,19 @@ def drop_repeated_chunks(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES)
     return _edited(documents, min_bytes).select(F.inline(left))
 
 
-def chunk_ranges(hashes: list[int], shared: set[int]) -> Iterator[tuple[int, int]]:
-    """First and last line of each chunk of several lines. Gap ``n`` follows line ``n``."""
+def chunk_ranges(hashes: list[int], shared: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """First and last line of each chunk of several lines.
+
+    Gap ``n`` follows line ``n``, and ``shared`` counts the occurrences of those that aren't unique.
+    """
+
+    def rank(gap: int) -> tuple[bool, int]:
+        return shared[gap] >= max(shared.get(gap - 1, 1), shared.get(gap + 1, 1)), hashes[gap]
+
     first = 0
     for gap in range(len(hashes) + 1):
-        inside = {gap - 1, gap, gap + 1} <= shared and gap > first
-        lowest = inside and hashes[gap - 1] > hashes[gap] <= hashes[gap + 1]
+        inside = gap > first and gap in shared and gap + 1 in shared
+        lowest = inside and rank(gap - 1) > rank(gap) <= rank(gap + 1)
         if gap not in shared or lowest or (inside and gap - first + 1 >= MAX_CHUNK_LINES):
             if gap > first:
                 yield first, gap
@@ -102,12 +115,12 @@ def _hash_gaps(rows: Rows) -> Rows:
             yield key, hashes
 
 
-def _chunks(text: bytes, shared: set[int]) -> Iterator[tuple[int, int, bytes]]:
+def _chunks(text: bytes, shared: dict[int, int]) -> Iterator[tuple[int, int, int, bytes]]:
     lines = text.split(b"\n")
-    numbers = [number for number, line in enumerate(lines) if line.strip()]
+    numbers = [*(number for number, line in enumerate(lines) if line.strip()), len(lines)]
     for first, last in chunk_ranges(gap_hashes(lines), shared):
         start, end = numbers[first], numbers[last] + 1
-        yield start, end, b"\n".join(lines[start:end])
+        yield start, end, numbers[last + 1], b"\n".join(lines[start:end])
 
 
 def _without(text: bytes, cuts: list[dict[str, int]]) -> bytes:
