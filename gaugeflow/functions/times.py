@@ -16,8 +16,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# An ISO date, optionally with a time of day, a fraction and a zone.
-TIME_TEXT = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+# An ISO date, optionally with a time of day, its seconds, their fraction and a zone.
+TIME_TEXT = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 MAX_PUSHED_RANGES = 32
 
@@ -149,10 +149,12 @@ def parse_time(text: ColumnOrName) -> Column:
     ``10:00:00`` for a time of the day on which the job happens to run.
     """
     text = as_column(text)
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = (
-        F.when(F.length(text) == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(has_zone, text)
-        .otherwise(F.concat(text, F.lit("Z")))
-    )
+    to_the_minute = len("YYYY-MM-DDTHH:MM")
+    rest = F.substr(text, F.lit(to_the_minute + 1))
+    has_zone = text.endswith("Z") | rest.contains("+") | rest.contains("-")
+    seconds = F.when(rest.startswith(":"), "").otherwise(":00")
+    zone = F.when(has_zone, "").otherwise("Z")
+    timed = F.concat(F.substring(text, 1, to_the_minute), seconds, rest, zone)
+    is_date = F.length(text) == len("YYYY-MM-DD")
+    zoned = F.when(is_date, F.concat(text, F.lit("T00:00:00Z"))).otherwise(timed)
     return F.when(text.rlike(TIME_TEXT), zoned.try_cast("timestamp"))

@@ -20,8 +20,8 @@ REQUIRED_KEYS = ("device_id", "event_time", "variable_id")
 # The term under which an explicit null in string_val can be found.
 NULL_TERM = "null"
 
-# Epoch milliseconds of the years 1 to 9999.
-EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# Beyond so many milliseconds from the epoch, a timestamp overflows.
+MAX_EPOCH_MILLIS = 2**63 // 1000
 
 SEARCH_FIELDS = ["device_id", "event_time", "variable_id", "string_term", "double_val"]
 STORED_FIELDS = [*SEARCH_FIELDS, "string_val"]
@@ -82,7 +82,8 @@ def _typed(documents: DataFrame) -> DataFrame:
     fields = with_wire_fields(documents, "document")
     is_number = last_entry_is_number("entries", "shapes", "event_time")
     millis = F.when(is_number, F.col("time_text").try_cast("bigint"))
-    epoch_time = F.when(millis.between(*EPOCH_MILLIS_RANGE), F.timestamp_millis(millis))
+    fits = millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+    epoch_time = F.when(fits, F.timestamp_millis(millis))
     explicit_null = F.when(F.map_contains_key("entries", "string_val"), NULL_TERM)
     timed = compute_once(fields, written_time=parse_time("time_text"), epoch_time=epoch_time)
     return timed.withColumns(

@@ -3,8 +3,9 @@ SELECT log_offset, log_time, payload_bytes, document,
        document ->> 'device_id' AS device_id,
        document ->> 'event_time' AS time_text,
        CASE WHEN regexp_full_match(
-                time_text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
-            THEN try_cast(time_text AS TIMESTAMPTZ) END AS event_time,
+                time_text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?')
+            THEN try_cast(
+                regexp_replace(time_text, '^(.{16})([Z+-])', '\1:00\2') AS TIMESTAMPTZ) END AS event_time,
        document ->> 'variable_id' AS variable_id,
        document ->> 'string_val' AS string_val,
        CASE WHEN json_type(document, '$.double_val') IN ('BIGINT', 'UBIGINT', 'DOUBLE')

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_present
-from gaugeflow.functions.times import MICROSECOND, Period, utc_date
+from gaugeflow.functions.times import DAY, Period, utc_date
 from gaugeflow.operators.as_of import as_of_join
 from gaugeflow.operators.runs import find_runs
 from gaugeflow.operators.timeline import following, look_around, previous
@@ -36,8 +36,13 @@ def summary_by_firmware(readings: DataFrame) -> DataFrame:
     )
 
 
-def rollout(readings: DataFrame, days: Period) -> DataFrame:
-    """The devices on each firmware at the end of each UTC day, and how many switched to it then."""
+def rollout(readings: DataFrame, within: Period) -> DataFrame:
+    """The devices on each firmware at the end of each UTC day, and how many switched to it then.
+
+    The days run from the lake's first to its last reading ``within`` the period.
+    """
+    day, dated = utc_date("event_time"), readings.where(within.contains("event_time"))
+    first_day, last_day = dated.agg(F.min(day), F.max(day)).first()
     stints = look_around(
         materialize(firmware_changes(readings)),
         DEVICE,
@@ -45,8 +50,8 @@ def rollout(readings: DataFrame, days: Period) -> DataFrame:
         end_time=following("start_time"),
         replaced=previous(FIRMWARE),
     )
-    first = F.greatest(utc_date("start_time"), F.lit(days.start.date()))
-    last = F.least(F.date_sub(utc_date("end_time"), 1), F.lit((days.end - MICROSECOND).date()))
+    first = F.greatest(utc_date("start_time"), F.lit(first_day or within.end.date() + DAY))
+    last = F.least(F.date_sub(utc_date("end_time"), 1), F.lit(last_day or within.start.date()))
     switched = F.col("replaced").isNotNull() & (utc_date("start_time") == F.col("event_date"))
     return (
         stints.withColumn("event_date", F.explode(F.when(first <= last, F.sequence(first, last))))

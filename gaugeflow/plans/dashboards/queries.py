@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import DAY, HOUR
 from gaugeflow.plans.dashboards import distributions, firmware, lookups, trends
-from gaugeflow.plans.dates import as_of, last_days
+from gaugeflow.plans.dates import as_of, plausible_times
 from gaugeflow.sources.deployment import fleet_at
 from gaugeflow.sources.scratch import new_work_folder
 
@@ -52,8 +52,8 @@ def readings_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def firmware_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many devices ran each firmware at the end of each of the last ten days."""
-    return firmware.rollout(fleet_at(spark, data_dir).telemetry(), last_days(spark, 10))
+    """How many devices ran each firmware at the end of each day of the lake."""
+    return firmware.rollout(fleet_at(spark, data_dir).telemetry(), plausible_times(spark))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:

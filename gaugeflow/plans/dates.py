@@ -9,6 +9,9 @@ from gaugeflow.functions.times import DAY, Period, as_utc
 REPORT_DATE = "spark.gaugeflow.reportDate"
 DEFAULT_REPORT_DATE = "2026-01-03"
 
+# Clocks that were never set count from 1970, 1980 or 2000.
+EARLIEST_PLAUSIBLE = date(2001, 1, 1)
+
 
 def as_of(spark: SparkSession) -> datetime:
     """The moment that reports look back from: the UTC midnight that starts the report date."""
@@ -19,3 +22,8 @@ def last_days(spark: SparkSession, days: int) -> Period:
     """The whole UTC days before the report date."""
     end = as_of(spark)
     return Period(end - days * DAY, end)
+
+
+def plausible_times(spark: SparkSession) -> Period:
+    """The times that a working clock can have reported: up to a year after the report date."""
+    return Period(as_utc(EARLIEST_PLAUSIBLE), as_of(spark) + 366 * DAY)

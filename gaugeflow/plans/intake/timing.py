@@ -49,14 +49,17 @@ def lag_profile(records: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
 def clock_audit(records: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
     """Per device, whether its clock is ahead or behind, and how often its time steps backwards.
 
-    The median lag judges the clock, so that a few delayed messages don't.
+    The median lag judges the clock, so that a few delayed messages don't. Messages are taken in order
+    of arrival, which offsets tell only within one partition of a log.
     """
     timed = parse_messages(records).where(all_present(*MESSAGE_KEY))
     sent_ms = F.unix_millis("event_time").alias("sent_ms")
-    messages = materialize(timed.select("device_id", "log_offset", sent_ms, _lag_ms()))
+    arrived = F.coalesce(F.unix_micros("log_time"), F.lit(0)).alias("time")
+    arrival = F.struct(arrived, "log_offset").alias("arrival")
+    messages = materialize(timed.select("device_id", arrival, sent_ms, _lag_ms()))
 
-    sliced = in_slices(messages, DEVICE, even_slices(messages, "log_offset"))
-    in_order = look_around(sliced, DEVICE, "log_offset", before_ms=previous("sent_ms"))
+    sliced = in_slices(messages, DEVICE, even_slices(messages, "arrival.time"))
+    in_order = look_around(sliced, DEVICE, "arrival", before_ms=previous("sent_ms"))
     step_back = F.greatest(F.col("before_ms") - F.col("sent_ms"), F.lit(0))
     steps = in_order.groupBy(*DEVICE).agg(
         F.count_if(step_back > 0).alias("back_steps"), F.max(step_back).alias("max_back_step_ms")

@@ -25,8 +25,15 @@ NUMBER = "<n>"
 WILDCARD = "<*>"
 NUMBER_OR_ID = r"\b0x[0-9a-f]+\b|\b(?=[a-f]*\d)[0-9a-f]{8,}(?:-[0-9a-f]{4,})*+\b|\d+(?:[.:]\d+)*+"
 
-# Free text has words: it is no number, no nested JSON and no single keyword.
-FREE_TEXT = r'^(?!\{"|\[[-\d"\[{][^ ]*\]\z)\s*\S+\s+\S'
+# Free text has words, between spaces or in a script without them. It is no number, no nested JSON
+# and no single keyword.
+FREE_TEXT = (
+    r'^(?!\{"|\[[-\d"\[{][^ ]*\]\z)\s*'
+    r"(?:\S+\s+\S|\S*?[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{4})"
+)
+
+# A variable with this share of free text is a log, and its single keywords are lines too.
+LOG_SHARE = 0.3
 
 # Punctuation that ends a word is split off, so that it doesn't make another word of it.
 PUNCTUATION = r"[,;:.!?](?= |\z)"
@@ -94,10 +101,15 @@ def discover_patterns(
 
 
 def _masked_lines(readings: DataFrame) -> DataFrame:
+    """The lines of all values of the logs, and of the free text in other variables."""
     is_text = F.col("double_val").isNull() & F.col("string_val").rlike(FREE_TEXT)
+    values = readings.dropna(subset=["variable_id", "string_val"])
+    shares = values.groupBy("variable_id").agg(F.avg(is_text.cast("int")).alias("text_share"))
+    logs = shares.where(F.col("text_share") >= LOG_SHARE)
     masked = F.regexp_replace(F.lower("example"), NUMBER_OR_ID, NUMBER)
     return (
-        readings.where(F.col("variable_id").isNotNull() & is_text)
+        join_lookup(values, logs, ["variable_id"], "event_time", "left")
+        .where(F.col("text_share").isNotNull() | is_text)
         .withColumn("example", F.explode(F.split("string_val", r"\R")))
         .withColumn("line", F.trim(F.regexp_replace(masked, r"\s+", " ")))
         .where(F.col("line") != "")

@@ -5,10 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import DAY, MINUTE, Period, floor_time, micros_into_bucket, shifted
+from gaugeflow.functions.times import (
+    DAY,
+    MINUTE,
+    Period,
+    bucket_number,
+    bucket_start,
+    micros_into_bucket,
+    shifted,
+)
 from gaugeflow.operators.runs import find_runs
 from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.schemas import READING_COLUMNS
+from gaugeflow.sources.scratch import materialize
 
 # A decimal with a point or a comma, and whatever follows it. Three digits after a comma could be
 # thousands, so they are not touched.
@@ -19,27 +28,31 @@ FAHRENHEIT = ("F", "°F")
 
 
 def load_gaps(
-    readings: DataFrame, period: Period, bucket: timedelta = 15 * MINUTE, min_share: float = 1 / 3
+    readings: DataFrame, within: Period, bucket: timedelta = 15 * MINUTE, min_share: float = 1 / 3
 ) -> DataFrame:
     """Stretches in which the lake has under ``min_share`` of the devices usual at that time of day.
 
-    A whole fleet rarely falls silent at once, so these are the times to replay or backfill. The
-    period starts on a bucket's edge, and should span enough days for a median to mean something.
+    A whole fleet rarely falls silent at once, so these are the times to replay or backfill. What is
+    usual is a median weighted by devices, which no number of empty buckets can pull down. Only times
+    ``within`` count, and a gap lies between the first and the last well filled bucket among them.
     """
-    heard = (
-        readings.where(period.contains("event_time"))
-        .groupBy(floor_time("event_time", bucket).alias("bucket_start"))
+    heard = materialize(
+        readings.where(within.contains("event_time"))
+        .groupBy(bucket_number("event_time", bucket).alias("number"))
         .agg(F.count_distinct("device_id").alias("devices"))
     )
-    buckets = readings.sparkSession.tvf.explode(period.steps(bucket)).toDF("bucket_start")
+    first, last = heard.agg(F.min("number"), F.max("number")).first()
+    buckets = readings.sparkSession.range(first or 0, (last or 0) + 1).toDF("number")
     same_time_of_day = Window.partitionBy(micros_into_bucket("bucket_start", DAY))
-    thin = (
-        buckets.join(heard, "bucket_start", "left")
+    judged = materialize(
+        buckets.join(heard, "number", "left")
         .fillna(0)
-        .withColumn("usual", F.median("devices").over(same_time_of_day))
+        .withColumn("bucket_start", bucket_start("number", bucket))
+        .withColumn("usual", F.percentile("devices", 0.5, F.col("devices")).over(same_time_of_day))
         .withColumn("thin", F.col("devices") < min_share * F.col("usual"))
-        .where("thin")
     )
+    filled = judged.where("NOT thin").agg(F.min("number"), F.max("number")).first()
+    thin = judged.where(F.col("thin") & F.col("number").between(*filled))
     totals = {"found": (F.sum, "devices"), "expected": (F.sum, "usual")}
     return find_runs(thin, [], "thin", "bucket_start", max_pause=bucket, **totals).select(
         F.col("start_time").alias("gap_start"),
@@ -50,7 +63,7 @@ def load_gaps(
 
 
 def repairable_values(readings: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Readings of listed variables whose text holds a number that was lost or misread.
+    """Readings whose text holds a number that was lost or misread.
 
     ``repair`` is 'decimal_comma' for ``24,7``; 'unit_suffix' for ``23.8 °C``, if that is the
     variable's unit; or 'fahrenheit' for ``72F``, which is otherwise stored as 72 degrees Celsius.
@@ -60,13 +73,13 @@ def repairable_values(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     repair = (
         F.when(suffix == "", F.when(digits.contains(","), "decimal_comma"))
         .when(suffix == unit, "unit_suffix")
-        .when(suffix.isin(*FAHRENHEIT) & (unit == CELSIUS), "fahrenheit")
+        .when(F.upper(suffix).isin(*FAHRENHEIT) & (unit == CELSIUS), "fahrenheit")
     )
     repaired = F.when(F.col("repair") == "fahrenheit", (number - 32) * 5 / 9).otherwise(number)
-    doubtful = F.col("double_val").isNull() | F.col("string_val").contains("F")
+    doubtful = F.col("double_val").isNull() | F.upper("string_val").contains("F")
     return (
         readings.where(doubtful)
-        .join(broadcast_if_small(ranges.select("variable_id", "unit")), "variable_id")
+        .join(broadcast_if_small(ranges.select("variable_id", "unit")), "variable_id", "left")
         .withColumn("digits", F.regexp_extract("string_val", NUMBER_AND_SUFFIX, 1))
         .withColumn("suffix", F.regexp_extract("string_val", NUMBER_AND_SUFFIX, 2))
         .withColumn("repair", repair)

@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import folded
-from gaugeflow.functions.times import utc_date
+from gaugeflow.functions.times import Period, utc_date
 from gaugeflow.operators.sizing import join_lookup
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import SERIES
 from gaugeflow.sources.scratch import materialize
 
 
-def series_growth(readings: DataFrame) -> DataFrame:
+def series_growth(readings: DataFrame, plausible: Period) -> DataFrame:
     """Per UTC day, the series that started on it, and the device that started the most.
 
     ``short_lived`` counts those with no reading on any later day. Many of them from one device
-    point to firmware that puts data into its keys, which bloats every table kept per series.
+    point to firmware that puts data into its keys, which bloats every table kept per series. Times
+    that aren't ``plausible`` date a series only if it has no others.
     """
     day = utc_date("event_time")
+    trusted = F.when(plausible.contains("event_time"), day)
+    first, last = (F.coalesce(extreme(trusted), extreme(day)) for extreme in (F.min, F.max))
     most_then_least_id = F.struct(-F.col("series"), "device_id")
     return (
         readings.where(has_key())
         .groupBy(*SERIES)
-        .agg(F.min(day).alias("event_date"), (F.min(day) == F.max(day)).alias("brief"))
+        .agg(first.alias("event_date"), (first == last).alias("brief"))
         .groupBy("event_date", "device_id")
         .agg(F.count("*").alias("series"), F.count_if("brief").alias("brief"))
         .groupBy("event_date")

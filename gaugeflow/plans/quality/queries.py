@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.plans.dates import last_days
+from gaugeflow.plans.dates import plausible_times
 from gaugeflow.plans.quality import completeness, names, registry, stores
 from gaugeflow.sources.deployment import fleet_at
 
@@ -32,8 +32,8 @@ def variable_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of the last ten days for which most of the fleet is missing from the lake."""
-    return completeness.load_gaps(fleet_at(spark, data_dir).telemetry(), last_days(spark, 10))
+    """Stretches for which most of the fleet is missing from the lake."""
+    return completeness.load_gaps(fleet_at(spark, data_dir).telemetry(), plausible_times(spark))
 
 
 def lake_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_cardinality_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and short-lived series per day, and the device that started the most."""
-    return names.series_growth(fleet_at(spark, data_dir).telemetry())
+    return names.series_growth(fleet_at(spark, data_dir).telemetry(), plausible_times(spark))
 
 
 def variable_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

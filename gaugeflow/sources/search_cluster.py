@@ -23,6 +23,7 @@ FIELD_MAPPINGS = {
     "string_val": {"type": "keyword", "null_value": NULL_TERM},
     "double_val": {"type": "double"},
 }
+TEMPLATE_VERSION = 1
 
 # The status with which a cluster refuses a document for its content. Sending it again can't help.
 REFUSED = HTTPStatus.BAD_REQUEST
@@ -48,7 +49,7 @@ class SearchCluster:
     first_pause_seconds: float = 0.5
     timeout_seconds: float = 60.0
 
-    def install_template(self, prefix: str, shards: int = 1) -> None:
+    def install_template(self, prefix: str, shards: int = 1, priority: int = 1) -> None:
         """Type the fields of the daily indexes, unless the cluster has a template of that name."""
         path = f"_index_template/{quote(prefix)}"
         try:
@@ -60,7 +61,12 @@ class SearchCluster:
                 "settings": {"number_of_shards": shards},
                 "mappings": {"properties": FIELD_MAPPINGS},
             }
-            template = {"index_patterns": [f"{prefix}-*"], "template": layout}
+            template = {
+                "index_patterns": [f"{prefix}-*"],
+                "template": layout,
+                "priority": priority,
+                "version": TEMPLATE_VERSION,
+            }
             self.request("PUT", path, json.dumps(template))
 
     def index(self, entries: Sequence[str]) -> list[str | None]:

@@ -77,6 +77,11 @@ def test_time_text(spark, either_cast_mode):
         ("2026-01-01T10:00:00.1234567Z", at(10, microseconds=123456)),
         ("2025-12-31T23:30:00-02:00", at(1.5)),
         ("2026-01-01T05:30:00+05:30", at()),
+        ("2026-01-01T01:00:00.5+0100", at(seconds=0.5)),
+        ("2026-01-01T01:00:00-03", at(4)),
+        ("2026-01-01 10:30", at(10.5)),
+        ("2026-01-01T10:30Z", at(10.5)),
+        ("2026-01-01T10:30-0130", at(12)),
     ]
     unreadable = ["2026", "20260103", "1767225600", "10:00:00", "2026-02-30", "now", "", None]
     cases = readable + [(text, None) for text in unreadable]

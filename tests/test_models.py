@@ -197,6 +197,7 @@ def test_log_patterns_keep_vocabulary_and_generalize_parameters(spark):
     texts += ["Fan OK  E101\nfan stalled E102", "fan ok E7", "fan ok E8\n" * 3, "fan stalled E9"]
     rows = [reading(f"d{n % 2}", at(), "log", text) for n, text in enumerate(texts)]
     rows.append(reading(None, at(days=2), "log", "kernel panic at 0xDEAD"))
+    rows += [reading("d0", at(days=2), "log", text) for text in ["KERNEL_PANIC", "风扇已经停止"]]
     rows += [reading("d0", at(), "other", value) for value in ["running", '{"a":"b c"}', 5, None]]
 
     patterns = log_patterns.discover_patterns(lake_rows(spark, rows), new_since=at(days=1))
@@ -207,6 +208,8 @@ def test_log_patterns_keep_vocabulary_and_generalize_parameters(spark):
             ("fan ok e<n>", 5, 2, False, False),
             ("fan stalled e<n>", 2, 2, False, False),
             ("kernel panic at <n>", 1, 0, True, True),
+            ("kernel_panic", 1, 1, True, True),
+            ("风扇已经停止", 1, 1, True, True),
         ],
     )
     assert sum(row[0] for row in rows_of(patterns.select("share"))) == pytest.approx(1)

@@ -60,6 +60,7 @@ def test_the_template_is_installed_once(tmp_path, cluster):
     cluster.install_template("plant")
     template = json.loads((tmp_path / "template").read_text())
     assert template["index_patterns"] == ["plant-*"]
+    assert (template["priority"], template["version"]) == (1, 1)
     assert template["template"]["settings"] == {"number_of_shards": 3}
     assert template["template"]["mappings"]["properties"]["string_val"]["null_value"] == "null"
 
