@@ -36,6 +36,13 @@ def add_optional_locations(command: ArgumentParser, *locations: str) -> None:
         command.add_argument(f"--{location}", metavar="LOCATION")
 
 
+def add_lake_locations(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--lake", metavar="LOCATION", help="a lake at a path")
+    command.add_argument("--table", help="or a lake in a catalog: [catalog.]namespace.table")
+    command.add_argument("--warehouse", metavar="LOCATION", help="folder of the catalog's tables")
+    return command
+
+
 def add_prefix_option(command: ArgumentParser) -> None:
     command.add_argument("--prefix", help="start of the index names (default: %(default)s)")
 
@@ -76,6 +83,6 @@ def summary(function: Callable) -> str:
 
 
 def session() -> SparkSession:
-    """The Spark session, writing Parquet timestamps of the kind that time filters can skip by."""
-    settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    """The Spark session, set to drop its own checkpoints once nothing refers to them."""
+    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
     return SparkSession.builder.config(map=settings).getOrCreate()

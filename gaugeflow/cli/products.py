@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from gaugeflow.cli.commands import Commands, add_optional_locations, deployment, present, session
+from gaugeflow.cli.commands import Commands, add_lake_locations, deployment, present, session
 from gaugeflow.functions.times import DAY, Period, instant
 from gaugeflow.plans.dashboards import lookups
 from gaugeflow.plans.intake import defects
@@ -34,7 +34,7 @@ def add_commands(commands: Commands) -> None:
     score.add_argument("--output", help="new folder for the scores")
 
     for reads_the_lake in (build, export, train, score):
-        add_optional_locations(reads_the_lake, "lake", "table")
+        add_lake_locations(reads_the_lake)
 
 
 def keep_dead_letters(arguments: Namespace) -> None:

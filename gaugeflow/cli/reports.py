@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from gaugeflow.catalogue import ready_made_queries
 from gaugeflow.cli.commands import (
     Commands,
+    add_lake_locations,
     add_optional_locations,
     deployment,
     present,
@@ -41,7 +42,7 @@ def add_commands(commands: Commands) -> None:
 
     command = commands.add("sql", run_sql)
     command.add_argument("statement", help=f"views: {', '.join([*FLEET_VIEWS, *FOLLOWERS])}")
-    add_optional_locations(command, "lake", "table", "indexes", "outputs")
+    add_optional_locations(add_lake_locations(command), "indexes", "outputs")
     _add_output_option(command)
 
     command = commands.add("search", search, "indexes")

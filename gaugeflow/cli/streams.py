@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeflow.cli.commands import (
     Commands,
     add_cluster_options,
+    add_lake_locations,
     add_optional_locations,
     add_prefix_option,
     deployment,
@@ -21,7 +22,7 @@ from gaugeflow.sources.indexes import DOCUMENTS_PER_FILE, index_table
 from gaugeflow.sources.lake import CatalogLake, lake_table
 from gaugeflow.sources.logs import FolderLog, open_log
 from gaugeflow.sources.quarantine import quarantine_table
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 from gaugeflow.streaming import ingest
 from gaugeflow.streaming.control import StreamOptions
 from gaugeflow.streaming.followers import FOLLOWERS
@@ -56,7 +57,7 @@ def add_commands(commands: Commands) -> None:
 
     command = commands.add("follow", follow, "outputs")
     command.add_argument("job", choices=FOLLOWERS)
-    add_optional_locations(command, "raw", "readings", "lake", "table", "settings", "ranges")
+    add_optional_locations(add_lake_locations(command), "raw", "readings", "settings", "ranges")
     add_stream_options(command)
 
 
@@ -147,10 +148,8 @@ def follow(arguments: Namespace) -> None:
 
 
 def _add_lake_options(command: ArgumentParser) -> None:
-    command.add_argument("--lake", metavar="LOCATION", help="a lake at a path")
-    command.add_argument("--table", help="or a lake in a catalog: [catalog.]namespace.table")
+    add_lake_locations(command)
     command.add_argument("--provider", default="parquet", help="format of a new catalog table")
-    command.add_argument("--warehouse", metavar="LOCATION", help="folder for a new catalog table")
     command.add_argument(
         "--property", nargs=2, action="append", default=[], metavar=("KEY", "VALUE")
     )
@@ -162,16 +161,19 @@ def _add_index_options(command: ArgumentParser, flush_size: int) -> None:
 
 
 def _add_compaction_option(command: ArgumentParser) -> None:
-    command.add_argument("--compact-every", type=float, metavar="MINUTES", help="not for --table")
+    command.add_argument("--compact-every", type=float, metavar="MINUTES")
 
 
 def _compaction(
-    arguments: Namespace, store: VersionedTable | CatalogLake, order: Sequence[str]
+    arguments: Namespace, store: ParquetTable | CatalogLake, order: Sequence[str]
 ) -> list[Chore]:
-    """Compacting from the writer's own process is safe on any file system."""
-    if arguments.compact_every is None or isinstance(store, CatalogLake):
+    """A writer that compacts its own store can also delete the small files that it made."""
+    if arguments.compact_every is None:
         return []
-    return [Chore(lambda: compact(store.contents(), order), arguments.compact_every)]
+    files = ingest.parquet_files(session(), store)
+    if files is None:
+        raise SystemExit("--compact-every needs a Parquet table; use the table format's own upkeep")
+    return [Chore(lambda: compact(files, order), arguments.compact_every)]
 
 
 def _lake(arguments: Namespace) -> ingest.Lake:

@@ -1,14 +1,17 @@
 """Commands that change the stores."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from gaugeflow.cli.commands import (
     SHOWN_ROWS,
     Commands,
     add_cluster_options,
+    add_lake_locations,
     add_optional_locations,
     add_prefix_option,
+    deployment,
     search_cluster,
     session,
 )
@@ -21,38 +24,41 @@ from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import open_log
 from gaugeflow.sources.quarantine import quarantine_table
-from gaugeflow.sources.tables import unused_folders_at
+from gaugeflow.sources.tables import REPLACED_SUFFIX, ParquetTable
 
 MEBIBYTE = 1024**2
 
 
 def add_commands(commands: Commands) -> None:
-    command = commands.add("compact", compact_lake, "lake")
+    def on_lake(name: str, run: Callable[[Namespace], None], *locations: str) -> ArgumentParser:
+        return add_lake_locations(commands.add(name, run, *locations))
+
+    command = on_lake("compact", compact_lake)
     command.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
     target_mib = compaction.COMPACTED_FILE_BYTES // MEBIBYTE
     command.add_argument("--target-mib", type=int, default=target_mib)
     commands.add("compact-indexes", compact_indexes, "indexes")
 
-    command = commands.add("expire", expire, "lake", "archive")
+    command = on_lake("expire", expire, "archive")
     command.add_argument("--retention-hours", type=int, default=retention.RETENTION // HOUR)
     command.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
     command = commands.add("expire-indexes", expire_indexes, "indexes")
     command.add_argument("--before", type=date.fromisoformat, required=True)
     add_prefix_option(command)
-    commands.add("purge", purge, "lake", "indexes", "settings", "deletions")
-    add_optional_locations(commands.add("unused", list_unused), "lake", "indexes", "outputs")
+    on_lake("purge", purge, "indexes", "settings", "deletions")
+    add_optional_locations(on_lake("unused", list_unused), "indexes", "outputs")
 
-    commands.add("refile", refile, "lake")
-    commands.add("deduplicate", deduplicate, "lake", "keyless")
-    _add_day_options(commands.add("deduplicate-days", deduplicate_days, "lake"))
-    command = commands.add("repair-indexes", repair_indexes, "lake", "indexes")
+    on_lake("refile", refile)
+    on_lake("deduplicate", deduplicate, "keyless")
+    _add_day_options(on_lake("deduplicate-days", deduplicate_days))
+    command = on_lake("repair-indexes", repair_indexes, "indexes")
     _add_day_options(command)
     add_prefix_option(command)
 
-    command = commands.add("merge", merge, "readings", "lake", "quarantine")
+    command = on_lake("merge", merge, "readings", "quarantine")
     command.add_argument("--corrections", action="store_true", help="let a key's last record win")
-    _add_day_options(commands.add("backfill", fill_from_raw, "raw", "lake", "held"))
-    commands.add("republish", republish, "lake", "readings")
+    _add_day_options(on_lake("backfill", fill_from_raw, "raw", "held"))
+    on_lake("republish", republish, "readings")
     command = commands.add("load-cluster", load_cluster, "indexes", "cluster")
     command.add_argument("--pattern", default="*", help="of the index names")
     add_cluster_options(command)
@@ -60,19 +66,19 @@ def add_commands(commands: Commands) -> None:
 
 def compact_lake(arguments: Namespace) -> None:
     """Merge the lake's small files."""
-    lake = lake_table(session(), arguments.lake)
+    lake = _lake(arguments)
     compaction.compact_days(lake, arguments.days, arguments.target_mib * MEBIBYTE)
 
 
 def compact_indexes(arguments: Namespace) -> None:
     """Merge the indexes' small files, ordered for searches by variable and time."""
     indexes = index_table(session(), arguments.indexes)
-    compaction.compact(indexes.contents(), compaction.INDEX_ORDER)
+    compaction.compact(indexes, compaction.INDEX_ORDER)
 
 
 def expire(arguments: Namespace) -> None:
     """Archive and remove old readings."""
-    lake = lake_table(session(), arguments.lake)
+    lake = _lake(arguments)
     archive = retention.archive_table(session(), arguments.archive)
     retention.expire_detail(lake, archive, arguments.now, arguments.retention_hours * HOUR)
 
@@ -88,7 +94,7 @@ def purge(arguments: Namespace) -> None:
     """Remove retired devices from the lake and the indexes."""
     spark = session()
     retention.purge_retired(
-        lake_table(spark, arguments.lake),
+        _lake(arguments),
         index_table(spark, arguments.indexes),
         spark.read.parquet(arguments.settings),
         retention.deletion_table(spark, arguments.deletions),
@@ -96,37 +102,38 @@ def purge(arguments: Namespace) -> None:
 
 
 def list_unused(arguments: Namespace) -> None:
-    """List the folders of stores and followers that are over a day old and no longer in use."""
-    tables = [arguments.lake, arguments.indexes]
+    """List the folders in which the replaced files of stores and followers are kept."""
+    lake = _lake(arguments).path if arguments.lake or arguments.table else None
+    for store in filter(None, [lake, arguments.indexes]):
+        replaced = Folder(session(), store.rstrip("/") + REPLACED_SUFFIX)
+        if replaced.exists():
+            print(replaced.path)
     if arguments.outputs:
         outputs = Folder(session(), arguments.outputs)
-        tables += [f"{outputs.path}/{name}" for name in outputs.matching("*/*")]
-    for table in filter(None, tables):
-        for folder in unused_folders_at(session(), table):
-            print(folder)
+        for name in outputs.matching(f"*/*{REPLACED_SUFFIX}"):
+            print(f"{outputs.path}/{name}")
 
 
 def refile(arguments: Namespace) -> None:
     """Move misfiled rows to their UTC day."""
-    repairs.refile_misplaced(lake_table(session(), arguments.lake)).show(SHOWN_ROWS)
+    repairs.refile_misplaced(_lake(arguments)).show(SHOWN_ROWS)
 
 
 def deduplicate(arguments: Namespace) -> None:
     """Leave one row per series and time in the lake."""
-    spark = session()
-    repairs.deduplicate(lake_table(spark, arguments.lake), lake_table(spark, arguments.keyless))
+    repairs.deduplicate(_lake(arguments), lake_table(session(), arguments.keyless))
 
 
 def deduplicate_days(arguments: Namespace) -> None:
     """Leave one row per series and time on some UTC days."""
-    repairs.deduplicate_period(lake_table(session(), arguments.lake), _days(arguments))
+    repairs.deduplicate_period(_lake(arguments), _days(arguments))
 
 
 def repair_indexes(arguments: Namespace) -> None:
     """Add lost and remove doubled documents, going by the lake."""
     differences = index_repair.repair_indexes(
         index_table(session(), arguments.indexes),
-        lake_table(session(), arguments.lake).read(),
+        _lake(arguments).read(),
         _days(arguments),
         arguments.prefix,
     )
@@ -137,21 +144,21 @@ def merge(arguments: Namespace) -> None:
     """Add the log's readings that the lake lacks, and optionally apply its corrections."""
     spark = session()
     job = merging.upsert_corrections if arguments.corrections else merging.replay_missing
-    lake, records = lake_table(spark, arguments.lake), open_log(arguments.readings).read(spark)
+    lake, records = _lake(arguments), open_log(arguments.readings).read(spark)
     job(lake, records, quarantine_table(spark, arguments.quarantine)).show(SHOWN_ROWS)
 
 
 def fill_from_raw(arguments: Namespace) -> None:
     """Rebuild days of the lake from raw messages, publishing those that pass their audit."""
     spark = session()
-    lake, held = lake_table(spark, arguments.lake), backfill.held_table(spark, arguments.held)
+    lake, held = _lake(arguments), backfill.held_table(spark, arguments.held)
     records = open_log(arguments.raw).read(spark)
     backfill.backfill(records, lake, held, _days(arguments)).show(SHOWN_ROWS)
 
 
 def republish(arguments: Namespace) -> None:
     """Put the lake's rows on a readings log, to feed a new consumer."""
-    rows = lake_table(session(), arguments.lake).read()
+    rows = _lake(arguments).read()
     open_log(arguments.readings).append(encode_readings(rows))
 
 
@@ -164,6 +171,10 @@ def load_cluster(arguments: Namespace) -> None:
     refused.groupBy("refusal").count().show(truncate=False)
 
 
+def _lake(arguments: Namespace) -> ParquetTable:
+    return deployment(arguments).lake()
+
+
 def _add_day_options(command: ArgumentParser) -> None:
     command.add_argument("--first-day", type=date.fromisoformat, required=True)
     command.add_argument("--last-day", type=date.fromisoformat, required=True)

@@ -5,15 +5,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.settings import broadcast_row_limit, group_row_limit
+from gaugeflow.settings import broadcast_byte_limit, broadcast_row_limit, group_row_limit
 from gaugeflow.sources.scratch import materialize
 
 Strategy = Callable[[DataFrame], DataFrame]
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table is under the limit for broadcasting. This counts its rows."""
-    return rows.count() <= broadcast_row_limit(rows.sparkSession)
+    """Whether a table is under the limits for broadcasting. This counts its rows and its text."""
+    spark = rows.sparkSession
+    texts = [rows[n] for n, (_, kind) in enumerate(rows.dtypes) if kind in ("string", "binary")]
+    count, *sizes = rows.agg(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).first()
+    size = sum(filter(None, sizes))
+    return count <= broadcast_row_limit(spark) and size <= broadcast_byte_limit(spark)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -21,13 +25,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys``. If those are few, the others are never shuffled."""
-    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
-
-
 def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Like ``of_keys`` if the keys are few, and otherwise all rows, to thin out a later shuffle."""
+    """The rows that match one of ``keys`` if those are few, or else all, to thin out a shuffle."""
     keys = keys.distinct()
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
 
@@ -54,6 +53,23 @@ def join_lookup(
     return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``join_lookup``, for a cached micro-batch: it writes no checkpoint.
+
+    Unless the lookup is small, every row gets a salt, and a lookup row is copied to just those salts
+    that its key has in the batch.
+    """
+    keys = list(keys)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    salts = rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copied = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def on_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle few but costly rows by key. Left to itself, Spark would give them to one task."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -20,7 +20,7 @@ from gaugeflow.functions.times import (
 from gaugeflow.readings import NOMINAL_RANGES, has_key, point_of
 from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, SERIES
 from gaugeflow.sources.lake import filed_between
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 
 def range_scan(
@@ -80,9 +80,9 @@ def wide_rows(
     )
 
 
-def export_by_day(rows: DataFrame, path: str) -> VersionedTable:
+def export_by_day(rows: DataFrame, path: str) -> ParquetTable:
     """Write rows under their UTC ``event_date``, in place of an earlier export to the path."""
     dated = rows.withColumn("event_date", utc_date("event_time"))
-    export = VersionedTable(rows.sparkSession, path, dated.schema, ["event_date"])
+    export = ParquetTable(rows.sparkSession, path, dated.schema, ["event_date"])
     export.overwrite(dated)
     return export

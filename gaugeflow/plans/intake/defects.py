@@ -7,7 +7,7 @@ from gaugeflow.messages.raw import parse_messages, readings_of, variable_count
 from gaugeflow.schemas import LOG_POSITION
 from gaugeflow.sources.lake import lake_table, with_day_partition
 from gaugeflow.sources.quarantine import quarantine_once
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 
 def defective_messages(records: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def defective_messages(records: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def quarantine_dead_letters(records: DataFrame, quarantine: VersionedTable) -> None:
+def quarantine_dead_letters(records: DataFrame, quarantine: ParquetTable) -> None:
     """Keep the defective records, which the normalizer loses silently, for diagnosis and replay."""
     quarantine_once(quarantine, defective_messages(records))
 
@@ -61,11 +61,11 @@ def repair_times(records: DataFrame) -> DataFrame:
     return readings_of(repaired, keep=["log_offset", "time_source"])
 
 
-def recovered_table(spark: SparkSession, path: str) -> VersionedTable:
+def recovered_table(spark: SparkSession, path: str) -> ParquetTable:
     """Laid out like the lake, and says where each reading and its time came from."""
     return lake_table(spark, path).with_columns("log_offset bigint, time_source string")
 
 
-def recover_readings(records: DataFrame, recovered: VersionedTable) -> None:
+def recover_readings(records: DataFrame, recovered: ParquetTable) -> None:
     """Store the repaired readings under their repaired day, in place of an earlier run's."""
     recovered.overwrite(with_day_partition(repair_times(records)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.sources.search_cluster import SearchCluster
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 DOCUMENTS_PER_BODY = 100
 
@@ -17,9 +17,9 @@ BODIES_PER_SHARD = 50
 BULK_BODY = "batch_id string, doc_ids array<bigint>, body string"
 
 
-def bulk_table(spark: SparkSession, path: str) -> VersionedTable:
+def bulk_table(spark: SparkSession, path: str) -> ParquetTable:
     """One row per request. A file per request would be billions of tiny files."""
-    return VersionedTable(spark, path, BULK_BODY)
+    return ParquetTable(spark, path, BULK_BODY)
 
 
 def pack_bodies(documents: DataFrame, size: int = DOCUMENTS_PER_BODY) -> DataFrame:
@@ -44,10 +44,11 @@ def pack_bodies(documents: DataFrame, size: int = DOCUMENTS_PER_BODY) -> DataFra
 
 
 def export_bodies(
-    documents: DataFrame, target: VersionedTable, size: int = DOCUMENTS_PER_BODY
+    documents: DataFrame, target: ParquetTable, size: int = DOCUMENTS_PER_BODY
 ) -> None:
     """Write the bodies in place of an earlier export."""
-    target.publish(target.stage(pack_bodies(documents, size), rebalance=False), target.contents())
+    bodies = target.stage(pack_bodies(documents, size), rebalance=False)
+    target.publish(bodies, removed=target.contents())
 
 
 def unpack_bodies(bodies: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def send_documents(
 
     Tasks send requests of at most ``size`` documents. A document's id follows from its ``doc_id``,
     so a retried task or a replayed batch overwrites what it sent before instead of doubling it.
-    The readings of one message may share a ``doc_id``, and are numbered to stay apart.
+    Documents that share a ``doc_id`` are numbered to stay apart.
     """
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

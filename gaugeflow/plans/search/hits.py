@@ -52,8 +52,7 @@ def search(
     """
     within = all_of(_in_range(field, *bounds) for field, bounds in ranges.items())
     columns = ["doc_id", "index_name", *shown]
-    found = with_terms(in_indexes(documents, index_pattern), terms).where(within)
-    matches = materialize(found.select(*dict.fromkeys([*columns, "event_time"])))
+    matches = with_terms(in_indexes(documents, index_pattern), terms).where(within)
     total = F.lit(matches.count()).cast("long")
     newest = top_overall(matches, [F.desc("event_time"), "doc_id"], limit, "hit_rank")
     return newest.select("hit_rank", *columns, total.alias("total_hits"))

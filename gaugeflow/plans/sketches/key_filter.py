@@ -15,7 +15,7 @@ from gaugeflow.functions.times import utc_date
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import READING_KEY
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 WORDS = [f"word_{number}" for number in range(8)]
 BLOCK = ["event_date", "block"]
@@ -25,12 +25,12 @@ KEYS_PER_BLOCK = 40
 BLOCKS_PER_DAY = "blocks per day"
 
 
-def key_filter_table(spark: SparkSession, path: str) -> VersionedTable:
+def key_filter_table(spark: SparkSession, path: str) -> ParquetTable:
     columns = ", ".join(f"{name} bigint" for name in ["block", *WORDS])
-    return VersionedTable(spark, path, f"{columns}, event_date date", ["event_date"])
+    return ParquetTable(spark, path, f"{columns}, event_date date", ["event_date"])
 
 
-def build_key_filter(readings: DataFrame, table: VersionedTable) -> None:
+def build_key_filter(readings: DataFrame, table: ParquetTable) -> None:
     """Store the filter, sized for the busiest day. Blocks without a key take no space."""
     keyed = readings.where(has_key())
     busiest = keyed.groupBy(utc_date("event_time")).count().agg(F.max("count")).first()[0]
@@ -39,13 +39,13 @@ def build_key_filter(readings: DataFrame, table: VersionedTable) -> None:
     table.overwrite(_placed(keyed, blocks).groupBy(*BLOCK).agg(*words), {BLOCKS_PER_DAY: blocks})
 
 
-def screen(readings: DataFrame, table: VersionedTable) -> DataFrame:
+def screen(readings: DataFrame, table: ParquetTable) -> DataFrame:
     """The readings with a whole key, and ``maybe_stored``: if false, the lake surely lacks it."""
     blocks = table.mark(BLOCKS_PER_DAY)
     if blocks is None:
         raise ValueError(f"no key filter was built at {table.path}")
     placed = materialize(_placed(readings.where(has_key()), blocks))
-    stored = table.contents().partitions_of(placed).read()
+    stored = table.contents(table.partitions_in(placed)).read()
     all_set = all_of(F.col(name).bitwiseAND(_bit(number)) != 0 for number, name in enumerate(WORDS))
     return placed.join(stored, BLOCK, "left").select(
         *readings.columns, F.coalesce(all_set, F.lit(False)).alias("maybe_stored")

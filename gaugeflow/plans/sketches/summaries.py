@@ -10,7 +10,7 @@ from gaugeflow.functions.times import utc_date
 from gaugeflow.operators.ranking import top_per_group
 from gaugeflow.readings import has_key, measurements, points, value_summary
 from gaugeflow.schemas import READING_KEY, SERIES
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -18,9 +18,9 @@ HLL_PRECISION = 14
 DEVICE_SKETCH = "variable_id string, event_date date, row_count bigint, devices binary"
 
 
-def device_sketch_table(spark: SparkSession, path: str) -> VersionedTable:
+def device_sketch_table(spark: SparkSession, path: str) -> ParquetTable:
     """One HyperLogLog sketch of the reporting devices per variable and day."""
-    return VersionedTable(spark, path, DEVICE_SKETCH)
+    return ParquetTable(spark, path, DEVICE_SKETCH)
 
 
 def sketch_devices(readings: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Jobs that change the stores.
 
-Each rewrites only the partitions that it must and publishes them in one step, so an interrupted
-run leaves a table as it was, and running a job again is safe.
+Each stages only the partitions that it must change and then swaps them in. A run that is killed
+leaves a table as it was, or a swap that the next job finishes, so running a job again is safe.
 """

@@ -11,20 +11,20 @@ from gaugeflow.messages.raw import normalize
 from gaugeflow.schemas import DAY_PARTITION, MESSAGE_KEY
 from gaugeflow.sources.lake import lake_table, stored_date, with_day_partition
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 SUSPECT = "suspect boolean"
 
 
-def held_table(spark: SparkSession, path: str) -> VersionedTable:
+def held_table(spark: SparkSession, path: str) -> ParquetTable:
     """The days that failed their audit, with the suspect readings marked."""
     return lake_table(spark, path).with_columns(SUSPECT)
 
 
 def backfill(
     records: DataFrame,
-    lake: VersionedTable,
-    held: VersionedTable,
+    lake: ParquetTable,
+    held: ParquetTable,
     days: Period | None = None,
     max_clock_error: timedelta = 7 * DAY,
     max_suspect_percent: int = 1,
@@ -54,10 +54,11 @@ def backfill(
         .withColumn("published", passes)
     )
     passing = staged.partitions_of(audit.where("published"))
-    held.rewrite(held.contents().only(staged.partitions()), staged.without(passing).read())
-    lake.publish(passing, lake.contents().only(passing.partitions()))
+    failing = staged.apart_from(passing.partitions())
+    held.rewrite(held.contents(staged.partitions()), failing.read())
+    lake.publish(passing, removed=lake.contents(passing.partitions()))
 
-    visible = lake.read().groupBy(*DAY_PARTITION).count()
+    visible = lake.contents(staged.partitions()).read().groupBy(*DAY_PARTITION).count()
     return audit.join(visible, DAY_PARTITION, "left").select(
         stored_date().alias("event_date"),
         "staged_rows",

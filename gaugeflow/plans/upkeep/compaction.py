@@ -1,8 +1,11 @@
 """Merging the small files that frequent commits leave into few large ones."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,14 +13,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_of
 from gaugeflow.schemas import DAY_PARTITION, SERIES
-from gaugeflow.sources.tables import PLACE, Contents, Partition, VersionedTable
+from gaugeflow.sources.tables import PLACE, Contents, ParquetTable, Partition, partition_of
 
 COMPACTED_FILE_BYTES = 1024**3
 
 # Files that reach this share of the target are left alone.
 FULL_ENOUGH = 0.75
 
-# Most questions are about a few variables, and in these orders they skip the others' row groups.
+# Most questions are about a few variables, and in these orders they skip the others' files.
 LAKE_ORDER = ("variable_id", "device_id", "event_time")
 INDEX_ORDER = ("variable_id", "event_time")
 
@@ -27,51 +30,29 @@ class CompactionMismatch(RuntimeError):
 
 
 def compact_days(
-    lake: VersionedTable,
+    lake: ParquetTable,
     days: Iterable[date | None] | None = None,
     target_file_bytes: int = COMPACTED_FILE_BYTES,
 ) -> None:
     """Compact some days of the lake, or all. The day ``None`` holds the rows without a time."""
-    contents = lake.contents()
-    if days is not None:
-        contents = contents.only((d.year, d.month, d.day) if d else (None,) * 3 for d in days)
-    compact(contents, LAKE_ORDER, target_file_bytes)
+    partitions = None if days is None else [(d.year, d.month, d.day) if d else (None,) * 3 for d in days]
+    compact(lake, LAKE_ORDER, target_file_bytes, partitions)
 
 
 def compact(
-    contents: Contents, sort_by: Sequence[str], target_file_bytes: int = COMPACTED_FILE_BYTES
+    table: ParquetTable,
+    sort_by: Sequence[str],
+    target_file_bytes: int = COMPACTED_FILE_BYTES,
+    partitions: Sequence[Sequence] | None = None,
 ) -> None:
     """Merge each partition's small files into as few as their size calls for, changing no row.
 
-    Every new file has a task of its own, and rows are dealt to a partition's files by their place
-    in the old ones. So files come out even, whatever the keys, and a retried task gets the same
-    rows. A stream may go on appending meanwhile.
+    Sorted rows compress better, so merged files can come out small enough to be merged again. That
+    is done at once, which leaves nothing to a second run. A stream may go on appending meanwhile.
     """
-    table = contents.table
-    plan: dict[Partition, tuple[int, int]] = {}
-    folders: list[str] = []
-    new_files = 0
-    for partition, part in _in_small_files(contents, target_file_bytes).by_partition().items():
-        wanted = max(1, math.ceil(part.size_in_bytes() / target_file_bytes))
-        if wanted < part.file_count():
-            plan[partition] = (new_files, wanted)
-            folders.extend(part.folders)
-            new_files += wanted
-    if not plan:
-        return
-
-    old = Contents(table, tuple(folders))
-    file_number = F.col("first_file") + F.pmod(F.xxhash64(*PLACE), "files")
-    arranged = (
-        _with_partition_numbers(old.read(with_places=True), table, plan, ["first_file", "files"])
-        .withColumn("file_number", file_number.cast("int"))
-        .repartitionById(new_files, "file_number")
-        .sortWithinPartitions(*table.partition_by, *sort_by)
-    )
-    new = table.stage(arranged, rebalance=False)
-    if _row_counts(new) != _row_counts(old):
-        raise CompactionMismatch(f"compacting {table.path} changed its row counts")
-    table.publish(new, old)
+    contents = table.contents(partitions)
+    while merged := _merge_small_files(contents, sort_by, target_file_bytes):
+        contents = merged.as_published()
 
 
 def compaction_report(before: Contents, after: Contents) -> DataFrame:
@@ -86,29 +67,70 @@ def compaction_report(before: Contents, after: Contents) -> DataFrame:
             F.max("event_time").alias("last_time"),
         )
     )
-    files_before = {key: part.file_count() for key, part in before.by_partition().items()}
-    files = {
-        key: (files_before.get(key, 0), part.file_count())
-        for key, part in after.by_partition().items()
-    }
+    earlier, later = _file_counts(before.files), _file_counts(after.files)
+    files = {partition: (earlier[partition], count) for partition, count in later.items()}
     return _with_partition_numbers(held, after.table, files, ["files_before", "files_after"])
 
 
-def _in_small_files(contents: Contents, target_file_bytes: int) -> Contents:
-    def has_small_files(folder: str) -> bool:
-        files = Contents(contents.table, (folder,))
-        return files.size_in_bytes() < FULL_ENOUGH * target_file_bytes * files.file_count()
+def _merge_small_files(
+    contents: Contents, sort_by: Sequence[str], target_file_bytes: int
+) -> Contents | None:
+    """One pass. Returns the files as they were staged, or None if no partition would get fewer."""
+    if max(_file_counts(contents.files).values(), default=0) < 2:
+        return None
+    small = contents.scan.where(F.col("_metadata.file_size") < FULL_ENOUGH * target_file_bytes)
+    names, sizes, rows = _measure(contents.table, small)
+    wanted = {partition: math.ceil(size / target_file_bytes) for partition, size in sizes.items()}
+    plan = {key: wanted[key] for key, count in _file_counts(names).items() if wanted[key] < count}
+    if not plan:
+        return None
+
+    table, old = contents.table, replace(contents, scan=small, files=names).only(plan)
+    new = table.stage(_arranged(old, plan, sort_by), rebalance=False, rows_per_file=0)
+    if _measure(table, new.scan)[2] != {partition: rows[partition] for partition in plan}:
+        raise CompactionMismatch(f"compacting {table.path} changed its row counts")
+    table.publish(new, removed=old)
+    return new
 
-    return Contents(contents.table, tuple(filter(has_small_files, contents.folders)))
 
+def _arranged(old: Contents, files: dict[Partition, int], sort_by: Sequence[str]) -> DataFrame:
+    """The rows in order, with one task per new file.
 
-def _row_counts(contents: Contents) -> set[tuple]:
-    return set(map(tuple, contents.read().groupBy(*contents.table.partition_by).count().collect()))
+    A partition with several files is cut into ranges of the order. A hash of each row's old place
+    breaks ties, so that even a partition of one key is split evenly.
+    """
+    table, parts = old.table, []
+    whole = [partition for partition, count in files.items() if count == 1]
+    if whole:
+        numbers = {partition: (number,) for number, partition in enumerate(whole)}
+        numbered = _with_partition_numbers(old.only(whole).read(), table, numbers, ["task"])
+        parts.append(numbered.repartitionById(len(whole), F.col("task").cast("int")).drop("task"))
+    for partition in files.keys() - whole:
+        rows = old.only([partition]).read(with_places=True)
+        tied = rows.withColumn("lot", F.xxhash64(*PLACE)).drop(*PLACE)
+        parts.append(tied.repartitionByRange(files[partition], *sort_by, "lot").drop("lot"))
+    return reduce(DataFrame.unionByName, parts).sortWithinPartitions(*table.partition_by, *sort_by)
+
+
+def _file_counts(names: Iterable[str]) -> Counter[Partition]:
+    return Counter(map(partition_of, names))
+
+
+def _measure(
+    table: ParquetTable, scan: DataFrame
+) -> tuple[tuple[str, ...], Counter[Partition], Counter[Partition]]:
+    """The files' names, and their bytes and rows per partition. Tasks read only the footers."""
+    names, sizes, rows = [], Counter(), Counter()
+    for uri, size, count in scan.groupBy("_metadata.file_path", "_metadata.file_size").count().collect():
+        names.append(table.file_name(uri))
+        sizes[partition_of(names[-1])] += size
+        rows[partition_of(names[-1])] += count
+    return tuple(names), sizes, rows
 
 
 def _with_partition_numbers(
     rows: DataFrame,
-    table: VersionedTable,
+    table: ParquetTable,
     numbers: dict[Partition, tuple[int, ...]],
     names: Sequence[str],
 ) -> DataFrame:

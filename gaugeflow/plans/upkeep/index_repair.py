@@ -10,14 +10,14 @@ from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import READING_COLUMNS, READING_KEY
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import PLACE, Contents, VersionedTable
+from gaugeflow.sources.tables import PLACE, Contents, ParquetTable
 
 # What makes a lake row and a document the same reading.
 IDENTITY = [*READING_KEY, "string_val"]
 
 
 def repair_indexes(
-    indexes: VersionedTable, readings: DataFrame, retained: Period, prefix: str = INDEX_PREFIX
+    indexes: ParquetTable, readings: DataFrame, retained: Period, prefix: str = INDEX_PREFIX
 ) -> DataFrame:
     """Give the indexes as many documents of each reading in the period as the lake has rows.
 
@@ -28,13 +28,13 @@ def repair_indexes(
     contents = indexes.contents()
     differences = materialize(_differences(readings, contents.read(), retained))
 
-    surplus = materialize(_surplus_documents(contents, differences))
+    surplus = materialize(_surplus_documents(contents, differences, retained))
     touched = contents.partitions_of(surplus)
     places = broadcast_if_small(surplus.select(*PLACE))
     kept = touched.read(with_places=True).join(places, PLACE, "left_anti")
 
     shortfall = differences.withColumn("missing", F.col("lake_copies") - F.col("index_copies"))
-    least_id = min(contents.read().agg(F.min("doc_id")).first()[0] or 0, 0)
+    least_id = contents.read().where(F.col("doc_id") < 0).agg(F.min("doc_id")).first()[0] or 0
     lost = documents_of(shortfall.where(F.col("missing") > 0), prefix, keep=["missing"])
     added = repeat_rows(lost, "missing").withColumn(
         "doc_id", (least_id - 1) - F.monotonically_increasing_id()
@@ -44,10 +44,11 @@ def repair_indexes(
     return differences.drop("double_val")
 
 
-def _surplus_documents(contents: Contents, differences: DataFrame) -> DataFrame:
+def _surplus_documents(contents: Contents, differences: DataFrame, retained: Period) -> DataFrame:
     """Where the documents lie that exceed the lake's count of their reading."""
     doubled = differences.where(F.col("action") == "trim").select(_identity(), "lake_copies")
-    documents = contents.read(with_places=True).select("index_name", *PLACE, _identity())
+    recent = contents.read(with_places=True).where(retained.contains("event_time"))
+    documents = recent.select("index_name", *PLACE, _identity())
     copies = materialize(documents.join(broadcast_if_small(doubled), "reading"))
     numbered = number_within(copies, "reading", PLACE, "copy")
     return numbered.where(F.col("copy") > F.col("lake_copies")).select("index_name", *PLACE)

@@ -16,11 +16,11 @@ from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION, MESSAGE_KEY, READING_
 from gaugeflow.sources.lake import with_day_partition
 from gaugeflow.sources.quarantine import quarantine_once
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 
 def replay_missing(
-    lake: VersionedTable, records: DataFrame, quarantine: VersionedTable
+    lake: ParquetTable, records: DataFrame, quarantine: ParquetTable
 ) -> DataFrame:
     """Insert the first record of every key that the lake lacks, as after a lost checkpoint.
 
@@ -36,7 +36,7 @@ def replay_missing(
 
     is_new = F.col("is_new")
     merged = before.read().withColumn("is_new", F.lit(False))
-    merged = merged.unionByName(inserted.read().withColumn("is_new", F.lit(True)))
+    merged = merged.unionByName(inserted.as_published().read().withColumn("is_new", F.lit(True)))
     return merged.groupBy(*DAY_PARTITION).agg(
         F.count_if(~is_new).alias("rows_before"),
         F.count_if(is_new).alias("rows_inserted"),
@@ -46,7 +46,7 @@ def replay_missing(
 
 
 def upsert_corrections(
-    lake: VersionedTable, records: DataFrame, quarantine: VersionedTable
+    lake: ParquetTable, records: DataFrame, quarantine: ParquetTable
 ) -> DataFrame:
     """Make the last record of every key the lake's only version of it, where they differ.
 
@@ -93,7 +93,7 @@ def _possible_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return prefiltered(stored.where(on_days_of(incoming)), incoming.select(*MESSAGE_KEY))
 
 
-def _keyed_readings(records: DataFrame, quarantine: VersionedTable) -> DataFrame:
+def _keyed_readings(records: DataFrame, quarantine: ParquetTable) -> DataFrame:
     """Decode the records once, and set aside those with a null in their key."""
     decoded = decode_readings(records, keep=[*LOG_POSITION, "value"])
     decoded = materialize(decoded.withColumn("value", F.when(~has_key(), F.col("value"))))

@@ -15,21 +15,21 @@ from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import FolderLog
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.scratch import new_work_folder
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 
-def restore_lake(fleet: FleetData, path: str) -> VersionedTable:
+def restore_lake(fleet: FleetData, path: str) -> ParquetTable:
     """A lake at the path that holds the fleet's rows, filed as they were."""
     lake = lake_table(fleet.spark, path)
-    lake.publish(lake.stage(fleet.telemetry(), rebalance=False), lake.contents())
+    lake.publish(lake.stage(fleet.telemetry(), rebalance=False), removed=lake.contents())
     return lake
 
 
-def restore_indexes(fleet: FleetData, path: str) -> VersionedTable:
+def restore_indexes(fleet: FleetData, path: str) -> ParquetTable:
     """Daily indexes at the path that hold the fleet's documents."""
     indexes = index_table(fleet.spark, path)
     documents = with_search_fields(fleet.index_docs())
-    indexes.publish(indexes.stage(documents, rebalance=False), indexes.contents())
+    indexes.publish(indexes.stage(documents, rebalance=False), removed=indexes.contents())
     return indexes
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import Period
 from gaugeflow.operators.tallies import side_by_side
-from gaugeflow.plans.upkeep.handover import hand_over
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import DAY_PARTITION, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.lake import day_partition, with_day_partition
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import Contents, VersionedTable
+from gaugeflow.sources.tables import Contents, ParquetTable
 
 
 def one_row_per_key(readings: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def one_row_per_key(readings: DataFrame) -> DataFrame:
 
 
 def write_deduplicated(
-    rows: DataFrame, lake: VersionedTable, keyless: VersionedTable, replacing: Contents
+    rows: DataFrame, lake: ParquetTable, keyless: ParquetTable, replacing: Contents
 ) -> DataFrame:
     """Put one row per key in the place of ``replacing``, and return these rows, read back.
 
@@ -43,17 +42,17 @@ def write_deduplicated(
     audited = lake.with_columns("copies bigint, conflicting boolean")
     settled = audited.stage(with_day_partition(one_row_per_key(rows)))
     set_aside = keyless.stage(rows.where(~has_key()))
-    hand_over(lake, settled, replacing, keyless, set_aside)
-    return settled.read().drop(*DAY_PARTITION)
+    lake.publish(set_aside, settled, removed=replacing)
+    return settled.as_published().read().drop(*DAY_PARTITION)
 
 
-def deduplicate(lake: VersionedTable, keyless: VersionedTable) -> DataFrame:
+def deduplicate(lake: ParquetTable, keyless: ParquetTable) -> DataFrame:
     """Remove redelivered copies from the lake and settle conflicting values."""
     contents = lake.contents()
     return write_deduplicated(contents.read(), lake, keyless, contents)
 
 
-def deduplicate_period(lake: VersionedTable, period: Period) -> None:
+def deduplicate_period(lake: ParquetTable, period: Period) -> None:
     """Like ``deduplicate``, for the readings of a period, so that a daily run shuffles only a day.
 
     They are found wherever they are filed. All other rows stay, those without a whole key too.
@@ -64,7 +63,7 @@ def deduplicate_period(lake: VersionedTable, period: Period) -> None:
     lake.amend(touched, touched.read().where(~is_due), added=settled)
 
 
-def refile_misplaced(lake: VersionedTable) -> DataFrame:
+def refile_misplaced(lake: ParquetTable) -> DataFrame:
     """Move rows that are stored under another day than their UTC event day.
 
     Only partitions that lose rows are rewritten. Returns, per partition, the rows before, moved

@@ -11,11 +11,10 @@ from gaugeflow.functions.times import DAY, HOUR, floor_time, instant, utc_date
 from gaugeflow.messages.documents import INDEX_PREFIX
 from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.operators.tallies import side_by_side
-from gaugeflow.plans.upkeep.handover import hand_over
 from gaugeflow.readings import finished_summary, last_settings, merged_summary, partial_summary
 from gaugeflow.schemas import DEVICE, SERIES
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import Contents, VersionedTable
+from gaugeflow.sources.tables import Contents, ParquetTable
 
 RETENTION = 7 * DAY
 
@@ -31,13 +30,13 @@ DELETION_RECORD = (
 )
 
 
-def archive_table(spark: SparkSession, path: str) -> VersionedTable:
+def archive_table(spark: SparkSession, path: str) -> ParquetTable:
     """Hourly summaries of expired rows. Read it with ``archived_hours``."""
-    return VersionedTable(spark, path, ARCHIVED_HOUR, ["event_date"])
+    return ParquetTable(spark, path, ARCHIVED_HOUR, ["event_date"])
 
 
 def expire_detail(
-    lake: VersionedTable, archive: VersionedTable, now: datetime, retention: timedelta = RETENTION
+    lake: ParquetTable, archive: ParquetTable, now: datetime, retention: timedelta = RETENTION
 ) -> None:
     """Summarize the rows older than the retention by hour, then remove them from the lake.
 
@@ -62,10 +61,10 @@ def expire_detail(
     )
     archived = archive.stage(summaries)
     kept = touched.read().where(F.col("event_time").isNull() | ~is_old)
-    hand_over(lake, lake.stage(kept, rebalance=False), touched, archive, archived)
+    lake.publish(archived, lake.stage(kept, rebalance=False), removed=touched)
 
 
-def archived_hours(archive: VersionedTable) -> DataFrame:
+def archived_hours(archive: ParquetTable) -> DataFrame:
     """One row per series and hour. Late rows that expired in a later run join their hour here."""
     return (
         archive.read()
@@ -76,29 +75,30 @@ def archived_hours(archive: VersionedTable) -> DataFrame:
     )
 
 
-def expire_indexes(indexes: VersionedTable, before: date, prefix: str = INDEX_PREFIX) -> list[str]:
+def expire_indexes(indexes: ParquetTable, before: date, prefix: str = INDEX_PREFIX) -> list[str]:
     """Drop the daily indexes of earlier dates whole, reading no document; return their names."""
     contents, first_kept = indexes.contents(), f"{prefix}-{before:%Y_%m_%d}"
     is_daily = re.compile(rf"{re.escape(prefix)}-\d{{4}}_\d\d_\d\d").fullmatch
     names = (name for (name,) in contents.partitions() if name and is_daily(name))
     expired = sorted(name for name in names if name < first_kept)
     if expired:
-        indexes.publish(Contents(indexes), contents.only([name] for name in expired))
+        indexes.publish(removed=contents.only([name] for name in expired))
     return expired
 
 
-def deletion_table(spark: SparkSession, path: str) -> VersionedTable:
+def deletion_table(spark: SparkSession, path: str) -> ParquetTable:
     """One row per purge and retired device. ``rows_left`` is null if the purge did not finish."""
-    return VersionedTable(spark, path, DELETION_RECORD)
+    return ParquetTable(spark, path, DELETION_RECORD)
 
 
 def purge_retired(
-    lake: VersionedTable, indexes: VersionedTable, settings: DataFrame, deletions: VersionedTable
+    lake: ParquetTable, indexes: ParquetTable, settings: DataFrame, deletions: ParquetTable
 ) -> DataFrame:
     """Remove from both stores every device whose last setting disables it; return the record.
 
-    The record is written before anything is removed and completed from a count afterwards. The
-    replaced files stay on disk until the tables' ``unused_folders`` are cleaned up.
+    The record is written before anything is removed and completed from a count afterwards. By then
+    no file under either store holds a retired id. Files that an earlier run wrote lie in the stores'
+    ``.replaced`` folders, which their owner must delete to erase the last copy.
     """
     last = last_settings(settings, "enabled").where(~F.col("enabled"))
     retired = materialize(last.select(*DEVICE, F.col("valid_from").alias("retired_at")))
@@ -121,7 +121,7 @@ def purge_retired(
 
     remaining = {"lake": found_in(lake.contents()), "index": found_in(indexes.contents())}
     left = side_by_side({**remaining, "listed": nothing}, DEVICE)
-    checked = pending.read().join(left, DEVICE)
+    checked = planned.join(left, DEVICE)
     record = deletions.stage(checked.withColumn("rows_left", F.col("lake") + F.col("index")))
-    deletions.publish(record, pending)
-    return record.read()
+    deletions.publish(record, removed=pending.as_published())
+    return record.as_published().read()

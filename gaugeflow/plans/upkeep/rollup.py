@@ -8,7 +8,7 @@ from gaugeflow.messages.wire import decode_readings
 from gaugeflow.readings import measurements, value_summary
 from gaugeflow.schemas import SERIES
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 SERIES_DAY = [*SERIES, "event_date"]
 
@@ -21,18 +21,18 @@ ROLLUP_ROW = (
 MERGED_THROUGH = "last merged offset per log partition"
 
 
-def rollup_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ROLLUP_ROW, ["event_date"])
+def rollup_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, ROLLUP_ROW, ["event_date"])
 
 
-def build_rollup(readings: DataFrame, rollup: VersionedTable) -> None:
+def build_rollup(readings: DataFrame, rollup: ParquetTable) -> None:
     """Replace the rollup with one of these readings, and forget what was merged before."""
     days = _summarize(readings).withColumn("new_readings", F.lit(0))
     rollup.overwrite(days, {MERGED_THROUGH: {}})
 
 
 def refresh_rollup(
-    records: DataFrame, rollup: VersionedTable, log_partition: Column | None = None
+    records: DataFrame, rollup: ParquetTable, log_partition: Column | None = None
 ) -> None:
     """Merge the records past the last merged offsets, each into its own event day.
 
@@ -40,7 +40,7 @@ def refresh_rollup(
     same step. For a log whose offsets rise only within its partitions, pass its ``partition()``.
     """
     part = (F.lit(0) if log_partition is None else log_partition).cast("string")
-    contents, merged_through = rollup.contents(), rollup.mark(MERGED_THROUGH, {})
+    merged_through = rollup.mark(MERGED_THROUGH, {})
     unmerged = records.where(_is_past(merged_through, part))
     ends = dict(unmerged.groupBy(part).agg(F.max("log_offset")).collect())
     if not ends:
@@ -48,7 +48,7 @@ def refresh_rollup(
 
     fresh = decode_readings(unmerged.where(~_is_past(ends, part)))
     additions = materialize(_summarize(fresh).withColumn("new_readings", F.col("readings")))
-    touched = contents.partitions_of(additions)
+    touched = rollup.contents(rollup.partitions_in(additions))
     merged = _merge(touched.read().unionByName(additions))
     rollup.rewrite(touched, merged, {MERGED_THROUGH: merged_through | ends})
 
@@ -62,7 +62,7 @@ def _is_past(offsets: dict[str, int], part: Column) -> Column:
     return offset.isNull() | (F.col("log_offset") > offset)
 
 
-def daily_statistics(rollup: VersionedTable) -> DataFrame:
+def daily_statistics(rollup: ParquetTable) -> DataFrame:
     """The rollup with each day's population standard deviation."""
     deviation = F.sqrt(F.col("squared_deviation") / F.col("readings"))
     stddev = F.when(F.col("min_value") == F.col("max_value"), 0.0).otherwise(deviation)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 GROUP_ROW_LIMIT = "spark.gaugeflow.groupRowLimit"
 BROADCAST_ROW_LIMIT = "spark.gaugeflow.broadcastRowLimit"
+BROADCAST_BYTE_LIMIT = "spark.gaugeflow.broadcastByteLimit"
 SLICE_SECONDS = "spark.gaugeflow.sliceSeconds"
 
 LONGEST_SLICE = timedelta(hours=6)
@@ -21,6 +22,11 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROW_LIMIT, "500000"))
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    """Most bytes of text in a lookup table that is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTE_LIMIT, str(64 * 1024**2)))
+
+
 def slice_length(spark: SparkSession) -> timedelta:
     """Most time of one series that a task orders. By default, a week of it occupies every core."""
     share_of_week = timedelta(weeks=1) / spark.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import CatalogLake, lake_table
 from gaugeflow.sources.logs import Log, open_log
 from gaugeflow.sources.snapshot import DEVICE_SETTING, FAULT_LABEL, VARIABLE_RANGE, Snapshot
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 
 @dataclass(frozen=True)
@@ -22,14 +22,16 @@ class Locations:
     """Where a deployment keeps things. Only those that a job uses need to be known.
 
     ``raw`` and ``readings`` are logs. The lake is at the path ``lake`` or in the catalog table
-    ``table``. ``settings``, ``ranges`` and ``labels`` are plain Parquet. Every streaming job has a
-    folder of its own under ``checkpoints``, and every follower another under ``outputs``.
+    ``table``, whose ``warehouse`` folder is needed only without a lasting metastore. ``settings``,
+    ``ranges`` and ``labels`` are plain Parquet. Every streaming job has a folder of its own under
+    ``checkpoints``, and every follower another under ``outputs``.
     """
 
     raw: str | None = None
     readings: str | None = None
     lake: str | None = None
     table: str | None = None
+    warehouse: str | None = None
     indexes: str | None = None
     prefix: str = INDEX_PREFIX
     quarantine: str | None = None
@@ -77,8 +79,16 @@ class Deployment(FleetData):
 
     def telemetry(self) -> DataFrame:
         if self.locations.table:
-            return CatalogLake(self.locations.table).read(self.spark)
-        return _read_existing(lake_table(self.spark, self.locations.require("lake")))
+            return self._catalog_lake().read(self.spark)
+        return _read_existing(self.lake())
+
+    def lake(self) -> ParquetTable:
+        """The lake's files, for the jobs that change them."""
+        if not self.locations.table:
+            return lake_table(self.spark, self.locations.require("lake"))
+        if files := self._catalog_lake().files(self.spark):
+            return files
+        raise ValueError(f"{self.locations.table} is no Parquet table; use its format's own upkeep")
 
     def index_docs(self) -> DataFrame:
         return _read_existing(index_table(self.spark, self.locations.require("indexes")))
@@ -92,6 +102,12 @@ class Deployment(FleetData):
     def variable_ranges(self) -> DataFrame:
         return self._parquet("ranges", VARIABLE_RANGE)
 
+    def _catalog_lake(self) -> CatalogLake:
+        lake = CatalogLake(self.locations.table, warehouse=self.locations.warehouse)
+        if lake.warehouse:
+            lake.ensure(self.spark)
+        return lake
+
     def _parquet(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.locations.require(name))
 
@@ -103,8 +119,8 @@ def fleet_at(spark: SparkSession, location: str) -> FleetData:
     return Snapshot(spark, location)
 
 
-def _read_existing(table: VersionedTable) -> DataFrame:
+def _read_existing(table: ParquetTable) -> DataFrame:
     """A mistyped path must not pass for an empty store."""
     if not table.root.exists():
         raise FileNotFoundError(f"nothing was ever written to {table.path}")
-    return table.read()
+    return table.scan()

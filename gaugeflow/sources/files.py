@@ -1,31 +1,42 @@
-"""Folder listings and small control files, on whichever file system Spark is set up for."""
+"""Listing, moving and small control files, on whichever file system Spark is set up for."""
 
 import json
 import threading
-import time
 import uuid
-from datetime import timedelta
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Starts the name of everything that this process makes and may therefore delete again.
+_THIS_RUN = uuid.uuid4().hex[:16]
+
 _CREATE_LOCK = threading.Lock()
 
 
+def new_name() -> str:
+    """A name that nothing else has, and that ``is_own`` for as long as this process lives."""
+    return f"{_THIS_RUN}-{uuid.uuid4().hex[:12]}"
+
+
+def is_own(name: str) -> bool:
+    return name.rpartition("/")[2].startswith(_THIS_RUN)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._hadoop_path(self.path).getFileSystem(hadoop_conf)
 
     def _resolve(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._resolve(""))
+    def create(self, name: str = "") -> None:
+        self._fs.mkdirs(self._resolve(name))
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
@@ -33,24 +44,38 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._resolve(""))
 
-    def matching(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
+    def matching(self, pattern: str) -> list[str]:
         """Names that match a glob pattern such as ``year=*/month=*``."""
         depth = len(pattern.split("/"))
         found = self._fs.globStatus(self._resolve(pattern)) or []
-        if older_than is not None:
-            cutoff_ms = 1000 * (time.time() - older_than.total_seconds())
-            found = [status for status in found if status.getModificationTime() <= cutoff_ms]
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def count_matching(self, pattern: str) -> int:
-        return len(self._fs.globStatus(self._resolve(pattern)) or [])
+    def move(self, name: str, target_path: str) -> None:
+        """Rename a file, unless it has gone already, so that a repeated move does no harm."""
+        source, target = self._resolve(name), self._hadoop_path(target_path)
+        self._fs.mkdirs(target.getParent())
+        try:
+            moved, failure = self._fs.rename(source, target), None
+        except Py4JJavaError as error:
+            moved, failure = False, error
+        if not moved and self._fs.exists(source):
+            raise OSError(f"could not move {self.path}/{name} to {target_path}") from failure
 
-    def size_in_bytes(self, name: str = "") -> int:
-        return self._fs.getContentSummary(self._resolve(name)).getLength()
+    def delete_own(self, name: str) -> None:
+        """Delete a file or folder that this process made under a ``new_name``, and no other."""
+        if not is_own(name):
+            raise ValueError(f"{self.path}/{name} was not made by this process")
+        self._fs.delete(self._resolve(name), True)
 
     def read_json(self, name: str) -> Any:
-        stream = self._fs.open(self._resolve(name))
+        """The file's content; None if there is no such file."""
+        try:
+            stream = self._fs.open(self._resolve(name))
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -58,17 +83,17 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> bool:
         """Make a file appear whole, by renaming a draft. Return False if the name is taken."""
-        target = self._resolve(name)
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        folder, slash, _ = name.rpartition("/")
+        target, draft = self._resolve(name), f"{folder}{slash}{new_name()}.draft"
+        stream = self._fs.create(self._resolve(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         with _CREATE_LOCK:
-            if not self._fs.exists(target) and self._fs.rename(draft, target):
+            if not self._fs.exists(target) and self._fs.rename(self._resolve(draft), target):
                 return True
-        self._fs.delete(draft, False)
+        self.delete_own(draft)
         if not self._fs.exists(target):
             raise OSError(f"could not create {self.path}/{name}")
         return False

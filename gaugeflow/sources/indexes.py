@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 INDEXED_DOCUMENT = (
     "doc_id bigint, document string, device_id string, event_time timestamp, variable_id string, "
@@ -13,5 +13,5 @@ DOCUMENTS_PER_FILE = 5_000_000
 
 def index_table(
     spark: SparkSession, path: str, documents_per_file: int = DOCUMENTS_PER_FILE
-) -> VersionedTable:
-    return VersionedTable(spark, path, INDEXED_DOCUMENT, ["index_name"], documents_per_file)
+) -> ParquetTable:
+    return ParquetTable(spark, path, INDEXED_DOCUMENT, ["index_name"], documents_per_file)

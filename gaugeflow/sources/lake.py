@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.columns import all_of
 from gaugeflow.functions.times import utc_date
 from gaugeflow.schemas import DAY_PARTITION, LAKE_ROW
-from gaugeflow.sources.files import Folder
-from gaugeflow.sources.logs import FILE_SINK_LOG
-from gaugeflow.sources.tables import COMPRESSION, VersionedTable
+from gaugeflow.sources.tables import COMPRESSION, ParquetTable, Partition
 
 TARGET_FILE_BYTES = 512 * 1024**2
 
@@ -56,16 +54,30 @@ def filed_between(first: date, last: date) -> Column:
     return all_of(listed) & stored_date().between(first, last)
 
 
-def lake_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A lake at a path. Both the lake writer and the upkeep jobs work on it."""
-    return VersionedTable(spark, path, LAKE_ROW, DAY_PARTITION, ROWS_PER_FILE)
+def lake_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A lake at a path, for the lake writer, the upkeep jobs and any Parquet reader alike."""
+    return ParquetTable(spark, path, LAKE_ROW, DAY_PARTITION, ROWS_PER_FILE)
+
+
+class RegisteredLake(ParquetTable):
+    """The folder of a Parquet lake in a catalog, which is told about every change."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str) -> None:
+        super().__init__(spark, path, LAKE_ROW, DAY_PARTITION, ROWS_PER_FILE)
+        self.name = name
+
+    def announce(self, partitions: set[Partition]) -> None:
+        if specs := " ".join(map(_partition_spec, partitions)):
+            self.spark.sql(f"ALTER TABLE {_identifier(self.name)} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.name)
 
 
 @dataclass(frozen=True)
 class CatalogLake:
     """A lake in a Spark catalog, named ``[catalog.]namespace.table``.
 
-    ``provider`` is ``parquet`` or a table format on the class path, such as ``iceberg``.
+    ``provider`` is ``parquet`` or a table format on the class path, such as ``iceberg``. A Parquet
+    lake is a lake at a path that SQL knows by name: streams, batch inserts and upkeep all share it.
     With a ``warehouse`` folder, a new table lies there under its name, and finds its files again
     even in a catalog that doesn't outlive the application.
     """
@@ -77,6 +89,8 @@ class CatalogLake:
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the namespace and the table if they are absent; leave them alone otherwise."""
+        if spark.catalog.tableExists(self.name):
+            return
         namespace, _, table = self.name.rpartition(".")
         if namespace:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} {self._location()}")
@@ -88,32 +102,32 @@ class CatalogLake:
             f"PARTITIONED BY ({', '.join(DAY_PARTITION)}) {self._location(table)} "
             f"TBLPROPERTIES ({pairs})"
         )
+        if self.warehouse and self.provider == "parquet":
+            found = RegisteredLake(spark, f"{self.warehouse}/{table}", self.name)
+            found.announce(found.partitions())
 
     def read(self, spark: SparkSession) -> DataFrame:
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
-    def check_accepts_stream(self, spark: SparkSession) -> None:
-        """Refuse a plain Parquet table that batch jobs have filled.
-
-        Once a stream writes to such a table, Spark reads only the stream's files, and the older
-        rows would silently vanish from every query.
-        """
+    def files(self, spark: SparkSession) -> RegisteredLake | None:
+        """The table's Parquet folder, to write to; None if a table format manages its files."""
         details = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(self.name)}").collect()
         described = {row.col_name: row.data_type for row in details}
         if described.get("Provider", "").lower() != "parquet":
-            return
-        folder = Folder(spark, described["Location"])
-        if not folder.exists(FILE_SINK_LOG) and not self.read(spark).isEmpty():
-            raise ValueError(
-                f"streaming into {self.name} would hide its rows; "
-                "use a table format, or copy them to a lake_table and stream into that"
-            )
+            return None
+        return RegisteredLake(spark, described["Location"], self.name)
 
     def _location(self, *below: str) -> str:
         return f"LOCATION {_quoted('/'.join([self.warehouse, *below]))}" if self.warehouse else ""
 
 
+def _partition_spec(partition: Partition) -> str:
+    values = ("NULL" if value is None else int(value) for value in partition)
+    pairs = ", ".join(f"{name} = {value}" for name, value in zip(DAY_PARTITION, values))
+    return f"PARTITION ({pairs})"
+
+
 def _identifier(name: str) -> str:
     return f"IDENTIFIER({_quoted(name)})"
 

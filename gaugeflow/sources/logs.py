@@ -20,23 +20,22 @@ LATEST = "latest"
 
 START_FILE = "starting-position.json"
 FILE_SINK_LOG = "_spark_metadata"
-KAFKA_PARTITION_BITS = 16
+
+# An offset has room for 4,096 partitions of a topic, and for as many entries of a message.
+KAFKA_PARTITION_BITS = 12
+ENTRY_BITS = 12
 
 
 @dataclass(frozen=True)
 class FolderLog:
-    """Parquet files of log records. New files must hold later records than the older ones.
-
-    ``min_partitions`` spreads few large files over more tasks before their payloads are parsed.
-    """
+    """Parquet files of log records. New files must hold later records than the older ones."""
 
     path: str
     max_files_per_trigger: int | None = None
-    min_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything on the log now."""
-        return self._spread(spark.read.schema(LOG_RECORD).parquet(self.path))
+        return spark.read.schema(LOG_RECORD).parquet(self.path)
 
     def subscribe(self, spark: SparkSession, position: str, checkpoint: str) -> DataFrame:
         """The log as a stream. The position counts only for the first start on a checkpoint."""
@@ -47,10 +46,10 @@ class FolderLog:
         skip_through = self._skipped_offset(spark, position, checkpoint)
         if skip_through is not None:
             records = records.where(F.col("log_offset") > skip_through)
-        return self._spread(records)
+        return records
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
-        """Exactly-once writer. A record keeps the log position of the one it was made from."""
+        """Exactly-once writer, for records that bring their own ``log_offset`` and ``log_time``."""
         Folder(records.sparkSession, self.path).create()
         writer = records.select(*LOG_RECORD.names).writeStream.format("parquet")
         return writer.options(path=self.path, compression=COMPRESSION)
@@ -75,11 +74,6 @@ class FolderLog:
             return None
         return spark.read.schema(LOG_RECORD).parquet(self.path).agg(F.max("log_offset")).first()[0]
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        if self.min_partitions:
-            return records.repartition(self.min_partitions, "log_offset")
-        return records
-
     def _stream_path(self, spark: SparkSession) -> str:
         """Spark streams folders and patterns only, so a single file is named by a pattern."""
         if not Folder(spark, self.path).is_file():
@@ -144,6 +138,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(offset.alias("log_offset"), arrival.alias("log_time"), "key", "value")
 
 
+def entry_offset(position: str) -> Column:
+    """The offset of a record made from one entry of a message: its own, and the same on a replay.
+
+    Should a message have more entries than ``ENTRY_BITS`` can count, the rest share the last offset.
+    """
+    first = F.try_multiply("log_offset", F.lit(2**ENTRY_BITS))
+    overflows = first.isNull() & F.col("log_offset").isNotNull()
+    checked = F.when(overflows, F.raise_error("log offset too large to subdivide")).otherwise(first)
+    return checked + F.least(position, F.lit(2**ENTRY_BITS - 1))
+
+
 def open_log(address: str) -> Log:
     """The log at ``kafka://host:port/topic?option=value`` or ``folder?maxFilesPerTrigger=n``."""
     parts = urlsplit(address)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.schemas import LOG_POSITION
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 REJECTED_RECORD = "log_offset bigint, log_time timestamp, value binary, reason string"
 
 
-def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, REJECTED_RECORD, ["reason"])
+def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, REJECTED_RECORD, ["reason"])
 
 
-def quarantine_once(quarantine: VersionedTable, rejected: DataFrame) -> None:
+def quarantine_once(quarantine: ParquetTable, rejected: DataFrame) -> None:
     """Add the records that aren't there yet, so that a job can go over the same log again."""
     quarantine.append(rejected.join(quarantine.read(), LOG_POSITION, "left_anti"))

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.sources.files import Folder, new_name
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -24,20 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Path of a folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/gaugeflow/{purpose}-{uuid.uuid4().hex}"
+    return f"{_work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new work folder, and remove it with all that it holds when the block ends."""
-    folder = new_work_folder(spark, purpose)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
+    parent, name = Folder(spark, _work_root(spark)), f"{new_name()}-{purpose}"
+    parent.create(name)
     try:
-        yield folder
+        yield f"{parent.path}/{name}"
     finally:
-        file_system.delete(path, True)
+        parent.delete_own(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,3 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def _work_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/gaugeflow"

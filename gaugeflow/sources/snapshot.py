@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeflow.schemas import LAKE_ROW
-from gaugeflow.sources.files import Folder
 from gaugeflow.sources.fleet import FleetData
 from gaugeflow.sources.logs import FolderLog
 
@@ -16,9 +15,6 @@ DEVICE_SETTING = (
 FAULT_LABEL = "label_id bigint, device_id string, label_date date, faulty boolean"
 VARIABLE_RANGE = "variable_id string, unit string, min_value double, max_value double"
 
-# Spark doesn't cut files into smaller splits than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024**2
-
 
 class Snapshot(FleetData):
     """The tables in one folder."""
@@ -28,18 +24,16 @@ class Snapshot(FleetData):
         self.folder = folder.rstrip("/")
 
     def raw_log(self) -> FolderLog:
-        return self._log("raw_messages")
+        return FolderLog(self._path("raw_messages"))
 
     def readings_log(self) -> FolderLog:
-        return self._log("reading_messages")
+        return FolderLog(self._path("reading_messages"))
 
     def telemetry(self) -> DataFrame:
         return self._read("telemetry", LAKE_ROW)
 
     def index_docs(self) -> DataFrame:
-        documents = self._read("index_docs", INDEX_DOC)
-        tasks = self._parsing_tasks("index_docs")
-        return documents.repartition(tasks, "doc_id") if tasks else documents
+        return self._read("index_docs", INDEX_DOC)
 
     def device_settings(self) -> DataFrame:
         return self._read("device_settings", DEVICE_SETTING)
@@ -55,12 +49,3 @@ class Snapshot(FleetData):
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
-
-    def _log(self, name: str) -> FolderLog:
-        return FolderLog(self._path(name), min_partitions=self._parsing_tasks(name))
-
-    def _parsing_tasks(self, name: str) -> int | None:
-        """One task per core for JSON that is too small to give every core a split of its own."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self._path(name)).size_in_bytes()
-        return cores if size < cores * SMALLEST_SPLIT_BYTES else None

@@ -1,49 +1,48 @@
-"""Partitioned Parquet tables whose changes appear all at once.
+"""Plain partitioned Parquet folders, which any reader can open, and a safe way to change them.
 
-Overwriting Parquet in place loses rows if the job dies halfway. Here every write goes to a new
-folder, and a small numbered file then lists the partition folders that make up the table::
+Overwriting Parquet in place loses rows if the job dies halfway. So a job writes to ``_staging``,
+notes which files are to be swapped, and then renames the new ones in and the old ones out. If it is
+killed among the renames, the next job on the table finishes them from the note. A stream's note
+stays behind in ``_progress``, in place of its last one, to tell how far it has come.
 
-    write=3f9c.../year=2026/month=1/day=2/part-....parquet
-    _versions/0/7.json
-
-Until that file exists, readers see the table as it was. The file also carries *marks*, such as the
-last micro-batch applied, so that data and progress are recorded together. Nothing is deleted:
-``unused_folders`` names what the storage's own clean-up may remove.
+Replaced files are deleted only if this process wrote them. All others are kept beside the table, in
+``<path>.replaced``, and it is up to their owner what becomes of them.
 """
 
 from __future__ import annotations
 
-import uuid
+import threading
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.sources.files import Folder
+from gaugeflow.sources.files import Folder, is_own, new_name
 
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-LONGEST_WRITE = timedelta(days=1)
-VERSIONS_PER_FOLDER = 256
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+REPLACED_SUFFIX = ".replaced"
 
 # Where a row is stored.
 PLACE = ["file", "row"]
 
 Partition = tuple[str | None, ...]
 
+_SWAP_LOCK = threading.RLock()
+
 
 class ConcurrentChange(RuntimeError):
-    """Another job rewrote the same partitions first. Nothing was changed; run the job again."""
+    """Another job rewrote the same files first. Nothing was changed; run the job again."""
 
 
-def partition_of(folder: str) -> Partition:
-    """The partition values, as text, in the name of a data folder."""
-    values = (unquote(part.split("=", 1)[1]) for part in folder.split("/")[1:])
+def partition_of(name: str) -> Partition:
+    """The partition values, as text, in the name of a data file or a partition's folder."""
+    values = (unquote(part.partition("=")[2]) for part in name.split("/") if "=" in part)
     return tuple(None if value == NULL_PARTITION else value for value in values)
 
 
@@ -53,65 +52,48 @@ def as_partition(values: Iterable[Any]) -> Partition:
 
 @dataclass(frozen=True)
 class Contents:
-    """Some of a table's data folders. They never change, whatever happens to the table later."""
+    """Data files of a table or of one of its staging folders, as they were when listed."""
 
-    table: VersionedTable
-    folders: tuple[str, ...] = ()
+    table: ParquetTable = field(compare=False)
+    scan: DataFrame = field(compare=False)
+    files: tuple[str, ...]
+    staging: str | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.folders)
+        return bool(self.files)
 
     def read(self, with_places: bool = False) -> DataFrame:
         """The rows; on request with ``file`` and ``row``, which tell even equal rows apart."""
-        spark, path, schema = self.table.spark, self.table.path, self.table.schema
-        if self.folders:
-            reader = spark.read.schema(schema).option("basePath", path)
-            rows = reader.parquet(*(f"{path}/{name}" for name in self.folders))
-            file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-        else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            rows = spark.range(0).select(*nulls).limit(0)
-            file, row = F.lit(""), F.lit(0).cast("long")
-        places = [file.alias("file"), row.alias("row")] if with_places else []
-        return rows.select(*schema.names, *places)
+        places = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+        return self.scan.select(*self.table.schema.names, *(places if with_places else ()))
 
     def partitions(self) -> set[Partition]:
-        return set(map(partition_of, self.folders))
-
-    def without(self, other: Contents) -> Contents:
-        excluded = set(other.folders)
-        return replace(self, folders=tuple(f for f in self.folders if f not in excluded))
+        return set(map(partition_of, self.files))
 
     def only(self, partitions: Iterable[Iterable[Any]]) -> Contents:
-        """The folders of the given partitions, such as ``[(2026, 1, 2)]``."""
+        """The files of the given partitions, such as ``[(2026, 1, 2)]``."""
         wanted = {as_partition(values) for values in partitions}
-        return replace(self, folders=tuple(f for f in self.folders if partition_of(f) in wanted))
-
-    def partitions_of(self, rows: DataFrame) -> Contents:
-        """The folders of the partitions that the rows' partition columns name."""
-        if not self.folders:
-            return self
-        as_text = [F.col(name).cast("string") for name in self.table.partition_by]
-        return self.only(rows.select(*as_text).distinct().collect())
+        files = tuple(name for name in self.files if partition_of(name) in wanted)
+        return replace(self, scan=self.scan.where(self.table.is_in(wanted)), files=files)
 
-    def by_partition(self) -> dict[Partition, Contents]:
-        grouped: dict[Partition, list[str]] = {}
-        for folder in self.folders:
-            grouped.setdefault(partition_of(folder), []).append(folder)
-        return {key: replace(self, folders=tuple(names)) for key, names in grouped.items()}
+    def apart_from(self, partitions: Iterable[Iterable[Any]]) -> Contents:
+        return self.only(self.partitions().difference(map(as_partition, partitions)))
 
-    def file_count(self) -> int:
-        return sum(self.table.root.count_matching(f"{name}/*.parquet") for name in self.folders)
+    def partitions_of(self, rows: DataFrame) -> Contents:
+        """The files of the partitions that the rows' partition columns name."""
+        return self.only(self.table.partitions_in(rows)) if self else self
 
-    def size_in_bytes(self) -> int:
-        return sum(self.table.root.size_in_bytes(name) for name in self.folders)
+    def as_published(self) -> Contents:
+        """These staged files as they lie in the table after they were published."""
+        found = self.table.contents(self.partitions())
+        own = found.scan.where(F.col("_metadata.file_name").startswith(self.staging))
+        return replace(found, scan=own, files=tuple(f for f in found.files if self.staging in f))
 
 
-class VersionedTable:
-    """A table at a path. It is empty until something is published to it.
+class ParquetTable:
+    """A table at a path, on a file system with cheap renames. It is empty until it is written to.
 
-    Several jobs may change it at once on a file system whose rename refuses to overwrite, such as
-    HDFS. Elsewhere, keep its writers in one application or run them one after another.
+    Any number of writers may append to it, beside one job at a time that rewrites it.
     """
 
     def __init__(
@@ -129,75 +111,99 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self.rows_per_file = rows_per_file
 
-    def with_columns(self, columns: str) -> VersionedTable:
+    def with_columns(self, columns: str) -> ParquetTable:
         """The same table with extra columns, which readers of the narrower one don't see."""
         schema = StructType([*self.schema, *StructType.fromDDL(columns)])
-        return VersionedTable(self.spark, self.path, schema, self.partition_by, self.rows_per_file)
-
-    def with_rows_per_file(self, rows: int) -> VersionedTable:
-        """The same table, written in files of at most this many rows."""
-        return VersionedTable(self.spark, self.path, self.schema, self.partition_by, rows)
-
-    def version(self) -> int:
-        """Number of changes published so far. Numbers have no gaps, so it is found by bisection."""
-        numbers = self._version_folders()
-        if not numbers:
-            return 0
-        first = numbers[-1] * VERSIONS_PER_FOLDER
-        present, absent = max(first - 1, 0), first + VERSIONS_PER_FOLDER
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self.root.exists(_version_file(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
-
-    def contents(self, version: int | None = None) -> Contents:
-        """What the table holds now, or held at an earlier version."""
-        state = self._state(self.version() if version is None else version)
-        return Contents(self, tuple(state["folders"]))
+        return ParquetTable(self.spark, self.path, schema, self.partition_by, self.rows_per_file)
+
+    def scan(self) -> DataFrame:
+        """The rows as any Parquet reader finds them now. This never changes a file."""
+        return self._open(self.path, [""]).select(*self.schema.names)
 
     def read(self) -> DataFrame:
-        return self.contents().read()
+        """The rows, after finishing a swap that was interrupted."""
+        self._finish_swaps()
+        return self.scan()
+
+    def contents(self, partitions: Iterable[Iterable[Any]] | None = None) -> Contents:
+        """The table's files; or those of some partitions, without listing the others'."""
+        self._finish_swaps()
+        if partitions is None:
+            return self._list(self.path, [""])
+        wanted = {as_partition(values) for values in partitions}
+        return self._list(self.path, [f for f in self._folders() if partition_of(f) in wanted])
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that have a folder, which may be empty."""
+        self._finish_swaps()
+        return set(map(partition_of, self._folders()))
+
+    def partitions_in(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows' partition columns name."""
+        as_text = [F.col(name).cast("string") for name in self.partition_by]
+        return list(map(as_partition, rows.select(*as_text).distinct().collect()))
+
+    def is_in(self, partitions: Iterable[Partition]) -> Column:
+        """True for the rows of these partitions. Spark opens no file of the others."""
+        values = (F.coalesce(F.col(n).cast("string"), F.lit("")) for n in self.partition_by)
+        names = sorted("/".join(value or "" for value in partition) for partition in partitions)
+        return F.concat_ws("/", *values).isin(names)
+
+    def file_name(self, uri: str) -> str:
+        """The name, within the table, of a data file that Spark names by its URI."""
+        return "/".join(unquote(uri).split("/")[-len(self.partition_by) - 1 :])
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last published under this name."""
-        return self._state(self.version())["marks"].get(name, default)
+        with _SWAP_LOCK:
+            self._finish_swaps()
+            return next((marks[name] for marks in self._progress().values() if name in marks), default)
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Contents:
+    def stage(
+        self, rows: DataFrame, rebalance: bool = True, rows_per_file: int | None = None
+    ) -> Contents:
         """Write rows where readers of the table don't see them yet.
 
         Rebalancing gathers small partitions into one file each and splits large ones over many
-        tasks. Turn it off for rows that are already laid out well.
+        tasks; turn it off for rows that are laid out well. ``rows_per_file=0`` lifts the table's
+        limit. Times are written in microseconds, by which filters can skip row groups, unless the
+        session has chosen a type.
         """
-        write = f"w{uuid.uuid4().hex}"
+        name, settings = new_name(), rows.sparkSession.conf
+        settings.set(TIMESTAMP_TYPE, settings.get(TIMESTAMP_TYPE, None) or "TIMESTAMP_MICROS")
         rows = rows.select(*(F.col(f.name).cast(f.dataType.simpleString()) for f in self.schema))
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
-        writer.option("maxRecordsPerFile", self.rows_per_file)
-        writer.parquet(f"{self.path}/write={write}", compression=COMPRESSION)
-        return Contents(self, tuple(self.root.matching(self._folder_pattern(write))))
+        limit = self.rows_per_file if rows_per_file is None else rows_per_file
+        writer = rows.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", limit)
+        writer.parquet(f"{self.path}/_staging/{name}", compression=COMPRESSION)
+        return replace(self._list(f"{self.path}/_staging/{name}", [""]), staging=name)
 
     def publish(
         self,
-        added: Contents,
+        *added: Contents,
         removed: Contents | None = None,
         marks: Mapping[str, Any] | None = None,
     ) -> None:
-        """Swap folders and set marks in one step. Rows that others appended meanwhile stay."""
-        dropped = set(removed.folders if removed else ())
-        while True:
-            version = self.version()
-            state = self._state(version)
-            if not dropped <= set(state["folders"]):
+        """Move staged files in, in the order given, then move ``removed`` out and set the marks.
+
+        Files staged for another table go there. Rows that others appended meanwhile stay. The cost
+        depends only on the files named, not on the table's size or past.
+        """
+        old_files, marks = removed.files if removed else (), dict(marks or {})
+        with _SWAP_LOCK:
+            if removed and not set(old_files) <= set(self.contents(removed.partitions()).files):
                 raise ConcurrentChange(f"{self.path} was rewritten while this job ran")
-            kept = [folder for folder in state["folders"] if folder not in dropped]
-            state["folders"] = [*kept, *added.folders]
-            state["marks"].update(marks or {})
-            if self.root.create_json(_version_file(version + 1), state):
-                return
+            outdated = [name for name, old in self._progress().items() if old.keys() & marks]
+            note = {
+                "added": [(part.table.path, part.staging, part.files) for part in added],
+                "removed": [*old_files, *outdated],
+                "marks": marks,
+            }
+            self.root.create_json(f"_staging/{new_name()}.json", note)
+            self._finish_swaps()
+        for part in added:
+            part.table.root.delete_own(f"_staging/{part.staging}")
 
     def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
         self.publish(self.stage(rows), marks=marks)
@@ -206,7 +212,7 @@ class VersionedTable:
         self, old: Contents, rows: DataFrame, marks: Mapping[str, Any] | None = None
     ) -> None:
         """Put the rows in the place of ``old``. They may also add to other partitions."""
-        self.publish(self.stage(rows), old, marks)
+        self.publish(self.stage(rows), removed=old, marks=marks)
 
     def amend(self, old: Contents, kept: DataFrame, added: DataFrame | None = None) -> None:
         """Put the rows ``kept`` of ``old`` in its place, and add others.
@@ -214,44 +220,56 @@ class VersionedTable:
         Neither is shuffled: the kept rows come from the table's own files, and the added ones are
         written from the tasks that have them.
         """
-        new = self.stage(kept, rebalance=False).folders if old else ()
-        if added is not None:
-            new += self.stage(added, rebalance=False).folders
-        if old or new:
-            self.publish(Contents(self, new), old)
+        parts = [rows for rows in (kept if old else None, added) if rows is not None]
+        self.publish(*(self.stage(rows, rebalance=False) for rows in parts), removed=old)
 
     def overwrite(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
         self.rewrite(self.contents(), rows, marks)
 
-    def unused_folders(self, older_than: timedelta = LONGEST_WRITE) -> list[str]:
-        """Paths of the folders with old versions, replaced data or that of an interrupted job.
-
-        Younger folders are not listed, since a running job may be about to publish them.
-        """
-        on_disk = self.root.matching(self._folder_pattern("*"), older_than)
-        unused = set(on_disk).difference(self.contents().folders)
-        unused.update(f"_versions/{number}" for number in self._version_folders(older_than)[:-2])
-        return sorted(f"{self.path}/{folder}" for folder in unused)
-
-    def _version_folders(self, older_than: timedelta | None = None) -> list[int]:
-        names = self.root.matching("_versions/*", older_than)
-        return sorted(int(name.removeprefix("_versions/")) for name in names)
-
-    def _folder_pattern(self, write: str) -> str:
-        return "/".join([f"write={write}", *(f"{column}=*" for column in self.partition_by)])
+    def announce(self, partitions: set[Partition]) -> None:
+        """Called after each swap, with the partitions that gained files."""
+
+    def _finish_swaps(self) -> None:
+        with _SWAP_LOCK:
+            self.root.create()
+            for name in self.root.matching("_staging/*.json"):
+                if note := self.root.read_json(name):
+                    self._swap(name, **note)
+
+    def _swap(self, note: str, added: list, removed: list[str], marks: dict) -> None:
+        gained = set()
+        for path, staging, files in added:
+            staged = Folder(self.spark, f"{path}/_staging/{staging}")
+            for name in files:
+                folder, slash, file = name.rpartition("/")
+                staged.move(name, f"{path}/{folder}{slash}{staging}-{file}")
+            gained.update(map(partition_of, files if path == self.path else ()))
+        for name in removed:
+            self._take_out(name)
+        self.announce(gained)
+        if marks:
+            self.root.move(note, f"{self.path}/{note.replace('_staging', '_progress')}")
+        else:
+            self._take_out(note)
 
-    def _state(self, version: int) -> dict[str, Any]:
-        if version == 0:
-            return {"folders": [], "marks": {}}
-        return self.root.read_json(_version_file(version))
+    def _take_out(self, name: str) -> None:
+        if is_own(name):
+            self.root.delete_own(name)
+        else:
+            self.root.move(name, f"{self.path}{REPLACED_SUFFIX}/{name}")
 
+    def _progress(self) -> dict[str, dict[str, Any]]:
+        notes = {name: self.root.read_json(name) for name in self.root.matching("_progress/*.json")}
+        return {name: note["marks"] for name, note in notes.items() if note}
 
-def unused_folders_at(spark: SparkSession, path: str) -> list[str]:
-    """``unused_folders`` of whichever table lies at the path; its folders tell its partitioning."""
-    folders = VersionedTable(spark, path, StructType()).contents().folders
-    columns = [part.split("=")[0] for part in folders[0].split("/")[1:]] if folders else []
-    return VersionedTable(spark, path, StructType(), columns).unused_folders()
+    def _folders(self) -> list[str]:
+        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        return self.root.matching(pattern) if pattern else [""]
 
+    def _open(self, base: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version // VERSIONS_PER_FOLDER}/{version}.json"
+    def _list(self, base: str, folders: Sequence[str]) -> Contents:
+        scan = self._open(base, folders)
+        return Contents(self, scan, tuple(sorted(map(self.file_name, scan.inputFiles()))))

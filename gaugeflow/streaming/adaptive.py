@@ -3,34 +3,39 @@
 A model is a level, an effect for each hour of the day and a scale of the usual error, all smoothed
 exponentially. Arrival time is cut into ticks. Readings are scored against the model as it stood
 before their tick, and the model learns from the tick's quartiles once the tick is over. So a model
-takes one step per tick however fast its series sends, and scoring is an ordinary join.
+takes one step per tick however fast its series sends, and scoring is an ordinary join. Models lie in
+Spark's state store, each with the values of its open tick. Of a tick with very many values, those
+with the least hashes stand for all, which no way of batching changes.
 
 Errors are clipped before they are learned, so spikes leave little trace, while slow drift is
 followed. Several surprising ticks in a row on one side are accepted as the new normal.
 """
 
+import json
 import math
+from bisect import insort
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState
 
 from gaugeflow.functions.numbers import MAD_PER_SIGMA
 from gaugeflow.functions.times import HOUR, MINUTE, block_of_day, bucket_number, utc_date
 from gaugeflow.messages.wire import decode_readings
+from gaugeflow.operators.sizing import join_salted
 from gaugeflow.readings import is_timely, measurements
 from gaugeflow.schemas import READING_KEY, SERIES
-from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import Log
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches
 
 TICK = 15 * MINUTE
 HOURS = 24
+VALUES_PER_TICK = 255
 
 LEVEL_RATE = 0.5
 HOUR_RATE = 0.1
@@ -44,35 +49,27 @@ WARM_UP_TICKS = 12
 MIN_RELATIVE_SCALE = 0.002
 MIN_SCALE = 1e-6
 
-MODEL = "struct<level: double, hours: array<double>, scale: double, ticks: bigint, surprises: int>"
-FORECASTS = "array<struct<tick: bigint, expected: double, scale: double>>"
-MODEL_STATE = f"device_id string, variable_id string, model {MODEL}, tick bigint, double_val double"
+MODEL = "level double, hours array<double>, scale double, ticks bigint, surprises int"
+UNTRAINED = {"level": 0.0, "hours": (0.0,) * HOURS, "scale": 0.0, "ticks": 0, "surprises": 0}
+MODEL_STATE = f"{MODEL}, open_tick bigint, lots array<int>, values array<double>"
+SEED = "device_id string, variable_id string, model string"
+FORECAST = "device_id string, variable_id string, tick bigint, expected double, scale double"
 SCORED_READING = (
     "log_offset bigint, device_id string, variable_id string, event_time timestamp, "
     "double_val double, expected double, score double, verdict string, log_date date"
 )
-OPEN_TICK = "open tick"
 
 
-def model_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row with a model per series, and rows without one for the values of the open tick."""
+def seed_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The model, as JSON, that each series starts from."""
+    return ParquetTable(spark, path, SEED)
 
-    def most_learned(rows: DataFrame) -> DataFrame:
-        newest = F.max_by("model", "model.ticks").alias("model")
-        return _as_model_rows(rows.groupBy(*SERIES).agg(newest))
 
-    return KeyedTable(spark, path, MODEL_STATE, most_learned, ["tick"])
+def score_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, SCORED_READING, ["log_date"])
 
 
-def _as_model_rows(models: DataFrame) -> DataFrame:
-    return models.withColumns({"tick": F.lit(None), "double_val": F.lit(None)})
-
-
-def score_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, SCORED_READING, ["log_date"])
-
-
-def seed_models(history: DataFrame, models: KeyedTable) -> None:
+def seed_models(history: DataFrame, seeds: ParquetTable) -> None:
     """Start each series from its medians per hour of the day, so that it needs no warming up."""
     by_hour = (
         measurements(history)
@@ -94,15 +91,15 @@ def seed_models(history: DataFrame, models: KeyedTable) -> None:
         F.sequence(F.lit(0), F.lit(HOURS - 1)),
         lambda hour: F.coalesce(F.try_element_at("usual", hour) - F.col("level"), F.lit(0.0)),
     )
-    model = F.struct("level", effects, "scale", "ticks", F.lit(0)).cast(MODEL)
-    models.overwrite(_as_model_rows(summary.withColumn("model", model)))
+    model = F.struct("level", effects.alias("hours"), "scale", "ticks")
+    seeds.overwrite(summary.withColumn("model", F.to_json(model)))
 
 
 def start_adaptive_scoring(
     spark: SparkSession,
     readings: Log,
-    models: KeyedTable,
-    scores: VersionedTable,
+    seeds: ParquetTable,
+    scores: ParquetTable,
     options: StreamOptions,
     threshold: float = 6.0,
     max_clock_error: timedelta = HOUR,
@@ -111,22 +108,14 @@ def start_adaptive_scoring(
 
     The verdict is 'normal' or 'anomalous'; 'warming_up' while a series is too new to judge; or
     'untimely' for a reading from another time than its arrival, which is not learned from either.
+    Seeds are read once, and count only for series that have no model yet.
     """
 
-    def advance(batch: Batch) -> None:
-        last_tick = models.mark(OPEN_TICK, 0)
-        waited = models.contents().only([[last_tick]])
-        with cached(batch.rows) as fresh:
-            open_tick = max(fresh.agg(F.max("tick")).first()[0] or 0, last_tick)
-            values = [*SERIES, "tick", "double_val"]
-            unlearned = fresh.select(values).union(waited.read().select(values)).dropna()
-            known = models.lookup(unlearned.select(*SERIES)).select(*SERIES, "model")
-            with cached(_advance_models(unlearned, known, open_tick)) as advanced:
-                forecasts = advanced.select(*SERIES, F.inline("forecasts"))
-                batch.append_to(scores, _score(fresh, forecasts, threshold))
-                waiting = unlearned.where(F.col("tick") == open_tick)
-                after = advanced.drop("forecasts").unionByName(waiting, allowMissingColumns=True)
-                models.upsert(after, {**batch.marks, OPEN_TICK: open_tick}, removed=waited)
+    def append(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            fresh = rows.dropna(subset="double_val").select(*ticked.columns)
+            forecasts = rows.dropna(subset="scale").select(*SERIES, "tick", "expected", "scale")
+            batch.append_to(scores, _score(fresh, forecasts, threshold))
 
     tick = F.when(is_timely(max_clock_error, max_clock_error), bucket_number("log_time", TICK))
     ticked = measurements(decode_readings(options.subscribe(spark, readings))).select(
@@ -136,7 +125,8 @@ def start_adaptive_scoring(
         tick.alias("tick"),
         utc_date("log_time").alias("log_date"),
     )
-    return start_batches(ticked, options, models, advance)
+    with_forecasts = ticked.unionByName(_forecasts(ticked, seeds), allowMissingColumns=True)
+    return start_batches(with_forecasts, options, scores, append)
 
 
 def _centre_and_spread() -> list[Column]:
@@ -153,48 +143,61 @@ def _score(fresh: DataFrame, forecasts: DataFrame, threshold: float) -> DataFram
         .otherwise("normal")
     )
     return (
-        fresh.join(forecasts, [*SERIES, "tick"], "left")
+        join_salted(fresh, forecasts, [*SERIES, "tick"], "log_offset", "left")
         .withColumn("score", (F.col("double_val") - F.col("expected")) / F.col("scale"))
         .withColumn("verdict", verdict)
     )
 
 
-def _advance_models(values: DataFrame, models: DataFrame, open_tick: int) -> DataFrame:
-    """Each heard series' ``model`` after its closed ticks, and ``forecasts`` for all its ticks."""
-    outcome = StructType.fromDDL(f"model {MODEL}, forecasts {FORECASTS}")
-
-    @F.arrow_udf(outcome)
-    def follow(starts: pa.Array, histories: pa.Array) -> pa.Array:
-        pairs = zip(starts.to_pylist(), histories)
-        results = [_follow(model, ticks.values.to_pylist(), open_tick) for model, ticks in pairs]
-        return pa.array(results, to_arrow_type(outcome))
-
-    histories = (
-        values.groupBy(*SERIES, "tick")
-        .agg(*_centre_and_spread())
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("tick", "centre", "spread"))).alias("history"))
-    )
-    return (
-        histories.join(models, SERIES, "left")
-        .withColumn("result", follow("model", "history"))
-        .select(*SERIES, "result.*")
-    )
-
-
-def _follow(model: dict | None, history: list[dict], open_tick: int) -> tuple[dict, list[dict]]:
-    if model is None:
-        model = {"level": 0.0, "hours": [0.0] * HOURS, "scale": 0.0, "ticks": 0, "surprises": 0}
-    forecasts = []
-    for seen in history:
-        hour = seen["tick"] // (HOUR // TICK) % HOURS
+def _forecasts(ticked: DataFrame, seeds: ParquetTable) -> DataFrame:
+    """For each series and tick of a batch, what the model expected before that tick."""
+    seeds.root.create()
+    seeded = ticked.sparkSession.readStream.schema(seeds.schema).parquet(seeds.path)
+    values = ticked.select(*SERIES, "tick", F.hash("log_offset").alias("lot"), "double_val").dropna()
+    inputs = values.mapInPandas(_thinned, values.schema).unionByName(seeded, allowMissingColumns=True)
+    by_series = inputs.groupBy(*SERIES)
+    return by_series.applyInPandasWithState(_follow, FORECAST, MODEL_STATE, "append", "NoTimeout")
+
+
+def _thinned(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Before the shuffle, drop the values that can't be among those that stand for their tick."""
+    for chunk in chunks:
+        by_tick = chunk.sort_values(["lot", "double_val"]).groupby([*SERIES, "tick"], sort=False)
+        yield by_tick.head(VALUES_PER_TICK)
+
+
+def _follow(series: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Forecast a series' new ticks, and learn from each but the last, which stays open."""
+    *fields, open_tick, lots, values = state.getOption or (*UNTRAINED.values(), None, [], [])
+    model = dict(zip(UNTRAINED, fields))
+    heard = {open_tick: list(zip(lots, values))} if lots else {}
+    for part in parts:
+        for tick, lot, value, seed in zip(part.tick, part.lot, part.double_val, part.model):
+            if not isinstance(seed, str):
+                drawn = heard.setdefault(int(tick), [])
+                insort(drawn, (int(lot), value))
+                del drawn[VALUES_PER_TICK:]
+            elif not state.exists:
+                model |= json.loads(seed)
+    model |= {name: float(model[name]) for name in ("level", "scale")}
+    model["hours"] = list(map(float, model["hours"]))
+
+    forecasts, last = [], max(heard, default=None)
+    for tick in sorted(heard):
+        hour = tick // (HOUR // TICK) % HOURS
         expected = model["level"] + model["hours"][hour]
         scale = max(model["scale"], MIN_RELATIVE_SCALE * abs(expected), MIN_SCALE)
         if model["ticks"] >= WARM_UP_TICKS:
-            forecasts.append({"tick": seen["tick"], "expected": expected, "scale": scale})
-        if seen["tick"] < open_tick:
-            _learn(model, hour, seen["centre"] - expected, seen["spread"], scale)
-    return model, forecasts
+            forecasts.append((*series, tick, expected, scale))
+        if tick < last:
+            ordered = sorted(value for _, value in heard[tick])
+            low, centre, high = (ordered[math.ceil(len(ordered) * n / 4) - 1] for n in (1, 2, 3))
+            _learn(model, hour, centre - expected, (high - low) / (2 * MAD_PER_SIGMA), scale)
+
+    waiting = heard.get(last, [])
+    state.update((*model.values(), last, [lot for lot, _ in waiting], [x for _, x in waiting]))
+    if forecasts:
+        yield pd.DataFrame(forecasts, columns=[*SERIES, "tick", "expected", "scale"])
 
 
 def _learn(model: dict, hour: int, error: float, spread: float, scale: float) -> None:

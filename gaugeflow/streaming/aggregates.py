@@ -21,9 +21,8 @@ from gaugeflow.readings import (
     value_summary,
 )
 from gaugeflow.schemas import SERIES
-from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import Log
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 from gaugeflow.streaming.control import (
     Batch,
     StreamOptions,
@@ -40,25 +39,22 @@ TREND_HOUR = (
 TREND_KEY = [*SERIES, "hour_start", "event_date"]
 LATEST_READING = (
     "device_id string, event_time timestamp, variable_id string, string_val string, "
-    "double_val double, log_offset bigint"
+    "double_val double, log_offset bigint, bucket int"
 )
+LATEST_BUCKETS = 32
 SENDER_COUNTER = "device_id string, records bigint, log_date date"
 
 # With k counters, a count is short by at most 1/(k+1) of the day's records.
 SENDER_COUNTERS = 400
 
 
-def trend_table(spark: SparkSession, path: str) -> KeyedTable:
+def trend_table(spark: SparkSession, path: str) -> ParquetTable:
     """Filled by ``start_hourly_trend`` and read with ``hourly_trend``."""
-
-    def merge(hours: DataFrame) -> DataFrame:
-        return hours.groupBy(*TREND_KEY).agg(*merged_summary())
-
-    return KeyedTable(spark, path, TREND_HOUR, merge, ["event_date"])
+    return ParquetTable(spark, path, TREND_HOUR, ["event_date"])
 
 
 def start_hourly_trend(
-    spark: SparkSession, readings: Log, trend: KeyedTable, options: StreamOptions
+    spark: SparkSession, readings: Log, trend: ParquetTable, options: StreamOptions
 ) -> StreamingQuery:
     """Keep a summary per series and hour current. A reading counts in its hour however late."""
 
@@ -66,11 +62,14 @@ def start_hourly_trend(
         times = {"hour_start": floor_time("event_time", HOUR), "event_date": utc_date("event_time")}
         return batch.withColumns(times).groupBy(*TREND_KEY).agg(*partial_summary())
 
+    def merge(hours: DataFrame) -> DataFrame:
+        return hours.groupBy(*TREND_KEY).agg(*merged_summary())
+
     values = measurements(decode_readings(options.subscribe(spark, readings), keep=()))
-    return start_upserts(values, options, trend, summarize)
+    return start_upserts(values, options, trend, summarize, merge)
 
 
-def hourly_trend(trend: KeyedTable) -> DataFrame:
+def hourly_trend(trend: ParquetTable) -> DataFrame:
     return trend.read().select(*SERIES, "hour_start", *finished_summary())
 
 
@@ -112,15 +111,19 @@ def start_sliding_windows(
     )
 
 
-def latest_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The current reading of every series."""
-    return KeyedTable(spark, path, LATEST_READING, _newest)
+def latest_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The current reading of every series, in buckets by a hash of the device."""
+    return ParquetTable(spark, path, LATEST_READING, ["bucket"])
+
+
+def latest_state(latest: ParquetTable) -> DataFrame:
+    return latest.read().drop("bucket")
 
 
 def start_latest_state(
     spark: SparkSession,
     readings: Log,
-    latest: KeyedTable,
+    latest: ParquetTable,
     options: StreamOptions,
     max_early: timedelta = HOUR,
 ) -> StreamingQuery:
@@ -130,23 +133,25 @@ def start_latest_state(
     """
     decoded = decode_readings(options.subscribe(spark, readings))
     plausible = decoded.where(has_key() & (F.col("event_time") <= shifted("log_time", max_early)))
-    return start_upserts(plausible, options, latest, _newest)
+    return start_upserts(plausible, options, latest, _newest, _newest)
 
 
 def _newest(rows: DataFrame) -> DataFrame:
     reading = F.struct("event_time", "log_offset", "string_val", "double_val")
-    return rows.groupBy(*SERIES).agg(F.max(reading).alias("newest")).select(*SERIES, "newest.*")
+    bucket = F.pmod(F.hash("device_id"), F.lit(LATEST_BUCKETS)).alias("bucket")
+    newest = rows.groupBy(*SERIES).agg(F.max(reading).alias("newest"))
+    return newest.select(*SERIES, "newest.*", bucket)
 
 
-def sender_table(spark: SparkSession, path: str) -> VersionedTable:
+def sender_table(spark: SparkSession, path: str) -> ParquetTable:
     """A day's counters, and one row without a device for the records that no counter holds."""
-    return VersionedTable(spark, path, SENDER_COUNTER, ["log_date"])
+    return ParquetTable(spark, path, SENDER_COUNTER, ["log_date"])
 
 
 def start_heavy_senders(
     spark: SparkSession,
     readings: Log,
-    senders: VersionedTable,
+    senders: ParquetTable,
     options: StreamOptions,
     counters: int = SENDER_COUNTERS,
 ) -> StreamingQuery:
@@ -159,7 +164,7 @@ def start_heavy_senders(
     def advance(batch: Batch) -> None:
         counts = batch.rows.groupBy("device_id", "log_date").agg(F.count("*").alias("records"))
         with cached(counts) as fresh:
-            days = senders.contents().partitions_of(fresh)
+            days = senders.contents(senders.partitions_in(fresh))
             senders.rewrite(days, _trimmed(fresh.unionByName(days.read()), counters), batch.marks)
 
     decoded = decode_readings(options.subscribe(spark, readings))
@@ -182,7 +187,7 @@ def _trimmed(rows: DataFrame, counters: int) -> DataFrame:
 
 
 def heavy_senders(
-    senders: VersionedTable, min_share: float = 0.02, counters: int = SENDER_COUNTERS
+    senders: ParquetTable, min_share: float = 0.02, counters: int = SENDER_COUNTERS
 ) -> DataFrame:
     """Every device with at least ``min_share`` of a day's records, and possibly some just under."""
     cutoff = (min_share - 1 / (counters + 1)) * F.col("day_records")

@@ -1,16 +1,20 @@
 """Alerts on values: against a variable's fixed range, and against a series' own history."""
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from gaugeflow.functions.numbers import robust_score
 from gaugeflow.functions.times import HOUR, block_of_day
 from gaugeflow.messages.wire import decode_readings
 from gaugeflow.operators.quantiles import median_and_mad
-from gaugeflow.operators.sizing import is_small, join_lookup, of_keys
+from gaugeflow.operators.sizing import is_small, join_salted, prefiltered
 from gaugeflow.operators.timeline import (
     even_slices,
     greatest_before,
@@ -20,19 +24,17 @@ from gaugeflow.operators.timeline import (
 )
 from gaugeflow.readings import is_timely, measurements, points, with_range
 from gaugeflow.schemas import READING_KEY, SERIES
-from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import Log
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches
 
 RANGE_ALERT = (
     "log_offset bigint, device_id string, variable_id string, event_time timestamp, "
     "double_val double, alert string"
 )
-ALERT_STATE = (
-    "device_id string, variable_id string, log_offset bigint, event_time timestamp, "
-    "outside boolean, raised boolean"
-)
+ALERT_STATE = "device_id string, variable_id string, outside boolean, raised boolean"
+NEWEST_TIME = "device_id string, variable_id string, newest_micros bigint"
+BEFORE_ALL_OFFSETS = -(2**62)
 BASELINE = "device_id string, variable_id string, day_block int, median_value double, mad double"
 BASELINE_KEY = [*SERIES, "day_block"]
 BASELINE_BLOCK = 3 * HOUR
@@ -42,45 +44,44 @@ BASELINE_ALERT = (
 )
 
 
-def range_alert_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, RANGE_ALERT)
-
-
-def alert_state_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each series' last reading taken, whether it was outside, and whether an alert is raised."""
-    return KeyedTable(spark, path, ALERT_STATE, _last_state)
+def range_alert_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, RANGE_ALERT)
 
 
-def _last_state(steps: DataFrame) -> DataFrame:
-    last = F.max(F.struct("event_time", "log_offset", "outside", "raised")).alias("last")
-    return steps.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
+def alert_state_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The few series whose last reading was ``outside`` its range, or whose alert is ``raised``."""
+    return ParquetTable(spark, path, ALERT_STATE)
 
 
 def start_range_alerts(
     spark: SparkSession,
     readings: Log,
     ranges: DataFrame,
-    alerts: VersionedTable,
-    state: KeyedTable,
+    alerts: ParquetTable,
+    state: ParquetTable,
     options: StreamOptions,
     max_clock_error: timedelta = HOUR,
 ) -> StreamingQuery:
     """Raise an alert at the second reading in a row outside the range; clear it likewise inside.
 
-    A series is followed in order of arrival, skipping readings that aren't newer than the last.
-    Alerts are published before the state, so a crash between the two repeats neither.
+    A series is followed in order of arrival, skipping readings that aren't newer than the last. Each
+    series' newest time lies in Spark's state store, and only those that aren't calm are in ``state``.
+    So a batch costs as much as its own series and the open alerts, however large the fleet is.
     """
     alert = F.when(F.col("raised"), "raised").otherwise("cleared")
 
     def advance(batch: Batch) -> None:
+        unsettled = state.contents()
         with (
-            cached(batch.rows) as fresh,
-            cached(_newer_readings(fresh, state.lookup(fresh.select(*SERIES)))) as taken,
+            cached(batch.rows) as rows,
+            cached(_newer_readings(rows, unsettled.read())) as taken,
             cached(_debounce(taken)) as steps,
         ):
             changes = steps.where("changes_state").withColumn("alert", alert)
             batch.append_to(alerts, changes, rebalance=True)
-            state.upsert(_last_state(steps), batch.marks)
+            last = F.max_by(F.struct("outside", "raised"), "event_time").alias("last")
+            after = steps.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
+            state.rewrite(unsettled, after.where("outside OR raised"), batch.marks)
 
     decoded = decode_readings(options.subscribe(spark, readings))
     timely = measurements(decoded).where(is_timely(max_clock_error, max_clock_error))
@@ -88,11 +89,38 @@ def start_range_alerts(
     judged = with_range(timely, ranges).select(
         "log_offset", *READING_KEY, "double_val", outside.alias("outside")
     )
-    return start_batches(judged, options, state, advance)
+    with_earlier = judged.unionByName(_earlier_times(judged), allowMissingColumns=True)
+    return start_batches(with_earlier, options, state, advance)
+
+
+def _earlier_times(readings: DataFrame) -> DataFrame:
+    """For each series in a batch that was heard before, the ``newest_micros`` of earlier batches."""
 
+    def newest_per_chunk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            newest = pa.table(chunk).group_by(SERIES, use_threads=False).aggregate([("micros", "max")])
+            yield from newest.rename_columns({"micros_max": "newest_micros"}).to_batches()
 
-def _newer_readings(fresh: DataFrame, state: DataFrame) -> DataFrame:
-    """Each series' stored state, followed by the readings that are newer than all before them."""
+    def recall(series: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earlier = state.getOption or ()
+        state.update((max([*earlier, *(int(part.newest_micros.max()) for part in parts)]),))
+        if earlier:
+            yield pd.DataFrame([(*series, *earlier)], columns=[*SERIES, "newest_micros"])
+
+    times = readings.select(*SERIES, F.unix_micros("event_time").alias("micros"))
+    by_series = times.mapInArrow(newest_per_chunk, NEWEST_TIME).groupBy(*SERIES)
+    return by_series.applyInPandasWithState(recall, NEWEST_TIME, "micros bigint", "append", "NoTimeout")
+
+
+def _newer_readings(rows: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Each series' earlier state, followed by the readings that are newer than all before them."""
+    fresh = rows.where(F.col("newest_micros").isNull()).drop("newest_micros")
+    earlier = rows.dropna(subset="newest_micros").select(
+        *SERIES,
+        F.lit(BEFORE_ALL_OFFSETS).alias("log_offset"),
+        F.timestamp_micros("newest_micros").alias("event_time"),
+    )
+    state = earlier.join(unsettled, SERIES, "left").fillna(False)
     chain = fresh.unionByName(state, allowMissingColumns=True)
     chain = in_slices(chain, SERIES, even_slices(fresh, "log_offset"))
     compared = look_around(chain, SERIES, "log_offset", newest=greatest_before("event_time"))
@@ -115,8 +143,8 @@ def _debounce(taken: DataFrame) -> DataFrame:
     return steps.withColumns({"raised": is_raised, "changes_state": changes_state})
 
 
-def baseline_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, BASELINE)
+def baseline_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, BASELINE)
 
 
 def learn_baselines(history: DataFrame, min_points: int = 8) -> DataFrame:
@@ -131,15 +159,15 @@ def learn_baselines(history: DataFrame, min_points: int = 8) -> DataFrame:
     return usual.where(F.col("group_size") >= min_points).drop("group_size")
 
 
-def baseline_alert_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, BASELINE_ALERT)
+def baseline_alert_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, BASELINE_ALERT)
 
 
 def start_baseline_alerts(
     spark: SparkSession,
     readings: Log,
-    baselines: VersionedTable,
-    alerts: VersionedTable,
+    baselines: ParquetTable,
+    alerts: ParquetTable,
     options: StreamOptions,
     threshold: float = 5.0,
 ) -> StreamingQuery:
@@ -160,8 +188,8 @@ def start_baseline_alerts(
             send(batch, batch.rows.join(F.broadcast(stored), BASELINE_KEY))
             return
         with cached(batch.rows) as fresh:
-            needed = of_keys(stored, fresh.select(*BASELINE_KEY))
-            send(batch, join_lookup(fresh, needed, BASELINE_KEY, "log_offset"))
+            needed = prefiltered(stored, fresh.select(*BASELINE_KEY))
+            send(batch, join_salted(fresh, needed, BASELINE_KEY, "log_offset"))
 
     values = measurements(decode_readings(options.subscribe(spark, readings)))
     block = block_of_day("event_time", BASELINE_BLOCK).alias("day_block")

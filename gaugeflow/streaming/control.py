@@ -10,9 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeflow.sources.keyed import KeyedTable
 from gaugeflow.sources.logs import EARLIEST, LATEST, Log
-from gaugeflow.sources.tables import COMPRESSION, VersionedTable
+from gaugeflow.sources.tables import COMPRESSION, ParquetTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -68,10 +67,10 @@ class Batch:
     def marks(self) -> dict[str, int]:
         return {self.stream: self.number}
 
-    def is_new_to(self, table: VersionedTable) -> bool:
+    def is_new_to(self, table: ParquetTable) -> bool:
         return table.mark(self.stream, -1) < self.number
 
-    def append_to(self, table: VersionedTable, rows: DataFrame, rebalance: bool = False) -> None:
+    def append_to(self, table: ParquetTable, rows: DataFrame, rebalance: bool = False) -> None:
         """Append rows once. Rebalance those that are few, or every task writes a tiny file."""
         if self.is_new_to(table):
             table.publish(table.stage(rows, rebalance), marks=self.marks)
@@ -80,7 +79,7 @@ class Batch:
 def start_batches(
     rows: DataFrame,
     options: StreamOptions,
-    table: VersionedTable,
+    table: ParquetTable,
     apply: Callable[[Batch], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -104,12 +103,16 @@ def start_batches(
 
 
 def start_appends(
-    rows: DataFrame, options: StreamOptions, table: VersionedTable, output_mode: str = "append"
+    rows: DataFrame,
+    options: StreamOptions,
+    table: ParquetTable,
+    output_mode: str = "append",
+    rebalance: bool = False,
 ) -> StreamingQuery:
     """Append every row that the stream puts out to a table, exactly once."""
 
     def append(batch: Batch) -> None:
-        batch.append_to(table, batch.rows)
+        batch.append_to(table, batch.rows, rebalance)
 
     return start_batches(rows, options, table, append, output_mode)
 
@@ -117,13 +120,19 @@ def start_appends(
 def start_upserts(
     rows: DataFrame,
     options: StreamOptions,
-    table: KeyedTable,
+    table: ParquetTable,
     summarize: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep a keyed table current. ``summarize`` reduces a batch to one of its rows per key."""
+    """Keep a table with one row per key current, rewriting only the partitions that a batch changes.
+
+    ``summarize`` reduces a batch to rows of the table, and ``merge`` settles the rows of each key.
+    """
 
     def upsert(batch: Batch) -> None:
-        table.upsert(summarize(batch.rows), batch.marks)
+        with cached(summarize(batch.rows)) as changes:
+            touched = table.contents(table.partitions_in(changes))
+            table.rewrite(touched, merge(touched.read().unionByName(changes)), batch.marks)
 
     return start_batches(rows, options, table, upsert)
 

@@ -10,23 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.functions.times import DAY, HOUR, SECOND, interval, utc_date
+from gaugeflow.functions.times import DAY, HOUR, SECOND, interval, micros, utc_date
 from gaugeflow.messages.wire import decode_readings, decode_variables
 from gaugeflow.operators.sizing import broadcast_if_small, is_small
 from gaugeflow.readings import has_key, is_range, is_timely, with_setting
-from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, READING_KEY
+from gaugeflow.schemas import MESSAGE_KEY, READING, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.logs import Log
-from gaugeflow.sources.tables import VersionedTable
-from gaugeflow.streaming.control import (
-    Batch,
-    StreamOptions,
-    cached,
-    start_appends,
-    start_batches,
-    start_file_sink,
-)
+from gaugeflow.sources.tables import ParquetTable
+from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_appends, start_batches
 
 LOG_RETENTION = 168 * HOUR
+LATEST_ARRIVAL = "latest arrival in epoch microseconds"
 
 ENRICHED_READING = (
     "log_offset bigint, device_id string, event_time timestamp, variable_id string, "
@@ -43,26 +37,50 @@ MAGNUS_C = 243.12
 MAGNUS_RANGES = {"temperature": (-45, 60), "humidity": (1, 100)}
 
 
+def distinct_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, READING)
+
+
 def start_deduplication(
     spark: SparkSession,
     readings: Log,
-    path: str,
+    sink: ParquetTable,
     options: StreamOptions,
     memory: timedelta = LOG_RETENTION,
 ) -> StreamingQuery:
     """Pass each distinct reading on once. A correction has another value, and so is no copy.
 
-    A reading is remembered for ``memory`` from its arrival. The watermark follows arrival and not
-    the devices' clocks, so no first copy is dropped for being late.
+    A reading is remembered for ``memory`` from its arrival, whatever its device's clock says. A
+    record from further back than that, as when an archive replays out of order, would be dropped by
+    the watermark. So the batch also carries every record's position, and such records are fetched
+    from the log and passed on: they may repeat, but they never vanish.
     """
-    keyed = decode_readings(options.subscribe(spark, readings), keep=["log_time"]).where(has_key())
+    is_position = F.col("log_offset").isNotNull()
+
+    def append(batch: Batch) -> None:
+        clock = sink.mark(LATEST_ARRIVAL, 0)
+        overdue = F.coalesce(F.unix_micros("log_time") <= clock - micros(memory), F.lit(False))
+        with cached(batch.rows) as rows:
+            latest, any_overdue = rows.agg(F.max(F.unix_micros("log_time")), F.bool_or(overdue)).first()
+            passed = rows.where(~is_position & ~overdue).select(*READING_COLUMNS)
+            if any_overdue:
+                offsets = broadcast_if_small(rows.where(is_position & overdue).select("log_offset"))
+                fetched = readings.read(spark).where(overdue).join(offsets, "log_offset", "left_semi")
+                passed = passed.union(decode_readings(fetched, keep=()).where(has_key()).distinct())
+            marks = {**batch.marks, LATEST_ARRIVAL: max(clock, latest or 0)}
+            sink.publish(*([sink.stage(passed)] if any_overdue is not None else []), marks=marks)
+
+    records = options.subscribe(spark, readings)
+    keyed = decode_readings(records, keep=["log_time"]).where(has_key())
     distinct = (
         keyed.mapInArrow(_drop_nearby_copies, keyed.schema)
         .withColumn("number", _without_negative_zero("double_val"))
         .withWatermark("log_time", interval(memory))
         .dropDuplicatesWithinWatermark([*READING_KEY, "string_val", "number"])
+        .drop("number")
     )
-    return start_file_sink(distinct.select(*READING_COLUMNS), options, path)
+    positions = records.select("log_offset", "log_time")
+    return start_batches(distinct.unionByName(positions, allowMissingColumns=True), options, sink, append)
 
 
 def _drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +112,8 @@ def enrich(readings: DataFrame, settings: DataFrame, ranges: DataFrame) -> DataF
     )
 
 
-def enriched_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ENRICHED_READING, ["event_date"])
+def enriched_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, ENRICHED_READING, ["event_date"])
 
 
 def start_enrichment(
@@ -103,7 +121,7 @@ def start_enrichment(
     readings: Log,
     load_settings: Callable[[], DataFrame],
     load_ranges: Callable[[], DataFrame],
-    enriched: VersionedTable,
+    enriched: ParquetTable,
     options: StreamOptions,
 ) -> StreamingQuery:
     """Append enriched readings. Settings and ranges are loaded per batch, so edits take effect."""
@@ -125,14 +143,14 @@ def dew_point(temperature: Column, humidity: Column) -> Column:
     return MAGNUS_C * gamma / (MAGNUS_B - gamma)
 
 
-def dew_point_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, DEW_POINT, ["event_date"])
+def dew_point_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, DEW_POINT, ["event_date"])
 
 
 def start_dew_point(
     spark: SparkSession,
     readings: Log,
-    dew_points: VersionedTable,
+    dew_points: ParquetTable,
     options: StreamOptions,
     max_late: timedelta = DAY,
     max_early: timedelta = HOUR,

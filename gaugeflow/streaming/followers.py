@@ -50,7 +50,7 @@ class LatestState(Follower):
         return [aggregates.start_latest_state(self.spark, log, latest, options)]
 
     def result(self) -> DataFrame:
-        return aggregates.latest_table(self.spark, self.result_path).read()
+        return aggregates.latest_state(aggregates.latest_table(self.spark, self.result_path))
 
 
 class HeavySenders(Follower):
@@ -65,8 +65,11 @@ class HeavySenders(Follower):
 
 class DistinctReadings(Follower):
     def start(self, options: StreamOptions) -> list[StreamingQuery]:
-        log = self.fleet.readings_log()
-        return [derived.start_deduplication(self.spark, log, self.result_path, options)]
+        log, sink = self.fleet.readings_log(), derived.distinct_table(self.spark, self.result_path)
+        return [derived.start_deduplication(self.spark, log, sink, options)]
+
+    def result(self) -> DataFrame:
+        return derived.distinct_table(self.spark, self.result_path).read()
 
 
 class EnrichedReadings(Follower):
@@ -105,7 +108,7 @@ class BaselineAlerts(Follower):
 
     def start(self, options: StreamOptions) -> list[StreamingQuery]:
         baselines = alerts.baseline_table(self.spark, self.state_path)
-        if baselines.version() == 0:
+        if not baselines.contents():
             baselines.overwrite(alerts.learn_baselines(self.fleet.telemetry()))
         log = self.fleet.readings_log()
         sent = alerts.baseline_alert_table(self.spark, self.result_path)
@@ -119,11 +122,11 @@ class AdaptiveScores(Follower):
     """Seeds its models from the lake before its first start."""
 
     def start(self, options: StreamOptions) -> list[StreamingQuery]:
-        models = adaptive.model_table(self.spark, self.state_path)
-        if models.version() == 0:
-            adaptive.seed_models(self.fleet.telemetry(), models)
+        seeds = adaptive.seed_table(self.spark, self.state_path)
+        if not seeds.contents():
+            adaptive.seed_models(self.fleet.telemetry(), seeds)
         log, scores = self.fleet.readings_log(), adaptive.score_table(self.spark, self.result_path)
-        return [adaptive.start_adaptive_scoring(self.spark, log, models, scores, options)]
+        return [adaptive.start_adaptive_scoring(self.spark, log, seeds, scores, options)]
 
     def result(self) -> DataFrame:
         return adaptive.score_table(self.spark, self.result_path).read().drop("log_date")

@@ -19,10 +19,10 @@ from gaugeflow.messages.raw import normalize
 from gaugeflow.messages.wire import decode_readings, encode_readings
 from gaugeflow.plans.search.bulk import DOCUMENTS_PER_BODY, send_documents
 from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION
-from gaugeflow.sources.lake import ROWS_PER_FILE, CatalogLake, with_day_partition
-from gaugeflow.sources.logs import EARLIEST, FolderLog, Log
+from gaugeflow.sources.lake import CatalogLake, with_day_partition
+from gaugeflow.sources.logs import EARLIEST, FolderLog, Log, entry_offset
 from gaugeflow.sources.search_cluster import SearchCluster
-from gaugeflow.sources.tables import COMPRESSION, VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 from gaugeflow.streaming.control import (
     Batch,
     StreamOptions,
@@ -32,7 +32,7 @@ from gaugeflow.streaming.control import (
     start_batches,
 )
 
-Lake = CatalogLake | VersionedTable
+Lake = CatalogLake | ParquetTable
 
 NORMALIZER = "normalizer"
 LAKE_WRITER = "lake-writer"
@@ -51,8 +51,9 @@ def start_normalizer(
     spark: SparkSession, raw: Log, readings: Log, options: StreamOptions
 ) -> StreamingQuery:
     """Publish one reading, keyed by device, for every variable of every raw message."""
-    normalized = normalize(options.subscribe(spark, raw), keep=LOG_POSITION)
-    records = encode_readings(normalized, keep=LOG_POSITION)
+    normalized = normalize(options.subscribe(spark, raw), keep=[*LOG_POSITION, "position"])
+    numbered = normalized.withColumn("log_offset", entry_offset("position"))
+    records = encode_readings(numbered, keep=LOG_POSITION)
     return options.configure(readings.publisher(records)).start()
 
 
@@ -69,7 +70,7 @@ def start_lake_writer(
     """Append one row per record to the lake, creating the table if need be.
 
     Nothing is filtered: an unreadable record becomes a row of nulls, and a late reading lands in
-    its own day. Rows aren't shuffled by day, since nearly all of a batch belongs to today.
+    its own day. A batch is rebalanced by day, so that late readings make one file per day.
     """
     rows = with_day_partition(decode_readings(options.subscribe(spark, readings), keep=()))
     return start_lake_sink(rows, lake, options)
@@ -77,21 +78,25 @@ def start_lake_writer(
 
 def start_lake_sink(rows: DataFrame, lake: Lake, options: StreamOptions) -> StreamingQuery:
     """Append a stream of lake rows to either kind of lake, exactly once."""
-    if isinstance(lake, VersionedTable):
-        return start_appends(rows, options, lake)
-
-    lake.ensure(rows.sparkSession)
-    lake.check_accepts_stream(rows.sparkSession)
+    if files := parquet_files(rows.sparkSession, lake):
+        return start_appends(rows, options, files, rebalance=True)
     writer = rows.writeStream.format(lake.provider).partitionBy(*DAY_PARTITION)
-    writer = writer.options(compression=COMPRESSION, maxRecordsPerFile=ROWS_PER_FILE)
     return options.configure(writer).toTable(lake.name)
 
 
+def parquet_files(spark: SparkSession, lake: Lake) -> ParquetTable | None:
+    """The lake's folder, after creating its table if need be; None if a table format manages it."""
+    if isinstance(lake, ParquetTable):
+        return lake
+    lake.ensure(spark)
+    return lake.files(spark)
+
+
 def start_index_writer(
     spark: SparkSession,
     readings: Log,
-    indexes: VersionedTable,
-    quarantine: VersionedTable,
+    indexes: ParquetTable,
+    quarantine: ParquetTable,
     options: StreamOptions,
     prefix: str = INDEX_PREFIX,
     flush_size: int | None = None,
@@ -103,16 +108,14 @@ def start_index_writer(
     written in one pass; its rejects, which have no index, go on from there to the quarantine.
     """
     staging = indexes.with_columns("log_time timestamp, value binary, reason string")
-    if flush_size is not None:
-        staging = staging.with_rows_per_file(flush_size)
 
     def flush(batch: Batch) -> None:
-        written = staging.stage(batch.rows, rebalance=False)
+        written = staging.stage(batch.rows, rebalance=False, rows_per_file=flush_size)
         unrouted = written.only([[None]])
         if unrouted:
             rejects = unrouted.read().withColumnRenamed("doc_id", "log_offset")
             batch.append_to(quarantine, rejects, rebalance=True)
-        indexes.publish(written.without(unrouted), marks=batch.marks)
+        indexes.publish(written.apart_from([[None]]), marks=batch.marks)
 
     routed = route_records(options.subscribe(spark, readings), prefix).drop("key")
     rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("value"))
@@ -123,7 +126,7 @@ def start_cluster_writer(
     spark: SparkSession,
     readings: Log,
     cluster: SearchCluster,
-    quarantine: VersionedTable,
+    quarantine: ParquetTable,
     options: StreamOptions,
     prefix: str = INDEX_PREFIX,
     flush_size: int = DOCUMENTS_PER_BODY,
@@ -160,8 +163,8 @@ class IngestPipeline:
     raw: Log
     readings: Log
     lake: Lake
-    indexes: VersionedTable
-    quarantine: VersionedTable
+    indexes: ParquetTable
+    quarantine: ParquetTable
     options: StreamOptions
     index_prefix: str = INDEX_PREFIX
     trigger_intervals: Mapping[str, str] = field(default_factory=TRIGGER_INTERVALS.copy)

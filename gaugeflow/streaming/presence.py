@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.columns import all_present
-from gaugeflow.functions.times import HOUR, bucket_number, follows_within, shifted, utc_date
+from gaugeflow.functions.times import HOUR, bucket_number, follows_within, micros, shifted, utc_date
 from gaugeflow.messages.raw import parse_messages, variable_count
 from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.schemas import DEVICE, MESSAGE_KEY
 from gaugeflow.sources.logs import Log
-from gaugeflow.sources.tables import Contents, VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batches
 
 SILENCE = (
     "device_id string, last_heard timestamp, alert_time timestamp, back_at timestamp, stage string"
 )
-REPORTING, SILENT, RETURNED = "reporting", "silent", "returned"
-LOG_CLOCK = "latest arrival in epoch microseconds"
+REPORTING, WATCHED, SILENT, RETURNED = "reporting", "watched", "silent", "returned"
+LOG_CLOCK = "latest arrival and next review, in epoch microseconds"
+
+# How often, within the time that a device may stay silent, the whole fleet is gone through.
+REVIEWS_PER_PATIENCE = 3
 
 SESSION = (
     "device_id string, session_start timestamp, session_end timestamp, messages bigint, "
@@ -31,20 +34,20 @@ SESSION = (
 )
 
 
-def silence_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One current row per device, 'reporting' or 'silent', and the past 'returned' alerts."""
-    return VersionedTable(spark, path, SILENCE, ["stage"])
+def silence_table(spark: SparkSession, path: str) -> ParquetTable:
+    """When devices were heard, and the alerts: those still 'silent' and those 'returned'."""
+    return ParquetTable(spark, path, SILENCE, ["stage"])
 
 
-def silence_alerts(silences: VersionedTable) -> DataFrame:
+def silence_alerts(silences: ParquetTable) -> DataFrame:
     """All alerts. ``back_at`` is null while the device is still silent."""
-    return silences.read().where(F.col("stage") != REPORTING).drop("stage")
+    return silences.read().where(F.col("stage").isin(SILENT, RETURNED)).drop("stage")
 
 
 def start_silence_alerts(
     spark: SparkSession,
     raw: Log,
-    silences: VersionedTable,
+    silences: ParquetTable,
     options: StreamOptions,
     patience: timedelta = 3 * HOUR,
 ) -> StreamingQuery:
@@ -52,31 +55,41 @@ def start_silence_alerts(
 
     The clock is the latest arrival on the log, so replaying a backlog gives the alerts that a live
     run would have given. Completed alerts are appended and never rewritten.
+
+    A batch appends the devices that it heard, and rewrites only the silent and the 'watched' ones:
+    those whose patience could run out before the next review of the whole fleet.
     """
 
     def advance(batch: Batch) -> None:
-        current = silences.contents().only([[REPORTING], [SILENT]])
+        clock, next_review = silences.mark(LOG_CLOCK, (0, 0))
         bucket = bucket_number("log_time", patience).alias("bucket")
         spans = batch.rows.groupBy(*DEVICE, bucket).agg(
             F.min("log_time").alias("first_heard"), F.max("log_time").alias("last_heard")
         )
         with cached(spans.drop("bucket")) as heard:
             latest = heard.agg(F.max(F.unix_micros("last_heard"))).first()[0]
-            now = max(latest or 0, silences.mark(LOG_CLOCK, 0))
-            updated = _silences(heard.dropna(), current.read(), now, patience)
-            silences.rewrite(current, updated, {**batch.marks, LOG_CLOCK: now})
+            now, stages = max(latest or 0, clock), [WATCHED, SILENT]
+            if now >= next_review:
+                next_review = now + micros(patience) // REVIEWS_PER_PATIENCE
+                stages.append(REPORTING)
+            current = silences.contents([stage] for stage in stages)
+            updated = _silences(heard.dropna(), current.read(), now, next_review, patience)
+            silences.rewrite(current, updated, {**batch.marks, LOG_CLOCK: (now, next_review)})
 
     arrivals = parse_messages(options.subscribe(spark, raw)).select(*DEVICE, "log_time")
     return start_batches(arrivals, options, silences, advance)
 
 
-def _silences(heard: DataFrame, current: DataFrame, now: int, patience: timedelta) -> DataFrame:
+def _silences(
+    heard: DataFrame, current: DataFrame, now: int, next_review: int, patience: timedelta
+) -> DataFrame:
     known = current.select(*DEVICE, F.col("last_heard").alias("first_heard"), "last_heard")
     in_order = Window.partitionBy(*DEVICE).orderBy("last_heard", "first_heard")
     back_at, alert_time = F.col("back_at"), F.col("alert_time")
     stage = (
         F.when(back_at.isNotNull(), F.when(back_at > alert_time, RETURNED))
         .when(F.timestamp_micros(F.lit(now)) > alert_time, SILENT)
+        .when(F.timestamp_micros(F.lit(next_review)) > alert_time, WATCHED)
         .otherwise(REPORTING)
     )
     return (
@@ -88,15 +101,15 @@ def _silences(heard: DataFrame, current: DataFrame, now: int, patience: timedelt
     )
 
 
-def session_table(spark: SparkSession, path: str) -> VersionedTable:
+def session_table(spark: SparkSession, path: str) -> ParquetTable:
     """One row per session, filed under the day on which it ends so far."""
-    return VersionedTable(spark, path, SESSION, ["end_date"])
+    return ParquetTable(spark, path, SESSION, ["end_date"])
 
 
 def start_sessions(
     spark: SparkSession,
     raw: Log,
-    sessions: VersionedTable,
+    sessions: ParquetTable,
     options: StreamOptions,
     max_pause: timedelta = 3 * HOUR,
 ) -> StreamingQuery:
@@ -104,11 +117,10 @@ def start_sessions(
 
     A message may come any time later and still extend a session or join two. Spark's session
     windows need a watermark that would drop it, so sessions are merged in the table. Only the days
-    that hold a changed session are rewritten.
+    that a batch can reach are opened, and only those that hold a changed session are rewritten.
     """
 
     def advance(batch: Batch) -> None:
-        contents = sessions.contents()
         bucket = bucket_number("event_time", max_pause).alias("bucket")
         spans = batch.rows.groupBy(*DEVICE, bucket).agg(
             F.min("event_time").alias("session_start"),
@@ -118,10 +130,10 @@ def start_sessions(
         )
         with (
             cached(spans.drop("bucket")) as fresh,
-            cached(_connect(fresh, _in_reach(contents, fresh, max_pause), max_pause)) as parts,
+            cached(_connect(fresh, _in_reach(sessions, fresh, max_pause), max_pause)) as parts,
         ):
             absorbed = parts.dropna(subset="end_date")
-            touched = contents.partitions_of(absorbed)
+            touched = sessions.contents(sessions.partitions_in(absorbed))
             kept = touched.read().join(absorbed, [*DEVICE, "session_start"], "left_anti")
             sessions.rewrite(touched, kept.unionByName(_merge_parts(parts)), batch.marks)
 
@@ -130,8 +142,10 @@ def start_sessions(
     return start_batches(counted, options, sessions, advance)
 
 
-def _in_reach(stored: Contents, spans: DataFrame, max_pause: timedelta) -> DataFrame:
-    """The stored sessions that new spans could join, so that the history isn't shuffled again."""
+def _in_reach(sessions: ParquetTable, spans: DataFrame, max_pause: timedelta) -> DataFrame:
+    """The stored sessions that new spans could join. Days that ended before them are not opened."""
+    first = spans.agg(F.min(utc_date(shifted("session_start", -max_pause))).cast("string")).first()[0]
+    stored = sessions.contents(day for day in sessions.partitions() if first and day >= (first,))
     if not stored:
         return stored.read()
     earliest = spans.groupBy(*DEVICE).agg(F.min("session_start").alias("earliest"))

@@ -82,7 +82,7 @@ def lake_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the readings log to a new lake at a path, the kind that the upkeep jobs work on."""
+    """Append the readings log to a new lake at a path, which no catalog knows."""
     run = BacklogRun(spark, data_dir, "lake-append")
     lake = lake_table(spark, run.path("lake"))
     await_all(ingest.start_lake_writer(spark, run.fleet.readings_log(), lake, run.options))

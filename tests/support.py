@@ -3,8 +3,9 @@
 import json
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -21,8 +22,9 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.plain_sql import plain_sql
 from gaugeflow.schemas import LAKE_ROW, LOG_RECORD
+from gaugeflow.sources.files import Folder
 from gaugeflow.sources.logs import FolderLog
-from gaugeflow.sources.tables import VersionedTable
+from gaugeflow.sources.tables import ParquetTable
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
 NAN, INF = math.nan, math.inf
@@ -98,21 +100,40 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def dies_publishing(table: VersionedTable, after: bool = False) -> Iterator[None]:
+def dies_publishing(table: ParquetTable, after: bool = False) -> Iterator[None]:
     """Expect the job inside to die just before, or just after, it publishes to the table."""
-    publish = VersionedTable.publish
+    publish = ParquetTable.publish
 
-    def fail(target: VersionedTable, *arguments, **named) -> None:
+    def fail(target: ParquetTable, *arguments, **named) -> None:
         if after or target.path != table.path:
             publish(target, *arguments, **named)
         if target.path == table.path:
             raise Interrupted("interrupted on purpose")
 
-    with patch.object(VersionedTable, "publish", fail):
+    with patch.object(ParquetTable, "publish", fail):
         with pytest.raises((Interrupted, StreamingQueryException), match="interrupted on purpose"):
             yield
 
 
+@contextmanager
+def dies_swapping(after_moves: int) -> Iterator[None]:
+    """Expect the job inside to die in the middle of a swap, after moving so many files."""
+    move, allowed = Folder.move, iter(range(after_moves))
+
+    def fail(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise Interrupted("interrupted on purpose")
+        move(*arguments)
+
+    with patch.object(Folder, "move", fail), pytest.raises(Interrupted):
+        yield
+
+
+def in_an_earlier_run() -> AbstractContextManager:
+    """What is written inside looks as if another process had written it."""
+    return patch("gaugeflow.sources.files._THIS_RUN", uuid.uuid4().hex)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times in UTC whatever the machine's zone is."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

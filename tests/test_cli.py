@@ -14,8 +14,18 @@ from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import FolderLog
 from gaugeflow.sources.snapshot import FAULT_LABEL
-from gaugeflow.streaming.aggregates import latest_table
-from tests.support import assert_rows, at, deliver, frame, lake_rows, log_records, reading, wire
+from gaugeflow.streaming.aggregates import latest_state, latest_table
+from tests.support import (
+    assert_rows,
+    at,
+    deliver,
+    frame,
+    in_an_earlier_run,
+    lake_rows,
+    log_records,
+    reading,
+    wire,
+)
 
 BACKLOG = ["--starting-position=earliest", "--until-caught-up"]
 
@@ -42,7 +52,7 @@ def test_ingest_and_upkeep_share_one_lake(spark, tmp_path):
     run(tmp_path, "expire", "lake", "archive", extra=["--now=2026-01-09"])
     lake = lake_table(spark, str(tmp_path / "lake"))
     assert_rows(lake.read(), [reading("a", at(days=1), "v", number) for number in (1, 2)])
-    assert lake.contents().file_count() == 1
+    assert len(lake.contents().files) == 1
 
 
 def test_repairs_rebuild_both_stores_from_the_logs(spark, tmp_path):
@@ -63,7 +73,7 @@ def test_a_table_can_follow_a_log(spark, tmp_path):
     deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("a", at(), "v", 1))]))
     run(tmp_path, "follow", "readings", "outputs", "checkpoint", extra=["latest_state", *BACKLOG])
     latest = latest_table(spark, str(tmp_path / "outputs/latest_state/result"))
-    assert_rows(latest.read(), [("a", at(), "v", "1", 1.0, 1)])
+    assert_rows(latest_state(latest), [("a", at(), "v", "1", 1.0, 1)])
 
 
 def test_one_deployment_file_serves_ingest_followers_and_reports(spark, tmp_path, configure):
@@ -129,13 +139,21 @@ def test_a_mistyped_lake_is_not_taken_for_an_empty_one(spark, tmp_path):
 
 def test_only_the_replaced_folders_of_a_follower_are_listed_as_unused(spark, tmp_path, capsys):
     table = lake_table(spark, str(tmp_path / "outputs/job/result"))
-    table.append(lake_rows(spark, [reading("a", at(days=day), "v", 1) for day in (0, 1)]))
-    replaced = table.contents().only([(2026, 1, 1)])
-    table.rewrite(replaced, replaced.read())
-    for path in tmp_path.rglob("*"):
-        os.utime(path, (1, 1))
-    run(tmp_path, "unused", "outputs")
-    assert capsys.readouterr().out.split() == [f"{table.path}/{replaced.folders[0]}"]
+    with in_an_earlier_run():
+        table.append(lake_rows(spark, [reading("a", at(), "v", 1)]))
+    table.overwrite(table.read())
+    run(tmp_path, "unused", "outputs", "indexes")
+    assert capsys.readouterr().out.split() == [f"{table.path}.replaced"]
+
+
+def test_upkeep_works_on_a_catalog_table(spark, tmp_path):
+    table = ["--table=from_commands.readings"]
+    for number in range(2):
+        deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("a", at(), "v", 1))], number))
+        run(tmp_path, "lake-writer", "readings", "warehouse", "checkpoint", extra=table + BACKLOG)
+    spark.sql("DROP TABLE from_commands.readings")
+    run(tmp_path, "deduplicate", "warehouse", "keyless", extra=table)
+    assert_rows(spark.table("from_commands.readings"), [reading("a", at(), "v", 1)])
 
 
 def test_a_terminated_writer_flushes_the_remainder(spark, tmp_path):
@@ -164,9 +182,12 @@ def test_a_writer_compacts_its_store_while_it_runs(spark, tmp_path):
     lake.append(lake_rows(spark, rows))
     deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("a", at(), "v", 1))]))
 
+    def is_compacted():
+        return lake.root.matching("_progress/*.json") and len(lake.contents().files) == 1
+
     def terminate_after_batch_and_compaction():
         deadline = time.monotonic() + 120
-        while lake.version() < 3 and time.monotonic() < deadline:
+        while not is_compacted() and time.monotonic() < deadline:
             time.sleep(0.2)
         if signal.getsignal(signal.SIGTERM) is not usual_handler:
             os.kill(os.getpid(), signal.SIGTERM)
@@ -176,4 +197,4 @@ def test_a_writer_compacts_its_store_while_it_runs(spark, tmp_path):
     options = ["--starting-position=earliest", "--compact-every=0"]
     run(tmp_path, "lake-writer", "readings", "lake", "checkpoint", extra=options)
     assert_rows(lake.read(), rows * 2)
-    assert lake.contents().file_count() == 1
+    assert len(lake.contents().files) == 1

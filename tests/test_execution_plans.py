@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.catalogue import ready_made_queries
+from gaugeflow.functions.times import Period
 from gaugeflow.messages.raw import normalize
 from gaugeflow.messages.wire import decode_readings, encode_readings
 from gaugeflow.plans.dashboards.lookups import range_scan
-from gaugeflow.plans.search.hits import in_indexes, with_terms
+from gaugeflow.plans.search.hits import in_indexes, search, with_terms
+from gaugeflow.plans.upkeep import index_repair
 from gaugeflow.plans.upkeep.queries import restore_indexes, restore_lake
 from gaugeflow.readings import measurements
 from gaugeflow.sources.snapshot import Snapshot
@@ -30,7 +32,7 @@ def plan(capsys, configure):
 
 
 def test_normalizing_parses_once_without_shuffle_or_python(spark, awkward_dir, plan):
-    records = spark.read.parquet(f"{awkward_dir}/raw_messages.parquet")
+    records = Snapshot(spark, awkward_dir).raw_messages()
     text = plan(encode_readings(measurements(normalize(records))))
     assert text.count("from_json") == 1
     assert "Exchange" not in text and "Python" not in text
@@ -57,6 +59,22 @@ def test_search_on_stored_indexes_parses_nothing(spark, awkward_dir, tmp_path, p
     assert re.search(r"PartitionFilters: \[[^\]]*index_name", text)
 
 
+def test_search_takes_its_hits_straight_from_the_scan(spark, awkward_dir, tmp_path, plan):
+    documents = restore_indexes(Snapshot(spark, awkward_dir), str(tmp_path)).read()
+    text = plan(search(documents, "*", {"variable_id": "co2"}, {"double_val": (1, None)}, limit=5))
+    assert "TakeOrderedAndProject" in text and "GreaterThanOrEqual(double_val" in text
+
+
+def test_index_repair_reads_only_the_retained_documents(spark, awkward_dir, tmp_path, plan, monkeypatch):
+    fleet, steps = Snapshot(spark, awkward_dir), []
+    indexes = restore_indexes(fleet, str(tmp_path))
+    materialize = index_repair.materialize
+    monkeypatch.setattr(index_repair, "materialize", lambda rows: steps.append(plan(rows)) or materialize(rows))
+    index_repair.repair_indexes(indexes, fleet.telemetry(), Period(at(), at(days=1)))
+    scans = [line for step in steps for line in step.splitlines() if "FileScan" in line]
+    assert len(scans) == 3 and all("GreaterThanOrEqual(event_time" in scan for scan in scans)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,18 +1,30 @@
 """Starting, stopping and restarting the ingest jobs. Corrupt payloads are made up for the tests."""
 
+import time
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from gaugeflow.plans.upkeep.compaction import compact_days
 from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import CatalogLake, lake_table
 from gaugeflow.sources.logs import LATEST, FolderLog
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.streaming import ingest
 from gaugeflow.streaming.control import StreamOptions, await_all
-from tests.support import assert_rows, at, deliver, dies_publishing, log_records, reading, wire
+from tests.support import (
+    assert_rows,
+    at,
+    deliver,
+    dies_publishing,
+    lake_rows,
+    log_records,
+    reading,
+    rows_of,
+    wire,
+)
 
 
 @pytest.fixture
@@ -69,8 +81,7 @@ def test_index_writer_survives_a_crash_between_its_two_outputs(spark, log, optio
 
     assert_rows(indexes.read().groupBy("index_name").count(), [("iot-data-2026_01_01", 5)])
     assert_rows(quarantine.read(), [(6, at(), b"\xff cut", "malformed")])
-    (folder,) = indexes.contents().folders
-    files = Path(indexes.path, folder).glob("*.parquet")
+    files = Path(indexes.path).glob("index_name=*/*.parquet")
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 2, 2]
 
 
@@ -99,7 +110,52 @@ def test_jobs_restart_alone_and_stopping_flushes(spark, tmp_path, log, options,
     assert not spark.streams.active
     assert_rows(lake.read().select("variable_id"), [["old"], ["new"], ["lost"]])
     assert_rows(indexes.read().select("variable_id"), [["old"], ["new"]])
-    assert_rows(quarantine.read().select("log_offset", "reason"), [(3, "missing_field")])
+    assert_rows(quarantine.read().select("log_offset", "reason"), [(3 * 4096, "missing_field")])
+
+
+def test_streams_batch_inserts_compaction_and_sql_share_one_table(spark, tmp_path, log, options):
+    lake = CatalogLake("shared.readings", warehouse=str(tmp_path / "warehouse"))
+    rows = [("a", at(days=number // 3), "v", number) for number in range(4)]
+    lake.ensure(spark)
+    lake_rows(spark, [reading(*rows[0])]).write.insertInto(lake.name)
+    send(log, 1, wire(*rows[1]))
+    await_all(ingest.start_lake_writer(spark, log, lake, options))
+    lake_rows(spark, [reading(*rows[2])]).write.insertInto(lake.name)
+    assert spark.table(lake.name).count() == 3
+
+    compact_days(lake.files(spark))
+    send(log, 2, wire(*rows[3]))
+    await_all(ingest.start_lake_writer(spark, log, lake, options))
+    for table in (spark.table(lake.name), spark.read.parquet(f"{lake.warehouse}/readings")):
+        assert_rows(table, [reading(*row) for row in rows])
+        assert len(table.inputFiles()) == 2
+
+
+def test_every_reading_has_its_own_offset_which_a_replay_repeats(spark, tmp_path, log, options):
+    send(log, 1, '{"device_id": "a", "v": 1, "v": 1, "w": 2}', {"x": 3})
+    runs = []
+    for run in ("first", "replay"):
+        readings = FolderLog(str(tmp_path / run))
+        await_all(ingest.start_normalizer(spark, log, readings, options.for_job(run)))
+        runs.append(dict(rows_of(readings.read(spark).select("log_offset", "value"))))
+    assert len(runs[0]) == 4 and runs[0] == runs[1]
+    assert b'"x"' in runs[0][max(runs[0])]
+
+
+def test_a_writer_waits_for_its_trigger(spark, tmp_path, log, options):
+    lake = lake_table(spark, str(tmp_path / "lake"))
+    rarely = replace(options, trigger_interval="50 weeks", stop_when_caught_up=False)
+    send(log, 1, wire("a", at(), "at the start", 1))
+    query = ingest.start_lake_writer(spark, log, lake, rarely)
+    try:
+        while query.isActive and not query.lastProgress:
+            time.sleep(0.1)
+        send(log, 2, wire("a", at(), "too soon", 2))
+        query.awaitTermination(3)
+    finally:
+        query.stop()
+    assert [path.name for path in Path(options.checkpoint).glob("offsets/[0-9]*")] == ["0"]
+    assert_rows(lake.read().select("variable_id"), [["at the start"]])
 
 
 def test_an_unknown_starting_position_is_refused():

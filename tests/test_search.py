@@ -43,7 +43,7 @@ def test_a_second_export_replaces_the_first_and_lines_stay_lines(spark, tmp_path
     documents = frame(spark, [(2, 'a"b', '{\r\n"x": 1}'), (3, "c", "")], INDEX_DOC)
     bulk.export_bodies(documents, target, size=1)
     assert_rows(
-        target.read().select("body"),
+        spark.read.parquet(str(tmp_path)).select("body"),
         [['{"index":{"_index":"a\\"b"}}\n{  "x": 1}\n'], ['{"index":{"_index":"c"}}\n\n']],
     )
 

@@ -1,7 +1,5 @@
 """Tables, logs and scratch space."""
 
-import shutil
-from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,25 +7,36 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.sources.keyed import KeyedTable
-from gaugeflow.sources.lake import CatalogLake
+from gaugeflow.operators.sizing import is_small
+from gaugeflow.settings import BROADCAST_BYTE_LIMIT
+from gaugeflow.sources.lake import CatalogLake, lake_table
 from gaugeflow.sources.logs import FolderLog, KafkaLog, from_kafka, open_log
 from gaugeflow.sources.scratch import CHECKPOINT_DIR, new_work_folder, shared_folder
-from gaugeflow.sources.tables import ConcurrentChange, VersionedTable
-from tests.support import assert_rows, at, frame, lake_rows, reading, rows_of
+from gaugeflow.sources.tables import TIMESTAMP_TYPE, ConcurrentChange, ParquetTable
+from tests.support import (
+    assert_rows,
+    at,
+    dies_swapping,
+    frame,
+    in_an_earlier_run,
+    lake_rows,
+    reading,
+    rows_of,
+)
 
 SCHEMA = "n int, part string"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "a table"), SCHEMA, ["part"])
-    table.append(frame(spark, [(1, "a/b=c %"), (2, "plain"), (3, None)], SCHEMA))
+    table = ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, ["part"])
+    with in_an_earlier_run():
+        table.append(frame(spark, [(1, "a/b=c %"), (2, "plain"), (3, None)], SCHEMA))
     return table
 
 
 def test_a_new_table_is_empty_and_has_its_schema(spark, tmp_path):
-    rows = VersionedTable(spark, str(tmp_path), SCHEMA).read()
+    rows = ParquetTable(spark, str(tmp_path), SCHEMA).read()
     assert (rows.columns, rows.count()) == (["n", "part"], 0)
 
 
@@ -36,64 +45,64 @@ def test_staged_rows_appear_with_their_marks_and_only_when_published(spark, tabl
     assert (table.read().count(), table.mark("done")) == (3, None)
     table.publish(staged, marks={"done": 7})
     assert (table.read().count(), table.mark("done")) == (4, 7)
-    assert table.contents(version=1).read().count() == 3
 
 
-def test_a_rewrite_touches_only_its_partitions_and_deletes_nothing(table):
-    files = set(Path(table.path).rglob("*.parquet"))
+def test_a_plain_reader_sees_a_rewrite_and_earlier_files_are_kept_beside_the_table(spark, table):
     touched = table.contents().partitions_of(table.read().where("n <> 2"))
+    untouched = table.contents([["plain"]])
     table.rewrite(touched, touched.read().withColumn("n", F.col("n") * 10))
-    assert_rows(table.read(), [(10, "a/b=c %"), (2, "plain"), (30, None)])
-    table.stage(table.read().where("n = 2"))
-    assert len(table.unused_folders(older_than=timedelta())) == 3 and not table.unused_folders()
+    assert_rows(spark.read.parquet(table.path), [(10, "a/b=c %"), (2, "plain"), (30, None)])
+    assert_rows(spark.read.parquet(f"{table.path}.replaced"), [(1, "a/b=c %"), (3, None)])
+    assert table.contents([["plain"]]) == untouched
+    files = list(Path(table.path).rglob("*.parquet"))
+    assert len(files) == 3
     assert all(pq.read_metadata(f).row_group(0).column(0).compression == "ZSTD" for f in files)
 
 
 def test_a_rewrite_keeps_concurrent_appends_and_refuses_concurrent_rewrites(spark, table):
     seen = table.contents()
+    too_late = table.stage(seen.read())
     table.append(frame(spark, [(4, "plain")], SCHEMA))
     table.rewrite(seen, seen.read().where("n = 2"))
     with pytest.raises(ConcurrentChange):
-        table.rewrite(seen, seen.read())
+        table.publish(too_late, removed=seen)
     assert_rows(table.read(), [(2, "plain"), (4, "plain")])
 
 
-def test_the_latest_of_many_versions_is_found(table):
-    for number in range(2, 20):
-        table.publish(table.contents().only([]), marks={"number": number})
-        assert table.version() == table.mark("number") == number
+@pytest.mark.parametrize("moves", range(7))
+def test_the_next_job_finishes_a_swap_that_was_cut_short(spark, table, moves):
+    with in_an_earlier_run(), dies_swapping(after_moves=moves):
+        table.overwrite(table.read().withColumn("n", -F.col("n")), {"done": True})
+    assert table.mark("done")
+    assert_rows(spark.read.parquet(table.path).select("n"), [[-1], [-2], [-3]])
 
 
-def test_a_table_outlives_the_removal_of_its_unused_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gaugeflow.sources.tables.VERSIONS_PER_FOLDER", 2)
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part"])
-    for number in range(1, 8):
-        table.overwrite(frame(spark, [(number, "plain")], SCHEMA))
-        for folder in table.unused_folders(older_than=timedelta()):
-            shutil.rmtree(folder)
-        assert table.version() == number
-    assert_rows(table.read(), [(7, "plain")])
-    assert len(list(tmp_path.rglob("*.json"))) == 4
+def test_a_writer_leaves_no_history_behind(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, ["part"])
+    table.publish(marks={"another writer": 1})
+    for number in range(5):
+        table.overwrite(frame(spark, [(number, "plain")], SCHEMA), {"batch": number})
+    assert (table.mark("batch"), table.mark("another writer")) == (4, 1)
+    assert [len(list(tmp_path.rglob(kind))) for kind in ("*.parquet", "*.json")] == [1, 2]
 
 
-def test_upserts_write_only_their_changes_until_a_partition_is_due(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key", "part").agg(F.sum("n").alias("n"))
+def test_nothing_is_deleted_that_this_process_did_not_make(table):
+    with pytest.raises(ValueError, match="not made by this process"):
+        table.root.delete_own(table.contents().files[0])
 
-    schema = "key string, n bigint, part string"
-    totals = KeyedTable(spark, str(tmp_path), schema, add_up, ["part"], writes_before_merge=2)
-    totals.upsert(frame(spark, [("a", 1, "busy"), ("b", 1, "busy"), ("c", 1, None)], schema))
-    first = totals.contents()
 
-    totals.upsert(frame(spark, [("a", 2, "busy")], schema))
-    assert not first.without(totals.contents())
-    assert_rows(totals.read(), [("a", 3, "busy"), ("b", 1, "busy"), ("c", 1, None)])
-    found = totals.lookup(frame(spark, [["a"], ["a"], ["unknown"]], "key string"))
-    assert_rows(found.select("key", "n"), [("a", 3)])
+def test_times_are_stored_so_that_filters_can_skip_row_groups(spark, tmp_path):
+    spark.conf.unset(TIMESTAMP_TYPE)
+    lake_table(spark, str(tmp_path)).append(lake_rows(spark, [reading("a", at(), "v", 1)]))
+    (file,) = tmp_path.rglob("*.parquet")
+    times = pq.read_metadata(file).row_group(0).column(1)
+    assert (times.physical_type, times.statistics.min) == ("INT64", at())
 
-    totals.upsert(frame(spark, [("a", 4, "busy")], schema))
-    assert first.without(totals.contents()).partitions() == {("busy",)}
-    assert_rows(totals.contents().read(), [("a", 7, "busy"), ("b", 1, "busy"), ("c", 1, None)])
+
+def test_a_few_long_texts_are_too_much_to_broadcast(spark, configure):
+    configure(BROADCAST_BYTE_LIMIT, 100)
+    sizes = [is_small(frame(spark, [(1, "x" * length)] * 2, SCHEMA)) for length in (50, 51)]
+    assert sizes == [True, False]
 
 
 def test_an_existing_catalog_table_stays_as_it_is(spark, tmp_path):
@@ -104,8 +113,6 @@ def test_an_existing_catalog_table_stays_as_it_is(spark, tmp_path):
     assert lake.read(spark).count() == 1
     partitions = [c.name for c in spark.catalog.listColumns(lake.name) if c.isPartition]
     assert partitions == ["year", "month", "day"]
-    with pytest.raises(ValueError, match="would hide its rows"):
-        lake.check_accepts_stream(spark)
 
 
 def test_batches_go_on_the_end_of_a_folder_log(spark, tmp_path):

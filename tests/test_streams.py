@@ -97,21 +97,31 @@ def test_sliding_windows(spark, replay):
 def test_latest_state(spark, replay):
     latest = aggregates.latest_table(spark, replay.path("latest"))
     replay.run(lambda: aggregates.start_latest_state(spark, replay.log, latest, replay.options))
-    replay.check(latest.read(), "stream_latest_state")
+    replay.check(aggregates.latest_state(latest), "stream_latest_state")
 
 
 def test_deduplication(spark, replay):
-    sink = replay.path("distinct")
-    replay.run(lambda: derived.start_deduplication(spark, replay.log, sink, replay.options))
-    replay.check(spark.read.parquet(sink), "stream_deduplicate")
+    sink = derived.distinct_table(spark, replay.path("distinct"))
+    arguments = (spark, replay.log, sink, replay.options)
+    replay.run(lambda: derived.start_deduplication(*arguments), crash_at=sink)
+    replay.check(spark.read.parquet(sink.path), "stream_deduplicate")
+
+
+def test_deduplication_passes_on_a_record_from_before_its_memory(spark, replay):
+    sink = derived.distinct_table(spark, replay.path("distinct"))
+    sent = [(30, "new"), (30, "new"), (0, "archived")]
+    arrivals = log_records((at(days=day), wire(device, at(), "v", 1)) for day, device in sent)
+    arguments = (spark, replay.log, sink, replay.options)
+    replay.run(lambda: derived.start_deduplication(*arguments), arrow_table(arrivals, LOG_RECORD))
+    assert_rows(sink.read().select("device_id"), [["new"], ["archived"]])
 
 
 def test_state_has_a_partition_per_core_unless_the_session_says_otherwise(spark, replay):
     deliver(replay.log, log_records([(at(), wire("a", at(), "v", 1))]))
 
     def state_partitions(job):
-        options = replay.options.for_job(job)
-        query = derived.start_deduplication(spark, replay.log, replay.path(job), options)
+        sink = derived.distinct_table(spark, replay.path(job))
+        query = derived.start_deduplication(spark, replay.log, sink, replay.options.for_job(job))
         await_all(query)
         return query.lastProgress.stateOperators[0].numShufflePartitions
 
@@ -145,6 +155,7 @@ def test_range_alerts(spark, replay):
     arguments = (spark, replay.log, ranges, sent, state, replay.options)
     replay.run(lambda: alerts.start_range_alerts(*arguments), crash_at=sent)
     replay.check(sent.read(), "stream_range_alerts")
+    assert state.read().where("NOT outside AND NOT raised").isEmpty()
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100_000])
@@ -178,6 +189,35 @@ def test_a_silence_alert_is_open_until_the_device_returns(spark, replay):
         assert_rows(presence.silence_alerts(silences), expected)
 
 
+def test_batches_between_reviews_leave_the_reporting_devices_alone(spark, replay):
+    silences = presence.silence_table(spark, replay.path("silences"))
+
+    def hear(device, hour):
+        deliver(replay.log, log_records([(at(hour), {"device_id": device})], int(10 * hour)))
+        await_all(presence.start_silence_alerts(spark, replay.log, silences, replay.options))
+        return set(silences.contents([[presence.REPORTING]]).files)
+
+    hear("quiet", 0)
+    assert hear("busy", 2.5) < hear("busy", 3.1)
+    assert_rows(presence.silence_alerts(silences), [("quiet", at(0), at(3), None)])
+
+
+def test_a_batch_for_today_opens_no_old_session_partition(spark, replay):
+    sessions = presence.session_table(spark, replay.path("sessions"))
+
+    def hear(*hours):
+        sent = [(at(h), {"device_id": "a", "timestamp": at(h).isoformat()}) for h in hours]
+        deliver(replay.log, log_records(sent, hours[0]))
+        await_all(presence.start_sessions(spark, replay.log, sessions, replay.options))
+
+    hear(0, 100)
+    (old,) = Path(sessions.path).glob("end_date=2026-01-01/*.parquet")
+    old.write_bytes(b"corrupted on purpose, so that opening it fails")
+    hear(101)
+    today = sessions.contents([["2026-01-05"]]).read()
+    assert_rows(today.select("session_start", "session_end"), [(at(100), at(101))])
+
+
 def test_sessions(spark, replay):
     sessions = presence.session_table(spark, replay.path("sessions"))
     arguments = (spark, replay.log, sessions, replay.options)
@@ -210,7 +250,9 @@ def test_heavy_senders_stay_within_their_error_with_bounded_state(spark, replay)
     assert senders.read().count() <= aggregates.SENDER_COUNTERS + 1
 
 
-def test_adaptive_scores_flag_spikes_follow_change_and_ignore_batching(spark, tmp_path, replay):
+def test_adaptive_scores_flag_spikes_follow_change_and_ignore_batching(
+    spark, tmp_path, replay, configure
+):
     chance = random.Random(0)
 
     def usual(hour):
@@ -233,8 +275,7 @@ def test_adaptive_scores_flag_spikes_follow_change_and_ignore_batching(spark, tm
     records = arrow_table(log_records(arrivals), LOG_RECORD)
 
     def prepare(run):
-        models = adaptive.model_table(spark, run.path("models"))
-        models.writes_before_merge = 2
+        models = adaptive.seed_table(spark, run.path("models"))
         scores = adaptive.score_table(spark, run.path("scores"))
         adaptive.seed_models(lake_rows(spark, history), models)
         arguments = (spark, run.log, models, scores, run.options)
@@ -242,6 +283,7 @@ def test_adaptive_scores_flag_spikes_follow_change_and_ignore_batching(spark, tm
 
     scores, start = prepare(replay)
     replay.run(start, records, crash_at=scores)
+    configure(BROADCAST_ROW_LIMIT, 0)
     at_once = Replay(tmp_path / "at-once", replay.data_dir)
     scores_at_once, start = prepare(at_once)
     deliver(at_once.log, records)

@@ -3,8 +3,10 @@
 import json
 import random
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ from tests.support import (
     assert_rows,
     at,
     dies_publishing,
+    dies_swapping,
     frame,
+    in_an_earlier_run,
     lake_rows,
     payload,
     reading,
@@ -60,6 +64,10 @@ def store(lake, rows):
     lake.append(lake_rows(lake.spark, rows))
 
 
+def file_sizes(table):
+    return [Path(table.path, name).stat().st_size for name in table.contents().files]
+
+
 def index(indexes, documents):
     rows = [(7, "iot-data-2026_01_01", json.dumps(document)) for document in documents]
     indexes.append(with_search_fields(frame(indexes.spark, rows, INDEX_DOC)))
@@ -90,7 +98,7 @@ def test_compaction_splits_a_large_day_evenly_whatever_its_keys(lake):
     chance = random.Random(0)
     for _ in range(4):
         store(lake, [reading("busy", at(), "v", chance.random()) for _ in range(500)])
-    compaction.compact_days(lake, target_file_bytes=lake.contents().size_in_bytes() // 2 + 1)
+    compaction.compact_days(lake, target_file_bytes=sum(file_sizes(lake)) // 2 + 1)
     sizes = rows_of(lake.contents().read(with_places=True).groupBy("file").count().select("count"))
     assert len(sizes) == 2 and all(850 < size < 1150 for (size,) in sizes)
 
@@ -98,19 +106,32 @@ def test_compaction_splits_a_large_day_evenly_whatever_its_keys(lake):
 def test_compaction_leaves_files_alone_that_are_large_enough(lake):
     chance = random.Random(0)
     store(lake, [reading("a", at(), "v", chance.random()) for _ in range(2000)])
-    large = lake.contents()
+    (large,), (size,) = lake.contents().files, file_sizes(lake)
     for _ in range(2):
         store(lake, [reading("a", at(), "v", 1)])
-    compaction.compact_days(lake, target_file_bytes=large.size_in_bytes())
-    assert not large.without(lake.contents())
-    assert (lake.contents().file_count(), lake.read().count()) == (2, 2002)
+    compaction.compact_days(lake, target_file_bytes=size)
+    assert large in lake.contents().files
+    assert (len(lake.contents().files), lake.read().count()) == (2, 2002)
+
+
+def test_compaction_reaches_its_target_beyond_the_writers_row_limit_and_then_rests(lake):
+    chance, lake.rows_per_file = random.Random(0), 500
+    store(lake, [reading("a", at(), chance.choice("vw"), chance.random()) for _ in range(20_000)])
+    target = sum(file_sizes(lake)) // 4 + 1
+    compaction.compact_days(lake, target_file_bytes=target)
+    compacted = lake.contents()
+    assert [0.7 * target < size < 1.2 * target for size in file_sizes(lake)] == [True] * 4
+    assert compacted.read(with_places=True).select("file", "variable_id").distinct().count() <= 5
+
+    compaction.compact_days(lake, target_file_bytes=target)
+    assert lake.contents() == compacted and lake.read().count() == 20_000
 
 
 def test_compaction_publishes_nothing_if_rows_went_missing(lake):
     for _ in range(2):
         store(lake, [reading("a", at(), "v", 1)])
     stage = lake.stage
-    with patch.object(lake, "stage", lambda rows, rebalance: stage(rows.limit(1))):
+    with patch.object(lake, "stage", lambda rows, **layout: stage(rows.limit(1))):
         with pytest.raises(compaction.CompactionMismatch):
             compaction.compact_days(lake)
     assert lake.read().count() == 2
@@ -172,8 +193,9 @@ def test_deduplication_sets_keyless_rows_aside_exactly_once(spark, tmp_path, lak
     keyless = lake_table(spark, str(tmp_path / "keyless"))
     conflicting = [reading("a", at(), "v", NAN), reading("a", at(), "v", 1, at(days=1))]
     store(lake, [*conflicting, NULL_ROW, NULL_ROW])
-    with dies_publishing(lake):
-        repairs.deduplicate(lake, keyless)
+    for interruption in (dies_publishing(lake), dies_swapping(after_moves=1)):
+        with interruption:
+            repairs.deduplicate(lake, keyless)
     for _ in range(2):
         repairs.deduplicate(lake, keyless)
     assert_rows(lake.read(), [reading("a", at(), "v", 1)])
@@ -197,9 +219,9 @@ def test_refiling_empties_wrong_partitions_and_then_has_nothing_to_do(lake):
 
     repairs.refile_misplaced(lake)
     assert_rows(lake.read(), [reading("a", at(23), "v", 1), reading("a", None, "v", 2)])
-    version = lake.version()
+    repaired = lake.contents()
     assert repairs.refile_misplaced(lake).where("moved_out + moved_in > 0").isEmpty()
-    assert lake.version() == version
+    assert lake.contents() == repaired
 
 
 def test_expiry_archives_every_row_once(spark, tmp_path, lake):
@@ -210,9 +232,10 @@ def test_expiry_archives_every_row_once(spark, tmp_path, lake):
     def expire():
         retention.expire_detail(lake, archive, now=at(36), retention=DAY)
 
-    with dies_publishing(lake):
-        expire()
-    assert (archive.read().count(), lake.read().count()) == (1, 3)
+    for interruption in (dies_publishing(lake), dies_swapping(after_moves=1)):
+        with interruption:
+            expire()
+    assert (archive.scan().count(), lake.scan().count()) == (1, 3)
     expire()
     store(lake, [reading("a", at(minutes=10), "v", 5)])
     for _ in range(2):
@@ -232,7 +255,8 @@ def test_only_earlier_daily_indexes_expire(spark, indexes):
 
 def test_purge_removes_retired_devices_from_both_stores(spark, tmp_path, lake, indexes):
     devices = ["retired", "Retired", "revived", None]
-    store(lake, [reading(device, at(), "v", 1) for device in devices * 2])
+    with in_an_earlier_run():
+        store(lake, [reading(device, at(), "v", 1) for device in devices * 2])
     index(indexes, [wire(device, at(), "v", 1) for device in devices])
     history = [("retired", 0, True), ("retired", 0, False)]
     history += [("revived", 1, True), ("revived", 0, False)]
@@ -245,6 +269,8 @@ def test_purge_removes_retired_devices_from_both_stores(spark, tmp_path, lake, i
     assert_rows(deletions.read(), [("retired", at(), 2, 1, 0), ("retired", at(), 0, 0, 0)])
     assert_rows(lake.read().select("device_id"), [[device] for device in devices[1:] * 2])
     assert_rows(indexes.read().select("device_id"), [[device] for device in devices[1:]])
+    for file in [*Path(lake.path).rglob("*.parquet"), *tmp_path.glob("indexes*/**/*.parquet")]:
+        assert "retired" not in pq.ParquetFile(file).read()["device_id"].to_pylist()
 
 
 def test_index_repair_matches_the_lakes_counts(spark, indexes):
