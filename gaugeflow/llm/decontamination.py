@@ -50,10 +50,10 @@ def contamination_in(
     matches = materialize(index.search(phrases, slop))
 
     sources = windows.join(phrases, "terms").select("phrase_id", "item_id")
-    quoted = join_lookup(matches, sources, ["phrase_id"], spread_by="doc")
-    items = quoted.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    quoted = join_lookup(matches, sources, ["phrase_id"], spread_by="number")
+    items = quoted.groupBy("number").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
-    joined = index.lengths().join(_coverage(matches), "doc", "left").join(items, "doc", "left")
+    joined = index.documents().join(_coverage(matches).join(items, "number"), "number", "left")
     n_hit = F.coalesce("n_hit", F.lit(0))
     return joined.select(
         "doc",
@@ -87,13 +87,13 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _coverage(matches: DataFrame) -> DataFrame:
     """Merge each document's overlapping matches into ``spans``, and count their words."""
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    in_order = Window.partitionBy("number").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     numbered = matches.withColumn("opens", opens).withColumn("span", F.sum("opens").over(in_order))
     extent = [F.min("start").alias("start"), F.max("end").alias("end")]
-    spans = numbered.groupBy("doc", "span").agg(*extent)
-    return spans.groupBy("doc").agg(
+    spans = numbered.groupBy("number", "span").agg(*extent)
+    return spans.groupBy("number").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
     )

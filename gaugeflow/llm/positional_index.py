@@ -7,6 +7,8 @@ rarest terms, and reads the other terms' postings only for the documents that ar
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +17,16 @@ from gaugeflow.llm.screening import Findings
 from gaugeflow.operators.sizing import broadcast_if_small, join_lookup
 from gaugeflow.sources.scratch import materialize
 
-POSTING = "slot int, term string, doc_id bigint, text_hash bigint, position int"
-WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+POSTING = "term string, number bigint, position int, doc struct<doc_id: bigint, text_hash: bigint>"
+
+# Listed one by one, the separators are looked up in a table, which is faster than testing ranges.
+SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 # Files are ordered by a term's hash slot, because Spark sorts one integer by radix.
 SLOTS = 2**24
 
-# This term follows the last word of every text, so its position is the text's length.
+# This term follows the last word of every text. Its posting gives the text's length and its key.
 END_OF_TEXT = ""
 
 # How many of a phrase's rarest terms have their whole posting lists intersected.
@@ -41,19 +45,12 @@ def _spellings(text: str) -> Column:
 def _term(word: Column) -> Column:
     """Lower-case only A to Z. The faster ``lower`` does just that to pure ASCII."""
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, CAPITALS, CAPITALS.lower()))
-
-
-def _slot(term: Column) -> Column:
-    return F.pmod(F.hash(term), F.lit(SLOTS))
-
-
-def _document() -> Column:
-    return F.struct("doc_id", "text_hash").alias("doc")
+    translated = F.translate(word, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(word)).otherwise(translated)
 
 
 class PositionalIndex:
-    """The index in a folder. Results name a document by ``doc``, its ``document_key``."""
+    """The index in a folder. Every indexed row has a ``number``, which ``documents`` resolves."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.postings = spark.read.schema(POSTING).parquet(path)
@@ -62,26 +59,27 @@ class PositionalIndex:
     def build(cls, documents: DataFrame, path: str) -> PositionalIndex:
         """Index every word of every row in a new folder. A null text has no words."""
         terms = F.posexplode(F.array_append(_spellings("text"), END_OF_TEXT))
-        keyed = documents.select(document_key().alias("doc"), "text").select("doc.*", "text")
-        words = keyed.select("doc_id", "text_hash", terms.alias("position", "word"))
-        postings = words.withColumn("term", _term(F.col("word"))).drop("word")
-        ordered = postings.withColumn("slot", _slot(F.col("term"))).sortWithinPartitions("slot")
+        number = F.monotonically_increasing_id().alias("number")
+        rows = documents.select(number, document_key().alias("doc"), "text")
+        words = rows.select("number", "doc", terms.alias("position", "word"))
+        doc = F.when(F.col("word") == END_OF_TEXT, F.col("doc")).alias("doc")
+        postings = words.select(_term(F.col("word")).alias("term"), "number", "position", doc)
+        slotted = postings.withColumn("slot", F.pmod(F.hash("term"), F.lit(SLOTS)))
+        ordered = slotted.sortWithinPartitions("slot").drop("slot")
         ordered.write.parquet(path, compression="zstd")
         return cls(documents.sparkSession, path)
 
-    def lengths(self) -> DataFrame:
-        """``doc`` and ``n_words`` for every indexed row."""
-        ends = (F.col("slot") == _slot(F.lit(END_OF_TEXT))) & (F.col("term") == END_OF_TEXT)
-        length = F.col("position").cast("long").alias("n_words")
-        return self.postings.where(ends).select(_document(), length)
+    def documents(self) -> DataFrame:
+        """``number``, ``doc`` (its ``document_key``) and ``n_words`` of every indexed row."""
+        ends = self.postings.where(F.col("term") == END_OF_TEXT)
+        return ends.select("number", "doc", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """``phrase_id``, ``doc``, and the word positions ``start`` and ``end`` of every match.
+        """``phrase_id``, ``number``, and the word positions ``start`` and ``end`` of every match.
 
         ``phrases`` has a unique ``phrase_id`` and ``terms``, as ``words_of`` gives them. They must
         occur in order, with at most ``slop`` other words between them in all. Of the matches with
-        one start the shortest is returned; ``end`` is exclusive. Repeated rows match once, and an
-        empty phrase matches nothing.
+        one start the shortest is returned; ``end`` is exclusive. An empty phrase matches nothing.
         """
         listed = F.posexplode("terms").alias("offset", "term")
         terms = materialize(phrases.select("phrase_id", F.size("terms").alias("length"), listed))
@@ -94,7 +92,7 @@ class PositionalIndex:
         vocabulary = broadcast_if_small(materialize(terms.select("term").distinct()))
         frequencies = self.postings.join(vocabulary, "term", "left_semi").groupBy("term").count()
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = terms.join(frequencies, "term", "left").withColumns(
+        ranked = join_lookup(terms, frequencies, ["term"], "phrase_id", "left").withColumns(
             {"rank": F.row_number().over(by_rarity), "fewest": F.first("count").over(by_rarity)}
         )
         leading = (F.col("rank") <= LEADING_TERMS) & F.col("fewest").isNotNull()
@@ -102,23 +100,23 @@ class PositionalIndex:
 
     def _intersect(self, leading: DataFrame) -> DataFrame:
         """The starts on which the lists of a phrase's leading terms agree, less their offsets."""
-        lists = join_lookup(self.postings, leading, ["term"], spread_by="doc_id")
+        lists = join_lookup(self.postings, leading, ["term"], spread_by="number")
         start = (F.col("position") - F.col("offset") - F.col("shift")).alias("start")
         agreeing = F.bit_count(F.bit_or(F.expr("shiftleft(1, rank)"))).alias("agreeing")
-        votes = lists.groupBy("phrase_id", "length", "doc_id", "text_hash", start).agg(agreeing)
+        votes = lists.groupBy("phrase_id", "length", "number", start).agg(agreeing)
         unanimous = F.col("agreeing") == F.least("length", F.lit(LEADING_TERMS))
-        return votes.where(unanimous & (F.col("start") >= 0)).select("phrase_id", _document(), "start")
+        return votes.where(unanimous & (F.col("start") >= 0)).select("phrase_id", "number", "start")
 
     def _confirm(self, starts: DataFrame, terms: DataFrame) -> DataFrame:
         """Look up all terms of each start, and follow them in order with the least shift."""
-        expected = join_lookup(starts, terms, ["phrase_id"], spread_by="doc")
+        expected = join_lookup(starts, terms, ["phrase_id"], spread_by="number")
         probes = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-        candidates = Findings(starts.select(F.col("doc").alias("key")), _document())
-        nearby = candidates.suspects(self.postings).select(_document(), "position", "term")
-        found = probes.join(nearby, ["position", "doc", "term"], "left_semi")
+        candidates = Findings(starts.select(F.col("number").alias("key")), F.col("number"))
+        nearby = candidates.suspects(self.postings).select("number", "position", "term")
+        found = probes.join(nearby, ["number", "position", "term"], "left_semi")
 
         steps = F.sort_array(F.collect_list(F.struct("offset", "shift"))).alias("steps")
-        gathered = found.groupBy("phrase_id", "doc", "start", "length").agg(steps)
+        gathered = found.groupBy("phrase_id", "number", "start", "length").agg(steps)
 
         def advance(reached: Column, step: Column) -> Column:
             follows = (step.offset == reached.offset + 1) & (step.shift >= reached.shift)
@@ -129,4 +127,4 @@ class PositionalIndex:
         walked = anchored.withColumn("last", F.aggregate("steps", first, advance))
         end = F.col("start") + F.col("length") + F.col("last.shift")
         complete = walked.where(F.col("last.offset") == F.col("length") - 1)
-        return complete.select("phrase_id", "doc", "start", end.alias("end"))
+        return complete.select("phrase_id", "number", "start", end.alias("end"))
