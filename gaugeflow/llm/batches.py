@@ -24,6 +24,11 @@ def readable_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def text_bytes() -> Column:
+    """``text`` exactly as it is stored, even where that is not valid UTF-8."""
+    return F.col("text").cast("string").cast("binary").alias("text")
+
+
 def document_key() -> Column:
     """Tells documents apart, and can be joined on, even where ids are null or repeated."""
     return F.struct(document_id(), F.xxhash64("text").alias("text_hash"))

@@ -17,6 +17,9 @@ SYMBOLS = 257
 # The order in which each direction reads the steps.
 DIRECTIONS = (slice(None), slice(None, None, -1))
 
+# Symbols, and the class of each window.
+Batch = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass
 class ByteGru:
@@ -69,7 +72,7 @@ class ByteGru:
             )
         return float(loss), gradient
 
-    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
+    def train(self, batches: Iterable[Batch], rates: Iterable[float]) -> None:
         """Take one Adam step per batch of symbols and labels, at the given learning rates."""
         means = [np.zeros_like(weight) for weight in self.weights()]
         squares = [np.zeros_like(weight) for weight in self.weights()]

@@ -31,7 +31,7 @@ ROLE_ALIASES = {
 }
 
 KEY = "key struct<conv_id: bigint>"
-SEGMENT = "segment struct<unnumbered: boolean, block: bigint, turn: bigint, rank: int, shard: bigint>"
+SEGMENT = "segment struct<unnumbered boolean, block bigint, turn bigint, rank int, shard bigint>"
 RENDERED = (
     "conv_id bigint, part int, text string, roles array<string>, "
     "assistant_spans array<struct<start: bigint, end: bigint>>, "
@@ -62,12 +62,12 @@ def format_conversations(
     """Repair and render the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Each gets its ``text``, the ``roles`` of its turns, the ``assistant_spans`` to train on (in code
-    points), and the cost and number of its repairs. One of more than ``segment_turns`` rows comes in
-    several rows, whose texts join up in the order of ``part``.
+    points), and the cost and number of its repairs. One of more than ``segment_turns`` rows comes
+    in several rows, whose texts join up in the order of ``part``.
 
     Repeated rows count once. Messages with the same ``turn`` are ordered by role and then by a hash
-    of their content, and those without one come last. A null text is empty, a null or unknown role is
-    relabelled, and the rows without a ``conv_id`` make one conversation.
+    of their content, and those without one come last. A null text is empty, a null or unknown role
+    is relabelled, and the rows without a ``conv_id`` make one conversation.
     """
     rules = rules or TurnRules()
     messages = _messages(turns, rules)
@@ -132,7 +132,7 @@ def _gathered(messages: DataFrame, *keys: str) -> DataFrame:
 
 
 def _cut(messages: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``segment``: a block of turn numbers or, where they repeat, a range of one turn's hashes."""
+    """Add ``segment``: a block of turn numbers or, where they repeat, a range of hashes."""
     fields = messages.distinct().select("key", "message", "message.*")
     block = F.expr(f"turn div {segment_turns}").alias("block")
     blocked = fields.withColumn("within", F.struct("key", block))
@@ -146,7 +146,7 @@ def _cut(messages: DataFrame, segment_turns: int) -> DataFrame:
 
 
 def _states_at_cuts(segments: DataFrame, rules: TurnRules) -> DataFrame:
-    """Each segment's ``part`` number, and its ``entry`` and ``exit`` state in the cheapest repair."""
+    """Each segment's ``part`` and its ``entry`` and ``exit`` state in the cheapest repair."""
 
     def tabulate(rows: Rows) -> Rows:
         return ((key, segment, rules.passage_costs(roles)) for key, segment, roles in rows)

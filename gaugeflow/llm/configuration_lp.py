@@ -3,9 +3,10 @@
 A configuration is a multiset of lengths that fits one sequence, and the program asks how often to
 use each so that the fewest sequences cover all pieces (Gilmore and Gomory, 1961). It is solved by
 multiplicative weights: every length has a weight, which is multiplied up while the length is
-undercovered, and a configuration is used in proportion to the product of its weights, discounted for
-the room it wastes. The knapsack recurrence prices all configurations at once, and as the discount
-sharpens, only the best priced ones stay in use. The cost depends on the capacity, not on the corpus.
+undercovered, and a configuration is used in proportion to the product of its weights, discounted
+for the room it wastes. The knapsack recurrence prices all configurations at once, and as the
+discount sharpens, only the best priced ones stay in use. The cost depends on the capacity, not on
+the corpus.
 """
 
 from collections import Counter
@@ -81,8 +82,9 @@ class Relaxation:
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly the pieces of the histogram.
 
-    The fractional solution is rounded by drawing configurations from it for the longest pieces left,
-    and solving again for the rest. The draws are seeded, so a histogram always gets the same plan.
+    The fractional solution is rounded by drawing configurations from it for the longest pieces
+    left, and solving again for the rest. The draws are seeded, so a histogram always gets the same
+    plan.
     """
     plan: Counter[Configuration] = Counter()
     if not histogram:

@@ -35,10 +35,11 @@ def contamination_in(
 ) -> DataFrame:
     """How much of every indexed row is quoted from the benchmark's items (``item_id``, ``text``).
 
-    A window is ``window_words`` consecutive words of an item, or all of a shorter one. A word is hit
-    if it lies in an occurrence of a window, which may have ``slop`` other words in it. Each row gets
-    ``doc`` (with ``doc_id``), ``n_words``, ``n_hit``, the ``spans`` of hit word positions, the sorted
-    ``item_ids`` as strings, and ``contaminated``: some words, and at least ``percent``, are hit.
+    A window is ``window_words`` consecutive words of an item, or all of a shorter one. A word is
+    hit if it lies in an occurrence of a window, which may have ``slop`` other words in it. Each row
+    gets ``doc`` (with ``doc_id``), ``n_words``, ``n_hit``, the ``spans`` of hit word positions, the
+    sorted ``item_ids`` as strings, and ``contaminated``: some words, and at least ``percent``, are
+    hit.
 
     Null and empty texts have no words, in either table. Repeated rows get equal results, and rows
     with a null or shared id are judged by their own text. An item without an id hits words, but is

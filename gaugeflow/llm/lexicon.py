@@ -38,7 +38,9 @@ HOMOGLYPHS = {
 }
 
 # Characters written for letters. As 1 stands for both i and l, those two count as one.
-SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "l": "i"}
+SUBSTITUTES = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "l": "i",
+}
 SIGNS = {"@": "a", "$": "s"}
 SIGN_AS_LETTER = re.compile(r"@(?<=\w@)(?=\w)|\$(?=\$?[^\W\d])")
 
@@ -107,7 +109,7 @@ ENGLISH_INSULTS = Lexicon(dict.fromkeys(INSULTS, 1.0), HARMLESS_PHRASES)
 
 
 class Matcher:
-    """A lexicon compiled into one automaton, which finds entries and exceptions in a single pass."""
+    """A lexicon compiled into one automaton, which finds entries and exceptions in one pass."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         self.lexicon = lexicon

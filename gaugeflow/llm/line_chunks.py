@@ -1,9 +1,10 @@
 """Removing passages of several lines that a corpus repeats, by content-defined chunking.
 
-A hash rolls over the hashes of a text's lines and gives every *gap* between two lines a value. Chunks
-end at the gaps whose value is a local minimum, and at those whose value is rarer in the corpus than
-a neighbour's, which is where a shared passage starts or ends. Neither rule looks at positions, so a
-passage is cut alike wherever it stands. What is removed is then decided on the chunks' bytes.
+A hash rolls over the hashes of a text's lines and gives every *gap* between two lines a value.
+Chunks end at the gaps whose value is a local minimum, and at those whose value is rarer in the
+corpus than a neighbour's, which is where a shared passage starts or ends. Neither rule looks at
+positions, so a passage is cut alike wherever it stands. What is removed is then decided on the
+chunks' bytes.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import Rows, document_key, map_rows
+from gaugeflow.llm.batches import Rows, document_key, map_rows, text_bytes
 from gaugeflow.llm.screening import Findings
 from gaugeflow.sources.scratch import materialize
 
@@ -29,11 +30,11 @@ ROLLING_MODULUS = 2**61 - 1
 def repeated_chunks(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
     """``key`` and ``cuts``, ranges of line numbers from 0, of the documents that repeat a chunk.
 
-    A chunk has at least two lines that aren't blank. Its first occurrence, by id and then by line, is
-    not a repeat; documents without an id come last. A repeat of under ``min_bytes`` is cut only if it
-    adjoins another.
+    A chunk has at least two lines that aren't blank. Its first occurrence, by id and then by line,
+    is not a repeat; documents without an id come last. A repeat of under ``min_bytes`` is cut only
+    if it adjoins another.
     """
-    texts = documents.select(document_key().alias("key"), F.col("text").cast("string").cast("binary"))
+    texts = documents.select(document_key().alias("key"), text_bytes())
     gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>").distinct())
     each_gap = gaps.select("key", F.posexplode("hashes").alias("gap", "hash"))
     common = materialize(each_gap.groupBy("hash").count().where("count > 1"))

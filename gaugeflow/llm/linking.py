@@ -105,7 +105,8 @@ def _spanning_links(
             yield from {(old, new) for old, new in zip(labels, merged.tolist()) if old != new}
 
     gathered = tiles.select("group", "tile", "label", *payload).repartition("group", "tile")
-    return map_rows(gathered.sortWithinPartitions("group", "tile"), link, "node bigint, root bigint")
+    in_order = gathered.sortWithinPartitions("group", "tile")
+    return map_rows(in_order, link, "node bigint, root bigint")
 
 
 def _merge_labels(labels: np.ndarray, test: PairTest) -> np.ndarray:

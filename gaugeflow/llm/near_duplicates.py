@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import Rows, document_id, map_rows
+from gaugeflow.llm.batches import Rows, document_id, map_rows, text_bytes
 from gaugeflow.llm.linking import PairTest, link_within_groups
 from gaugeflow.llm.odd_sketch import Sketcher, shingle_set
 from gaugeflow.llm.screening import Findings
@@ -44,7 +44,7 @@ def near_duplicate_classes(
     the links of all its texts. A row without an id has no links and no component, and is kept.
     """
     sketcher = Sketcher(percent)
-    texts = documents.select(document_id(), F.col("text").cast("string").cast("binary"))
+    texts = documents.select(document_id(), text_bytes())
     signatures = materialize(_signatures(texts, sketcher, shingle_words))
     linkable = signatures.dropna()
     sets = materialize(
@@ -67,8 +67,8 @@ def near_duplicate_classes(
 
     placed = signatures.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("root", "doc_id")
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(

@@ -53,7 +53,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     gathered = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    return gathered.select("sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("boundaries"))
+    boundaries = F.col("pieces.offset").alias("boundaries")
+    return gathered.select("sequence_id", joined.alias("ids"), boundaries)
 
 
 def _slot_runs(plan: Mapping[Configuration, int]) -> Iterator[tuple[int, ...]]:

@@ -1,8 +1,8 @@
 """The operators with production parameters, on a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
-Vocabularies are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
+(item_id, text), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
+text). Vocabularies are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -67,7 +67,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in 13-word quotes of the benchmark, and of which items."""
+    """How many of each document's words lie in 13-word quotes of which benchmark items."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return measure_contamination(*tables).select(
         "doc.doc_id",
@@ -115,7 +115,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Every document's secrets as ``kind:start:end``, with counts and digest of known forms."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

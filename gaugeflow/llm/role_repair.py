@@ -22,6 +22,9 @@ LEGAL_TURNS = {
     "tool": ("assistant",),
 }
 
+# The roles of consecutive messages; None where a role is unknown.
+Roles = Sequence[str | None]
+
 
 class Move(NamedTuple):
     cost: int
@@ -35,8 +38,8 @@ class Move(NamedTuple):
 class TurnRules:
     """An automaton and the cost of each repair.
 
-    By default two messages of one role are merged, a missing turn is inserted, and a role is changed
-    only where that saves two other repairs.
+    By default two messages of one role are merged, a missing turn is inserted, and a role is
+    changed only where that saves two other repairs.
     """
 
     def __init__(
@@ -63,15 +66,15 @@ class TurnRules:
         self.moves = {role: [for_role(m, role) for m in placing] for role in [*self.roles, None]}
         self.endings = [move for move in opening if move.state == END]
 
-    def repair(self, roles: Sequence[str | None], entry: str = START, exit: str = END) -> list[Move]:
-        """The cheapest moves from ``entry`` to ``exit``: one per role, and one more to reach END."""
+    def repair(self, roles: Roles, entry: str = START, exit: str = END) -> list[Move]:
+        """The cheapest moves from ``entry`` to ``exit``: one per role, and one to reach END."""
         moves, state = [], exit
         for arrivals in reversed(self._search(roles, entry, exit == END)[1]):
             moves.append(arrivals[state])
             state = arrivals[state].source
         return moves[::-1]
 
-    def passage_costs(self, roles: Sequence[str | None]) -> list[list[float]]:
+    def passage_costs(self, roles: Roles) -> list[list[float]]:
         """The least cost of these roles by entry state and exit state."""
         table = []
         for entry in self.states:
@@ -93,7 +96,7 @@ class TurnRules:
         return [self.states[state] for state in reversed(way)]
 
     def _search(
-        self, roles: Sequence[str | None], entry: str, finish: bool
+        self, roles: Roles, entry: str, finish: bool
     ) -> tuple[dict[str, int], list[dict[str, Move]]]:
         steps = [self.moves.get(role, self.moves[None]) for role in roles]
         costs, trail = {entry: 0}, []

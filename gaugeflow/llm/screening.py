@@ -1,8 +1,9 @@
 """Joining a corpus with findings about some of its documents, without shuffling the others.
 
-The findings' keys are folded into a blocked Bloom filter: a table of at most ``FILTER_WORDS`` 64-bit
-words, which can be broadcast whatever the number of keys. Only rows that pass it enter the exact
-join. Beyond some ten million keys more and more rows pass, which costs time and changes no result.
+The findings' keys are folded into a blocked Bloom filter: a table of at most ``FILTER_WORDS``
+64-bit words, which can be broadcast whatever the number of keys. Only rows that pass it enter the
+exact join. Beyond some ten million keys more and more rows pass, which costs time and changes no
+result.
 """
 
 from functools import reduce

@@ -13,7 +13,8 @@ from gaugeflow.llm.batches import Rows, document_id, map_rows, readable_text
 # the secret's least length.
 KNOWN_FORMS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -94,7 +95,7 @@ class Scanner:
                     yield kind, start, end, None
 
     def _random(self, text: str) -> list[Span]:
-        """Allowed strings are blanked out, which only texts that have a finding are searched for."""
+        """A text with a finding is scanned again, with its allowed strings blanked out."""
         if not any(self._high_entropy(text)):
             return []
         blanked = list(text)
@@ -119,12 +120,12 @@ def scan_secrets(
     allowed: Sequence[str] = ALLOWED,
     redact: bool = False,
 ) -> DataFrame:
-    """``doc_id`` and the ``spans`` of secrets in every whole text; on request the redacted ``text``.
+    """``doc_id`` and the ``spans`` of secrets in every text; on request the redacted ``text``.
 
-    A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and the highest ``entropy``
-    of its windows, if that is how it was found. Such a span is a whole run of its class with both
-    letters and digits, which leaves long words and numbers alone. The regular expressions in
-    ``allowed`` suppress findings by entropy, never those of a known form.
+    A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and the highest
+    ``entropy`` of its windows, if that is how it was found. Such a span is a whole run of its class
+    with both letters and digits, which leaves long words and numbers alone. The regular expressions
+    in ``allowed`` suppress findings by entropy, never those of a known form.
 
     One row comes out per row, repeated or without an id; a null text is empty. Nothing is shuffled.
     """

@@ -52,7 +52,7 @@ def tokenize_into_pieces(
     word_by_word: bool = False,
     with_ids: bool = True,
 ) -> DataFrame:
-    """``doc_id``, ``piece`` from 0, ``start``, ``length``, ``ids_crc32`` and ``ids`` of every piece.
+    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids`` of every piece.
 
     A document is its text's ids and then ``end_id``; only one longer than ``piece_tokens`` is cut.
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is ``end_id`` alone,

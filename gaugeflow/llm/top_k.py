@@ -33,14 +33,14 @@ def quantized(vector: str, scale: int) -> Column:
 def top_k_by_inner_product(
     queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best matches.
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller id, and
     a query never finds its own id. Shorter vectors count as filled up with zeros.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long that
-    a score could overflow. Repeated candidates each take a rank. A repeated query is answered once,
-    and different queries under one id each get their ranking.
+    A row takes no part if its id, its vector or a component is null, or if the vector is so long
+    that a score could overflow. Repeated candidates each take a rank. A repeated query is answered
+    once, and different queries under one id each get their ranking.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -62,8 +62,8 @@ def top_k_by_inner_product(
         "query_id bigint, tag bigint, vec_id bigint, score bigint",
     )
     by_score = Window.partitionBy("query_id", "tag").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(by_score).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 class SortedLists:

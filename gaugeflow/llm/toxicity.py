@@ -78,8 +78,9 @@ def learn_lexicon(
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``toxic`` and folded ``text``. Near copies count once, or all their rare words would tell."""
-    known = labels.select(document_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
-    verdicts = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    toxic = (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")
+    known = labels.select(document_id(), toxic).dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = documents.select(document_id(), "text").join(F.broadcast(sample), "doc_id")
 
@@ -100,7 +101,8 @@ def _distinct_words() -> Column:
 def _telling_terms(examples: DataFrame, toxic_share: float) -> DataFrame:
     """Words and stems that occur mostly in toxic texts, with ``evidence`` and ``weight``.
 
-    The weight is the part of a term's occurrences that toxicity accounts for, shrunk for rare terms.
+    The weight is the part of a term's occurrences that toxicity accounts for, shrunk for rare
+    terms.
     """
     totals = [F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")]
     occurrences = examples.select("toxic", F.explode(_distinct_words()).alias("word"))

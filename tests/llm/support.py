@@ -14,8 +14,8 @@ DOCUMENT = "doc_id bigint, text string"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
-    "key", "row", "word", "bits", "suspect", "count", "score", "cuts", "doc", "node", "root", "kept",
-    "rank", "number", "shard", "place", "toxic", "position", "message", "spans", "a.b",
+    "key", "row", "word", "bits", "suspect", "count", "score", "cuts", "doc", "node", "root",
+    "kept", "rank", "number", "shard", "place", "toxic", "position", "message", "spans", "a.b",
 )
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

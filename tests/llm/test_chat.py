@@ -87,8 +87,8 @@ def test_an_empty_table_has_no_conversations(spark):
 
 
 def test_legal_conversations_can_be_parsed_back(spark, data_dir):
-    parsed = []
-    for conv_id, text, roles in rows_of(queries.formatted_chats(spark, data_dir)["conv_id", "text", "roles"]):
+    chats, parsed = queries.formatted_chats(spark, data_dir), []
+    for conv_id, text, roles in rows_of(chats.select("conv_id", "text", "roles")):
         turns = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", text, re.DOTALL)
         assert LEGAL.fullmatch(" ".join(roles)) and [role for role, _ in turns] == roles
         parsed += [(conv_id, number, *turn) for number, turn in enumerate(turns) if turn[1]]

@@ -55,7 +55,8 @@ def test_search_finds_what_a_scan_finds(spark, tmp_path, chance, configure, slop
 def test_overlaps_short_items_and_odd_rows(spark, chance):
     item = words(chance, 20)
     quote, window = " ".join(item), " ".join(item[3:16])
-    items = [(2, quote), (2, quote), (10, window), (3, "Éa 7x"), (4, None), (5, "..."), (None, "zz9")]
+    items = [(2, quote), (2, quote), (10, window), (3, "Éa 7x")]
+    items += [(4, None), (5, "..."), (None, "zz9")]
     rows_and_results = [
         ((1, f"so {quote.upper().replace(' ', '_, ')}!"), (21, 20, [(1, 21)], ["10", "2"], True)),
         ((2, f"{prose(chance, 247)} {window}"), (260, 13, [(247, 260)], ["10", "2"], True)),
@@ -69,12 +70,14 @@ def test_overlaps_short_items_and_odd_rows(spark, chance):
         ((7, ""), (0, 0, [], [], False)),
     ]
     rows_and_results += rows_and_results[:1]
-    documents, benchmark = corpus(spark, [row for row, _ in rows_and_results]), corpus(spark, items, ITEM)
+    documents = corpus(spark, [row for row, _ in rows_and_results])
+    benchmark = corpus(spark, items, ITEM)
     expected = [
         (doc_id, n_words, n_hit, [{"start": a, "end": b} for a, b in spans], ids, contaminated)
         for (doc_id, _), (n_words, n_hit, spans, ids, contaminated) in rows_and_results
     ]
-    assert_rows(measure_contamination(documents, benchmark).select("doc.doc_id", "*").drop("doc"), expected)
+    found = measure_contamination(documents, benchmark)
+    assert_rows(found.select("doc.doc_id", "*").drop("doc"), expected)
     clean = [row for row, result in rows_and_results if not result[-1]]
     assert_rows(drop_contaminated(documents, benchmark), with_extras(clean))
     assert not any(Path(shared_folder(spark).removeprefix("file:")).rglob("*-postings"))

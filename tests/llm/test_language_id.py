@@ -18,7 +18,8 @@ def test_backpropagation_agrees_with_finite_differences():
     network = ByteGru(*(weight.astype(float) for weight in ByteGru.initial(3, 2, random).weights()))
     symbols, labels = random.integers(4, size=(7, 5)), random.integers(2, size=5)
     symbols[4:, 0] = PADDING
-    for weight, slope in zip(network.weights(), network.loss_and_gradient(symbols, labels)[1].weights()):
+    _, gradient = network.loss_and_gradient(symbols, labels)
+    for weight, slope in zip(network.weights(), gradient.weights()):
         nudge, losses = 1e-6 * random.normal(size=weight.shape), []
         for sign in (1, -2, 1):
             weight += sign * nudge
@@ -48,7 +49,8 @@ def test_whole_texts_are_pooled_and_odd_rows_are_undetermined(spark, chance):
     assert np.array_equal(model.network.embedding, again.network.embedding)
 
     mixed = f"{said('first', 10_000)} {said('second', 30_000)}"
-    rows = [(1, mixed), (None, said("first", 3).upper()), (2, None), (3, ""), (4, "1 + 2"), (4, "1 + 2")]
+    rows = [(1, mixed), (None, said("first", 3).upper())]
+    rows += [(2, None), (3, ""), (4, "1 + 2"), (4, "1 + 2")]
     found = identify_language(corpus(spark, rows), model)
     assert_rows(
         found.selectExpr("doc_id", "lang_pred", "score > 0.7", "round(shares.second, 2)"),

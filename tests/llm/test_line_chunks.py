@@ -19,17 +19,22 @@ def text(*parts):
     return "\n".join(line for part in parts for line in part)
 
 
+def all_shared(hashes):
+    return list(chunk_ranges(hashes, dict.fromkeys(range(len(hashes)), 2)))
+
+
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=80))
 def test_a_repeated_text_is_covered_by_chunks_of_bounded_size(hashes):
-    chunks = list(chunk_ranges(hashes, dict.fromkeys(range(len(hashes)), 2)))
-    assert [n for first, last in chunks for n in range(first, last + 1)] == [*range(len(hashes) + 1)]
+    chunks = all_shared(hashes)
+    covered = [n for first, last in chunks for n in range(first, last + 1)]
+    assert covered == [*range(len(hashes) + 1)]
     assert all(1 <= last - first <= line_chunks.MAX_CHUNK_LINES for first, last in chunks)
 
 
 def test_boundaries_do_not_move_when_lines_are_put_in_front(chance):
     def chunks(of_lines):
         hashes = line_chunks.gap_hashes([line.encode() for line in of_lines])
-        return [of_lines[a : b + 1] for a, b in chunk_ranges(hashes, dict.fromkeys(range(len(hashes)), 2))]
+        return [of_lines[a : b + 1] for a, b in all_shared(hashes)]
 
     passage = lines(chance, 90)
     settled = chunks(passage)[1:]
@@ -81,8 +86,10 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_a_corpus_loses_its_copies_but_no_line_altogether(spark, data_dir):
-    before = dict(rows_of(queries.read_table(spark, data_dir, "documents").select("doc_id", "text")))
-    after = {n: (left, cuts) for n, left, cuts in rows_of(queries.deduplicated_lines(spark, data_dir))}
+    documents = queries.read_table(spark, data_dir, "documents")
+    results = rows_of(queries.deduplicated_lines(spark, data_dir))
+    before = dict(rows_of(documents.select("doc_id", "text")))
+    after = {n: (left, cuts) for n, left, cuts in results}
     seen, copies = "", Counter()
     for doc_id in sorted(before):
         own, (left, cuts) = before[doc_id].split("\n"), after[doc_id]

@@ -38,7 +38,7 @@ def all_pairs_classes(rows, percent):
 
 
 def family(chance, size):
-    """Texts that each differ in one word from an earlier one, so that similarities straddle 0.85."""
+    """Texts that each differ in one word from an earlier one, so similarities straddle 0.85."""
     texts = [words(chance, 70)]
     while len(texts) < size:
         edited = list(chance.choice(texts))
@@ -48,7 +48,7 @@ def family(chance, size):
 
 
 @pytest.mark.parametrize("percent, block_documents", [(80, 2048), (85, 8)])
-def test_classes_equal_those_of_all_pairs_whatever_the_blocks(spark, chance, percent, block_documents):
+def test_classes_equal_those_of_all_pairs(spark, chance, percent, block_documents):
     long, edge = prose(chance, 60_000), words(chance, 104)
     texts = [*family(chance, 80), *family(chance, 8), long, long + " end", *["a b", "A\tb "] * 20]
     texts += [" ".join(edge[: shared + 4]) for shared in (100, 85, 72)]

@@ -40,8 +40,8 @@ def expected_pieces(tokenizer, rows, size):
 
 
 def gapless_sizes(packed):
-    sizes = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    sizes, places = defaultdict(int), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(rows_of(places)):
         assert offset == sizes[sequence]
         sizes[sequence] += length
     return list(sizes.values())
@@ -94,20 +94,21 @@ def test_sequences_give_back_the_documents(spark, chance, tokenizer, tokenizer_f
     rows = [(n, prose(chance, chance.randrange(20))) for n in range(40)]
     rows += [(40, "a " * 31), (41, "a " * 32), (42, prose(chance, 20_000)), (43, None), (44, "")]
     rows += [(None, "Ünï <|endoftext|>x"), *rows[:2]]
-    pieces = tokenize_into_pieces(corpus(spark, rows), tokenizer_file, 32, word_by_word=word_by_word)
+    documents = corpus(spark, rows)
+    pieces = tokenize_into_pieces(documents, tokenizer_file, 32, word_by_word=word_by_word)
     packed = pack_pieces(pieces, 32, shard_pieces=50)
     assert_rows(packed.select(pieces.columns[:5]), expected_pieces(tokenizer, rows, 32))
     assert max(gapless_sizes(packed)) == 32
 
-    sequences = {number: (ids, starts) for number, ids, starts in rows_of(assemble_sequences(packed))}
+    sequences = {number: rest for number, *rest in rows_of(assemble_sequences(packed))}
     for number, offset, ids in rows_of(packed.select("sequence_id", "offset", "ids")):
         assert sequences[number][0][4 * offset :].startswith(ids) and offset in sequences[number][1]
 
 
 def test_pieces_keep_their_columns_and_those_that_cannot_fit_get_no_place(spark):
-    pieces = corpus(spark, [[4], [4], [9], [0], [None]], "length int").withColumn("offset", F.lit("old"))
-    packed = pack_pieces(pieces, 8)
-    assert packed.columns == [*pieces.columns[:-1], "sequence_id", "offset"]
+    pieces = corpus(spark, [[4], [4], [9], [0], [None]], "length int")
+    packed = pack_pieces(pieces.withColumn("offset", F.lit("old")), 8)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
     assert_rows(
         packed.select("length", "sequence_id", "offset", "rank"),
         [(4, 0, 0, "mine"), (4, 0, 4, "mine"), *((n, None, None, "mine") for n in (9, 0, None))],

@@ -10,7 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gaugeflow.llm import queries
-from gaugeflow.llm.secret_scan import ALLOWED, CHARACTER_CLASSES, Scanner, scan_secrets, window_entropies
+from gaugeflow.llm.secret_scan import (
+    ALLOWED,
+    CHARACTER_CLASSES,
+    Scanner,
+    scan_secrets,
+    window_entropies,
+)
 from tests.llm.support import corpus
 from tests.support import assert_rows, rows_of
 

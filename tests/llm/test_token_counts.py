@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -35,14 +34,16 @@ def segmentations(text, pieces):
 )
 def test_each_word_gets_its_likeliest_and_then_shortest_segmentation(pieces, distinct):
     scores, nodes = terminal_scores(distinct, UnigramModel(pieces))
-    assert [(s.real, s.imag) for s in scores] == [min(segmentations(f"▁{w}", pieces)) for w in distinct]
+    expected = [min(segmentations(f"▁{word}", pieces)) for word in distinct]
+    assert [(score.real, score.imag) for score in scores] == expected
     assert nodes == len({word[:end] for word in distinct for end in range(len(word) + 1)})
 
 
 def test_counts_equal_those_of_a_unigram_tokenizer(chance):
     listed = {*"▁abc", *(piece[:-1] for piece in words(chance, 300, "▁abcabc"))}
     pieces = {piece: -chance.randrange(2000, 9000) / 1000 for piece in sorted(listed)}
-    tokenizer, distinct = Unigram(list(pieces.items()), 0, False), sorted(set(words(chance, 500, "abc")))
+    tokenizer = Unigram(list(pieces.items()), 0, False)
+    distinct = sorted(set(words(chance, 500, "abc")))
     counts = terminal_scores(distinct, UnigramModel(pieces))[0].imag
     assert counts.tolist() == [len(tokenizer.tokenize(f"▁{word}")) for word in distinct]
 

@@ -42,13 +42,14 @@ def test_few_vectors_are_scored_in_low_dimensions():
 def test_shards_merge_to_the_exact_ranking(spark, chance, k):
     usable = [(n, [chance.randint(-2, 2) for _ in range(4)]) for n in range(40)]
     usable += [(n, [2, 2, 2, 2]) for n in range(40, 60)] + [(41, [2, 2, 2, 2])] * 2
-    usable += [(60, []), (61, [0, 0]), (62, [1, 1, 1, 1, 9]), (63, [2**30 + 1]), (64, [2**30 + 3, 1])]
+    usable += [(60, []), (61, [0, 0]), (62, [1, 1, 1, 1, 9])]
+    usable += [(63, [2**30 + 1]), (64, [2**30 + 3, 1])]
     unusable = [(None, [1]), (70, None), (71, [1, None]), (72, [2**40])]
     asked = [*usable[:42:5], *usable[-5:], (0, [1, -1])]
-    tables = corpus(spark, asked + asked[:2] + unusable, VECTOR), corpus(spark, usable + unusable, VECTOR)
+    tables = (corpus(spark, rows + unusable, VECTOR) for rows in (asked + asked[:2], usable))
     assert_rows(
         top_k_by_inner_product(*tables, k, shard_rows=12),
-        [(n, rank, *hit) for n, query in asked for rank, hit in enumerate(best(n, query, usable, k), 1)],
+        [(n, rank, *hit) for n, v in asked for rank, hit in enumerate(best(n, v, usable, k), 1)],
     )
 
 
@@ -65,4 +66,5 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    assert_matches_sql(queries.nearest_vectors(spark, data_dir), plain_sql("nearest_vectors"), data_dir)
+    found = queries.nearest_vectors(spark, data_dir)
+    assert_matches_sql(found, plain_sql("nearest_vectors"), data_dir)

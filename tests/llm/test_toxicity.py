@@ -43,8 +43,8 @@ def test_the_automaton_agrees_with_a_scan_word_by_word(words):
     lexicon = Lexicon({"a*": 1.0, "ab": 2.0, "b c": 4.0, "c": 8.0}, exceptions=["a b c", "c a"])
     expected = 0.0
     for n, word in enumerate(words):
-        covered = any(words[max(start, 0) : start + 3] == ["a", "b", "c"] for start in (n - 2, n - 1, n))
-        covered |= any(words[max(start, 0) : start + 2] == ["c", "a"] for start in (n - 1, n))
+        covered = any(words[max(at, 0) : at + 3] == ["a", "b", "c"] for at in (n - 2, n - 1, n))
+        covered |= any(words[max(at, 0) : at + 2] == ["c", "a"] for at in (n - 1, n))
         phrase = 4.0 * (words[n : n + 2] == ["b", "c"])
         expected += 0 if covered else {"a": 1.0, "ab": 2.0, "b": phrase, "c": 8.0}[word]
     assert sum(weight for weight, _ in Matcher(lexicon).matches(words)) == expected
@@ -55,7 +55,8 @@ def test_every_row_is_scored_on_its_whole_text_and_by_its_length(spark):
     clean = [(1, None), (2, ""), (3, filler + rude), (None, "fine"), (4, "fine"), (4, "fine")]
     toxic = [(4, rude), (None, rude), (5, filler + f"{rude} " * 1000)]
     documents = corpus(spark, clean + toxic)
-    verdicts = score_toxicity(documents).selectExpr("doc_id", "score >= 0.7", "score BETWEEN 0 AND 1")
+    scores = score_toxicity(documents)
+    verdicts = scores.selectExpr("doc_id", "score >= 0.7", "score BETWEEN 0 AND 1")
     assert_rows(verdicts, [(row[0], row in toxic, True) for row in clean + toxic])
     assert_rows(drop_toxic(documents), with_extras(clean))
 
