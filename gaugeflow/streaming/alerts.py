@@ -64,9 +64,10 @@ def start_range_alerts(
 ) -> StreamingQuery:
     """Raise an alert at the second reading in a row outside the range; clear it likewise inside.
 
-    A series is followed in order of arrival, skipping readings that aren't newer than the last. Each
-    series' newest time lies in Spark's state store, and only those that aren't calm are in ``state``.
-    So a batch costs as much as its own series and the open alerts, however large the fleet is.
+    A series is followed in order of arrival, skipping readings that aren't newer than the last.
+    Each series' newest time lies in Spark's state store, and only those that aren't calm are in
+    ``state``. So a batch costs as much as its own series and the open alerts, however large the
+    fleet is.
     """
     alert = F.when(F.col("raised"), "raised").otherwise("cleared")
 
@@ -81,7 +82,8 @@ def start_range_alerts(
             batch.append_to(alerts, changes, rebalance=True)
             last = F.max_by(F.struct("outside", "raised"), "event_time").alias("last")
             after = steps.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
-            state.rewrite(unsettled, after.where("outside OR raised"), batch.marks)
+            unheard = unsettled.read().join(after, SERIES, "left_anti")
+            state.rewrite(unsettled, unheard.union(after.where("outside OR raised")), batch.marks)
 
     decoded = decode_readings(options.subscribe(spark, readings))
     timely = measurements(decoded).where(is_timely(max_clock_error, max_clock_error))
@@ -94,22 +96,28 @@ def start_range_alerts(
 
 
 def _earlier_times(readings: DataFrame) -> DataFrame:
-    """For each series in a batch that was heard before, the ``newest_micros`` of earlier batches."""
+    """For each series of a batch that was heard before, the ``newest_micros`` heard then."""
+    times = readings.select(*SERIES, F.unix_micros("event_time").alias("micros"))
+    return (
+        times.mapInArrow(_newest_per_chunk, NEWEST_TIME)
+        .groupBy(*SERIES)
+        .applyInPandasWithState(_recall, NEWEST_TIME, "micros bigint", "append", "NoTimeout")
+    )
 
-    def newest_per_chunk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            newest = pa.table(chunk).group_by(SERIES, use_threads=False).aggregate([("micros", "max")])
-            yield from newest.rename_columns({"micros_max": "newest_micros"}).to_batches()
 
-    def recall(series: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earlier = state.getOption or ()
-        state.update((max([*earlier, *(int(part.newest_micros.max()) for part in parts)]),))
-        if earlier:
-            yield pd.DataFrame([(*series, *earlier)], columns=[*SERIES, "newest_micros"])
+def _newest_per_chunk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        newest = pa.table(chunk).group_by(SERIES, use_threads=False).aggregate([("micros", "max")])
+        yield from newest.rename_columns({"micros_max": "newest_micros"}).to_batches()
 
-    times = readings.select(*SERIES, F.unix_micros("event_time").alias("micros"))
-    by_series = times.mapInArrow(newest_per_chunk, NEWEST_TIME).groupBy(*SERIES)
-    return by_series.applyInPandasWithState(recall, NEWEST_TIME, "micros bigint", "append", "NoTimeout")
+
+def _recall(
+    series: tuple, parts: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    earlier = state.getOption or ()
+    state.update((max([*earlier, *(int(part.newest_micros.max()) for part in parts)]),))
+    if earlier:
+        yield pd.DataFrame([(*series, *earlier)], columns=[*SERIES, "newest_micros"])
 
 
 def _newer_readings(rows: DataFrame, unsettled: DataFrame) -> DataFrame:

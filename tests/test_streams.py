@@ -13,7 +13,7 @@ from gaugeflow.plain_sql import plain_sql
 from gaugeflow.schemas import LOG_RECORD
 from gaugeflow.settings import BROADCAST_ROW_LIMIT
 from gaugeflow.sources.logs import FolderLog
-from gaugeflow.sources.snapshot import Snapshot
+from gaugeflow.sources.snapshot import VARIABLE_RANGE, Snapshot
 from gaugeflow.streaming import adaptive, aggregates, alerts, derived, presence
 from gaugeflow.streaming.control import SHUFFLE_PARTITIONS, StreamOptions, await_all
 from tests.support import (
@@ -23,6 +23,7 @@ from tests.support import (
     at,
     deliver,
     dies_publishing,
+    frame,
     lake_rows,
     log_records,
     reading,
@@ -158,6 +159,17 @@ def test_range_alerts(spark, replay):
     assert state.read().where("NOT outside AND NOT raised").isEmpty()
 
 
+def test_an_alert_stays_raised_through_a_batch_without_its_series(spark, replay):
+    values = [("a", 99), ("a", 99), ("b", 1), ("b", 1), ("a", 1), ("a", 1)]
+    arrivals = log_records((at(n), wire(name, at(n), "v", x)) for n, (name, x) in enumerate(values))
+    ranges = frame(spark, [("v", None, 0.0, 10.0)], VARIABLE_RANGE)
+    sent = alerts.range_alert_table(spark, replay.path("alerts"))
+    state = alerts.alert_state_table(spark, replay.path("state"))
+    arguments = (spark, replay.log, ranges, sent, state, replay.options)
+    replay.run(lambda: alerts.start_range_alerts(*arguments), arrow_table(arrivals, LOG_RECORD))
+    assert_rows(sent.read().select("log_offset", "alert"), [(2, "raised"), (6, "cleared")])
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100_000])
 def test_baseline_alerts(spark, replay, configure, broadcast_limit):
     configure(BROADCAST_ROW_LIMIT, broadcast_limit)
