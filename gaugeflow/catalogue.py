@@ -1,4 +1,4 @@
-"""The ready-made telemetry queries: every function of ``(spark, data_dir)`` in a ``queries`` module."""
+"""The telemetry queries: every function of ``(spark, data_dir)`` in a ``queries`` module."""
 
 import importlib
 import inspect

@@ -24,7 +24,7 @@ from gaugeflow.sources.indexes import index_table
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import open_log
 from gaugeflow.sources.quarantine import quarantine_table
-from gaugeflow.sources.tables import REPLACED_SUFFIX, ParquetTable
+from gaugeflow.sources.tables import ParquetTable, unused_folders
 
 MEBIBYTE = 1024**2
 
@@ -102,16 +102,14 @@ def purge(arguments: Namespace) -> None:
 
 
 def list_unused(arguments: Namespace) -> None:
-    """List the folders in which the replaced files of stores and followers are kept."""
-    lake = _lake(arguments).path if arguments.lake or arguments.table else None
-    for store in filter(None, [lake, arguments.indexes]):
-        replaced = Folder(session(), store.rstrip("/") + REPLACED_SUFFIX)
-        if replaced.exists():
-            print(replaced.path)
+    """List the folders with replaced or abandoned files of the stores and followers."""
+    tables = [_lake(arguments).path if arguments.table else arguments.lake, arguments.indexes]
     if arguments.outputs:
         outputs = Folder(session(), arguments.outputs)
-        for name in outputs.matching(f"*/*{REPLACED_SUFFIX}"):
-            print(f"{outputs.path}/{name}")
+        tables += [f"{outputs.path}/{name}" for name in outputs.matching("*/*")]
+    for table in filter(None, tables):
+        for folder in unused_folders(session(), table):
+            print(folder)
 
 
 def refile(arguments: Namespace) -> None:

@@ -58,8 +58,8 @@ def join_salted(
 ) -> DataFrame:
     """Like ``join_lookup``, for a cached micro-batch: it writes no checkpoint.
 
-    Unless the lookup is small, every row gets a salt, and a lookup row is copied to just those salts
-    that its key has in the batch.
+    Unless the lookup is small, every row gets a salt, and a lookup row is copied to just those
+    salts that its key has in the batch.
     """
     keys = list(keys)
     if is_small(lookup):

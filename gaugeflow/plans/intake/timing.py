@@ -49,8 +49,8 @@ def lag_profile(records: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
 def clock_audit(records: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
     """Per device, whether its clock is ahead or behind, and how often its time steps backwards.
 
-    The median lag judges the clock, so that a few delayed messages don't. Messages are taken in order
-    of arrival, which offsets tell only within one partition of a log.
+    The median lag judges the clock, so that a few delayed messages don't. Messages are taken in
+    order of arrival, which offsets tell only within one partition of a log.
     """
     timed = parse_messages(records).where(all_present(*MESSAGE_KEY))
     sent_ms = F.unix_millis("event_time").alias("sent_ms")

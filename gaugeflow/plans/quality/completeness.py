@@ -33,8 +33,9 @@ def load_gaps(
     """Stretches in which the lake has under ``min_share`` of the devices usual at that time of day.
 
     A whole fleet rarely falls silent at once, so these are the times to replay or backfill. What is
-    usual is a median weighted by devices, which no number of empty buckets can pull down. Only times
-    ``within`` count, and a gap lies between the first and the last well filled bucket among them.
+    usual is a median weighted by devices, which no number of empty buckets can pull down. Only
+    times ``within`` count, and a gap lies between the first and the last well filled bucket among
+    them.
     """
     heard = materialize(
         readings.where(within.contains("event_time"))

@@ -31,11 +31,11 @@ class CompactionMismatch(RuntimeError):
 
 def compact_days(
     lake: ParquetTable,
-    days: Iterable[date | None] | None = None,
+    days: Sequence[date | None] | None = None,
     target_file_bytes: int = COMPACTED_FILE_BYTES,
 ) -> None:
     """Compact some days of the lake, or all. The day ``None`` holds the rows without a time."""
-    partitions = None if days is None else [(d.year, d.month, d.day) if d else (None,) * 3 for d in days]
+    partitions = days and [(d.year, d.month, d.day) if d else (None,) * 3 for d in days]
     compact(lake, LAKE_ORDER, target_file_bytes, partitions)
 
 
@@ -121,7 +121,8 @@ def _measure(
 ) -> tuple[tuple[str, ...], Counter[Partition], Counter[Partition]]:
     """The files' names, and their bytes and rows per partition. Tasks read only the footers."""
     names, sizes, rows = [], Counter(), Counter()
-    for uri, size, count in scan.groupBy("_metadata.file_path", "_metadata.file_size").count().collect():
+    files = scan.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    for uri, size, count in files.collect():
         names.append(table.file_name(uri))
         sizes[partition_of(names[-1])] += size
         rows[partition_of(names[-1])] += count

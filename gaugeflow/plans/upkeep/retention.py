@@ -97,8 +97,8 @@ def purge_retired(
     """Remove from both stores every device whose last setting disables it; return the record.
 
     The record is written before anything is removed and completed from a count afterwards. By then
-    no file under either store holds a retired id. Files that an earlier run wrote lie in the stores'
-    ``.replaced`` folders, which their owner must delete to erase the last copy.
+    no file under either store holds a retired id. Files that an earlier run wrote lie in the
+    stores' ``.replaced`` folders, which their owner must delete to erase the last copy.
     """
     last = last_settings(settings, "enabled").where(~F.col("enabled"))
     retired = materialize(last.select(*DEVICE, F.col("valid_from").alias("retired_at")))

@@ -141,7 +141,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def entry_offset(position: str) -> Column:
     """The offset of a record made from one entry of a message: its own, and the same on a replay.
 
-    Should a message have more entries than ``ENTRY_BITS`` can count, the rest share the last offset.
+    Should a message have more entries than ``ENTRY_BITS`` can count, the rest share the last
+    offset.
     """
     first = F.try_multiply("log_offset", F.lit(2**ENTRY_BITS))
     overflows = first.isNull() & F.col("log_offset").isNotNull()

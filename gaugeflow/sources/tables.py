@@ -12,8 +12,10 @@ Replaced files are deleted only if this process wrote them. All others are kept
 from __future__ import annotations
 
 import threading
+from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from typing import Any
 from urllib.parse import unquote
 
@@ -27,6 +29,7 @@ COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 REPLACED_SUFFIX = ".replaced"
+LONGEST_WRITE = timedelta(days=1)
 
 # Where a row is stored.
 PLACE = ["file", "row"]
@@ -64,8 +67,9 @@ class Contents:
 
     def read(self, with_places: bool = False) -> DataFrame:
         """The rows; on request with ``file`` and ``row``, which tell even equal rows apart."""
-        places = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-        return self.scan.select(*self.table.schema.names, *(places if with_places else ()))
+        file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        places = [file.alias("file"), row.alias("row")] if with_places else []
+        return self.scan.select(*self.table.schema.names, *places)
 
     def partitions(self) -> set[Partition]:
         return set(map(partition_of, self.files))
@@ -157,7 +161,7 @@ class ParquetTable:
         """The value last published under this name."""
         with _SWAP_LOCK:
             self._finish_swaps()
-            return next((marks[name] for marks in self._progress().values() if name in marks), default)
+            return ChainMap(*self._progress().values()).get(name, default)
 
     def stage(
         self, rows: DataFrame, rebalance: bool = True, rows_per_file: int | None = None
@@ -231,7 +235,6 @@ class ParquetTable:
 
     def _finish_swaps(self) -> None:
         with _SWAP_LOCK:
-            self.root.create()
             for name in self.root.matching("_staging/*.json"):
                 if note := self.root.read_json(name):
                     self._swap(name, **note)
@@ -267,9 +270,20 @@ class ParquetTable:
         return self.root.matching(pattern) if pattern else [""]
 
     def _open(self, base: str, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(self.schema)
+        if not folders or not self.root.exists():
+            return reader.parquet()
+        return reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders))
 
     def _list(self, base: str, folders: Sequence[str]) -> Contents:
         scan = self._open(base, folders)
         return Contents(self, scan, tuple(sorted(map(self.file_name, scan.inputFiles()))))
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Where a table's replaced files lie, and those that killed jobs staged but never swapped."""
+    root = Folder(spark, path)
+    replaced = Folder(spark, root.path + REPLACED_SUFFIX)
+    swapping = root.matching("_staging/*.json")
+    abandoned = [] if swapping else root.matching("_staging/*", older_than=LONGEST_WRITE)
+    return [replaced.path] * replaced.exists() + [f"{root.path}/{name}" for name in abandoned]

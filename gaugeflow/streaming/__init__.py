@@ -4,8 +4,8 @@ Every ``start_*`` function takes a log, its outputs and ``StreamOptions``, and r
 query. How the log is cut into micro-batches, and where a job is restarted, never changes a result.
 
 Small state per series lies in Spark's state store, and a batch is reduced before it gets there, so
-that a busy series never loads a single task. Results are plain Parquet tables, which a batch appends
-to or of which it rewrites the partitions that it changes.
+that a busy series never loads a single task. Results are plain Parquet tables, which a batch
+appends to or of which it rewrites the partitions that it changes.
 
 ``followers`` wires each job to its tables, for the command line and the ready-made queries.
 """

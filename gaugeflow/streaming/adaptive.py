@@ -3,9 +3,9 @@
 A model is a level, an effect for each hour of the day and a scale of the usual error, all smoothed
 exponentially. Arrival time is cut into ticks. Readings are scored against the model as it stood
 before their tick, and the model learns from the tick's quartiles once the tick is over. So a model
-takes one step per tick however fast its series sends, and scoring is an ordinary join. Models lie in
-Spark's state store, each with the values of its open tick. Of a tick with very many values, those
-with the least hashes stand for all, which no way of batching changes.
+takes one step per tick however fast its series sends, and scoring is an ordinary join. Models lie
+in Spark's state store, each with the values of its open tick. Of a tick with very many values,
+those with the least hashes stand for all, which no way of batching changes.
 
 Errors are clipped before they are learned, so spikes leave little trace, while slow drift is
 followed. Several surprising ticks in a row on one side are accepted as the new normal.
@@ -16,6 +16,7 @@ import math
 from bisect import insort
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,7 @@ from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batc
 TICK = 15 * MINUTE
 HOURS = 24
 VALUES_PER_TICK = 255
+CHUNKS_AT_ONCE = 50
 
 LEVEL_RATE = 0.5
 HOUR_RATE = 0.1
@@ -153,20 +155,23 @@ def _forecasts(ticked: DataFrame, seeds: ParquetTable) -> DataFrame:
     """For each series and tick of a batch, what the model expected before that tick."""
     seeds.root.create()
     seeded = ticked.sparkSession.readStream.schema(seeds.schema).parquet(seeds.path)
-    values = ticked.select(*SERIES, "tick", F.hash("log_offset").alias("lot"), "double_val").dropna()
-    inputs = values.mapInPandas(_thinned, values.schema).unionByName(seeded, allowMissingColumns=True)
-    by_series = inputs.groupBy(*SERIES)
+    lot = F.hash("log_offset").alias("lot")
+    values = ticked.select(*SERIES, "tick", lot, "double_val").dropna()
+    thinned = values.mapInPandas(_thinned, values.schema)
+    by_series = thinned.unionByName(seeded, allowMissingColumns=True).groupBy(*SERIES)
     return by_series.applyInPandasWithState(_follow, FORECAST, MODEL_STATE, "append", "NoTimeout")
 
 
-def _thinned(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _thinned(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Before the shuffle, drop the values that can't be among those that stand for their tick."""
-    for chunk in chunks:
-        by_tick = chunk.sort_values(["lot", "double_val"]).groupby([*SERIES, "tick"], sort=False)
-        yield by_tick.head(VALUES_PER_TICK)
+    while some := list(islice(chunks, CHUNKS_AT_ONCE)):
+        by_lot = pd.concat(some).sort_values(["lot", "double_val"])
+        yield by_lot.groupby([*SERIES, "tick"], sort=False).head(VALUES_PER_TICK)
 
 
-def _follow(series: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow(
+    series: tuple, parts: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Forecast a series' new ticks, and learn from each but the last, which stays open."""
     *fields, open_tick, lots, values = state.getOption or (*UNTRAINED.values(), None, [], [])
     model = dict(zip(UNTRAINED, fields))

@@ -124,7 +124,7 @@ def start_upserts(
     summarize: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep a table with one row per key current, rewriting only the partitions that a batch changes.
+    """Keep a table with one row per key current, rewriting the partitions that a batch changes.
 
     ``summarize`` reduces a batch to rows of the table, and ``merge`` settles the rows of each key.
     """

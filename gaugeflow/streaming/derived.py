@@ -14,7 +14,7 @@ from gaugeflow.functions.times import DAY, HOUR, SECOND, interval, micros, utc_d
 from gaugeflow.messages.wire import decode_readings, decode_variables
 from gaugeflow.operators.sizing import broadcast_if_small, is_small
 from gaugeflow.readings import has_key, is_range, is_timely, with_setting
-from gaugeflow.schemas import MESSAGE_KEY, READING, READING_COLUMNS, READING_KEY
+from gaugeflow.schemas import LOG_POSITION, MESSAGE_KEY, READING, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.logs import Log
 from gaugeflow.sources.tables import ParquetTable
 from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_appends, start_batches
@@ -55,20 +55,21 @@ def start_deduplication(
     the watermark. So the batch also carries every record's position, and such records are fetched
     from the log and passed on: they may repeat, but they never vanish.
     """
-    is_position = F.col("log_offset").isNotNull()
+    is_position, arrival = F.col("log_offset").isNotNull(), F.unix_micros("log_time")
 
     def append(batch: Batch) -> None:
         clock = sink.mark(LATEST_ARRIVAL, 0)
-        overdue = F.coalesce(F.unix_micros("log_time") <= clock - micros(memory), F.lit(False))
+        overdue = F.coalesce(arrival <= clock - micros(memory), F.lit(False))
         with cached(batch.rows) as rows:
-            latest, any_overdue = rows.agg(F.max(F.unix_micros("log_time")), F.bool_or(overdue)).first()
+            size, latest, late = rows.agg(F.count("*"), F.max(arrival), F.count_if(overdue)).first()
             passed = rows.where(~is_position & ~overdue).select(*READING_COLUMNS)
-            if any_overdue:
+            if late:
                 offsets = broadcast_if_small(rows.where(is_position & overdue).select("log_offset"))
-                fetched = readings.read(spark).where(overdue).join(offsets, "log_offset", "left_semi")
+                fetched = readings.read(spark).where(overdue).join(offsets, "log_offset", "semi")
                 passed = passed.union(decode_readings(fetched, keep=()).where(has_key()).distinct())
-            marks = {**batch.marks, LATEST_ARRIVAL: max(clock, latest or 0)}
-            sink.publish(*([sink.stage(passed)] if any_overdue is not None else []), marks=marks)
+            if size:
+                marks = {**batch.marks, LATEST_ARRIVAL: max(clock, latest or 0)}
+                sink.publish(sink.stage(passed, rebalance=False), marks=marks)
 
     records = options.subscribe(spark, readings)
     keyed = decode_readings(records, keep=["log_time"]).where(has_key())
@@ -79,8 +80,8 @@ def start_deduplication(
         .dropDuplicatesWithinWatermark([*READING_KEY, "string_val", "number"])
         .drop("number")
     )
-    positions = records.select("log_offset", "log_time")
-    return start_batches(distinct.unionByName(positions, allowMissingColumns=True), options, sink, append)
+    with_positions = distinct.unionByName(records.select(*LOG_POSITION), allowMissingColumns=True)
+    return start_batches(with_positions, options, sink, append)
 
 
 def _drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

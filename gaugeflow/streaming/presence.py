@@ -144,7 +144,8 @@ def start_sessions(
 
 def _in_reach(sessions: ParquetTable, spans: DataFrame, max_pause: timedelta) -> DataFrame:
     """The stored sessions that new spans could join. Days that ended before them are not opened."""
-    first = spans.agg(F.min(utc_date(shifted("session_start", -max_pause))).cast("string")).first()[0]
+    reached = utc_date(shifted("session_start", -max_pause))
+    (first,) = spans.agg(F.min(reached).cast("string")).first()
     stored = sessions.contents(day for day in sessions.partitions() if first and day >= (first,))
     if not stored:
         return stored.read()

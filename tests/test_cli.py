@@ -137,19 +137,21 @@ def test_a_mistyped_lake_is_not_taken_for_an_empty_one(spark, tmp_path):
         run(tmp_path, "sql", "lake", extra=["SELECT count(*) FROM telemetry"])
 
 
-def test_only_the_replaced_folders_of_a_follower_are_listed_as_unused(spark, tmp_path, capsys):
+def test_only_replaced_and_abandoned_files_are_listed_as_unused(spark, tmp_path, capsys):
     table = lake_table(spark, str(tmp_path / "outputs/job/result"))
     with in_an_earlier_run():
         table.append(lake_rows(spark, [reading("a", at(), "v", 1)]))
     table.overwrite(table.read())
+    abandoned, _ = (f"{table.path}/_staging/{table.stage(table.read()).staging}" for _ in range(2))
+    os.utime(abandoned, (1, 1))
     run(tmp_path, "unused", "outputs", "indexes")
-    assert capsys.readouterr().out.split() == [f"{table.path}.replaced"]
+    assert capsys.readouterr().out.split() == [f"{table.path}.replaced", abandoned]
 
 
 def test_upkeep_works_on_a_catalog_table(spark, tmp_path):
-    table = ["--table=from_commands.readings"]
+    table, log = ["--table=from_commands.readings"], FolderLog(str(tmp_path / "readings"))
     for number in range(2):
-        deliver(FolderLog(str(tmp_path / "readings")), log_records([(at(), wire("a", at(), "v", 1))], number))
+        deliver(log, log_records([(at(), wire("a", at(), "v", 1))], number))
         run(tmp_path, "lake-writer", "readings", "warehouse", "checkpoint", extra=table + BACKLOG)
     spark.sql("DROP TABLE from_commands.readings")
     run(tmp_path, "deduplicate", "warehouse", "keyless", extra=table)

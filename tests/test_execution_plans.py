@@ -14,6 +14,7 @@ from gaugeflow.plans.search.hits import in_indexes, search, with_terms
 from gaugeflow.plans.upkeep import index_repair
 from gaugeflow.plans.upkeep.queries import restore_indexes, restore_lake
 from gaugeflow.readings import measurements
+from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.snapshot import Snapshot
 from tests.support import at
 
@@ -65,11 +66,17 @@ def test_search_takes_its_hits_straight_from_the_scan(spark, awkward_dir, tmp_pa
     assert "TakeOrderedAndProject" in text and "GreaterThanOrEqual(double_val" in text
 
 
-def test_index_repair_reads_only_the_retained_documents(spark, awkward_dir, tmp_path, plan, monkeypatch):
+def test_index_repair_reads_only_the_retained_documents(
+    spark, awkward_dir, tmp_path, plan, monkeypatch
+):
     fleet, steps = Snapshot(spark, awkward_dir), []
     indexes = restore_indexes(fleet, str(tmp_path))
-    materialize = index_repair.materialize
-    monkeypatch.setattr(index_repair, "materialize", lambda rows: steps.append(plan(rows)) or materialize(rows))
+
+    def record(rows):
+        steps.append(plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(index_repair, "materialize", record)
     index_repair.repair_indexes(indexes, fleet.telemetry(), Period(at(), at(days=1)))
     scans = [line for step in steps for line in step.splitlines() if "FileScan" in line]
     assert len(scans) == 3 and all("GreaterThanOrEqual(event_time" in scan for scan in scans)

@@ -62,7 +62,8 @@ def at_site(site, *devices):
 
 def test_payload_text(query):
     arrived = log_records((at(), content) for content in ["ü", b"a\xffb", b"", None])
-    assert_rows(query("payload_text", raw_messages=arrived), [(1, "ü"), (2, "a\ufffdb"), (3, ""), (4, None)])
+    found = query("payload_text", raw_messages=arrived)
+    assert_rows(found, [(1, "ü"), (2, "a\ufffdb"), (3, ""), (4, None)])
 
 
 def test_keyed_stream_sink(query):
@@ -82,7 +83,7 @@ def test_keyed_stream_sink(query):
 
 def test_compare_stores(query):
     stored = [reading(device, at(), "v", 1) for device in ("both", "lake", "twice")]
-    indexed = documents(*(wire(device, at(), "v", 1) for device in ("both", "index", "twice", "twice")))
+    indexed = documents(*(wire(d, at(), "v", 1) for d in ("both", "index", "twice", "twice")))
     assert_rows(
         query("compare_stores", telemetry=stored, index_docs=indexed),
         [
@@ -117,7 +118,8 @@ def test_a_plain_reader_sees_only_the_last_wide_export(spark, tmp_path):
     with in_an_earlier_run():
         export([0, 1])
     export([1, 2])
-    assert_rows(spark.read.parquet(str(tmp_path / "wide")).select("event_date"), [[day(1)], [day(2)]])
+    exported = spark.read.parquet(str(tmp_path / "wide"))
+    assert_rows(exported.select("event_date"), [[day(1)], [day(2)]])
 
 
 def test_load_gaps_are_found_however_long_and_however_far_back(query):
@@ -131,18 +133,20 @@ def test_load_gaps_are_found_however_long_and_however_far_back(query):
 
 
 def test_value_repair(query):
-    texts = [("energy", "12,5"), ("energy", "1,250"), ("energy", "3 kWh"), ("temperature", "23.8 °C")]
-    rows = [reading("a", at(), variable, text) for variable, text in texts]
+    rows = [reading("a", at(), "energy", text) for text in ("12,5", "1,250", "3 kWh")]
+    rows.append(reading("a", at(), "temperature", "23.8 °C"))
     rows.append(("a", at(), "temperature", "77f", 77.0, 2026, 1, 1))
-    found = query("lake_value_repair", telemetry=rows, variable_ranges=[("temperature", "°C", 0.0, 1.0)])
+    ranges = [("temperature", "°C", 0.0, 1.0)]
+    found = query("lake_value_repair", telemetry=rows, variable_ranges=ranges)
     assert_rows(
-        found.select("string_val", "repaired_value", "repair"),
-        [("12,5", 12.5, "decimal_comma"), ("23.8 °C", 23.8, "unit_suffix"), ("77f", 25.0, "fahrenheit")],
+        found.select("repaired_value", "repair"),
+        [(12.5, "decimal_comma"), (23.8, "unit_suffix"), (25.0, "fahrenheit")],
     )
 
 
 def test_an_unset_clock_dates_a_series_only_if_nothing_else_does(query):
-    sent = [("a", UNSET, "v"), ("a", at(), "v"), ("a", at(), "w"), ("a", at(24), "w"), ("b", UNSET, "v")]
+    sent = [("a", UNSET, "v"), ("b", UNSET, "v")]
+    sent += [("a", at(), "v"), ("a", at(), "w"), ("a", at(24), "w")]
     assert_rows(
         query("series_cardinality_growth", telemetry=[reading(*fields, 1) for fields in sent]),
         [(day(0), 2, 1, 1, "a", 2), (date(1970, 1, 1), 1, 1, 1, "b", 1)],
@@ -170,12 +174,14 @@ def test_clock_audit_follows_arrival_across_the_partitions_of_a_log(query):
         message = {"device_id": "a", "timestamp": at(hour).isoformat()}
         return log_records([(at(hour), message)], first_offset=1000 * (hour % 2) + hour)[0]
 
-    assert_rows(query("device_clock_audit", raw_messages=map(record, range(10))), [("a", 10, 0, "ok", 0, 0)])
+    found = query("device_clock_audit", raw_messages=map(record, range(10)))
+    assert_rows(found, [("a", 10, 0, "ok", 0, 0)])
 
 
 def test_clock_correction(query):
-    sent = [("slow", 2, at(0)), ("slow", 3, at(1)), ("slow", 9, at(2)), ("slow", 5, UNSET), ("ok", 1, at(1))]
-    arrivals = [(at(h), {"device_id": d, "timestamp": time.isoformat(), "v": 1}) for d, h, time in sent]
+    sent = [("slow", 2, at(0)), ("slow", 3, at(1)), ("slow", 9, at(2))]
+    sent += [("slow", 5, UNSET), ("ok", 1, at(1))]
+    arrivals = [(at(h), {"device_id": d, "timestamp": t.isoformat(), "v": 1}) for d, h, t in sent]
     found = query("raw_clock_correction", raw_messages=log_records(arrivals))
     assert_rows(
         found.select("log_offset", "corrected_time", "correction"),
@@ -186,7 +192,8 @@ def test_clock_correction(query):
 def test_redelivery_profile(query):
     sent = [(0, "v", 1), (0.5, "w", 1), (1, "v", 1), (2, "v", 2)]
     arrived = log_records((at(hour), wire("a", at(), name, value)) for hour, name, value in sent)
-    assert_rows(query("log_redelivery_profile", reading_messages=arrived), [(at(), 2, 1, 1, 3600.0, 7200.0)])
+    found = query("log_redelivery_profile", reading_messages=arrived)
+    assert_rows(found, [(at(), 2, 1, 1, 3600.0, 7200.0)])
 
 
 def test_delivery_audit(query):
