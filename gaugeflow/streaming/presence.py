@@ -32,6 +32,7 @@ SESSION = (
     "device_id string, session_start timestamp, session_end timestamp, messages bigint, "
     "readings bigint, end_date date"
 )
+LONGEST_SESSION = "most days from a session's start to its end"
 
 
 def silence_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -121,6 +122,7 @@ def start_sessions(
     """
 
     def advance(batch: Batch) -> None:
+        longest = sessions.mark(LONGEST_SESSION, 0)
         bucket = bucket_number("event_time", max_pause).alias("bucket")
         spans = batch.rows.groupBy(*DEVICE, bucket).agg(
             F.min("event_time").alias("session_start"),
@@ -132,10 +134,12 @@ def start_sessions(
             cached(spans.drop("bucket")) as fresh,
             cached(_connect(fresh, _in_reach(sessions, fresh, max_pause), max_pause)) as parts,
         ):
-            absorbed = parts.dropna(subset="end_date")
+            absorbed, merged = parts.dropna(subset="end_date"), _merge_parts(parts)
             touched = sessions.contents(sessions.partitions_in(absorbed))
             kept = touched.read().join(absorbed, [*DEVICE, "session_start"], "left_anti")
-            sessions.rewrite(touched, kept.unionByName(_merge_parts(parts)), batch.marks)
+            (days,) = merged.agg(F.max(F.datediff("end_date", utc_date("session_start")))).first()
+            marks = {**batch.marks, LONGEST_SESSION: max(longest, days or 0)}
+            sessions.rewrite(touched, kept.unionByName(merged), marks)
 
     messages = parse_messages(options.subscribe(spark, raw)).where(all_present(*MESSAGE_KEY))
     counted = messages.select(*MESSAGE_KEY, variable_count().alias("readings"))
@@ -143,10 +147,20 @@ def start_sessions(
 
 
 def _in_reach(sessions: ParquetTable, spans: DataFrame, max_pause: timedelta) -> DataFrame:
-    """The stored sessions that new spans could join. Days that ended before them are not opened."""
-    reached = utc_date(shifted("session_start", -max_pause))
-    (first,) = spans.agg(F.min(reached).cast("string")).first()
-    stored = sessions.contents(day for day in sessions.partitions() if first and day >= (first,))
+    """The stored sessions that new spans could join.
+
+    Such a session ends on a day of a span or at most the longest session's length after one. No
+    other day is opened, so not even a message from a clock that stands in 1970 reads the history.
+    """
+    first = utc_date(shifted("session_start", -max_pause))
+    last = utc_date(shifted("session_end", max_pause))
+    reach = F.unix_date(first), F.unix_date(last) + sessions.mark(LONGEST_SESSION, 0)
+    ranges = spans.select(*reach).distinct().collect()
+    filed = F.lit([day for (day,) in sessions.partitions()]).cast("array<date>")
+    days = spans.sparkSession.tvf.explode(filed).selectExpr("string(col)", "unix_date(col)")
+    stored = sessions.contents(
+        [day] for day, n in days.collect() if any(low <= n <= high for low, high in ranges)
+    )
     if not stored:
         return stored.read()
     earliest = spans.groupBy(*DEVICE).agg(F.min("session_start").alias("earliest"))

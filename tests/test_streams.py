@@ -225,7 +225,7 @@ def test_a_batch_for_today_opens_no_old_session_partition(spark, replay):
     hear(0, 100)
     (old,) = Path(sessions.path).glob("end_date=2026-01-01/*.parquet")
     old.write_bytes(b"corrupted on purpose, so that opening it fails")
-    hear(101)
+    hear(101, -400_000)
     today = sessions.contents([["2026-01-05"]]).read()
     assert_rows(today.select("session_start", "session_end"), [(at(100), at(101))])
 
