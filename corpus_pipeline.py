@@ -2,6 +2,10 @@
 
 Every stage is written as Parquet and read again by the next, so none depends on an executor that
 ran an earlier one. All stages but the last return documents, with the columns that they were given.
+
+Null and empty texts pass all filters, and are packed as an end token alone. Rows without an id pass
+near-deduplication, and of repeated rows one does. Ties go to the smaller id, texts of any length
+are read whole, extra columns of any name are passed on, and empty tables give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -67,7 +67,8 @@ def format_conversations(
 
     Repeated rows count once. Messages with the same ``turn`` are ordered by role and then by a hash
     of their content, and those without one come last. A null text is empty, a null or unknown role
-    is relabelled, and the rows without a ``conv_id`` make one conversation.
+    is relabelled, and the rows without a ``conv_id`` make one conversation. No text is shortened.
+    An empty table gives no rows, and other columns are ignored.
     """
     rules = rules or TurnRules()
     messages = _messages(turns, rules)

@@ -43,7 +43,8 @@ def contamination_in(
 
     Null and empty texts have no words, in either table. Repeated rows get equal results, and rows
     with a null or shared id are judged by their own text. An item without an id hits words, but is
-    not listed; items that share an id are listed once.
+    not listed; items that share an id are listed once. Texts of any length are indexed whole. No
+    documents give no rows, an empty benchmark hits nothing, and other columns are ignored.
     """
     windows = materialize(_windows(benchmark, window_words))
     distinct = windows.select("terms").distinct()
@@ -72,7 +73,10 @@ def drop_contaminated(
     window_words: int = WINDOW_WORDS,
     percent: int = CONTAMINATED_PERCENT,
 ) -> DataFrame:
-    """The rows that ``contamination_in`` doesn't find contaminated, with all their columns."""
+    """The rows that ``contamination_in`` doesn't find contaminated, with all their columns.
+
+    Null and empty texts stay, repeats stay or go together, and an empty table stays empty.
+    """
     report = measure_contamination(documents, benchmark, window_words, percent)
     contaminated = report.where("contaminated").select(F.col("doc").alias("key"))
     return Findings(contaminated, document_key()).unmatched(documents)

@@ -80,7 +80,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``shares`` maps each language to its part of the bytes, which shows mixed documents. A text that
     is null or has no letter is ``und`` with score 0 and no shares. Ties go to the language that
-    sorts first. One row comes out per row, repeated or without an id. Nothing is shuffled.
+    sorts first. One row comes out per row, repeated or without an id. An empty table gives no rows,
+    and other columns are ignored. Nothing is shuffled.
     """
 
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,8 @@ def deduplicate_lines(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) ->
 
     Null, empty and one-line texts come back as they are; a copy of a longer text comes back empty.
     Rows with equal id and text are one document and get the same result. Rows that share only an id
-    are different documents.
+    are different documents. Texts of any length are read whole. An empty table gives no rows, and
+    other columns are ignored.
     """
     edited = _edited(documents.select("doc_id", "text"), min_bytes)
     return edited.select("key.doc_id", "text", F.coalesce("cuts", F.array()).alias("cuts"))

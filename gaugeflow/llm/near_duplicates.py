@@ -42,6 +42,7 @@ def near_duplicate_classes(
 
     Null and empty texts have no shingles and no links. Rows that share an id are one document with
     the links of all its texts. A row without an id has no links and no component, and is kept.
+    Texts of any length are read whole. An empty table gives no rows, and other columns are ignored.
     """
     sketcher = Sketcher(percent)
     texts = documents.select(document_id(), text_bytes())
@@ -76,7 +77,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept document of every class, with all its columns.
 
-    Of rows that repeat both its id and its text, any one stays. Rows without an id all stay.
+    Of rows that repeat both its id and its text, any one stays. Rows without an id or without words
+    all stay, and an empty table stays empty.
     """
     classes = near_duplicate_classes(documents, percent, shingle_words).dropna()
     per_id = classes.groupBy(F.col("doc_id").alias("key"), "kept").count()

@@ -22,8 +22,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     """Every row with the ``sequence_id``, from 0, and the gapless ``offset`` at which it is placed.
 
     Rows need only a ``length`` from 1 to ``capacity``; with any other, or null, they get no place.
-    Other columns are passed on, except for two of those names. Repeated rows each get a slot. The
-    pieces of one length are ranked in shards of at most about ``shard_pieces``.
+    Other columns are passed on, except for two of those names. Repeated rows each get a slot, in
+    any order, and an empty table stays empty. The pieces of one length are ranked in shards of at
+    most about ``shard_pieces``.
     """
     spark = pieces.sparkSession
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))

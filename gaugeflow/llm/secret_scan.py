@@ -127,7 +127,8 @@ def scan_secrets(
     with both letters and digits, which leaves long words and numbers alone. The regular expressions
     in ``allowed`` suppress findings by entropy, never those of a known form.
 
-    One row comes out per row, repeated or without an id; a null text is empty. Nothing is shuffled.
+    One row comes out per row, repeated or without an id; a null text is empty. An empty table gives
+    no rows, and other columns are ignored. Nothing is shuffled.
     """
 
     def scan(rows: Rows) -> Rows:

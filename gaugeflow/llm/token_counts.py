@@ -120,7 +120,9 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """``doc_id``, ``n_pretokens``, ``n_tokens`` and ``log_probability`` of every whole text.
 
     Pre-tokens are separated by Unicode white space, which itself costs nothing. One row comes out
-    per row, repeated or without an id; null and empty texts get zeros. Nothing is shuffled.
+    per row, repeated or without an id; null and empty texts get zeros. Of equally likely
+    segmentations the shortest counts. An empty table gives no rows, and other columns are ignored.
+    Nothing is shuffled.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

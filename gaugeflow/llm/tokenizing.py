@@ -56,7 +56,8 @@ def tokenize_into_pieces(
 
     A document is its text's ids and then ``end_id``; only one longer than ``piece_tokens`` is cut.
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is ``end_id`` alone,
-    and repeated rows and those without an id all get their pieces.
+    and repeated rows and those without an id all get their pieces. An empty table gives no rows,
+    and other columns are ignored.
 
     ``word_by_word`` is several times faster, as each worker then encodes a word only once. It gives
     the same ids if, and only if, the tokenizer drops white space and no token reaches across it.

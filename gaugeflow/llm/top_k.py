@@ -40,7 +40,8 @@ def top_k_by_inner_product(
 
     A row takes no part if its id, its vector or a component is null, or if the vector is so long
     that a score could overflow. Repeated candidates each take a rank. A repeated query is answered
-    once, and different queries under one id each get their ranking.
+    once, and different queries under one id each get their ranking. If either table is empty there
+    are no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -27,7 +27,8 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) ->
     """``doc_id``, ``score`` (0 to 1), ``density`` and the matched ``terms`` of every whole text.
 
     One row comes out per row, repeated or without an id. Null and empty texts have density 0, and
-    so the lowest score. Nothing is shuffled.
+    so the lowest score. An empty table gives no rows, and other columns are ignored. Nothing is
+    shuffled.
     """
 
     def assess(rows: Rows) -> Rows:
@@ -41,7 +42,11 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) ->
 def drop_toxic(
     documents: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, reject_from: float = REJECT_FROM
 ) -> DataFrame:
-    """The rows that score below ``reject_from``, with all their columns. Each is judged alone."""
+    """The rows that score below ``reject_from``, with all their columns, whatever their names.
+
+    Each row is judged alone, so repeats stay or go together. Null and empty texts stay, and an
+    empty table stays empty.
+    """
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
