@@ -11,6 +11,7 @@ the corpus.
 
 from collections import Counter
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 
@@ -37,12 +38,13 @@ class Relaxation:
         self.pieces = demand.sum()
         self.fill = np.arange(len(demand)) / (len(demand) - 1)
         neutral = np.log(np.maximum(demand, 1) / self.pieces)
-        premium = np.zeros(len(demand))
-        for sharpness in SHARPNESS:
+        self.log_weights = neutral
+        for before, sharpness in pairwise([SHARPNESS[0], *SHARPNESS]):
+            # A length is worth between nothing and twice its share, and keeps that price meanwhile.
+            premium = ((self.log_weights - neutral) / before).clip(-self.fill, self.fill)
+            self.log_weights = self.log_weights + (sharpness - before) * premium
             self.discount = np.exp(-sharpness * self.fill)
-            self.log_weights = neutral + sharpness * premium
             self.update(demand, UPDATES_PER_SHARPNESS)
-            premium = (self.log_weights - neutral) / sharpness
 
     def update(self, demand: np.ndarray, steps: int) -> None:
         """Multiply each weight by a power of its length's demand over its coverage.

@@ -69,6 +69,12 @@ def test_the_relaxation_finds_an_optimum_above_the_volume():
     assert Relaxation(demand).sequences == pytest.approx(2500, rel=0.005)
 
 
+@pytest.mark.filterwarnings("error")
+def test_counts_that_differ_by_many_orders_of_magnitude_overflow_nothing():
+    histogram = {2048: 10**11, 1025: 10**9, 1023: 10**6, 700: 3, 1: 5}
+    assert plan_sequences(histogram, 2048).total() == 10**11 + 10**9
+
+
 def test_sequences_cut_in_three_are_put_together_almost_perfectly(chance):
     cuts = [(chance.randint(66, 94), chance.randint(66, 94)) for _ in range(5000)]
     histogram = Counter(length for a, b in cuts for length in (a, b, 256 - a - b))
