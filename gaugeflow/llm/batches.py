@@ -1,5 +1,7 @@
 """Running Python over a partition in Arrow batches of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -54,6 +56,7 @@ def map_slices(
         results = iter(convert(part for batch in batches for part in slices(batch)))
         while rows := list(islice(results, OUTPUT_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+        _release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -66,3 +69,10 @@ def map_rows(frame: DataFrame, convert: Callable[[Rows], Rows], schema: str) ->
             yield from zip(*(column.to_pylist() for column in part.columns))
 
     return map_slices(frame, lambda parts: convert(unpack(parts)), schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, as an idle worker counts against its executor's."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -1,5 +1,6 @@
 """Cutting documents into pieces of token ids that fit a training sequence."""
 
+import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -68,6 +69,8 @@ def tokenize_into_pieces(
     piece_bytes = piece_tokens * TOKEN_BYTES
 
     def cut(parts: Iterable[pa.RecordBatch]) -> Rows:
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(*shared.value)
         encode = encoder.word_by_word if word_by_word else encoder.whole
         for part in parts:
