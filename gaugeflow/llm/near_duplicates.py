@@ -77,8 +77,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept document of every class, with all its columns.
 
-    Of rows that repeat both its id and its text, any one stays. Rows without an id or without words
-    all stay, and an empty table stays empty.
+    Of rows that repeat both its id and its text, any one stays. Rows without an id all stay, as do
+    documents without words, and an empty table stays empty.
     """
     classes = near_duplicate_classes(documents, percent, shingle_words).dropna()
     per_id = classes.groupBy(F.col("doc_id").alias("key"), "kept").count()

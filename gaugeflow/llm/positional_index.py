@@ -1,8 +1,8 @@
 """A positional inverted index in Parquet, with phrase and proximity search. It runs no Python.
 
-The index is partitioned by document and each file is ordered by term, so building it shuffles
+The index is partitioned by document and each file is grouped by term, so building it shuffles
 nothing and a frequent word's postings are spread over all files. A search starts from each phrase's
-rarest terms, and reads the other terms' postings only for the documents that are left.
+rarest terms, and shuffles the other terms' postings only for the documents that are left.
 """
 
 from __future__ import annotations

@@ -47,7 +47,7 @@ def gapless_sizes(packed):
     return list(sizes.values())
 
 
-@settings(deadline=None, max_examples=40)
+@settings(max_examples=40)
 @given(st.dictionaries(st.integers(1, 12), st.sampled_from([1, 2, 7, 1000, 10**11])))
 def test_a_plan_holds_every_piece_once_within_the_capacity(histogram):
     plan, placed = plan_sequences(histogram, 12), Counter()
