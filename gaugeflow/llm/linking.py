@@ -55,7 +55,7 @@ def connected(links: DataFrame) -> DataFrame:
     """
     while True:
         ends = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root"))
-        links = materialize(ends.toDF("node", "root").where("node <> root"))
+        links = materialize(ends.toDF("node", "root").where("node <> root").distinct())
         both = F.stack(F.lit(2), "node", "root", "root", "root").alias("node", "root")
         extremes = [F.min("root").alias("parent"), F.max("root").alias("furthest")]
         nodes = materialize(links.select(both).groupBy("node").agg(*extremes))
