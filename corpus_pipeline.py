@@ -11,8 +11,8 @@ are read whole, extra columns of any name are passed on, and empty tables give n
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.llm.decontamination import drop_contaminated
-from gaugeflow.llm.line_chunks import drop_repeated_chunks
-from gaugeflow.llm.near_duplicates import drop_near_duplicates
+from gaugeflow.llm.line_chunks import CutRule, drop_repeated_chunks
+from gaugeflow.llm.near_duplicates import SIMILARITY_PERCENT, drop_near_duplicates
 from gaugeflow.llm.queries import packing_plan, read_table, training_lexicon
 from gaugeflow.llm.toxicity import drop_toxic
 from gaugeflow.sources.scratch import new_work_folder
@@ -24,8 +24,11 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, and drop the documents of which nothing is left."""
-    return drop_repeated_chunks(docs)
+    """Cut repeated chunks of lines, and drop the documents of which nothing is left.
+
+    Near copies are not cut inside their lines, so that the next stage can still tell them.
+    """
+    return drop_repeated_chunks(docs, CutRule(near_copy_percent=SIMILARITY_PERCENT))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

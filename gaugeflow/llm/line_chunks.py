@@ -1,79 +1,123 @@
-"""Removing passages of several lines that a corpus repeats, by content-defined chunking.
+"""Removing the passages that a corpus repeats, by content-defined chunks of lines.
 
-A hash rolls over the hashes of a text's lines and gives every *gap* between two lines a value.
-Chunks end at the gaps whose value is a local minimum, and at those whose value is rarer in the
-corpus than a neighbour's, which is where a shared passage starts or ends. Neither rule looks at
-positions, so a passage is cut alike wherever it stands. What is removed is then decided on the
-chunks' bytes.
+Long lines are wrapped first, so that a passage inside a paragraph also has several lines. A hash
+rolls over the hashes of the lines and gives every *gap* between two of them a value. Chunks end at
+the gaps whose value is a local minimum, and where a value's *holders*, the documents that have it,
+differ from the next one's, as at the ends of a shared passage. No rule looks at positions, so a
+passage is cut alike wherever it stands. What is removed is then decided on the chunks' bytes.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from gaugeflow.llm.batches import Rows, document_key, map_rows, text_bytes
+from gaugeflow.llm.line_wrapping import (
+    WRAP_WORDS,
+    Extent,
+    closes_line,
+    opens_line,
+    whole_lines,
+    without,
+    wrapped_lines,
+)
 from gaugeflow.llm.screening import Findings
 from gaugeflow.sources.scratch import materialize
 
-MIN_CHUNK_BYTES = 40
 MAX_CHUNK_LINES = 16
 
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+EDIT = "text binary, cuts array<struct<start: int, end: int>>"
 ROLLING_BASE = 1_000_003
 ROLLING_MODULUS = 2**61 - 1
 
 
-def repeated_chunks(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
-    """``key`` and ``cuts``, ranges of line numbers from 0, of the documents that repeat a chunk.
+@dataclass(frozen=True)
+class CutRule:
+    """Which of a document's repeated chunks go. Chunks that adjoin are judged as one *run*.
 
-    A chunk has at least two lines that aren't blank. Its first occurrence, by id and then by line,
-    is not a repeat; documents without an id come last. A repeat of under ``min_bytes`` is cut only
-    if it adjoins another.
+    A run of ``min_words`` goes wherever it starts and ends. The default is half of a passage of 50
+    words, as the wrapped lines at a passage's ends also hold other words and don't repeat. Of a
+    shorter run only whole lines go, if they are two or more and have ``min_bytes``.
+
+    A document that is ``near_copy_percent`` repeats also loses only such lines. Set that ahead of
+    near-deduplication, which can drop an edited copy but would not know the scraps of one.
+    """
+
+    min_words: int = 25
+    min_bytes: int = 40
+    near_copy_percent: int | None = None
+
+    def cuts(self, text: bytes, repeats: Sequence[Extent]) -> list[Extent]:
+        """The parts of the sorted ``repeats`` that go, without overlaps."""
+        runs = list(_runs(text, repeats))
+        extents = [(run[0][0], run[-1][1]) for run in runs]
+        spared = self._is_near_copy(text, extents)
+        chosen = []
+        for run, (first, last) in zip(runs, extents):
+            if spared or len(text[first:last].split()) < self.min_words:
+                first, last = whole_lines(text, first, last)
+                if last - first < self.min_bytes or b"\n" not in text[first:last].strip():
+                    continue
+            for start, end in run:
+                chosen.append((max(start, first), min(end, last)))
+                first = max(first, end)
+        return [(start, end) for start, end in chosen if start < end]
+
+    def _is_near_copy(self, text: bytes, runs: Sequence[Extent]) -> bool:
+        """Where a run ends inside a line, half a wrapped line more can be expected to repeat."""
+        if self.near_copy_percent is None:
+            return False
+        ragged = sum(2 - opens_line(text, start) - closes_line(text, end) for start, end in runs)
+        words = sum(len(text[start:end].split()) for start, end in runs) + ragged * WRAP_WORDS / 2
+        return 100 * words >= self.near_copy_percent * len(text.split())
+
+
+EVERY_PASSAGE = CutRule()
+
+
+def repeated_chunks(documents: DataFrame) -> DataFrame:
+    """``key`` and ``repeats``, sorted ranges of bytes, of the documents that repeat a chunk.
+
+    A chunk has at least two wrapped lines. Its first occurrence, by id and then by position, is not
+    a repeat; documents without an id come last.
     """
     texts = documents.select(document_key().alias("key"), text_bytes())
-    gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>").distinct())
-    each_gap = gaps.select("key", F.posexplode("hashes").alias("gap", "hash"))
-    common = materialize(each_gap.groupBy("hash").count().where("count > 1"))
-    counts = F.map_from_entries(F.collect_list(F.struct("gap", "count")))
-    shared = each_gap.join(common, "hash").groupBy("key").agg(counts.alias("shared"))
-    suspects = Findings(materialize(shared), F.col("key")).matched(texts)
+    suspects = Findings(materialize(_shared_gaps(texts)), F.col("key")).matched(texts)
 
     def chunk(rows: Rows) -> Rows:
-        for key, text, shared_gaps in rows:
-            yield from ((key, *found) for found in _chunks(text, dict(shared_gaps)))
+        for key, text, shared in rows:
+            yield from ((key, *found) for found in _chunks(text, dict(shared)))
 
-    schema = f"{KEY}, start int, end int, next_start int, content binary"
+    schema = f"{KEY}, start int, end int, content binary"
     chunks = materialize(map_rows(suspects.select("key", "row.text", "shared"), chunk, schema))
     place = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "start")
     firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.*")
-    sized = chunks.withColumn("size", F.length("content")).drop("content")
-    repeats = sized.join(firsts, ["key", "start"], "left_anti").distinct()
-
-    in_order = Window.partitionBy("key").orderBy("start")
-    follows = F.lag("next_start").over(in_order) == F.col("start")
-    precedes = F.lead("start").over(in_order) == F.col("next_start")
-    judged = repeats.withColumn("cut", (F.col("size") >= min_bytes) | follows | precedes)
-    cuts = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return judged.where("cut").groupBy("key").agg(cuts.alias("cuts"))
+    repeats = chunks.drop("content").join(firsts, ["key", "start"], "left_anti").distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return repeats.groupBy("key").agg(in_order.alias("repeats"))
 
 
-def deduplicate_lines(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
-    """``doc_id``, the ``text`` that is left, and the ``cuts`` made, for every row.
+def deduplicate_lines(documents: DataFrame, rule: CutRule = EVERY_PASSAGE) -> DataFrame:
+    """``doc_id``, the ``text`` that is left, and the ``cuts`` made, in bytes, for every row.
 
-    Null, empty and one-line texts come back as they are; a copy of a longer text comes back empty.
-    Rows with equal id and text are one document and get the same result. Rows that share only an id
-    are different documents. Texts of any length are read whole. An empty table gives no rows, and
-    other columns are ignored.
+    Null, empty and very short texts come back as they are; a copy of a longer text comes back
+    empty. Rows with equal id and text are one document and get the same result. Rows that share
+    only an id are different documents. Texts of any length are read whole. An empty table gives no
+    rows, and other columns are ignored.
     """
-    edited = _edited(documents.select("doc_id", "text"), min_bytes)
+    edited = _edited(documents.select("doc_id", "text"), rule)
     return edited.select("key.doc_id", "text", F.coalesce("cuts", F.array()).alias("cuts"))
 
 
-def drop_repeated_chunks(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
+def drop_repeated_chunks(documents: DataFrame, rule: CutRule = EVERY_PASSAGE) -> DataFrame:
     """The documents with all their columns and the text that ``deduplicate_lines`` leaves.
 
     ``n_chars``, if there is one, follows an edit. A document that is cut down to nothing goes.
@@ -83,65 +127,86 @@ def drop_repeated_chunks(documents: DataFrame, min_bytes: int = MIN_CHUNK_BYTES)
     if length_type := dict(documents.dtypes).get("n_chars"):
         row = row.withField("n_chars", F.length("text").cast(length_type))
     left = F.when(untouched, F.array("row")).when(F.col("text").rlike(r"\S"), F.array(row))
-    return _edited(documents, min_bytes).select(F.inline(left))
+    return _edited(documents, rule).select(F.inline(left))
 
 
 def chunk_ranges(hashes: list[int], shared: dict[int, int]) -> Iterator[tuple[int, int]]:
     """First and last line of each chunk of several lines.
 
-    Gap ``n`` follows line ``n``, and ``shared`` counts the occurrences of those that aren't unique.
+    Gap ``n`` follows line ``n``, and ``shared`` tells the holders of those that aren't unique.
+    Consecutive gaps with the same holders are chunked by themselves, and so alike in each holder.
+    The line between two such stretches is in a chunk of both.
     """
-
-    def rank(gap: int) -> tuple[bool, int]:
-        return shared[gap] >= max(shared.get(gap - 1, 1), shared.get(gap + 1, 1)), hashes[gap]
-
-    first = 0
-    for gap in range(len(hashes) + 1):
-        inside = gap > first and gap in shared and gap + 1 in shared
-        lowest = inside and rank(gap - 1) > rank(gap) <= rank(gap + 1)
-        if gap not in shared or lowest or (inside and gap - first + 1 >= MAX_CHUNK_LINES):
-            if gap > first:
+    for holders, stretch in groupby(range(len(hashes)), shared.get):
+        if holders is None:
+            continue
+        gaps = list(stretch)
+        first = gaps[0]
+        for gap in gaps[1:-1]:
+            lowest = hashes[gap - 1] > hashes[gap] <= hashes[gap + 1]
+            if (lowest and gap > first) or gap - first + 1 >= MAX_CHUNK_LINES:
                 yield first, gap
-            first = gap + 1
+                first = gap + 1
+        yield first, gaps[-1] + 1
 
 
-def gap_hashes(lines: list[bytes]) -> list[int]:
-    """The rolling hash of every two consecutive lines, blank ones aside."""
-    hashes = (xxhash.xxh3_64_intdigest(line) for line in lines if line.strip())
+def gap_hashes(lines: Iterable[bytes]) -> list[int]:
+    """The rolling hash of every two consecutive lines."""
+    hashes = map(xxhash.xxh3_64_intdigest, lines)
     return [(left * ROLLING_BASE + right) % ROLLING_MODULUS for left, right in pairwise(hashes)]
 
 
+def _shared_gaps(texts: DataFrame) -> DataFrame:
+    """``key`` and ``shared``, which maps the gaps that aren't unique to a hash of their holders."""
+    gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>").distinct())
+    each_gap = gaps.select("key", F.posexplode("hashes").alias("gap", "hash"))
+    values = each_gap.groupBy("hash").agg(F.count("*").alias("count"), F.sum(F.hash("key")))
+    common = materialize(values.where("count > 1").drop("count").toDF("key", "holders"))
+    held = Findings(common, F.col("hash")).matched(each_gap).select("row.*", "holders")
+    shared = F.map_from_entries(F.collect_list(F.struct("gap", "holders")))
+    return held.groupBy("key").agg(shared.alias("shared"))
+
+
 def _hash_gaps(rows: Rows) -> Rows:
     for key, text in rows:
-        if text and (hashes := gap_hashes(text.split(b"\n"))):
+        if text and (hashes := gap_hashes(text[start:end] for start, end in wrapped_lines(text))):
             yield key, hashes
 
 
-def _chunks(text: bytes, shared: dict[int, int]) -> Iterator[tuple[int, int, int, bytes]]:
-    lines = text.split(b"\n")
-    numbers = [*(number for number, line in enumerate(lines) if line.strip()), len(lines)]
-    for first, last in chunk_ranges(gap_hashes(lines), shared):
-        start, end = numbers[first], numbers[last] + 1
-        yield start, end, numbers[last + 1], b"\n".join(lines[start:end])
+def _chunks(text: bytes, shared: dict[int, int]) -> Iterator[tuple[int, int, bytes]]:
+    lines = wrapped_lines(text)
+    for first, last in chunk_ranges(gap_hashes(text[start:end] for start, end in lines), shared):
+        start, end = lines[first][0], lines[last][1]
+        yield start, end, text[start:end]
+
 
+def _runs(text: bytes, chunks: Sequence[Extent]) -> Iterator[list[Extent]]:
+    """Group the chunks that overlap or have only white space between them."""
+    run: list[Extent] = []
+    for start, end in chunks:
+        if run and text[run[-1][1] : start].strip():
+            yield run
+            run = []
+        run.append((start, end))
+    if run:
+        yield run
 
-def _without(text: bytes, cuts: list[dict[str, int]]) -> bytes:
-    lines = text.split(b"\n")
-    starts = [0, *(cut["end"] for cut in cuts)]
-    ends = [*(cut["start"] for cut in cuts), len(lines)]
-    return b"\n".join(line for start, end in zip(starts, ends) for line in lines[start:end])
 
+def _edited(documents: DataFrame, rule: CutRule) -> DataFrame:
+    """Every ``row`` with its ``key``, ``cuts`` and new ``text``. Only suspects enter Python."""
+    edit_type = to_arrow_type(StructType.fromDDL(EDIT))
 
-def _edited(documents: DataFrame, min_bytes: int) -> DataFrame:
-    """Every ``row`` with its ``key``, ``cuts`` and new ``text``. Only cut texts enter Python."""
+    def edit(text: bytes | None, repeats: list[dict[str, int]] | None) -> tuple | None:
+        cuts = text and rule.cuts(text, [(chunk["start"], chunk["end"]) for chunk in repeats])
+        return (without(text, cuts), cuts) if cuts else None
 
-    @F.arrow_udf("binary")
-    def apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), cuts.to_pylist())
-        return pa.array([text and _without(text, ranges) for text, ranges in pairs], pa.binary())
+    @F.arrow_udf(EDIT)
+    def edits(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        return pa.array(map(edit, texts.to_pylist(), repeats.to_pylist()), edit_type)
 
-    findings = Findings(materialize(repeated_chunks(documents, min_bytes)), document_key())
+    findings = Findings(materialize(repeated_chunks(documents)), document_key())
     original = F.col("row.text").cast("string")
-    shortened = apply_cuts(F.when(F.col("cuts").isNotNull(), original.cast("binary")), "cuts")
-    text = F.coalesce(shortened.cast("string"), original)
-    return findings.attached(documents).withColumn("text", text)
+    suspect = F.when(F.col("repeats").isNotNull(), original.cast("binary"))
+    edited = findings.attached(documents).withColumn("edit", edits(suspect, "repeats"))
+    text = F.coalesce(F.col("edit.text").cast("string"), original)
+    return edited.select("key", "row", "edit.cuts", text.alias("text"))

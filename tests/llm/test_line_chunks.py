@@ -1,13 +1,16 @@
 """Repeated passages go wherever they stand, and nothing else does."""
 
+import re
 from collections import Counter
 
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from gaugeflow.llm import line_chunks, queries
-from gaugeflow.llm.line_chunks import chunk_ranges, deduplicate_lines, drop_repeated_chunks
-from tests.llm.support import corpus, prose, with_extras
+from gaugeflow.llm.line_chunks import CutRule, chunk_ranges, deduplicate_lines, drop_repeated_chunks
+from gaugeflow.llm.line_wrapping import NEIGHBOURS, whole_lines, wrapped_lines
+from tests.llm.support import corpus, prose, with_extras, words
 from tests.support import assert_rows, rows_of
 
 
@@ -19,6 +22,10 @@ def text(*parts):
     return "\n".join(line for part in parts for line in part)
 
 
+def words_by_line(whole):
+    return [line.split() for line in whole.split(b"\n") if line.strip()]
+
+
 def all_shared(hashes):
     return list(chunk_ranges(hashes, dict.fromkeys(range(len(hashes)), 2)))
 
@@ -43,6 +50,55 @@ def test_boundaries_do_not_move_when_lines_are_put_in_front(chance):
         assert chunks(lines(chance, shift) + passage)[-len(settled) :] == settled
 
 
+def test_lines_break_before_the_words_that_hash_lowest(chance):
+    def wrapped(line):
+        ranks = [xxhash.xxh3_64_intdigest(word.encode()) for word in line]
+        breaks = [
+            n
+            for n in range(NEIGHBOURS + 1, len(line) - NEIGHBOURS)
+            if min(ranks[n - NEIGHBOURS : n]) > ranks[n] <= min(ranks[n + 1 : n + 1 + NEIGHBOURS])
+        ]
+        return [" ".join(line[a:b]) for a, b in zip([0, *breaks], [*breaks, len(line)]) if line]
+
+    written = [words(chance, chance.randrange(60), "aé") for _ in range(200)]
+    whole = "\n".join(map(" ".join, written)).encode()
+    found = [whole[start:end].decode() for start, end in wrapped_lines(whole)]
+    assert found == [part for line in written for part in wrapped(line)]
+
+
+@given(st.lists(st.sampled_from([b"a ", b"b ", b"c", b"\xff ", b" ", b"\t", b"\r\n"]), max_size=99))
+def test_wrapping_loses_no_word_and_no_indentation(parts):
+    whole = b"".join(parts)
+    extents = wrapped_lines(whole)
+    assert [word for start, end in extents for word in whole[start:end].split()] == whole.split()
+    short = [line for line in whole.split(b"\n") if 0 < len(line.split()) <= 2 * NEIGHBOURS]
+    assert set(short) <= {whole[slice(*whole_lines(whole, *extent))] for extent in extents}
+
+
+def test_passages_inside_paragraphs_go_and_the_words_around_them_stay(spark, chance):
+    passages = [words(chance, count, "xyzé") for count in range(51, 151)]
+    phrase = prose(chance, 20, "uvw")
+    hosts = [(prose(chance, 40, "abc"), each, prose(chance, 40, "abc")) for each in passages * 3]
+    rows = [(n, " ".join([a, *passage, b, phrase])) for n, (a, passage, b) in enumerate(hosts)]
+    left = dict(rows_of(deduplicate_lines(corpus(spark, rows)).drop("cuts")))
+    assert all(left[n] == original for n, original in rows[: len(passages)])
+
+    stubs = []
+    for n, (before, _, after) in list(enumerate(hosts))[len(passages) :]:
+        assert left[n].startswith(f"{before} ") and left[n].endswith(f" {after} {phrase}")
+        stubs.append(len(left[n].split(" ")) - 100)
+    assert max(stubs) <= 50 and sum(stubs) / len(stubs) < 15
+
+
+def test_near_copies_can_be_spared_for_near_deduplication(spark, chance):
+    head, tail, menu = prose(chance, 90), prose(chance, 90), lines(chance, 3)
+    copy, quoting = f"{head} changed {tail}", f"{prose(chance, 90)} {head} {prose(chance, 9)}"
+    rows = [(1, text(menu, ["first", f"{head} {tail}"])), (2, text([copy], menu)), (3, quoting)]
+    rule = CutRule(near_copy_percent=80)
+    left = dict(rows_of(deduplicate_lines(corpus(spark, rows), rule).drop("cuts")))
+    assert left[1] == rows[0][1] and left[2] == copy and len(left[3].split()) < 125
+
+
 def test_only_the_first_occurrence_of_a_passage_stays(spark, chance):
     passage, pair, lone = lines(chance, 11), lines(chance, 2), lines(chance, 1)
     own = [lines(chance, count) for count in (1, 2, 3, 4, 1, 2, 1, 1, 30_000)]
@@ -90,16 +146,18 @@ def test_a_corpus_loses_its_copies_but_no_line_altogether(spark, data_dir):
     results = rows_of(queries.deduplicated_lines(spark, data_dir))
     before = dict(rows_of(documents.select("doc_id", "text")))
     after = {n: (left, cuts) for n, left, cuts in results}
-    seen, copies = "", Counter()
+    seen, copies = b"", Counter()
     for doc_id in sorted(before):
-        own, (left, cuts) = before[doc_id].split("\n"), after[doc_id]
-        removed = {n for cut in cuts for n in range(cut["start"], cut["end"])}
-        assert left == text(line for n, line in enumerate(own) if n not in removed)
+        own, (left, cuts) = before[doc_id].encode(), after[doc_id]
+        blanked = bytearray(own)
         for cut in cuts:
-            chunk = text(own[cut["start"] : cut["end"]])
-            assert chunk in text(own[: cut["start"]]) or chunk in seen
-        if copies[before[doc_id]] and len(own) > 1:
+            chunk = own[cut["start"] : cut["end"]]
+            assert chunk in own[: cut["start"]] or chunk in seen
+            blanked[cut["start"] : cut["end"]] = re.sub(b".", b" ", chunk)
+        assert words_by_line(left.encode()) == words_by_line(blanked)
+        assert cuts or left == before[doc_id]
+        if copies[own] and (b"\n" in own or len(own.split()) > 50):
             assert left == ""
-        seen += f"\0{before[doc_id]}"
-        copies[before[doc_id]] += 1
+        seen += b"\0" + own
+        copies[own] += 1
     assert len(after) == len(before) > len(copies)
