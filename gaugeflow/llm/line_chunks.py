@@ -143,7 +143,7 @@ def chunk_ranges(hashes: list[int], shared: dict[int, int]) -> Iterator[tuple[in
         gaps = list(stretch)
         first = gaps[0]
         for gap in gaps[1:-1]:
-            lowest = hashes[gap - 1] > hashes[gap] <= hashes[gap + 1]
+            lowest = hashes[gap - 1] >= hashes[gap] <= hashes[gap + 1]
             if (lowest and gap > first) or gap - first + 1 >= MAX_CHUNK_LINES:
                 yield first, gap
                 first = gap + 1

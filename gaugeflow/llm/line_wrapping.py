@@ -15,6 +15,9 @@ import xxhash
 NEIGHBOURS = 3
 WRAP_WORDS = 2 * NEIGHBOURS + 1
 
+# Where one word is repeated over and over, none is the lowest, and lines break at this length.
+MOST_WORDS = 16
+
 NEWLINE = ord("\n")
 IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 
@@ -44,7 +47,8 @@ def wrapped_lines(text: bytes) -> list[Extent]:
     least = reduce(np.minimum, (padded[n : n + windows] for n in range(NEIGHBOURS)))
     opens = (ranks < least[: len(ranks)]) & (ranks <= least[-len(ranks) :])
     opens[first_words] = True
-    breaks = opens.nonzero()[0]
+    places = np.arange(len(opens))
+    breaks = places[(places - np.maximum.accumulate(places * opens)) % MOST_WORDS == 0]
     return list(zip(starts[breaks[:-1]].tolist(), ends[breaks[1:] - 1].tolist()))
 
 

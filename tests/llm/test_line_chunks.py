@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from gaugeflow.llm import line_chunks, queries
 from gaugeflow.llm.line_chunks import CutRule, chunk_ranges, deduplicate_lines, drop_repeated_chunks
-from gaugeflow.llm.line_wrapping import NEIGHBOURS, whole_lines, wrapped_lines
+from gaugeflow.llm.line_wrapping import MOST_WORDS, NEIGHBOURS, whole_lines, wrapped_lines
 from tests.llm.support import corpus, prose, with_extras, words
 from tests.support import assert_rows, rows_of
 
@@ -58,9 +58,11 @@ def test_lines_break_before_the_words_that_hash_lowest(chance):
             for n in range(NEIGHBOURS + 1, len(line) - NEIGHBOURS)
             if min(ranks[n - NEIGHBOURS : n]) > ranks[n] <= min(ranks[n + 1 : n + 1 + NEIGHBOURS])
         ]
-        return [" ".join(line[a:b]) for a, b in zip([0, *breaks], [*breaks, len(line)]) if line]
+        for start, end in zip([0, *breaks], [*breaks, len(line)]):
+            for first in range(start, end, MOST_WORDS):
+                yield " ".join(line[first : min(first + MOST_WORDS, end)])
 
-    written = [words(chance, chance.randrange(60), "aé") for _ in range(200)]
+    written = [words(chance, chance.randrange(60), "aé") for _ in range(200)] + [["a"] * 70]
     whole = "\n".join(map(" ".join, written)).encode()
     found = [whole[start:end].decode() for start, end in wrapped_lines(whole)]
     assert found == [part for line in written for part in wrapped(line)]
@@ -90,6 +92,13 @@ def test_passages_inside_paragraphs_go_and_the_words_around_them_stay(spark, cha
     assert max(stubs) <= 50 and sum(stubs) / len(stubs) < 15
 
 
+def test_one_word_over_and_over_is_cut_short(spark):
+    rows = [(n, " ".join(["buy"] * count)) for n, count in enumerate([400, 130, 67])]
+    left = dict(rows_of(deduplicate_lines(corpus(spark, rows)).drop("cuts")))
+    assert left[0] and max(len(each.split()) for each in left.values()) <= 6 * MOST_WORDS
+    assert len(left[1].split()) + len(left[2].split()) < MOST_WORDS
+
+
 def test_near_copies_can_be_spared_for_near_deduplication(spark, chance):
     head, tail, menu = prose(chance, 90), prose(chance, 90), lines(chance, 3)
     copy, quoting = f"{head} changed {tail}", f"{prose(chance, 90)} {head} {prose(chance, 9)}"
