@@ -7,10 +7,11 @@ differ from the next one's, as at the ends of a shared passage. No rule looks at
 passage is cut alike wherever it stands. What is removed is then decided on the chunks' bytes.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -130,7 +131,7 @@ def drop_repeated_chunks(documents: DataFrame, rule: CutRule = EVERY_PASSAGE) ->
     return _edited(documents, rule).select(F.inline(left))
 
 
-def chunk_ranges(hashes: list[int], shared: dict[int, int]) -> Iterator[tuple[int, int]]:
+def chunk_ranges(hashes: Sequence[int], shared: dict[int, int]) -> Iterator[tuple[int, int]]:
     """First and last line of each chunk of several lines.
 
     Gap ``n`` follows line ``n``, and ``shared`` tells the holders of those that aren't unique.
@@ -150,32 +151,32 @@ def chunk_ranges(hashes: list[int], shared: dict[int, int]) -> Iterator[tuple[in
         yield first, gaps[-1] + 1
 
 
-def gap_hashes(lines: Iterable[bytes]) -> list[int]:
+def gap_hashes(lines: Sequence[bytes]) -> np.ndarray:
     """The rolling hash of every two consecutive lines."""
-    hashes = map(xxhash.xxh3_64_intdigest, lines)
-    return [(left * ROLLING_BASE + right) % ROLLING_MODULUS for left, right in pairwise(hashes)]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
+    return ((hashes[:-1] * ROLLING_BASE + hashes[1:]) % ROLLING_MODULUS).view(np.int64)
 
 
 def _shared_gaps(texts: DataFrame) -> DataFrame:
     """``key`` and ``shared``, which maps the gaps that aren't unique to a hash of their holders."""
-    gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>").distinct())
+    gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>"))
     each_gap = gaps.select("key", F.posexplode("hashes").alias("gap", "hash"))
     values = each_gap.groupBy("hash").agg(F.count("*").alias("count"), F.sum(F.hash("key")))
     common = materialize(values.where("count > 1").drop("count").toDF("key", "holders"))
     held = Findings(common, F.col("hash")).matched(each_gap).select("row.*", "holders")
-    shared = F.map_from_entries(F.collect_list(F.struct("gap", "holders")))
+    shared = F.map_from_entries(F.collect_set(F.struct("gap", "holders")))
     return held.groupBy("key").agg(shared.alias("shared"))
 
 
 def _hash_gaps(rows: Rows) -> Rows:
     for key, text in rows:
-        if text and (hashes := gap_hashes(text[start:end] for start, end in wrapped_lines(text))):
-            yield key, hashes
+        if text:
+            yield key, gap_hashes([text[start:end] for start, end in wrapped_lines(text)])
 
 
 def _chunks(text: bytes, shared: dict[int, int]) -> Iterator[tuple[int, int, bytes]]:
     lines = wrapped_lines(text)
-    for first, last in chunk_ranges(gap_hashes(text[start:end] for start, end in lines), shared):
+    for first, last in chunk_ranges(gap_hashes([text[start:end] for start, end in lines]), shared):
         start, end = lines[first][0], lines[last][1]
         yield start, end, text[start:end]
 

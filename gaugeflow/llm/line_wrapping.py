@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-import xxhash
 
 # A word is held against so many on either side, which gives lines of WRAP_WORDS on average.
 NEIGHBOURS = 3
@@ -19,7 +18,11 @@ WRAP_WORDS = 2 * NEIGHBOURS + 1
 MOST_WORDS = 16
 
 NEWLINE = ord("\n")
-IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
+IS_SPACE = bytes(bytes([code]).isspace() for code in range(256))
+
+# A word's rank is a multiplicative hash of its first eight bytes. The multiplier for a shorter
+# length is shifted, so that the bytes after the word fall out of the product.
+MULTIPLIERS = np.array([(0x9E3779B97F4A7C15 << 8 * (8 - n)) % 2**64 for n in range(9)], np.uint64)
 
 # Start and exclusive end, in bytes.
 Extent = tuple[int, int]
@@ -27,29 +30,39 @@ Extent = tuple[int, int]
 
 def wrapped_lines(text: bytes) -> list[Extent]:
     """The lines that aren't blank, with the long ones wrapped. No line affects another's breaks."""
-    words = text.split()
-    if not words:
+    framed = b"\n%b\n       " % text
+    blank = np.frombuffer(framed.translate(IS_SPACE), bool)
+    edges = (blank[1:] != blank[:-1]).nonzero()[0]
+    if not len(edges):
         return []
-    codes = np.frombuffer(b"\n" + text + b"\n", np.uint8)
-    blank = IS_SPACE.take(codes)
-    starts, ends = (blank[1:] != blank[:-1]).nonzero()[0].reshape(-1, 2).T
-    line_starts = (codes == NEWLINE).nonzero()[0]
+    starts, ends = edges[::2], edges[1::2]
+    eight_bytes_at = np.ndarray(len(text), "<u8", framed, offset=1, strides=1)
+    ranks = eight_bytes_at[starts] * MULTIPLIERS.take(ends - starts, mode="clip")
+
+    line_starts = (np.frombuffer(framed, np.uint8) == NEWLINE).nonzero()[0]
     first_words = starts.searchsorted(line_starts)
-    filled = first_words[:-1] < first_words[1:]
-    starts[first_words[:-1][filled]] = line_starts[:-1][filled]
+    filled = (first_words[:-1] < first_words[1:]).nonzero()[0]
+    starts[first_words[filled]] = line_starts[filled]
     ends[first_words[1:][filled] - 1] = line_starts[1:][filled] - 1
 
-    padded = np.zeros(len(words) + WRAP_WORDS, np.uint64)
+    breaks = _breaks(ranks, first_words)
+    return list(zip(starts[breaks[:-1]].tolist(), ends[breaks[1:] - 1].tolist()))
+
+
+def _breaks(word_ranks: np.ndarray, first_words: np.ndarray) -> np.ndarray:
+    """The words that open a wrapped line. Like ``first_words``, they end with the word count."""
+    padded = np.zeros(len(word_ranks) + WRAP_WORDS, np.uint64)
     ranks = padded[NEIGHBOURS:-NEIGHBOURS]
-    ranks[:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    ranks[:-1] = word_ranks
     ranks[first_words] = 0
     windows = len(padded) - NEIGHBOURS + 1
-    least = reduce(np.minimum, (padded[n : n + windows] for n in range(NEIGHBOURS)))
+    least = reduce(np.minimum, [padded[n : n + windows] for n in range(NEIGHBOURS)])
     opens = (ranks < least[: len(ranks)]) & (ranks <= least[-len(ranks) :])
     opens[first_words] = True
-    places = np.arange(len(opens))
-    breaks = places[(places - np.maximum.accumulate(places * opens)) % MOST_WORDS == 0]
-    return list(zip(starts[breaks[:-1]].tolist(), ends[breaks[1:] - 1].tolist()))
+    chosen = opens.nonzero()[0]
+    for long in (chosen[1:] - chosen[:-1] > MOST_WORDS).nonzero()[0]:
+        opens[chosen[long] : chosen[long + 1] : MOST_WORDS] = True
+    return opens.nonzero()[0]
 
 
 def whole_lines(text: bytes, start: int, end: int) -> Extent:

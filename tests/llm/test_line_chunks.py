@@ -3,11 +3,10 @@
 import re
 from collections import Counter
 
-import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gaugeflow.llm import line_chunks, queries
+from gaugeflow.llm import line_chunks, line_wrapping, queries
 from gaugeflow.llm.line_chunks import CutRule, chunk_ranges, deduplicate_lines, drop_repeated_chunks
 from gaugeflow.llm.line_wrapping import MOST_WORDS, NEIGHBOURS, whole_lines, wrapped_lines
 from tests.llm.support import corpus, prose, with_extras, words
@@ -51,8 +50,11 @@ def test_boundaries_do_not_move_when_lines_are_put_in_front(chance):
 
 
 def test_lines_break_before_the_words_that_hash_lowest(chance):
+    def rank(head):
+        return int.from_bytes(head, "little") * int(line_wrapping.MULTIPLIERS[len(head)]) % 2**64
+
     def wrapped(line):
-        ranks = [xxhash.xxh3_64_intdigest(word.encode()) for word in line]
+        ranks = [rank(word.encode()[:8]) for word in line]
         breaks = [
             n
             for n in range(NEIGHBOURS + 1, len(line) - NEIGHBOURS)
