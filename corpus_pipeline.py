@@ -26,7 +26,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated chunks of lines, and drop the documents of which nothing is left.
 
-    Near copies are not cut inside their lines, so that the next stage can still tell them.
+    Only a near copy whose link is confirmed stays uncut, as the next stage drops it whole.
     """
     return drop_repeated_chunks(docs, CutRule(near_copy_percent=SIMILARITY_PERCENT))
 

@@ -20,15 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gaugeflow.llm.batches import Rows, document_key, map_rows, text_bytes
-from gaugeflow.llm.line_wrapping import (
-    WRAP_WORDS,
-    Extent,
-    closes_line,
-    opens_line,
-    whole_lines,
-    without,
-    wrapped_lines,
-)
+from gaugeflow.llm.line_wrapping import Extent, whole_lines, without, wrapped_lines
+from gaugeflow.llm.near_duplicates import SHINGLE_WORDS
+from gaugeflow.llm.odd_sketch import Sketcher, shingle_set
 from gaugeflow.llm.screening import Findings
 from gaugeflow.sources.scratch import materialize
 
@@ -48,8 +42,9 @@ class CutRule:
     words, as the wrapped lines at a passage's ends also hold other words and don't repeat. Of a
     shorter run only whole lines go, if they are two or more and have ``min_bytes``.
 
-    A document that is ``near_copy_percent`` repeats also loses only such lines. Set that ahead of
-    near-deduplication, which can drop an edited copy but would not know the scraps of one.
+    Set ``near_copy_percent`` ahead of near-deduplication at that similarity, which can drop an
+    edited copy but would not know the scraps of one. A document then stays whole if it is confirmed
+    to be linked with the earlier one that most of it comes from. All others are cut as usual.
     """
 
     min_words: int = 25
@@ -58,12 +53,10 @@ class CutRule:
 
     def cuts(self, text: bytes, repeats: Sequence[Extent]) -> list[Extent]:
         """The parts of the sorted ``repeats`` that go, without overlaps."""
-        runs = list(_runs(text, repeats))
-        extents = [(run[0][0], run[-1][1]) for run in runs]
-        spared = self._is_near_copy(text, extents)
         chosen = []
-        for run, (first, last) in zip(runs, extents):
-            if spared or len(text[first:last].split()) < self.min_words:
+        for run in _runs(text, repeats):
+            first, last = run[0][0], run[-1][1]
+            if len(text[first:last].split()) < self.min_words:
                 first, last = whole_lines(text, first, last)
                 if last - first < self.min_bytes or b"\n" not in text[first:last].strip():
                     continue
@@ -72,14 +65,6 @@ class CutRule:
                 first = max(first, end)
         return [(start, end) for start, end in chosen if start < end]
 
-    def _is_near_copy(self, text: bytes, runs: Sequence[Extent]) -> bool:
-        """Where a run ends inside a line, half a wrapped line more can be expected to repeat."""
-        if self.near_copy_percent is None:
-            return False
-        ragged = sum(2 - opens_line(text, start) - closes_line(text, end) for start, end in runs)
-        words = sum(len(text[start:end].split()) for start, end in runs) + ragged * WRAP_WORDS / 2
-        return 100 * words >= self.near_copy_percent * len(text.split())
-
 
 EVERY_PASSAGE = CutRule()
 
@@ -90,20 +75,7 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     A chunk has at least two wrapped lines. Its first occurrence, by id and then by position, is not
     a repeat; documents without an id come last.
     """
-    texts = documents.select(document_key().alias("key"), text_bytes())
-    suspects = Findings(materialize(_shared_gaps(texts)), F.col("key")).matched(texts)
-
-    def chunk(rows: Rows) -> Rows:
-        for key, text, shared in rows:
-            yield from ((key, *found) for found in _chunks(text, dict(shared)))
-
-    schema = f"{KEY}, start int, end int, content binary"
-    chunks = materialize(map_rows(suspects.select("key", "row.text", "shared"), chunk, schema))
-    place = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "start")
-    firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.*")
-    repeats = chunks.drop("content").join(firsts, ["key", "start"], "left_anti").distinct()
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return repeats.groupBy("key").agg(in_order.alias("repeats"))
+    return _repeats(_shared_chunks(_keyed_texts(documents)))
 
 
 def deduplicate_lines(documents: DataFrame, rule: CutRule = EVERY_PASSAGE) -> DataFrame:
@@ -157,6 +129,75 @@ def gap_hashes(lines: Sequence[bytes]) -> np.ndarray:
     return ((hashes[:-1] * ROLLING_BASE + hashes[1:]) % ROLLING_MODULUS).view(np.int64)
 
 
+def _keyed_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key().alias("key"), text_bytes())
+
+
+def _shared_chunks(texts: DataFrame) -> DataFrame:
+    suspects = Findings(materialize(_shared_gaps(texts)), F.col("key")).matched(texts)
+
+    def chunk(rows: Rows) -> Rows:
+        for key, text, shared in rows:
+            yield from ((key, *found) for found in _chunks(text, dict(shared)))
+
+    schema = f"{KEY}, start int, end int, content binary"
+    return materialize(map_rows(suspects.select("key", "row.text", "shared"), chunk, schema))
+
+
+def _repeats(chunks: DataFrame) -> DataFrame:
+    place = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "start")
+    firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.*")
+    repeats = chunks.drop("content").join(firsts, ["key", "start"], "left_anti").distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return repeats.groupBy("key").agg(in_order.alias("repeats"))
+
+
+def _main_sources(chunks: DataFrame) -> DataFrame:
+    """Per ``key``, the ``source`` of smaller id that it repeats most, and the bytes ``taken``."""
+    hashed = chunks.where(F.col("key.doc_id").isNotNull()).select(
+        "key", F.xxhash64("content").alias("hash"), F.length("content").alias("size")
+    )
+    firsts = materialize(hashed.groupBy("hash").agg(F.min("key").alias("source")))
+    later = hashed.join(firsts, "hash").where("source.doc_id < key.doc_id")
+    shares = later.groupBy("key", "source").agg(F.sum("size").alias("taken"))
+    largest = F.max(F.struct("taken", "source")).alias("largest")
+    return shares.groupBy("key").agg(largest).select("key", "largest.*")
+
+
+def _repeats_outside_near_copies(documents: DataFrame, rule: CutRule) -> DataFrame:
+    """``repeated_chunks`` without the documents that near-deduplication drops if they stay whole.
+
+    A source may itself stay whole or be cut, so the link must hold with both of its texts. A copy
+    of which the cuts leave nothing needs no sparing.
+    """
+    sketcher = Sketcher(rule.near_copy_percent)
+
+    def left(text: bytes, repeats: list[dict[str, int]] | None) -> bytes:
+        cuts = rule.cuts(text, [(chunk["start"], chunk["end"]) for chunk in repeats or ()])
+        return without(text, cuts)
+
+    def confirm(rows: Rows) -> Rows:
+        for key, text, repeats, source, source_repeats in rows:
+            if left(text, repeats) in (b"", text):
+                continue
+            versions = (text, *{source, left(source, source_repeats)})
+            sets = [shingle_set(version, SHINGLE_WORDS) for version in versions]
+            if all(map(len, sets)) and sketcher.are_similar(sets[0], sets[1:]).all():
+                yield (key,)
+
+    texts = _keyed_texts(documents)
+    chunks = _shared_chunks(texts)
+    repeats = materialize(_repeats(chunks))
+    sourced = Findings(materialize(_main_sources(chunks).join(repeats, "key")), F.col("key"))
+    mostly_taken = sourced.matched(texts).where(2 * F.col("taken") >= F.length("row.text"))
+    copies = materialize(mostly_taken.select("source", "key", "row.text", "repeats"))
+
+    wanted = Findings(copies.select(F.col("source").alias("key")), F.col("key"))
+    sources = wanted.suspects(texts).distinct().join(repeats, "key", "left")
+    pairs = copies.join(materialize(sources.toDF("source", "its_text", "its_repeats")), "source")
+    return repeats.join(map_rows(pairs.drop("source"), confirm, KEY), "key", "left_anti")
+
+
 def _shared_gaps(texts: DataFrame) -> DataFrame:
     """``key`` and ``shared``, which maps the gaps that aren't unique to a hash of their holders."""
     gaps = materialize(map_rows(texts, _hash_gaps, f"{KEY}, hashes array<bigint>"))
@@ -205,7 +246,11 @@ def _edited(documents: DataFrame, rule: CutRule) -> DataFrame:
     def edits(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         return pa.array(map(edit, texts.to_pylist(), repeats.to_pylist()), edit_type)
 
-    findings = Findings(materialize(repeated_chunks(documents)), document_key())
+    if rule.near_copy_percent is None:
+        repeated = repeated_chunks(documents)
+    else:
+        repeated = _repeats_outside_near_copies(documents, rule)
+    findings = Findings(materialize(repeated), document_key())
     original = F.col("row.text").cast("string")
     suspect = F.when(F.col("repeats").isNotNull(), original.cast("binary"))
     edited = findings.attached(documents).withColumn("edit", edits(suspect, "repeats"))

@@ -4,7 +4,8 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import corpus_pipeline
-from tests.llm.support import corpus, prose
+from gaugeflow.llm.line_chunks import deduplicate_lines
+from tests.llm.support import corpus, prose, words
 from tests.support import assert_rows, rows_of
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -17,6 +18,11 @@ def write_tables(spark, folder, documents, items):
     corpus(spark, [], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
 
 
+def windows(text, size):
+    parts = text.split()
+    return [tuple(parts[n : n + size]) for n in range(len(parts) - size + 1)]
+
+
 def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, chance):
     passage = "\n".join(prose(chance, 20) for _ in range(4))
     paragraph, question, own = prose(chance, 100), prose(chance, 20), prose(chance, 30)
@@ -44,6 +50,34 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, cha
     assert_rows(kept.where("doc_id = 6").select("text", "n_chars"), [(own, len(own))])
 
 
+def test_passages_are_cut_from_documents_that_are_mostly_repeats(spark, tmp_path, chance):
+    first, second, refrain = words(chance, 600), words(chance, 600), words(chance, 80)
+    edited = [f"edit{n}" if n >= 200 and n % 24 == 0 else word for n, word in enumerate(first)]
+    excerpt, stitched = first[100:300], first[300:500] + second[:200]
+    texts = [" ".join(each) for each in (first, second, edited, excerpt, stitched, refrain * 10)]
+    original, copy = set(windows(texts[0], 5)), set(windows(texts[2], 5))
+    assert 0.74 < len(original & copy) / len(original | copy) < 0.77
+
+    documents = corpus(spark, list(enumerate(texts)))
+    cut = corpus_pipeline.line_dedup(spark, documents, str(tmp_path))
+    left = dict(rows_of(cut.select("doc_id", "text")))
+    passages = [passage for text in left.values() for passage in windows(text, 51)]
+    assert len(passages) - len(set(passages)) == 0
+    assert [left[0], left[1]] == texts[:2]
+    assert left == dict(rows_of(deduplicate_lines(documents).drop("cuts")))
+
+
+def test_a_copy_stays_whole_only_if_its_link_outlasts_the_cuts(spark, tmp_path, chance):
+    menu, body = "\n".join(prose(chance, 8) for _ in range(10)), prose(chance, 200)
+    quote, own = prose(chance, 100), prose(chance, 200)
+    texts = [f"{menu}\n{body}", f"{menu}\n{body} indeed"]
+    texts += [quote, f"{quote}\n{own}", f"{quote}\n{own} indeed"]
+    cut = corpus_pipeline.line_dedup(spark, corpus(spark, list(enumerate(texts))), str(tmp_path))
+    left = dict(rows_of(cut.select("doc_id", "text")))
+    assert [left[n] for n in range(4)] == [*texts[:3], own]
+    assert len(left[4].split()) < 25
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

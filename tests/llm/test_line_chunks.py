@@ -107,7 +107,7 @@ def test_near_copies_can_be_spared_for_near_deduplication(spark, chance):
     rows = [(1, text(menu, ["first", f"{head} {tail}"])), (2, text([copy], menu)), (3, quoting)]
     rule = CutRule(near_copy_percent=80)
     left = dict(rows_of(deduplicate_lines(corpus(spark, rows), rule).drop("cuts")))
-    assert left[1] == rows[0][1] and left[2] == copy and len(left[3].split()) < 125
+    assert left[1] == rows[0][1] and left[2] == rows[1][1] and len(left[3].split()) < 125
 
 
 def test_only_the_first_occurrence_of_a_passage_stays(spark, chance):
