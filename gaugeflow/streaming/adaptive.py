@@ -4,8 +4,8 @@ A model is a level, an effect for each hour of the day and a scale of the usual
 exponentially. Arrival time is cut into ticks. Readings are scored against the model as it stood
 before their tick, and the model learns from the tick's quartiles once the tick is over. So a model
 takes one step per tick however fast its series sends, and scoring is an ordinary join. Models lie
-in Spark's state store, each with the values of its open tick. Of a tick with very many values,
-those with the least hashes stand for all, which no way of batching changes.
+in Spark's state store, each with a tally of its open tick: the distinct values and how often each
+came. Tallies add up, so the quartiles are exact over all readings, however they are batched.
 
 Errors are clipped before they are learned, so spikes leave little trace, while slow drift is
 followed. Several surprising ticks in a row on one side are accepted as the new normal.
@@ -13,12 +13,14 @@ followed. Several surprising ticks in a row on one side are accepted as the new
 
 import json
 import math
-from bisect import insort
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from itertools import islice
+from itertools import accumulate, islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,6 @@ from gaugeflow.streaming.control import Batch, StreamOptions, cached, start_batc
 
 TICK = 15 * MINUTE
 HOURS = 24
-VALUES_PER_TICK = 255
 CHUNKS_AT_ONCE = 50
 
 LEVEL_RATE = 0.5
@@ -53,7 +54,8 @@ MIN_SCALE = 1e-6
 
 MODEL = "level double, hours array<double>, scale double, ticks bigint, surprises int"
 UNTRAINED = {"level": 0.0, "hours": (0.0,) * HOURS, "scale": 0.0, "ticks": 0, "surprises": 0}
-MODEL_STATE = f"{MODEL}, open_tick bigint, lots array<int>, values array<double>"
+MODEL_STATE = f"{MODEL}, open_tick bigint, values array<double>, counts array<bigint>"
+TALLY = "device_id string, variable_id string, tick bigint, double_val double, copies bigint"
 SEED = "device_id string, variable_id string, model string"
 FORECAST = "device_id string, variable_id string, tick bigint, expected double, scale double"
 SCORED_READING = (
@@ -155,33 +157,40 @@ def _forecasts(ticked: DataFrame, seeds: ParquetTable) -> DataFrame:
     """For each series and tick of a batch, what the model expected before that tick."""
     seeds.root.create()
     seeded = ticked.sparkSession.readStream.schema(seeds.schema).parquet(seeds.path)
-    lot = F.hash("log_offset").alias("lot")
-    values = ticked.select(*SERIES, "tick", lot, "double_val").dropna()
-    thinned = values.mapInPandas(_thinned, values.schema)
-    by_series = thinned.unionByName(seeded, allowMissingColumns=True).groupBy(*SERIES)
+    tallies = ticked.select(*SERIES, "tick", "double_val").dropna().mapInArrow(_tallied, TALLY)
+    by_series = tallies.unionByName(seeded, allowMissingColumns=True).groupBy(*SERIES)
     return by_series.applyInPandasWithState(_follow, FORECAST, MODEL_STATE, "append", "NoTimeout")
 
 
-def _thinned(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, drop the values that can't be among those that stand for their tick."""
+def _tallied(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, fold the equal values of a series and tick into one row."""
+    keys = [*SERIES, "tick", "double_val"]
     while some := list(islice(chunks, CHUNKS_AT_ONCE)):
-        by_lot = pd.concat(some).sort_values(["lot", "double_val"])
-        yield by_lot.groupby([*SERIES, "tick"], sort=False).head(VALUES_PER_TICK)
+        groups = pa.Table.from_batches(some).group_by(keys, use_threads=False)
+        counted = groups.aggregate([([], "count_all")]).select([*keys, "count_all"])
+        yield from counted.rename_columns([*keys, "copies"]).to_batches()
+
+
+def _quartiles(tally: Counter[float]) -> list[float]:
+    """The least values that a quarter, half and three quarters of the readings don't exceed."""
+    values = sorted(tally)
+    reached = list(accumulate(tally[value] for value in values))
+    return [values[bisect_left(reached, reached[-1] * n / 4)] for n in (1, 2, 3)]
 
 
 def _follow(
     series: tuple, parts: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Forecast a series' new ticks, and learn from each but the last, which stays open."""
-    *fields, open_tick, lots, values = state.getOption or (*UNTRAINED.values(), None, [], [])
+    *fields, open_tick, values, counts = state.getOption or (*UNTRAINED.values(), None, [], [])
     model = dict(zip(UNTRAINED, fields))
-    heard = {open_tick: list(zip(lots, values))} if lots else {}
+    heard = defaultdict(Counter)
+    if values:
+        heard[open_tick].update(dict(zip(values, counts)))
     for part in parts:
-        for tick, lot, value, seed in zip(part.tick, part.lot, part.double_val, part.model):
+        for tick, value, copies, seed in zip(part.tick, part.double_val, part.copies, part.model):
             if not isinstance(seed, str):
-                drawn = heard.setdefault(int(tick), [])
-                insort(drawn, (int(lot), value))
-                del drawn[VALUES_PER_TICK:]
+                heard[int(tick)][value] += int(copies)
             elif not state.exists:
                 model |= json.loads(seed)
     model |= {name: float(model[name]) for name in ("level", "scale")}
@@ -195,12 +204,11 @@ def _follow(
         if model["ticks"] >= WARM_UP_TICKS:
             forecasts.append((*series, tick, expected, scale))
         if tick < last:
-            ordered = sorted(value for _, value in heard[tick])
-            low, centre, high = (ordered[math.ceil(len(ordered) * n / 4) - 1] for n in (1, 2, 3))
+            low, centre, high = _quartiles(heard[tick])
             _learn(model, hour, centre - expected, (high - low) / (2 * MAD_PER_SIGMA), scale)
 
-    waiting = heard.get(last, [])
-    state.update((*model.values(), last, [lot for lot, _ in waiting], [x for _, x in waiting]))
+    waiting = heard.get(last, {})
+    state.update((*model.values(), last, list(waiting), list(waiting.values())))
     if forecasts:
         yield pd.DataFrame(forecasts, columns=[*SERIES, "tick", "expected", "scale"])
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.numbers import MAD_PER_SIGMA
 from gaugeflow.plain_sql import plain_sql
 from gaugeflow.schemas import LOG_RECORD
 from gaugeflow.settings import BROADCAST_ROW_LIMIT
@@ -262,6 +263,27 @@ def test_heavy_senders_stay_within_their_error_with_bounded_state(spark, replay)
     assert senders.read().count() <= aggregates.SENDER_COUNTERS + 1
 
 
+def test_adaptive_models_learn_from_every_reading_of_a_busy_tick(spark, replay):
+    chance = random.Random(0)
+    values = [*range(500), *[10] * 101]
+    arrivals = [
+        (at(tick / 4), wire("busy", at(tick / 4), "v", value))
+        for tick in range(adaptive.WARM_UP_TICKS + 1)
+        for value in chance.sample(values, len(values))
+    ]
+    models = adaptive.seed_table(spark, replay.path("models"))
+    scores = adaptive.score_table(spark, replay.path("scores"))
+    replay.run(
+        lambda: adaptive.start_adaptive_scoring(spark, replay.log, models, scores, replay.options),
+        arrow_table(log_records(arrivals), LOG_RECORD),
+    )
+
+    low, centre, high = (float(sorted(values)[place]) for place in (150, 300, 450))
+    scale = (high - low) / (2 * MAD_PER_SIGMA)
+    judged = scores.read().dropna(subset="score").select("double_val", "expected", "score")
+    assert_rows(judged, [(float(value), centre, (value - centre) / scale) for value in values])
+
+
 def test_adaptive_scores_flag_spikes_follow_change_and_ignore_batching(
     spark, tmp_path, replay, configure
 ):
