@@ -1,9 +1,11 @@
 """Exact top-k search by inner product, with Fagin's threshold algorithm.
 
 Candidates are dealt into shards and queries into blocks. A task sorts one shard along every
-dimension, answers one block from those lists, and Spark merges the shards' answers.
+dimension, answers one block from those lists, and Spark merges the shards' answers. Pairs with an
+*oversized* vector, whose products may not fit 64 bits, are all scored in Python's integers.
 """
 
+import heapq
 import math
 
 import numpy as np
@@ -11,21 +13,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 SHARD_ROWS = 32_768
 QUERIES_AT_ONCE = 64
 
 # Below this squared length, no inner product of two vectors overflows a 64-bit integer.
 MAX_SQUARED_LENGTH = 2.0**62
-NO_SCORE = np.iinfo(np.int64).min + 1
+LONG = np.iinfo(np.int64)
+NO_SCORE = LONG.min + 1
+
+# A score beyond 64 bits travels as the nearest long and its excess over that, which is else null.
+HIT = pa.schema(
+    dict.fromkeys(["query_id", "tag", "vec_id", "score"], pa.int64()) | {"excess": pa.binary()}
+)
+
+# Enough for the inner product of any two arrays of doubles.
+EXCESS_BYTES = 264
 
 
 def quantized(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null where it is null or not finite."""
+    """``floor(scale * x)`` of every component; null where that is null or not finite.
+
+    The whole numbers are doubles, because a long can't hold those of large floats.
+    """
 
     def convert(component: Column) -> Column:
-        exact = component.cast("double")
-        return F.when(F.abs(exact) < math.inf, F.floor(scale * exact))
+        scaled = scale * component.cast("double")
+        floored = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return floored.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, convert)
 
@@ -35,13 +51,14 @@ def top_k_by_inner_product(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best matches.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller id, and
-    a query never finds its own id. Shorter vectors count as filled up with zeros.
+    Both tables have ``vec_id`` and ``vector``, an array of whole numbers as integers or doubles.
+    Ties go to the smaller id, and a query never finds its own id. Shorter vectors count as filled
+    up with zeros. Ranks are exact for vectors of any size; a ``score`` beyond 64 bits is null.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long
-    that a score could overflow. Repeated candidates each take a rank. A repeated query is answered
-    once, and different queries under one id each get their ranking. If either table is empty there
-    are no rows, and other columns are ignored.
+    A row takes no part if its id, its vector or a component is null, or if a component is not
+    finite. Repeated candidates each take a rank. A repeated query is answered once, and different
+    queries under one id each get their ranking. If either table is empty there are no rows, and
+    other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -53,18 +70,23 @@ def top_k_by_inner_product(
         place = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(among)).cast("int")
         copies = F.explode(F.sequence(F.lit(0), F.lit(to_all - 1)))
         distinct = _usable(rows).groupBy("vec_id", "vector").count()
-        return distinct.select("*", place.alias(own), copies.alias(other))
+        squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+        oversized = (squared >= MAX_SQUARED_LENGTH).alias("oversized")
+        return distinct.select("*", oversized, place.alias(own), copies.alias(other))
 
     asked = dealt(queries, "block", blocks, "shard", shards).withColumn("tag", F.xxhash64("vector"))
     offered = dealt(candidates, "shard", shards, "block", blocks)
     tiles = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
     found = tiles.applyInArrow(
-        lambda block, shard: _search_tile(block, shard, k),
-        "query_id bigint, tag bigint, vec_id bigint, score bigint",
+        lambda block, shard: _search_tile(block, shard, k), from_arrow_schema(HIT)
+    )
+    excess = F.coalesce("excess", F.lit(_sortable(0)))
+    by_score = Window.partitionBy("query_id", "tag").orderBy(
+        F.desc("score"), excess.desc(), "vec_id"
     )
-    by_score = Window.partitionBy("query_id", "tag").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(by_score).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    score = F.when(F.col("excess").isNull(), F.col("score")).alias("score")
+    return found.select("query_id", rank, "vec_id", score).where(F.col("rank") <= k)
 
 
 class SortedLists:
@@ -111,26 +133,68 @@ class SortedLists:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return typed.where(F.col("vec_id").isNotNull() & (squared < MAX_SQUARED_LENGTH))
+    floating = dict(rows.dtypes)["vector"] in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if floating else "array<bigint>")
+    typed = rows.select(F.col("vec_id").cast("long"), vector)
+    finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    return typed.where(F.col("vec_id").isNotNull() & finite)
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [np.zeros((4, 0), np.int64)]
-    if block.num_rows and shard.num_rows:
-        sizes = (pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (block, shard))
-        width = max(1, *sizes)
-        copies = np.minimum(shard["count"].to_numpy(), k)
-        shard = shard.take(np.repeat(np.arange(shard.num_rows), copies))
-        lists = SortedLists(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
-        for start in range(0, block.num_rows, QUERIES_AT_ONCE):
-            some = block.slice(start, QUERIES_AT_ONCE)
-            own_ids, tags = some["vec_id"].to_numpy(), some["tag"].to_numpy()
-            ids, scores = lists.search(own_ids, _matrix(some["vector"], width), k)
-            query, _ = real = np.nonzero(scores != NO_SCORE)
-            found.append(np.stack([own_ids[query], tags[query], ids[real], scores[real]]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "tag", "vec_id", "score"])
+    if not (block.num_rows and shard.num_rows):
+        return HIT.empty_table()
+    sizes = (pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (block, shard))
+    width = max(1, *sizes)
+    copies = np.minimum(shard["count"].to_numpy(), k)
+    shard = shard.take(np.repeat(np.arange(shard.num_rows), copies))
+    ordinary = block.filter(pc.invert(block["oversized"]))
+    found = [HIT.empty_table()]
+    for search, asked, offered in [
+        (_search_lists, ordinary, shard.filter(pc.invert(shard["oversized"]))),
+        (_search_all_pairs, ordinary, shard.filter(shard["oversized"])),
+        (_search_all_pairs, block.filter(block["oversized"]), shard),
+    ]:
+        if asked.num_rows and offered.num_rows:
+            found.append(search(asked, offered, width, k))
+    return pa.concat_tables(found)
+
+
+def _search_lists(block: pa.Table, shard: pa.Table, width: int, k: int) -> pa.Table:
+    lists = SortedLists(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
+    found = []
+    for start in range(0, block.num_rows, QUERIES_AT_ONCE):
+        some = block.slice(start, QUERIES_AT_ONCE)
+        own_ids, tags = some["vec_id"].to_numpy(), some["tag"].to_numpy()
+        ids, scores = lists.search(own_ids, _matrix(some["vector"], width), k)
+        query, _ = real = np.nonzero(scores != NO_SCORE)
+        found.append(np.stack([own_ids[query], tags[query], ids[real], scores[real]]))
+    hits = np.hstack(found)
+    return pa.table([*hits, pa.nulls(hits.shape[1], pa.binary())], schema=HIT)
+
+
+def _search_all_pairs(block: pa.Table, shard: pa.Table, width: int, k: int) -> pa.Table:
+    ids, vectors = shard["vec_id"].to_pylist(), _wide_matrix(shard["vector"], width)
+    queries = _wide_matrix(block["vector"], width)
+    hits = []
+    for own_id, tag, query in zip(block["vec_id"].to_pylist(), block["tag"].to_pylist(), queries):
+        others = (pair for pair in zip(-(vectors @ query), ids) if pair[1] != own_id)
+        for negated, vec_id in heapq.nsmallest(k, others):
+            score = max(LONG.min, min(LONG.max, -negated))
+            excess = -negated - score
+            hits.append((own_id, tag, vec_id, score, _sortable(excess) if excess else None))
+    return pa.Table.from_pylist([dict(zip(HIT.names, hit)) for hit in hits], HIT)
+
+
+def _sortable(number: int) -> bytes:
+    """Bytes that sort as the numbers do."""
+    return (number + 256**EXCESS_BYTES // 2).to_bytes(EXCESS_BYTES)
+
+
+def _wide_matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), object)
+    for row, vector in zip(matrix, vectors):
+        row[: len(vector)] = [int(component) for component in vector.as_py()]
+    return matrix
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

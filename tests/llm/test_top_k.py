@@ -18,7 +18,7 @@ VECTOR = "vec_id bigint, vector array<bigint>"
 
 def best(query_id, query, candidates, k):
     scored = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in candidates if n != query_id]
-    return [(vec_id, -score) for score, vec_id in sorted(scored)[:k]]
+    return [(n, -score if -(2**63) <= -score < 2**63 else None) for score, n in sorted(scored)[:k]]
 
 
 @given(st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3)), min_size=1), st.integers(1, 4))
@@ -42,9 +42,9 @@ def test_shards_merge_to_the_exact_ranking(spark, chance, k):
     usable = [(n, [chance.randint(-2, 2) for _ in range(4)]) for n in range(40)]
     usable += [(n, [2, 2, 2, 2]) for n in range(40, 60)] + [(41, [2, 2, 2, 2])] * 2
     usable += [(60, []), (61, [0, 0]), (62, [1, 1, 1, 1, 9])]
-    usable += [(63, [2**30 + 1]), (64, [2**30 + 3, 1])]
-    unusable = [(None, [1]), (70, None), (71, [1, None]), (72, [2**40])]
-    asked = [*usable[:42:5], *usable[-5:], (0, [1, -1])]
+    usable += [(63, [2**30 + 1]), (64, [2**30 + 3, 1]), (72, [2**40])]
+    unusable = [(None, [1]), (70, None), (71, [1, None])]
+    asked = [*usable[:42:5], *usable[-6:], (0, [1, -1])]
     tables = (corpus(spark, rows + unusable, VECTOR) for rows in (asked + asked[:2], usable))
     assert_rows(
         top_k_by_inner_product(*tables, k, shard_rows=12),
@@ -52,6 +52,30 @@ def test_shards_merge_to_the_exact_ranking(spark, chance, k):
     )
 
 
+def test_oversized_vectors_are_ranked_by_their_exact_scores(spark):
+    vectors = [[1, 0], [1, 1], [-1, 2], [0, 0], [2**31], [2**63 - 1], [2**63 - 1, 1], [-(2**63)]]
+    vectors += [[-(2**63), -1], [2**62, 2**62], [2**62, 2**62 + 1], [2**62, 1 - 2**62]]
+    rows = list(enumerate(vectors))
+    table = corpus(spark, rows, VECTOR)
+    assert_rows(
+        top_k_by_inner_product(table, table, 10, shard_rows=6),
+        [(n, rank, *hit) for n, v in rows for rank, hit in enumerate(best(n, v, rows, 10), 1)],
+    )
+
+
+def test_every_finite_embedding_takes_part(spark, tmp_path):
+    finite = [(0, [0.5, 2.0**-10]), (1, [0.25, 0.5]), (100, [3e6, 0.0])]
+    finite += [(2, [0.0, 2.0**100]), (3, [0.0, 2.0**127])]
+    table = frame(spark, [*finite, (4, [math.inf, 0.0])], "vec_id bigint, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = [(n, [math.floor(1024 * x) for x in v]) for n, v in finite]
+    asked = [rows[0], rows[2]]
+    assert_rows(
+        queries.nearest_vectors(spark, str(tmp_path)),
+        [(n, rank, *hit) for n, v in asked for rank, hit in enumerate(best(n, v, rows, 10), 1)],
+    )
+
+
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     vector = [0.5, -0.0001, math.nan, math.inf, None]
     rows = frame(spark, [[vector], [None]], "v array<float>").select(quantized("v", 1024))
