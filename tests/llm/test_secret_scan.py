@@ -35,11 +35,11 @@ def test_incremental_entropy_equals_that_of_each_window(text, window):
 @pytest.mark.parametrize(
     "text, found",
     [
-        ('"API_Key" : "abc.def"', [("assign", "abc.def")]),
+        ('"API_Key" : "abc.def"', [("assign", 'API_Key" : "abc.def')]),
         ("token=short and ſecret=abcdef", []),
         ("token=token:abcdef", []),
         ("AKIA" + "A" * 15 + " AKIA" + "A" * 16, [("access", "AKIA" + "A" * 16)]),
-        ("a" * 23 + " secret=" + "a" * 24, [("assign", "a" * 24), ("hex", "a" * 24)]),
+        ("a" * 23 + " secret=" + "a" * 24, [("assign", "secret=" + "a" * 24), ("hex", "a" * 24)]),
         (f"use ({RANDOM}).", [("entropy_mixed", RANDOM)]),
         (f"{'z' * 200}{RANDOM}", [("entropy_mixed", f"{'z' * 200}{RANDOM}")]),
         (DIGEST, [("hex", DIGEST), ("entropy_hex", DIGEST)]),
@@ -74,7 +74,7 @@ def test_every_row_is_scanned_whole_and_redacted(spark):
 def test_the_query_counts_code_points_and_digests_only_known_forms(spark, tmp_path):
     rows = [(1, f"😀 {RANDOM} passwd={'f' * 24}"), (2, None)]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    known = "assign:34:58,hex:34:58"
+    known = "assign:27:58,hex:34:58"
     assert_rows(
         queries.secret_spans(spark, str(tmp_path)),
         [
@@ -82,3 +82,16 @@ def test_the_query_counts_code_points_and_digests_only_known_forms(spark, tmp_pa
             (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
         ],
     )
+
+
+def test_an_assignment_is_reported_from_its_name_and_loses_only_its_value(spark):
+    rows = [(1, "my Password = 'hunter22'"), (2, f"{'b' * 23}apikey:abcdef")]
+    found = scan_secrets(corpus(spark, rows), redact=True)
+    assert_rows(
+        found.selectExpr("text", "inline(spans)").drop("entropy"),
+        [
+            ("my Password = '[SECRET]'", "assign", 3, 23),
+            ("[SECRET]pikey:[SECRET]", "hex", 0, 24),
+            ("[SECRET]pikey:[SECRET]", "assign", 23, 36),
+        ],
+    )
