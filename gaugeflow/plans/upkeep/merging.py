@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.functions.times import on_days_of
 from gaugeflow.messages.wire import decode_readings
-from gaugeflow.operators.sizing import broadcast_if_small, prefiltered
+from gaugeflow.operators.membership import likely_matches
+from gaugeflow.operators.sizing import broadcast_if_small
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION, MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.lake import with_day_partition
@@ -90,7 +91,7 @@ def _values() -> Column:
 
 def _possible_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Drop the stored rows that can be ruled out without shuffling the lake."""
-    return prefiltered(stored.where(on_days_of(incoming)), incoming.select(*MESSAGE_KEY))
+    return likely_matches(stored.where(on_days_of(incoming)), incoming.select(*MESSAGE_KEY))
 
 
 def _keyed_readings(records: DataFrame, quarantine: ParquetTable) -> DataFrame:

@@ -1,5 +1,7 @@
 """Sizes by which jobs choose their strategy. These session settings never change a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -32,3 +34,17 @@ def slice_length(spark: SparkSession) -> timedelta:
     share_of_week = timedelta(weeks=1) / spark.sparkContext.defaultParallelism
     default = min(LONGEST_SLICE, share_of_week).seconds
     return timedelta(seconds=max(1, int(spark.conf.get(SLICE_SECONDS, str(default)))))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the block ends."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        elif earlier != value:
+            spark.conf.set(key, earlier)

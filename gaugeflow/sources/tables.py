@@ -14,6 +14,7 @@ from __future__ import annotations
 import threading
 from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Any
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeflow.settings import session_setting
 from gaugeflow.sources.files import Folder, is_own, new_name
 
 COMPRESSION = "zstd"
@@ -31,6 +33,10 @@ TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 REPLACED_SUFFIX = ".replaced"
 LONGEST_WRITE = timedelta(days=1)
 
+# A task that keeps a file open per partition needn't sort its rows. With more, it sorts the rest.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 64
+
 # Where a row is stored.
 PLACE = ["file", "row"]
 
@@ -169,9 +175,9 @@ class ParquetTable:
         """Write rows where readers of the table don't see them yet.
 
         Rebalancing gathers small partitions into one file each and splits large ones over many
-        tasks; turn it off for rows that are laid out well. ``rows_per_file=0`` lifts the table's
-        limit. Times are written in microseconds, by which filters can skip row groups, unless the
-        session has chosen a type.
+        tasks; turn it off for rows that are laid out well, which then stream into their files
+        without a sort. ``rows_per_file=0`` lifts the table's limit. Times are written in
+        microseconds, by which filters can skip row groups, unless the session has chosen a type.
         """
         name, settings = new_name(), rows.sparkSession.conf
         settings.set(TIMESTAMP_TYPE, settings.get(TIMESTAMP_TYPE, None) or "TIMESTAMP_MICROS")
@@ -180,7 +186,9 @@ class ParquetTable:
             rows = rows.hint("rebalance", *self.partition_by)
         limit = self.rows_per_file if rows_per_file is None else rows_per_file
         writer = rows.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", limit)
-        writer.parquet(f"{self.path}/_staging/{name}", compression=COMPRESSION)
+        unsorted = session_setting(rows.sparkSession, OPEN_FILES, str(OPEN_FILES_PER_TASK))
+        with nullcontext() if rebalance else unsorted:
+            writer.parquet(f"{self.path}/_staging/{name}", compression=COMPRESSION)
         return replace(self._list(f"{self.path}/_staging/{name}", [""]), staging=name)
 
     def publish(
