@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_of
+from gaugeflow.operators.sizing import is_small
 from gaugeflow.settings import broadcast_byte_limit, broadcast_row_limit
 
 WORDS = [f"_word_{number}" for number in range(8)]
@@ -26,6 +27,18 @@ def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _screened(rows, keys).where("_likely").drop("_likely")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match none of ``keys``. Only likely matches are ever shuffled.
+
+    Both tables are read more than once, so they should be stored or materialized.
+    """
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(*rows.columns)
+    screened = _screened(rows, keys)
+    cleared = screened.where("_likely").join(keys, keys.columns, "left_anti")
+    return screened.where("NOT _likely").unionByName(cleared).drop("_likely")
+
+
 def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with ``_likely``, which is false only for rows that match none of ``keys``."""
     spark, names = rows.sparkSession, keys.columns

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.functions.times import on_days_of
 from gaugeflow.messages.wire import decode_readings
-from gaugeflow.operators.membership import likely_matches
-from gaugeflow.operators.sizing import broadcast_if_small
+from gaugeflow.operators.membership import likely_matches, without_keys
 from gaugeflow.readings import has_key
 from gaugeflow.schemas import DAY_PARTITION, LOG_POSITION, MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from gaugeflow.sources.lake import with_day_partition
@@ -79,8 +78,7 @@ def upsert_corrections(
 
     updates = changes.where(F.col("action") == "updated")
     touched = contents.partitions_of(updates.select(F.inline("filed_under")))
-    corrected = broadcast_if_small(updates.select(*READING_KEY))
-    kept = touched.read().join(corrected, READING_KEY, "left_anti")
+    kept = without_keys(touched.read(), updates.select(*READING_KEY))
     lake.amend(touched, kept, added=with_day_partition(changes))
     return changes.select(*READING_COLUMNS, "action", "rows_replaced")
 

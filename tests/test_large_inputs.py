@@ -9,8 +9,9 @@ from gaugeflow.operators.membership import likely_matches
 from gaugeflow.plans.upkeep import merging
 from gaugeflow.settings import BROADCAST_ROW_LIMIT
 from gaugeflow.sources.lake import lake_table
+from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.tables import OPEN_FILES
-from tests.support import assert_rows, at, frame, lake_rows, reading
+from tests.support import assert_rows, at, frame, lake_rows, reading, records, wire
 
 
 @pytest.fixture
@@ -52,3 +53,18 @@ def test_merging_thins_out_the_lake_for_a_log_too_long_to_broadcast(spark, confi
     configure(BROADCAST_ROW_LIMIT, 10)
     stored, incoming = lake_rows(spark, fleet(3000)), lake_rows(spark, fleet(200))
     assert 200 <= merging._possible_matches(stored, incoming).count() < 260
+
+
+def test_many_corrections_leave_the_other_rows_unshuffled(spark, tmp_path, configure, lake):
+    configure(BROADCAST_ROW_LIMIT, 10)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = [reading(f"d{number}", at(), "v", number) for number in range(3000)]
+    stored.append(reading(None, at(), "v", 3000))
+    lake.publish(lake.stage(lake_rows(spark, stored).coalesce(1), rebalance=False))
+    log = records(spark, [wire(f"d{number}", at(), "v", -1) for number in range(200)])
+
+    merging.upsert_corrections(lake, log, quarantine_table(spark, str(tmp_path / "rejected")))
+    assert_rows(lake.read(), fleet(200, -1) + stored[200:])
+    files = [pq.ParquetFile(f"{lake.path}/{name}").read() for name in lake.contents().files]
+    in_place = max(files, key=len)["double_val"].to_pylist()
+    assert len(in_place) > 2700 and in_place == sorted(in_place)
