@@ -2,10 +2,11 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_of
 from gaugeflow.schemas import DAY_PARTITION, SERIES
+from gaugeflow.settings import session_setting, sort_row_limit
 from gaugeflow.sources.tables import PLACE, Contents, ParquetTable, Partition, partition_of
 
 COMPACTED_FILE_BYTES = 1024**3
@@ -24,6 +26,9 @@ FULL_ENOUGH = 0.75
 LAKE_ORDER = ("variable_id", "device_id", "event_time")
 INDEX_ORDER = ("variable_id", "event_time")
 
+# While this is on, Spark runs a union of single-task tables in one task.
+FUSED_UNIONS = "spark.sql.unionOutputPartitioning"
+
 
 class CompactionMismatch(RuntimeError):
     """The rewritten files don't hold as many rows as the old ones, so they were not published."""
@@ -86,13 +91,52 @@ def _merge_small_files(
         return None
 
     table, old = contents.table, replace(contents, scan=small, files=names).only(plan)
-    new = table.stage(_arranged(old, plan, sort_by), rebalance=False, rows_per_file=0)
+    new = _stage_sorted(old, plan, rows, sort_by)
     if _measure(table, new.scan)[2] != {partition: rows[partition] for partition in plan}:
         raise CompactionMismatch(f"compacting {table.path} changed its row counts")
     table.publish(new, removed=old)
     return new
 
 
+def _stage_sorted(
+    old: Contents, files: dict[Partition, int], rows: Counter[Partition], sort_by: Sequence[str]
+) -> Contents:
+    """Stage each partition's rows in order, in so many files.
+
+    A file with more rows than a task should sort is first written as runs: consecutive ranges of
+    the order, each sorted by a task of its own. Its writer then only streams through them.
+    """
+    table, limit = old.table, sort_row_limit(old.table.spark)
+
+    def stage(arranged: DataFrame) -> Contents:
+        return table.stage(arranged, rebalance=False, rows_per_file=0)
+
+    direct = {key: count for key, count in files.items() if rows[key] <= count * limit}
+    if direct == files:
+        return stage(_arranged(old, files, sort_by))
+
+    large = files.keys() - direct.keys()
+    run_counts = {key: files[key] * math.ceil(rows[key] / files[key] / limit) for key in large}
+    runs = stage(_arranged(old, run_counts, sort_by))
+    try:
+        parts = list(_concatenated(runs, files))
+        if direct:
+            parts.append(_arranged(old, direct, sort_by))
+        with session_setting(table.spark, FUSED_UNIONS, "false"):
+            return stage(reduce(DataFrame.unionByName, parts))
+    finally:
+        table.discard(runs)
+
+
+def _concatenated(runs: Contents, files: dict[Partition, int]) -> Iterator[DataFrame]:
+    """Each new file's rows as one task that reads its runs, whose names are in their order."""
+    for partition, of_partition in groupby(runs.files, partition_of):
+        names = list(of_partition)
+        file_of = {name: n * files[partition] // len(names) for n, name in enumerate(names)}
+        for _, of_file in groupby(names, file_of.get):
+            yield reduce(DataFrame.unionByName, map(runs.read_file, of_file)).coalesce(1)
+
+
 def _arranged(old: Contents, files: dict[Partition, int], sort_by: Sequence[str]) -> DataFrame:
     """The rows in order, with one task per new file.
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 GROUP_ROW_LIMIT = "spark.gaugeflow.groupRowLimit"
 BROADCAST_ROW_LIMIT = "spark.gaugeflow.broadcastRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.gaugeflow.broadcastByteLimit"
+SORT_ROW_LIMIT = "spark.gaugeflow.sortRowLimit"
 SLICE_SECONDS = "spark.gaugeflow.sliceSeconds"
 
 LONGEST_SLICE = timedelta(hours=6)
@@ -29,6 +30,11 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTE_LIMIT, str(64 * 1024**2)))
 
 
+def sort_row_limit(spark: SparkSession) -> int:
+    """About the most rows that one task sorts for a file; a larger file is sorted by several."""
+    return max(1, int(spark.conf.get(SORT_ROW_LIMIT, "2000000")))
+
+
 def slice_length(spark: SparkSession) -> timedelta:
     """Most time of one series that a task orders. By default, a week of it occupies every core."""
     share_of_week = timedelta(weeks=1) / spark.sparkContext.defaultParallelism

@@ -77,6 +77,11 @@ class Contents:
         places = [file.alias("file"), row.alias("row")] if with_places else []
         return self.scan.select(*self.table.schema.names, *places)
 
+    def read_file(self, name: str) -> DataFrame:
+        """The rows of one of the files, in the order in which they are stored."""
+        base = f"{self.table.path}/_staging/{self.staging}" if self.staging else self.table.path
+        return self.table._open(base, [name]).select(*self.table.schema.names)
+
     def partitions(self) -> set[Partition]:
         return set(map(partition_of, self.files))
 
@@ -215,7 +220,11 @@ class ParquetTable:
             self.root.create_json(f"_staging/{new_name()}.json", note)
             self._finish_swaps()
         for part in added:
-            part.table.root.delete_own(f"_staging/{part.staging}")
+            part.table.discard(part)
+
+    def discard(self, staged: Contents) -> None:
+        """Remove the folder in which this process staged these files."""
+        self.root.delete_own(f"_staging/{staged.staging}")
 
     def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
         self.publish(self.stage(rows), marks=marks)

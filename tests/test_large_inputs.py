@@ -1,13 +1,16 @@
 """What jobs sort and shuffle once their input is beyond the limits, which are set low here."""
 
+import random
+import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from gaugeflow.operators.membership import likely_matches
-from gaugeflow.plans.upkeep import merging
-from gaugeflow.settings import BROADCAST_ROW_LIMIT
+from gaugeflow.plans.upkeep import compaction, merging
+from gaugeflow.settings import BROADCAST_ROW_LIMIT, SORT_ROW_LIMIT
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.tables import OPEN_FILES
@@ -68,3 +71,42 @@ def test_many_corrections_leave_the_other_rows_unshuffled(spark, tmp_path, confi
     files = [pq.ParquetFile(f"{lake.path}/{name}").read() for name in lake.contents().files]
     in_place = max(files, key=len)["double_val"].to_pylist()
     assert len(in_place) > 2700 and in_place == sorted(in_place)
+
+
+@pytest.mark.parametrize("others", [[], [reading(None, None, None, None)] * 2])
+def test_compaction_sorts_large_days_in_runs_and_leaves_one_sorted_file(configure, lake, others):
+    configure(SORT_ROW_LIMIT, 250)
+    rows = [reading("a", at(days=n // 1000, seconds=n), "v", n) for n in range(2000)]
+    random.Random(0).shuffle(rows)
+    rows += others
+    for half in (rows[::2], rows[1::2]):
+        lake.append(lake_rows(lake.spark, half))
+    stage, largest = lake.stage, []
+
+    def observed(arranged, **layout):
+        staged = stage(arranged, **layout)
+        largest.append(max(staged.read_file(name).count() for name in staged.files))
+        return staged
+
+    with patch.object(lake, "stage", observed):
+        compaction.compact_days(lake)
+    assert largest[0] < 400 and largest[1:] == [1000]
+    assert_rows(lake.read(), rows)
+    days = lake.contents([(2026, 1, 1), (2026, 1, 2)]).files
+    values = [pq.ParquetFile(f"{lake.path}/{name}").read()["double_val"] for name in days]
+    assert [day.to_pylist() for day in values] == [[*range(1000)], [*range(1000, 2000)]]
+    assert len({re.search(r"part-\d+", name)[0] for name in days}) == 2
+    assert lake.root.matching("_staging/*") == []
+
+
+def test_compaction_deals_the_runs_of_one_key_evenly_over_its_files(configure, lake):
+    configure(SORT_ROW_LIMIT, 400)
+    chance = random.Random(0)
+    rows = [reading("busy", at(), "v", chance.random()) for _ in range(2000)]
+    for part in range(4):
+        lake.append(lake_rows(lake.spark, rows[part::4]))
+    size = sum(Path(lake.path, name).stat().st_size for name in lake.contents().files)
+    compaction.compact_days(lake, target_file_bytes=size // 2 + 1)
+    after = lake.contents()
+    assert [850 < after.read_file(name).count() < 1150 for name in after.files] == [True] * 2
+    assert_rows(lake.read(), rows)
