@@ -7,7 +7,7 @@ from gaugeflow.functions.numbers import finite_or_null, is_finite
 from gaugeflow.functions.times import HOUR, MILLISECOND, floor_time, on_days_of, utc_date
 from gaugeflow.messages.documents import with_search_fields
 from gaugeflow.messages.wire import decode_readings
-from gaugeflow.operators.sizing import prefiltered
+from gaugeflow.operators.membership import likely_matches
 from gaugeflow.readings import has_key, value_summary, with_range
 from gaugeflow.schemas import MESSAGE_KEY, READING_COLUMNS, READING_KEY, SERIES
 from gaugeflow.sources.scratch import materialize
@@ -96,7 +96,7 @@ def delivery_audit(records: DataFrame, readings: DataFrame, documents: DataFrame
     indexed = keys_of(with_search_fields(documents).where(may_match), F.lit(True).alias("index"))
     stored = in_lake.unionByName(indexed, allowMissingColumns=True)
     return (
-        prefiltered(stored, sent.select(*MESSAGE_KEY))
+        likely_matches(stored, sent.select(*MESSAGE_KEY))
         .unionByName(sent, allowMissingColumns=True)
         .groupBy(*READING_KEY)
         .agg(*(F.min(name).alias(name) for name in ("log_time", "lake", "index")))

@@ -1,5 +1,6 @@
 """What jobs sort and shuffle once their input is beyond the limits, which are set low here."""
 
+import json
 import random
 import re
 from pathlib import Path
@@ -9,10 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugeflow.operators.membership import likely_matches
+from gaugeflow.plans.quality.stores import delivery_audit
 from gaugeflow.plans.upkeep import compaction, merging
+from gaugeflow.schemas import READING_KEY
 from gaugeflow.settings import BROADCAST_ROW_LIMIT, SORT_ROW_LIMIT
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.quarantine import quarantine_table
+from gaugeflow.sources.snapshot import INDEX_DOC
 from gaugeflow.sources.tables import OPEN_FILES
 from tests.support import assert_rows, at, frame, lake_rows, reading, records, wire
 
@@ -110,3 +114,20 @@ def test_compaction_deals_the_runs_of_one_key_evenly_over_its_files(configure, l
     after = lake.contents()
     assert [850 < after.read_file(name).count() < 1150 for name in after.files] == [True] * 2
     assert_rows(lake.read(), rows)
+
+
+def test_the_audit_of_a_long_log_groups_few_rows_that_it_does_not_name(spark, configure):
+    configure(BROADCAST_ROW_LIMIT, 10)
+    sent = [wire(f"d{number}", at(), "v", 1) for number in range(3000)]
+    indexed = [(n, "iot-data-2026_01_01", json.dumps(sent[n])) for n in range(150, 3000)]
+    stored = lake_rows(spark, fleet(3000)[100:])
+    group_by, grouped = type(stored).groupBy, {}
+
+    def observed(rows, *keys):
+        grouped[tuple(map(str, keys))] = rows
+        return group_by(rows, *keys)
+
+    with patch.object(type(stored), "groupBy", observed):
+        audit = delivery_audit(records(spark, sent[:200]), stored, frame(spark, indexed, INDEX_DOC))
+    assert_rows(audit, [(at(), 200, 100, 50, 100)])
+    assert grouped[tuple(READING_KEY)].count() < 500
