@@ -4,9 +4,11 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,7 +16,10 @@ from gaugeflow.llm.batches import Rows, document_id, map_slices, readable_text
 
 TOKEN_BYTES = 4
 REMEMBERED_WORDS = 1_350_000
-WORDS_AT_ONCE = 2000
+WORDS_AT_ONCE = 128
+
+# A word that texts hardly ever hold, to stand between words that are encoded together.
+DIVIDER = b" \x01 "
 
 
 class Encoder:
@@ -22,6 +27,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
         self.tokenizer, self.known = tokenizer, known
+        (self.divider,) = self.whole([DIVIDER])
 
     def whole(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode() for text in texts]
@@ -32,17 +38,32 @@ class Encoder:
         # The words that came last are forgotten first, since frequent ones turn up early.
         while len(self.known) > REMEMBERED_WORDS:
             self.known.popitem()
-        parts = []
-        new: dict[bytes, bytearray] = {}
-        for text in texts:
-            words = text.split()
-            found = zip(words, list(map(self.known.get, words)))
-            parts.append([ids or new.setdefault(word, bytearray()) for word, ids in found])
-        waiting = iter(new)
-        while words := list(islice(waiting, WORDS_AT_ONCE)):
-            for word, ids in zip(words, self.whole(words)):
-                self.known[word] = new[word][:] = ids
-        return [b"".join(of_text) for of_text in parts]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        found = list(map(self.known.get, distinct))
+        waiting = (place for place, ids in enumerate(found) if ids is None)
+        while places := list(islice(waiting, WORDS_AT_ONCE)):
+            new = distinct[places].tolist()
+            for place, word, ids in zip(places, new, self._together(new)):
+                self.known[word] = found[place] = ids
+        of_words = pa.array(found, pa.large_binary()).take(numbered.indices)
+        of_texts = pa.ListArray.from_arrays(words.offsets, of_words)
+        return pc.binary_join(of_texts, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _together(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, from one text of them all: a text costs more to start than a word.
+
+        If the divider's id doesn't come exactly once per word, the words are encoded one by one.
+        """
+        if len(self.divider) == TOKEN_BYTES:
+            (joined,) = self.whole([DIVIDER.join([*words, b""])])
+            is_divider = np.frombuffer(joined, "<u4") == np.frombuffer(self.divider, "<u4")
+            ends = (np.flatnonzero(is_divider) * TOKEN_BYTES).tolist()
+            if len(ends) == len(words):
+                between = pairwise([-TOKEN_BYTES, *ends])
+                return [joined[last + TOKEN_BYTES : end] for last, end in between]
+        return self.whole(words)
 
 
 def tokenize_into_pieces(

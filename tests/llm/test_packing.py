@@ -4,6 +4,7 @@ import math
 import struct
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -87,6 +88,22 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, texts):
     assert encoder.word_by_word(encoded) == encoder.word_by_word(encoded) == encoder.whole(encoded)
 
 
+def test_new_words_reach_the_tokenizer_as_few_texts(tokenizer):
+    encoder, texts = Encoder(tokenizer, {}), [b" ".join(b"w%d," % n for n in range(1000))]
+    expected = encoder.whole(texts)
+    with patch.object(encoder, "whole", wraps=encoder.whole) as whole:
+        assert encoder.word_by_word(texts) == expected
+    assert sum(len(call.args[0]) for call in whole.call_args_list) <= 10
+
+
+@pytest.mark.parametrize(
+    "texts", [[], [""], ["a \x01 b\x01", "\x01c"], [" \xa0 \u0301e\x1c<|endoftext|> 's\n", ""]]
+)
+def test_dividers_and_words_without_ids_change_no_id(tokenizer, texts):
+    encoder, encoded = Encoder(tokenizer, {}), [text.encode() for text in texts]
+    assert encoder.word_by_word(encoded) == encoder.whole(encoded)
+
+
 def test_a_full_memory_of_words_changes_no_id(tokenizer, chance, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 10)
     encoder = Encoder(tokenizer, {})
