moving_statistics: hold less in each trailing-window task

Symptom: The trailing-window stage holds far more per task than any other stage, so it is the one that spills as the lake grows.
Evidence: It keeps two sorts at once, three wide rows per point. On 7.7 million readings its largest task held 285 MB, against 103 MB in the next largest stage.
Fix: Sort only the columns that the windows need, and take the number of tasks from a count of the readings, so that a task sorts about sortRowLimit rows at most. error_context_windows gets the narrower rows too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1544 -> 1483 s, shuffle 9.43 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7407 -> 6934 s, shuffle 57.14 -> 41.06 GB, spill 7.58 -> 0.03 GB, read 2.69 -> 2.70 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1208 -> 1044 MB; with hot keys, at 1 GB of input CPU 1463 -> 1476 s, shuffle 8.90 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -34,9 +34,15 @@ def even_slices(rows: DataFrame, position: str) -> Column:
     return F.call_function("div", F.col(position), F.lit(width))
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
-    """Shuffle rows into slices. Any number of ``look_around`` calls can then share that shuffle."""
-    return rows.withColumn(SLICE, slices).repartition(*keys, SLICE)
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], slices: Column, tasks: int | None = None
+) -> DataFrame:
+    """Shuffle rows into slices. Any number of ``look_around`` calls can then share that shuffle.
+
+    Without a number of ``tasks``, Spark chooses one by the rows' compressed size.
+    """
+    sliced = rows.withColumn(SLICE, slices)
+    return sliced.repartition(tasks, *keys, SLICE) if tasks else sliced.repartition(*keys, SLICE)
 
 
 @dataclass(frozen=True)

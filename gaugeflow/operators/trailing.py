@@ -1,5 +1,6 @@
 """Statistics over a trailing span of time, in linear time however many rows the span holds."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.columns import ColumnOrName
 from gaugeflow.functions.times import bucket_number, micros, micros_into_bucket
 from gaugeflow.operators.timeline import SLICE, in_slices
-from gaugeflow.settings import slice_length
+from gaugeflow.settings import slice_length, sort_tasks
 
 
 def _added(one: ColumnOrName, other: ColumnOrName) -> Column:
@@ -24,6 +25,9 @@ STATISTICS = {
     "window_max": (F.max, F.max, F.greatest),
 }
 
+# A row and its copy are sorted for the ends of blocks, and the row again for their starts.
+SORTED_PER_ROW = 3
+
 
 def with_trailing_stats(
     rows: DataFrame,
@@ -31,6 +35,7 @@ def with_trailing_stats(
     length: timedelta,
     time: str = "event_time",
     value: str = "value",
+    expected_rows: int = 0,
 ) -> DataFrame:
     """Add ``window_points``, ``window_mean``, ``window_min`` and ``window_max``.
 
@@ -41,44 +46,59 @@ def with_trailing_stats(
     cut into blocks as long as the window, every window is the end of one block plus the start of
     the next, and both are running aggregates. They run in slices of the blocks, so a long window
     spreads over as many tasks as a short one.
+
+    A task holds both sorts at once, so their rows are kept narrow: a time travels only as its slice
+    and offset, and a row's copy in the next block carries nothing but its ``_inherited`` value.
+    Given the ``expected_rows``, tasks are added until each stays within the limit for sorting.
     """
-    block, step = [*keys, "_block"], slice_length(rows.sparkSession)
+    step = slice_length(rows.sparkSession)
+    slices_per_block = F.lit(math.ceil(length / step))
     feeds = F.when(F.col(value).isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
-    placed = rows.withColumn("_ahead", F.explode(feeds)).withColumns(
-        {
-            "_block": bucket_number(time, length) + F.col("_ahead"),
-            "_offset": micros_into_bucket(time, length),
-            "_own": F.when(F.col("_ahead") == 0, F.col(value)),
-            "_inherited": F.when(F.col("_ahead") == 1, F.col(value)),
-        }
+    carried = [name for name in rows.columns if name not in (*keys, time)]
+    placed = rows.withColumn("_ahead", F.explode(feeds)).select(
+        *keys,
+        (bucket_number(time, length) + F.col("_ahead")).alias("_block"),
+        micros_into_bucket(time, length).alias("_offset"),
+        F.when(F.col("_ahead") == 1, F.col(value)).alias("_inherited"),
+        *(F.when(F.col("_ahead") == 0, F.col(name)).alias(name) for name in carried),
     )
-    placed = in_slices(placed, block, F.floor(F.col("_offset") / micros(step)))
+    slices = F.col("_block") * slices_per_block + F.floor(F.col("_offset") / micros(step))
+    tasks = sort_tasks(rows.sparkSession, SORTED_PER_ROW * expected_rows)
+    placed = in_slices(placed, keys, slices, tasks).drop("_block")
+    block = F.call_function("div", F.col(SLICE) - F.pmod(SLICE, slices_per_block), slices_per_block)
 
-    inside, so_far = Window.partitionBy(*block, SLICE), (Window.unboundedPreceding, 0)
+    inside, so_far = Window.partitionBy(*keys, SLICE), (Window.unboundedPreceding, 0)
     up_to_row = inside.orderBy("_offset").rangeBetween(*so_far)
-    after_row = inside.orderBy(F.desc("_offset"), "_ahead").rowsBetween(*so_far)
+    backwards = inside.orderBy(F.desc("_offset"), F.asc_nulls_first("_inherited"))
+    after_row = backwards.rowsBetween(*so_far)
     tails, windows = {}, {}
     for name, (measure, _, join) in STATISTICS.items():
         tails[name] = measure("_inherited").over(after_row)
-        windows[name] = join(name, measure("_own").over(up_to_row))
-    totals = placed.withColumns(tails).where(F.col("_ahead") == 0).withColumns(windows)
+        windows[name] = join(name, measure(value).over(up_to_row))
+    totals = placed.withColumns(tails).where(F.col("_inherited").isNull()).withColumns(windows)
     if step < length:
-        totals = totals.join(_of_other_slices(placed, block), [*block, SLICE], "left").withColumns(
+        others = _of_other_slices(placed, keys, block, value)
+        totals = totals.join(others, [*keys, SLICE], "left").withColumns(
             {name: join(name, f"_{name}") for name, (_, _, join) in STATISTICS.items()}
         )
+    moment = F.timestamp_micros(block * micros(length) + F.col("_offset"))
     mean = F.try_divide("window_sum", "window_points").alias("window_mean")
-    return totals.select(*rows.columns, "window_points", mean, "window_min", "window_max")
+    return totals.withColumn(time, moment).select(
+        *rows.columns, "window_points", mean, "window_min", "window_max"
+    )
 
 
-def _of_other_slices(placed: DataFrame, block: Sequence[str]) -> DataFrame:
+def _of_other_slices(
+    placed: DataFrame, keys: Sequence[str], block: Column, value: str
+) -> DataFrame:
     """Per slice, the statistics of the whole slices that lie inside all of its rows' windows."""
-    slices, before = Window.partitionBy(*block), (Window.unboundedPreceding, -1)
+    slices, before = Window.partitionBy(*keys, block), (Window.unboundedPreceding, -1)
     earlier = slices.orderBy(SLICE).rowsBetween(*before)
     later = slices.orderBy(F.desc(SLICE)).rowsBetween(*before)
     summaries, merged = [], []
     for name, (measure, merge, join) in STATISTICS.items():
         own, inherited = f"own_{name}", f"inherited_{name}"
-        summaries += [measure("_own").alias(own), measure("_inherited").alias(inherited)]
+        summaries += [measure(value).alias(own), measure("_inherited").alias(inherited)]
         both = join(merge(inherited).over(later), merge(own).over(earlier))
         merged.append(both.alias(f"_{name}"))
-    return placed.groupBy(*block, SLICE).agg(*summaries).select(*block, SLICE, *merged)
+    return placed.groupBy(*keys, SLICE).agg(*summaries).select(*keys, SLICE, *merged)

@@ -29,7 +29,7 @@ def moving_stats(readings: DataFrame, length: timedelta = 6 * HOUR) -> DataFrame
     rate = (F.col("value") - F.col("previous_value")) / elapsed("previous_time", "event_time", HOUR)
     rated = paired.select(*READING_KEY, "value", rate.alias("change_per_hour"))
     moving = [F.col(f"window_{name}").alias(f"moving_{name}") for name in ("mean", "min", "max")]
-    return with_trailing_stats(rated, SERIES, length).select(
+    return with_trailing_stats(rated, SERIES, length, expected_rows=readings.count()).select(
         *READING_KEY, "value", "window_points", *moving, "change_per_hour"
     )
 

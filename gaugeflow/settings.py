@@ -1,5 +1,6 @@
 """Sizes by which jobs choose their strategy. These session settings never change a result."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -35,6 +36,13 @@ def sort_row_limit(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(SORT_ROW_LIMIT, "2000000")))
 
 
+def sort_tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to sort so many rows within that limit, and no fewer than any shuffle has."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    usual = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(rows / sort_row_limit(spark)))
+
+
 def slice_length(spark: SparkSession) -> timedelta:
     """Most time of one series that a task orders. By default, a week of it occupies every core."""
     share_of_week = timedelta(weeks=1) / spark.sparkContext.defaultParallelism

@@ -25,8 +25,8 @@ QUERIES = ready_made_queries()
 def plan(capsys, configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
 
-    def explained(rows):
-        rows.explain()
+    def explained(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -109,6 +109,12 @@ def test_no_window_orders_all_points_of_a_device(spark, awkward_dir, plan, monke
     assert "Cartesian" not in text and "NestedLoop" not in text and "Python" not in text
 
 
+def test_moving_statistics_shuffle_and_sort_narrow_rows(spark, awkward_dir, plan):
+    text = plan(QUERIES["moving_statistics"](spark, awkward_dir), "formatted")
+    steps = re.findall(r"\) (Exchange|Sort)\nInput \[(\d+)\]: .*_offset", text)
+    assert steps == [("Exchange", "7"), ("Sort", "7"), ("Sort", "10")]
+
+
 @pytest.mark.parametrize("name", ["top_devices_daily", "index_top_terms", "series_sample"])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES[name](spark, awkward_dir)))

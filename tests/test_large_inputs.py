@@ -11,6 +11,7 @@ import pytest
 
 from gaugeflow.operators.membership import likely_matches
 from gaugeflow.plans.quality.stores import delivery_audit
+from gaugeflow.plans.series.smoothing import moving_stats
 from gaugeflow.plans.upkeep import compaction, merging
 from gaugeflow.schemas import READING_KEY
 from gaugeflow.settings import BROADCAST_ROW_LIMIT, SORT_ROW_LIMIT
@@ -116,6 +117,13 @@ def test_compaction_deals_the_runs_of_one_key_evenly_over_its_files(configure, l
     assert_rows(lake.read(), rows)
 
 
+@pytest.mark.parametrize("count, tasks", [(10, 8), (1000, 10), (3000, 30)])
+def test_moving_statistics_get_more_tasks_for_more_readings(spark, configure, count, tasks):
+    configure(SORT_ROW_LIMIT, 300)
+    rows = lake_rows(spark, [reading("busy", at(hour), "v", 1) for hour in range(count)])
+    assert moving_stats(rows).rdd.getNumPartitions() == tasks
+
+
 def test_the_audit_of_a_long_log_groups_few_rows_that_it_does_not_name(spark, configure):
     configure(BROADCAST_ROW_LIMIT, 10)
     sent = [wire(f"d{number}", at(), "v", 1) for number in range(3000)]

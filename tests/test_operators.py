@@ -109,6 +109,23 @@ def test_trailing_window_excludes_its_start_and_includes_its_end(spark, configur
     assert_rows(with_trailing_stats(frame(spark, rows, TIMED), ["key"], 2 * HOUR), expected)
 
 
+@pytest.mark.parametrize("slice_seconds", [21_600, 2000])
+def test_trailing_window_keeps_repeats_nulls_and_other_columns(spark, configure, slice_seconds):
+    configure(SLICE_SECONDS, slice_seconds)
+    before_epoch = at(days=-20455, microseconds=1)
+    expected = [
+        ("a", at(1), 1.0, "first", 2, 2.0, 1.0, 3.0),
+        ("a", at(1), 3.0, "repeat", 2, 2.0, 1.0, 3.0),
+        ("a", at(3, microseconds=-1), None, "probe", 2, 2.0, 1.0, 3.0),
+        ("a", at(3), 8.0, None, 1, 8.0, 8.0, 8.0),
+        ("a", None, 7.0, "no time", 1, 7.0, 7.0, 7.0),
+        (None, before_epoch, 5.0, "no key", 1, 5.0, 5.0, 5.0),
+    ]
+    rows = frame(spark, [row[:4] for row in expected], f"{TIMED}, note string")
+    assert_rows(with_trailing_stats(rows, ["key"], 2 * HOUR), expected)
+    assert_rows(with_trailing_stats(rows.limit(0), ["key"], 2 * HOUR), [])
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_as_of_join_takes_the_version_in_force(spark, configure, broadcast_limit):
     configure(BROADCAST_ROW_LIMIT, broadcast_limit)
