@@ -81,18 +81,21 @@ def _merge_small_files(
     contents: Contents, sort_by: Sequence[str], target_file_bytes: int
 ) -> Contents | None:
     """One pass. Returns the files as they were staged, or None if no partition would get fewer."""
-    if max(_file_counts(contents.files).values(), default=0) < 2:
+    crowded = [partition for partition, count in _file_counts(contents.files).items() if count > 1]
+    if not crowded:
         return None
-    small = contents.scan.where(F.col("_metadata.file_size") < FULL_ENOUGH * target_file_bytes)
-    names, sizes, rows = _measure(contents.table, small)
+    full_bytes = FULL_ENOUGH * target_file_bytes
+    small = contents.scan.where(F.col("_metadata.file_size") < full_bytes)
+    names, sizes = _measure(contents.only(crowded), full_bytes)
     wanted = {partition: math.ceil(size / target_file_bytes) for partition, size in sizes.items()}
     plan = {key: wanted[key] for key, count in _file_counts(names).items() if wanted[key] < count}
     if not plan:
         return None
 
     table, old = contents.table, replace(contents, scan=small, files=names).only(plan)
+    rows = old.row_counts()
     new = _stage_sorted(old, plan, rows, sort_by)
-    if _measure(table, new.scan)[2] != {partition: rows[partition] for partition in plan}:
+    if new.row_counts() != rows:
         raise CompactionMismatch(f"compacting {table.path} changed its row counts")
     table.publish(new, removed=old)
     return new
@@ -160,17 +163,13 @@ def _file_counts(names: Iterable[str]) -> Counter[Partition]:
     return Counter(map(partition_of, names))
 
 
-def _measure(
-    table: ParquetTable, scan: DataFrame
-) -> tuple[tuple[str, ...], Counter[Partition], Counter[Partition]]:
-    """The files' names, and their bytes and rows per partition. Tasks read only the footers."""
-    names, sizes, rows = [], Counter(), Counter()
-    files = scan.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    for uri, size, count in files.collect():
-        names.append(table.file_name(uri))
-        sizes[partition_of(names[-1])] += size
-        rows[partition_of(names[-1])] += count
-    return tuple(names), sizes, rows
+def _measure(contents: Contents, full_bytes: float) -> tuple[tuple[str, ...], Counter[Partition]]:
+    """The small files' names and their bytes per partition. One of no bytes may be unfinished."""
+    small = {name: size for name, size in contents.sizes().items() if 0 < size < full_bytes}
+    sizes = Counter()
+    for name, size in small.items():
+        sizes[partition_of(name)] += size
+    return tuple(small), sizes
 
 
 def _with_partition_numbers(

@@ -1,7 +1,7 @@
 """Sizes by which jobs choose their strategy. These session settings never change a result."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -50,6 +50,11 @@ def slice_length(spark: SparkSession) -> timedelta:
     return timedelta(seconds=max(1, int(spark.conf.get(SLICE_SECONDS, str(default)))))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, for settings that jobs in its other threads must not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting of the session until the block ends."""

@@ -1,6 +1,7 @@
 """Listing, moving and small control files, on whichever file system Spark is set up for."""
 
 import json
+import posixpath
 import threading
 import time
 import uuid
@@ -56,6 +57,12 @@ class Folder:
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of each file in a folder, without those that readers take as hidden."""
+        listed = self._fs.listStatus(self._resolve(folder))
+        found = ((status.getPath().getName(), status.getLen()) for status in listed)
+        return {posixpath.join(folder, name): size for name, size in found if name[0] not in "_."}
+
     def move(self, name: str, target_path: str) -> None:
         """Rename a file, unless it has gone already, so that a repeated move does no harm."""
         source, target = self._resolve(name), self._hadoop_path(target_path)

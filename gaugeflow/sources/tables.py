@@ -12,7 +12,7 @@ Replaced files are deleted only if this process wrote them. All others are kept
 from __future__ import annotations
 
 import threading
-from collections import ChainMap
+from collections import ChainMap, Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.settings import session_setting
+from gaugeflow.settings import session_setting, session_with
 from gaugeflow.sources.files import Folder, is_own, new_name
 
 COMPRESSION = "zstd"
@@ -37,6 +37,15 @@ LONGEST_WRITE = timedelta(days=1)
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES_PER_TASK = 64
 
+# Only Spark's newer Parquet reader answers counts from footers, and it has no ``_metadata`` column.
+FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+# Left to itself, Spark looks up each file of a long list in a task of its own.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Where a row is stored.
 PLACE = ["file", "row"]
 
@@ -71,6 +80,11 @@ class Contents:
     def __bool__(self) -> bool:
         return bool(self.files)
 
+    @property
+    def path(self) -> str:
+        """The folder to which the files' names are relative."""
+        return f"{self.table.path}/_staging/{self.staging}" if self.staging else self.table.path
+
     def read(self, with_places: bool = False) -> DataFrame:
         """The rows; on request with ``file`` and ``row``, which tell even equal rows apart."""
         file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
@@ -79,8 +93,26 @@ class Contents:
 
     def read_file(self, name: str) -> DataFrame:
         """The rows of one of the files, in the order in which they are stored."""
-        base = f"{self.table.path}/_staging/{self.staging}" if self.staging else self.table.path
-        return self.table._open(base, [name]).select(*self.table.schema.names)
+        return self.table._open(self.path, [name]).select(*self.table.schema.names)
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file, from one listing per partition."""
+        root, found = Folder(self.table.spark, self.path), {}
+        for folder in {name.rpartition("/")[0] for name in self.files}:
+            found |= root.sizes(folder)
+        return {name: found[name] for name in self.files if name in found}
+
+    def row_counts(self) -> Counter[Partition]:
+        """The rows that these files hold in each partition. Tasks read only the footers."""
+        if not self:
+            return Counter()
+        table, cores = self.table, self.table.spark.sparkContext.defaultParallelism
+        spark = session_with(table.spark, FOOTER_COUNTS | {LISTING_TASKS: str(cores)})
+        reader = spark.read.schema(table.schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in self.files))
+        as_text = [F.col(name).cast("string") for name in table.partition_by]
+        counts = rows.groupBy(*table.partition_by).count().select(*as_text, "count")
+        return Counter({as_partition(values): count for *values, count in counts.collect()})
 
     def partitions(self) -> set[Partition]:
         return set(map(partition_of, self.files))

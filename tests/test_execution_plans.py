@@ -11,12 +11,13 @@ from gaugeflow.messages.raw import normalize
 from gaugeflow.messages.wire import decode_readings, encode_readings
 from gaugeflow.plans.dashboards.lookups import range_scan
 from gaugeflow.plans.search.hits import in_indexes, search, with_terms
-from gaugeflow.plans.upkeep import index_repair
+from gaugeflow.plans.upkeep import compaction, index_repair
 from gaugeflow.plans.upkeep.queries import restore_indexes, restore_lake
 from gaugeflow.readings import measurements
+from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.snapshot import Snapshot
-from tests.support import at
+from tests.support import at, lake_rows, reading
 
 QUERIES = ready_made_queries()
 
@@ -82,6 +83,23 @@ def test_index_repair_reads_only_the_retained_documents(
     assert len(scans) == 3 and all("GreaterThanOrEqual(event_time" in scan for scan in scans)
 
 
+def test_compaction_counts_only_the_files_that_it_swaps_and_only_by_their_footers(
+    spark, tmp_path, plan, monkeypatch
+):
+    lake = lake_table(spark, str(tmp_path / "lake"))
+    for day in (0, 0, 0, 1):
+        lake.append(lake_rows(spark, [reading("a", at(days=day), "v", 1)]))
+    collect, counts = type(spark.range(0)).collect, []
+
+    def record(rows):
+        counts.append(("PushedAggregation: [COUNT(*)]" in plan(rows), len(rows.inputFiles())))
+        return collect(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", record)
+    compaction.compact_days(lake)
+    assert counts == [(True, 3), (True, 1)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -26,6 +26,7 @@ from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.logs import KafkaLog, from_kafka
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.snapshot import DEVICE_SETTING, INDEX_DOC
+from gaugeflow.sources.tables import ParquetTable
 from tests.support import (
     NAN,
     assert_rows,
@@ -137,6 +138,39 @@ def test_compaction_publishes_nothing_if_rows_went_missing(lake):
     assert lake.read().count() == 2
 
 
+def test_row_counts_cover_nulls_and_repeats_of_just_the_listed_files(lake):
+    assert lake.contents().row_counts() == {}
+    lake.rows_per_file = 1
+    store(lake, [reading("a", at(), "v", NAN)] * 40 + [NULL_ROW] * 2)
+    listed = lake.contents()
+    store(lake, [reading("later", at(), "v", 1)])
+    assert listed.row_counts() == {("2026", "1", "1"): 40, (None, None, None): 2}
+    assert lake.contents().read(with_places=True).count() == 43
+
+
+@pytest.mark.parametrize("partition_by, files", [(["name"], 3), ([], 1)])
+def test_compaction_takes_any_partition_names_or_none(spark, tmp_path, partition_by, files):
+    table = ParquetTable(spark, str(tmp_path / "a table"), "id int, name string", partition_by)
+    rows = [(1, "a b/c=%20*"), (2, "007"), (None, None)]
+    for _ in range(2):
+        table.append(frame(spark, rows, table.schema))
+    compaction.compact(table, ["id"])
+    assert_rows(table.read(), rows * 2)
+    assert len(table.contents().files) == files
+
+
+def test_compaction_merges_files_without_rows_and_spares_unfinished_ones(lake):
+    rows = [reading("a", at(), "v", 1)]
+    for _ in range(2):
+        store(lake, rows)
+    stored = Path(lake.path, lake.contents().files[0])
+    pq.write_table(pq.ParquetFile(stored).read().slice(0, 0), stored.with_name("no-rows.parquet"))
+    stored.with_name("unfinished.parquet").touch()
+    compaction.compact_days(lake)
+    assert_rows(lake.read(), rows * 2)
+    assert stored.with_name("unfinished.parquet").exists() and len(lake.contents().files) == 2
+
+
 def test_replay_adds_only_missing_keys_once(spark, lake, quarantine):
     stored = [reading("a", at(), "v", 1, filed_under=at(days=5))] * 2
     store(lake, stored)
