resample_to_grid: shuffle the readings once

Symptom: Resampling 0.07 GB of readings wrote 378 MB of shuffle and read 561 MB.
Evidence: Every point was shuffled to drop repeats (168 MB) and again into slices of time (183 MB), and the second shuffle was read twice, once only to summarize the slices.
Fix: Shuffle readings straight into their slices and drop repeats in the sort that is needed there anyway. A scan beforehand finds each slice's first point and size, so that an oversized slice is still collapsed before it meets in one task and the number of tasks follows the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1066 -> 800 s, shuffle 3.99 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.89 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 4309 -> 3522 s, shuffle 24.37 -> 11.94 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 5.38 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 834 -> 941 s, shuffle 3.72 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.97 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -95,15 +95,23 @@ def greatest_before(value: ColumnOrName) -> Lookup:
 
 
 def look_around(
-    rows: DataFrame, keys: Sequence[str], order: str = "event_time", **lookups: Lookup
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str = "event_time",
+    summarized_by: DataFrame | None = None,
+    **lookups: Lookup,
 ) -> DataFrame:
     """Add one column per lookup, e.g. ``look_around(points, SERIES, before=previous("value"))``.
 
     Keys and ``order`` must be non-null and together unique. ``order`` is a time, unless the rows
     come from ``in_slices`` with slices that don't decrease along it.
+
+    The slices are read a second time for their summaries, unless ``summarized_by`` has one row to
+    stand for each slice. For ``following`` values that are never null, that is its first row.
     """
+    values = {f"_{name}": as_column(at.value) for name, at in lookups.items()}
     sliced = rows if SLICE in rows.columns else in_slices(rows, keys, time_slices(rows, order))
-    sliced = sliced.withColumns({f"_{name}": as_column(at.value) for name, at in lookups.items()})
+    sliced = sliced.withColumns(values)
 
     within_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
     across_slices = Window.partitionBy(*keys).orderBy(SLICE)
@@ -116,7 +124,12 @@ def look_around(
         beyond_edges.append(lookup.scan(value, across_slices).alias(beyond))
         answers.append(lookup.combine(F.col(inside), F.col(beyond)).alias(name))
 
+    if summarized_by is None:
+        per_slice = sliced.groupBy(*keys, SLICE).agg(*summaries)
+    else:
+        per_slice = summarized_by.withColumns(values)
+
     # The join comes after the window, whose order it can use without sorting again.
     scanned = sliced.select("*", *inside_edges)
-    edges = sliced.groupBy(*keys, SLICE).agg(*summaries).select(*keys, SLICE, *beyond_edges)
+    edges = per_slice.select(*keys, SLICE, *beyond_edges)
     return scanned.join(edges, [*keys, SLICE], "left").select(*rows.columns, *answers)

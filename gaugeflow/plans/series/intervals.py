@@ -19,9 +19,19 @@ from gaugeflow.functions.times import (
     shifted,
     utc_date,
 )
-from gaugeflow.operators.timeline import following, look_around, previous
-from gaugeflow.readings import points, points_of
-from gaugeflow.schemas import DEVICE, SERIES
+from gaugeflow.operators.sizing import broadcast_if_small
+from gaugeflow.operators.timeline import (
+    SLICE,
+    following,
+    in_slices,
+    look_around,
+    previous,
+    time_slices,
+)
+from gaugeflow.readings import measurements, points, points_of
+from gaugeflow.schemas import DEVICE, READING_KEY, SERIES
+from gaugeflow.settings import group_row_limit, sort_tasks
+from gaugeflow.sources.scratch import materialize
 
 JOULES_PER_KWH = 3_600_000
 
@@ -34,9 +44,7 @@ def resample(
     Each point fills the grid times up to the next point. Gaps longer than ``max_gap`` stay empty,
     so an outage is never drawn as a line.
     """
-    spans = look_around(
-        points(readings), SERIES, next_time=following("event_time"), next_value=following("value")
-    )
+    spans = _points_with_next(readings)
     bridged = follows_within("event_time", "next_time", max_gap)
     reach = F.when(bridged, shifted("next_time", -MICROSECOND)).otherwise(F.col("event_time"))
     first = bucket_number(shifted("event_time", step - MICROSECOND), step)
@@ -52,6 +60,43 @@ def resample(
     )
 
 
+def _points_with_next(readings: DataFrame) -> DataFrame:
+    """The points, each with its series' ``next_time`` and ``next_value``.
+
+    Readings are shuffled once, straight into their slices. A scan beforehand finds each slice's
+    first point, which is all that earlier slices need of it, and its size. An oversized slice, such
+    as a stuck clock leaves, is reduced to its points before it goes to one task. Other repeats
+    reach the sort, so the number of tasks follows the readings and not the points.
+    """
+    spark, slice_key = readings.sparkSession, [*SERIES, SLICE]
+    usable = measurements(readings).select(*READING_KEY, "double_val")
+    slices = time_slices(usable, "event_time")
+    placed = usable.withColumn(SLICE, slices)
+    firsts = materialize(_first_points(placed))
+    total, largest = firsts.agg(F.sum("readings"), F.max("readings")).fillna(0).first()
+    limit = group_row_limit(spark)
+    if largest > limit:
+        oversized = broadcast_if_small(firsts.where(F.col("readings") > limit).select(*slice_key))
+        reduced = points(placed.join(oversized, slice_key, "left_semi").drop(SLICE))
+        others = placed.join(oversized, slice_key, "left_anti").drop(SLICE)
+        usable = others.unionByName(reduced.withColumnRenamed("value", "double_val"))
+    return look_around(
+        points(in_slices(usable, SERIES, slices, sort_tasks(spark, total, per_task=limit))),
+        SERIES,
+        summarized_by=firsts,
+        next_time=following("event_time"),
+        next_value=following("value"),
+    )
+
+
+def _first_points(placed: DataFrame) -> DataFrame:
+    """Each slice's earliest time, the greatest ``value`` then, and its number of ``readings``."""
+    first = F.min(F.struct("event_time", F.negate("double_val").alias("negated"))).alias("first")
+    found = placed.groupBy(*SERIES, SLICE).agg(first, F.count("*").alias("readings"))
+    value = F.negate("first.negated").alias("value")
+    return found.select(*SERIES, SLICE, "first.event_time", value, "readings")
+
+
 def daily_energy(
     readings: DataFrame, variable: str = "power", max_hold: timedelta = 3 * HOUR
 ) -> DataFrame:

@@ -7,7 +7,7 @@ redelivery repeats rows. Each view settles these once, so that all reports agree
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import all_present, folded
@@ -15,7 +15,8 @@ from gaugeflow.functions.numbers import clamp, is_finite
 from gaugeflow.functions.times import floor_time, shifted
 from gaugeflow.operators.as_of import as_of_join
 from gaugeflow.operators.sizing import broadcast_if_small
-from gaugeflow.schemas import DEVICE, MESSAGE_KEY, READING_KEY
+from gaugeflow.operators.timeline import SLICE
+from gaugeflow.schemas import DEVICE, MESSAGE_KEY, READING_KEY, SERIES
 
 # The five variables that most devices send, and the values between which they normally stay.
 NOMINAL_RANGES = {
@@ -44,8 +45,17 @@ def measurements(readings: DataFrame) -> DataFrame:
 
 
 def points(readings: DataFrame) -> DataFrame:
-    """One ``value`` per series and time, the greatest finite one, so repeats change nothing."""
-    return measurements(readings).groupBy(*READING_KEY).agg(F.max("double_val").alias("value"))
+    """One ``value`` per series and time, the greatest finite one, so repeats change nothing.
+
+    Readings from ``in_slices`` stay in their slices, in an order that ``look_around`` can share.
+    """
+    usable = measurements(readings)
+    if SLICE not in readings.columns:
+        return usable.groupBy(*READING_KEY).agg(F.max("double_val").alias("value"))
+    greatest_first = Window.partitionBy(*SERIES, SLICE).orderBy("event_time", F.desc("double_val"))
+    repeats = F.lag("event_time").over(greatest_first).eqNullSafe(F.col("event_time"))
+    distinct = usable.withColumn("_repeats", repeats).where(~F.col("_repeats"))
+    return distinct.select(*READING_KEY, F.col("double_val").alias("value"), SLICE)
 
 
 def of_variable(readings: DataFrame, variable: str) -> DataFrame:

@@ -36,11 +36,11 @@ def sort_row_limit(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(SORT_ROW_LIMIT, "2000000")))
 
 
-def sort_tasks(spark: SparkSession, rows: int) -> int:
-    """Enough tasks to sort so many rows within that limit, and no fewer than any shuffle has."""
+def sort_tasks(spark: SparkSession, rows: int, per_task: int | None = None) -> int:
+    """Tasks to sort so many rows within that limit or another; no fewer than any shuffle has."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     usual = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(usual, math.ceil(rows / sort_row_limit(spark)))
+    return max(usual, math.ceil(rows / (per_task or sort_row_limit(spark))))
 
 
 def slice_length(spark: SparkSession) -> timedelta:

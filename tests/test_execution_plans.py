@@ -133,6 +133,13 @@ def test_moving_statistics_shuffle_and_sort_narrow_rows(spark, awkward_dir, plan
     assert steps == [("Exchange", "7"), ("Sort", "7"), ("Sort", "10")]
 
 
+def test_resampling_shuffles_and_sorts_the_readings_once(spark, awkward_dir, plan):
+    text = plan(QUERIES["resample_to_grid"](spark, awkward_dir))
+    above_scan, _, other_side = text.partition("FileScan")
+    assert (above_scan.count("- Exchange"), above_scan.count("- Sort [")) == (1, 1)
+    assert "FileScan" not in other_side
+
+
 @pytest.mark.parametrize("name", ["top_devices_daily", "index_top_terms", "series_sample"])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES[name](spark, awkward_dir)))

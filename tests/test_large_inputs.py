@@ -11,10 +11,11 @@ import pytest
 
 from gaugeflow.operators.membership import likely_matches
 from gaugeflow.plans.quality.stores import delivery_audit
+from gaugeflow.plans.series import intervals
 from gaugeflow.plans.series.smoothing import moving_stats
 from gaugeflow.plans.upkeep import compaction, merging
 from gaugeflow.schemas import READING_KEY
-from gaugeflow.settings import BROADCAST_ROW_LIMIT, SORT_ROW_LIMIT
+from gaugeflow.settings import BROADCAST_ROW_LIMIT, GROUP_ROW_LIMIT, SORT_ROW_LIMIT
 from gaugeflow.sources.lake import lake_table
 from gaugeflow.sources.quarantine import quarantine_table
 from gaugeflow.sources.snapshot import INDEX_DOC
@@ -124,6 +125,24 @@ def test_moving_statistics_get_more_tasks_for_more_readings(spark, configure, co
     assert moving_stats(rows).rdd.getNumPartitions() == tasks
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_resampling_collapses_a_stuck_clock_ahead_of_its_sort(spark, configure, broadcast_limit):
+    configure(GROUP_ROW_LIMIT, 100)
+    configure(BROADCAST_ROW_LIMIT, broadcast_limit)
+    rows = fleet(5) + [reading("stuck", at(), "v", number) for number in range(1000)]
+    with patch.object(intervals, "in_slices", wraps=intervals.in_slices) as in_slices:
+        grid = intervals.resample(lake_rows(spark, rows))
+    assert in_slices.call_args.args[0].count() == 6
+    others = [(f"d{number}", "v", at(), 1.0, 1.0) for number in range(5)]
+    assert_rows(grid, [*others, ("stuck", "v", at(), 999.0, 999.0)])
+
+
+def test_resampling_adds_tasks_for_repeated_readings(spark, configure):
+    configure(GROUP_ROW_LIMIT, 100)
+    grids = [intervals.resample(lake_rows(spark, fleet(1000) * copies)) for copies in (1, 2)]
+    assert [grid.rdd.getNumPartitions() for grid in grids] == [10, 20]
+
+
 def test_the_audit_of_a_long_log_groups_few_rows_that_it_does_not_name(spark, configure):
     configure(BROADCAST_ROW_LIMIT, 10)
     sent = [wire(f"d{number}", at(), "v", 1) for number in range(3000)]

@@ -6,8 +6,10 @@ import pytest
 from gaugeflow.functions.times import MINUTE, Period
 from gaugeflow.plans.health.drift import drift_slopes
 from gaugeflow.plans.series import queries
+from gaugeflow.plans.series.intervals import resample
 from gaugeflow.plans.series.smoothing import smooth_exponentially
-from tests.support import NAN, assert_rows, at, lake_rows, points_in, reading, rows_of
+from gaugeflow.settings import GROUP_ROW_LIMIT, SLICE_SECONDS
+from tests.support import INF, NAN, assert_rows, at, lake_rows, points_in, reading, rows_of
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -61,6 +63,22 @@ def test_smoothing_leaves_a_constant_series_exactly_as_it_is(spark):
     assert set(rows_of(smooth_exponentially(rows).select("smoothed"))) == {(0.1,)}
 
 
+@pytest.mark.parametrize("group_limit, slice_seconds", [(1000, 21_600), (1000, 700), (2, 21_600)])
+def test_resampling_settles_repeats_and_nulls_at_the_edges_of_slices(
+    spark, configure, group_limit, slice_seconds
+):
+    configure(GROUP_ROW_LIMIT, group_limit)
+    configure(SLICE_SECONDS, slice_seconds)
+    values = {5.25: [1, 2, 2], 6.1: [NAN, None], 6.25: [-9, 6, INF, 4], 6.5: [7, 8], 12: [3]}
+    rows = [reading("a", at(hour), "v", value) for hour in values for value in values[hour]]
+    keyless = [reading(None, at(), "v", 1), reading("a", None, "v", 1), reading("a", at(), None, 1)]
+    grid = [(5.5, 2.0, 3.0), (6, 2.0, 5.0), (6.5, 8.0, 8.0), (12, 3.0, 3.0)]
+    expected = [("a", "v", at(hour), held, linear) for hour, held, linear in grid]
+    assert_rows(resample(lake_rows(spark, rows + keyless)), expected)
+    assert_rows(resample(lake_rows(spark, keyless)), [])
+    assert_rows(resample(lake_rows(spark, [])), [])
+
+
 def test_drift_ignores_error_codes_repeats_and_other_periods(spark):
     values = [-999 if hour % 25 == 3 else 21 + 0.2 * hour / 24 for hour in range(240)]
     rows = [reading("a", at(hour), "t", value) for hour, value in enumerate(values)] * 2
